@@ -1,0 +1,57 @@
+"""Folders and small files on whichever file system a path names (HDFS, object store, local)."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on a Hadoop file system. This is the only code that calls the JVM directly."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The names in this folder; none if it doesn't exist."""
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def last_change(self) -> float | None:
+        """When the newest entry of this folder was modified, in seconds since 1970."""
+        return max((entry.getModificationTime() / 1000 for entry in self._entries()), default=None)
+
+    def make_folder(self) -> "Location":
+        self._system.mkdirs(self._path)
+        return self
+
+    def move_to(self, target: "Location") -> None:
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create the file so that it appears whole or not at all: hidden first, then renamed."""
+        draft = Location(self._spark, self._path.getParent().toString()) / f".{uuid4().hex}"
+        stream = self._system.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def _entries(self) -> list:
+        return list(self._system.listStatus(self._path)) if self.exists() else []

@@ -1,0 +1,53 @@
+"""Intermediate results. They live under `spark.checkpoint.dir`, so they outlast any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SHARED_FOLDER = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="curbrate-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder inside the shared folder."""
+    return f"{shared_folder(spark)}/curbrate/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a working table, which cuts their lineage and reveals their size."""
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but every partition keeps its rows and their order."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of the block. Their lineage stays, so lost parts are rebuilt."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
