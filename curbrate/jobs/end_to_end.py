@@ -1,7 +1,6 @@
 """The whole run, from the records of raw CSV files to the daily price series."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curbrate.functions.pricing import PriceFormula, demand_price
 from curbrate.jobs.loading import load_csv_records
@@ -11,7 +10,7 @@ from curbrate.operators.price_history import price_series
 from curbrate.operators.running_price import running_prices
 from curbrate.rules import LinearRule
 from curbrate.sources.batch_tables import BatchTable
-from curbrate.sources.feature_csv import HEADER_LINE, write_feature_csv
+from curbrate.sources.feature_csv import read_csv_lines, write_feature_csv
 from curbrate.sources.inbox import csv_line_stream
 from curbrate.sources.outputs import replace_table
 from curbrate.sources.workspace import work_folder
@@ -40,10 +39,10 @@ def csv_to_daily_prices(
     replace_table(running.drop("ratio"), f"{folder}/running_prices")
 
     write_feature_csv(features, export)
-    exported = spark.read.text(export).toDF("line_text").where(F.col("line_text") != HEADER_LINE)
-    replace_table(rejected_lines(exported), f"{folder}/rejected")
+    replace_table(rejected_lines(read_csv_lines(spark, export)), f"{folder}/rejected")
 
-    closed = with_price(closed_window_figures(accepted_lines(csv_line_stream(spark, export))), formula)
+    streamed = accepted_lines(csv_line_stream(spark, export))
+    closed = with_price(closed_window_figures(streamed), formula)
     table = BatchTable(spark, f"{folder}/daily_prices", closed.schema)
 
     def append_new_days(days: DataFrame, _: int) -> None:

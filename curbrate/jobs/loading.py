@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbrate.operators.csv_records import bind_readings, misshapen_records
 from curbrate.operators.features import FEATURES, accepted_lines, reading_features, rejected_lines
 from curbrate.operators.quality import with_faults
+from curbrate.sources.feature_csv import read_feature_csv, write_feature_csv
 from curbrate.sources.outputs import replace_table
 
 FEATURE_TABLE_COLUMNS = ("obs_id", "lot_id", *FEATURES, "ratio")
@@ -56,3 +57,9 @@ def write_feature_table(raw: DataFrame, path: str) -> DataFrame:
     date = F.col("ts").cast("date").alias("reading_date")
     features = reading_features(raw).select(*FEATURE_TABLE_COLUMNS, date)
     return replace_table(features, path, split_by="reading_date")
+
+
+def export_features(raw: DataFrame, path: str) -> DataFrame:
+    """Export the seven features of all raw readings as time-ordered CSV, and read them back."""
+    write_feature_csv(reading_features(raw), path)
+    return read_feature_csv(raw.sparkSession, path)

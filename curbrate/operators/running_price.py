@@ -27,6 +27,11 @@ STEP_COLUMNS = ("lot_id", "ts", "obs_id", "ratio")
 _AT_CEILING = 1e-6
 
 
+def seed_prices(readings: DataFrame, rule: LinearRule = LinearRule()) -> DataFrame:
+    """The distinct lots of `readings`, null included, each with the `price` that it starts from."""
+    return readings.select("lot_id").distinct().withColumn("price", F.lit(float(rule.start_price)))
+
+
 def running_prices(
     readings: DataFrame,
     rule: LinearRule = LinearRule(),

@@ -8,7 +8,6 @@ from curbrate.operators.features import FEATURES
 from curbrate.operators.ordering import first_rows, time_order, with_row_index
 from curbrate.plans import inputs
 from curbrate.sources.csv_files import upload_records
-from curbrate.sources.feature_csv import read_feature_csv, write_feature_csv
 from curbrate.sources.tables import read_table
 from curbrate.sources.workspace import work_folder
 
@@ -41,9 +40,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features of every reading, exported as time-ordered CSV and read back."""
-    folder = work_folder(spark, "export")
-    write_feature_csv(inputs.features(spark, data_dir), folder)
-    return read_feature_csv(spark, folder)
+    raw = read_table(spark, data_dir, "lot_readings")
+    return loading.export_features(raw, work_folder(spark, "export"))
 
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:

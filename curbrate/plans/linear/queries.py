@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbrate.jobs.running_price_table import RunningPriceTables
 from curbrate.models.step_size import calibrate_step_size
-from curbrate.operators.running_price import STEP_COLUMNS, running_price_scenarios, running_prices
+from curbrate.operators import running_price
 from curbrate.plans import inputs
 from curbrate.rules import LinearRule
 from curbrate.sources.settings import read_rules
@@ -12,9 +12,18 @@ from curbrate.sources.tables import read_table
 from curbrate.sources.workspace import work_folder
 
 
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.features(spark, data_dir).select(*running_price.STEP_COLUMNS)
+
+
+def seed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lot that has sent a reading, with the price from which its running price starts."""
+    return running_price.seed_prices(_steps(spark, data_dir))
+
+
 def linear_price(spark: SparkSession, data_dir: str, rule: LinearRule = LinearRule()) -> DataFrame:
     """Every reading with its lot's bounded running price, which moves with the occupancy ratio."""
-    prices = running_prices(inputs.features(spark, data_dir).select(*STEP_COLUMNS), rule)
+    prices = running_price.running_prices(_steps(spark, data_dir), rule)
     return prices.select("lot_id", "seq", "obs_id", "ts", "price")
 
 
@@ -26,7 +35,7 @@ def linear_price_signed(spark: SparkSession, data_dir: str, target_ratio: float
 def linear_price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parameter set and lot, how soon and how often the running price hits the ceiling."""
     rules = read_rules(read_table(spark, data_dir, "price_settings"), LinearRule)
-    return running_price_scenarios(inputs.features(spark, data_dir).select(*STEP_COLUMNS), rules)
+    return running_price.running_price_scenarios(_steps(spark, data_dir), rules)
 
 
 def linear_price_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbrate.operators.features import MEASURES
+from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.sources.tables import read_table
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
 from curbrate.streaming.replay import replay, replay_as_csv, replay_in_time_order
@@ -73,7 +74,8 @@ def stream_sliding_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_competitor_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's daily price adjusted to its neighbours' as soon as the day closes."""
-    job = partial(lot_prices.publish_competitor_prices, lots=read_table(spark, data_dir, "lots"))
+    neighbourhoods = Neighbourhoods.of(read_table(spark, data_dir, "lots"))
+    job = partial(lot_prices.publish_competitor_prices, neighbourhoods=neighbourhoods)
     return replay_in_time_order(_raw(spark, data_dir), job).drop("competitor_mean")
 
 

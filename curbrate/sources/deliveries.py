@@ -6,23 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.sources.files import Location
-from curbrate.sources.workspace import work_folder
+from curbrate.sources.workspace import temporary_folder
 
-_PREFIX = "delivery="
+# Small row groups let many tasks share a delivery that one task wrote.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def stage_deliveries(
-    rows: DataFrame, delivery: Column, file_format: str = "parquet"
+    rows: DataFrame, delivery: Column, folder: Location, file_format: str = "parquet"
 ) -> dict[int, Location]:
-    """Write one working folder per delivery in a single pass; return them in ascending order."""
-    folder = Location(rows.sparkSession, work_folder(rows.sparkSession, "deliveries"))
-    rows.withColumn("delivery", delivery).write.save(folder.path, file_format, partitionBy="delivery")
-    numbers = [int(name.removeprefix(_PREFIX)) for name in folder.names() if name.startswith(_PREFIX)]
-    return {number: folder / f"{_PREFIX}{number}" for number in sorted(numbers)}
+    """Write a folder per delivery into the new `folder`, in one pass; return them in order."""
+    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).save(folder.path, file_format)
+    numbers = [int(name.split("=")[1]) for name in folder.names() if name.startswith("delivery=")]
+    return {number: folder / f"delivery={number}" for number in sorted(numbers)}
 
 
 def each_delivery(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each `batch_no` of `rows` with its rows, ascending. The table is scanned only once."""
+    """Each `batch_no` with its rows, ascending, from a single scan. They last until the loop ends."""
     reader = rows.sparkSession.read.schema(rows.schema)
-    for number, folder in stage_deliveries(rows, F.col("batch_no")).items():
-        yield number, reader.parquet(folder.path)
+    with temporary_folder(rows.sparkSession) as folder:
+        for number, files in stage_deliveries(rows, F.col("batch_no"), folder / "staged").items():
+            yield number, reader.parquet(files.path)

@@ -17,7 +17,7 @@ _LAYOUT = (
     ("IsSpecialDay", "is_special_day", "bigint"),
     ("VehicleWeight", "vehicle_weight", "double"),
 )
-HEADER_LINE = ",".join(header for header, _, _ in _LAYOUT)
+_HEADER_LINE = ",".join(header for header, _, _ in _LAYOUT)
 
 # Spark pads part numbers to five digits, so more parts than this wouldn't sort by name.
 _MAX_PARTS = 100_000
@@ -37,3 +37,8 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export under its declared schema; another header or a broken row is an error."""
     schema = ", ".join(f"{header} {kind}" for header, _, kind in _LAYOUT)
     return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of feature CSV files, without their headers, as `line_text`."""
+    return spark.read.text(path).toDF("line_text").where(F.col("line_text") != _HEADER_LINE)

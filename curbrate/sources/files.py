@@ -1,5 +1,7 @@
 """Folders and small files on whichever file system a path names (HDFS, object store, local)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,16 +19,16 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:
         """The names in this folder; none if it doesn't exist."""
-        return [entry.getPath().getName() for entry in self._entries()]
-
-    def last_change(self) -> float | None:
-        """When the newest entry of this folder was modified, in seconds since 1970."""
-        return max((entry.getModificationTime() / 1000 for entry in self._entries()), default=None)
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
 
     def make_folder(self) -> "Location":
         self._system.mkdirs(self._path)
@@ -53,5 +55,11 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def _entries(self) -> list:
-        return list(self._system.listStatus(self._path)) if self.exists() else []
+    @contextmanager
+    def temporary_child(self) -> Iterator["Location"]:
+        """A folder under a new, random name inside this one, removed again after the block."""
+        child = (self / f"temporary-{uuid4().hex}").make_folder()
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)

@@ -2,11 +2,13 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbrate.sources.files import Location
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -22,9 +24,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/curbrate-{spark.sparkContext.applicationId}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder inside the shared folder."""
-    return f"{shared_folder(spark)}/curbrate/{purpose}-{uuid4().hex}"
+    """The path of a new folder in the shared one. It stays, since results may be read from it."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A new folder in the shared one, for files that aren't needed after the block."""
+    return Location(spark, _application_folder(spark)).temporary_child()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

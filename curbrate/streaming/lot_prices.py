@@ -41,19 +41,18 @@ def publish_lot_prices(
 def publish_competitor_prices(
     raw: DataFrame,
     folder: str,
-    lots: DataFrame,
-    rule: CompetitionRule = CompetitionRule(),
+    neighbourhoods: Neighbourhoods,
+    pull: float = CompetitionRule.pull,
     wait: timedelta = timedelta(0),
 ) -> StreamJob:
     """Append each closed day's `competitor_prices` to `<folder>/prices`.
 
     A day closes for all lots in the same micro-batch, so that batch holds every neighbour's price.
     """
-    neighbourhoods = Neighbourhoods.of(lots, rule.radius_m)
     table = BatchTable(raw.sparkSession, f"{folder}/prices", _ADJUSTED_PRICES)
 
     def adjust(days: DataFrame, number: int) -> None:
-        table.write(number, competitor_prices(days, neighbourhoods, rule.pull))
+        table.write(number, competitor_prices(days, neighbourhoods, pull))
 
     readings = complete_lot_readings(reading_features(raw))
     own = with_price(closed_window_figures(readings, ["lot_id"], wait=wait))

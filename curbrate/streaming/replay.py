@@ -1,28 +1,25 @@
 """Running a streaming job over stored history, to backfill it or to see what it would have done."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.functions.clock import epoch_seconds
 from curbrate.operators.features import raw_time
 from curbrate.session import session_settings, shuffle_partitions
 from curbrate.sources.deliveries import stage_deliveries
-from curbrate.sources.files import Location
 from curbrate.sources.inbox import csv_line_stream, table_stream
-from curbrate.sources.workspace import work_folder
+from curbrate.sources.workspace import temporary_folder, work_folder
 from curbrate.streaming.runtime import StreamJob
 
 # A streaming job: from its input stream and its output folder to its running queries.
 JobStarter = Callable[[DataFrame, str], StreamJob]
 
 
-def replay(table: DataFrame, start: JobStarter, delivery: Column | None = None) -> DataFrame:
+def replay(table: DataFrame, start: JobStarter) -> DataFrame:
     """Stream `table` through a job, one micro-batch per `batch_no`, and return the job's result."""
-    spark = table.sparkSession
-    staged = stage_deliveries(table, F.col("batch_no") if delivery is None else delivery)
-    return _feed(spark, staged, lambda inbox: table_stream(spark, inbox, table.schema), start)
+    return _replay(table, F.col("batch_no"), "parquet", start)
 
 
 def replay_in_time_order(raw: DataFrame, start: JobStarter, deliveries: int = 3) -> DataFrame:
@@ -30,35 +27,45 @@ def replay_in_time_order(raw: DataFrame, start: JobStarter, deliveries: int = 3)
     second = epoch_seconds(raw_time())
     shares = [index / deliveries for index in range(1, deliveries)]
     cuts = raw.select(second.alias("second")).approxQuantile("second", shares, 0.05)
-    return replay(raw, start, sum((F.when(second > cut, 1).otherwise(0) for cut in cuts), F.lit(0)))
+    delivery = sum((F.when(second > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return _replay(raw, delivery, "parquet", start)
 
 
 def replay_as_csv(lines: DataFrame, start: JobStarter) -> DataFrame:
     """Like `replay`, with the stored feed lines turned back into the CSV files they came in."""
-    spark = lines.sparkSession
     # A file can't hold these within a line. Their stand-in gets the line rejected just as they do.
-    text = F.regexp_replace(F.coalesce("line_text", F.lit("")), r"[\r\n\uFEFF]", "?")
+    text = F.regexp_replace(F.coalesce("line_text", F.lit("")), r"[\r\n\x{FEFF}]", "?")
     files = lines.select(text.alias("line_text"), F.col("batch_no").alias("delivery"))
-    staged = stage_deliveries(files, F.col("delivery"), "text")
-    return _feed(spark, staged, lambda inbox: csv_line_stream(spark, inbox), start)
+    return _replay(files, F.col("delivery"), "text", start)
 
 
-def _feed(
-    spark: SparkSession,
-    staged: Mapping[int, Location],
-    open_stream: Callable[[str], DataFrame],
-    start: JobStarter,
-) -> DataFrame:
-    folder = work_folder(spark, "replay")
-    inbox = Location(spark, f"{folder}/inbox").make_folder()
-    # Every state partition costs files in every micro-batch, and their number is fixed at the
-    # start. So there are no more of them than there are cores or input files to keep them busy.
-    files = sum(len(delivery.names()) for delivery in staged.values()) // max(len(staged), 1)
-    partitions = min(shuffle_partitions(spark), max(files, spark.sparkContext.defaultParallelism))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        job = start(open_stream(inbox.path), folder)
-    with job:
-        for number, delivery in staged.items():
-            delivery.move_to(inbox / str(number))
-            job.drain()
-        return job.finish()
+def _replay(rows: DataFrame, delivery: Column, file_format: str, start: JobStarter) -> DataFrame:
+    spark = rows.sparkSession
+    output = work_folder(spark, "replay")
+    with temporary_folder(spark) as folder:
+        staged = stage_deliveries(rows, delivery, folder / "staged", file_format)
+        inbox = (folder / "inbox").make_folder()
+        if file_format == "text":
+            stream = csv_line_stream(spark, inbox.path)
+        else:
+            stream = table_stream(spark, inbox.path, rows.schema)
+
+        # Every state partition costs files in every micro-batch, and their number is fixed at the
+        # start. So there are no more of them than there are cores or input files to keep busy.
+        files = max((len(files.names()) for files in staged.values()), default=0)
+        busy = max(files, spark.sparkContext.defaultParallelism)
+        partitions = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), busy))}
+
+        def deliver(job: StreamJob, numbers: list[int]) -> None:
+            for number in numbers:
+                staged[number].move_to(inbox / str(number))
+                job.drain()
+
+        # A live job follows each delivery with an empty micro-batch to publish what has closed.
+        # Here the next delivery does that as well, so only the last one needs it.
+        hurried = partitions | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        with session_settings(spark, hurried), start(stream, output) as job:
+            deliver(job, list(staged)[:-1])
+        with session_settings(spark, partitions), start(stream, output) as job:
+            deliver(job, list(staged)[-1:])
+            return job.finish()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbrate.session import session_settings
+from curbrate.sources.files import Location
 from curbrate.sources.workspace import cached
 
 _REQUIRED = {
@@ -28,6 +29,14 @@ _PREFERRED = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default manager starts a process for every file that it renames.
+_PREFERRED_LOCALLY = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass
 class StreamJob:
@@ -87,7 +96,8 @@ def for_each_batch(
 
 def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     spark = stream.sparkSession
-    preferred = {name: spark.conf.get(name, None) or value for name, value in _PREFERRED.items()}
+    preferred = _PREFERRED | (_PREFERRED_LOCALLY if Location(spark, checkpoint).is_local() else {})
+    preferred = {name: spark.conf.get(name, None) or value for name, value in preferred.items()}
     # A query copies the session's settings when it starts.
     with session_settings(spark, preferred | _REQUIRED):
         return writer.option("checkpointLocation", checkpoint).start()

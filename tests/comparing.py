@@ -38,7 +38,9 @@ def assert_same_rows(
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
-    loose = [pc.floor(pc.add(pc.multiply(c, 1e5), 0.123)) for c in table.columns if pa.types.is_floating(c.type)]
-    keys = pa.table({str(index): column for index, column in enumerate(exact + loose)})
+    doubles = [name for name in table.column_names if pa.types.is_floating(table[name].type)]
+    keys = table.drop_columns(doubles)
+    for name in doubles:
+        # Coarse steps, with edges off the short decimals, sort nearly equal doubles alike.
+        keys = keys.append_column(name, pc.floor(pc.add(pc.multiply(table[name], 1e5), 0.123)))
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
