@@ -49,3 +49,9 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """Each of the two folders of input tables in turn."""
+    return request.getfixturevalue(request.param)
