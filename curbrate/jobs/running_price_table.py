@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbrate.operators.features import reading_features, timed_lot_readings
@@ -11,15 +11,16 @@ from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.rules import LinearRule
 from curbrate.sources.batch_tables import KeyedTable
 from curbrate.sources.deliveries import each_delivery
-from curbrate.sources.workspace import cached
+from curbrate.sources.workspace import materialize, short_lived_work
 
 _PRICES = "lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, ratio double, price double"
 _STATE = """
-    lot_id string, readings bigint, last_ts timestamp_ntz, price double, late_deliveries bigint"""
+    lot_id string, readings bigint, last_ts timestamp_ntz, price double, late_deliveries bigint,
+    restated_from bigint"""
 
 
 class RunningPriceTables:
-    """`<folder>/prices`, a price per reading, and `<folder>/state`, where each lot stands now.
+    """A running price per reading in `<folder>/prices`, and each lot's latest in `<folder>/state`.
 
     A lot whose new readings all follow its last one continues from its state. Otherwise its stored
     readings are repriced from the earliest new one on; those before it stay untouched.
@@ -32,58 +33,62 @@ class RunningPriceTables:
 
     def read(self) -> DataFrame:
         """Each lot's state with the `mean_price` of its stored prices."""
-        means = self.prices.read().groupBy("lot_id").agg(F.avg("price").alias("mean_price"))
-        return self.state.read().join(means, "lot_id")
+        state = self.state.read()
+        heavy = heavy_keys(state, "lot_id", size=F.col("readings"))
+        prices = self._stored_prices(state.select("lot_id"), heavy)
+        return state.join(prices.groupBy("lot_id").agg(F.avg("price").alias("mean_price")), "lot_id")
 
     def catch_up(self, raw: DataFrame) -> None:
         """Apply the deliveries of `raw` that haven't been applied yet, in order of `batch_no`."""
         fresh = reading_features(raw.where(~F.col("batch_no").isin(self.state.batches())))
         steps = timed_lot_readings(fresh).select("batch_no", *STEP_COLUMNS)
         for number, delivery in each_delivery(steps):
-            self._apply(number, delivery.drop("batch_no"))
+            with short_lived_work(raw.sparkSession):
+                self._apply(number, delivery.drop("batch_no"))
 
     def _apply(self, number: int, delivery: DataFrame) -> None:
-        """The state is written last and from the stored prices, so a stop in between is harmless."""
         arrivals = delivery.groupBy("lot_id").agg(
             F.min("ts").alias("first_new"), F.count("*").alias("new_readings")
         )
-        touched = arrivals.join(self.state.read(), "lot_id", "left")
-        with cached(touched):
-            self.prices.write(number, self._repriced(delivery, touched))
-            is_late = F.col("first_new") < F.col("last_ts")
-            late = F.zeroifnull(F.col("late_deliveries") + is_late.cast("int"))
-            ends = self.prices.scan([number]).groupBy("lot_id").agg(
-                F.max("seq").alias("readings"),
-                F.max("ts").alias("last_ts"),
-                F.max_by("price", "seq").alias("price"),
-            )
-            counts = touched.select("lot_id", late.alias("late_deliveries"))
-            self.state.write(number, ends.join(counts, "lot_id"))
+        touched = materialize(arrivals.join(self.state.read(), "lot_id", "left"), "touched-lots")
+        self.prices.write(number, self._repriced(delivery, touched))
+
+        # The state is written last and from the stored prices, so a stop in between is harmless.
+        written = self.prices.scan([number])
+        ends = written.groupBy("lot_id").agg(
+            F.min("seq").alias("restated_from"),
+            F.max("seq").alias("readings"),
+            F.max("ts").alias("last_ts"),
+            F.max_by("price", "seq").alias("price"),
+        )
+        is_late = F.col("first_new") < F.col("last_ts")
+        late = F.zeroifnull(F.col("late_deliveries") + is_late.cast("int")).alias("late_deliveries")
+        self.state.write(number, ends.join(touched.select("lot_id", late), "lot_id"))
 
     def _repriced(self, delivery: DataFrame, touched: DataFrame) -> DataFrame:
-        goes_back = F.coalesce(F.col("first_new") <= F.col("last_ts"), F.lit(False))
         heavy = heavy_keys(touched, "lot_id", size=F.col("new_readings") + F.zeroifnull("readings"))
-        starts = touched.where(~goes_back).select("lot_id", F.col("readings").alias("seq"), "price")
-        rows = delivery.withColumn("stored_seq", F.lit(None).cast("bigint"))
+        goes_back = F.col("first_new") <= F.col("last_ts")
         rewinds = touched.where(goes_back).select("lot_id", "first_new")
+        starts = touched.where(~goes_back).select("lot_id", F.col("readings").alias("seq"), "price")
+        rows = delivery
         if not rewinds.isEmpty():
-            anchors, later = self._rewound(rewinds, heavy)
-            starts, rows = starts.unionByName(anchors), rows.unionByName(later)
+            history = self._stored_prices(rewinds, heavy)
+            stays = F.col("ts") < F.col("first_new")
+            last_kept = [F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price")]
+            starts = starts.unionByName(history.where(stays).groupBy("lot_id").agg(*last_kept))
+            rows = rows.unionByName(history.where(~stays).select(*STEP_COLUMNS))
+        rows = spread_join(rows, starts, ["lot_id"], heavy, "left")
+        return running_prices(rows, self.rule, heavy_lots=heavy)
 
-        # A place up to the anchor's can also hold an outdated version, with a later reading in it.
-        is_outdated = F.coalesce(F.col("stored_seq") <= F.col("seq"), F.lit(False))
-        rows = spread_join(rows, starts, ["lot_id"], heavy, "left").where(~is_outdated)
-        return running_prices(rows.drop("stored_seq"), self.rule, heavy_lots=heavy)
+    def _stored_prices(self, lots: DataFrame, heavy: Sequence[str]) -> DataFrame:
+        """`prices.read()` joined with `lots`, without comparing the versions of every reading.
 
-    def _rewound(self, rewinds: DataFrame, heavy: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Each lot's last stored price before its first new reading, and its readings from there."""
-        history = spread_join(self.prices.versions(), rewinds, ["lot_id"], heavy)
-        is_before = F.col("ts") < F.col("first_new")
-        # A late reading only ever moves others to later places, so the greatest place is current.
-        anchors = (
-            history.where(is_before)
-            .groupBy("lot_id")
-            .agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"))
-        )
-        later = self.prices.latest(history.where(~is_before))
-        return anchors, later.select(*STEP_COLUMNS, F.col("seq").alias("stored_seq"))
+        A delivery restates a lot from some position to its end. So a stored price is current if no
+        later delivery began at or before it.
+        """
+        later = Window.partitionBy("lot_id").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
+        replaced_from = F.min("restated_from").over(later).alias("replaced_from")
+        spans = self.state.versions().select("lot_id", "batch", replaced_from).join(lots, "lot_id")
+        versions = self.prices.versions(before=self.state.next_batch())
+        stored = spread_join(versions, spans, ["lot_id", "batch"], heavy)
+        return stored.where("replaced_from IS NULL OR seq < replaced_from")

@@ -46,6 +46,8 @@ def _with_running_sums(readings: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("day", "lot_id").orderBy("ts").rowsBetween(start, 0)
     rows = (
         readings.withColumn("day", day_number(F.col("ts")))
+        # The join below would add this filter to one side only, and Spark would then scan twice.
+        .where(F.isnotnull("day"))
         .withColumns({"k": F.count("*").over(in_day), "load": F.sum("utilization").over(in_day)})
         .withColumn("area", F.sum("load").over(in_day))
     )

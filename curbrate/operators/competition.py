@@ -23,7 +23,9 @@ _ITERATIONS_PER_PLAN = 6
 
 
 def _own_prices(daily: DataFrame) -> DataFrame:
-    return daily.select("lot_id", "t", F.col("price").alias("own_price"))
+    # The joins would add this filter to only some uses of the prices. With it on all of them, they
+    # are the same plan, and Spark reads the readings behind it once.
+    return daily.where(F.isnotnull("t")).select("lot_id", "t", F.col("price").alias("own_price"))
 
 
 def _site_totals(rows: DataFrame, value: str, *keys: str) -> DataFrame:
@@ -79,16 +81,18 @@ def equilibrium_prices(
     spread = own.agg(F.max("own_price") - F.min("own_price")).first()[0] or 0.0
     iterations = math.ceil(math.log(tolerance / max(spread, tolerance), pull))
 
-    site = ["site", "t", "competitors", "own_mean"]
-    own_mean = F.col("own_mean")
-    settled = links.where("site = other_site").select(*site, own_mean.alias("mean"))
+    is_own, own_mean = F.col("site") == F.col("other_site"), F.col("own_mean")
+    sites = links.where(is_own).select("site", "t", "competitors", "own_mean")
+    own_part = F.when(is_own, own_mean * (1 - pull)).otherwise(0.0)
+    pulled = F.sum(own_part + F.col("weight") * F.col("mean") * pull).alias("mean")
+    means = sites.select("site", "t", own_mean.alias("mean"))
     for iteration in range(1, iterations + 1):
-        means = settled.select(F.col("site").alias("other_site"), "t", "mean")
-        pulled = own_mean * (1 - pull) + F.sum(F.col("weight") * F.col("mean")) * pull
-        settled = links.join(means, ["other_site", "t"]).groupBy(*site).agg(pulled.alias("mean"))
+        others = means.withColumnRenamed("site", "other_site").hint("shuffle_hash")
+        means = links.join(others, ["other_site", "t"]).groupBy("site", "t").agg(pulled)
         if iteration % _ITERATIONS_PER_PLAN == 0:
-            settled = materialize(settled, "settled-prices")
+            means = materialize(means, "settled-prices")
 
+    settled = sites.join(means, ["site", "t"])
     lead = (F.col("own_price") - own_mean) * (1 - pull) / (pull / F.col("competitors") + 1)
     price = F.coalesce(F.col("mean") + lead, "own_price").alias("price")
     return neighbourhoods.attach(own, settled, "t").select("lot_id", "t", "own_price", price)

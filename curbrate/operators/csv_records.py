@@ -23,7 +23,9 @@ _COUNTS = ("occupancy", "capacity", "queue_length", "is_special_day")
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    return computed_once(records, "fields", split_fields(F.col("record")))
+    """A row for each `record`, with its `fields`. A file without records keeps a row of nulls."""
+    each = records.withColumn("record", F.explode_outer("records"))
+    return computed_once(each, "fields", split_fields(F.col("record")))
 
 
 def _fits_header() -> Column:
@@ -32,14 +34,13 @@ def _fits_header() -> Column:
 
 def bind_readings(records: DataFrame) -> DataFrame:
     """A raw reading for each record that fits its header; an absent or empty field is null."""
-
-    def field(header: str) -> Column:
-        return F.get("fields", (F.array_position("header", header) - 1).cast("int"))
-
+    positions = {
+        name: (F.array_position("header", header) - 1).cast("int") for header, name in HEADERS.items()
+    }
     return (
-        _with_fields(records)
+        _with_fields(records.withColumns(positions))
         .where(_fits_header())
-        .select("file_id", *(field(header).alias(name) for header, name in HEADERS.items()))
+        .select("file_id", *(F.get("fields", name).alias(name) for name in HEADERS.values()))
         .withColumns({name: F.nullif(unquote(F.col(name)), F.lit("")) for name in HEADERS.values()})
         .withColumns({name: whole_number(F.col(name)) for name in _COUNTS})
     )
@@ -48,8 +49,8 @@ def bind_readings(records: DataFrame) -> DataFrame:
 def misshapen_records(records: DataFrame) -> DataFrame:
     """The records that have more or fewer fields than their header."""
     return (
-        _with_fields(records.where(F.col("record").isNotNull()))
-        .where(~_fits_header())
+        _with_fields(records)
+        .where(F.isnotnull("record") & ~_fits_header())
         .select(
             "file_id",
             "file_name",

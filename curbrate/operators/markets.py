@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbrate.operators.neighbours import Neighbourhoods
@@ -17,14 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour that a hash ranks first, and the next pass works on the graph of the merged nodes. The
     graph shrinks by a constant factor per pass, so even a long chain takes few of them.
     """
-    node, other = F.col("node"), F.col("other")
-    edges = edges.where(node != other)
     merges = []
+    edges = edges.where("node != other")
     for seed in count():
-        first = F.least(*(F.struct(F.xxhash64(F.lit(seed), n), n.alias("id")) for n in (node, other)))
-        merge = edges.groupBy("node").agg(F.min(first)["id"].alias("component"))
-        merges.append(materialize(merge, "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        merged = materialize(_with_merged_ends(edges, seed), "merged-links")
+        merges.append(merged.where("is_first").select("node", "new_node").toDF("node", "component"))
+        edges = merged.select("new_node", "new_other").toDF("node", "other").where("node != other")
         if edges.isEmpty():
             break
 
@@ -36,13 +34,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _with_merged_ends(edges: DataFrame, seed: int) -> DataFrame:
+    """Add the nodes into which both ends of each edge merge, and mark one edge of every node."""
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns]
+    winner = F.min(F.least(*ranked))
+    around_node, around_other = Window.partitionBy("node"), Window.partitionBy("other")
     return (
-        edges.join(merge.toDF("node", "new_node"), "node")
-        .join(merge.toDF("other", "new_other"), "other")
-        .select(F.col("new_node").alias("node"), F.col("new_other").alias("other"))
-        .where(F.col("node") != F.col("other"))
-        .distinct()
+        edges.distinct()
+        .withColumns(
+            {
+                "new_node": winner.over(around_node)["id"],
+                "is_first": F.col("other") == F.min("other").over(around_node),
+            }
+        )
+        .withColumn("new_other", winner.over(around_other)["id"])
     )
 
 

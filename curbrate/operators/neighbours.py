@@ -123,16 +123,17 @@ def _with_reach(sites: DataFrame, count: int) -> DataFrame:
     """
     along_curve = Window.partitionBy("stretch").orderBy("z_order", "site")
     offsets = [offset for offset in range(-count, count + 1) if offset]
-    adjacent = {f"adjacent_{i}": F.lead("point", n).over(along_curve) for i, n in enumerate(offsets)}
-    distances = [
-        F.coalesce(geo.great_circle_m(F.col("point"), F.col(name)), F.lit(geo.ANTIPODE_M))
-        for name in adjacent
-    ]
+    adjacent = F.array(*(F.lead("point", offset).over(along_curve) for offset in offsets))
+
+    def distance(other: Column) -> Column:
+        return F.coalesce(geo.great_circle_m(F.col("point"), other), F.lit(geo.ANTIPODE_M))
+
+    distances = F.sort_array(F.transform("adjacent", distance))
     return (
         sites.repartitionByRange("z_order", "site")
         .withColumn("stretch", F.spark_partition_id())
-        .withColumns(adjacent)
-        .withColumn("reach", F.sort_array(F.array(*distances))[count - 1] + _TIE_MARGIN_M)
+        .withColumn("adjacent", adjacent)
+        .withColumn("reach", distances[count - 1] + _TIE_MARGIN_M)
         .select("site", "point", "reach")
     )
 

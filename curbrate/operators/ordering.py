@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.sources.workspace import checkpoint
+from curbrate.sources.workspace import materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _POSITION_BITS = 2**33 - 1
@@ -31,22 +31,20 @@ def range_sorted(rows: DataFrame, order: Sequence[Column], parts: int | None = N
     )
 
 
-def ordered_blocks(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """`range_sorted` with the number of each row's partition as `block`.
+def with_row_index(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Put `row_index` in front: each row's position in `order`, from 0 and without gaps.
 
-    Spark draws the ranges from a sample, so the result is checkpointed: every later pass sees the
-    same blocks.
+    Every sorted partition numbers its own rows, and then moves up by the rows of those before it.
     """
-    return checkpoint(range_sorted(rows, order).withColumn("block", F.spark_partition_id()))
-
-
-def with_row_index(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Put `row_index` in front: each row's position in `order`, from 0 and without gaps."""
-    blocks = ordered_blocks(rows, order)
+    places = {
+        "block": F.spark_partition_id(),
+        "position": F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS),
+    }
+    # Spark draws the partitions from a sample, so both readers below must see one stored result.
+    blocks = materialize(range_sorted(rows, order).withColumns(places), "sorted-rows")
     sizes = dict(blocks.groupBy("block").count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)
-    index = F.lit(list(starts))[F.col("block")] + position
+    index = F.lit(list(starts))[F.col("block")] + F.col("position")
     return blocks.select(index.alias("row_index"), *rows.columns)
 
 

@@ -7,18 +7,19 @@ the price at which the blocks before it end.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
-from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbrate.functions.pricing import clamp
 from curbrate.operators.folds import walk_prices
-from curbrate.operators.ordering import ordered_blocks, time_order
+from curbrate.operators.ordering import range_sorted, time_order
 from curbrate.operators.skew import heavy_keys, is_among
 from curbrate.rules import LinearRule
+from curbrate.sources.workspace import materialize
 
 # All that the running price needs of a reading.
 STEP_COLUMNS = ("lot_id", "ts", "obs_id", "ratio")
@@ -66,8 +67,7 @@ def running_prices_by_rule(
     prices = _walk(_with_starts(whole_lots, rules), rules)
     if not heavy:
         return prices
-    blocks = _with_starts(ordered_blocks(readings.where(is_heavy), order), rules)
-    return prices.unionByName(_walk(_with_block_starts(blocks, rules), rules))
+    return prices.unionByName(_price_in_blocks(range_sorted(readings.where(is_heavy), order), rules))
 
 
 def running_price_scenarios(readings: DataFrame, rules: Mapping[int, LinearRule]) -> DataFrame:
@@ -112,49 +112,56 @@ def _walk(rows: DataFrame, rules: Mapping[str, LinearRule]) -> DataFrame:
     return rows.mapInArrow(partial(walk_prices, rules=plain_rules), rows.schema)
 
 
-def _block_effects(blocks: DataFrame, rules: Mapping[str, LinearRule]) -> list[Row]:
-    """What each block does to its lots' prices: at most two rows per shuffle partition in all.
+def _price_in_blocks(ordered: DataFrame, rules: Mapping[str, LinearRule]) -> DataFrame:
+    """Price lots that span several consecutive partitions, or blocks, of `ordered`.
 
-    Any number of bounded steps amount to `x -> clip(x + shift, low, high)`, where `shift` is their
-    sum and `low` and `high` are where they lead from minus and plus infinity.
+    Any number of bounded steps amount to `x -> clamp(x + shift, low, high)`, where `shift` is their
+    sum and `low` and `high` are where they lead from minus and plus infinity. Each block finds
+    these for its rows on its own. The price `x` with which a lot enters the block then settles all.
     """
-    probes, probe_rules, effects = {}, {}, []
+    probes = {}
     for name, rule in rules.items():
-        low, high = f"{name}_low", f"{name}_high"
-        probes |= {f"{name}_start": F.col(name), low: F.lit(-math.inf), high: F.lit(math.inf)}
-        probe_rules |= {low: rule, high: rule}
-        step = F.coalesce((F.col("ratio") - rule.target_ratio) * rule.step_size, F.lit(0.0))
-        ends = F.max_by(low, "seq"), F.max_by(high, "seq")
-        effects.append(F.array(F.min(f"{name}_start"), F.sum(step), *ends).alias(name))
-    narrow = blocks.withColumns(probes).select("lot_id", "block", "ratio", "seq", *probes)
+        probes[f"{name}_shift"] = replace(
+            rule, start_price=0.0, floor_price=-math.inf, ceiling_price=math.inf
+        )
+        probes[f"{name}_low"] = replace(rule, start_price=-math.inf)
+        probes[f"{name}_high"] = replace(rule, start_price=math.inf)
+    blocks = _with_starts(ordered.withColumn("block", F.spark_partition_id()), {**rules, **probes})
+    # Spark draws the blocks from a sample, so both readers below must see one stored result.
+    blocks = materialize(_walk(blocks, probes), "price-blocks")
+
+    prices = {
+        name: clamp(F.col(name) + F.col(f"{name}_shift"), F.col(f"{name}_low"), F.col(f"{name}_high"))
+        for name in rules
+    }
+    entries = F.broadcast(_block_entries(blocks, list(rules)))
     return (
-        _walk(narrow, probe_rules)
-        .groupBy("lot_id", "block")
-        .agg((F.min("seq") - 1).alias("seq"), F.count("*").alias("readings"), *effects)
-        .orderBy("lot_id", "block")
-        .collect()
+        blocks.drop(*rules)
+        .join(entries, F.expr("lot_id <=> entered_lot AND block = entered_block"))
+        .withColumns({"seq": F.col("seq") + F.col("rows_before"), **prices})
+        .drop("block", "entered_lot", "entered_block", "rows_before", *probes)
     )
 
 
-def _with_block_starts(blocks: DataFrame, rules: Mapping[str, LinearRule]) -> DataFrame:
-    """Replace each lot's starting values by those with which it enters the row's block."""
-    entries = []
-    for lot_id, effects in groupby(_block_effects(blocks, rules), key=lambda row: row.lot_id):
-        state = {}
-        for effect in effects:
-            state = state or {"seq": effect.seq, **{name: effect[name][0] for name in rules}}
-            entries.append({"entered_lot": lot_id, "entered_block": effect.block, **state})
-            state["seq"] += effect.readings
-            for name in rules:
-                _, shift, low, high = effect[name]
-                state[name] = min(high, max(low, state[name] + shift))
+def _block_entries(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The prices with which each lot enters each of its blocks, and its `rows_before` that.
+
+    There are no more blocks, and no more heavy lots, than shuffle partitions, so the result has at
+    most twice that many rows.
+    """
+    parts = ("", "_shift", "_low", "_high")
+    ends = [F.array(*(F.max_by(name + part, "seq") for part in parts)) for name in names]
+    effects = blocks.groupBy("lot_id", "block").agg(F.count("*"), *ends)
+    entries, reached = [], {}
+    for lot_id, block, rows, *maps in sorted(effects.collect(), key=lambda effect: effect.block):
+        rows_before, *prices = reached.get(lot_id) or (0, *(start for start, *_ in maps))
+        entries.append((lot_id, block, rows_before, *prices))
+        moved = [min(high, max(low, p + shift)) for p, (_, shift, low, high) in zip(prices, maps)]
+        reached[lot_id] = (rows_before + rows, *moved)
 
     schema = pa.schema(
-        {"entered_lot": pa.string(), "entered_block": pa.int32(), "seq": pa.int64()}
-        | dict.fromkeys(rules, pa.float64())
+        {"entered_lot": pa.string(), "entered_block": pa.int32(), "rows_before": pa.int64()}
+        | dict.fromkeys(names, pa.float64())
     )
-    starts = blocks.sparkSession.createDataFrame(pa.Table.from_pylist(entries, schema))
-    enters = F.expr("lot_id <=> entered_lot AND block = entered_block")
-    # A broadcast join leaves the blocks where they are and in their order.
-    entered = blocks.drop("seq", *rules).join(F.broadcast(starts), enters)
-    return entered.drop("block", "entered_lot", "entered_block")
+    table = pa.Table.from_pylist([dict(zip(schema.names, entry)) for entry in entries], schema)
+    return blocks.sparkSession.createDataFrame(table)

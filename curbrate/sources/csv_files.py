@@ -1,14 +1,15 @@
 """CSV files that each bring their own header.
 
 Spark's CSV reader binds all files to one column order, and can't split a file whose fields may hold
-line breaks. The readers here turn files into a table of *records* instead, with the columns
-`file_id`, `file_name`, `header` (the names; a repeated name is null) and `record` (the raw text).
-A file without records has one row with a null record, so that its header isn't lost.
+line breaks. The readers here turn files into a table of *records* instead. Its rows are files, or
+parts of large files, with the columns `file_id`, `file_name`, `header` (the names; a repeated name
+is null) and `records` (the raw text of each).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbrate.operators.features import computed_once
 from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.sources.workspace import materialize
 
@@ -18,7 +19,11 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
 _FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 
+# A larger file in a folder is read by many tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
+# A larger upload is dealt out to many tasks, in parts of a fixed number of records.
+WHOLE_UPLOAD_BYTES = 2**20
+_RECORDS_PER_PART = 100
 
 
 def split_fields(record: Column) -> Column:
@@ -33,37 +38,31 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def upload_records(uploads: DataFrame) -> DataFrame:
-    """The records of files held whole in the `content` column of a table. Needs no shuffle."""
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    lines = F.col("lines")
-    files = uploads.select(
-        "file_id",
-        "file_name",
-        F.explode(F.array(F.regexp_extract_all(text, F.lit(_RECORD), 0))).alias("lines"),
-    )
-    return _with_header(files.where(F.size(lines) > 0), F.get(lines, 0)).select(
-        "file_id",
-        "file_name",
-        "header",
-        F.explode_outer(F.slice(lines, 2, F.size(lines))).alias("record"),
+def upload_records(uploads: DataFrame, whole_upload_bytes: int = WHOLE_UPLOAD_BYTES) -> DataFrame:
+    """The records of files held in the `content` column of a table. Only large ones are shuffled."""
+    is_small = F.octet_length("content") <= whole_upload_bytes
+    starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(_RECORDS_PER_PART))
+    parts = (
+        _records_of_content(uploads.where(~is_small))
+        .withColumn("parts", F.transform(starts, lambda i: F.slice("records", i, _RECORDS_PER_PART)))
+        .select("file_id", "file_name", "header", F.posexplode("parts").alias("part", "records"))
+        .repartition("file_id", "part")
+        .drop("part")
     )
+    return _records_of_content(uploads.where(is_small)).unionByName(parts)
 
 
 def folder_records(
     spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of one file, or of all files in a folder; `file_id` is a hash of the file's path.
-
-    Files of up to `whole_file_bytes` are read in one piece, larger ones by many tasks at once.
-    """
+    """The records of one file, or of all files in a folder; `file_id` is a hash of the path."""
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     identity = [
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
     ]
     small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    records = upload_records(small.select(*identity, F.col("value").alias("content")))
+    records = _records_of_content(small.select(*identity, F.col("value").alias("content")))
 
     large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     if large.isEmpty():
@@ -78,6 +77,15 @@ def folder_records(
     return records.unionByName(_records_of_lines(materialize(lines, "csv-lines")))
 
 
+def _records_of_content(files: DataFrame) -> DataFrame:
+    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
+    lines = F.col("lines")
+    split = computed_once(files, "lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    return _with_header(split.where(F.size(lines) > 0), F.get(lines, 0)).select(
+        "file_id", "file_name", "header", F.slice(lines, 2, F.size(lines)).alias("records")
+    )
+
+
 def _with_header(files: DataFrame, first_record: Column) -> DataFrame:
     def unless_repeated(name: Column, index: Column) -> Column:
         return F.when(F.array_position("names", name) == index + 1, name)
@@ -93,11 +101,9 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     headers = _with_header(firsts, F.col("first.record")).select(
         "file_name", "header", F.col("first.place").alias("header_place")
     )
+    unless_header = F.when(F.col("place") == F.col("header_place"), F.array())
     return spread_join(records, headers, ["file_name"], heavy_keys(lines, "file_name")).select(
-        "file_id",
-        "file_name",
-        "header",
-        F.when(F.col("place") != F.col("header_place"), F.col("record")).alias("record"),
+        "file_id", "file_name", "header", unless_header.otherwise(F.array("record")).alias("records")
     )
 
 

@@ -25,7 +25,7 @@ _MAX_PARTS = 100_000
 
 def write_feature_csv(features: DataFrame, path: str) -> None:
     """Replace the export at `path`. In name order, its files run by time, missing times last."""
-    parts = min(shuffle_partitions(features.sparkSession), _MAX_PARTS)
+    parts = _MAX_PARTS if shuffle_partitions(features.sparkSession) > _MAX_PARTS else None
     narrow = features.select(*(feature for _, feature, _ in _LAYOUT))
     rows = range_sorted(narrow, [F.asc_nulls_last("ts")], parts).select(
         *(F.col(feature).cast(kind).alias(header) for header, feature, kind in _LAYOUT)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbrate.sources.files import Location
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,8 +31,8 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder in the shared one. It stays, since results may be read from it."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
+    """The path of a new folder in the shared one. It stays, since lazy results may read from it."""
+    return f"{_short_lived.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def temporary_folder(spark: SparkSession) -> AbstractContextManager[Location]:
@@ -38,6 +40,17 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[Location]:
     return Location(spark, _application_folder(spark)).temporary_child()
 
 
+@contextmanager
+def short_lived_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders of the block at its end, so that a recurring step leaves none."""
+    with temporary_folder(spark) as folder:
+        token = _short_lived.set(folder.path)
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a working table, which cuts their lineage and reveals their size."""
     path = work_folder(rows.sparkSession, purpose)
@@ -45,15 +58,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but every partition keeps its rows and their order."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of the block. Their lineage stays, so lost parts are rebuilt."""

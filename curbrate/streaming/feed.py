@@ -8,7 +8,7 @@ from curbrate.functions.pricing import PriceFormula, demand_price
 from curbrate.operators.demand import with_price
 from curbrate.operators.features import accepted_lines, rejected_lines
 from curbrate.sources.batch_tables import BatchTable
-from curbrate.streaming.runtime import StreamJob, append_to_table, for_each_batch
+from curbrate.streaming.runtime import StreamJob, append_to_table, for_each_batch, pooled_state
 from curbrate.streaming.windows import closed_window_figures
 
 
@@ -34,7 +34,9 @@ def publish_pooled_prices(
 ) -> StreamJob:
     """Append each day's figures and final price to `<folder>/prices` as soon as a later day starts."""
     prices = with_price(closed_window_figures(accepted_lines(lines)), formula)
-    return append_to_table(prices, folder, "prices").alongside(quarantine_lines(lines, folder))
+    with pooled_state(lines.sparkSession):
+        job = append_to_table(prices, folder, "prices")
+    return job.alongside(quarantine_lines(lines, folder))
 
 
 def capture_late_lines(lines: DataFrame, folder: str) -> StreamJob:

@@ -5,14 +5,15 @@ again on the same folder, it continues where it stopped.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbrate.session import session_settings
 from curbrate.sources.files import Location
-from curbrate.sources.workspace import cached
+from curbrate.sources.workspace import cached, short_lived_work
 
 _REQUIRED = {
     # Otherwise rows are judged by the watermark of the micro-batch before, and a window would
@@ -27,6 +28,7 @@ _PREFERRED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a local disk, the default manager starts a process for every file that it renames.
@@ -68,6 +70,14 @@ class StreamJob:
         return StreamJob([*self.queries, *other.queries], self.read)
 
 
+def pooled_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """For starting a query whose only shuffle carries a few partial sums per day and task.
+
+    Its state is the open day, and every further partition would only add files to each checkpoint.
+    """
+    return session_settings(spark, {"spark.sql.shuffle.partitions": "2"})
+
+
 def append_to_table(stream: DataFrame, folder: str, name: str, *split_by: str) -> StreamJob:
     """Append `stream` to the Parquet table `<folder>/<name>`, every row exactly once."""
     path = f"{folder}/{name}"
@@ -86,7 +96,7 @@ def for_each_batch(
 
     def run(batch: DataFrame, number: int) -> None:
         # Counting runs the batch whole and once, which stateful steps before it depend on.
-        with cached(batch):
+        with cached(batch), short_lived_work(batch.sparkSession):
             if batch.count():
                 action(batch, number)
 

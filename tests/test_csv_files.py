@@ -53,6 +53,15 @@ def test_files_split_in_the_middle_of_quoted_fields(spark, tmp_path, files):
     assert_same_rows(column_types(records), column_types(folder_records(spark, str(tmp_path))))
 
 
+def test_large_uploads_are_dealt_out_in_parts(spark, tmp_path, files):
+    paths = enumerate(tmp_path.iterdir())
+    uploads = frame(spark, "reading_files", [(i, p.name, p.read_bytes().decode()) for i, p in paths])
+    records = upload_records(uploads, whole_upload_bytes=0)
+    assert records.count() > upload_records(uploads).count()
+    assert Counter(rows_of(bind_readings(records), *TEXT_COLUMNS.values())) == files
+    assert_same_rows(column_types(records), column_types(upload_records(uploads)))
+
+
 def test_a_very_long_field_is_read_whole(spark):
     label = 'say "full",\n' * 50_000
     content = 'VehicleType\n"' + label.replace('"', '""') + '"'

@@ -1,7 +1,6 @@
 """Both price models against prices worked out by hand and against a plain loop."""
 
 import math
-from datetime import timedelta
 from functools import partial
 from random import Random
 

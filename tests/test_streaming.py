@@ -51,7 +51,11 @@ class Site:
 
 @pytest.fixture
 def site(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+    }
+    with session_settings(spark, settings):
         yield Site(spark, tmp_path)
 
 
