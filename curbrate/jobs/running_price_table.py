@@ -1,13 +1,11 @@
 """Stored running prices, continued with every delivery and corrected after late readings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbrate.operators.features import reading_features, timed_lot_readings
-from curbrate.operators.running_price import STEP_COLUMNS, running_prices
-from curbrate.operators.skew import heavy_keys, spread_join
+from curbrate.operators.running_price import STEP_COLUMNS, last_priced, running_prices
+from curbrate.operators.skew import HeavyKeys, heavy_keys, spread_join
 from curbrate.rules import LinearRule
 from curbrate.sources.batch_tables import KeyedTable
 from curbrate.sources.deliveries import each_delivery
@@ -15,8 +13,8 @@ from curbrate.sources.workspace import materialize, short_lived_work
 
 _PRICES = "lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, ratio double, price double"
 _STATE = """
-    lot_id string, readings bigint, last_ts timestamp_ntz, price double, late_deliveries bigint,
-    restated_from bigint"""
+    lot_id string, ts timestamp_ntz, obs_id bigint, seq bigint, price double, restated_from bigint,
+    late_deliveries bigint"""
 
 
 class RunningPriceTables:
@@ -32,11 +30,12 @@ class RunningPriceTables:
         self.rule = rule
 
     def read(self) -> DataFrame:
-        """Each lot's state with the `mean_price` of its stored prices."""
-        state = self.state.read()
+        """Each lot's `readings`, `last_ts`, `price`, `late_deliveries` and stored `mean_price`."""
+        state = self.state.read().withColumnsRenamed({"seq": "readings", "ts": "last_ts"})
         heavy = heavy_keys(state, "lot_id", size=F.col("readings"))
         prices = self._stored_prices(state.select("lot_id"), heavy)
-        return state.join(prices.groupBy("lot_id").agg(F.avg("price").alias("mean_price")), "lot_id")
+        means = prices.groupBy("lot_id").agg(F.avg("price").alias("mean_price"))
+        return state.join(means, "lot_id").drop("obs_id", "restated_from")
 
     def catch_up(self, raw: DataFrame) -> None:
         """Apply the deliveries of `raw` that haven't been applied yet, in order of `batch_no`."""
@@ -54,33 +53,24 @@ class RunningPriceTables:
         self.prices.write(number, self._repriced(delivery, touched))
 
         # The state is written last and from the stored prices, so a stop in between is harmless.
-        written = self.prices.scan([number])
-        ends = written.groupBy("lot_id").agg(
-            F.min("seq").alias("restated_from"),
-            F.max("seq").alias("readings"),
-            F.max("ts").alias("last_ts"),
-            F.max_by("price", "seq").alias("price"),
-        )
-        is_late = F.col("first_new") < F.col("last_ts")
+        ends = last_priced(self.prices.scan([number]), F.min("seq").alias("restated_from"))
+        is_late = F.col("first_new") < F.col("ts")
         late = F.zeroifnull(F.col("late_deliveries") + is_late.cast("int")).alias("late_deliveries")
         self.state.write(number, ends.join(touched.select("lot_id", late), "lot_id"))
 
     def _repriced(self, delivery: DataFrame, touched: DataFrame) -> DataFrame:
-        heavy = heavy_keys(touched, "lot_id", size=F.col("new_readings") + F.zeroifnull("readings"))
-        goes_back = F.col("first_new") <= F.col("last_ts")
+        heavy = heavy_keys(touched, "lot_id", size=F.col("new_readings") + F.zeroifnull("seq"))
+        goes_back = F.col("first_new") <= F.col("ts")
         rewinds = touched.where(goes_back).select("lot_id", "first_new")
-        starts = touched.where(~goes_back).select("lot_id", F.col("readings").alias("seq"), "price")
-        rows = delivery
+        rows, kept = delivery, touched.where(~goes_back)
         if not rewinds.isEmpty():
             history = self._stored_prices(rewinds, heavy)
             stays = F.col("ts") < F.col("first_new")
-            last_kept = [F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price")]
-            starts = starts.unionByName(history.where(stays).groupBy("lot_id").agg(*last_kept))
+            kept = kept.unionByName(last_priced(history.where(stays)), allowMissingColumns=True)
             rows = rows.unionByName(history.where(~stays).select(*STEP_COLUMNS))
-        rows = spread_join(rows, starts, ["lot_id"], heavy, "left")
-        return running_prices(rows, self.rule, heavy_lots=heavy)
+        return running_prices(rows, self.rule, resume_after=kept, heavy_lots=heavy)
 
-    def _stored_prices(self, lots: DataFrame, heavy: Sequence[str]) -> DataFrame:
+    def _stored_prices(self, lots: DataFrame, heavy: HeavyKeys) -> DataFrame:
         """`prices.read()` joined with `lots`, without comparing the versions of every reading.
 
         A delivery restates a lot from some position to its end. So a stored price is current if no
@@ -90,5 +80,5 @@ class RunningPriceTables:
         replaced_from = F.min("restated_from").over(later).alias("replaced_from")
         spans = self.state.versions().select("lot_id", "batch", replaced_from).join(lots, "lot_id")
         versions = self.prices.versions(before=self.state.next_batch())
-        stored = spread_join(versions, spans, ["lot_id", "batch"], heavy)
+        stored = spread_join(versions, spans, ["lot_id", "batch"], heavy=heavy, spread_by=["seq"])
         return stored.where("replaced_from IS NULL OR seq < replaced_from")

@@ -4,7 +4,6 @@ Every operator summarizes a site, shares the summary with the sites around it, a
 lot's own part back out. No pair of lots is ever formed.
 """
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,18 +17,18 @@ from curbrate.operators.price_reports import PRICE_DECIMALS
 from curbrate.rules import CompetitionRule, DemandRule
 from curbrate.sources.workspace import materialize
 
-# The iterations that make up one query plan before their result is stored.
-_ITERATIONS_PER_PLAN = 6
 
-
-def _own_prices(daily: DataFrame) -> DataFrame:
+def own_prices(daily: DataFrame) -> DataFrame:
+    """Daily prices as `lot_id`, `t` and `own_price`, the price before any competition."""
     # The joins would add this filter to only some uses of the prices. With it on all of them, they
     # are the same plan, and Spark reads the readings behind it once.
     return daily.where(F.isnotnull("t")).select("lot_id", "t", F.col("price").alias("own_price"))
 
 
-def _site_totals(rows: DataFrame, value: str, *keys: str) -> DataFrame:
-    return rows.groupBy("site", *keys).agg(F.count(value).alias("lots"), F.sum(value).alias("total"))
+def site_totals(rows: DataFrame, value: str, *keys: str) -> DataFrame:
+    """Per site and `keys`, the number of `lots` that have a `value`, and its `total`."""
+    totals = F.count(value).alias("lots"), F.sum(value).alias("total")
+    return rows.groupBy("site", *keys).agg(*totals)
 
 
 def with_neighbour_mean(
@@ -38,7 +37,7 @@ def with_neighbour_mean(
     """Add how many `competitors` have a `value` for the same `keys`, and their `competitor_mean`."""
     located = neighbourhoods.locate(rows)
     around = (
-        neighbourhoods.share(_site_totals(located, value, *keys))
+        neighbourhoods.share(site_totals(located, value, *keys))
         .groupBy("site", *keys)
         .agg(F.sum("lots").alias("lots"), F.sum("total").alias("total"))
     )
@@ -58,61 +57,10 @@ def competitor_prices(
     """Move each lot's daily price by the share `pull` toward the mean of its neighbours' prices."""
     moved = F.col("own_price") * (1 - pull) + F.col("competitor_mean") * pull
     price = F.when(F.col("competitors") > 0, clamp(moved, bounds.floor_price, bounds.ceiling_price))
-    rows = with_neighbour_mean(_own_prices(daily), "own_price", neighbourhoods, "t")
+    rows = with_neighbour_mean(own_prices(daily), "own_price", neighbourhoods, "t")
     return rows.withColumn("price", F.coalesce(price, "own_price"))
 
 
-def equilibrium_prices(
-    daily: DataFrame,
-    neighbourhoods: Neighbourhoods,
-    pull: float = CompetitionRule.pull,
-    tolerance: float = 1e-9,
-) -> DataFrame:
-    """The prices at which every lot has moved by `pull` toward its neighbours' *settled* prices.
-
-    The mean prices of the sites are iterated. Each iteration shrinks the error by the factor
-    `pull`, so their number follows from `tolerance`. A lot then differs from its site's mean by a
-    fixed share of the difference in their own prices.
-    """
-    if not 0 < pull < 1:
-        raise ValueError(f"pull must lie between 0 and 1, got {pull}")
-    own = materialize(neighbourhoods.locate(_own_prices(daily)), "own-prices")
-    links = materialize(_weighted_links(own, neighbourhoods), "price-links")
-    spread = own.agg(F.max("own_price") - F.min("own_price")).first()[0] or 0.0
-    iterations = math.ceil(math.log(tolerance / max(spread, tolerance), pull))
-
-    is_own, own_mean = F.col("site") == F.col("other_site"), F.col("own_mean")
-    sites = links.where(is_own).select("site", "t", "competitors", "own_mean")
-    own_part = F.when(is_own, own_mean * (1 - pull)).otherwise(0.0)
-    pulled = F.sum(own_part + F.col("weight") * F.col("mean") * pull).alias("mean")
-    means = sites.select("site", "t", own_mean.alias("mean"))
-    for iteration in range(1, iterations + 1):
-        others = means.withColumnRenamed("site", "other_site").hint("shuffle_hash")
-        means = links.join(others, ["other_site", "t"]).groupBy("site", "t").agg(pulled)
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            means = materialize(means, "settled-prices")
-
-    settled = sites.join(means, ["site", "t"])
-    lead = (F.col("own_price") - own_mean) * (1 - pull) / (pull / F.col("competitors") + 1)
-    price = F.coalesce(F.col("mean") + lead, "own_price").alias("price")
-    return neighbourhoods.attach(own, settled, "t").select("lot_id", "t", "own_price", price)
-
-
-def _weighted_links(own_prices: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
-    """Per `site` with competitors and day, the `weight` of each `other_site` in their mean."""
-    around = Window.partitionBy("t", "site")
-    is_own = F.col("site") == F.col("other_site")
-    rivals = F.col("lots") - is_own.cast("int")
-    own_mean = F.max(F.when(is_own, F.col("total") / F.col("lots"))).over(around)
-    return (
-        neighbourhoods.share(_site_totals(own_prices, "own_price", "t"))
-        .withColumns({"competitors": F.sum(rivals).over(around), "own_mean": own_mean})
-        .where(F.isnotnull("own_mean") & (F.col("competitors") > 0))
-        .withColumn("weight", rivals / F.col("competitors"))
-        .drop("lots", "total")
-    )
-
-
 def sightings(posted_rates: DataFrame) -> DataFrame:
     """The posted rates that have a lot, a time and a finite rate above 0."""
     rate = F.col("hourly_rate")

@@ -62,4 +62,5 @@ def competition_markets(lots: DataFrame, neighbourhoods: Neighbourhoods) -> Data
         F.min("lot_id").alias("market_id"), F.count("*").alias("market_size")
     )
     heavy = heavy_keys(members, "component")
-    return spread_join(members, markets, ["component"], heavy).drop("component")
+    named = spread_join(members, markets, ["component"], heavy=heavy, spread_by=["lot_id"])
+    return named.drop("component")

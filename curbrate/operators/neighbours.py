@@ -1,13 +1,12 @@
 """Which lots are near which. Distances are found by equi-joins on the cubes of a grid in space."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbrate.functions import geo
-from curbrate.operators.skew import heavy_keys, spread_join
+from curbrate.operators.skew import HeavyKeys, heavy_keys, spread_join
 from curbrate.rules import CompetitionRule
 from curbrate.sources.workspace import materialize
 
@@ -45,7 +44,7 @@ class Neighbourhoods:
 
     lot_sites: DataFrame
     site_pairs: DataFrame
-    heavy_sites: Sequence[str]
+    heavy_sites: HeavyKeys
 
     @classmethod
     def of(cls, lots: DataFrame, radius_m: float = CompetitionRule.radius_m) -> "Neighbourhoods":
@@ -69,7 +68,8 @@ class Neighbourhoods:
 
     def attach(self, rows: DataFrame, per_site: DataFrame, *keys: str) -> DataFrame:
         """Left join located `rows` with a table that has one row per site and `keys`."""
-        return spread_join(rows, per_site, ["site", *keys], self.heavy_sites, "left")
+        on = ["site", *keys]
+        return spread_join(rows, per_site, on, "left", heavy=self.heavy_sites, spread_by=["lot_id"])
 
 
 def nearest_lots(lots: DataFrame, count: int = 3) -> DataFrame:
@@ -103,8 +103,9 @@ def nearest_lots(lots: DataFrame, count: int = 3) -> DataFrame:
         .agg(F.sort_array(F.collect_list(entry)).alias("shortlist"))
     )
     others = F.filter("shortlist", lambda other: other["neighbour_id"] != F.col("lot_id"))
+    heavy = heavy_keys(located, "site")
     return (
-        spread_join(located, shortlists, ["site"], heavy_keys(located, "site"))
+        spread_join(located, shortlists, ["site"], heavy=heavy, spread_by=["lot_id"])
         .select("lot_id", F.posexplode(F.slice(others, 1, count)).alias("index", "other"))
         .withColumn("place", F.col("index") + 1)
         .select("lot_id", "place", "other.neighbour_id", "other.distance_m")
@@ -161,7 +162,7 @@ def _close_pairs(points: DataFrame, key: str, other_key: str, radius_m: float) -
     crowded = heavy_keys(targets, "cube", pairwise=True)
     distance = geo.great_circle_m(F.col("point"), F.col("other_point"))
     return (
-        spread_join(searches, targets, ["cube"], crowded, salt=F.xxhash64(key))
+        spread_join(searches, targets, ["cube"], heavy=crowded, spread_by=[key])
         .select(key, other_key, distance.alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )

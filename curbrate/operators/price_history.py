@@ -89,4 +89,8 @@ def readings_with_price_in_force(features: DataFrame, rule: DemandRule = DemandR
             F.coalesce("latest.price", F.lit(float(rule.base_price))).alias("price"),
         )
     )
-    return spread_join(readings, in_force, ["lot_id", "t"], heavy_keys(features, "lot_id")).drop("t")
+    heavy = heavy_keys(features, "lot_id")
+    # Exact copies differ only in the partition they come from, which a retried task repeats.
+    varying = ["ts", F.spark_partition_id()]
+    priced = spread_join(readings, in_force, ["lot_id", "t"], heavy=heavy, spread_by=varying)
+    return priced.drop("t")

@@ -6,12 +6,12 @@ the price at which the blocks before it end.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.functions.pricing import clamp
@@ -35,39 +35,46 @@ def seed_prices(readings: DataFrame, rule: LinearRule = LinearRule()) -> DataFra
 
 def running_prices(
     readings: DataFrame,
-    rule: LinearRule = LinearRule(),
+    rule: LinearRule | Mapping[str, LinearRule] = LinearRule(),
     tie_breakers: Sequence[str] = ("obs_id",),
-    heavy_lots: Sequence[str | None] | None = None,
+    resume_after: DataFrame | None = None,
+    heavy_lots: Collection[str | None] | None = None,
 ) -> DataFrame:
     """Add `seq`, the reading's position in its lot from 1, and the `price` after the reading.
 
-    `readings` needs `lot_id`, `ts`, `ratio` and the tie breakers; other columns are carried along.
     Null is a lot like any other, missing times come last, and a missing ratio sets the floor price.
 
-    To continue from earlier readings, give all rows of a lot its last `seq` and `price` in columns
-    of these names; null starts afresh. Pass `heavy_lots` if `heavy_keys` has already been run.
+    Args:
+        readings: With `lot_id`, `ts`, `ratio` and the tie breakers; other columns are kept.
+        rule: One rule, or several that share the sort, each under the name of its price column.
+        tie_breakers: The columns that order the readings of one lot and time.
+        resume_after: The `last_priced` reading of the lots that have a history. They continue from
+            it, and their readings that don't come after it are left out.
+        heavy_lots: The result of `heavy_keys`, if the caller has a cheaper way to it.
     """
-    return running_prices_by_rule(readings, {"price": rule}, tie_breakers, heavy_lots)
-
-
-def running_prices_by_rule(
-    readings: DataFrame,
-    rules: Mapping[str, LinearRule],
-    tie_breakers: Sequence[str] = ("obs_id",),
-    heavy_lots: Sequence[str | None] | None = None,
-) -> DataFrame:
-    """`running_prices` under several rules that share one sort; each names its price column."""
+    rules = rule if isinstance(rule, Mapping) else {"price": rule}
     order = [F.col("lot_id"), *time_order(tie_breakers)]
     heavy = heavy_keys(readings, "lot_id") if heavy_lots is None else heavy_lots
     is_heavy = is_among("lot_id", heavy)
 
-    whole_lots = readings.where(~is_heavy).repartition("lot_id")
+    whole, split = readings.where(~is_heavy), readings.where(is_heavy)
+    if resume_after is not None:
+        whole = _resumed(whole, resume_after, tie_breakers)
+        # One row per heavy lot, of which there are no more than shuffle partitions.
+        split = _resumed(split, F.broadcast(resume_after.where(is_heavy)), tie_breakers)
+
     # Lot codes share long prefixes, which a hash in front spares the sort from comparing.
-    whole_lots = whole_lots.sortWithinPartitions(F.xxhash64("lot_id"), *order)
-    prices = _walk(_with_starts(whole_lots, rules), rules)
+    whole = whole.repartition("lot_id").sortWithinPartitions(F.xxhash64("lot_id"), *order)
+    prices = _walk(_with_starts(whole, rules), rules)
     if not heavy:
         return prices
-    return prices.unionByName(_price_in_blocks(range_sorted(readings.where(is_heavy), order), rules))
+    return prices.unionByName(_price_in_blocks(range_sorted(split, order), rules))
+
+
+def last_priced(prices: DataFrame, *extras: Column) -> DataFrame:
+    """Each lot's last row of `running_prices`, with any further aggregates of its rows."""
+    last = [F.max_by(name, "seq").alias(name) for name in ("ts", "obs_id", "seq", "price")]
+    return prices.groupBy("lot_id").agg(*last, *extras)
 
 
 def running_price_scenarios(readings: DataFrame, rules: Mapping[int, LinearRule]) -> DataFrame:
@@ -91,13 +98,20 @@ def running_price_scenarios(readings: DataFrame, rules: Mapping[int, LinearRule]
             )
         )
     return (
-        running_prices_by_rule(readings, {columns[key]: rule for key, rule in rules.items()})
+        running_prices(readings, {columns[key]: rule for key, rule in rules.items()})
         .groupBy("lot_id")
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
     )
 
 
+def _resumed(readings: DataFrame, last: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
+    position = F.struct("ts", *tie_breakers)
+    starts = last.select("lot_id", position.alias("reached"), "seq", "price")
+    rows = readings.join(starts, "lot_id", "left")
+    return rows.where(F.isnull("reached") | (position > F.col("reached"))).drop("reached")
+
+
 def _with_starts(rows: DataFrame, rules: Mapping[str, LinearRule]) -> DataFrame:
     starts = {"seq": F.lit(0).cast("bigint")}
     starts |= {name: F.lit(float(rule.start_price)) for name, rule in rules.items()}

@@ -1,7 +1,8 @@
 """Keys with too many rows for one task: finding them, and joining on them."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,45 +12,62 @@ from curbrate.session import shuffle_partitions
 # The session setting for the number of rows up to which a key is left to one task.
 HEAVY_KEY_ROWS = "spark.curbrate.heavyKeyRows"
 _DEFAULT_HEAVY_KEY_ROWS = 100_000
+# Salts fall on partitions at random, so it takes several each to load them evenly.
+_SALTS_PER_PARTITION = 8
 
+# The heavy values of a key, each with its number of rows.
+HeavyKeys = Mapping[object, int]
 
-def heavy_keys(rows: DataFrame, key: str, size: Column | int = 1, pairwise: bool = False) -> list:
+
+def heavy_keys(
+    rows: DataFrame, key: str, size: Column | int = 1, pairwise: bool = False
+) -> HeavyKeys:
     """The values of `key` whose rows, or pairs of rows, should be spread over several tasks.
 
-    It reads the one column, counting each row as `size` rows, and returns at most one value per
-    shuffle partition, the largest first. Any other key has no more rows than an average partition,
-    so it needs no splitting.
+    It reads the one column, counting each row as `size` rows, and returns the largest values, at
+    most one per shuffle partition. Any other has no more rows than an average partition, so it
+    needs no splitting.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
     sizes = rows.groupBy(key).agg(F.sum(F.lit(size)).alias("size"))
     heavy = sizes.where(F.col("size") > (math.isqrt(limit) if pairwise else limit))
-    return [row[key] for row in heavy.orderBy(F.desc("size")).take(shuffle_partitions(spark))]
+    return dict(heavy.orderBy(F.desc("size")).take(shuffle_partitions(spark)))
 
 
-def is_among(key: str, values: Sequence) -> Column:
+def is_among(key: str, values: Collection) -> Column:
     """Like `isin`, but null is a value like any other and the answer is never null."""
     listed = F.col(key).isin([value for value in values if value is not None])
-    return listed | F.col(key).isNull() if None in values else listed & F.col(key).isNotNull()
+    return listed | F.isnull(key) if None in values else listed & F.isnotnull(key)
 
 
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    heavy: Sequence,
     how: str = "inner",
-    salt: Column | None = None,
+    *,
+    heavy: HeavyKeys,
+    spread_by: Sequence[str | Column],
 ) -> DataFrame:
     """An inner or left join in which the `heavy` values of `on[0]` don't end up in one task.
 
-    Their rows are salted, and their rows of `lookup` are repeated for every salt. The default salt
-    is the row's partition, which spreads even exact copies and is the same when a task is retried.
+    Their rows are salted with a hash of `spread_by`, and their rows of `lookup` are repeated for
+    every salt. They share a fixed number of salts by size, however many they are.
     """
     if not heavy:
         return rows.join(lookup, list(on), how)
-    salts = F.when(is_among(on[0], heavy), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salt = F.spark_partition_id() if salt is None else salt
-    salted = rows.withColumn("_salt", F.pmod(salt, salts))
+    salts = _salts(on[0], heavy, shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _salts(key: str, heavy: HeavyKeys, available: int) -> Column:
+    """Each row's number of salts. As powers of two, they take only a few set lookups to find."""
+    rows_per_salt = sum(heavy.values()) / available
+    values_by_salts = defaultdict(list)
+    for value, size in heavy.items():
+        values_by_salts[2 ** int(size / rows_per_salt).bit_length()].append(value)
+    cases = [F.when(is_among(key, values), salts) for salts, values in values_by_salts.items()]
+    return F.coalesce(*cases, F.lit(1))

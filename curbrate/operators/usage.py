@@ -85,7 +85,9 @@ def town_peak_load(grid: DataFrame, lots: DataFrame) -> DataFrame:
 def utilization_quantiles(features: DataFrame, lots: DataFrame) -> DataFrame:
     """The spread of clean utilization per town and hour; lots without a town form the null town."""
     heavy = heavy_keys(features, "lot_id")
-    readings = spread_join(clean_readings(features), lot_towns(lots), ["lot_id"], heavy, "left")
+    readings = spread_join(
+        clean_readings(features), lot_towns(lots), ["lot_id"], "left", heavy=heavy, spread_by=["ts"]
+    )
     return quantile_bands(
         readings.withColumn("hour_of_day", F.hour("ts")),
         keys=["town", "hour_of_day"],

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbrate.operators import competition, markets, neighbours
+from curbrate.operators import competition, equilibrium, markets, neighbours
 from curbrate.operators.holds import occupancy_grid
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans import inputs
@@ -38,7 +38,7 @@ def competitor_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitor_equilibrium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices at which lots settle when all keep reacting to their neighbours."""
-    return competition.equilibrium_prices(
+    return equilibrium.equilibrium_prices(
         inputs.daily_prices(spark, data_dir), _neighbourhoods(spark, data_dir)
     )
 

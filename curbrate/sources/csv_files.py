@@ -101,9 +101,12 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     headers = _with_header(firsts, F.col("first.record")).select(
         "file_name", "header", F.col("first.place").alias("header_place")
     )
-    unless_header = F.when(F.col("place") == F.col("header_place"), F.array())
-    return spread_join(records, headers, ["file_name"], heavy_keys(lines, "file_name")).select(
-        "file_id", "file_name", "header", unless_header.otherwise(F.array("record")).alias("records")
+    heavy = heavy_keys(lines, "file_name")
+    is_header = F.col("place") == F.col("header_place")
+    return (
+        spread_join(records, headers, ["file_name"], heavy=heavy, spread_by=["place"])
+        .withColumn("records", F.when(is_header, F.array()).otherwise(F.array("record")))
+        .select("file_id", "file_name", "header", "records")
     )
 
 

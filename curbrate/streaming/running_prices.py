@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from curbrate.functions.pricing import PriceFormula, demand_price
 from curbrate.operators.demand import with_price
 from curbrate.operators.features import complete_readings, reading_features, timed_lot_readings
-from curbrate.operators.running_price import STEP_COLUMNS, running_prices
-from curbrate.operators.skew import heavy_keys, spread_join
+from curbrate.operators.running_price import STEP_COLUMNS, last_priced, running_prices
+from curbrate.operators.skew import heavy_keys
 from curbrate.rules import LinearRule
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
 from curbrate.streaming.runtime import StreamJob, for_each_batch
 from curbrate.streaming.windows import closed_window_figures
 
 _PRICES = "model string, lot_id string, t timestamp_ntz, price double, obs_id bigint, seq bigint"
-_STATE = "lot_id string, last_ts timestamp_ntz, last_obs_id bigint, seq bigint, price double"
+_STATE = "lot_id string, ts timestamp_ntz, obs_id bigint, seq bigint, price double"
 
 
 class _Publisher:
@@ -32,22 +32,16 @@ class _Publisher:
     def price(self, readings: DataFrame) -> DataFrame:
         """Price the readings that come after their lot's last; late ones and copies take no step."""
         heavy = heavy_keys(readings, "lot_id")
-        rows = spread_join(readings.distinct(), self.state.read(), ["lot_id"], heavy, "left")
-        fresh = rows.where("last_ts IS NULL OR (ts, obs_id) > (last_ts, last_obs_id)")
-        prices = running_prices(fresh.drop("last_ts", "last_obs_id"), self.rule, heavy_lots=heavy)
+        prices = running_prices(
+            readings.distinct(), self.rule, resume_after=self.state.read(), heavy_lots=heavy
+        )
         return prices.withColumns({"model": F.lit("linear"), "t": F.col("ts")})
 
     def publish(self, prices: DataFrame, number: int) -> None:
         """The state is written last and from the stored prices, so a stop in between is harmless."""
         self.prices.write(number, prices)
         published = self.prices.scan([number]).where(F.col("model") == "linear")
-        ends = published.groupBy("lot_id").agg(
-            F.max("t").alias("last_ts"),
-            F.max_by("obs_id", "seq").alias("last_obs_id"),
-            F.max("seq").alias("seq"),
-            F.max_by("price", "seq").alias("price"),
-        )
-        self.state.write(number, ends)
+        self.state.write(number, last_priced(published.withColumnRenamed("t", "ts")))
 
 
 def publish_running_prices(

@@ -87,8 +87,9 @@ def test_a_join_divides_a_heavy_key_and_keeps_its_rows(spark, copies):
     rows = copies.withColumn("lot_id", F.when(F.col("id") > 9, F.col("lot_id")))
     towns = frame(spark, "lot_id string, town string", [("hub", "North"), ("other", "South")])
     with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
-        joined = spread_join(rows, towns, ["lot_id"], heavy_keys(rows, "lot_id"), "left")
-        assert largest_share(joined) < 0.25
+        heavy = heavy_keys(rows, "lot_id")
+        joined = spread_join(rows, towns, ["lot_id"], "left", heavy=heavy, spread_by=["id"])
+        assert largest_share(joined) < 0.1
         assert dict(joined.groupBy("town").count().collect()) == {"North": 2390, None: 10}
 
 

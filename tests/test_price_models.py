@@ -124,18 +124,23 @@ def test_the_prefix_scan_equals_a_loop(steps, start):
 @pytest.mark.parametrize("step_size", [0.01, 6.0])
 def test_splitting_a_lot_changes_no_price(spark, heavy_lots, step_size):
     random = Random(5)
-    starts = {"hub": (70, 30.0), None: (None, None), "small": (3, 49.0)}
+    starts = {"hub": (70, 30.0), None: (0, 10.0), "small": (3, 49.0)}
     ratios = {lot: [random.uniform(-1, 1) for _ in range(200)] for lot in starts}
     rows = [
-        (lot, march(1 + index // 50), index, ratio, *starts[lot])
+        (lot, march(2 + index // 50), index, ratio)
         for lot in starts
         for index, ratio in enumerate(ratios[lot])
     ]
-    readings = frame(spark, f"{STEPS}, seq bigint, price double", random.sample(rows, len(rows)))
-    priced = running_prices(readings, LinearRule(step_size=step_size), heavy_lots=heavy_lots)
+    history = [(lot, march(1), 0, 0.0, *starts[lot]) for lot in ("hub", "small")]
+    priced = running_prices(
+        frame(spark, STEPS, random.sample(rows, len(rows)) + history),
+        LinearRule(step_size=step_size),
+        resume_after=frame(spark, f"{STEPS}, seq bigint, price double", history),
+        heavy_lots=heavy_lots,
+    )
     priced = rows_of(priced, "lot_id", "obs_id", "seq", "price")
 
     for lot, (seq, price) in starts.items():
-        expected = step_by_step([step_size * ratio for ratio in ratios[lot]], price or 10)
+        expected = step_by_step([step_size * ratio for ratio in ratios[lot]], price)
         own = [row[2:] for row in priced if row[0] == lot]
-        assert own == [pytest.approx(row) for row in enumerate(expected, (seq or 0) + 1)]
+        assert own == [pytest.approx(row) for row in enumerate(expected, seq + 1)]
