@@ -46,9 +46,9 @@ def screen_readings(raw: DataFrame, folder: str) -> Screened:
     judged = with_faults(reading_features(raw)).select(*raw.columns, "reasons")
     is_sound = F.col("reasons") == ""
     tables = Screened.write(judged.where(is_sound).drop("reasons"), judged.where(~is_sound), folder)
-    accepted, quarantined, received = tables.accepted.count(), tables.quarantine.count(), raw.count()
-    if accepted + quarantined != received:
-        raise RuntimeError(f"{received} readings gave {accepted} accepted, {quarantined} faulty")
+    received, accepted, faulty = (rows.count() for rows in (raw, *tables))
+    if accepted + faulty != received:
+        raise RuntimeError(f"{received} readings gave {accepted} accepted and {faulty} faulty ones")
     return tables
 
 

@@ -76,7 +76,8 @@ class RunningPriceTables:
         A delivery restates a lot from some position to its end. So a stored price is current if no
         later delivery began at or before it.
         """
-        later = Window.partitionBy("lot_id").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
+        newest_first = Window.partitionBy("lot_id").orderBy(F.desc("batch"))
+        later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
         replaced_from = F.min("restated_from").over(later).alias("replaced_from")
         spans = self.state.versions().select("lot_id", "batch", replaced_from).join(lots, "lot_id")
         versions = self.prices.versions(before=self.state.next_batch())

@@ -1,6 +1,6 @@
 """The step size at which a lot's running price averages a target."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbrate.functions.clock import day_number
@@ -24,14 +24,15 @@ def calibrate_step_size(
         raise ValueError(f"target must be above the start price and within the ceiling: {target}")
     room, rise = rule.ceiling_price - rule.start_price, target - rule.start_price
     shortfall = F.col("n") * rise - (F.col("n") - F.col("k")) * room
-    needed = F.when(shortfall > 0, F.coalesce(F.try_divide(shortfall, "area"), F.lit(rule.step_size)))
-    best_mean = F.avg(F.least(F.col("load") * rule.step_size, F.lit(room))) + rule.start_price
+    largest = F.lit(float(rule.step_size))
+    needed = F.when(shortfall > 0, F.coalesce(F.try_divide(shortfall, "area"), largest))
+    best_mean = F.avg(F.least(F.col("load") * largest, F.lit(room))) + rule.start_price
     return (
         _with_running_sums(readings)
         .groupBy("lot_id")
         .agg(
             F.count("*").alias("readings"),
-            F.least(F.max(needed), F.lit(float(rule.step_size))).alias("step_size"),
+            F.least(F.max(needed), largest).alias("step_size"),
             F.least(best_mean, F.lit(float(target))).alias("mean_price"),
         )
     )
@@ -54,7 +55,7 @@ def _with_running_sums(readings: DataFrame) -> DataFrame:
 
     by_day = Window.partitionBy("lot_id").orderBy("day")
 
-    def before(value):
+    def before(value: Column | str) -> Column:
         return F.zeroifnull(F.sum(value).over(by_day.rowsBetween(start, -1)))
 
     area_so_far = F.col("area") + F.col("k") * F.col("load_before")

@@ -34,7 +34,7 @@ def site_totals(rows: DataFrame, value: str, *keys: str) -> DataFrame:
 def with_neighbour_mean(
     rows: DataFrame, value: str, neighbourhoods: Neighbourhoods, *keys: str
 ) -> DataFrame:
-    """Add how many `competitors` have a `value` for the same `keys`, and their `competitor_mean`."""
+    """Add the `competitors` that have a `value` for the same `keys` and their `competitor_mean`."""
     located = neighbourhoods.locate(rows)
     around = (
         neighbourhoods.share(site_totals(located, value, *keys))
@@ -89,7 +89,9 @@ def rates_at_midnight(posted_rates: DataFrame, max_age_days: int = 7) -> DataFra
     )
 
 
-def rival_rate_gaps(daily: DataFrame, rates: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
+def rival_rate_gaps(
+    daily: DataFrame, rates: DataFrame, neighbourhoods: Neighbourhoods
+) -> DataFrame:
     """Each daily price against the lowest and the median of the neighbours' `rates_at_midnight`.
 
     Leaving one rate out of a sorted list moves the others by one place at most. So the two lowest

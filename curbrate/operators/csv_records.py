@@ -35,7 +35,7 @@ def _fits_header() -> Column:
 def bind_readings(records: DataFrame) -> DataFrame:
     """A raw reading for each record that fits its header; an absent or empty field is null."""
     positions = {
-        name: (F.array_position("header", header) - 1).cast("int") for header, name in HEADERS.items()
+        name: F.array_position("header", header).cast("int") - 1 for header, name in HEADERS.items()
     }
     return (
         _with_fields(records.withColumns(positions))

@@ -54,14 +54,14 @@ def lot_prices(
 
 
 def explained_prices(figures: DataFrame, rule: DemandRule = DemandRule()) -> DataFrame:
-    """Replace the figures by the terms of the demand, its sum, and the price before and after the
-    bounds."""
+    """Replace the figures by the demand's terms, their sum, and the unbounded and final price."""
+    bounded = pricing.clamp(F.col("raw_price"), rule.floor_price, rule.ceiling_price)
     return (
         figures.drop("price")
         .withColumns(pricing.demand_terms(Figures.columns(), rule))
         .withColumn("demand", pricing.demand_score(Figures.columns(), rule))
         .withColumn("raw_price", pricing.unbounded_price(F.col("demand"), rule))
-        .withColumn("price", pricing.clamp(F.col("raw_price"), rule.floor_price, rule.ceiling_price))
+        .withColumn("price", bounded)
         .drop(*Figures._fields)
     )
 

@@ -50,8 +50,8 @@ def equilibrium_prices(
         if iteration % _ITERATIONS_PER_PLAN == 0:
             means = materialize(means, "settled-prices")
 
-    own_price = F.col("own_price")
-    mean, own_mean, competitors = (F.get(c, "weekday") for c in ("means", "own_means", "competitors"))
+    own_price, competitors = F.col("own_price"), F.get("competitors", "weekday")
+    mean, own_mean = F.get("means", "weekday"), F.get("own_means", "weekday")
     settled = mean + (own_price - own_mean) * (1 - pull) * competitors / (competitors + pull)
     price = F.when(competitors > 0, settled).otherwise(own_price)
     rows = neighbourhoods.attach(_with_week(own), sites.join(means, ["site", "week"]), "week")

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbrate.operators.neighbours import Neighbourhoods
@@ -11,7 +11,7 @@ from curbrate.sources.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each `node` of `edges`, which hold every link to an `other` both ways.
+    """A `component` label for each `node` that `edges` link, in both directions, to an `other`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour that a hash ranks first, and the next pass works on the graph of the merged nodes. The
@@ -36,8 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _with_merged_ends(edges: DataFrame, seed: int) -> DataFrame:
     """Add the nodes into which both ends of each edge merge, and mark one edge of every node."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns]
-    winner = F.min(F.least(*ranked))
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id"))
+
+    winner = F.min(F.least(ranked("node"), ranked("other")))
     around_node, around_other = Window.partitionBy("node"), Window.partitionBy("other")
     return (
         edges.distinct()

@@ -75,7 +75,7 @@ def revenue_backtest(
     The vehicles parked at a reading pay per hour, for as long as it holds, the price of its moment.
     """
     quotes = running.groupBy("ts", "lot_id").agg(F.max_by("price", "seq").alias("quote"))
-    hours = F.least("occupancy", "capacity") * ((F.col("held_to") - F.col("held_from")) / clock.HOUR)
+    hours = (F.col("held_to") - F.col("held_from")) / clock.HOUR * F.least("occupancy", "capacity")
     days = (
         with_holds(readings.join(quotes, ["ts", "lot_id"]))
         .groupBy("lot_id", F.col("ts").cast("date").cast("timestamp_ntz").alias("day_start"))

@@ -26,6 +26,8 @@ STEP_COLUMNS = ("lot_id", "ts", "obs_id", "ratio")
 
 # How close to the ceiling a price must be to count as having reached it.
 _AT_CEILING = 1e-6
+# The endings of the columns that stand for a price within a block; see `_price_in_blocks`.
+_MAP_PARTS = ("", "_shift", "_low", "_high")
 
 
 def seed_prices(readings: DataFrame, rule: LinearRule = LinearRule()) -> DataFrame:
@@ -57,6 +59,7 @@ def running_prices(
     heavy = heavy_keys(readings, "lot_id") if heavy_lots is None else heavy_lots
     is_heavy = is_among("lot_id", heavy)
 
+    readings = readings.drop("seq", *rules)
     whole, split = readings.where(~is_heavy), readings.where(is_heavy)
     if resume_after is not None:
         whole = _resumed(whole, resume_after, tie_breakers)
@@ -113,12 +116,11 @@ def _resumed(readings: DataFrame, last: DataFrame, tie_breakers: Sequence[str])
 
 
 def _with_starts(rows: DataFrame, rules: Mapping[str, LinearRule]) -> DataFrame:
+    """Fill `seq` and the price columns with their starting values where a lot doesn't resume."""
     starts = {"seq": F.lit(0).cast("bigint")}
     starts |= {name: F.lit(float(rule.start_price)) for name, rule in rules.items()}
-    given = set(rows.columns)
-    return rows.withColumns(
-        {name: F.coalesce(name, start) if name in given else start for name, start in starts.items()}
-    )
+    resumed = {name: F.coalesce(name, starts[name]) for name in rows.columns if name in starts}
+    return rows.withColumns(starts | resumed)
 
 
 def _walk(rows: DataFrame, rules: Mapping[str, LinearRule]) -> DataFrame:
@@ -144,10 +146,11 @@ def _price_in_blocks(ordered: DataFrame, rules: Mapping[str, LinearRule]) -> Dat
     # Spark draws the blocks from a sample, so both readers below must see one stored result.
     blocks = materialize(_walk(blocks, probes), "price-blocks")
 
-    prices = {
-        name: clamp(F.col(name) + F.col(f"{name}_shift"), F.col(f"{name}_low"), F.col(f"{name}_high"))
-        for name in rules
-    }
+    def price(name: str) -> Column:
+        entry, shift, low, high = (F.col(name + part) for part in _MAP_PARTS)
+        return clamp(entry + shift, low, high)
+
+    prices = {name: price(name) for name in rules}
     entries = F.broadcast(_block_entries(blocks, list(rules)))
     return (
         blocks.drop(*rules)
@@ -163,8 +166,7 @@ def _block_entries(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     There are no more blocks, and no more heavy lots, than shuffle partitions, so the result has at
     most twice that many rows.
     """
-    parts = ("", "_shift", "_low", "_high")
-    ends = [F.array(*(F.max_by(name + part, "seq") for part in parts)) for name in names]
+    ends = [F.array(*(F.max_by(name + part, "seq") for part in _MAP_PARTS)) for name in names]
     effects = blocks.groupBy("lot_id", "block").agg(F.count("*"), *ends)
     entries, reached = [], {}
     for lot_id, block, rows, *maps in sorted(effects.collect(), key=lambda effect: effect.block):

@@ -22,7 +22,8 @@ def quantile_bands(
     """Per key, the exact number of rows as `count` and the named quantiles from one sketch."""
     estimates = F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY)
     bands = rows.groupBy(*keys).agg(F.count("*").alias(count), estimates.alias("bands"))
-    return bands.select(*keys, count, *(F.col("bands")[i].alias(q) for i, q in enumerate(quantiles)))
+    named = [F.col("bands")[index].alias(name) for index, name in enumerate(quantiles)]
+    return bands.select(*keys, count, *named)
 
 
 def lot_towns(lots: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def demand_price_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_price_intraday(
     spark: SparkSession, data_dir: str, size: timedelta = timedelta(hours=4)
 ) -> DataFrame:
-    """Each lot's demand price in windows shorter than a day, so that it follows the day's demand."""
+    """Each lot's demand price in windows shorter than a day, to follow demand through the day."""
     return demand.lot_prices(inputs.features(spark, data_dir), size=size)
 
 

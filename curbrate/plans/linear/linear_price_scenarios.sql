@@ -1,6 +1,7 @@
 -- uses: linear_steps, finite_settings
 WITH RECURSIVE walk(setting_id, step_size, floor_price, ceiling_price, lot_id, seq, price) AS (
-    SELECT DISTINCT setting_id, step_size, floor_price, ceiling_price, lot_id, 0::BIGINT, start_price
+    SELECT DISTINCT setting_id, step_size, floor_price, ceiling_price, lot_id, 0::BIGINT,
+        start_price
     FROM finite_settings, linear_steps
     UNION ALL
     SELECT setting_id, step_size, floor_price, ceiling_price, s.lot_id, s.seq,

@@ -16,7 +16,8 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that can't be priced per lot, with every reason."""
     raw = read_table(spark, data_dir, "lot_readings")
     faulty = screen_readings(raw, work_folder(spark, "screening")).quarantine
-    return faulty.select("obs_id", F.col("system_code_number").alias("lot_id"), "batch_no", "reasons")
+    lot = F.col("system_code_number").alias("lot_id")
+    return faulty.select("obs_id", lot, "batch_no", "reasons")
 
 
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:

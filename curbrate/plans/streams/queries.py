@@ -42,7 +42,8 @@ def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled daily prices, including the open day's, flushed once the feed has gone quiet."""
     # A stored feed is quiet for good after its last delivery, so there is nothing to wait for.
     job = partial(idle_flush.publish_despite_outages, patience=timedelta(0))
-    return replay_as_csv(_lines(spark, data_dir), job).select("t", "last_ts", "queue_count", "price")
+    prices = replay_as_csv(_lines(spark, data_dir), job)
+    return prices.select("t", "last_ts", "queue_count", "price")
 
 
 def stream_linear_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH parts AS (
         date_diff('second', ts, least(held_to, (ts::DATE + 1)::TIMESTAMP)) AS held
     FROM held_readings
     UNION ALL
-    SELECT lot_id, utilization, ts::DATE + 1, date_diff('second', (ts::DATE + 1)::TIMESTAMP, held_to)
+    SELECT lot_id, utilization, ts::DATE + 1,
+        date_diff('second', (ts::DATE + 1)::TIMESTAMP, held_to)
     FROM held_readings
 )
 SELECT lot_id, reading_date, sum(held)::BIGINT AS covered_seconds,

@@ -47,6 +47,6 @@ def utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_lots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of lots that reported each day, week and so far, from stored sketches."""
+    """How many lots reported each day, in its week and so far, estimated from stored sketches."""
     sketches = usage.daily_lot_sketches(inputs.features(spark, data_dir))
     return usage.active_lots(replace_table(sketches, work_folder(spark, "lot-sketches")))

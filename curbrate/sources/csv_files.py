@@ -39,13 +39,13 @@ def unquote(field: Column) -> Column:
 
 
 def upload_records(uploads: DataFrame, whole_upload_bytes: int = WHOLE_UPLOAD_BYTES) -> DataFrame:
-    """The records of files held in the `content` column of a table. Only large ones are shuffled."""
+    """The records of files held in a table's `content` column. Only large ones are shuffled."""
     is_small = F.octet_length("content") <= whole_upload_bytes
     starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(_RECORDS_PER_PART))
+    slices = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_PART))
     parts = (
         _records_of_content(uploads.where(~is_small))
-        .withColumn("parts", F.transform(starts, lambda i: F.slice("records", i, _RECORDS_PER_PART)))
-        .select("file_id", "file_name", "header", F.posexplode("parts").alias("part", "records"))
+        .select("file_id", "file_name", "header", F.posexplode(slices).alias("part", "records"))
         .repartition("file_id", "part")
         .drop("part")
     )
@@ -118,19 +118,21 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     each block of a file and continued from the totals of the blocks before.
     """
     block = ["file_name", "block"]
-    in_file = Window.partitionBy("file_name").orderBy("block")
+    in_file = Window.partitionBy("file_name")
     in_block = Window.partitionBy(*block).orderBy("position")
-    earlier = (
+    totals = (
         lines.groupBy(*block)
-        .agg(F.sum("unpaired").alias("total"))
-        .select(*block, (F.sum("total").over(in_file) - F.col("total")).alias("earlier"))
+        .agg(F.sum("unpaired").alias("in_block"))
+        .withColumn("earlier", F.sum("in_block").over(in_file.orderBy("block")) - F.col("in_block"))
+        .withColumn("in_file", F.sum("in_block").over(in_file))
     )
     seen = F.col("earlier") + F.sum("unpaired").over(in_block)
-    is_torn = (seen % 2 == 1) | (F.col("unpaired") == 1)
+    # A quote that nothing closes is ordinary text; it mustn't swallow the rest of the file.
+    is_torn = F.when(seen % 2 == 1, seen < F.col("in_file")).otherwise(F.col("unpaired") == 1)
     place = F.struct("block", "position")
     text = F.array_join(F.array_sort(F.collect_list(F.struct(place, "line")))["line"], "\n")
     return (
-        lines.join(earlier, block)
+        lines.join(totals, block)
         .withColumns({"torn": F.when(is_torn, F.ceil(seen / 2)), "whole": F.when(~is_torn, place)})
         .groupBy("whole", "torn", "file_id", "file_name")
         .agg(F.min(place).alias("place"), F.regexp_replace(text, r"\r\z", "").alias("record"))

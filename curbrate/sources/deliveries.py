@@ -23,7 +23,7 @@ def stage_deliveries(
 
 
 def each_delivery(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each `batch_no` with its rows, ascending, from a single scan. They last until the loop ends."""
+    """Each `batch_no` with its rows, ascending, from one scan. They last until the loop ends."""
     reader = rows.sparkSession.read.schema(rows.schema)
     with temporary_folder(rows.sparkSession) as folder:
         for number, files in stage_deliveries(rows, F.col("batch_no"), folder / "staged").items():

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 
 def table_stream(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """The rows of arriving Parquet files under a declared schema, such as one of `tables.SCHEMAS`."""
+    """The rows of arriving Parquet files under a declared schema (see `tables.SCHEMAS`)."""
     return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 

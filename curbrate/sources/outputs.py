@@ -12,9 +12,9 @@ def replacing_writer(rows: DataFrame, path: str, split_by: str | None = None) ->
     files; Spark spreads a value that is too large for one task over several.
     """
     own_prefixes = ("part-", "_SUCCESS", "_temporary", *([f"{split_by}="] if split_by else []))
-    foreign = [n for n in Location(rows.sparkSession, path).names() if not n.startswith(own_prefixes)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of an earlier output")
+    for name in Location(rows.sparkSession, path).names():
+        if not name.startswith(own_prefixes):
+            raise FileExistsError(f"{path} holds {name!r}, which is no part of an earlier output")
     if split_by is None:
         return rows.write.mode("overwrite")
     writer = rows.hint("rebalance", split_by).write.partitionBy(split_by)

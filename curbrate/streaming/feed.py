@@ -32,7 +32,7 @@ def ingest_feed(lines: DataFrame, folder: str) -> StreamJob:
 def publish_pooled_prices(
     lines: DataFrame, folder: str, formula: PriceFormula = demand_price
 ) -> StreamJob:
-    """Append each day's figures and final price to `<folder>/prices` as soon as a later day starts."""
+    """Append each day's figures and final price to `<folder>/prices` once a later day starts."""
     prices = with_price(closed_window_figures(accepted_lines(lines)), formula)
     with pooled_state(lines.sparkSession):
         job = append_to_table(prices, folder, "prices")

@@ -32,7 +32,7 @@ def publish_lot_prices(
     slide: timedelta | None = None,
     formula: PriceFormula = demand_price,
 ) -> StreamJob:
-    """Append each lot's final price per window to `<folder>/prices`, `wait` after the window ends."""
+    """Append each lot's final price per window to `<folder>/prices`, `wait` after its end."""
     readings = complete_lot_readings(reading_features(raw))
     figures = closed_window_figures(readings, ["lot_id"], size, slide, wait)
     return append_to_table(with_price(figures, formula), folder, "prices")
@@ -66,7 +66,8 @@ def keep_live_board(raw: DataFrame, folder: str, formula: PriceFormula = demand_
     figures, one of a later day replaces them, and one of an earlier day changes nothing.
     """
     board = KeyedTable(raw.sparkSession, f"{folder}/board", _BOARD, ["lot_id"])
-    reading = F.struct("last_ts", "obs_id", "occupancy", "capacity", "queue_length").alias("reading")
+    reading = F.struct("last_ts", "obs_id", "occupancy", "capacity", "queue_length")
+    reading = reading.alias("reading")
 
     def update(batch: DataFrame, number: int) -> None:
         new = batch.select("lot_id", "t", reading, *Figures.of_reading().named(), F.lit(True))

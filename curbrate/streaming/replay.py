@@ -1,14 +1,15 @@
 """Running a streaming job over stored history, to backfill it or to see what it would have done."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbrate.functions.clock import epoch_seconds
 from curbrate.operators.features import raw_time
 from curbrate.session import session_settings, shuffle_partitions
 from curbrate.sources.deliveries import stage_deliveries
+from curbrate.sources.files import Location
 from curbrate.sources.inbox import csv_line_stream, table_stream
 from curbrate.sources.workspace import temporary_folder, work_folder
 from curbrate.streaming.runtime import StreamJob
@@ -49,12 +50,15 @@ def _replay(rows: DataFrame, delivery: Column, file_format: str, start: JobStart
             stream = csv_line_stream(spark, inbox.path)
         else:
             stream = table_stream(spark, inbox.path, rows.schema)
+        partitions = _state_partitions(spark, staged.values())
 
-        # Every state partition costs files in every micro-batch, and their number is fixed at the
-        # start. So there are no more of them than there are cores or input files to keep busy.
-        files = max((len(files.names()) for files in staged.values()), default=0)
-        busy = max(files, spark.sparkContext.defaultParallelism)
-        partitions = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), busy))}
+        def started(empty_batches: bool) -> StreamJob:
+            settings = {
+                "spark.sql.shuffle.partitions": str(partitions),
+                "spark.sql.streaming.noDataMicroBatches.enabled": str(empty_batches).lower(),
+            }
+            with session_settings(spark, settings):
+                return start(stream, output)
 
         def deliver(job: StreamJob, numbers: list[int]) -> None:
             for number in numbers:
@@ -63,9 +67,14 @@ def _replay(rows: DataFrame, delivery: Column, file_format: str, start: JobStart
 
         # A live job follows each delivery with an empty micro-batch to publish what has closed.
         # Here the next delivery does that as well, so only the last one needs it.
-        hurried = partitions | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with session_settings(spark, hurried), start(stream, output) as job:
+        with started(empty_batches=False) as job:
             deliver(job, list(staged)[:-1])
-        with session_settings(spark, partitions), start(stream, output) as job:
+        with started(empty_batches=True) as job:
             deliver(job, list(staged)[-1:])
             return job.finish()
+
+
+def _state_partitions(spark: SparkSession, deliveries: Iterable[Location]) -> int:
+    """Each partition costs files in every micro-batch, so have no more than can be kept busy."""
+    files = max((len(delivery.names()) for delivery in deliveries), default=0)
+    return min(shuffle_partitions(spark), max(files, spark.sparkContext.defaultParallelism))

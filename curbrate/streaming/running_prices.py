@@ -30,7 +30,7 @@ class _Publisher:
         self.rule = rule
 
     def price(self, readings: DataFrame) -> DataFrame:
-        """Price the readings that come after their lot's last; late ones and copies take no step."""
+        """Price the readings that follow their lot's last; late ones and copies take no step."""
         heavy = heavy_keys(readings, "lot_id")
         prices = running_prices(
             readings.distinct(), self.rule, resume_after=self.state.read(), heavy_lots=heavy
@@ -38,7 +38,7 @@ class _Publisher:
         return prices.withColumns({"model": F.lit("linear"), "t": F.col("ts")})
 
     def publish(self, prices: DataFrame, number: int) -> None:
-        """The state is written last and from the stored prices, so a stop in between is harmless."""
+        """The state comes last and from the stored prices, so a stop in between is harmless."""
         self.prices.write(number, prices)
         published = self.prices.scan([number]).where(F.col("model") == "linear")
         self.state.write(number, last_priced(published.withColumnRenamed("t", "ts")))

@@ -18,6 +18,11 @@ _HEADER = (
 # Deliveries needn't be numbered from 1 or without gaps.
 _DELIVERIES = [-1, 2, 10]
 _FIRST_DAY, _DAYS = march(4), 14
+_RESET_CLOCKS = [datetime(1970, 1, 1), datetime(1969, 12, 31, 23), datetime(1500, 3, 1, 8)]
+_ODD_TEXTS = {
+    "last_updated_date": [None, "30-02-2024", "9-3-2024"],
+    "last_updated_time": ["8:0:0", "8:00:60", "8:0:0\n"],
+}
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list]:
@@ -57,10 +62,11 @@ def _readings(random: Random) -> list[dict]:
 
     def one(lot: str | None, ts: datetime) -> dict:
         frozen = lot in ("C", "D") and ts.day % 5
+        occupancy = 95 if frozen else random.choice([0, 29, 30, 90, 100, 120])
         row = reading(
             lot,
-            sometimes(ts, datetime(1970, 1, 1), datetime(1969, 12, 31, 23), datetime(1500, 3, 1, 8)),
-            sometimes(95 if frozen else random.choice([0, 29, 30, 90, 100, 120]), None, -900, 65535),
+            sometimes(ts, *_RESET_CLOCKS),
+            sometimes(occupancy, None, -900, 65535),
             capacity=sometimes(100, None, 0, -1, 120),
             queue_length=sometimes(random.randrange(3, 9), None, -1),
             traffic_condition_nearby=sometimes(random.choice(["low", "average", "high"]), None, ""),
@@ -68,8 +74,8 @@ def _readings(random: Random) -> list[dict]:
             vehicle_type=sometimes(random.choice(["cycle", "bike", "car", "truck"]), None, "Car"),
             **_arrival(random, ts),
         )
-        row["last_updated_date"] = sometimes(row["last_updated_date"], None, "30-02-2024", "9-3-2024")
-        row["last_updated_time"] = sometimes(row["last_updated_time"], "8:0:0", "8:00:60", "8:0:0\n")
+        for column, odd_texts in _ODD_TEXTS.items():
+            row[column] = sometimes(row[column], *odd_texts)
         return row
 
     rows = [one(random.choice(_LOTS), _moment(random)) for _ in range(1100)]
@@ -91,8 +97,9 @@ def _files(random: Random, readings: list[dict]) -> list[tuple]:
     contents = [
         plain,
         plain,
-        "\N{BYTE ORDER MARK}\r\n" + "\r\n\r\n".join([_HEADER, *map(record, readings[:20])]) + "\r\n",
-        'Remark,Occupancy,Occupancy,,"Capacity"\n"a,""b""\r\n\nc",3.0,x,1,007\nshort\n,-4,,2.5,1e3\n',
+        "\r\n\r\n".join(["\N{BYTE ORDER MARK}", _HEADER, *map(record, readings[:20]), ""]),
+        'Remark,Occupancy,Occupancy,,"Capacity"\n'
+        '"a,""b""\r\n\nc",3.0,x,1,007\nshort\n,-4,,2.5,1e3\n',
         f'Occupancy,occupancy, Capacity\n{"9" * 19},"",+1\n{"9" * 18},1., 2\n1,2,3,4\n',
         'VehicleType\n""\n car \n""""\n',
         _HEADER,

@@ -54,8 +54,8 @@ def test_files_split_in_the_middle_of_quoted_fields(spark, tmp_path, files):
 
 
 def test_large_uploads_are_dealt_out_in_parts(spark, tmp_path, files):
-    paths = enumerate(tmp_path.iterdir())
-    uploads = frame(spark, "reading_files", [(i, p.name, p.read_bytes().decode()) for i, p in paths])
+    contents = enumerate(path.read_bytes().decode() for path in tmp_path.iterdir())
+    uploads = frame(spark, "reading_files", [(n, "upload.csv", text) for n, text in contents])
     records = upload_records(uploads, whole_upload_bytes=0)
     assert records.count() > upload_records(uploads).count()
     assert Counter(rows_of(bind_readings(records), *TEXT_COLUMNS.values())) == files
@@ -69,10 +69,11 @@ def test_a_very_long_field_is_read_whole(spark):
     assert rows_of(bind_readings(records), "vehicle_type") == [(label,)]
 
 
-def test_an_unclosed_quote_spoils_only_its_own_record(spark):
-    content = 'Occupancy,VehicleType\n1,"car\n2,bike\n'
-    records = upload_records(frame(spark, "reading_files", [(1, "broken.csv", content)]))
-    assert (2, "bike") in rows_of(bind_readings(records), "occupancy", "vehicle_type")
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "broken.csv").write_text('Occupancy,VehicleType\n1,"car\n2,bike\n')
+    records = folder_records(spark, str(tmp_path / "broken.csv"), whole_file_bytes)
+    assert rows_of(bind_readings(records), "vehicle_type") == [('"car',), ("bike",)]
 
 
 def test_loading_quarantines_misshapen_records_and_a_rerun_adds_nothing(spark, tmp_path):

@@ -21,7 +21,8 @@ def raw(spark):
 
 def test_the_feature_table_is_split_by_date_and_replaced_by_a_rerun(raw, tmp_path):
     loading.write_feature_table(raw(reading("A", march(1))), str(tmp_path))
-    table = loading.write_feature_table(raw(reading("A", march(2)), reading("B", None)), str(tmp_path))
+    readings = raw(reading("A", march(2)), reading("B", None))
+    table = loading.write_feature_table(readings, str(tmp_path))
     assert rows_of(table, "lot_id", "ts") == [("A", march(2)), ("B", None)]
     days = sorted(path.name.split("=")[1] for path in tmp_path.glob("reading_date=*"))
     assert days == ["2024-03-02", "__HIVE_DEFAULT_PARTITION__"]
@@ -30,19 +31,22 @@ def test_the_feature_table_is_split_by_date_and_replaced_by_a_rerun(raw, tmp_pat
 @pytest.mark.usefixtures("as_if_large")
 def test_the_export_runs_by_time_across_its_files(raw, tmp_path):
     times = [march(day, "02:30") for day in range(1, 31)]
-    readings = [reading("A", None, None, vehicle_type="bus"), *(reading("A", t) for t in times[::-1])]
+    readings = [reading("A", None, None, vehicle_type="bus")]
+    readings += [reading("A", ts) for ts in reversed(times)]
     loading.export_features(raw(reading("earlier run", march(31))), str(tmp_path))
     loading.export_features(raw(*readings), str(tmp_path))
 
     files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*.csv"))]
     header = "Timestamp,Occupancy,Capacity,QueueLength,Traffic,IsSpecialDay,VehicleWeight"
     assert len(files) > 1 and {lines[0] for lines in files} == {header}
-    assert [line for lines in files for line in lines[1:]] == [*map(feed_line, times), ",,100,0,1,0,"]
+    records = [line for lines in files for line in lines[1:]]
+    assert records == [*map(feed_line, times), ",,100,0,1,0,"]
 
 
 def test_screening_keeps_the_raw_values_of_faulty_readings(raw, tmp_path):
     faulty = reading(None, march(1), last_updated_time="noon", vehicle_type="Car")
-    accepted, quarantine = loading.screen_readings(raw(reading("", march(1), -5), faulty), str(tmp_path))
+    odd_but_sound = reading("", march(1), -5)
+    accepted, quarantine = loading.screen_readings(raw(odd_but_sound, faulty), str(tmp_path))
     assert rows_of(accepted, "system_code_number", "occupancy") == [("", -5)]
     assert quarantine.first().asDict() == faulty | {"reasons": "no_lot,bad_time,bad_vehicle"}
 
@@ -106,7 +110,9 @@ def test_an_older_version_never_replaces_a_newer_one(spark, raw, tmp_path):
 
 def test_a_delivery_restates_only_its_days_and_only_once(spark, raw, tmp_path):
     readings = raw(
-        reading("A", march(1), 20), reading("B", march(1), 20), reading("A", march(1), 80, batch_no=2)
+        reading("A", march(1), 20),
+        reading("B", march(1), 20),
+        reading("A", march(1), 80, batch_no=2),
     )
     table = DailyPriceTable(spark, str(tmp_path))
     with stops_before_marker("_done/2"):

@@ -119,7 +119,8 @@ def test_imputation_fills_all_gaps_and_beats_the_commonest_level(spark, any_dir,
     assert result.predicted.isin([1, 2, 3]).all()
     if any_dir == sample_dir:
         known, commonest = result.dropna(), rows.traffic[teaches].mode()[0]
-        assert (known.traffic == known.predicted).mean() >= (known.traffic == commonest).mean() + 0.25
+        accuracy = (known.traffic == known.predicted).mean()
+        assert accuracy >= (known.traffic == commonest).mean() + 0.25
 
 
 @pytest.mark.parametrize(
@@ -176,15 +177,18 @@ def test_a_few_distinct_profiles_each_get_a_segment(spark, levels):
 
 
 def test_the_policy_steers_a_planted_market_into_the_healthy_range(spark):
-    demand_at_ten = {8: 0.22, 12: 0.55, 17: 0.93}
+    demand_at_ten, spaces = {8: 0.22, 12: 0.55, 17: 0.93}, 10_000
 
     def utilization(hour: int, rate: float) -> float:
         return demand_at_ten[hour] * (rate / 10) ** -0.8
 
+    def parked(hour: int, rate: float) -> int:
+        return int(spaces * utilization(hour, rate))
+
     lots = [f"lot {number}" for number in range(40)]
     rates = {day: (9.5, 10, 10.5)[day % 3] for day in range(1, 31)}
     readings = [
-        reading(lot, march(day, f"{hour:02}:00"), int(1e4 * utilization(hour, rate)), capacity=10**4)
+        reading(lot, march(day, f"{hour:02}:00"), parked(hour, rate), capacity=spaces)
         for lot in lots
         for day, rate in rates.items()
         for hour in demand_at_ten

@@ -47,7 +47,8 @@ def step_by_step(steps, price: float, floor: float = 5, ceiling: float = 50) ->
 
 
 def test_running_prices_by_hand(three_days):
-    prices = [p for _, p in rows_of(running_prices(three_days.select(*STEP_COLUMNS)), "obs_id", "price")]
+    priced = running_prices(three_days.select(*STEP_COLUMNS))
+    prices = [price for _, price in rows_of(priced, "obs_id", "price")]
     assert prices == pytest.approx([10.4, 10.5, 12, 12, 13, 13, 50])
 
 

@@ -110,12 +110,12 @@ def test_an_outage_flushes_the_day_only_after_midnight_and_patience(site):
 
 
 def test_running_prices_continue_after_a_stop_between_the_two_tables(site):
-    run = site.runner(running_prices.publish_running_prices, "lot_id", "t", "price")
+    run = site.runner(running_prices.publish_running_prices, "t", "price")
     first = reading("A", march(2))
-    assert run(first, first) == [("A", march(2), 11)]
+    assert run(first, first) == [(march(2), 11)]
     with stops_before_marker("state/_done/1"):
         run(first, reading("A", march(1)), reading("A", march(2)))
-    assert run(reading("A", march(3))) == [("A", march(2), 11), ("A", march(2), 12), ("A", march(3), 13)]
+    assert run(reading("A", march(3))) == [(march(2), 11), (march(2), 12), (march(3), 13)]
 
 
 def test_the_price_feed_keeps_running_prices_and_open_days(site):
