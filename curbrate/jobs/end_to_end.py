@@ -14,7 +14,7 @@ from curbrate.sources.feature_csv import read_csv_lines, write_feature_csv
 from curbrate.sources.inbox import csv_line_stream
 from curbrate.sources.outputs import replace_table
 from curbrate.sources.workspace import work_folder
-from curbrate.streaming.runtime import StreamJob, for_each_batch, pooled_state
+from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, for_each_batch
 from curbrate.streaming.windows import closed_window_figures
 
 
@@ -49,6 +49,6 @@ def csv_to_daily_prices(
         table.write(table.next_batch(), days.join(table.read(), "t", "left_anti"))
 
     # Every export is a new stream. Continuing the last one would count its open day twice.
-    with pooled_state(spark):
-        query = for_each_batch(closed, work_folder(spark, "export-stream"), append_new_days)
+    progress = work_folder(spark, "export-stream")
+    query = for_each_batch(closed, progress, append_new_days, state_partitions=POOLED_PARTITIONS)
     return price_series(StreamJob([query], table.read).finish(), keys=[])

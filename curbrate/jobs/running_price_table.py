@@ -1,5 +1,7 @@
 """Stored running prices, continued with every delivery and corrected after late readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from curbrate.operators.features import reading_features, timed_lot_readings
 from curbrate.operators.running_price import STEP_COLUMNS, last_priced, running_prices
 from curbrate.operators.skew import HeavyKeys, heavy_keys, spread_join
 from curbrate.rules import LinearRule
-from curbrate.sources.batch_tables import KeyedTable
+from curbrate.sources.batch_tables import COMPACT_AFTER, KeyedTable
 from curbrate.sources.deliveries import each_delivery
 from curbrate.sources.workspace import materialize, short_lived_work
 
@@ -24,9 +26,17 @@ class RunningPriceTables:
     readings are repriced from the earliest new one on; those before it stay untouched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: LinearRule = LinearRule()):
-        self.prices = KeyedTable(spark, f"{folder}/prices", _PRICES, ["lot_id", "seq"])
-        self.state = KeyedTable(spark, f"{folder}/state", _STATE, ["lot_id"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: LinearRule = LinearRule(),
+        compact_after: int = COMPACT_AFTER,
+    ):
+        # Both compact in the same batches, so every batch of prices has its batch of states.
+        table = partial(KeyedTable, spark, compact_after=compact_after)
+        self.prices = table(f"{folder}/prices", _PRICES, ["lot_id", "seq"])
+        self.state = table(f"{folder}/state", _STATE, ["lot_id"])
         self.rule = rule
 
     def read(self) -> DataFrame:

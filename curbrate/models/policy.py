@@ -8,6 +8,7 @@ from curbrate.models.elasticity import daily_rates, lot_responses, town_elastici
 from curbrate.operators.cleaning import CONGESTED, UNDERUSED
 from curbrate.operators.competition import with_neighbour_mean
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.operators.usage import lot_towns
 from curbrate.rules import CompetitionRule, DemandRule
 from curbrate.sources.workspace import materialize
@@ -83,11 +84,10 @@ def _lot_markets(
     days = F.col("lot_days")
     evidence = F.col("elasticity") * days + _PRIOR_ELASTICITY * _PRIOR_LOT_DAYS
     elasticity = F.least(evidence / (days + _PRIOR_LOT_DAYS), F.lit(_WEAKEST_ELASTICITY))
-    elasticities = (
-        town_elasticities(lot_responses(readings, credible), lots)
-        .join(lot_towns(lots), "town")
-        .select("lot_id", elasticity.alias("elasticity"))
-    )
+    towns, by_town = lot_towns(lots), town_elasticities(lot_responses(readings, credible), lots)
+    elasticities = spread_join(
+        towns, by_town, ["town"], heavy=heavy_keys(towns, "town"), spread_by=["lot_id"]
+    ).select("lot_id", elasticity.alias("elasticity"))
 
     usual_rates = lots.select("lot_id").join(
         rates.select("lot_id", "posted_rate").distinct(), "lot_id", "full"

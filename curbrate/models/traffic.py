@@ -1,12 +1,13 @@
 """The traffic level of readings that lack one, from the time of day and the utilization."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.functions.clock import is_weekend
 from curbrate.functions.parsing import TRAFFIC_LEVELS
 from curbrate.models.training import HOLDOUT_DAYS, holdout_start
+from curbrate.operators.features import FEATURES
 from curbrate.sources.workspace import materialize
 
 _LEVELS = sorted(TRAFFIC_LEVELS.values())
@@ -21,17 +22,33 @@ def traffic_imputation(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) ->
 
     The model learns from the other readings only, so the known levels in the result test it.
     """
-    tenth = F.floor(F.col("utilization") * 10)
-    situation = (tenth * 24 + F.hour("ts")) * 2 + is_weekend(F.col("ts")).cast("int")
-    rows = readings.select("lot_id", "ts", "traffic", situation.cast("int").alias("situation"))
-    rows = materialize(rows, "traffic-situations")
+    rows = materialize(readings.select("lot_id", "ts", "traffic", _situation()), "situations")
     teaches = F.isnotnull("traffic") & (F.col("ts") < holdout_start(rows, "ts", holdout_days))
+    predicted = _fit(rows.where(teaches))
+    return rows.where(~teaches).select("lot_id", "ts", "traffic", predicted.alias("predicted"))
+
+
+def fill_traffic(readings: DataFrame) -> DataFrame:
+    """The lots and features of clean readings, with a prediction for each missing traffic level."""
+    rows = materialize(readings.select("lot_id", *FEATURES, _situation()), "situations")
+    predicted = _fit(rows.where(F.isnotnull("traffic")))
+    return rows.withColumn("traffic", F.coalesce("traffic", predicted)).drop("situation")
+
 
+def _situation() -> Column:
+    """A reading's position in the flattened table of `_SITUATIONS`."""
+    _, hours, day_kinds = _SITUATIONS
+    tenth = F.floor(F.col("utilization") * 10)
+    index = (tenth * hours + F.hour("ts")) * day_kinds + is_weekend(F.col("ts")).cast("int")
+    return index.cast("int").alias("situation")
+
+
+def _fit(training: DataFrame) -> Column:
+    """Count the levels in each situation, and return the lookup of the likeliest."""
     counts = np.zeros((np.prod(_SITUATIONS), len(_LEVELS)))
-    for index, level, seen in rows.where(teaches).groupBy("situation", "traffic").count().collect():
+    for index, level, seen in training.groupBy("situation", "traffic").count().collect():
         counts[index, _LEVELS.index(level)] = seen
-    predicted = F.lit(_likeliest_levels(counts))[F.col("situation")].cast("bigint")
-    return rows.where(~teaches).select("lot_id", "ts", "traffic", predicted.alias("predicted"))
+    return F.lit(_likeliest_levels(counts))[F.col("situation")].cast("bigint")
 
 
 def _likeliest_levels(counts: np.ndarray) -> list[int]:

@@ -1,4 +1,4 @@
-"""What late lines cost: the stream's published prices against prices from all lines."""
+"""What late and faulty input does to the daily prices."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,3 +44,17 @@ def published_price_audit(lines: DataFrame, formula: PriceFormula = demand_price
             status.alias("status"),
         )
     )
+
+
+def repair_audit(as_sent: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Each lot's daily price from the readings as sent, against that from the repaired ones.
+
+    A day that only one of them can price has no readings and a null price under the other.
+    """
+
+    def side(prices: DataFrame, name: str) -> DataFrame:
+        columns = prices.select("lot_id", "t", "queue_count", "price")
+        return columns.toDF("lot_id", "t", f"{name}_readings", f"{name}_price")
+
+    both = side(as_sent, "sent").join(side(repaired, "repaired"), ["lot_id", "t"], "full")
+    return both.fillna(0, ["sent_readings", "repaired_readings"])

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.functions import geo
@@ -10,12 +10,6 @@ from curbrate.operators.skew import HeavyKeys, heavy_keys, spread_join
 from curbrate.rules import CompetitionRule
 from curbrate.sources.workspace import materialize
 
-# The cube sides of the search for nearest lots: from 16 m to more than twice the Earth's diameter.
-_CUBE_SIDES_M = [4.0**power for power in range(2, 14)]
-# Distances rank to the millimetre, so a search must reach a little beyond the last one it needs.
-_DISTANCE_DECIMALS = 3
-_TIE_MARGIN_M = 0.002
-
 
 def located_lots(lots: DataFrame) -> DataFrame:
     """The lots with valid coordinates, their `point`, and their `site`: a key of the position."""
@@ -72,81 +66,14 @@ class Neighbourhoods:
         return spread_join(rows, per_site, on, "left", heavy=self.heavy_sites, spread_by=["lot_id"])
 
 
-def nearest_lots(lots: DataFrame, count: int = 3) -> DataFrame:
-    """Each located lot's `count` nearest others, however far; ties go to the lesser lot id.
-
-    Every site gets a distance that is sure to hold enough lots, and searches that far in a grid of
-    matching coarseness. So one exact join serves both dense centres and lots in the wilderness.
-    """
-    located = located_lots(lots)
-    # Lots that share a site tie, so only its first few can be anyone's nearest: `count`, and one
-    # more in case the asking lot is among them.
-    targets = _first(located, count + 1, F.col("lot_id")).select(
-        F.col("lot_id").alias("neighbour_id"),
-        "point",
-        F.explode(F.lit(_CUBE_SIDES_M)).alias("side"),
-    )
-    reach = F.col("reach")
-    side = F.coalesce(*(F.when(reach * 2 <= side, side) for side in _CUBE_SIDES_M))
-    searches = _with_reach(located.drop("lot_id").distinct(), count).withColumn("side", side)
-    candidates = (
-        _with_cubes_around(searches, F.col("side"), reach)
-        .join(_with_own_cube(targets, F.col("side")).drop("side"), "cube")
-        .withColumn("distance_m", geo.great_circle_m(F.col("point"), F.col("other_point")))
-        .where(F.col("distance_m") <= reach)
-        .withColumn("rounded", F.round("distance_m", _DISTANCE_DECIMALS))
-    )
-    entry = F.struct("rounded", "neighbour_id", "distance_m")
-    shortlists = (
-        _first(candidates, count + 1, F.col("rounded"), F.col("neighbour_id"))
-        .groupBy("site")
-        .agg(F.sort_array(F.collect_list(entry)).alias("shortlist"))
-    )
-    others = F.filter("shortlist", lambda other: other["neighbour_id"] != F.col("lot_id"))
-    heavy = heavy_keys(located, "site")
-    return (
-        spread_join(located, shortlists, ["site"], heavy=heavy, spread_by=["lot_id"])
-        .select("lot_id", F.posexplode(F.slice(others, 1, count)).alias("index", "other"))
-        .withColumn("place", F.col("index") + 1)
-        .select("lot_id", "place", "other.neighbour_id", "other.distance_m")
-    )
-
-
-def _first(rows: DataFrame, count: int, *order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("site").orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
-
-
-def _with_reach(sites: DataFrame, count: int) -> DataFrame:
-    """Add `reach`, a distance within which at least `count` other sites lie, if there are so many.
-
-    Any `count` sites prove such a distance, and those next in Z-order usually prove a short one.
-    """
-    along_curve = Window.partitionBy("stretch").orderBy("z_order", "site")
-    offsets = [offset for offset in range(-count, count + 1) if offset]
-    adjacent = F.array(*(F.lead("point", offset).over(along_curve) for offset in offsets))
-
-    def distance(other: Column) -> Column:
-        return F.coalesce(geo.great_circle_m(F.col("point"), other), F.lit(geo.ANTIPODE_M))
-
-    distances = F.sort_array(F.transform("adjacent", distance))
-    return (
-        sites.repartitionByRange("z_order", "site")
-        .withColumn("stretch", F.spark_partition_id())
-        .withColumn("adjacent", adjacent)
-        .withColumn("reach", distances[count - 1] + _TIE_MARGIN_M)
-        .select("site", "point", "reach")
-    )
-
-
-def _with_own_cube(rows: DataFrame, side: Column) -> DataFrame:
+def with_own_cube(rows: DataFrame, side: Column) -> DataFrame:
     """Add the `cube` that holds the row's point, and rename that to `other_point`."""
     indices = [F.floor(F.col("point")[axis] / side) for axis in geo.AXES]
     cubes = rows.withColumn("cube", F.xxhash64(side, *indices))
     return cubes.withColumnRenamed("point", "other_point")
 
 
-def _with_cubes_around(rows: DataFrame, side: Column, reach: Column) -> DataFrame:
+def with_cubes_around(rows: DataFrame, side: Column, reach: Column) -> DataFrame:
     """Repeat each row for every `cube` within `reach`: eight at most, if `side` is twice that."""
     for axis in geo.AXES:
         centre = F.col("point")[axis]
@@ -157,8 +84,8 @@ def _with_cubes_around(rows: DataFrame, side: Column, reach: Column) -> DataFram
 
 def _close_pairs(points: DataFrame, key: str, other_key: str, radius_m: float) -> DataFrame:
     side = F.lit(2.0 * radius_m)
-    searches = _with_cubes_around(points.select(key, "point"), side, F.lit(radius_m))
-    targets = _with_own_cube(points.select(F.col(key).alias(other_key), "point"), side)
+    searches = with_cubes_around(points.select(key, "point"), side, F.lit(radius_m))
+    targets = with_own_cube(points.select(F.col(key).alias(other_key), "point"), side)
     crowded = heavy_keys(targets, "cube", pairwise=True)
     distance = geo.great_circle_m(F.col("point"), F.col("other_point"))
     return (

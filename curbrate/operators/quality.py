@@ -108,7 +108,7 @@ def lateness_tradeoff(
     """
     readings = complete_lot_readings(features).withColumn("day", clock.day_number(F.col("ts")))
     waits = {hours: f"wait_{hours}" for hours in delay_hours}
-    # One short row per calendar day, however many readings there are.
+    # One short row per calendar day: under 3.7 million with four-digit years, whatever the input.
     closings = F.broadcast(_closing_times(readings, waits))
     lot_days = (
         readings.join(closings, "day")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbrate.models import congestion, elasticity, forecast, policy, segments, traffic
 from curbrate.models.demand_weights import PREDICTORS, fit_weights
+from curbrate.operators.audit import repair_audit
+from curbrate.operators.demand import lot_prices
 from curbrate.plans import inputs
 from curbrate.sources.tables import read_table
 
@@ -37,6 +39,12 @@ def traffic_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_imputation(inputs.clean(spark, data_dir))
 
 
+def demand_price_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lot's daily price before and after cleaning its readings and imputing their traffic."""
+    repaired = lot_prices(traffic.fill_traffic(inputs.clean(spark, data_dir)))
+    return repair_audit(inputs.daily_prices(spark, data_dir), repaired)
+
+
 def lot_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of lots with a like daily pattern, which can share pricing parameters."""
     return segments.lot_segments(segments.daily_profiles(inputs.clean(spark, data_dir)))

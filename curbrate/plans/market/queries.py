@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbrate.operators import competition, equilibrium, markets, neighbours
+from curbrate.operators import competition, equilibrium, markets, nearest, neighbours
 from curbrate.operators.holds import occupancy_grid
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans import inputs
@@ -20,7 +20,7 @@ def nearby_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's three nearest alternatives, however far away they are."""
-    return neighbours.nearest_lots(read_table(spark, data_dir, "lots"))
+    return nearest.nearest_lots(read_table(spark, data_dir, "lots"))
 
 
 def competition_markets(spark: SparkSession, data_dir: str) -> DataFrame:

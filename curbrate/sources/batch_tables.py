@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from curbrate.sources.files import Location
 from curbrate.sources.outputs import replacing_writer
 
+COMPACT_AFTER = 16
+
 
 class BatchTable:
     """A table to which numbered batches are appended, in ascending order."""
@@ -83,7 +85,7 @@ class KeyedTable(BatchTable):
         schema: StructType | str,
         key: Sequence[str],
         split_by: str | None = None,
-        compact_after: int = 16,
+        compact_after: int = COMPACT_AFTER,
     ):
         super().__init__(spark, path, schema, split_by)
         self.key = list(key)

@@ -13,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._class("hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -27,8 +27,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder; none if it doesn't exist."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        if not self.exists():
+            return []
+        paths = self._class("hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        # One call for the text "{<folder>/a,<folder>/b}" instead of two for every entry.
+        listing = self._class("commons.lang3.ArrayUtils").toString(paths)
+        folder = self._system.makeQualified(self._path).toString().rstrip("/")
+        return f",{listing[1:-1]}".split(f",{folder}/")[1:]
 
     def make_folder(self) -> "Location":
         self._system.mkdirs(self._path)
@@ -63,3 +68,6 @@ class Location:
             yield child
         finally:
             self._system.delete(child._path, True)
+
+    def _class(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.{name}")

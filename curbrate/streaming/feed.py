@@ -8,7 +8,7 @@ from curbrate.functions.pricing import PriceFormula, demand_price
 from curbrate.operators.demand import with_price
 from curbrate.operators.features import accepted_lines, rejected_lines
 from curbrate.sources.batch_tables import BatchTable
-from curbrate.streaming.runtime import StreamJob, append_to_table, for_each_batch, pooled_state
+from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, append_to_table, for_each_batch
 from curbrate.streaming.windows import closed_window_figures
 
 
@@ -25,7 +25,7 @@ def ingest_feed(lines: DataFrame, folder: str) -> StreamJob:
         .withColumns({"day_key": clock.day_key(ts), "reading_date": ts.cast("date")})
         .withColumnRenamed("ts", "t")
     )
-    job = append_to_table(rows, folder, "features", "reading_date")
+    job = append_to_table(rows, folder, "features", split_by=["reading_date"])
     return job.alongside(quarantine_lines(lines, folder))
 
 
@@ -34,8 +34,7 @@ def publish_pooled_prices(
 ) -> StreamJob:
     """Append each day's figures and final price to `<folder>/prices` once a later day starts."""
     prices = with_price(closed_window_figures(accepted_lines(lines)), formula)
-    with pooled_state(lines.sparkSession):
-        job = append_to_table(prices, folder, "prices")
+    job = append_to_table(prices, folder, "prices", state_partitions=POOLED_PARTITIONS)
     return job.alongside(quarantine_lines(lines, folder))
 
 

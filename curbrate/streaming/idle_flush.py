@@ -17,7 +17,7 @@ from curbrate.operators.demand import with_price
 from curbrate.operators.features import accepted_lines
 from curbrate.sources.files import Location
 from curbrate.streaming.feed import quarantine_lines
-from curbrate.streaming.runtime import StreamJob, append_to_table, pooled_state
+from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, append_to_table
 from curbrate.streaming.windows import closed_window_figures
 
 
@@ -77,8 +77,8 @@ def publish_despite_outages(
     both = accepted_lines(lines).unionByName(beats, allowMissingColumns=True)
     last_ts = F.max(F.when(F.isnotnull("occupancy"), F.col("ts"))).alias("last_ts")
     days = closed_window_figures(both, extras=[last_ts]).where(F.col("queue_count") > 0)
-    with pooled_state(spark):
-        prices = append_to_table(with_price(days, formula), folder, "prices")
+    priced = with_price(days, formula)
+    prices = append_to_table(priced, folder, "prices", state_partitions=POOLED_PARTITIONS)
     quarantine = quarantine_lines(lines, folder)
 
     def feed_position() -> list:

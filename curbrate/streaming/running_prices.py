@@ -14,7 +14,7 @@ from curbrate.operators.running_price import STEP_COLUMNS, last_priced, running_
 from curbrate.operators.skew import heavy_keys
 from curbrate.rules import LinearRule
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
-from curbrate.streaming.runtime import StreamJob, for_each_batch
+from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, for_each_batch
 from curbrate.streaming.windows import closed_window_figures
 
 _PRICES = "model string, lot_id string, t timestamp_ntz, price double, obs_id bigint, seq bigint"
@@ -79,4 +79,5 @@ def publish_price_feed(
     closed_days = with_price(closed_window_figures(complete_readings(features)), formula)
     closed_days = closed_days.select(F.lit("demand").alias("model"), "t", "price")
     both = steps.unionByName(closed_days, allowMissingColumns=True)
-    return StreamJob([for_each_batch(both, folder, step)], publisher.prices.read)
+    query = for_each_batch(both, folder, step, state_partitions=POOLED_PARTITIONS)
+    return StreamJob([query], publisher.prices.read)

@@ -5,7 +5,6 @@ again on the same folder, it continues where it stopped.
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +37,12 @@ _PREFERRED_LOCALLY = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
+# A stateful query overrides these, but the batch jobs that it calls are better off without that.
+_FIXED_BY_STATE = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
+
+# Pooled windows shuffle a few partial sums per day and task, and their state is the open day. More
+# partitions would only add files to every checkpoint.
+POOLED_PARTITIONS = 2
 
 
 @dataclass
@@ -70,44 +75,52 @@ class StreamJob:
         return StreamJob([*self.queries, *other.queries], self.read)
 
 
-def pooled_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """For starting a query whose only shuffle carries a few partial sums per day and task.
-
-    Its state is the open day, and every further partition would only add files to each checkpoint.
-    """
-    return session_settings(spark, {"spark.sql.shuffle.partitions": "2"})
-
-
-def append_to_table(stream: DataFrame, folder: str, name: str, *split_by: str) -> StreamJob:
+def append_to_table(
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    split_by: Sequence[str] = (),
+    state_partitions: int | None = None,
+) -> StreamJob:
     """Append `stream` to the Parquet table `<folder>/<name>`, every row exactly once."""
-    path = f"{folder}/{name}"
+    spark, path = stream.sparkSession, f"{folder}/{name}"
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*split_by)
-    query = _start(stream, writer, f"{folder}/checkpoints/{name}")
-    return StreamJob([query], lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
+    query = _start(spark, writer, f"{folder}/checkpoints/{name}", state_partitions)
+    return StreamJob([query], lambda: spark.read.schema(stream.schema).parquet(path))
 
 
 def for_each_batch(
-    stream: DataFrame, folder: str, action: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    action: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call `action` with the rows and number of every micro-batch that has rows.
 
     After a failure it is called again with the same batch, which a `BatchTable` then ignores.
     """
+    spark = stream.sparkSession
+    batch_settings = {name: spark.conf.get(name) for name in _FIXED_BY_STATE}
 
     def run(batch: DataFrame, number: int) -> None:
-        # Counting runs the batch whole and once, which stateful steps before it depend on.
-        with cached(batch), short_lived_work(batch.sparkSession):
+        with cached(batch), short_lived_work(spark):
+            # Counting runs the batch whole and once, which stateful steps before it depend on.
             if batch.count():
-                action(batch, number)
+                with session_settings(batch.sparkSession, batch_settings):
+                    action(batch, number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
-    return _start(stream, writer, f"{folder}/checkpoints/batches")
+    return _start(spark, writer, f"{folder}/checkpoints/batches", state_partitions)
 
 
-def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    spark = stream.sparkSession
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state_partitions: int | None
+) -> StreamingQuery:
     preferred = _PREFERRED | (_PREFERRED_LOCALLY if Location(spark, checkpoint).is_local() else {})
-    preferred = {name: spark.conf.get(name, None) or value for name, value in preferred.items()}
+    settings = {name: spark.conf.get(name, None) or value for name, value in preferred.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     # A query copies the session's settings when it starts.
-    with session_settings(spark, preferred | _REQUIRED):
+    with session_settings(spark, settings | _REQUIRED):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -139,6 +139,7 @@ def _lots(random: Random) -> list[tuple]:
     places |= {"C": (90, 0), "D": (89.999, 135), "E": (math.nan, 0), "F": (999, 0), "G": (None, 5)}
     places |= {"daily": (-10, -160), "zero": (0.0, 0.0), "minus zero": (-0.0, -0.0)}
     places |= {f"stack {index}": (10, 20) for index in range(40)}
+    places |= {f"kerb {index}": (5 + random.random() * 1e-6, 5) for index in range(20)}
     places |= {f"road {index * 7 % 30}": (40 + index * 0.004, 3) for index in range(30)}
     places |= {f"far {i}": (random.uniform(-90, 90), random.uniform(-180, 180)) for i in range(10)}
     return [

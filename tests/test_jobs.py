@@ -1,5 +1,7 @@
 """What the batch jobs leave in their folders, also after reruns and stops."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from curbrate.jobs.daily_price_table import DailyPriceTable
 from curbrate.jobs.end_to_end import csv_to_daily_prices
 from curbrate.jobs.running_price_table import RunningPriceTables
 from curbrate.operators.csv_records import HEADERS
+from curbrate.operators.features import reading_features
+from curbrate.operators.running_price import STEP_COLUMNS, running_prices
 from curbrate.sources.csv_files import folder_records
 from tests.builders import feed_line, frame, march, reading, rows_of
+from tests.comparing import assert_same_rows
 from tests.stopping import stops_before_marker
 
 
@@ -145,3 +150,17 @@ def test_a_late_reading_reprices_only_what_follows_it(spark, raw, tmp_path):
     assert written == [("A", 2, 13), ("A", 3, 14), ("B", 3, 13), ("C", 1, 11)]
     state = rows_of(tables.read(), "lot_id", "readings", "price", "late_deliveries")
     assert state == [("A", 3, 14, 1), ("B", 3, 13, 0), ("C", 1, 11, 0)]
+
+
+def test_stored_running_prices_equal_a_single_run_across_compactions(spark, raw, tmp_path):
+    random = Random(4)
+
+    def delivered(number: int) -> dict:
+        lot, day = random.choice("ABCDEF"), random.randrange(1, 9)
+        return reading(lot, march(day), random.randrange(-300, 900), batch_no=number)
+
+    readings = raw(*(delivered(number) for number in range(4) for _ in range(8)))
+    tables = RunningPriceTables(spark, str(tmp_path), compact_after=2)
+    tables.catch_up(readings)
+    at_once = running_prices(reading_features(readings).select(*STEP_COLUMNS))
+    assert_same_rows(tables.prices.read().select(*at_once.columns), at_once)

@@ -14,7 +14,7 @@ from curbrate.models.policy import price_policy
 from curbrate.models.segments import PERIODS, lot_segments
 from curbrate.plans import inputs
 from curbrate.plans.learning import queries
-from tests.builders import clean_of, frame, march, reading, rows_of
+from tests.builders import clean_of, frame, march, reading, rows_of, write_tables
 from tests.comparing import run_definition
 
 PROFILES = "lot_id string, " + ", ".join(f"{name} double" for name in PERIODS)
@@ -123,6 +123,21 @@ def test_imputation_fills_all_gaps_and_beats_the_commonest_level(spark, any_dir,
         assert accuracy >= (known.traffic == commonest).mean() + 0.25
 
 
+def test_repairs_undo_spikes_and_rescue_days_without_traffic(spark, tmp_path):
+    def at_eight(day: int, occupancy: int, label: str | None = "high", **columns) -> dict:
+        ts = march(day, "08:00")
+        return reading("A", ts, occupancy, traffic_condition_nearby=label, **columns)
+
+    spike, correction = at_eight(4, 65535), at_eight(4, 50, received_at=march(5))
+    readings = [spike, spike, correction, at_eight(5, 50, "jam"), at_eight(6, -50)]
+    data_dir = write_tables(tmp_path, lot_readings=[*readings, reading(None, None)])
+    assert [row[2:] for row in rows_of(queries.demand_price_repaired(spark, data_dir))] == [
+        pytest.approx((3, 20, 1, 10.06)),
+        pytest.approx((0, None, 1, 10.06)),
+        pytest.approx((1, 9.96, 0, None)),
+    ]
+
+
 @pytest.mark.parametrize(
     "model, hidden, keys",
     [

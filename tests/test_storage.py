@@ -1,5 +1,6 @@
 """Result tables and working folders."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbrate.session import session_settings
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
+from curbrate.sources.files import Location
 from curbrate.sources.outputs import replace_table
 from curbrate.sources.workspace import materialize, shared_folder, temporary_folder
 from tests.builders import frame, rows_of
@@ -59,6 +61,17 @@ def test_matching_reads_only_the_days_that_changed(spark, tmp_path):
     assert rows_of(table.matching(on(2))) == [(2, date(2024, 3, 2))]
 
 
+def test_folders_are_listed_whatever_their_names(spark, tmp_path):
+    folder, names = tmp_path / "prices, 50% {é}", ["a,b", "c d", "{e}"]
+    assert Location(spark, str(folder)).names() == []
+    folder.mkdir()
+    assert Location(spark, str(folder)).names() == []
+    for name in names:
+        (folder / name).touch()
+    for spelling in (f"{folder}/", f"file://{folder}", os.path.relpath(folder)):
+        assert sorted(Location(spark, spelling).names()) == names
+
+
 def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
