@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbrate.operators.features import reading_features, timed_lot_readings
 from curbrate.operators.running_price import STEP_COLUMNS, last_priced, running_prices
-from curbrate.operators.skew import HeavyKeys, heavy_keys, spread_join
+from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, spread_join
 from curbrate.rules import LinearRule
 from curbrate.sources.batch_tables import COMPACT_AFTER, KeyedTable
 from curbrate.sources.deliveries import each_delivery
@@ -15,7 +15,7 @@ from curbrate.sources.workspace import materialize, short_lived_work
 
 _PRICES = "lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, ratio double, price double"
 _STATE = """
-    lot_id string, ts timestamp_ntz, obs_id bigint, seq bigint, price double, restated_from bigint,
+    lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, price double, restated_from bigint,
     late_deliveries bigint"""
 
 
@@ -23,7 +23,8 @@ class RunningPriceTables:
     """A running price per reading in `<folder>/prices`, and each lot's latest in `<folder>/state`.
 
     A lot whose new readings all follow its last one continues from its state. Otherwise its stored
-    readings are repriced from the earliest new one on; those before it stay untouched.
+    readings are repriced from the earliest new one on; those before it stay untouched. Either way,
+    a delivery writes one *span* of a lot's prices, from the position `restated_from` to the end.
     """
 
     def __init__(
@@ -42,8 +43,7 @@ class RunningPriceTables:
     def read(self) -> DataFrame:
         """Each lot's `readings`, `last_ts`, `price`, `late_deliveries` and stored `mean_price`."""
         state = self.state.read().withColumnsRenamed({"seq": "readings", "ts": "last_ts"})
-        heavy = heavy_keys(state, "lot_id", size=F.col("readings"))
-        prices = self._stored_prices(state.select("lot_id"), heavy)
+        prices = self._prices_in(self._spans(), heavy_keys(state, "lot_id", size=F.col("readings")))
         means = prices.groupBy("lot_id").agg(F.avg("price").alias("mean_price"))
         return state.join(means, "lot_id").drop("obs_id", "restated_from")
 
@@ -59,37 +59,43 @@ class RunningPriceTables:
         arrivals = delivery.groupBy("lot_id").agg(
             F.min("ts").alias("first_new"), F.count("*").alias("new_readings")
         )
-        touched = materialize(arrivals.join(self.state.read(), "lot_id", "left"), "touched-lots")
-        self.prices.write(number, self._repriced(delivery, touched))
+        spans = materialize(arrivals.join(self._spans(), "lot_id", "left"), "touched-spans")
+        lots = spans.where(F.isnull("replaced_from"))
+        heavy = heavy_keys(lots, "lot_id", size=F.col("new_readings") + F.zeroifnull("seq"))
+
+        # A span that ends before the new readings isn't opened: its state row is its last price.
+        is_earlier = F.col("ts") < F.col("first_new")
+        opened = self._prices_in(spans.where(~is_earlier), heavy, "first_new")
+        kept = spans.unionByName(opened, allowMissingColumns=True).where(is_earlier)
+        steps = delivery.unionByName(opened.where(~is_earlier).select(*STEP_COLUMNS))
+        prices = running_prices(steps, self.rule, resume_after=last_priced(kept), heavy_lots=heavy)
+        self.prices.write(number, prices)
 
         # The state is written last and from the stored prices, so a stop in between is harmless.
         ends = last_priced(self.prices.scan([number]), F.min("seq").alias("restated_from"))
         is_late = F.col("first_new") < F.col("ts")
         late = F.zeroifnull(F.col("late_deliveries") + is_late.cast("int")).alias("late_deliveries")
-        self.state.write(number, ends.join(touched.select("lot_id", late), "lot_id"))
-
-    def _repriced(self, delivery: DataFrame, touched: DataFrame) -> DataFrame:
-        heavy = heavy_keys(touched, "lot_id", size=F.col("new_readings") + F.zeroifnull("seq"))
-        goes_back = F.col("first_new") <= F.col("ts")
-        rewinds = touched.where(goes_back).select("lot_id", "first_new")
-        rows, kept = delivery, touched.where(~goes_back)
-        if not rewinds.isEmpty():
-            history = self._stored_prices(rewinds, heavy)
-            stays = F.col("ts") < F.col("first_new")
-            kept = kept.unionByName(last_priced(history.where(stays)), allowMissingColumns=True)
-            rows = rows.unionByName(history.where(~stays).select(*STEP_COLUMNS))
-        return running_prices(rows, self.rule, resume_after=kept, heavy_lots=heavy)
-
-    def _stored_prices(self, lots: DataFrame, heavy: HeavyKeys) -> DataFrame:
-        """`prices.read()` joined with `lots`, without comparing the versions of every reading.
-
-        A delivery restates a lot from some position to its end. So a stored price is current if no
-        later delivery began at or before it.
-        """
+        self.state.write(number, ends.join(lots.select("lot_id", late), "lot_id"))
+
+    def _spans(self) -> DataFrame:
+        """The state that each batch left a lot in, and from where later ones replaced its span."""
         newest_first = Window.partitionBy("lot_id").orderBy(F.desc("batch"))
         later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-        replaced_from = F.min("restated_from").over(later).alias("replaced_from")
-        spans = self.state.versions().select("lot_id", "batch", replaced_from).join(lots, "lot_id")
-        versions = self.prices.versions(before=self.state.next_batch())
-        stored = spread_join(versions, spans, ["lot_id", "batch"], heavy=heavy, spread_by=["seq"])
-        return stored.where("replaced_from IS NULL OR seq < replaced_from")
+        return self.state.versions().withColumn("replaced_from", F.min("restated_from").over(later))
+
+    def _prices_in(self, spans: DataFrame, heavy: HeavyKeys, *carried: str) -> DataFrame:
+        """The prices of `spans` that are still current, with the `carried` columns of their span.
+
+        Other batches aren't read. Old ones are usually wanted for a few lots only, and are then
+        filtered where they lie, so that a delivery doesn't shuffle the whole history.
+        """
+        on = ["lot_id", "batch"]
+        spans = spans.select(*on, "replaced_from", *carried)
+        wanted = dict(spans.groupBy("batch").count().collect())
+        sparse = [batch for batch in wanted if wanted[batch] <= rows_per_task(spans.sparkSession)]
+        dense = [batch for batch in wanted if batch not in sparse]
+
+        sparse_spans = F.broadcast(spans.where(F.col("batch").isin(sparse)))
+        few = self.prices.scan(sparse).join(sparse_spans, on)
+        many = spread_join(self.prices.scan(dense), spans, on, heavy=heavy, spread_by=["seq"])
+        return few.unionByName(many).where("replaced_from IS NULL OR seq < replaced_from")

@@ -1,4 +1,4 @@
-"""Total orders over tables that no single task could sort."""
+"""Sorting and numbering tables that no single task could hold."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -17,6 +17,17 @@ def time_order(tie_breakers: Sequence[str] = ("obs_id",)) -> list[Column]:
     return [F.asc_nulls_last(name) for name in ("ts", *tie_breakers)]
 
 
+def sorted_within_lots(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Bring all rows of each lot into one partition, next to each other and in `order`.
+
+    It partitions by a hash of the lot on purpose. After a join on `lot_id`, Spark would skip a
+    repartition by that column, and might then run the join as a broadcast and leave the lots
+    scattered. The hash also spares the sort from comparing the long prefixes of lot codes.
+    """
+    lot_hash = F.xxhash64("lot_id")
+    return rows.repartition(lot_hash).sortWithinPartitions(lot_hash, "lot_id", *order)
+
+
 def range_sorted(rows: DataFrame, order: Sequence[Column], parts: int | None = None) -> DataFrame:
     """Sort `rows` into consecutive partitions of about equal size.
 

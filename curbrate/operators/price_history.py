@@ -14,6 +14,7 @@ from curbrate.functions import clock, pricing
 from curbrate.functions.pricing import Figures
 from curbrate.operators.features import has_measures, timed_lot_readings
 from curbrate.operators.folds import limit_moves
+from curbrate.operators.ordering import sorted_within_lots
 from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.rules import DemandRule
 
@@ -36,12 +37,8 @@ def smoothed_prices(
     """Let each lot's price follow its daily `target_price` by at most the share `limit` a step."""
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    rows = (
-        prices.select("lot_id", "t", F.col("price").alias("target_price"))
-        .repartition("lot_id")
-        .sortWithinPartitions("lot_id", "t")
-        .withColumn("price", F.lit(float(start_price)))
-    )
+    targets = prices.select("lot_id", "t", F.col("price").alias("target_price"))
+    rows = sorted_within_lots(targets, [F.asc("t")]).withColumn("price", F.lit(float(start_price)))
     return rows.mapInArrow(partial(limit_moves, limit=limit), rows.schema)
 
 

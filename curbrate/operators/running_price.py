@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from curbrate.functions.pricing import clamp
 from curbrate.operators.folds import walk_prices
-from curbrate.operators.ordering import range_sorted, time_order
+from curbrate.operators.ordering import range_sorted, sorted_within_lots, time_order
 from curbrate.operators.skew import heavy_keys, is_among
 from curbrate.rules import LinearRule
 from curbrate.sources.workspace import materialize
@@ -55,7 +55,7 @@ def running_prices(
         heavy_lots: The result of `heavy_keys`, if the caller has a cheaper way to it.
     """
     rules = rule if isinstance(rule, Mapping) else {"price": rule}
-    order = [F.col("lot_id"), *time_order(tie_breakers)]
+    order = time_order(tie_breakers)
     heavy = heavy_keys(readings, "lot_id") if heavy_lots is None else heavy_lots
     is_heavy = is_among("lot_id", heavy)
 
@@ -66,12 +66,11 @@ def running_prices(
         # One row per heavy lot, of which there are no more than shuffle partitions.
         split = _resumed(split, F.broadcast(resume_after.where(is_heavy)), tie_breakers)
 
-    # Lot codes share long prefixes, which a hash in front spares the sort from comparing.
-    whole = whole.repartition("lot_id").sortWithinPartitions(F.xxhash64("lot_id"), *order)
-    prices = _walk(_with_starts(whole, rules), rules)
+    prices = _walk(_with_starts(sorted_within_lots(whole, order), rules), rules)
     if not heavy:
         return prices
-    return prices.unionByName(_price_in_blocks(range_sorted(split, order), rules))
+    blocks = range_sorted(split, [F.col("lot_id"), *order])
+    return prices.unionByName(_price_in_blocks(blocks, rules))
 
 
 def last_priced(prices: DataFrame, *extras: Column) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbrate.session import shuffle_partitions
@@ -19,6 +19,11 @@ _SALTS_PER_PARTITION = 8
 HeavyKeys = Mapping[object, int]
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows any one task can be given without a second thought."""
+    return int(spark.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
+
+
 def heavy_keys(
     rows: DataFrame, key: str, size: Column | int = 1, pairwise: bool = False
 ) -> HeavyKeys:
@@ -29,7 +34,7 @@ def heavy_keys(
     needs no splitting.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
+    limit = rows_per_task(spark)
     sizes = rows.groupBy(key).agg(F.sum(F.lit(size)).alias("size"))
     heavy = sizes.where(F.col("size") > (math.isqrt(limit) if pairwise else limit))
     return dict(heavy.orderBy(F.desc("size")).take(shuffle_partitions(spark)))

@@ -13,6 +13,8 @@ from curbrate.jobs.running_price_table import RunningPriceTables
 from curbrate.operators.csv_records import HEADERS
 from curbrate.operators.features import reading_features
 from curbrate.operators.running_price import STEP_COLUMNS, running_prices
+from curbrate.operators.skew import HEAVY_KEY_ROWS
+from curbrate.session import session_settings
 from curbrate.sources.csv_files import folder_records
 from tests.builders import feed_line, frame, march, reading, rows_of
 from tests.comparing import assert_same_rows
@@ -161,6 +163,7 @@ def test_stored_running_prices_equal_a_single_run_across_compactions(spark, raw,
 
     readings = raw(*(delivered(number) for number in range(4) for _ in range(8)))
     tables = RunningPriceTables(spark, str(tmp_path), compact_after=2)
-    tables.catch_up(readings)
+    with session_settings(spark, {HEAVY_KEY_ROWS: "2"}):
+        tables.catch_up(readings)
     at_once = running_prices(reading_features(readings).select(*STEP_COLUMNS))
     assert_same_rows(tables.prices.read().select(*at_once.columns), at_once)

@@ -17,6 +17,7 @@ from curbrate.operators.folds import bounded_walk
 from curbrate.operators.price_history import smoothed_prices
 from curbrate.operators.running_price import STEP_COLUMNS, running_prices
 from curbrate.rules import DemandRule, LinearRule
+from curbrate.session import session_settings
 from tests.builders import features_of, frame, march, reading, rows_of
 
 STEPS = "lot_id string, ts timestamp_ntz, obs_id bigint, ratio double"
@@ -145,3 +146,22 @@ def test_splitting_a_lot_changes_no_price(spark, heavy_lots, step_size):
         expected = step_by_step([step_size * ratio for ratio in ratios[lot]], price)
         own = [row[2:] for row in priced if row[0] == lot]
         assert own == [pytest.approx(row) for row in enumerate(expected, seq + 1)]
+
+
+def test_lots_stay_whole_when_a_join_before_them_turns_into_a_broadcast(spark):
+    def lot(number):
+        return number.cast("string").alias("lot_id")
+
+    # Too large by the planner's estimate, and found to be small only once it has been shuffled.
+    listed = spark.range(3_000_000).where("id < 4").select(lot(F.col("id")))
+    readings = spark.range(0, 80, numPartitions=8).select(
+        lot(F.col("id") % 4),
+        F.date_from_unix_date(F.col("id").cast("int")).cast("timestamp_ntz").alias("ts"),
+        F.col("id").alias("obs_id"),
+        F.lit(0.5).alias("ratio"),
+    )
+    joined = readings.join(listed, "lot_id", "left")
+    daily = joined.select("lot_id", F.col("ts").alias("t"), F.lit(20.0).alias("price"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(running_prices(joined), "seq", "price")[-4:] == [(20, 30)] * 4
+        assert rows_of(smoothed_prices(daily), "price")[-1] == pytest.approx((10 * 1.02**20,))
