@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbrate.operators.cleaning import VERSION_ORDER, plausible_readings, utilization
 from curbrate.operators.features import MEASURES, reading_features
 from curbrate.sources.batch_tables import KeyedTable
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 _KEY = ("ts", "lot_id")
 _SCHEMA = """

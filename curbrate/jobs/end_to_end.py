@@ -13,9 +13,9 @@ from curbrate.sources.batch_tables import BatchTable
 from curbrate.sources.feature_csv import read_csv_lines, write_feature_csv
 from curbrate.sources.inbox import csv_line_stream
 from curbrate.sources.outputs import replace_table
-from curbrate.sources.workspace import work_folder
 from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, for_each_batch
 from curbrate.streaming.windows import closed_window_figures
+from curbrate.workspace import work_folder
 
 
 def csv_to_daily_prices(

@@ -11,7 +11,7 @@ from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, spread
 from curbrate.rules import LinearRule
 from curbrate.sources.batch_tables import COMPACT_AFTER, KeyedTable
 from curbrate.sources.deliveries import each_delivery
-from curbrate.sources.workspace import materialize, short_lived_work
+from curbrate.workspace import materialize, short_lived_work
 
 _PRICES = "lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, ratio double, price double"
 _STATE = """

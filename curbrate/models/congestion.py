@@ -7,7 +7,7 @@ from curbrate.functions.clock import is_weekend
 from curbrate.models.training import HOLDOUT_DAYS, MILLION, holdout_start, millionths
 from curbrate.operators.cleaning import CONGESTED
 from curbrate.operators.holds import with_next_reading
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 # A slot's usual change is drawn toward zero as if it had this many more readings without any.
 _DRIFT_PRIOR = 2

@@ -6,7 +6,7 @@ solved in column expressions, so a model per lot costs no more than a row per lo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PREDICTORS = ("queue_length", "traffic", "is_special_day", "vehicle_weight")
@@ -51,7 +51,7 @@ def _solve(system: DataFrame, min_pivot_share: float) -> DataFrame:
     """Gaussian elimination on the upper half of a symmetric system; the last column is its right
     side. A pivot that vanishes becomes null, and every weight with it."""
 
-    def a(row: int, column: int):
+    def a(row: int, column: int) -> Column:
         return F.col(_entry(row, column))
 
     size = len(PREDICTORS)

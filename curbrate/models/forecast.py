@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbrate.functions import clock
 from curbrate.functions.pricing import clamp
 from curbrate.models.training import HOLDOUT_DAYS, MILLION, holdout_start, millionths
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 # The effects that are added to a lot's mean, from coarse to fine. Each is the mean of what the
 # earlier ones leave unexplained, drawn toward zero as if there were one more hour without it.

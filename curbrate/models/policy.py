@@ -11,7 +11,7 @@ from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.operators.usage import lot_towns
 from curbrate.rules import CompetitionRule, DemandRule
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 # The elasticity commonly assumed for parking, and the lot-days of evidence that it is worth.
 _PRIOR_ELASTICITY = -0.3

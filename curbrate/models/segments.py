@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 # The periods of a profile, each with its first and last hour.
 PERIODS = {"morning": (0, 9), "midday": (10, 13), "afternoon": (14, 17), "evening": (18, 23)}
@@ -37,17 +37,19 @@ def lot_segments(profiles: DataFrame, segments: int = 4, tolerance: float = 0.00
     """
     point = F.array(*(F.round(name, _DECIMALS) for name in PERIODS))
     profiles = materialize(profiles.withColumn("point", point), "lot-profiles")
+    # `earlier` holds the centres of the pass before, if `centres` are just their segments' means.
     earlier, centres = None, [[0.0] * len(PERIODS)]
     for _ in range(_MAX_PASSES):
         groups = _assign(profiles, centres, earlier or centres)
         lots, moved = sum(g.lots for g in groups), sum(g.moved for g in groups)
         if not groups or (earlier and moved <= tolerance * lots):
             return profiles.withColumn("segment", _numbered(earlier or centres)).drop("point")
-        earlier = centres if len(groups) == len(centres) else None
-        centres = [group.centre for group in groups]
+        means = [group.centre for group in groups]
         mixed = [group for group in groups if group.is_mixed]
-        if len(centres) < segments and mixed:
-            earlier, centres = None, [*centres, max(mixed, key=lambda g: g.scatter).farthest]
+        if len(means) < segments and mixed:
+            earlier, centres = None, [*means, max(mixed, key=lambda g: g.scatter).farthest]
+        else:
+            earlier, centres = centres if len(means) == len(centres) else None, means
     raise RuntimeError(f"the segments didn't settle in {_MAX_PASSES} passes")
 
 

@@ -8,7 +8,7 @@ from curbrate.functions.clock import is_weekend
 from curbrate.functions.parsing import TRAFFIC_LEVELS
 from curbrate.models.training import HOLDOUT_DAYS, holdout_start
 from curbrate.operators.features import FEATURES
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 _LEVELS = sorted(TRAFFIC_LEVELS.values())
 # The situations that the model tells apart: tenth of utilization, hour of day, weekend or not.

@@ -15,7 +15,7 @@ from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.operators.price_history import with_price_in_force
 from curbrate.operators.price_reports import PRICE_DECIMALS
 from curbrate.rules import CompetitionRule, DemandRule
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 
 def own_prices(daily: DataFrame) -> DataFrame:

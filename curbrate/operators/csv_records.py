@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbrate.functions.csv_text import split_fields, unquote
 from curbrate.functions.parsing import FIELD_TYPES, field_type, whole_number
-from curbrate.operators.features import computed_once
-from curbrate.sources.csv_files import split_fields, unquote
+from curbrate.operators.projection import computed_once
 
 # The headers of an uploaded file and the columns that they fill.
 HEADERS = {

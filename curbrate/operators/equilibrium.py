@@ -10,7 +10,7 @@ from curbrate.functions.clock import day_number
 from curbrate.operators.competition import own_prices, site_totals
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.rules import CompetitionRule
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 # The iterations that make up one query plan before their result is stored.
 _ITERATIONS_PER_PLAN = 6

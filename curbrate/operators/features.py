@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curbrate.functions import parsing
 from curbrate.functions.pricing import occupancy_ratio
+from curbrate.operators.projection import computed_once
 
 # The seven features of the demand model in the order of the feed, each with the reader of its text.
 _FEED_FIELDS = {
@@ -23,15 +24,6 @@ FEATURES = tuple(_FEED_FIELDS)
 MEASURES = FEATURES[1:]
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like `withColumn`, for a costly `value` that a filter is going to test.
-
-    The optimizer would copy the expression into the filter and so evaluate it twice. It doesn't do
-    that across a generator, while filters on other columns still reach the scan.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def raw_time() -> Column:
     """The time of a raw reading."""
     return parsing.reading_time(F.col("last_updated_date"), F.col("last_updated_time"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.operators.skew import heavy_keys, spread_join
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

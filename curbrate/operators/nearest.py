@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbrate.functions import geo
 from curbrate.operators.neighbours import located_lots, with_cubes_around, with_own_cube
 from curbrate.operators.skew import heavy_keys, spread_join
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 # The sides of the cubes in which a site may search: from 6 cm to over twice the way to anywhere.
 _CUBE_SIDES_M = [4.0**power for power in range(-2, 14)]

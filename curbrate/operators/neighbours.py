@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbrate.functions import geo
 from curbrate.operators.skew import HeavyKeys, heavy_keys, spread_join
 from curbrate.rules import CompetitionRule
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 
 def located_lots(lots: DataFrame) -> DataFrame:

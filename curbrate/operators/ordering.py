@@ -6,8 +6,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.sources.workspace import materialize
-
+from curbrate.operators.skew import rows_per_task
+from curbrate.session import shuffle_partitions
+from curbrate.workspace import materialize
+
+# Rows that are only just too many for one task are still worth several.
+_PARTS_PER_FULL_TASK = 8
+# Spark pads part numbers to five digits, so the files of more parts wouldn't sort by name.
+_MAX_PARTS = 100_000
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _POSITION_BITS = 2**33 - 1
 
@@ -28,15 +34,19 @@ def sorted_within_lots(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return rows.repartition(lot_hash).sortWithinPartitions(lot_hash, "lot_id", *order)
 
 
-def range_sorted(rows: DataFrame, order: Sequence[Column], parts: int | None = None) -> DataFrame:
-    """Sort `rows` into consecutive partitions of about equal size.
+def range_sorted(rows: DataFrame, order: Sequence[Column], size: int | None = None) -> DataFrame:
+    """Sort `rows` into consecutive partitions of about equal length; pass their `size` if known.
 
-    Unlike `orderBy`, this also divides rows that tie, by the partition they come from.
+    Unlike `orderBy`, this also divides rows that tie, by the partition they come from. It fixes
+    the number of partitions, since Spark would merge them again by their compressed bytes, of
+    which a flood of copies has hardly any.
     """
-    ranges = [*([parts] if parts else []), *order, "_source"]
+    spark = rows.sparkSession
+    size = rows.count() if size is None else size
+    wanted = _PARTS_PER_FULL_TASK * size // rows_per_task(spark) + 1
     return (
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*ranges)
+        .repartitionByRange(min(wanted, shuffle_partitions(spark), _MAX_PARTS), *order, "_source")
         .drop("_source")
         .sortWithinPartitions(*order)
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbrate.functions import clock
-from curbrate.operators.features import complete_lot_readings, computed_once
+from curbrate.operators.features import complete_lot_readings
+from curbrate.operators.projection import computed_once
 
 
 def with_faults(features: DataFrame) -> DataFrame:

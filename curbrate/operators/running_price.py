@@ -6,7 +6,7 @@ the price at which the blocks before it end.
 """
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
 
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from curbrate.functions.pricing import clamp
 from curbrate.operators.folds import walk_prices
 from curbrate.operators.ordering import range_sorted, sorted_within_lots, time_order
-from curbrate.operators.skew import heavy_keys, is_among
+from curbrate.operators.skew import HeavyKeys, heavy_keys, is_among
 from curbrate.rules import LinearRule
-from curbrate.sources.workspace import materialize
+from curbrate.workspace import materialize
 
 # All that the running price needs of a reading.
 STEP_COLUMNS = ("lot_id", "ts", "obs_id", "ratio")
@@ -40,7 +40,7 @@ def running_prices(
     rule: LinearRule | Mapping[str, LinearRule] = LinearRule(),
     tie_breakers: Sequence[str] = ("obs_id",),
     resume_after: DataFrame | None = None,
-    heavy_lots: Collection[str | None] | None = None,
+    heavy_lots: HeavyKeys | None = None,
 ) -> DataFrame:
     """Add `seq`, the reading's position in its lot from 1, and the `price` after the reading.
 
@@ -69,7 +69,7 @@ def running_prices(
     prices = _walk(_with_starts(sorted_within_lots(whole, order), rules), rules)
     if not heavy:
         return prices
-    blocks = range_sorted(split, [F.col("lot_id"), *order])
+    blocks = range_sorted(split, [F.col("lot_id"), *order], size=sum(heavy.values()))
     return prices.unionByName(_price_in_blocks(blocks, rules))
 
 

@@ -12,7 +12,7 @@ from curbrate.plans import inputs
 from curbrate.rules import DemandRule
 from curbrate.sources.settings import read_rules
 from curbrate.sources.tables import read_table
-from curbrate.sources.workspace import work_folder
+from curbrate.workspace import work_folder
 
 
 def demand_price(spark: SparkSession, data_dir: str) -> DataFrame:

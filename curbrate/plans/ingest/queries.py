@@ -9,7 +9,7 @@ from curbrate.operators.ordering import first_rows, time_order, with_row_index
 from curbrate.plans import inputs
 from curbrate.sources.csv_files import upload_records
 from curbrate.sources.tables import read_table
-from curbrate.sources.workspace import work_folder
+from curbrate.workspace import work_folder
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

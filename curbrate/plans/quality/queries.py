@@ -9,7 +9,7 @@ from curbrate.operators import audit, quality, runs
 from curbrate.operators.features import MEASURES
 from curbrate.plans import inputs
 from curbrate.sources.tables import read_table
-from curbrate.sources.workspace import work_folder
+from curbrate.workspace import work_folder
 
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from curbrate.jobs.backfill import write_price_feed
 from curbrate.operators import price_history, price_reports
 from curbrate.plans import inputs
 from curbrate.sources.tables import read_table
-from curbrate.sources.workspace import work_folder
+from curbrate.workspace import work_folder
 
 
 def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from curbrate.operators import holds, runs, usage
 from curbrate.plans import inputs
 from curbrate.sources.outputs import replace_table
 from curbrate.sources.tables import read_table
-from curbrate.sources.workspace import work_folder
+from curbrate.workspace import work_folder
 
 
 def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, result tables and working folders."""
+"""Reading and writing: input tables, CSV files, inboxes and result tables."""

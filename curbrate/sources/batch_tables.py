@@ -2,7 +2,7 @@
 
 Plain Parquet has neither transactions nor MERGE. So every batch goes to its own folder,
 `batch=<n>`, and counts only once its marker `_done/<n>` exists. A job that stops halfway leaves
-nothing visible, and one that repeats a batch changes nothing. A table takes one writer at a time.
+nothing visible, and one that repeats its last batch changes nothing. A table takes one writer.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbrate.sources.files import Location
+from curbrate.files import Location
 from curbrate.sources.outputs import replacing_writer
 
 COMPACT_AFTER = 16
@@ -30,34 +30,33 @@ class BatchTable:
         self.split_by = split_by
         self._markers = Location(spark, f"{path}/_done")
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        numbers = sorted(int(name) for name in self._markers.names() if not name.startswith("."))
-        return [number for number in numbers if before is None or number < before]
+        return sorted(int(name) for name in self._markers.names() if not name.startswith("."))
 
     def next_batch(self) -> int:
         """The number after that of the latest finished batch."""
         return max(self.batches(), default=-1) + 1
 
-    def note(self, before: int | None = None) -> dict:
+    def note(self) -> dict:
         """The values that were stored with the latest finished batch."""
-        numbers = self.batches(before)
+        numbers = self.batches()
         return json.loads((self._markers / str(numbers[-1])).read_text()) if numbers else {}
 
     def write(self, number: int, rows: DataFrame, **note) -> None:
-        """Store `rows`, and a few JSON values with them, as batch `number` unless it exists."""
-        finished = self.batches()
-        if number in finished:
+        """Store `rows`, and a few JSON values with them, as batch `number`."""
+        latest = max(self.batches(), default=None)
+        if number == latest:
             return
-        if finished and number < finished[-1]:
-            raise ValueError(f"batch {number} comes too late: {self.path} is at {finished[-1]}")
+        if latest is not None and number < latest:
+            raise ValueError(f"batch {number} comes too late: {self.path} is already at {latest}")
         folder = self._folder(number)
         replacing_writer(rows.to(self.schema), folder, self.split_by).parquet(folder)
         (self._markers / str(number)).write_text(json.dumps(note))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a given batch."""
-        return self.scan(self.batches(before)).drop("batch")
+    def read(self) -> DataFrame:
+        """The rows of the table."""
+        return self.scan(self.batches()).drop("batch")
 
     def scan(self, numbers: Sequence[int]) -> DataFrame:
         """The rows stored in the given batches, with their number as `batch`."""
@@ -92,20 +91,20 @@ class KeyedTable(BatchTable):
         self.compact_after = compact_after
 
     def write(self, number: int, rows: DataFrame, **note) -> None:
-        """Upsert `rows`, which hold each key at most once, as batch `number` unless it exists."""
-        live = self._live_batches(number)
+        """Upsert `rows`, which hold each key at most once, as batch `number`."""
+        live = self._live_batches()
         if len(live) >= self.compact_after:
             changes = rows.to(self.schema).withColumn("batch", F.lit(number))
             rows, live = self.latest(self.scan(live).unionByName(changes)), []
         super().write(number, rows, **note, whole_since=live[0] if live else number)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        live = self._live_batches(before)
+    def read(self) -> DataFrame:
+        live = self._live_batches()
         return self.latest(self.scan(live)) if len(live) > 1 else self.scan(live).drop("batch")
 
-    def versions(self, before: int | None = None) -> DataFrame:
+    def versions(self) -> DataFrame:
         """The current rows together with those they replaced, to be narrowed before `latest`."""
-        return self.scan(self._live_batches(before))
+        return self.scan(self._live_batches())
 
     def latest(self, versions: DataFrame) -> DataFrame:
         """Of each key's rows among `versions`, the one from the latest batch."""
@@ -121,6 +120,6 @@ class KeyedTable(BatchTable):
             versions = versions.where(F.col(self.split_by).isin(days))
         return self.latest(versions.join(changes, self.key, "left_semi"))
 
-    def _live_batches(self, before: int | None) -> list[int]:
-        whole_since = self.note(before).get("whole_since")
-        return [number for number in self.batches(before) if number >= whole_since]
+    def _live_batches(self) -> list[int]:
+        whole_since = self.note().get("whole_since")
+        return [number for number in self.batches() if number >= whole_since]

@@ -9,15 +9,10 @@ is null) and `records` (the raw text of each).
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbrate.operators.features import computed_once
+from curbrate.functions.csv_text import split_fields, split_records, unquote
+from curbrate.operators.projection import computed_once
 from curbrate.operators.skew import heavy_keys, spread_join
-from curbrate.sources.workspace import materialize
-
-# RFC 4180: line ends and commas separate only outside quotes. The possessive quantifiers keep
-# the matching linear in time and flat in stack, however long a field is.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
-_FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+from curbrate.workspace import materialize
 
 # A larger file in a folder is read by many tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -26,18 +21,6 @@ WHOLE_UPLOAD_BYTES = 2**20
 _RECORDS_PER_PART = 100
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text of a field without its CSV quoting."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
 def upload_records(uploads: DataFrame, whole_upload_bytes: int = WHOLE_UPLOAD_BYTES) -> DataFrame:
     """The records of files held in a table's `content` column. Only large ones are shuffled."""
     is_small = F.octet_length("content") <= whole_upload_bytes
@@ -78,9 +61,8 @@ def folder_records(
 
 
 def _records_of_content(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
     lines = F.col("lines")
-    split = computed_once(files, "lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    split = computed_once(files, "lines", split_records(F.col("content")))
     return _with_header(split.where(F.size(lines) > 0), F.get(lines, 0)).select(
         "file_id", "file_name", "header", F.slice(lines, 2, F.size(lines)).alias("records")
     )
@@ -101,7 +83,8 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     headers = _with_header(firsts, F.col("first.record")).select(
         "file_name", "header", F.col("first.place").alias("header_place")
     )
-    heavy = heavy_keys(lines, "file_name")
+    # Stored, the headers show their size, and Spark broadcasts them unless there are too many.
+    headers, heavy = materialize(headers, "csv-headers"), heavy_keys(lines, "file_name")
     is_header = F.col("place") == F.col("header_place")
     return (
         spread_join(records, headers, ["file_name"], heavy=heavy, spread_by=["place"])
@@ -115,27 +98,41 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
 
     A line with an odd number of quotes opens such a record, and the next one like it closes it. A
     running count of these lines therefore tells which lines belong together. It is taken within
-    each block of a file and continued from the totals of the blocks before.
+    each block of a file and continued from the totals of the blocks before. Blocks without torn
+    records, often all, pass through as they are.
     """
-    block = ["file_name", "block"]
+    blocks = materialize(_block_totals(lines), "csv-blocks")
+    lines = lines.join(blocks, ["file_name", "block"]).withColumn(
+        "place", F.struct("block", "position")
+    )
+
+    def is_open(seen: Column) -> Column:
+        # A quote that nothing closes is ordinary text; it mustn't swallow the rest of the file.
+        return (seen % 2 == 1) & (seen < F.col("in_file"))
+
+    in_block = Window.partitionBy("file_name", "block").orderBy("position")
+    seen = F.col("earlier") + F.sum("unpaired").over(in_block)
+    is_torn = is_open(seen) | is_open(seen - F.col("unpaired"))
+    has_torn = is_open(F.col("earlier")) | (F.col("in_block") > 0)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    mended = (
+        lines.where(has_torn)
+        .withColumn("torn", F.when(is_torn, F.ceil(seen / 2)))
+        .groupBy(F.when(F.isnull("torn"), F.col("place")), "torn", "file_id", "file_name")
+        .agg(F.min("place").alias("place"), text.alias("line"))
+    )
+    columns = ["file_id", "file_name", "place", "line"]
+    whole = lines.where(~has_torn).select(columns).union(mended.select(columns))
+    records = computed_once(whole, "record", F.regexp_replace("line", r"\r\z", ""))
+    return records.where(F.col("record") != "")
+
+
+def _block_totals(lines: DataFrame) -> DataFrame:
+    """The lines with an odd number of quotes `in_block`, in `earlier` blocks and `in_file`."""
     in_file = Window.partitionBy("file_name")
-    in_block = Window.partitionBy(*block).orderBy("position")
-    totals = (
-        lines.groupBy(*block)
+    return (
+        lines.groupBy("file_name", "block")
         .agg(F.sum("unpaired").alias("in_block"))
         .withColumn("earlier", F.sum("in_block").over(in_file.orderBy("block")) - F.col("in_block"))
         .withColumn("in_file", F.sum("in_block").over(in_file))
     )
-    seen = F.col("earlier") + F.sum("unpaired").over(in_block)
-    # A quote that nothing closes is ordinary text; it mustn't swallow the rest of the file.
-    is_torn = F.when(seen % 2 == 1, seen < F.col("in_file")).otherwise(F.col("unpaired") == 1)
-    place = F.struct("block", "position")
-    text = F.array_join(F.array_sort(F.collect_list(F.struct(place, "line")))["line"], "\n")
-    return (
-        lines.join(totals, block)
-        .withColumns({"torn": F.when(is_torn, F.ceil(seen / 2)), "whole": F.when(~is_torn, place)})
-        .groupBy("whole", "torn", "file_id", "file_name")
-        .agg(F.min(place).alias("place"), F.regexp_replace(text, r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
-        .drop("whole", "torn")
-    )

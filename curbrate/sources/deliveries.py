@@ -5,8 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.sources.files import Location
-from curbrate.sources.workspace import temporary_folder
+from curbrate.files import Location
+from curbrate.workspace import temporary_folder
 
 # Small row groups let many tasks share a delivery that one task wrote.
 _ROW_GROUP_BYTES = 4 * 2**20

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbrate.operators.ordering import range_sorted
-from curbrate.session import shuffle_partitions
 from curbrate.sources.outputs import replacing_writer
 
 # The layout: each column's header, the feature it holds and its declared type.
@@ -19,15 +18,11 @@ _LAYOUT = (
 )
 _HEADER_LINE = ",".join(header for header, _, _ in _LAYOUT)
 
-# Spark pads part numbers to five digits, so more parts than this wouldn't sort by name.
-_MAX_PARTS = 100_000
-
 
 def write_feature_csv(features: DataFrame, path: str) -> None:
     """Replace the export at `path`. In name order, its files run by time, missing times last."""
-    parts = _MAX_PARTS if shuffle_partitions(features.sparkSession) > _MAX_PARTS else None
     narrow = features.select(*(feature for _, feature, _ in _LAYOUT))
-    rows = range_sorted(narrow, [F.asc_nulls_last("ts")], parts).select(
+    rows = range_sorted(narrow, [F.asc_nulls_last("ts")]).select(
         *(F.col(feature).cast(kind).alias(header) for header, feature, kind in _LAYOUT)
     )
     replacing_writer(rows, path).csv(path, header=True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from curbrate.sources.files import Location
+from curbrate.files import Location
 
 
 def replacing_writer(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrameWriter:

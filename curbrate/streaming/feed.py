@@ -54,7 +54,7 @@ def capture_late_lines(lines: DataFrame, folder: str) -> StreamJob:
     table = BatchTable(lines.sparkSession, f"{folder}/late", late_at(accepted, None).schema)
 
     def capture(batch: DataFrame, number: int) -> None:
-        before = table.note(before=number).get("stream_second")
+        before = table.note().get("stream_second")
         latest = F.greatest(clock.epoch_seconds(F.max("ts")), F.lit(before))
         table.write(number, late_at(batch, before), stream_second=batch.agg(latest).first()[0])
 

@@ -12,10 +12,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbrate.files import Location
 from curbrate.functions.pricing import PriceFormula, demand_price
 from curbrate.operators.demand import with_price
 from curbrate.operators.features import accepted_lines
-from curbrate.sources.files import Location
 from curbrate.streaming.feed import quarantine_lines
 from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, append_to_table
 from curbrate.streaming.windows import closed_window_figures

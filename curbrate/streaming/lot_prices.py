@@ -66,26 +66,34 @@ def keep_live_board(raw: DataFrame, folder: str, formula: PriceFormula = demand_
     figures, one of a later day replaces them, and one of an earlier day changes nothing.
     """
     board = KeyedTable(raw.sparkSession, f"{folder}/board", _BOARD, ["lot_id"])
-    reading = F.struct("last_ts", "obs_id", "occupancy", "capacity", "queue_length")
-    reading = reading.alias("reading")
-
-    def update(batch: DataFrame, number: int) -> None:
-        new = batch.select("lot_id", "t", reading, *Figures.of_reading().named(), F.lit(True))
-        stored = board.read().select("lot_id", "t", reading, *Figures._fields, F.lit(False))
-        changed = (
-            new.union(stored)
-            .toDF(*new.columns[:-1], "is_new")
-            .groupBy("t", "lot_id")
-            .agg(
-                F.max("reading").alias("reading"),
-                *Figures.columns().pooled().named(),
-                F.bool_or("is_new").alias("is_new"),
-            )
-            .withColumn("is_current", F.col("t") == F.max("t").over(Window.partitionBy("lot_id")))
-            .where("is_current AND is_new")
-        )
-        board.write(number, with_price(changed.select("*", "reading.*"), formula))
+
+    def update(readings: DataFrame, number: int) -> None:
+        board.write(number, with_price(_changed_rows(board.read(), readings), formula))
 
     readings = complete_lot_readings(reading_features(raw)).select("lot_id", "obs_id", *FEATURES)
-    readings = readings.withColumn("t", day_end(F.col("ts"))).withColumnRenamed("ts", "last_ts")
     return StreamJob([for_each_batch(readings, folder, update)], board.read)
+
+
+def _changed_rows(board: DataFrame, readings: DataFrame) -> DataFrame:
+    """The new board rows, without prices, of the lots whose latest day `readings` touch."""
+    shown = ["obs_id", "occupancy", "capacity", "queue_length"]
+    arrived = readings.select(
+        "lot_id",
+        F.col("ts").alias("last_ts"),
+        *shown,
+        day_end(F.col("ts")).alias("t"),
+        *Figures.of_reading().named(),
+        F.lit(True).alias("is_new"),
+    )
+    return (
+        arrived.unionByName(board, allowMissingColumns=True)
+        .groupBy("t", "lot_id")
+        .agg(
+            F.max(F.struct("last_ts", *shown)).alias("latest"),
+            *Figures.columns().pooled().named(),
+            F.bool_or("is_new").alias("is_new"),
+        )
+        .withColumn("is_current", F.col("t") == F.max("t").over(Window.partitionBy("lot_id")))
+        .where("is_current AND is_new")
+        .select("lot_id", "latest.*", "t", *Figures._fields)
+    )

@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbrate.files import Location
 from curbrate.functions.clock import epoch_seconds
 from curbrate.operators.features import raw_time
 from curbrate.session import session_settings, shuffle_partitions
 from curbrate.sources.deliveries import stage_deliveries
-from curbrate.sources.files import Location
 from curbrate.sources.inbox import csv_line_stream, table_stream
-from curbrate.sources.workspace import temporary_folder, work_folder
 from curbrate.streaming.runtime import StreamJob
+from curbrate.workspace import temporary_folder, work_folder
 
 # A streaming job: from its input stream and its output folder to its running queries.
 JobStarter = Callable[[DataFrame, str], StreamJob]
@@ -36,6 +36,7 @@ def replay_as_csv(lines: DataFrame, start: JobStarter) -> DataFrame:
     """Like `replay`, with the stored feed lines turned back into the CSV files they came in."""
     # A file can't hold these within a line. Their stand-in gets the line rejected just as they do.
     text = F.regexp_replace(F.coalesce("line_text", F.lit("")), r"[\r\n\x{FEFF}]", "?")
+    # Text files take one column; `delivery` goes into the names of their folders.
     files = lines.select(text.alias("line_text"), F.col("batch_no").alias("delivery"))
     return _replay(files, F.col("delivery"), "text", start)
 

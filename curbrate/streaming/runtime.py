@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curbrate.files import Location
 from curbrate.session import session_settings
-from curbrate.sources.files import Location
-from curbrate.sources.workspace import cached, short_lived_work
+from curbrate.workspace import cached, short_lived_work
 
 _REQUIRED = {
     # Otherwise rows are judged by the watermark of the micro-batch before, and a window would

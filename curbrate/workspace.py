@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbrate.sources.files import Location
+from curbrate.files import Location
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _short_lived: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)

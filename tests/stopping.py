@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from curbrate.sources.files import Location
+from curbrate.files import Location
 
 
 @contextmanager

@@ -122,7 +122,7 @@ def test_the_prefix_scan_equals_a_loop(steps, start):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("heavy_lots", [[], ["hub", None]])
+@pytest.mark.parametrize("heavy_lots", [{}, {"hub": 200, None: 200}])
 @pytest.mark.parametrize("step_size", [0.01, 6.0])
 def test_splitting_a_lot_changes_no_price(spark, heavy_lots, step_size):
     random = Random(5)

@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from curbrate.files import Location
 from curbrate.session import session_settings
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
-from curbrate.sources.files import Location
 from curbrate.sources.outputs import replace_table
-from curbrate.sources.workspace import materialize, shared_folder, temporary_folder
+from curbrate.workspace import materialize, shared_folder, temporary_folder
 from tests.builders import frame, rows_of
 
 PAIRS = "id bigint, value string"
