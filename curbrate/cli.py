@@ -3,16 +3,19 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbrate.functions.pricing import demand_price
 from curbrate.jobs import backfill, end_to_end, loading
 from curbrate.jobs.clean_table import CleanReadingTable
 from curbrate.jobs.daily_price_table import DailyPriceTable
 from curbrate.jobs.running_price_table import RunningPriceTables
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans.catalog import QUERIES
+from curbrate.rules import DemandRule, LinearRule
 from curbrate.session import build_session
 from curbrate.sources.csv_files import folder_records
 from curbrate.sources.feature_csv import read_csv_lines
@@ -63,6 +66,24 @@ _TABLES = {
 }
 
 
+def _with_tariff(job: Callable, values: Mapping[str, float]) -> Callable:
+    """Bind the rules that `job` takes to the parameter `values` given with `--set`."""
+    unused, bound = dict(values), {}
+    for argument, kind in (("rule", LinearRule), ("formula", DemandRule)):
+        names = unused.keys() & {field.name for field in fields(kind)}
+        if names and argument in inspect.signature(job).parameters:
+            rule = kind(**{name: unused.pop(name) for name in names})
+            bound[argument] = rule if kind is LinearRule else partial(demand_price, rule=rule)
+    if unused:
+        raise SystemExit(f"this job has no parameter {', '.join(unused)}")
+    return partial(job, **bound)
+
+
+def _assignment(text: str) -> tuple[str, float]:
+    name, value = text.split("=")
+    return name, float(value)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = QUERIES[options.name](spark, options.input)
     if options.output:
@@ -73,11 +94,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, read = _BATCH_JOBS[options.name]
-    job(read(spark, options.input), options.output)
+    _with_tariff(job, dict(options.set))(read(spark, options.input), options.output)
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
-    _TABLES[options.name](spark, options.output).catch_up(_readings(spark, options.input))
+    table = _with_tariff(_TABLES[options.name], dict(options.set))(spark, options.output)
+    table.catch_up(_readings(spark, options.input))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,6 +109,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
             raise SystemExit(f"{options.name} needs --lots")
         lots = spark.read.schema(SCHEMAS["lots"]).parquet(options.lots)
         start = partial(start, neighbourhoods=Neighbourhoods.of(lots))
+    start = _with_tariff(start, dict(options.set))
     with start(read(spark, options.input), options.output) as job:
         job.drain()
         while options.follow and not job.queries[0].awaitTermination(_DRAIN_EVERY_SECONDS):
@@ -108,6 +131,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("name", choices=choices, metavar="name", help="one of those below")
         command.add_argument("--input", required=True)
         command.add_argument("--output", required=action is not _query)
+        if action is not _query:
+            command.add_argument(
+                "--set",
+                type=_assignment,
+                action="append",
+                default=[],
+                metavar="NAME=NUMBER",
+                help="change a parameter of the price models, such as step_size or base_price",
+            )
         command.set_defaults(action=action)
         return command
 

@@ -48,8 +48,10 @@ def _entry(row: int, column: int) -> str:
 
 
 def _solve(system: DataFrame, min_pivot_share: float) -> DataFrame:
-    """Gaussian elimination on the upper half of a symmetric system; the last column is its right
-    side. A pivot that vanishes becomes null, and every weight with it."""
+    """Solve a symmetric system, given as its upper half and right side, by Gaussian elimination.
+
+    A pivot that vanishes becomes null, and every weight with it.
+    """
 
     def a(row: int, column: int) -> Column:
         return F.col(_entry(row, column))

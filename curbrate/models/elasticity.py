@@ -18,10 +18,11 @@ def daily_rates(posted_rates: DataFrame) -> DataFrame:
 
 
 def lot_responses(readings: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per lot whose `daily_rates` vary: the `variation` of the log rate over its `lot_days`, and
-    the `covariation` of the log utilization with it.
+    """The evidence of each lot whose `daily_rates` vary.
 
-    Over any set of lots, the ratio of the two sums is their common slope, given an intercept each.
+    `variation` is that of the log rate over its `lot_days`, and `covariation` that of the log
+    utilization with it. Over any set of lots, the ratio of the two sums is their common slope,
+    given an intercept each.
     """
     x, y, days = F.ln("rate"), F.ln("utilization"), F.count("*")
     return (

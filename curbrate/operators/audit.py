@@ -9,8 +9,10 @@ from curbrate.operators.features import accepted_lines
 
 
 def published_price_audit(lines: DataFrame, formula: PriceFormula = demand_price) -> DataFrame:
-    """Per day of the stored feed: the price from all lines, that from the lines that came in time
-    for the stream, and a `status`: `open`, `missed`, `short` or `complete`.
+    """Per day of the stored feed, the price from all lines and from those that came in time.
+
+    The `status` is `open` while no later day has begun. After that it says whether the stream
+    counted none of the day's lines (`missed`), some (`short`) or all (`complete`).
 
     A day has closed once a line of a later day was delivered, so the lines' `batch_no` tells what
     the stream counted. The windows see one row per delivery and day.

@@ -123,8 +123,10 @@ def rival_rate_gaps(
 
 
 def _ranked_rates(rates: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
-    """Per site and `t`: the number of rates `seen` around it, the two `lowest`, and the three in
-    the `middle`, starting at place `seen / 2` (rounded down, counting from 1)."""
+    """Per site and `t`, the number of rates `seen` around it, and some of them by rank.
+
+    `lowest` holds the first two. `middle` holds three, from place `seen // 2`, counting from 1.
+    """
     counts = rates.groupBy("site", "t", "rate").count()
     ascending = Window.partitionBy("t", "site").orderBy("rate")
     start, end = Window.unboundedPreceding, Window.unboundedFollowing

@@ -68,9 +68,11 @@ def _by_weekday(value: Callable[[int], Column]) -> Column:
 
 
 def _weekly_links(own: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
-    """Per `site`, `other_site` and `week`, the daily `weights` of the other in the site's mean of
-    competitors. A site's link to itself also holds its `competitors` and `own_means`; a day without
-    a price or without competitors has zeros."""
+    """Per `site` and `week`, the daily `weights` of each `other_site` in its competitors' mean.
+
+    A site's link to itself also holds its `competitors` and `own_means`. A day without a price or
+    without competitors has zeros.
+    """
     around = Window.partitionBy("t", "site")
     is_own = F.col("site") == F.col("other_site")
     rivals = F.col("lots") - is_own.cast("int")

@@ -40,8 +40,10 @@ def with_holds(readings: DataFrame, max_hold: timedelta = MAX_HOLD) -> DataFrame
 
 
 def daily_utilization(readings: DataFrame, max_hold: timedelta = MAX_HOLD) -> DataFrame:
-    """Per lot and day: the time-weighted utilization, and the seconds covered, congested and
-    underused. A hold that crosses midnight is shared between its days."""
+    """Per lot and day, the time-weighted utilization and the seconds congested and underused.
+
+    A hold that crosses midnight is shared between its days.
+    """
     start, end, day = F.col("held_from"), F.col("held_to"), F.col("day")
     seconds, utilization = F.col("seconds"), F.col("utilization")
     days = F.sequence(F.floor(start / clock.DAY), F.floor((end - 1) / clock.DAY))

@@ -47,8 +47,10 @@ def runs(
 def _merge_neighbours(
     pieces: DataFrame, scope: Column, max_pause: timedelta | None, peaks: list[str]
 ) -> DataFrame:
-    """Merge the pieces of each lot and scope. A null `previous_value` or `next_ts` marks an end at
-    which a piece hasn't met its neighbour yet."""
+    """Merge the pieces of each lot and scope that continue one another.
+
+    A null `previous_value` or `next_ts` marks an end at which a piece hasn't met its neighbour yet.
+    """
     in_order = Window.partitionBy("scope", "lot_id").orderBy("first_ts")
     value_before = F.lag("value").over(in_order)
     continues = F.col("previous_value").isNull() & value_before.eqNullSafe(F.col("value"))

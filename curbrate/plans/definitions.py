@@ -1,7 +1,8 @@
 """The queries' results stated in plain SQL (DuckDB's dialect), to be read and tested against.
 
-A definition selects from the input tables, and from the other definitions that its `-- uses:` line
-names. With `one as another`, a definition stands in for an input table.
+No job runs these definitions, and they favour the obvious way over the one that scales. Each
+selects from the input tables, and from the other definitions that its `-- uses:` line names. With
+`one as another`, a definition stands in for an input table.
 """
 
 import re

@@ -65,10 +65,13 @@ def publish_despite_outages(
     now: Callable[[], datetime] = datetime.now,
     formula: PriceFormula = demand_price,
 ) -> WatchedJob:
-    """Like `publish_pooled_prices`, but a day that has ended by the wall clock also closes once no
-    file has arrived for `patience`. `last_ts` shows how far into its day the feed got.
+    """Append each day's price to `<folder>/prices`, even if the feed is silent at midnight.
 
-    `now` must give the zone-less time of the lots. A feed that lags but still delivers is not idle.
+    As in `publish_pooled_prices`, a line of a later day closes a day. But so does the wall clock,
+    once the day has ended and no file has arrived for `patience`; a feed that lags but still
+    delivers is not idle. `last_ts` shows how far into its day the feed got.
+
+    `now` must give the zone-less time of the lots.
     """
     spark = lines.sparkSession
     heartbeats = Location(spark, f"{folder}/heartbeats").make_folder()

@@ -10,8 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbrate.operators.cleaning import clean_readings
 from curbrate.operators.features import reading_features
+from curbrate.operators.skew import HEAVY_KEY_ROWS
 from curbrate.sources.tables import SCHEMAS
 
+# Settings that send small tables down the paths of large ones: split lots, salted joins, no
+# broadcasts, several partitions and many Arrow batches.
+AS_IF_LARGE = {
+    HEAVY_KEY_ROWS: "30",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+}
+
 _TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from curbrate.operators.skew import HEAVY_KEY_ROWS
 from curbrate.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.builders import write_tables
+from tests.builders import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,15 +28,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: split lots, salted joins, many batches."""
-    settings = {
-        HEAVY_KEY_ROWS: "30",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

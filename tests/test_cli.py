@@ -31,6 +31,14 @@ def test_run(spark, data_dir):
     assert rows_of(spark.read.parquet(output), "lot_id", "ratio") == [("A", 0.5)]
 
 
+def test_run_with_another_tariff(spark, data_dir):
+    paths = ["--input", f"{data_dir}/lot_readings.parquet", "--output", f"{data_dir}/feed"]
+    main(["run", "price-feed", *paths, "--set", "step_size=4", "--set", "base_price=100"])
+    assert rows_of(spark.read.parquet(paths[-1]), "price") == [(12,), (pytest.approx(101.2),)]
+    with pytest.raises(SystemExit, match="no parameter step_size"):
+        main(["run", "features", *paths, "--set", "step_size=4"])
+
+
 def test_update(spark, data_dir):
     readings, output = f"{data_dir}/lot_readings.parquet", f"{data_dir}/prices"
     main(["update", "daily-prices", "--input", readings, "--output", output])

@@ -1,4 +1,4 @@
-"""Reading CSV files, against Python's own CSV module."""
+"""Reading CSV files, against Python's own CSV module. All files, broken or not, are made up."""
 
 import csv
 import io

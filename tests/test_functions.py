@@ -1,4 +1,4 @@
-"""Column expressions against values worked out by hand."""
+"""Column expressions against values worked out by hand. The malformed texts are made up."""
 
 import math
 from datetime import datetime, timedelta
