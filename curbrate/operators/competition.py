@@ -1,7 +1,7 @@
 """Prices in the light of the lots nearby.
 
 Every operator summarizes a site, shares the summary with the sites around it, and then takes each
-lot's own part back out. No pair of lots is ever formed.
+lot's own part back out. So the lots that share a site are never paired with one another.
 """
 
 from datetime import timedelta

@@ -1,69 +1,80 @@
 """Markets: the groups of lots that chains of neighbours connect."""
 
-from itertools import count
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.operators.neighbours import Neighbourhoods
-from curbrate.operators.skew import heavy_keys, spread_join
+from curbrate.functions import geo
+from curbrate.operators.components import connected_components
+from curbrate.operators.neighbours import close_pairs, located_lots
+from curbrate.operators.skew import HeavyKeys, heavy_keys, spread_join
+from curbrate.rules import CompetitionRule
 from curbrate.workspace import materialize
 
+_CELLS_PER_RADIUS = 8
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each `node` that `edges` link, in both directions, to an `other`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour that a hash ranks first, and the next pass works on the graph of the merged nodes. The
-    graph shrinks by a constant factor per pass, so even a long chain takes few of them.
+def competition_markets(lots: DataFrame, radius_m: float = CompetitionRule.radius_m) -> DataFrame:
+    """Each lot's `market_id`, the least lot id in its market, and the `market_size`.
+
+    All lots in a small cell are neighbours, so one stands in for them, and even the densest centre
+    has few links. The stand-ins can miss a link near the radius. Only where that would join two of
+    the groups they form are the cells' lots compared one by one.
     """
-    merges = []
-    edges = edges.where("node != other")
-    for seed in count():
-        merged = materialize(_with_merged_ends(edges, seed), "merged-links")
-        merges.append(merged.where("is_first").select("node", "new_node").toDF("node", "component"))
-        edges = merged.select("new_node", "new_other").toDF("node", "other").where("node != other")
-        if edges.isEmpty():
-            break
+    side = radius_m / _CELLS_PER_RADIUS
+    cell = F.concat_ws(",", *(F.floor(F.col("point")[axis] / side) for axis in geo.AXES))
+    located = located_lots(lots).select("lot_id", "point", cell.alias("node"))
+    crowded = heavy_keys(located, "node", pairwise=True)
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    cells = located.groupBy("node").agg(
+        F.min("point").alias("point"), F.min("lot_id").alias("least"), F.count("*").alias("lots")
+    )
+    reach = radius_m + 2 * side * math.sqrt(3)
+    pairs = materialize(close_pairs(cells, "node", "other", reach), "cell-pairs")
+    is_link = F.col("distance_m") <= radius_m
+    cells = cells.join(connected_components(pairs.where(is_link)), "node", "left")
+    cells = materialize(cells.withColumn("group", F.coalesce("component", "node")), "cells")
 
+    groups = cells.select("node", "group")
+    bridges = _bridges(pairs.where(~is_link), groups, located, crowded, radius_m)
+    markets = _markets_of_groups(cells, materialize(bridges, "bridges"))
 
-def _with_merged_ends(edges: DataFrame, seed: int) -> DataFrame:
-    """Add the nodes into which both ends of each edge merge, and mark one edge of every node."""
+    large = heavy_keys(groups, "group")
+    by_cell = spread_join(groups, markets, ["group"], heavy=large, spread_by=["node"])
+    by_lot = spread_join(located, by_cell, ["node"], heavy=crowded, spread_by=["lot_id"])
+    return lots.join(by_lot, "lot_id", "left").select(
+        "lot_id",
+        F.coalesce("least", "lot_id").alias("market_id"),
+        F.coalesce("lots", F.lit(1)).alias("market_size"),
+    )
 
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id"))
 
-    winner = F.min(F.least(ranked("node"), ranked("other")))
-    around_node, around_other = Window.partitionBy("node"), Window.partitionBy("other")
-    return (
-        edges.distinct()
-        .withColumns(
-            {
-                "new_node": winner.over(around_node)["id"],
-                "is_first": F.col("other") == F.min("other").over(around_node),
-            }
-        )
-        .withColumn("new_other", winner.over(around_other)["id"])
-    )
+def _markets_of_groups(cells: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Per `group` of cells, the `least` lot id and the number of `lots` in its market."""
+    totals = F.min("least").alias("least"), F.sum("lots").alias("lots")
+    groups = cells.groupBy("group").agg(*totals)
+    if bridges.isEmpty():
+        return groups
+    bridged = groups.join(connected_components(bridges).toDF("group", "market"), "group", "left")
+    bridged = bridged.withColumn("market", F.coalesce("market", "group"))
+    return bridged.select("group", "market").join(bridged.groupBy("market").agg(*totals), "market")
 
 
-def competition_markets(lots: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
-    """Each lot's market, named after its least lot id, and the number of lots in it."""
-    links = neighbourhoods.site_pairs.select("site", "other_site").toDF("node", "other")
-    components = connected_components(links).toDF("site", "component")
-    members = neighbourhoods.attach(neighbourhoods.locate(lots.select("lot_id")), components)
-    members = members.select("lot_id", F.coalesce("component", "site").alias("component"))
-    members = materialize(members, "market-members")
-    markets = members.groupBy("component").agg(
-        F.min("lot_id").alias("market_id"), F.count("*").alias("market_size")
+def _bridges(
+    pairs: DataFrame, groups: DataFrame, located: DataFrame, crowded: HeavyKeys, radius_m: float
+) -> DataFrame:
+    """The links between different groups that the lots in `pairs` of cells turn out to have."""
+    apart = (
+        pairs.join(groups, "node")
+        .join(groups.toDF("other", "other_group"), "other")
+        .where("group != other_group")
+    )
+    points = located.select("node", "point").distinct()
+    one_end = spread_join(points, apart, ["node"], heavy=crowded, spread_by=["point"])
+    others = points.toDF("other", "other_point")
+    return (
+        spread_join(one_end, others, ["other"], heavy=crowded, spread_by=["point"])
+        .where(geo.great_circle_m(F.col("point"), F.col("other_point")) <= radius_m)
+        .select(F.col("group").alias("node"), F.col("other_group").alias("other"))
     )
-    heavy = heavy_keys(members, "component")
-    named = spread_join(members, markets, ["component"], heavy=heavy, spread_by=["lot_id"])
-    return named.drop("component")

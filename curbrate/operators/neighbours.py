@@ -24,7 +24,7 @@ def located_lots(lots: DataFrame) -> DataFrame:
 
 def nearby_lots(lots: DataFrame, radius_m: float = CompetitionRule.radius_m) -> DataFrame:
     """Every ordered pair of different lots at most `radius_m` apart, with its `distance_m`."""
-    pairs = _close_pairs(located_lots(lots), "lot_id", "neighbour_id", radius_m)
+    pairs = close_pairs(located_lots(lots), "lot_id", "neighbour_id", radius_m)
     return pairs.where(F.col("lot_id") != F.col("neighbour_id"))
 
 
@@ -45,7 +45,7 @@ class Neighbourhoods:
         """Find the pairs of `site` and `other_site` once. Every site is paired with itself too."""
         located = located_lots(lots)
         sites = located.select("site", "point").distinct()
-        pairs = _close_pairs(sites, "site", "other_site", radius_m).drop("distance_m")
+        pairs = close_pairs(sites, "site", "other_site", radius_m).drop("distance_m")
         lot_sites = located.select("lot_id", "site")
         return cls(lot_sites, materialize(pairs, "site-pairs"), heavy_keys(lot_sites, "site"))
 
@@ -82,7 +82,8 @@ def with_cubes_around(rows: DataFrame, side: Column, reach: Column) -> DataFrame
     return rows.withColumn("cube", F.xxhash64(side, *geo.AXES)).drop(*geo.AXES)
 
 
-def _close_pairs(points: DataFrame, key: str, other_key: str, radius_m: float) -> DataFrame:
+def close_pairs(points: DataFrame, key: str, other_key: str, radius_m: float) -> DataFrame:
+    """The ordered pairs of `points` within `radius_m`, each with itself too, and `distance_m`."""
     side = F.lit(2.0 * radius_m)
     searches = with_cubes_around(points.select(key, "point"), side, F.lit(radius_m))
     targets = with_own_cube(points.select(F.col(key).alias(other_key), "point"), side)

@@ -25,8 +25,7 @@ def nearest_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competition_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets within which prices can influence one another through chains of neighbours."""
-    lots = read_table(spark, data_dir, "lots")
-    return markets.competition_markets(lots, Neighbourhoods.of(lots))
+    return markets.competition_markets(read_table(spark, data_dir, "lots"))
 
 
 def competitor_price(spark: SparkSession, data_dir: str) -> DataFrame:
