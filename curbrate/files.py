@@ -22,6 +22,10 @@ class Location:
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
+    def moves_atomically(self) -> bool:
+        """Whether a folder that is moved here is known to appear all at once."""
+        return self._system.getUri().getScheme() in ("file", "hdfs")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

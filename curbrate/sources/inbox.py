@@ -7,10 +7,13 @@ delivery, write them to a folder elsewhere and move that folder into the inbox.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default, Spark silently skips a file that was written a week before the newest one it has seen.
+_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def table_stream(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """The rows of arriving Parquet files under a declared schema (see `tables.SCHEMAS`)."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+    return spark.readStream.options(**_OPTIONS).schema(schema).parquet(inbox)
 
 
 def csv_line_stream(spark: SparkSession, inbox: str) -> DataFrame:
@@ -19,4 +22,4 @@ def csv_line_stream(spark: SparkSession, inbox: str) -> DataFrame:
     `conform_lines` binds them to the declared fields. Spark's own CSV reader would let `nan` and
     padded numbers through, refuse a count written as `2.0`, and give no reason for either.
     """
-    return spark.readStream.text(inbox, recursiveFileLookup=True).toDF("line_text")
+    return spark.readStream.options(**_OPTIONS).text(inbox).toDF("line_text")

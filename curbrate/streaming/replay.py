@@ -53,26 +53,44 @@ def _replay(rows: DataFrame, delivery: Column, file_format: str, start: JobStart
             stream = table_stream(spark, inbox.path, rows.schema)
         partitions = _state_partitions(spark, staged.values())
 
-        def started(empty_batches: bool) -> StreamJob:
+        def play(run: list[int], is_last: bool) -> StreamJob:
+            # A live job follows each delivery with an empty micro-batch to publish what has closed.
+            # Here the next delivery does that as well, so only the last one needs it.
             settings = {
+                "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
                 "spark.sql.shuffle.partitions": str(partitions),
-                "spark.sql.streaming.noDataMicroBatches.enabled": str(empty_batches).lower(),
             }
-            with session_settings(spark, settings):
-                return start(stream, output)
-
-        def deliver(job: StreamJob, numbers: list[int]) -> None:
-            for number in numbers:
+            for number in run[:1]:
                 staged[number].move_to(inbox / str(number))
+            with session_settings(spark, settings):
+                job = start(stream, output)
+            with job:
                 job.drain()
-
-        # A live job follows each delivery with an empty micro-batch to publish what has closed.
-        # Here the next delivery does that as well, so only the last one needs it.
-        with started(empty_batches=False) as job:
-            deliver(job, list(staged)[:-1])
-        with started(empty_batches=True) as job:
-            deliver(job, list(staged)[-1:])
-            return job.finish()
+                for number in run[1:]:
+                    staged[number].move_to(inbox / str(number))
+                    job.drain()
+                if is_last:
+                    # Only now may the job find that nothing more has come.
+                    job.drain()
+            return job
+
+        *earlier, last = _runs(list(staged), inbox)
+        for run in earlier:
+            play(run, is_last=False)
+        return play(last, is_last=True).read()
+
+
+def _runs(numbers: list[int], inbox: Location) -> list[list[int]]:
+    """The deliveries for each start of the job. The first of a run lands before the job starts.
+
+    An object store moves a folder file by file, and a running job could see half a delivery. So
+    there, every delivery gets a run of its own.
+    """
+    if len(numbers) < 2:
+        return [numbers]
+    if inbox.moves_atomically():
+        return [numbers[:-1], numbers[-1:]]
+    return [[number] for number in numbers]
 
 
 def _state_partitions(spark: SparkSession, deliveries: Iterable[Location]) -> int:

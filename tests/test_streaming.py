@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and started again between all deliveries."""
 
+import os
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -7,11 +8,13 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from curbrate.files import Location
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.session import session_settings
 from curbrate.sources.inbox import csv_line_stream, table_stream
 from curbrate.sources.tables import SCHEMAS
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
+from curbrate.streaming.replay import replay_as_csv
 from tests.builders import arrow_table, feed_line, frame, march, reading, rows_of
 from tests.stopping import stops_before_marker
 
@@ -80,6 +83,23 @@ def test_ingest_keeps_late_and_repeated_lines(site, tmp_path):
     assert len(list(tmp_path.glob("output/features/reading_date=*"))) == 2
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(site):
+    run = site.runner(feed.ingest_feed, "t")
+    run(*lines((5, "08:00")))
+    site.deliver(*lines((4, "08:00")))
+    os.utime(site.inbox / "1", (1e9, 1e9))
+    assert run() == [(march(4, "08:00"),), (march(5, "08:00"),)]
+
+
+@pytest.mark.parametrize("atomic_moves", [True, False])
+def test_a_replay_keeps_deliveries_apart_on_any_file_system(spark, monkeypatch, atomic_moves):
+    monkeypatch.setattr(Location, "moves_atomically", lambda _: atomic_moves)
+    days = [(1, 4), (1, 5), (2, 4), (2, 5), (3, 6)]
+    rows = [(line_id, number, feed_line(march(day))) for line_id, (number, day) in enumerate(days)]
+    prices = replay_as_csv(frame(spark, "feature_lines", rows), feed.publish_pooled_prices)
+    assert rows_of(prices, "t", "queue_count") == [(march(5), 1), (march(6), 2)]
+
+
 def test_closed_days_stay_closed(site):
     run = site.runner(feed.capture_late_lines, "ts", "stream_time")
     assert run(*lines((6, "08:00"), (4, "08:00"))) == []
