@@ -30,13 +30,14 @@ class Location:
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:
-        """The names in this folder; none if it doesn't exist."""
-        if not self.exists():
+        """The names in this folder, none if it doesn't exist, or its own if it is a file."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        if not len(entries):
             return []
-        paths = self._class("hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        paths = self._class("hadoop.fs.FileUtil").stat2Paths(entries)
         # One call for the text "{<folder>/a,<folder>/b}" instead of two for every entry.
         listing = self._class("commons.lang3.ArrayUtils").toString(paths)
-        folder = self._system.makeQualified(self._path).toString().rstrip("/")
+        folder = paths[0].getParent().toString().rstrip("/")
         return f",{listing[1:-1]}".split(f",{folder}/")[1:]
 
     def make_folder(self) -> "Location":

@@ -72,11 +72,12 @@ def test_folders_are_listed_whatever_their_names(spark, tmp_path):
         assert sorted(Location(spark, spelling).names()) == names
 
 
-def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_other_content_is_never_replaced(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
-        replace_table(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+        replace_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_working_files_go_to_the_shared_folder(spark, tmp_path):
