@@ -1,9 +1,12 @@
 """Intermediate results. They live under `spark.checkpoint.dir`, so they outlast any executor."""
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from functools import cache, partial
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="curbrate-"))
-    return context.getCheckpointDir()
+    return _single_process_folder()
+
+
+@cache
+def _single_process_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="curbrate-")).resolve().as_uri()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -53,7 +60,18 @@ def short_lived_work(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a working table, which cuts their lineage and reveals their size."""
-    path = work_folder(rows.sparkSession, purpose)
+    return _stored(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scaffolding(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like `short_lived_work`, with a function that stores the one result to outlive the block."""
+    path = work_folder(spark, purpose)
+    with short_lived_work(spark):
+        yield partial(_stored, path=path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
