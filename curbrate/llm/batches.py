@@ -1,11 +1,16 @@
-"""Cutting a task's stream of Arrow batches into portions of bounded size."""
+"""Keeping the memory of Python tasks small: portions of bounded size, and nothing left behind."""
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from curbrate.session import session_settings
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -13,6 +18,27 @@ Batches = Iterable[pa.RecordBatch]
 _ROW_BYTES = 32
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, texts reach Python a few megabytes at a time instead of 10,000 rows."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)})
+
+
+def releasing_memory(step: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Give freed memory back after `step`. Workers are reused and would keep their peak."""
+
+    def run(*arguments) -> Iterator[pa.RecordBatch]:
+        has_worked = False
+        for batch in step(*arguments):
+            has_worked = True
+            yield batch
+        if has_worked:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def run_bounds(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal `keys` starts, followed by their total number."""
     changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1

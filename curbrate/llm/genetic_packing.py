@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.llm.batches import run_bounds
+from curbrate.llm.batches import run_bounds, small_batches
 from curbrate.llm.bin_evolution import Island, cost
 from curbrate.operators.ordering import with_row_index
 from curbrate.session import shuffle_partitions
@@ -47,8 +47,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     no room. Repeated rows each get a place, and no rows give none.
     """
     room = F.least(F.greatest("length", F.lit(0)), F.lit(capacity)).cast("int")
+    rows = pieces.select(F.struct("*").alias("row"), room.alias("room"))
     with scaffolding(pieces.sparkSession, "packed-pieces") as keep:
-        rows = materialize(pieces.select(F.struct("*").alias("row"), room.alias("room")), "pieces")
+        with small_batches(pieces.sparkSession):
+            rows = materialize(rows, "pieces")
         full, total = rows.agg(F.count_if(F.col("room") == capacity), F.count("*")).first()
         ranked = with_row_index(
             rows.withColumn("tie", F.xxhash64(F.to_json("row"))), [F.desc("room"), F.asc("tie")]

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbrate.llm.batches import small_batches
 from curbrate.llm.joins import document_key, group_key, join_counted, with_decisions
 from curbrate.llm.robust_covariance import chi_square_quantile, robust_fits, squared_distance
 from curbrate.llm.text_statistics import TextStatistics, with_statistics
@@ -44,7 +45,8 @@ def judge_quality(
     limit = chi_square_quantile(1 - tail, _WIDTH) ** 0.5
     with scaffolding(docs.sparkSession, "quality-verdicts") as keep:
         described = {"base_failed": base_failed, "point": F.when(~base_failed, _point())}
-        measured = materialize(with_statistics(texts).withColumns(described), "text-statistics")
+        with small_batches(docs.sparkSession):
+            measured = materialize(with_statistics(texts).withColumns(described), "text-statistics")
         passed = measured.where("NOT base_failed")
         fits = robust_fits(passed.select("group", "point"), _WIDTH)
         scored = join_counted(passed, fits, "group", "rows", "doc_key").select(

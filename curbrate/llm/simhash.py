@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.llm.batches import Batches, whole_groups
+from curbrate.llm.batches import Batches, small_batches, whole_groups
 from curbrate.llm.components import LINKS, smallest_labels, stars
 from curbrate.llm.golay import KEYS, MAX_DISTANCE, GolayDecoder
 from curbrate.llm.joins import document_key, join_counted, with_decisions
@@ -18,7 +18,7 @@ from curbrate.workspace import materialize, scaffolding
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_536
-_ROWS_AT_ONCE = 500_000
+_ROWS_AT_ONCE = 200_000
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -55,7 +55,8 @@ def simhash_groups(
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE or bucket_rows < 2**MAX_DISTANCE:
         raise ValueError("need shingle_words >= 1, max_distance from 0 to 3 and bucket_rows >= 8")
     with scaffolding(docs.sparkSession, "simhash-groups") as keep:
-        prints = materialize(_fingerprints(docs, shingle_words), "fingerprints")
+        with small_batches(docs.sparkSession):
+            prints = materialize(_fingerprints(docs, shingle_words), "fingerprints")
         distinct = materialize(
             prints.groupBy(F.col("fingerprint").alias("node")).agg(
                 F.min("doc_key.doc_id").alias("label"), F.count("*").alias("copies")

@@ -13,7 +13,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from curbrate.files import Location
-from curbrate.llm.batches import Batches
+from curbrate.llm.batches import Batches, releasing_memory, small_batches
 
 
 def write_with_manifest(
@@ -25,7 +25,9 @@ def write_with_manifest(
     """
     spark = rows.sparkSession
     uri = Location(spark, folder).uri()
-    rows.mapInArrow(lambda batches: write(batches, uri), schema).write.parquet(f"{folder}/manifest")
+    reports = rows.mapInArrow(releasing_memory(lambda batches: write(batches, uri)), schema)
+    with small_batches(spark):
+        reports.write.parquet(f"{folder}/manifest")
     return spark.read.schema(schema).parquet(f"{folder}/manifest")
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from curbrate.llm.batches import Batches, slices_by_size, text_windows
+from curbrate.llm.batches import Batches, releasing_memory, slices_by_size, text_windows
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-WINDOW_BYTES = 8 * 2**20
+WINDOW_BYTES = 3 * 2**20
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 8 * 2**20
+_REMEMBERED_BYTES = 4 * 2**20
 _BYTES_PER_CALL = 2**16
 _WORDS_PER_TEXT = 128
 # The lead bytes with which white space beyond ASCII begins in UTF-8.
@@ -150,7 +150,7 @@ def token_pieces(
         for pieces, ids in encoded_pieces(batches, encoder, limit, end_id, short_piece_first=True):
             yield pieces.append_column("ids", id_bytes(ids, pieces["length"].to_numpy()))
 
-    return plain_texts(docs).mapInArrow(cut, PIECES)
+    return plain_texts(docs).mapInArrow(releasing_memory(cut), PIECES)
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
