@@ -41,8 +41,9 @@ class Island:
             costs = sorted(ranked)[:size]
             if self._is_optimal(ranked[costs[0]]):
                 break
-            mother, father = np.sort(self._random.integers(len(costs), size=2))
-            child = self._repair(self._mutate(self.cross(ranked[costs[father]], ranked[costs[mother]])))
+            parents = np.sort(self._random.integers(len(costs), size=2))
+            mother, father = (ranked[costs[rank]] for rank in parents)
+            child = self._repair(self._mutate(self.cross(father, mother)))
             ranked = {key: ranked[key] for key in costs} | {cost(child, self._lengths): child}
         return [ranked[key] for key in sorted(ranked)[:size]]
 

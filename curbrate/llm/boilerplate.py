@@ -52,7 +52,8 @@ def remove_boilerplate(
 
 def _line_hashes(docs: DataFrame, site: str | Column) -> DataFrame:
     keyed = docs.select(document_key().alias("doc_key"), F.xxhash64(site).alias("site"), "text")
-    lines = keyed.select("doc_key", "site", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
+    each_line = F.posexplode(F.split("text", "\n")).alias("place", "raw")
+    lines = keyed.select("doc_key", "site", each_line)
     trimmed = F.btrim("raw", F.lit(_WHITE_SPACE))
     return lines.where(trimmed != "").withColumn("line", F.xxhash64(trimmed)).drop("raw")
 

@@ -36,7 +36,9 @@ _BLOCKS = pa.schema(
         "lines": pa.list_(pa.string()),
     }
 )
-_MERGED = "part int, place long, number long, line string"
+_MERGED = pa.schema(
+    {"part": pa.int32(), "place": pa.int64(), "number": pa.int64(), "line": pa.string()}
+)
 _BLOCK_LINES = 64
 _LINES_PER_BATCH = 10_000
 _SAMPLES_PER_PART = 20
@@ -74,7 +76,8 @@ def capture_histories(captures: DataFrame, run_lines: int = 200_000) -> DataFram
     """
     spark = captures.sparkSession
     digits = F.regexp_replace(F.coalesce(F.col("date").cast("string"), F.lit("")), r"\D", "")
-    line = F.concat_ws(" ", url_key(F.col("url")), F.rpad(digits, 14, "0"), F.to_json(F.struct("*")))
+    timestamp = F.rpad(digits, 14, "0")
+    line = F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(F.struct("*")))
     with scaffolding(spark, "capture-index") as keep:
         lines = materialize(captures.select(line.alias("line")), "index-lines")
         splitters = _splitters(lines, shuffle_partitions(spark))
@@ -83,7 +86,7 @@ def capture_histories(captures: DataFrame, run_lines: int = 200_000) -> DataFram
             lines.mapInArrow(cut_runs, from_arrow_schema(_BLOCKS))
             .repartitionById(len(splitters) + 1, "part")
             .sortWithinPartitions("part", "after", "run", "start")
-            .mapInArrow(_merge_parts, _MERGED)
+            .mapInArrow(_merge_parts, from_arrow_schema(_MERGED))
         )
     fields = F.split("line", " ", 3)
     merged = merged.withColumn("url_key", fields[0])
@@ -132,8 +135,8 @@ def _merge_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
         done = 0
         while rows := list(islice(numbered, _LINES_PER_BATCH)):
             numbers, lines = zip(*rows)
-            parts, places = pa.array([part] * len(rows), pa.int32()), range(done, done + len(rows))
-            yield pa.record_batch({"part": parts, "place": places, "number": numbers, "line": lines})
+            parts, places = [part] * len(rows), range(done, done + len(rows))
+            yield pa.record_batch([parts, places, numbers, lines], _MERGED)
             done += len(rows)
 
 

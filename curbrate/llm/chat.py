@@ -1,5 +1,6 @@
 """Formatting conversations of text, images, audio and documents for training."""
 
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain, groupby, islice
@@ -163,7 +164,7 @@ def _count_tokens(segments: list[dict], encoder: BatchEncoder) -> None:
 
 def _digest(conv_id: int | None, segments: Iterator[dict]) -> dict:
     turns, loss = sha256(), sha256()
-    sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_attachments", "n_tokens"), 0)
+    sums = Counter(n_turns=0, loss_chars=0)
     for segment in segments:
         for role, text in read_turns(segment["text"]):
             turns.update(f"{role}\n{text}\n".encode())

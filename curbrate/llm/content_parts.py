@@ -82,7 +82,8 @@ class TokenCosts:
     per_page: int = 256
 
     def of_image(self, image: Image) -> int:
-        return math.prod(math.ceil(side / self.patch_pixels) for side in (image.width, image.height))
+        sides = (image.width, image.height)
+        return math.prod(math.ceil(side / self.patch_pixels) for side in sides)
 
     def of_audio(self, audio: Audio) -> int:
         return math.ceil(audio.seconds * self.per_audio_second)

@@ -69,15 +69,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per `sequence_id` of packed `token_pieces`: its `ids`, and its pieces' `lengths`."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
-    return (
-        placed.groupBy("sequence_id")
-        .agg(ordered.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("pieces.length").alias("lengths"),
-        )
-    )
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    sequences = placed.groupBy("sequence_id").agg(ordered.alias("pieces"))
+    return sequences.select("sequence_id", ids.alias("ids"), F.expr("pieces.length AS lengths"))
 
 
 @dataclass(frozen=True)

@@ -76,7 +76,7 @@ class LatticeHash:
         return np.hstack([homes, homes + steps[nearest_walls]])
 
     def sketches(self, units: np.ndarray) -> np.ndarray:
-        """Per vector, the sides of `SKETCH_BITS` random planes on which it lies, in 64-bit words."""
+        """Per vector, the sides of `SKETCH_BITS` random planes on which it lies, in two words."""
         random = np.random.default_rng([self.seed, units.shape[1], self.tables])
         sides = units @ random.standard_normal((units.shape[1], SKETCH_BITS)) > 0
         return np.packbits(sides, axis=1).view(np.uint64)

@@ -55,8 +55,8 @@ def robust_fits(points: DataFrame, width: int) -> DataFrame:
     groups, for constant coordinates, and where most rows are copies of one.
     """
     blocks = points.withColumn("block", F.expr(f"monotonically_increasing_id() DIV {_BLOCK_ROWS}"))
-    blocks = blocks.groupBy("group", "block").agg(F.flatten(F.collect_list("point")).alias("points"))
-    blocks = materialize(blocks, "point-blocks")
+    packed = F.flatten(F.collect_list("point")).alias("points")
+    blocks = materialize(blocks.groupBy("group", "block").agg(packed), "point-blocks")
     moments = [f"moment_{at}" for at in range((width + 1) * (width + 2) // 2)]
     layout = ", ".join(["group string", "shell long", *(f"{name} double" for name in moments)])
 
@@ -99,7 +99,7 @@ def _median_fits(points: DataFrame, width: int) -> DataFrame:
 
 
 def _shell_moments(batches: Batches, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Per block and shell, the sums of all products of two of: 1, and the offsets from the centre."""
+    """Per block and shell: its rows, and the sums of their offsets and of products of those."""
     for batch in batches:
         groups, numbers, sums = [], [], []
         for group, points, centre, whitening in zip(*batch.columns):

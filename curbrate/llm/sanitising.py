@@ -55,8 +55,8 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
     texts = texts.withColumn("document", F.xxhash64("doc_id", "text"))
     with scaffolding(docs.sparkSession, "revealing-terms") as keep:
         revealing = keep(_revealing_terms(texts, rule))
-    spans = F.sort_array(F.concat(_identifier_spans(), _term_spans()))
-    marked = texts.join(revealing, "document", "left").select("doc_id", "text", spans.alias("spans"))
+    spans = F.sort_array(F.concat(_identifier_spans(), _term_spans())).alias("spans")
+    marked = texts.join(revealing, "document", "left").select("doc_id", "text", spans)
     return marked.select(
         "doc_id",
         _masked(F.col("text"), F.col("spans")).alias("text"),
@@ -78,9 +78,8 @@ def _meetings(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
     numbered = texts.select(
         "text", F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("row")
     )
-    mentions = numbered.select("row", "content", F.explode(identifiers(F.col("text"))).alias("found"))
     mentions = materialize(
-        mentions.select(
+        numbered.withColumn("found", F.explode(identifiers(F.col("text")))).select(
             "row",
             "content",
             F.xxhash64("found.kind", F.lower("found.value")).alias("entity"),
@@ -100,20 +99,21 @@ def _meetings(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
         )
         .where(F.col("texts") >= rule.min_texts)
     )
-    counted = join_counted(pairs, materialize(entities, "entities"), "entity", "with_entity", "term")
-    return materialize(counted, "meetings")
+    entities = materialize(entities, "entities")
+    return materialize(join_counted(pairs, entities, "entity", "with_entity", "term"), "meetings")
 
 
 def _revealing_terms(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
     """For each `document` that has any, the hashes of its terms to `generalise` and to `remove`."""
     meetings = _meetings(texts, rule)
-    uses = texts.select("document", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    uses = possibly_among(uses.withColumn("term", F.xxhash64("term")), meetings, "term")
-    uses = materialize(uses, "term-uses")
+    uses = texts.withColumn("term", F.explode(F.array_distinct(_terms(F.col("text")))))
+    uses = uses.select("document", F.xxhash64("term").alias("term"))
+    uses = materialize(possibly_among(uses, meetings, "term"), "term-uses")
     counts = materialize(uses.groupBy("term").agg(F.count("*").alias("with_term")), "term-counts")
 
     evidence = F.least("contexts", "texts")
-    confidence = evidence / (evidence + F.greatest(F.col("with_term") - F.col("with_both"), F.lit(0)))
+    alone = F.greatest(F.col("with_term") - F.col("with_both"), F.lit(0))
+    confidence = evidence / (evidence + alone)
     information = -F.log(F.col("with_entity") / max(texts.count(), 1))
     disclosure = F.try_divide(information + F.log(confidence), information)
     revealing = materialize(

@@ -67,7 +67,7 @@ def simhash_groups(
         links = (
             _in_small_buckets(keys, max_distance, bucket_rows)
             .repartition(F.xxhash64("bucket"))
-            .sortWithinPartitions("bucket", "is_probe")
+            .sortWithinPartitions("bucket", "is_probe", "fingerprint")
             .mapInArrow(partial(_verified_links, max_distance=max_distance), LINKS)
         )
         groups = distinct.join(smallest_labels(links, distinct), "node", "left").select(
@@ -75,11 +75,14 @@ def simhash_groups(
             F.coalesce("component_id", "label").alias("component_id"),
             "copies",
         )
-        rows = join_counted(prints, materialize(groups, "groups"), "fingerprint", "copies", "doc_key")
+        groups = materialize(groups, "fingerprint-groups")
+        rows = join_counted(prints, groups, "fingerprint", "copies", "doc_key")
         return keep(rows.select("doc_key.doc_id", "fingerprint", "component_id", "doc_key"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Keep the row with the smallest id of each of the `simhash_groups`, with all its columns.
 
     Of rows equal in id and text, one stays. Different texts that tie for the smallest id of their
@@ -103,7 +106,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def hash_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py() or b"", shingle_words) for text in batch["text"]]
-            yield batch.select(["doc_key"]).append_column("fingerprint", pa.array(found, pa.int64()))
+            yield batch.set_column(1, "fingerprint", pa.array(found, pa.int64()))
 
     texts = docs.select(document_key().alias("doc_key"), F.col("text").cast("binary"))
     layout = texts.select("doc_key", F.lit(0).cast("long").alias("fingerprint"))

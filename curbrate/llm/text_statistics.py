@@ -14,6 +14,8 @@ from curbrate.llm.batches import Batches
 
 _SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 3
+# How every byte of a character but its first begins in UTF-8.
+_CONTINUATION_BITS = 0b10
 
 
 class TextStatistics(NamedTuple):
@@ -35,8 +37,8 @@ def _byte_classes() -> np.ndarray:
         np.isin(values, list(characters.encode()))
         for characters in (whitespace, _SYMBOLS, punctuation, ascii_uppercase, digits)
     )
-    begins_character = values >> 6 != 0b10
-    return np.array([begins_character & ~spaces, symbols, marks & ~symbols, capitals, numerals], int)
+    in_words = (values >> 6 != _CONTINUATION_BITS) & ~spaces
+    return np.array([in_words, symbols, marks & ~symbols, capitals, numerals], int)
 
 
 _BYTE_CLASSES = _byte_classes()

@@ -124,8 +124,8 @@ def encoded_pieces(
 
 def id_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """Consecutive stretches of `ids`, each as little-endian unsigned 32-bit numbers."""
-    offsets = 4 * np.concatenate([[0], np.cumsum(lengths)])
-    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(np.asarray(ids, "<u4"))]
+    offsets = pa.array(4 * np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.asarray(ids, "<u4"))]
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 

@@ -42,8 +42,8 @@ def encode_record(page: Mapping, payload: bytes | None, original: Mapping | None
         fields |= zip(names, _identity(original))
         fields |= {"WARC-Refers-To-Page-ID": original["page_id"], "WARC-Profile": _SAME_PAYLOAD}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    record = _BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""])
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    record = _BLANK_LINE.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])
     return zlib.compress(record, _COMPRESSION_LEVEL, _GZIP)
 
 
