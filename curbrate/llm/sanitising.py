@@ -116,13 +116,12 @@ def _revealing_terms(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
     confidence = evidence / (evidence + alone)
     information = -F.log(F.col("with_entity") / max(texts.count(), 1))
     disclosure = F.try_divide(information + F.log(confidence), information)
-    revealing = materialize(
-        join_counted(meetings, counts, "term", "with_term", "entity")
-        .where((confidence >= rule.min_confidence) & (disclosure >= rule.generalise_at))
-        .groupBy("term", "with_term")
-        .agg((F.max(disclosure) >= rule.remove_at).alias("goes")),
-        "disclosures",
-    )
+    is_revealing = (confidence >= rule.min_confidence) & (disclosure >= rule.generalise_at)
+    # Grouping by term straight away would keep Spark from dividing the join of a common term.
+    disclosures = join_counted(meetings, counts, "term", "with_term", "entity").where(is_revealing)
+    by_term = materialize(disclosures, "disclosures").groupBy("term", "with_term")
+    goes = (F.max(disclosure) >= rule.remove_at).alias("goes")
+    revealing = materialize(by_term.agg(goes), "revealing-terms")
     hits = possibly_among(uses, revealing, "term")
     return (
         join_counted(hits, revealing, "term", "with_term", "document")
