@@ -26,15 +26,15 @@ _DOUBT = 1e-7
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.9,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     bundle_size: int = 1024,
 ) -> DataFrame:
     """Link the `embeddings` (`vec_id`, `embedding`) with a cosine of at least `threshold`.
 
     Returns for every row `vec_id`, `n_links` (the other rows linked to it directly), `component_id`
     (the smallest id that it reaches) and `kept` (whether that is its own). Every link holds in
-    double precision; `hashing` decides how rarely one is missed. `bundle_size` is about the most
-    vectors that a task compares with each other at once.
+    double precision. `hashing` decides how rarely one is missed; by default it suits the number of
+    rows. `bundle_size` is about the most vectors that a task compares with each other at once.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing,
     and vectors of different lengths not with each other. Repeated rows are each returned, linked to
@@ -43,7 +43,7 @@ def embedding_groups(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    bundler = Bundler(threshold, hashing)
+    bundler = Bundler(threshold, hashing or LatticeHash.for_rows(embeddings.count()))
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
     usable = rows.where(_has_direction()).withColumn("digest", _digest())
     with scaffolding(embeddings.sparkSession, "embedding-groups") as keep:

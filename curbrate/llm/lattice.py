@@ -1,11 +1,15 @@
 """Locality-sensitive hashing of unit vectors into the cells of the E8 lattice."""
 
+import math
 from dataclasses import dataclass
 from itertools import combinations, product
 
 import numpy as np
 
 SKETCH_BITS = 128
+# One more block takes four times the tables for the same recall. Even over all of those, a stranger
+# is then some 200 times less likely to share a cell.
+_ROWS_FOR_DEFAULTS, _ROWS_FACTOR_PER_BLOCK, _TABLES_FACTOR_PER_BLOCK = 10**7, 200, 4
 
 
 def _shortest_vectors() -> np.ndarray:
@@ -43,9 +47,7 @@ class LatticeHash:
     whose walls are nearest. `spread` is the standard deviation, per lattice coordinate, of the
     difference of two vectors that are just close enough.
 
-    The defaults find 99% of the pairs right at the threshold, and nearly all closer ones. For
-    larger collections, raise `blocks` or `spread` so that fewer strangers share a cell, and
-    `tables` to win back the recall.
+    The defaults find 99% of the pairs right at the threshold, and nearly all closer ones.
     """
 
     tables: int = 12
@@ -54,6 +56,12 @@ class LatticeHash:
     spread: float = 0.224
     seed: int = 0
 
+    @classmethod
+    def for_rows(cls, rows: int) -> "LatticeHash":
+        """Tables with the recall of the defaults whose cells so many `rows` don't crowd."""
+        more = math.ceil(math.log(max(rows / _ROWS_FOR_DEFAULTS, 1), _ROWS_FACTOR_PER_BLOCK))
+        return cls(tables=cls.tables * _TABLES_FACTOR_PER_BLOCK**more, blocks=cls.blocks + more)
+
     def cells(self, units: np.ndarray, reach: float, table: int, probes: int = 0) -> np.ndarray:
         """A row of keys per vector, its own cell first, for partners up to `reach` away."""
         count, width = units.shape

@@ -95,7 +95,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, with all its columns, as often as their `plan_mix` says."""
     others = plan.where("copies != 1").groupBy("doc_key").agg(F.max("copies").alias("copies"))
-    judged = with_decisions(docs, others, document_key("source"))
+    judged = with_decisions(docs, materialize(others, "copies"), document_key("source"))
     repeats = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)).cast("int"))
     return judged.select("row", F.explode(repeats)).select("row.*")
 
