@@ -160,17 +160,14 @@ def _outcomes(bundles: DataFrame, bundler: Bundler) -> DataFrame:
         .groupBy(F.col("digests").alias("digest"))
         .agg(F.sum("gains").alias("own_gain"))
     )
-    members = bundles.select("bundle", F.array_min("members.label").alias("least"), "members")
+    without_vectors = F.transform("members", lambda member: member.dropFields("vector"))
     gained = F.zeroifnull("shared_gain") + F.zeroifnull("own_gain")
     return (
-        members.select("bundle", "least", F.inline("members"))
+        bundles.select("bundle", without_vectors.alias("members"))
         .join(by_bundle, "bundle", "left")
         .join(components.withColumnRenamed("node", "bundle"), "bundle", "left")
+        .withColumn("component_id", F.coalesce("component_id", F.array_min("members.label")))
+        .select("component_id", "shared_gain", F.inline("members"))
         .join(by_member, "digest", "left")
-        .select(
-            "digest",
-            "copies",
-            (F.col("links") + gained).alias("n_links"),
-            F.coalesce("component_id", "least").alias("component_id"),
-        )
+        .select("digest", "copies", (F.col("links") + gained).alias("n_links"), "component_id")
     )
