@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from curbrate.llm.batches import Batches, releasing_memory, slices_by_size, text_windows
@@ -38,10 +39,7 @@ class BatchEncoder:
     """
 
     def __init__(self, path: str):
-        self._tokenizer = tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self._tokenizer = tokenizer = _load(path)
         vocabulary = tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
@@ -153,6 +151,19 @@ def token_pieces(
     return plain_texts(docs).mapInArrow(releasing_memory(cut), PIECES)
 
 
+def _load(path: str) -> Tokenizer:
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if isinstance(tokenizer.model, BPE):
+        # This cache outlives its tokenizer, so a reused worker would grow with every task.
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each byte, and the end: is it a space or line feed that a word of its text follows?"""
     marks = np.zeros(len(data) + 1, bool)
