@@ -1,22 +1,37 @@
-"""Taking CSV text apart by RFC 4180, in which line ends and commas separate only outside quotes."""
+"""Taking CSV text apart by RFC 4180, in which line ends and commas separate only outside quotes.
+
+A record starts at the start of a line. If the quoting from there on is well formed, the record runs
+to the first line end outside quotes. If not, it is that one line, so that it swallows no others.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The possessive quantifiers keep the matching linear in time and flat in stack, however long a
-# field is. A quote that nothing closes is ordinary text.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
+# field is. A carriage return without a line feed is ordinary text.
+_SOUND_FIELD = r'(?>"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
+_SOUND_RECORD = rf"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+"
+_LINE_END = r"(?:\r?\n|\z)"
+_RECORD = rf"(?<![^\n])(?!{_LINE_END})(?:{_SOUND_RECORD}(?={_LINE_END})|(?:[^\r\n]++|\r(?!\n))++)"
 _FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+
+
+def without_byte_order_mark(content: Column) -> Column:
+    return F.regexp_replace(content, r"\A\x{FEFF}", "")
 
 
 def split_records(content: Column) -> Column:
     """The records of a file, its header included, without the empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(content, _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(without_byte_order_mark(content), F.lit(_RECORD), 0)
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether each quote in a record, which may have its line end, is where RFC 4180 allows it."""
+    return ~record.contains('"') | record.rlike(rf"\A{_SOUND_RECORD}{_LINE_END}\z")
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
+    """The fields of a record, still quoted. A quote that nothing closes is ordinary text."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 

@@ -5,13 +5,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.operators.csv_records import bind_readings, misshapen_records
-from curbrate.operators.features import FEATURES, accepted_lines, reading_features, rejected_lines
+from curbrate.operators import csv_records
+from curbrate.operators.features import (
+    FEATURES,
+    conform_lines,
+    conforming,
+    nonconforming,
+    reading_features,
+)
 from curbrate.operators.quality import with_faults
+from curbrate.operators.running_price import running_prices
+from curbrate.rules import LinearRule
 from curbrate.sources.feature_csv import read_feature_csv, write_feature_csv
 from curbrate.sources.outputs import replace_table
+from curbrate.workspace import cached
 
 FEATURE_TABLE_COLUMNS = ("obs_id", "lot_id", *FEATURES, "ratio")
+PRICED_TABLE_COLUMNS = ("file_id", "record_no", "lot_id", *FEATURES, "price")
 
 
 class Screened(NamedTuple):
@@ -29,13 +39,28 @@ class Screened(NamedTuple):
 
 
 def load_csv_records(records: DataFrame, folder: str) -> Screened:
-    """Load the records of CSV files as raw readings; those with a wrong field count go aside."""
-    return Screened.write(bind_readings(records), misshapen_records(records), folder)
+    """Load the records of CSV files as raw readings; misshapen ones go aside."""
+    with cached(csv_records.judged_records(records)) as judged:
+        readings = csv_records.bind_readings(judged)
+        return Screened.write(readings, csv_records.misshapen_records(judged), folder)
+
+
+def price_csv_records(records: DataFrame, folder: str, rule: LinearRule = LinearRule()) -> Screened:
+    """Load CSV files with all their columns, typed, beside the features and the running price."""
+    with cached(csv_records.judged_records(records)) as judged:
+        readings = csv_records.readings_with_all_columns(judged)
+        as_sent = [column.name for column in readings.schema if "header" in column.metadata]
+        steps = reading_features(readings).select(*PRICED_TABLE_COLUMNS[:-1], "ratio", *as_sent)
+        # Files carry no id that could order the readings of one second.
+        priced = running_prices(steps, rule, ["occupancy", "capacity", "file_id", "record_no"])
+        table = priced.select(*PRICED_TABLE_COLUMNS, *as_sent)
+        return Screened.write(table, csv_records.misshapen_records(judged), folder)
 
 
 def load_feed_lines(lines: DataFrame, folder: str) -> Screened:
     """Load feed lines as features; the others go aside with their text and the reason."""
-    return Screened.write(accepted_lines(lines), rejected_lines(lines), folder)
+    with cached(conform_lines(lines)) as judged:
+        return Screened.write(conforming(judged), nonconforming(judged), folder)
 
 
 def screen_readings(raw: DataFrame, folder: str) -> Screened:

@@ -1,10 +1,14 @@
 """From the records of CSV files (see `sources.csv_files`) to readings and column types."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.functions.csv_text import split_fields, unquote
+from curbrate.functions.csv_text import is_well_quoted, split_fields, unquote
 from curbrate.functions.parsing import FIELD_TYPES, field_type, whole_number
+from curbrate.operators.csv_lines import BLOCK, in_earlier_blocks, so_far_in_block
 from curbrate.operators.projection import computed_once
 
 # The headers of an uploaded file and the columns that they fill.
@@ -20,57 +24,70 @@ HEADERS = {
     "VehicleType": "vehicle_type",
 }
 _COUNTS = ("occupancy", "capacity", "queue_length", "is_special_day")
+_VALUE_TYPES = FIELD_TYPES[1:]
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    """A row for each `record`, with its `fields`. A file without records keeps a row of nulls."""
-    each = records.withColumn("record", F.explode_outer("records"))
-    return computed_once(each, "fields", split_fields(F.col("record")))
+def judged_records(records: DataFrame) -> DataFrame:
+    """A row for each `record`, with its `fields` and the `reason`, if any, why it doesn't count.
 
+    A file without records keeps one row, in which all three are null.
+    """
+    reason = F.when(~is_well_quoted(F.col("record")), "quoting").when(
+        F.array_size("fields") != F.size("header"), "field_count"
+    )
+    known = F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADERS))
+    return (
+        records.withColumn("known_places", known)
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("position", F.col("position") + F.col("index"))
+        .drop("records", "index")
+        .transform(computed_once, "fields", split_fields(F.col("record")))
+        .transform(computed_once, "reason", reason)
+    )
 
-def _fits_header() -> Column:
-    return F.size("fields") == F.size("header")
 
+def _is_accepted() -> Column:
+    return F.isnotnull("fields") & F.isnull("reason")
 
-def bind_readings(records: DataFrame) -> DataFrame:
-    """A raw reading for each record that fits its header; an absent or empty field is null."""
-    positions = {
-        name: F.array_position("header", header).cast("int") - 1 for header, name in HEADERS.items()
-    }
-    return (
-        _with_fields(records.withColumns(positions))
-        .where(_fits_header())
-        .select("file_id", *(F.get("fields", name).alias(name) for name in HEADERS.values()))
-        .withColumns({name: F.nullif(unquote(F.col(name)), F.lit("")) for name in HEADERS.values()})
-        .withColumns({name: whole_number(F.col(name)) for name in _COUNTS})
-    )
 
+def _text(place: Column) -> Column:
+    return F.nullif(unquote(F.get("fields", place)), F.lit(""))
 
-def misshapen_records(records: DataFrame) -> DataFrame:
-    """The records that have more or fewer fields than their header."""
-    return (
-        _with_fields(records)
-        .where(F.isnotnull("record") & ~_fits_header())
-        .select(
-            "file_id",
-            "file_name",
-            "record",
-            F.size("fields").alias("field_count"),
-            F.size("header").alias("expected_count"),
-        )
+
+def bind_readings(judged: DataFrame, *others: Column | str) -> DataFrame:
+    """A raw reading for each accepted one of the `judged_records`, with any `others` beside it.
+
+    An absent or empty field is null.
+    """
+    known = [
+        _text(F.col("known_places")[index]).alias(name)
+        for index, name in enumerate(HEADERS.values())
+    ]
+    bound = judged.where(_is_accepted()).select("file_id", *known, *others)
+    return bound.withColumns({name: whole_number(F.col(name)) for name in _COUNTS})
+
+
+def misshapen_records(judged: DataFrame) -> DataFrame:
+    """The `judged_records` with broken quoting, or with more or fewer fields than their header."""
+    return judged.where(F.isnotnull("reason")).select(
+        "file_id",
+        "file_name",
+        "record",
+        "reason",
+        F.size("fields").alias("field_count"),
+        F.size("header").alias("expected_count"),
     )
 
 
-def column_types(records: DataFrame) -> DataFrame:
-    """The `inferred_type` of each file's columns, with the numbers of filled and empty fields."""
+def column_types(judged: DataFrame, keys: Iterable[str] = ("file_id",)) -> DataFrame:
+    """The `inferred_type` of each column per `keys`, with its filled and its empty fields."""
     field = F.col("field")
     return (
-        _with_fields(records)
-        .withColumn("fields", F.when(_fits_header(), F.col("fields")))
-        .select("file_id", "fields", F.posexplode("header").alias("position", "column_name"))
+        judged.withColumn("fields", F.when(_is_accepted(), F.col("fields")))
+        .select("file_id", "fields", F.posexplode("header").alias("place", "column_name"))
         .where(F.col("column_name").isNotNull())
-        .withColumn("field", unquote(F.get("fields", F.col("position"))))
-        .groupBy("file_id", "column_name")
+        .withColumn("field", unquote(F.get("fields", F.col("place"))))
+        .groupBy(*keys, "column_name")
         .agg(
             F.lit(list(FIELD_TYPES))[F.max(field_type(field))].alias("inferred_type"),
             F.count_if(field != "").alias("filled_fields"),
@@ -86,3 +103,53 @@ def type_drift(types: DataFrame) -> DataFrame:
         F.sum("filled_fields").alias("filled_fields"),
         F.sum("empty_fields").alias("empty_fields"),
     )
+
+
+def readings_with_all_columns(judged: DataFrame) -> DataFrame:
+    """`bind_readings`, with each one's `record_no` in its file and a column for every header.
+
+    A column has the type inferred from all files together. It is called `csv_` and its header, as
+    far as a name allows; the exact header is in its metadata.
+    """
+    types = column_types(judged, keys=()).select("column_name", "inferred_type")
+    columns, taken = [], set()
+    for header, kind in sorted(types.collect()):
+        name = f"csv_{re.sub('[^A-Za-z0-9]', '_', header)}"
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        text = _text(F.array_position("header", header).cast("int") - 1)
+        typed = text.cast(kind if kind in _VALUE_TYPES else "string")
+        columns.append(typed.alias(name, metadata={"header": header}))
+
+    accepted = judged.where(_is_accepted())
+    earlier = in_earlier_blocks(F.sum("count")).alias("earlier")
+    numbered = accepted.join(accepted.groupBy(*BLOCK).count().select(*BLOCK, earlier), BLOCK)
+    record_no = F.col("earlier") + so_far_in_block(F.row_number())
+    return bind_readings(numbered.withColumn("record_no", record_no), "record_no", *columns)
+
+
+def extra_fields(table: DataFrame, *kept: str) -> DataFrame:
+    """A row for each filled field under an unknown header, from `readings_with_all_columns`.
+
+    It has the `kept` columns, `column_name`, `inferred_type`, and the value in the column for its
+    type. A record without such fields gives one row with nulls there.
+    """
+
+    def entry(header: str | None, kind: str | None, value: Column | None) -> Column:
+        return F.struct(
+            F.lit(header).cast("string").alias("column_name"),
+            F.lit(kind).cast("string").alias("inferred_type"),
+            *(
+                F.lit(value if other == kind else None).cast(other).alias(f"{other}_value")
+                for other in _VALUE_TYPES
+            ),
+        )
+
+    # The first entry is never present. It gives the array its type if there are no others.
+    entries = [F.when(F.lit(False), entry(None, None, None))]
+    for column in table.schema:
+        if (header := column.metadata.get("header")) not in (None, *HEADERS):
+            value, kind = F.col(column.name), column.dataType.simpleString()
+            entries.append(F.when(value.isNotNull(), entry(header, kind, value)))
+    return table.select(*kept, F.inline_outer(F.array_compact(F.array(*entries))))

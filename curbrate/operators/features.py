@@ -89,11 +89,21 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def conforming(judged: DataFrame) -> DataFrame:
+    """Of `conform_lines`, those that conform, with their features in place of their text."""
+    return judged.where(F.col("reason").isNull()).drop("reason", "line_text")
+
+
+def nonconforming(judged: DataFrame) -> DataFrame:
+    """Of `conform_lines`, those that don't conform, with their text and the `reason`."""
+    return judged.where(F.col("reason").isNotNull()).drop(*FEATURES)
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    """The lines of the feed that conform, with their features in place of their text."""
-    return conform_lines(lines).where(F.col("reason").isNull()).drop("reason", "line_text")
+    """The `conforming` lines of the feed."""
+    return conforming(conform_lines(lines))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines of the feed that don't conform, with their text and the `reason`."""
-    return conform_lines(lines).where(F.col("reason").isNotNull()).drop(*FEATURES)
+    """The `nonconforming` lines of the feed."""
+    return nonconforming(conform_lines(lines))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbrate.jobs import end_to_end, loading
-from curbrate.operators.csv_records import column_types, type_drift
+from curbrate.operators.csv_records import column_types, extra_fields, judged_records, type_drift
 from curbrate.operators.features import FEATURES
 from curbrate.operators.ordering import first_rows, time_order, with_row_index
 from curbrate.plans import inputs
@@ -23,7 +23,13 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that each column name takes in the uploaded files, and in how many of them."""
-    return type_drift(column_types(_records(spark, data_dir)))
+    return type_drift(column_types(judged_records(_records(spark, data_dir))))
+
+
+def csv_priced_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded record with its features, its running price and its other fields, typed."""
+    tables = loading.price_csv_records(_records(spark, data_dir), work_folder(spark, "priced-csv"))
+    return extra_fields(tables.accepted, *loading.PRICED_TABLE_COLUMNS)
 
 
 def csv_to_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:

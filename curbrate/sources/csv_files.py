@@ -1,70 +1,89 @@
 """CSV files that each bring their own header.
 
 Spark's CSV reader binds all files to one column order, and can't split a file whose fields may hold
-line breaks. The readers here turn files into a table of *records* instead. Its rows are files, or
-parts of large files, with the columns `file_id`, `file_name`, `header` (the names; a repeated name
-is null) and `records` (the raw text of each).
+line breaks. The readers here turn files into a table of *records* instead. Its rows are small files
+or single records of large ones, with the columns `file_id`, `file_name`, `header` (the names; a
+repeated name is null), `records` (the raw text of each), and the `block` and `position` that order
+them within their file. A file's size decides how many tasks read it, and nothing else.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbrate.functions.csv_text import split_fields, split_records, unquote
+from curbrate.functions import csv_text
+from curbrate.operators.csv_lines import BLOCK, joined_lines
 from curbrate.operators.projection import computed_once
 from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.workspace import materialize
 
-# A larger file in a folder is read by many tasks.
+# A larger file is read by many tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
-# A larger upload is dealt out to many tasks, in parts of a fixed number of records.
-WHOLE_UPLOAD_BYTES = 2**20
-_RECORDS_PER_PART = 100
+# A quote that isn't closed within this many bytes is taken for a stray one.
+MAX_RECORD_BYTES = 64 * 2**20
+_UPLOAD_LINES_PER_BLOCK = 10_000
 
 
-def upload_records(uploads: DataFrame, whole_upload_bytes: int = WHOLE_UPLOAD_BYTES) -> DataFrame:
+def upload_records(
+    uploads: DataFrame,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
     """The records of files held in a table's `content` column. Only large ones are shuffled."""
-    is_small = F.octet_length("content") <= whole_upload_bytes
-    starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(_RECORDS_PER_PART))
-    slices = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_PART))
-    parts = (
-        _records_of_content(uploads.where(~is_small))
-        .select("file_id", "file_name", "header", F.posexplode(slices).alias("part", "records"))
-        .repartition("file_id", "part")
-        .drop("part")
+    is_small = F.octet_length("content") <= min(whole_file_bytes, max_record_bytes)
+    content = csv_text.without_byte_order_mark(F.col("content"))
+    lines = (
+        uploads.where(~is_small)
+        .withColumn("file_bytes", F.octet_length("content"))
+        .select("*", F.posexplode(F.split(content, "\n")).alias("position", "line"))
+        .drop("content")
+        .withColumn("block", F.floor(F.col("position") / _UPLOAD_LINES_PER_BLOCK))
     )
-    return _records_of_content(uploads.where(is_small)).unionByName(parts)
+    return _records(uploads.where(is_small), lines.repartition(*BLOCK), max_record_bytes)
 
 
 def folder_records(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """The records of one file, or of all files in a folder; `file_id` is a hash of the path."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    is_small = F.col("_metadata.file_size") <= min(whole_file_bytes, max_record_bytes)
     identity = [
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
     ]
     small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    records = _records_of_content(small.select(*identity, F.col("value").alias("content")))
-
     large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if large.isEmpty():
-        return records
     lines = large.select(
         *identity,
+        F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("unpaired"),
     )
-    return records.unionByName(_records_of_lines(materialize(lines, "csv-lines")))
+    files = small.select(*identity, F.col("value").alias("content"))
+    return _records(files, lines, max_record_bytes)
+
+
+def _records(small_files: DataFrame, large_lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    records = _records_of_content(small_files)
+    if large_lines.isEmpty():
+        return records
+    lines = materialize(large_lines, "csv-lines")
+    return records.unionByName(_records_of_lines(lines, max_record_bytes))
 
 
 def _records_of_content(files: DataFrame) -> DataFrame:
-    lines = F.col("lines")
-    split = computed_once(files, "lines", split_records(F.col("content")))
+    lines, start = F.col("lines"), F.lit(0).cast("bigint")
+    split = computed_once(files, "lines", csv_text.split_records(F.col("content")))
     return _with_header(split.where(F.size(lines) > 0), F.get(lines, 0)).select(
-        "file_id", "file_name", "header", F.slice(lines, 2, F.size(lines)).alias("records")
+        "file_id",
+        "file_name",
+        "header",
+        F.slice(lines, 2, F.size(lines)).alias("records"),
+        start.alias("block"),
+        start.alias("position"),
     )
 
 
@@ -72,67 +91,24 @@ def _with_header(files: DataFrame, first_record: Column) -> DataFrame:
     def unless_repeated(name: Column, index: Column) -> Column:
         return F.when(F.array_position("names", name) == index + 1, name)
 
-    named = files.withColumn("names", F.transform(split_fields(first_record), unquote))
+    names = F.transform(csv_text.split_fields(first_record), csv_text.unquote)
+    named = files.withColumn("names", names)
     return named.withColumn("header", F.transform("names", unless_repeated)).drop("names")
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
+def _records_of_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """Give each record of files that were read line by line the header of its file."""
-    records = _joined_lines(lines)
-    firsts = records.groupBy("file_name").agg(F.min(F.struct("place", "record")).alias("first"))
+    place = F.struct("block", "position")
+    records = joined_lines(lines, max_record_bytes).withColumn("place", place)
+    firsts = records.groupBy("file_id").agg(F.min(F.struct("place", "record")).alias("first"))
     headers = _with_header(firsts, F.col("first.record")).select(
-        "file_name", "header", F.col("first.place").alias("header_place")
+        "file_id", "header", F.col("first.place").alias("header_place")
     )
     # Stored, the headers show their size, and Spark broadcasts them unless there are too many.
-    headers, heavy = materialize(headers, "csv-headers"), heavy_keys(lines, "file_name")
+    headers, heavy = materialize(headers, "csv-headers"), heavy_keys(lines, "file_id")
     is_header = F.col("place") == F.col("header_place")
     return (
-        spread_join(records, headers, ["file_name"], heavy=heavy, spread_by=["place"])
+        spread_join(records, headers, ["file_id"], heavy=heavy, spread_by=["place"])
         .withColumn("records", F.when(is_header, F.array()).otherwise(F.array("record")))
-        .select("file_id", "file_name", "header", "records")
-    )
-
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Put together the lines that a line break inside quotes has torn apart.
-
-    A line with an odd number of quotes opens such a record, and the next one like it closes it. A
-    running count of these lines therefore tells which lines belong together. It is taken within
-    each block of a file and continued from the totals of the blocks before. Blocks without torn
-    records, often all, pass through as they are.
-    """
-    blocks = materialize(_block_totals(lines), "csv-blocks")
-    lines = lines.join(blocks, ["file_name", "block"]).withColumn(
-        "place", F.struct("block", "position")
-    )
-
-    def is_open(seen: Column) -> Column:
-        # A quote that nothing closes is ordinary text; it mustn't swallow the rest of the file.
-        return (seen % 2 == 1) & (seen < F.col("in_file"))
-
-    in_block = Window.partitionBy("file_name", "block").orderBy("position")
-    seen = F.col("earlier") + F.sum("unpaired").over(in_block)
-    is_torn = is_open(seen) | is_open(seen - F.col("unpaired"))
-    has_torn = is_open(F.col("earlier")) | (F.col("in_block") > 0)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
-    mended = (
-        lines.where(has_torn)
-        .withColumn("torn", F.when(is_torn, F.ceil(seen / 2)))
-        .groupBy(F.when(F.isnull("torn"), F.col("place")), "torn", "file_id", "file_name")
-        .agg(F.min("place").alias("place"), text.alias("line"))
-    )
-    columns = ["file_id", "file_name", "place", "line"]
-    whole = lines.where(~has_torn).select(columns).union(mended.select(columns))
-    records = computed_once(whole, "record", F.regexp_replace("line", r"\r\z", ""))
-    return records.where(F.col("record") != "")
-
-
-def _block_totals(lines: DataFrame) -> DataFrame:
-    """The lines with an odd number of quotes `in_block`, in `earlier` blocks and `in_file`."""
-    in_file = Window.partitionBy("file_name")
-    return (
-        lines.groupBy("file_name", "block")
-        .agg(F.sum("unpaired").alias("in_block"))
-        .withColumn("earlier", F.sum("in_block").over(in_file.orderBy("block")) - F.col("in_block"))
-        .withColumn("in_file", F.sum("in_block").over(in_file))
+        .select("file_id", "file_name", "header", "records", "block", "position")
     )

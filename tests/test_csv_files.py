@@ -6,11 +6,19 @@ from collections import Counter
 from random import Random
 
 import pytest
-
-from curbrate.jobs.loading import load_csv_records
-from curbrate.operators.csv_records import bind_readings, column_types
+from pyspark.sql import functions as F
+
+from curbrate.jobs.loading import load_csv_records, price_csv_records
+from curbrate.operators.csv_records import (
+    bind_readings,
+    column_types,
+    judged_records,
+    misshapen_records,
+    readings_with_all_columns,
+)
 from curbrate.session import session_settings
 from curbrate.sources.csv_files import folder_records, upload_records
+from curbrate.workspace import materialize
 from tests.builders import frame, rows_of
 from tests.comparing import assert_same_rows
 
@@ -40,8 +48,14 @@ def files(tmp_path) -> Counter:
     return records
 
 
+def uploads_of(spark, folder):
+    paths = sorted(folder.iterdir())
+    rows = [(number, path.name, path.read_bytes().decode()) for number, path in enumerate(paths)]
+    return frame(spark, "reading_files", rows)
+
+
 def test_whole_files(spark, tmp_path, files):
-    readings = bind_readings(folder_records(spark, str(tmp_path)))
+    readings = bind_readings(judged_records(folder_records(spark, str(tmp_path))))
     assert Counter(rows_of(readings, *TEXT_COLUMNS.values())) == files
 
 
@@ -49,31 +63,86 @@ def test_whole_files(spark, tmp_path, files):
 def test_files_split_in_the_middle_of_quoted_fields(spark, tmp_path, files):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
         records = folder_records(spark, str(tmp_path), whole_file_bytes=0)
-    assert Counter(rows_of(bind_readings(records), *TEXT_COLUMNS.values())) == files
-    assert_same_rows(column_types(records), column_types(folder_records(spark, str(tmp_path))))
+    split = materialize(judged_records(records), "split-files")
+    whole = judged_records(folder_records(spark, str(tmp_path)))
+    assert Counter(rows_of(bind_readings(split), *TEXT_COLUMNS.values())) == files
+    assert_same_rows(column_types(split), column_types(whole))
+    assert_same_rows(readings_with_all_columns(split), readings_with_all_columns(whole))
 
 
 def test_large_uploads_are_dealt_out_in_parts(spark, tmp_path, files):
-    contents = enumerate(path.read_bytes().decode() for path in tmp_path.iterdir())
-    uploads = frame(spark, "reading_files", [(n, "upload.csv", text) for n, text in contents])
-    records = upload_records(uploads, whole_upload_bytes=0)
-    assert records.count() > upload_records(uploads).count()
-    assert Counter(rows_of(bind_readings(records), *TEXT_COLUMNS.values())) == files
-    assert_same_rows(column_types(records), column_types(upload_records(uploads)))
+    uploads = uploads_of(spark, tmp_path)
+    split, whole = upload_records(uploads, whole_file_bytes=0), upload_records(uploads)
+    assert split.count() > whole.count()
+    split, whole = judged_records(split), judged_records(whole)
+    assert Counter(rows_of(bind_readings(split), *TEXT_COLUMNS.values())) == files
+    assert_same_rows(column_types(split), column_types(whole))
 
 
 def test_a_very_long_field_is_read_whole(spark):
     label = 'say "full",\n' * 50_000
     content = 'VehicleType\n"' + label.replace('"', '""') + '"'
     records = upload_records(frame(spark, "reading_files", [(1, "long.csv", content)]))
-    assert rows_of(bind_readings(records), "vehicle_type") == [(label,)]
+    assert rows_of(bind_readings(judged_records(records)), "vehicle_type") == [(label,)]
+
+
+def test_however_broken_a_file_is_its_size_decides_nothing(spark, tmp_path):
+    random = Random(5)
+    pieces = ["a", "é", ",", '"', '"', ',"', '",', "\n", "\n", '"\n', "\r\n", "\r"]
+    for number in range(60):
+        text = "".join(random.choices(pieces, k=3000 if number < 2 else 60))
+        mark = "\N{BYTE ORDER MARK}" * (number % 3)
+        (tmp_path / f"{number:02}.csv").write_bytes(f"{mark}x,y\n{text}".encode())
+
+    def verdicts(records) -> list[tuple]:
+        name = F.substring_index("file_name", "/", -1)
+        judged = judged_records(records).dropna(subset="record")
+        in_order = judged.orderBy(name, "block", "position")
+        return in_order.select(name, "header", "record", "reason").collect()
+
+    whole = verdicts(folder_records(spark, str(tmp_path)))
+    assert {row.reason for row in whole} == {None, "quoting", "field_count"}
+    blocks = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, blocks):
+        in_blocks = folder_records(spark, str(tmp_path), whole_file_bytes=0)
+    assert verdicts(in_blocks) == whole
+    assert verdicts(upload_records(uploads_of(spark, tmp_path), whole_file_bytes=90)) == whole
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "broken.csv").write_text('Occupancy,VehicleType\n1,"car\n2,bike\n')
-    records = folder_records(spark, str(tmp_path / "broken.csv"), whole_file_bytes)
-    assert rows_of(bind_readings(records), "vehicle_type") == [('"car',), ("bike",)]
+def test_a_broken_record_is_set_aside_and_swallows_no_other(spark, tmp_path, whole_file_bytes):
+    content = 'Occupancy,VehicleType\n1,"car\n2,"bike"\n3,"a\nb"\n4,5" wheel\n5,cycle\r'
+    (tmp_path / "broken.csv").write_bytes(content.encode())
+    judged = judged_records(folder_records(spark, str(tmp_path / "broken.csv"), whole_file_bytes))
+    assert rows_of(bind_readings(judged), "vehicle_type") == [("a\nb",), ("bike",), ("cycle\r",)]
+    quarantined = rows_of(misshapen_records(judged), "record", "reason")
+    assert quarantined == [('1,"car', "quoting"), ('4,5" wheel', "quoting")]
+
+
+def test_two_stray_quotes_far_apart_dont_gather_all_between_them(spark):
+    content = 'VehicleType\n"\n' + "car\n" * 100 + '"\n'
+    uploads = frame(spark, "reading_files", [(1, "stray.csv", content)])
+    judged = judged_records(upload_records(uploads, max_record_bytes=200))
+    assert rows_of(bind_readings(judged), "vehicle_type") == [("car",)] * 100
+
+
+def test_the_priced_table_has_a_typed_column_per_header_and_a_rerun_replaces_it(spark, tmp_path):
+    for content in ("Earlier\n1\n", "Occupancy,Floor no.,floor no.,Unused\n3.0,2,top,\nshort\n"):
+        records = upload_records(frame(spark, "reading_files", [(7, "wide.csv", content)]))
+        quarantine = price_csv_records(records, str(tmp_path)).quarantine
+    table = spark.read.parquet(f"{tmp_path}/accepted")
+    (row,) = table.collect()
+    assert {
+        column.metadata["header"]: (column.dataType.simpleString(), row[column.name])
+        for column in table.schema
+        if column.name.startswith("csv_")
+    } == {
+        "Occupancy": ("double", 3.0),
+        "Floor no.": ("bigint", 2),
+        "floor no.": ("string", "top"),
+        "Unused": ("string", None),
+    }
+    assert rows_of(quarantine, "record") == [("short",)]
 
 
 def test_loading_quarantines_misshapen_records_and_a_rerun_adds_nothing(spark, tmp_path):
