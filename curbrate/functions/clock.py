@@ -53,6 +53,28 @@ def day_end(ts: Column) -> Column:
     return F.date_add(ts.cast("date"), 1).cast("timestamp_ntz")
 
 
+def is_cut_at_midnight(size: timedelta) -> bool:
+    """Whether windows of `size` leave a shorter one at the end of every day."""
+    return 0 < whole_seconds(size) < DAY and DAY % whole_seconds(size) > 0
+
+
+def window_end(ts: Column, size: timedelta) -> Column:
+    """The end of the tumbling window of `ts`.
+
+    Windows of up to a day start afresh at every midnight, which ends the day's last one. Longer
+    ones are counted from the start of 1970.
+    """
+    seconds, second = whole_seconds(size), epoch_seconds(ts)
+    if not seconds:
+        raise ValueError("a window must last at least a second")
+    if seconds == DAY:
+        return day_end(ts)
+    if not is_cut_at_midnight(size):
+        return from_epoch_seconds(second - F.pmod(second, F.lit(seconds)) + seconds)
+    start = second - F.pmod(second, F.lit(DAY)) % seconds
+    return F.least(from_epoch_seconds(start + seconds), day_end(ts))
+
+
 def day_key(ts: Column) -> Column:
     """The midnight that starts the day of `ts`, as text like `2024-03-04T00:00:00`."""
     return F.concat(ts.cast("date").cast("string"), F.lit("T00:00:00"))

@@ -12,7 +12,6 @@ PERIODS = {"morning": (0, 9), "midday": (10, 13), "afternoon": (14, 17), "evenin
 
 # Profiles and centres are compared at this precision, below which summation order shows.
 _DECIMALS = 12
-_MAX_PASSES = 200
 
 Centres = Sequence[Sequence[float]]
 
@@ -39,7 +38,7 @@ def lot_segments(profiles: DataFrame, segments: int = 4, tolerance: float = 0.00
     profiles = materialize(profiles.withColumn("point", point), "lot-profiles")
     # `earlier` holds the centres of the pass before, if `centres` are just their segments' means.
     earlier, centres = None, [[0.0] * len(PERIODS)]
-    for _ in range(_MAX_PASSES):
+    while True:
         groups = _assign(profiles, centres, earlier or centres)
         lots, moved = sum(g.lots for g in groups), sum(g.moved for g in groups)
         if not groups or (earlier and moved <= tolerance * lots):
@@ -50,7 +49,6 @@ def lot_segments(profiles: DataFrame, segments: int = 4, tolerance: float = 0.00
             earlier, centres = None, [*means, max(mixed, key=lambda g: g.scatter).farthest]
         else:
             earlier, centres = centres if len(means) == len(centres) else None, means
-    raise RuntimeError(f"the segments didn't settle in {_MAX_PASSES} passes")
 
 
 def _distances(centres: Centres) -> Column:

@@ -19,21 +19,23 @@ def calibrate_step_size(
         s * (load[1] + ... + load[k]) + room * (n - k) >= n * (target - start)    for every k,
 
     and the least such s is a maximum over k. No search is needed.
+
+    A target up to the start price takes no step at all. One out of reach gets the largest step.
     """
-    if not rule.start_price < target <= rule.ceiling_price:
-        raise ValueError(f"target must be above the start price and within the ceiling: {target}")
     room, rise = rule.ceiling_price - rule.start_price, target - rule.start_price
     shortfall = F.col("n") * rise - (F.col("n") - F.col("k")) * room
     largest = F.lit(float(rule.step_size))
     needed = F.when(shortfall > 0, F.coalesce(F.try_divide(shortfall, "area"), largest))
+    step = largest if rise > room else F.least(F.zeroifnull(F.max(needed)), largest)
+    reached = F.lit(float(max(target, rule.start_price)))
     best_mean = F.avg(F.least(F.col("load") * largest, F.lit(room))) + rule.start_price
     return (
         _with_running_sums(readings)
         .groupBy("lot_id")
         .agg(
             F.count("*").alias("readings"),
-            F.least(F.max(needed), largest).alias("step_size"),
-            F.least(best_mean, F.lit(float(target))).alias("mean_price"),
+            step.alias("step_size"),
+            F.least(best_mean, reached).alias("mean_price"),
         )
     )
 

@@ -4,8 +4,8 @@ The figures combine in any order, so Spark aggregates them before the shuffle, a
 holds most of the readings costs no more than any other.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, fields
+from collections.abc import Sequence
+from dataclasses import fields
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +16,14 @@ from curbrate.functions.parsing import VEHICLE_WEIGHTS
 from curbrate.functions.pricing import Figures, PriceFormula
 from curbrate.operators.features import complete_lot_readings, complete_readings
 from curbrate.rules import DemandRule
+from curbrate.session import shuffle_partitions
 
 ONE_DAY = timedelta(days=1)
 
 # How close to a bound a price must be to count as resting on it.
 _AT_BOUND = 1e-9
+# Blocks fall on partitions at random, so it takes several each to load them evenly.
+_BLOCKS_PER_PARTITION = 8
 
 
 def window_figures(
@@ -28,9 +31,9 @@ def window_figures(
 ) -> DataFrame:
     """The figures of complete readings per key and tumbling window, labelled with its end `t`.
 
-    A window includes its start but not its end. Sizes that divide a day are aligned to midnight.
+    A window includes its start but not its end; see `clock.window_end`.
     """
-    end = F.window("ts", clock.interval(size))["end"]
+    end = clock.window_end(F.col("ts"), size)
     return readings.groupBy(*keys, end.alias("t")).agg(*Figures.of_reading().pooled().named())
 
 
@@ -139,24 +142,23 @@ def trailing_figures(features: DataFrame) -> DataFrame:
     return parts.where(is_today).select("lot_id", "ts", *figures.named())
 
 
-def demand_scenarios(figures: DataFrame, rules: Mapping[int, DemandRule]) -> DataFrame:
-    """Per `setting_id` and lot, the range of its daily prices and how often a bound held them."""
-    if not rules:
-        return demand_scenarios(figures.limit(0), {0: DemandRule()})
-    settings = [
-        F.struct(
-            F.lit(setting_id).cast("bigint").alias("setting_id"),
-            *(F.lit(float(value)).alias(name) for name, value in asdict(rule).items()),
-        )
-        for setting_id, rule in rules.items()
-    ]
-    rule = DemandRule(**{field.name: F.col(field.name) for field in fields(DemandRule)})
+def demand_scenarios(figures: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per `setting_id` and lot, the range of its daily prices and how often a bound held them.
+
+    `settings` has columns named after fields of `DemandRule`. The lots are dealt into blocks, and
+    each block gets a copy of the settings, so that these can be any number.
+    """
+    blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(figures.sparkSession)
+    names = [field.name for field in fields(DemandRule) if field.name in settings.columns]
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    rule = DemandRule(**{name: F.col(name) for name in names})
     price = F.col("price")
     to_bound = F.least(F.abs(price - rule.floor_price), F.abs(price - rule.ceiling_price))
     return (
-        figures.select("*", F.inline(F.array(*settings)))
+        figures.withColumn("block", F.pmod(F.hash("lot_id"), F.lit(blocks)))
+        .join(settings.select("setting_id", *names, every_block).hint("merge"), "block")
         .withColumn("price", pricing.demand_price(Figures.columns(), rule))
-        .groupBy("setting_id", "lot_id")
+        .groupBy("block", "setting_id", "lot_id")
         .agg(
             F.count("*").alias("priced_days"),
             F.avg(price).alias("mean_price"),
@@ -164,4 +166,5 @@ def demand_scenarios(figures: DataFrame, rules: Mapping[int, DemandRule]) -> Dat
             F.max(price).alias("max_price"),
             F.count_if(to_bound <= _AT_BOUND).alias("bound_days"),
         )
+        .drop("block")
     )

@@ -6,9 +6,9 @@ the price at which the blocks before it end.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -51,7 +51,7 @@ def running_prices(
         rule: One rule, or several that share the sort, each under the name of its price column.
         tie_breakers: The columns that order the readings of one lot and time.
         resume_after: The `last_priced` reading of the lots that have a history. They continue from
-            it, and their readings that don't come after it are left out.
+            it, and their readings that don't come after it, if it has a time, are left out.
         heavy_lots: The result of `heavy_keys`, if the caller has a cheaper way to it.
     """
     rules = rule if isinstance(rule, Mapping) else {"price": rule}
@@ -73,16 +73,29 @@ def running_prices(
     return prices.unionByName(_price_in_blocks(blocks, rules))
 
 
-def last_priced(prices: DataFrame, *extras: Column) -> DataFrame:
-    """Each lot's last row of `running_prices`, with any further aggregates of its rows."""
+def last_priced(prices: DataFrame, *extras: Column, keys: Sequence[str] = ("lot_id",)) -> DataFrame:
+    """The last row of `running_prices` per lot or finer `keys`, with any further aggregates."""
     last = [F.max_by(name, "seq").alias(name) for name in ("ts", "obs_id", "seq", "price")]
-    return prices.groupBy("lot_id").agg(*last, *extras)
+    return prices.groupBy(*keys).agg(*last, *extras)
 
 
-def running_price_scenarios(readings: DataFrame, rules: Mapping[int, LinearRule]) -> DataFrame:
-    """Per `setting_id` and lot: the mean and final price, and when and how often it tops out."""
-    if not rules:
-        return running_price_scenarios(readings.limit(0), {0: LinearRule()})
+def running_price_scenarios(
+    readings: DataFrame, chunks: Iterable[Mapping[int, LinearRule]]
+) -> DataFrame:
+    """Per `setting_id` and lot: the mean and final price, and when and how often it tops out.
+
+    The rules of a chunk share one pass over the readings.
+    """
+    heavy = heavy_keys(readings, "lot_id")
+    results = [_scenarios(readings, rules, heavy) for rules in chunks]
+    if not results:
+        return _scenarios(readings.limit(0), {0: LinearRule()}, {})
+    if len(results) > 1:
+        results = [materialize(result, "scenarios") for result in results]
+    return reduce(DataFrame.union, results)
+
+
+def _scenarios(readings: DataFrame, rules: Mapping[int, LinearRule], heavy: HeavyKeys) -> DataFrame:
     columns = {setting_id: f"price_{index}" for index, setting_id in enumerate(rules)}
     summaries = []
     for setting_id, rule in rules.items():
@@ -99,8 +112,9 @@ def running_price_scenarios(readings: DataFrame, rules: Mapping[int, LinearRule]
                 F.min(F.when(at_ceiling, F.col("seq"))).alias("first_ceiling_seq"),
             )
         )
+    named_rules = {columns[setting_id]: rule for setting_id, rule in rules.items()}
     return (
-        running_prices(readings, {columns[key]: rule for key, rule in rules.items()})
+        running_prices(readings, named_rules, heavy_lots=heavy)
         .groupBy("lot_id")
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))

@@ -9,8 +9,7 @@ from curbrate.functions.pricing import Figures, PriceFormula, swing_price
 from curbrate.jobs.daily_price_table import DailyPriceTable
 from curbrate.operators import demand
 from curbrate.plans import inputs
-from curbrate.rules import DemandRule
-from curbrate.sources.settings import read_rules
+from curbrate.sources.settings import finite_settings
 from curbrate.sources.tables import read_table
 from curbrate.workspace import work_folder
 
@@ -68,8 +67,8 @@ def demand_price_custom(
 
 def demand_price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parameter set and lot, the daily prices that it would have given."""
-    rules = read_rules(read_table(spark, data_dir, "price_settings"), DemandRule)
-    return demand.demand_scenarios(inputs.daily_prices(spark, data_dir), rules)
+    settings = finite_settings(read_table(spark, data_dir, "price_settings"))
+    return demand.demand_scenarios(inputs.daily_prices(spark, data_dir), settings)
 
 
 def demand_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from curbrate.models.step_size import calibrate_step_size
 from curbrate.operators import running_price
 from curbrate.plans import inputs
 from curbrate.rules import LinearRule
-from curbrate.sources.settings import read_rules
+from curbrate.sources.settings import linear_rule_chunks
 from curbrate.sources.tables import read_table
 from curbrate.workspace import work_folder
 
@@ -34,8 +34,8 @@ def linear_price_signed(spark: SparkSession, data_dir: str, target_ratio: float
 
 def linear_price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parameter set and lot, how soon and how often the running price hits the ceiling."""
-    rules = read_rules(read_table(spark, data_dir, "price_settings"), LinearRule)
-    return running_price.running_price_scenarios(_steps(spark, data_dir), rules)
+    chunks = linear_rule_chunks(read_table(spark, data_dir, "price_settings"))
+    return running_price.running_price_scenarios(_steps(spark, data_dir), chunks)
 
 
 def linear_price_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,25 @@
 """Parameter sets kept in a table, for comparing tariffs."""
 
-import math
+from collections.abc import Iterator
 from dataclasses import fields
-from typing import TypeVar
+from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbrate.rules import DemandRule, LinearRule
+from curbrate.functions.pricing import is_finite
+from curbrate.rules import LinearRule
 
-Rule = TypeVar("Rule", LinearRule, DemandRule)
 
-# The parameters of every set become part of the query plan.
-MAX_SETTINGS = 500
+def finite_settings(settings: DataFrame) -> DataFrame:
+    """The parameter sets whose numbers are all finite."""
+    numbers = F.array(*(name for name, kind in settings.dtypes if kind == "double"))
+    return settings.where(F.forall(numbers, is_finite))
 
 
-def read_rules(settings: DataFrame, kind: type[Rule]) -> dict[int, Rule]:
-    """A rule of the given kind for every `setting_id` whose numbers are all finite."""
-    rows = [row.asDict() for row in settings.take(MAX_SETTINGS + 1)]
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} parameter sets: compare them in several runs")
-    names = [field.name for field in fields(kind) if field.name in settings.columns]
-    return {
-        row["setting_id"]: kind(**{name: row[name] for name in names})
-        for row in rows
-        if all(math.isfinite(value) for value in row.values() if isinstance(value, float))
-    }
+def linear_rule_chunks(settings: DataFrame, size: int = 64) -> Iterator[dict[int, LinearRule]]:
+    """The rule of each of the `finite_settings` by `setting_id`, in chunks of up to `size`."""
+    names = [field.name for field in fields(LinearRule) if field.name in settings.columns]
+    rows = finite_settings(settings).toLocalIterator()
+    while chunk := list(islice(rows, size)):
+        yield {row.setting_id: LinearRule(**{name: row[name] for name in names}) for row in chunk}

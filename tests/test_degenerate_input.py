@@ -1,13 +1,10 @@
 """Empty tables and parameters that make no sense."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from curbrate.models.step_size import calibrate_step_size
 from curbrate.operators.price_history import smoothed_prices
 from curbrate.plans.catalog import QUERIES
-from curbrate.rules import CompetitionRule, LinearRule
-from curbrate.sources.settings import MAX_SETTINGS, read_rules
+from curbrate.rules import CompetitionRule
 from tests.builders import rows_of, write_tables
 
 
@@ -20,6 +17,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "name",
     [
+        "csv_priced_table",
         "time_index",
         "linear_price_scenarios",
         "linear_price_incremental",
@@ -44,12 +42,7 @@ def test_reports_with_fixed_rows_keep_them_on_empty_tables(spark, empty_dir):
 
 
 def test_senseless_parameters_are_refused(spark):
-    rows = spark.range(MAX_SETTINGS + 1).select(F.col("id").alias("setting_id"))
-    with pytest.raises(ValueError, match="several runs"):
-        read_rules(rows, LinearRule)
-    with pytest.raises(ValueError, match="target"):
-        calibrate_step_size(rows, target=5)
     with pytest.raises(ValueError, match="limit"):
-        smoothed_prices(rows, limit=-0.1)
+        smoothed_prices(spark.range(1), limit=-0.1)
     with pytest.raises(ValueError, match="pull"):
         CompetitionRule(pull=1)

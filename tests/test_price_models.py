@@ -16,9 +16,10 @@ from curbrate.operators.demand import lot_prices, pooled_prices, trailing_figure
 from curbrate.operators.folds import bounded_walk
 from curbrate.operators.price_history import smoothed_prices
 from curbrate.operators.running_price import STEP_COLUMNS, running_prices
+from curbrate.plans.catalog import QUERIES
 from curbrate.rules import DemandRule, LinearRule
 from curbrate.session import session_settings
-from tests.builders import features_of, frame, march, reading, rows_of
+from tests.builders import features_of, frame, march, reading, rows_of, write_tables
 
 STEPS = "lot_id string, ts timestamp_ntz, obs_id bigint, ratio double"
 
@@ -165,3 +166,13 @@ def test_lots_stay_whole_when_a_join_before_them_turns_into_a_broadcast(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows_of(running_prices(joined), "seq", "price")[-4:] == [(20, 30)] * 4
         assert rows_of(smoothed_prices(daily), "price")[-1] == pytest.approx((10 * 1.02**20,))
+
+
+def test_scenarios_cover_any_number_of_settings(spark, tmp_path):
+    numbers = range(501)
+    tariffs = [(n, "made up", n, 10, 5, 1000, 1, 0.5, -0.3, 2, 0.1, n) for n in numbers]
+    folder = write_tables(tmp_path, lot_readings=[reading("A", march(1))], price_settings=tariffs)
+    linear = rows_of(QUERIES["linear_price_scenarios"](spark, folder), "setting_id", "final_price")
+    assert linear == [(n, 10 + n / 2) for n in numbers]
+    demand = rows_of(QUERIES["demand_price_scenarios"](spark, folder), "setting_id", "mean_price")
+    assert demand == [(n, pytest.approx(n * 1.012)) for n in numbers]
