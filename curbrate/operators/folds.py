@@ -1,6 +1,6 @@
-"""The two recurrences that no window function can express, as `mapInArrow` steps.
+"""The running price's recurrence, which no window function can express, as a `mapInArrow` step.
 
-Spark does the partitioning and sorting. A step sees one Arrow batch at a time and remembers only
+Spark does the partitioning and sorting. The step sees one Arrow batch at a time and remembers only
 the last row of the batch before, so its memory doesn't depend on the size of a lot.
 """
 
@@ -68,22 +68,6 @@ def walk_prices(
         yield _replaced(batch, columns)
 
 
-def limit_moves(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
-    """Move `price` toward `target_price` by at most the share `limit` per row of a lot.
-
-    On input, `price` holds the value from before the lot's first row.
-    """
-    price = np.nan
-    for batch, opens_lot in _with_lot_starts(batches):
-        prices = _array(batch, "price").tolist()
-        targets = _array(batch, "target_price").tolist()
-        for row, opens in enumerate(opens_lot.tolist()):
-            previous = prices[row] if opens else price
-            price = min(max(targets[row], previous * (1 - limit)), previous * (1 + limit))
-            prices[row] = price
-        yield _replaced(batch, {"price": prices})
-
-
 def _with_lot_starts(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -5,16 +5,13 @@ a lot is bounded by the calendar.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbrate.functions import clock, pricing
 from curbrate.functions.pricing import Figures
 from curbrate.operators.features import has_measures, timed_lot_readings
-from curbrate.operators.folds import limit_moves
-from curbrate.operators.ordering import sorted_within_lots
 from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.rules import DemandRule
 
@@ -37,9 +34,21 @@ def smoothed_prices(
     """Let each lot's price follow its daily `target_price` by at most the share `limit` a step."""
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    targets = prices.select("lot_id", "t", F.col("price").alias("target_price"))
-    rows = sorted_within_lots(targets, [F.asc("t")]).withColumn("price", F.lit(float(start_price)))
-    return rows.mapInArrow(partial(limit_moves, limit=limit), rows.schema)
+
+    def follow(path: Column, target: Column) -> Column:
+        previous = F.element_at(path, -1)
+        moved = F.least(F.greatest(target, previous * (1 - limit)), previous * (1 + limit))
+        return F.concat(path, F.array(moved))
+
+    path = F.aggregate("days.target_price", F.array(F.lit(float(start_price))), follow)
+    day = F.struct("t", F.col("price").alias("target_price"))
+    return (
+        prices.groupBy("lot_id")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .withColumn("price", F.slice(path, 2, F.size("days")))
+        .select("lot_id", F.inline(F.arrays_zip("days", "price")))
+        .select("lot_id", "days.*", "price")
+    )
 
 
 def with_price_in_force(

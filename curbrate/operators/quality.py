@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbrate.functions import clock
 from curbrate.operators.features import complete_lot_readings
+from curbrate.operators.medians import with_median
 from curbrate.operators.projection import computed_once
 
 
@@ -82,21 +83,24 @@ def occupancy_anomalies(
 ) -> DataFrame:
     """The clean readings that lie more than `min_score` median deviations from their slot's median.
 
-    A slot is a lot's hour of the day, apart for weekends. That cuts every lot into 48 groups, each
-    gaining at most 3,600 readings a day.
+    A slot is a lot's hour of the day, apart for weekends. Its occupancies are counted and judged
+    once each, and the readings then look up the few that are anomalous.
     """
-    slot = Window.partitionBy("hour", "weekend", "lot_id")
+    slot = ["lot_id", "hour", "weekend"]
+    slotted = readings.withColumns({"hour": F.hour("ts"), "weekend": clock.is_weekend(F.col("ts"))})
     deviation = F.abs(F.col("occupancy") - F.col("median_occupancy"))
-    return (
-        readings.withColumns({"hour": F.hour("ts"), "weekend": clock.is_weekend(F.col("ts"))})
-        .withColumns(
-            {"size": F.count("*").over(slot), "median_occupancy": F.median("occupancy").over(slot)}
-        )
+    anomalous = (
+        slotted.groupBy(*slot, "occupancy")
+        .count()
+        .withColumn("size", F.sum("count").over(Window.partitionBy(*slot)))
         .where(F.col("size") >= min_readings)
-        .withColumn("median_deviation", F.median(deviation).over(slot))
+        .transform(with_median, slot, F.col("occupancy"), "median_occupancy")
+        .transform(with_median, slot, deviation, "median_deviation")
         .withColumn("score", deviation / F.greatest("median_deviation", F.lit(1.0)))
         .where(F.col("score") > min_score)
-        .select("lot_id", "ts", "occupancy", "median_occupancy", "median_deviation", "score")
+    )
+    return slotted.join(anomalous, [*slot, "occupancy"]).select(
+        "lot_id", "ts", "occupancy", "median_occupancy", "median_deviation", "score"
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbrate.functions.clock import is_weekend
 from curbrate.operators.cleaning import clean_readings
 from curbrate.operators.features import timed_lot_readings
+from curbrate.operators.medians import with_median
 from curbrate.operators.skew import heavy_keys, spread_join
 
 # An estimated quantile is off by at most 1/1000 of the ranks.
@@ -33,13 +34,28 @@ def lot_towns(lots: DataFrame) -> DataFrame:
 
 def weekly_profile(readings: DataFrame) -> DataFrame:
     """Each lot's usual demand by weekday (Monday is 1) and hour, from clean readings."""
-    slot = [(F.weekday("ts") + 1).alias("day_of_week"), F.hour("ts").alias("hour_of_day")]
-    return readings.groupBy("lot_id", *slot).agg(
-        F.count("*").alias("readings"),
-        F.avg("utilization").alias("mean_utilization"),
-        F.median("utilization").alias("median_utilization"),
-        F.avg("queue_length").alias("mean_queue"),
-        F.avg("traffic").alias("mean_traffic"),
+    times = {"day_of_week": F.weekday("ts") + 1, "hour_of_day": F.hour("ts")}
+    means = {
+        "mean_utilization": "utilization",
+        "mean_queue": "queue_length",
+        "mean_traffic": "traffic",
+    }
+    slot = ["lot_id", *times]
+    parts = [
+        F.struct(F.sum(F.col(value).cast("double")).alias("sum"), F.count(value).alias("count"))
+        for value in means.values()
+    ]
+    mean_utilization, *other_means = (
+        F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.count")).alias(name) for name in means
+    )
+    median = F.max("median").alias("median_utilization")
+    return (
+        readings.withColumns(times)
+        .groupBy(*slot, "utilization")
+        .agg(F.count("*").alias("count"), *(part.alias(name) for name, part in zip(means, parts)))
+        .transform(with_median, slot, F.col("utilization"), "median")
+        .groupBy(*slot)
+        .agg(F.sum("count").alias("readings"), mean_utilization, median, *other_means)
     )
 
 

@@ -39,7 +39,9 @@ def plan_of(spark, sample_dir, capsys):
         ("demand_price_by_lot", 1),
         ("demand_price_by_vehicle", 1),
         ("demand_price_trailing", 2),
-        ("demand_price_scenarios", 2),
+        ("demand_price_scenarios", 3),
+        ("smoothed_price", 2),
+        ("weekly_profile", 3),
         ("linear_price", 1),
         ("linear_price_scenarios", 2),
         ("occupancy_grid", 2),
@@ -67,6 +69,11 @@ def test_large_groups_are_cut_down_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["smoothed_price", "weekly_profile", "occupancy_anomalies"])
+def test_no_group_is_held_in_python_or_for_a_percentile(plan_of, name):
+    assert not re.search(r"Arrow|Pandas|Python|percentile|median\(", plan_of(name))
+
+
 def largest_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
