@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbrate.functions import geo
 from curbrate.operators.neighbours import located_lots, with_cubes_around, with_own_cube
+from curbrate.operators.ordering import range_sorted
 from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.workspace import materialize
 
@@ -52,6 +53,7 @@ def _searches(sites: DataFrame, count: int) -> DataFrame:
     """Per site, a `reach` that holds `count` other sites, if so many exist, and a cube `side`.
 
     Any `count` sites prove such a distance, and those next in Z-order usually prove a short one.
+    The curve is cut by the number of sites, so that no stretch of it is too short for that.
     """
     along_curve = Window.partitionBy("stretch").orderBy("z_order", "site")
     offsets = [offset for offset in range(-count, count + 1) if offset]
@@ -63,7 +65,7 @@ def _searches(sites: DataFrame, count: int) -> DataFrame:
     distances = F.sort_array(F.transform("adjacent", distance))
     side = F.coalesce(*(F.when(F.col("reach") * 2 <= side, side) for side in _CUBE_SIDES_M))
     return (
-        sites.repartitionByRange("z_order", "site")
+        range_sorted(sites, [F.col("z_order"), F.col("site")])
         .withColumn("stretch", F.spark_partition_id())
         .withColumn("adjacent", adjacent)
         .withColumn("reach", distances[count - 1] + _TIE_MARGIN_M)

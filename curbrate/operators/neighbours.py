@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.functions import geo
-from curbrate.operators.skew import HeavyKeys, heavy_keys, spread_join
+from curbrate.operators.skew import HeavyKeys, heavy_keys, is_among, spread_join
 from curbrate.rules import CompetitionRule
 from curbrate.workspace import materialize
 
+_CELLS_PER_RADIUS = 8
+
 
 def located_lots(lots: DataFrame) -> DataFrame:
     """The lots with valid coordinates, their `point`, and their `site`: a key of the position."""
@@ -33,21 +35,32 @@ class Neighbourhoods:
     """Neighbours by site instead of by lot, for results that don't need the pairs themselves.
 
     Registers put many lots on one position, such as a town's centre when the address is unknown.
-    Summarizing each site first keeps the work linear in the lots that share it.
+    Summarizing each site first keeps the work linear in the lots that share it. In a dense centre,
+    different positions that have exactly the same neighbours form one site too.
     """
 
     lot_sites: DataFrame
     site_pairs: DataFrame
     heavy_sites: HeavyKeys
+    well_linked_sites: HeavyKeys
 
     @classmethod
     def of(cls, lots: DataFrame, radius_m: float = CompetitionRule.radius_m) -> "Neighbourhoods":
         """Find the pairs of `site` and `other_site` once. Every site is paired with itself too."""
         located = located_lots(lots)
         sites = located.select("site", "point").distinct()
-        pairs = close_pairs(sites, "site", "other_site", radius_m).drop("distance_m")
         lot_sites = located.select("lot_id", "site")
-        return cls(lot_sites, materialize(pairs, "site-pairs"), heavy_keys(lot_sites, "site"))
+        heavy = heavy_keys(lot_sites, "site")
+        if crowded := _crowded_cubes(sites, radius_m):
+            twins = materialize(_with_twin_sites(sites, crowded, radius_m), "twin-sites")
+            renamed = spread_join(lot_sites, twins, ["site"], heavy=heavy, spread_by=["lot_id"])
+            lot_sites = materialize(renamed.select("lot_id", F.col("twin").alias("site")), "sites")
+            sites = twins.groupBy(F.col("twin").alias("site")).agg(F.min("point").alias("point"))
+            heavy, crowded = heavy_keys(lot_sites, "site"), _crowded_cubes(sites, radius_m)
+        pairs = close_pairs(sites, "site", "other_site", radius_m, crowded).drop("distance_m")
+        pairs = materialize(pairs, "site-pairs")
+        well_linked = heavy_keys(pairs, "other_site", pairwise=True) if crowded else {}
+        return cls(lot_sites, pairs, heavy, well_linked)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each lot's `site`. A lot without a position gets a site of its own, near nothing."""
@@ -58,7 +71,8 @@ class Neighbourhoods:
 
     def share(self, per_site: DataFrame) -> DataFrame:
         """Repeat each site's rows for every `site` near it; `other_site` is where they are from."""
-        return per_site.withColumnRenamed("site", "other_site").join(self.site_pairs, "other_site")
+        rows, heavy = per_site.withColumnRenamed("site", "other_site"), self.well_linked_sites
+        return spread_join(self.site_pairs, rows, ["other_site"], heavy=heavy, spread_by=["site"])
 
     def attach(self, rows: DataFrame, per_site: DataFrame, *keys: str) -> DataFrame:
         """Left join located `rows` with a table that has one row per site and `keys`."""
@@ -82,15 +96,61 @@ def with_cubes_around(rows: DataFrame, side: Column, reach: Column) -> DataFrame
     return rows.withColumn("cube", F.xxhash64(side, *geo.AXES)).drop(*geo.AXES)
 
 
-def close_pairs(points: DataFrame, key: str, other_key: str, radius_m: float) -> DataFrame:
+def close_pairs(
+    points: DataFrame, key: str, other_key: str, radius_m: float, crowded: HeavyKeys | None = None
+) -> DataFrame:
     """The ordered pairs of `points` within `radius_m`, each with itself too, and `distance_m`."""
     side = F.lit(2.0 * radius_m)
     searches = with_cubes_around(points.select(key, "point"), side, F.lit(radius_m))
     targets = with_own_cube(points.select(F.col(key).alias(other_key), "point"), side)
-    crowded = heavy_keys(targets, "cube", pairwise=True)
+    crowded = _crowded_cubes(points, radius_m) if crowded is None else crowded
     distance = geo.great_circle_m(F.col("point"), F.col("other_point"))
     return (
         spread_join(searches, targets, ["cube"], heavy=crowded, spread_by=[key])
         .select(key, other_key, distance.alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )
+
+
+def _crowded_cubes(points: DataFrame, radius_m: float) -> HeavyKeys:
+    return heavy_keys(with_own_cube(points, F.lit(2.0 * radius_m)), "cube", pairwise=True)
+
+
+def _with_twin_sites(sites: DataFrame, crowded: HeavyKeys, radius_m: float) -> DataFrame:
+    """Add `twin`, a name shared by the sites in `crowded` cubes that have the same neighbours.
+
+    The name holds the XOR of the neighbours' hashes. A small cell that lies wholly within the
+    radius gives its share of that at once; only cells on the boundary are opened site by site.
+    """
+    side, cell_side = F.lit(2.0 * radius_m), radius_m / _CELLS_PER_RADIUS
+    cell = F.concat_ws(",", *(F.floor(F.col("point")[axis] / cell_side) for axis in geo.AXES))
+    sites = sites.withColumns({"cell": cell, "mark": F.xxhash64("site")})
+    sites = with_own_cube(sites, side).withColumnRenamed("other_point", "point")
+    dense = sites.where(is_among("cube", crowded)).select("site", "point")
+
+    extents = (F.max(F.col("point")[axis]) - F.min(F.col("point")[axis]) for axis in geo.AXES)
+    # No site of a cell is further from any other than this, with a little room for rounding.
+    width = F.sqrt(sum(extent**2 for extent in extents)) * 1.001
+    cells = sites.groupBy("cell").agg(
+        F.min("point").alias("point"), width.alias("width"), F.bit_xor("mark").alias("mark")
+    )
+    searches = with_cubes_around(dense, side, F.lit(radius_m + 2 * cell_side))
+    distance = geo.great_circle_m(F.col("point"), F.col("other_point"))
+    near = spread_join(
+        searches, with_own_cube(cells, side), ["cube"], heavy=crowded, spread_by=["site"]
+    ).where(distance - F.col("width") <= radius_m)
+
+    is_inside = distance + F.col("width") <= radius_m
+    members = sites.select("cell", "mark", F.col("point").alias("other_point"))
+    opened = spread_join(
+        near.where(~is_inside).select("site", "point", "cell"),
+        members,
+        ["cell"],
+        heavy=heavy_keys(members, "cell", pairwise=True),
+        spread_by=["site"],
+    )
+    marks = near.where(is_inside).select("site", "mark")
+    marks = marks.union(opened.where(distance <= radius_m).select("site", "mark"))
+    names = marks.groupBy("site").agg(F.bit_xor("mark").alias("neighbours"))
+    twin = F.coalesce(F.concat("cell", F.lit(" near "), "neighbours"), "site")
+    return sites.join(names, "site", "left").select("site", "point", twin.alias("twin"))

@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbrate.functions.geo import EARTH_RADIUS_M
+from curbrate.operators import nearest as nearest_search
+from curbrate.operators.competition import with_neighbour_mean
 from curbrate.operators.markets import competition_markets
 from curbrate.operators.nearest import nearest_lots
+from curbrate.operators.neighbours import Neighbourhoods, located_lots
+from curbrate.session import session_settings
 from tests.builders import frame, rows_of
 
 DEGREES_PER_METRE = math.degrees(1 / EARTH_RADIUS_M)
@@ -46,3 +50,30 @@ def test_nearest_lots_in_a_dense_centre_and_from_far_outside(spark):
     found = rows_of(nearest.where(F.col("lot_id") < "00100"), "lot_id", "place", "distance_m")
     exact = [np.sort(np.linalg.norm(points - point, axis=1))[1:4] for point in points[:100]]
     assert [distance for *_, distance in found] == pytest.approx(np.ravel(exact), abs=0.002)
+
+
+def test_reaches_stay_short_with_more_partitions_than_the_sites_can_fill(spark):
+    points = np.random.default_rng(3).uniform(0, 2000, (200, 2))
+    sites = located_lots(lots_at(spark, {str(index): place for index, place in enumerate(points)}))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "100"}
+    with session_settings(spark, settings):
+        assert nearest_search._searches(sites, 3).agg(F.max("reach")).first()[0] < 3000
+
+
+def test_a_dense_centre_gets_exact_neighbours_without_its_pairs(spark):
+    random = np.random.default_rng(4)
+    outskirts = [(0, 500), (490, 30), (-350, -380), (0, 900), (0, 5000)]
+    points = np.r_[outskirts, random.uniform(-35, 35, (20_000, 2))]
+    values = random.uniform(5, 20, len(points))
+    names = [f"{index:05}" for index in range(len(points))]
+    neighbourhoods = Neighbourhoods.of(lots_at(spark, dict(zip(names, points))))
+    assert neighbourhoods.site_pairs.count() < 1000
+
+    rows = frame(spark, "lot_id string, value double", list(zip(names, values)))
+    found = rows_of(with_neighbour_mean(rows, "value", neighbourhoods).where("lot_id < '00300'"))
+    assert len(found) == 300
+    for index, (*_, competitors, mean) in enumerate(found):
+        is_near = np.linalg.norm(points - points[index], axis=1) <= 500
+        is_near[index] = False
+        assert competitors == is_near.sum()
+        assert mean == (pytest.approx(values[is_near].mean()) if competitors else None)
