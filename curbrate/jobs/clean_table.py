@@ -6,51 +6,58 @@ from pyspark.sql import functions as F
 from curbrate.operators.cleaning import VERSION_ORDER, plausible_readings, utilization
 from curbrate.operators.features import MEASURES, reading_features
 from curbrate.sources.batch_tables import KeyedTable
-from curbrate.workspace import materialize
+from curbrate.sources.deliveries import Backlog
+from curbrate.workspace import materialize, short_lived_work
 
-_KEY = ("ts", "lot_id")
+_KEY = ["ts", "lot_id", "reading_date"]
+_VERSION = [*VERSION_ORDER, *MEASURES]
 _SCHEMA = """
     lot_id string, ts timestamp_ntz, received_at timestamp_ntz, obs_id bigint, occupancy bigint,
     capacity bigint, queue_length bigint, traffic bigint, is_special_day bigint,
-    vehicle_weight double, versions bigint, reading_date date"""
+    vehicle_weight double, versions bigint, superseded_id bigint, reading_date date"""
 
 
 class CleanReadingTable:
-    """The plausible reading received last for each lot and time, and how many `versions` came."""
+    """The plausible reading received last for each lot and time, and how many `versions` came.
+
+    The versions that lost stay stored, each under its `superseded_id`. So none is counted twice,
+    however often it is merged and in whichever deliveries it comes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SCHEMA, _KEY, split_by="reading_date")
+        key = [*_KEY, "superseded_id"]
+        self.table = KeyedTable(spark, path, _SCHEMA, key, split_by="reading_date")
 
     def read(self) -> DataFrame:
-        return self.table.read().withColumn("utilization", utilization())
+        current = self.table.read().where(F.isnull("superseded_id")).drop("superseded_id")
+        return current.withColumn("utilization", utilization())
 
     def catch_up(self, raw: DataFrame) -> None:
-        """Merge, in one step, the deliveries of `raw` that haven't been merged yet.
+        """Merge, in one step, the deliveries of `raw` that are new or have grown since their merge.
 
         They may come in any order: the stored row competes with the new ones for each lot and time.
         """
-        merged = self.table.note().get("deliveries", [])
-        fresh = raw.where(~F.col("batch_no").isin(merged))
-        deliveries = [row.batch_no for row in fresh.select("batch_no").distinct().collect()]
-        if not deliveries:
+        backlog = Backlog.of(raw, self.table, repeatable=True)
+        if not backlog.sizes:
             return
-
-        date = F.col("ts").cast("date")
-        candidates = (
-            plausible_readings(reading_features(fresh))
-            .select(*_KEY, *VERSION_ORDER, *MEASURES)
-            .distinct()
-            .withColumns({"versions": F.lit(1), "reading_date": date})
-        )
-        if merged:
-            candidates = materialize(candidates, "new-versions")
-            candidates = candidates.unionByName(self.table.matching(candidates))
-        winners = candidates.groupBy(*_KEY).agg(
-            F.max(F.struct(*VERSION_ORDER, *MEASURES)).alias("newest"),
-            F.sum("versions").alias("versions"),
-        )
-        self.table.write(
-            self.table.next_batch(),
-            winners.select(*_KEY, "newest.*", "versions", date.alias("reading_date")),
-            deliveries=sorted(merged + deliveries),
-        )
+        readings = plausible_readings(reading_features(backlog.rows))
+        versions = readings.withColumn("reading_date", F.col("ts").cast("date"))
+        with short_lived_work(raw.sparkSession):
+            versions = materialize(versions.select(*_KEY, *_VERSION), "new-versions")
+            stored = self.table.matching(versions, _KEY).select(versions.columns)
+            merged = _with_winners(versions.union(stored).distinct())
+            self.table.write(self.table.next_batch(), merged, **backlog.receipt(*backlog.sizes))
+
+
+def _with_winners(versions: DataFrame) -> DataFrame:
+    winners = versions.groupBy(*_KEY).agg(
+        F.max(F.struct(*_VERSION)).alias("newest"), F.count("*").alias("versions")
+    )
+    winners = materialize(winners, "winning-versions")
+    superseded = (
+        versions.join(winners.where("versions > 1"), _KEY)
+        .where("obs_id != newest.obs_id")
+        .select(*versions.columns, F.col("obs_id").alias("superseded_id"))
+    )
+    current = winners.select(*_KEY, "newest.*", "versions")
+    return current.unionByName(superseded, allowMissingColumns=True)

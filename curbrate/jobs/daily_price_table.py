@@ -7,7 +7,7 @@ from curbrate.functions.pricing import Figures, PriceFormula, demand_price
 from curbrate.operators.demand import window_figures, with_price
 from curbrate.operators.features import FEATURES, complete_lot_readings, reading_features
 from curbrate.sources.batch_tables import KeyedTable
-from curbrate.sources.deliveries import each_delivery
+from curbrate.sources.deliveries import Backlog, each_delivery
 
 _KEY = ["lot_id", "t"]
 _SCHEMA = f"""
@@ -30,12 +30,13 @@ class DailyPriceTable:
 
     def catch_up(self, raw: DataFrame) -> None:
         """Apply the deliveries of `raw` that haven't been applied yet, in order of `batch_no`."""
-        fresh = reading_features(raw.where(~F.col("batch_no").isin(self.table.batches())))
+        backlog = Backlog.of(raw, self.table)
+        fresh = reading_features(backlog.rows)
         readings = complete_lot_readings(fresh).select("batch_no", "lot_id", *FEATURES)
         figures = window_figures(readings, ["batch_no", "lot_id"])
         figures = figures.withColumn("reading_date", F.date_sub(F.col("t").cast("date"), 1))
         for number, delivery in each_delivery(figures):
-            self.table.write(number, self._restated(delivery))
+            self.table.write(number, self._restated(delivery), **backlog.receipt(number))
 
     def _restated(self, delivery: DataFrame) -> DataFrame:
         stored = self.table.matching(delivery).select(

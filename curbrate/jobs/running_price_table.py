@@ -7,24 +7,34 @@ from pyspark.sql import functions as F
 
 from curbrate.operators.features import reading_features, timed_lot_readings
 from curbrate.operators.running_price import STEP_COLUMNS, last_priced, running_prices
-from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, spread_join
+from curbrate.operators.skew import (
+    HeavyKeys,
+    broadcast_if_few,
+    heavy_keys,
+    rows_per_task,
+    spread_join,
+)
 from curbrate.rules import LinearRule
-from curbrate.sources.batch_tables import COMPACT_AFTER, KeyedTable
-from curbrate.sources.deliveries import each_delivery
+from curbrate.sources.batch_tables import COMPACT_AFTER, BatchTable, KeyedTable
+from curbrate.sources.deliveries import Backlog, ChangedDeliveryError, each_delivery
 from curbrate.workspace import materialize, short_lived_work
 
-_PRICES = "lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, ratio double, price double"
+_LOT_DAY = ["lot_id", "reading_date"]
+_PRICES = """
+    lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, ratio double, price double,
+    reading_date date"""
+_DAYS = "lot_id string, stored_in bigint, seq_before bigint, price_before double, reading_date date"
 _STATE = """
-    lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, price double, restated_from bigint,
+    lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, price double,
     late_deliveries bigint"""
 
 
 class RunningPriceTables:
     """A running price per reading in `<folder>/prices`, and each lot's latest in `<folder>/state`.
 
-    A lot whose new readings all follow its last one continues from its state. Otherwise its stored
-    readings are repriced from the earliest new one on; those before it stay untouched. Either way,
-    a delivery writes one *span* of a lot's prices, from the position `restated_from` to the end.
+    A delivery prices a lot anew from the first day for which it brings a reading. `<folder>/days`
+    tells for each lot-day which batch holds its current prices, and where the lot stood before it.
+    So earlier days and other lots are neither read again nor rewritten.
     """
 
     def __init__(
@@ -34,68 +44,88 @@ class RunningPriceTables:
         rule: LinearRule = LinearRule(),
         compact_after: int = COMPACT_AFTER,
     ):
-        # Both compact in the same batches, so every batch of prices has its batch of states.
-        table = partial(KeyedTable, spark, compact_after=compact_after)
-        self.prices = table(f"{folder}/prices", _PRICES, ["lot_id", "seq"])
-        self.state = table(f"{folder}/state", _STATE, ["lot_id"])
+        keyed = partial(KeyedTable, spark, compact_after=compact_after)
+        self.prices = BatchTable(spark, f"{folder}/prices", _PRICES, split_by="reading_date")
+        self.days = keyed(f"{folder}/days", _DAYS, _LOT_DAY, split_by="reading_date")
+        self.state = keyed(f"{folder}/state", _STATE, ["lot_id"])
         self.rule = rule
 
     def read(self) -> DataFrame:
         """Each lot's `readings`, `last_ts`, `price`, `late_deliveries` and stored `mean_price`."""
         state = self.state.read().withColumnsRenamed({"seq": "readings", "ts": "last_ts"})
-        prices = self._prices_in(self._spans(), heavy_keys(state, "lot_id", size=F.col("readings")))
-        means = prices.groupBy("lot_id").agg(F.avg("price").alias("mean_price"))
-        return state.join(means, "lot_id").drop("obs_id", "restated_from")
+        means = self.current_prices().groupBy("lot_id").agg(F.avg("price").alias("mean_price"))
+        return state.join(means, "lot_id").drop("obs_id")
+
+    def current_prices(self) -> DataFrame:
+        """The price of every reading, without those that later deliveries have replaced."""
+        heavy = heavy_keys(self.state.read(), "lot_id", size=F.col("seq"))
+        return self._prices_of(self.days.read(), heavy)
 
     def catch_up(self, raw: DataFrame) -> None:
         """Apply the deliveries of `raw` that haven't been applied yet, in order of `batch_no`."""
-        fresh = reading_features(raw.where(~F.col("batch_no").isin(self.state.batches())))
-        steps = timed_lot_readings(fresh).select("batch_no", *STEP_COLUMNS)
+        backlog = Backlog.of(raw, self.state)
+        steps = timed_lot_readings(reading_features(backlog.rows)).select("batch_no", *STEP_COLUMNS)
         for number, delivery in each_delivery(steps):
             with short_lived_work(raw.sparkSession):
-                self._apply(number, delivery.drop("batch_no"))
+                self._apply(number, delivery.drop("batch_no"), backlog.receipt(number))
 
-    def _apply(self, number: int, delivery: DataFrame) -> None:
+    def _apply(self, number: int, delivery: DataFrame, receipt: dict) -> None:
+        begun = self.prices.note()
+        if begun not in (self.state.note(), receipt):
+            raise ChangedDeliveryError(f"an interrupted delivery must be finished first: {begun}")
         arrivals = delivery.groupBy("lot_id").agg(
             F.min("ts").alias("first_new"), F.count("*").alias("new_readings")
         )
-        spans = materialize(arrivals.join(self._spans(), "lot_id", "left"), "touched-spans")
-        lots = spans.where(F.isnull("replaced_from"))
+        lots = materialize(arrivals.join(self.state.matching(arrivals), "lot_id", "left"), "lots")
         heavy = heavy_keys(lots, "lot_id", size=F.col("new_readings") + F.zeroifnull("seq"))
+        reopened = materialize(self._reopened_days(lots), "reopened-days")
+        starts = self._starts(lots, reopened)
+
+        steps = delivery.unionByName(self._prices_of(reopened, heavy).select(*STEP_COLUMNS))
+        prices = running_prices(steps, self.rule, resume_after=starts, heavy_lots=heavy)
+        dated = prices.withColumn("reading_date", F.col("ts").cast("date"))
+        self.prices.write(number, dated, **receipt)
+
+        # The rest follows from the stored prices, the state last, so a stop in between is harmless.
+        seq_before = (F.min("seq") - 1).alias("seq_before")
+        closings = last_priced(self.prices.scan([number]), seq_before, keys=_LOT_DAY)
+        day_before = F.lag("price").over(Window.partitionBy("lot_id").orderBy("reading_date"))
+        days = closings.join(starts.select("lot_id", F.col("price").alias("start")), "lot_id")
+        days = days.withColumn("price_before", F.coalesce(day_before, "start"))
+        self.days.write(number, days.withColumn("stored_in", F.lit(number)))
 
-        # A span that ends before the new readings isn't opened: its state row is its last price.
-        is_earlier = F.col("ts") < F.col("first_new")
-        opened = self._prices_in(spans.where(~is_earlier), heavy, "first_new")
-        kept = spans.unionByName(opened, allowMissingColumns=True).where(is_earlier)
-        steps = delivery.unionByName(opened.where(~is_earlier).select(*STEP_COLUMNS))
-        prices = running_prices(steps, self.rule, resume_after=last_priced(kept), heavy_lots=heavy)
-        self.prices.write(number, prices)
-
-        # The state is written last and from the stored prices, so a stop in between is harmless.
-        ends = last_priced(self.prices.scan([number]), F.min("seq").alias("restated_from"))
         is_late = F.col("first_new") < F.col("ts")
         late = F.zeroifnull(F.col("late_deliveries") + is_late.cast("int")).alias("late_deliveries")
-        self.state.write(number, ends.join(lots.select("lot_id", late), "lot_id"))
-
-    def _spans(self) -> DataFrame:
-        """The state that each batch left a lot in, and from where later ones replaced its span."""
-        newest_first = Window.partitionBy("lot_id").orderBy(F.desc("batch"))
-        later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-        return self.state.versions().withColumn("replaced_from", F.min("restated_from").over(later))
-
-    def _prices_in(self, spans: DataFrame, heavy: HeavyKeys, *carried: str) -> DataFrame:
-        """The prices of `spans` that are still current, with the `carried` columns of their span.
-
-        Other batches aren't read. Old ones are usually wanted for a few lots only, and are then
-        filtered where they lie, so that a delivery doesn't shuffle the whole history.
-        """
-        on = ["lot_id", "batch"]
-        spans = spans.select(*on, "replaced_from", *carried)
-        wanted = dict(spans.groupBy("batch").count().collect())
-        sparse = [batch for batch in wanted if wanted[batch] <= rows_per_task(spans.sparkSession)]
-        dense = [batch for batch in wanted if batch not in sparse]
-
-        sparse_spans = F.broadcast(spans.where(F.col("batch").isin(sparse)))
-        few = self.prices.scan(sparse).join(sparse_spans, on)
-        many = spread_join(self.prices.scan(dense), spans, on, heavy=heavy, spread_by=["seq"])
-        return few.unionByName(many).where("replaced_from IS NULL OR seq < replaced_from")
+        state = last_priced(closings).join(lots.select("lot_id", late), "lot_id")
+        self.state.write(number, state, **receipt)
+
+    def _reopened_days(self, lots: DataFrame) -> DataFrame:
+        """The stored days of `lots` from that of their first new reading on."""
+        first_day = F.col("first_new").cast("date")
+        reopening = lots.where(first_day <= F.col("ts").cast("date")).select("lot_id", "first_new")
+        count, earliest = reopening.agg(F.count("*"), F.min(first_day).cast("string")).first()
+        versions = self.days.versions(day for day in self.days.days() if count and day >= earliest)
+        own = versions.join(broadcast_if_few(reopening, count), "lot_id")
+        return self.days.latest(own.where(F.col("reading_date") >= first_day))
+
+    def _starts(self, lots: DataFrame, reopened: DataFrame) -> DataFrame:
+        """Where each lot resumes: before its first reopened day, or else after its last reading."""
+        opening = F.min(F.struct("seq_before", "price_before")).alias("opening")
+        start_price = F.lit(float(self.rule.start_price))
+        return lots.join(reopened.groupBy("lot_id").agg(opening), "lot_id", "left").select(
+            "lot_id",
+            F.lit(None).cast("timestamp_ntz").alias("ts"),
+            F.lit(None).cast("bigint").alias("obs_id"),
+            F.coalesce("opening.seq_before", "seq", F.lit(0)).alias("seq"),
+            F.coalesce("opening.price_before", "price", start_price).alias("price"),
+        )
+
+    def _prices_of(self, days: DataFrame, heavy: HeavyKeys) -> DataFrame:
+        """The prices of the given lot-days. If these are few, no other prices are shuffled."""
+        on = [*_LOT_DAY, "batch"]
+        wanted = days.select(*_LOT_DAY, F.col("stored_in").alias("batch"))
+        parts = wanted.groupBy("batch", F.col("reading_date").cast("string")).count().collect()
+        stored = self.prices.scan_days((batch, day) for batch, day, _ in parts)
+        if sum(part["count"] for part in parts) <= rows_per_task(days.sparkSession):
+            return stored.join(F.broadcast(wanted), on).drop("batch")
+        return spread_join(stored, wanted, on, heavy=heavy, spread_by=["seq"]).drop("batch")

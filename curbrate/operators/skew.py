@@ -40,6 +40,11 @@ def heavy_keys(
     return dict(heavy.orderBy(F.desc("size")).take(shuffle_partitions(spark)))
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have a join broadcast `rows` if their `count` is small, and else leave it to Spark."""
+    return F.broadcast(rows) if count <= rows_per_task(rows.sparkSession) else rows
+
+
 def is_among(key: str, values: Collection) -> Column:
     """Like `isin`, but null is a value like any other and the answer is never null."""
     listed = F.col(key).isin([value for value in values if value is not None])

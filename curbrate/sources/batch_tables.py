@@ -1,25 +1,32 @@
 """Parquet tables that are written batch by batch, each batch whole and at most once.
 
 Plain Parquet has neither transactions nor MERGE. So every batch goes to its own folder,
-`batch=<n>`, and counts only once its marker `_done/<n>` exists. A job that stops halfway leaves
-nothing visible, and one that repeats its last batch changes nothing. A table takes one writer.
+`batch=<n>`, and counts only once a marker in `_done` names it. A job that stops halfway leaves
+nothing visible, and one that repeats its last batch changes nothing. Markers are numbered from 0
+without gaps, so the latest is found without listing them. A table takes one writer.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbrate.files import Location
+from curbrate.operators.skew import broadcast_if_few
 from curbrate.sources.outputs import replacing_writer
 
 COMPACT_AFTER = 16
+# The one "day" of a table that isn't split.
+_ALL_DAYS = ""
 
 
 class BatchTable:
-    """A table to which numbered batches are appended, in ascending order."""
+    """A table to which numbered batches are appended, in ascending order.
+
+    With `split_by`, a date column without nulls, each batch has a folder per day.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, split_by: str | None = None
@@ -29,52 +36,89 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.split_by = split_by
         self._markers = Location(spark, f"{path}/_done")
+        self._marker_count = 0
+        self._last_marker: dict = {}
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return sorted(int(name) for name in self._markers.names() if not name.startswith("."))
+    def latest_batch(self) -> int | None:
+        """The number of the latest finished batch."""
+        return self._latest_marker().get("batch")
 
     def next_batch(self) -> int:
         """The number after that of the latest finished batch."""
-        return max(self.batches(), default=-1) + 1
+        return self._latest_marker().get("batch", -1) + 1
 
     def note(self) -> dict:
         """The values that were stored with the latest finished batch."""
-        numbers = self.batches()
-        return json.loads((self._markers / str(numbers[-1])).read_text()) if numbers else {}
+        return self._latest_marker().get("note", {})
+
+    def notes(self, schema: str) -> DataFrame:
+        """The values that were stored with all finished batches, a row each."""
+        return self._read_markers(f"note struct<{schema}>").select("note.*")
 
     def write(self, number: int, rows: DataFrame, **note) -> None:
         """Store `rows`, and a few JSON values with them, as batch `number`."""
-        latest = max(self.batches(), default=None)
+        latest = self.latest_batch()
         if number == latest:
             return
         if latest is not None and number < latest:
             raise ValueError(f"batch {number} comes too late: {self.path} is already at {latest}")
-        folder = self._folder(number)
-        replacing_writer(rows.to(self.schema), folder, self.split_by).parquet(folder)
-        (self._markers / str(number)).write_text(json.dumps(note))
+        marker = {"batch": number, "note": note, **self._store(number, rows.to(self.schema))}
+        (self._markers / str(self._marker_count)).write_text(json.dumps(marker))
 
     def read(self) -> DataFrame:
         """The rows of the table."""
-        return self.scan(self.batches()).drop("batch")
+        stored = self._read_folders([self.path] if self._latest_marker() else [])
+        return stored.join(self._read_markers("batch long"), "batch", "left_semi").drop("batch")
 
     def scan(self, numbers: Sequence[int]) -> DataFrame:
         """The rows stored in the given batches, with their number as `batch`."""
+        return self.scan_days((number, _ALL_DAYS) for number in numbers)
+
+    def scan_days(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
+        """Like `scan`, for pairs of a batch and one of its days, as text."""
+        return self._read_folders([self._folder(number, day) for number, day in parts])
+
+    def _store(self, number: int, rows: DataFrame) -> dict:
+        """Write a batch's files, and return what its marker must say about them."""
+        folder = self._folder(number)
+        replacing_writer(rows, folder, self.split_by).parquet(folder)
+        return {}
+
+    def _latest_marker(self) -> dict:
+        """Look beyond the markers known so far, in steps that double and then halve."""
+        count, step, is_overshot = self._marker_count, 1, False
+        while step:
+            if (self._markers / str(count + step - 1)).exists():
+                count += step
+            else:
+                is_overshot = True
+            step = step // 2 if is_overshot else step * 2
+        if count > self._marker_count:
+            self._last_marker = json.loads((self._markers / str(count - 1)).read_text())
+            self._marker_count = count
+        return self._last_marker
+
+    def _read_markers(self, schema: str) -> DataFrame:
+        folders = [self._markers.path] if self._latest_marker() else []
+        return self.spark.read.schema(schema).json(folders)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long")
-        if not numbers:
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers)).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/batch={number}"
+    def _folder(self, number: int, day: str = _ALL_DAYS) -> str:
+        return f"{self.path}/batch={number}" + (day and f"/{self.split_by}={day}")
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a batch inserts or replaces the rows it holds.
 
-    A batch stores only its own rows, and readers take each key's latest. After `compact_after`
-    batches, the next one stores the whole table, so that readers never open more than that many.
+    A batch stores only its own rows, and readers take each key's latest. Once `compact_after`
+    batches have changed a day, the next one stores that day whole, so that readers never open more
+    than that many. Other days are left alone. A key must always lie on the same day.
     """
 
     def __init__(
@@ -90,21 +134,19 @@ class KeyedTable(BatchTable):
         self.key = list(key)
         self.compact_after = compact_after
 
-    def write(self, number: int, rows: DataFrame, **note) -> None:
-        """Upsert `rows`, which hold each key at most once, as batch `number`."""
-        live = self._live_batches()
-        if len(live) >= self.compact_after:
-            changes = rows.to(self.schema).withColumn("batch", F.lit(number))
-            rows, live = self.latest(self.scan(live).unionByName(changes)), []
-        super().write(number, rows, **note, whole_since=live[0] if live else number)
-
     def read(self) -> DataFrame:
-        live = self._live_batches()
-        return self.latest(self.scan(live)) if len(live) > 1 else self.scan(live).drop("batch")
+        versions = self.versions(self.days())
+        has_replaced_rows = any(len(numbers) > 1 for numbers in self.days().values())
+        return self.latest(versions) if has_replaced_rows else versions.drop("batch")
+
+    def days(self) -> dict[str, list[int]]:
+        """Each day, as text, with the batches in which its current rows lie."""
+        return self._latest_marker().get("days", {})
 
-    def versions(self) -> DataFrame:
-        """The current rows together with those they replaced, to be narrowed before `latest`."""
-        return self.scan(self._live_batches())
+    def versions(self, days: Iterable[str]) -> DataFrame:
+        """The current rows of `days` and those they replaced, to be narrowed before `latest`."""
+        stored = self.days()
+        return self.scan_days((number, day) for day in days for number in stored.get(day, ()))
 
     def latest(self, versions: DataFrame) -> DataFrame:
         """Of each key's rows among `versions`, the one from the latest batch."""
@@ -112,14 +154,29 @@ class KeyedTable(BatchTable):
         newest = [F.max_by(name, "batch").alias(name) for name in values]
         return versions.groupBy(*self.key).agg(*newest).select(*self.schema.names)
 
-    def matching(self, changes: DataFrame) -> DataFrame:
-        """The stored rows that have a key of `changes`. Other days' files aren't opened."""
-        versions = self.versions()
-        if self.split_by and self.batches():
-            days = [row[0] for row in changes.select(self.split_by).distinct().collect()]
-            versions = versions.where(F.col(self.split_by).isin(days))
-        return self.latest(versions.join(changes, self.key, "left_semi"))
-
-    def _live_batches(self) -> list[int]:
-        whole_since = self.note().get("whole_since")
-        return [number for number in self.batches() if number >= whole_since]
+    def matching(self, changes: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that agree with one of `changes` in the key, or in its part `on`.
+
+        Other days' files aren't opened. For few changes, other rows aren't shuffled either.
+        """
+        if not self.days():
+            return self.read()
+        on = list(on or self.key)
+        sizes = dict(changes.groupBy(self._day()).count().collect())
+        keys = broadcast_if_few(changes.select(on), sum(sizes.values()))
+        return self.latest(self.versions(sizes).join(keys, on, "left_semi"))
+
+    def _day(self) -> Column:
+        return F.col(self.split_by).cast("string") if self.split_by else F.lit(_ALL_DAYS)
+
+    def _store(self, number: int, rows: DataFrame) -> dict:
+        days = {day: held for day, held in self.days().items() if len(held) < self.compact_after}
+        if crowded := self.days().keys() - days.keys():
+            changes = rows.withColumn("batch", F.lit(number))
+            rows = self.latest(self.versions(crowded).unionByName(changes))
+        super()._store(number, rows)
+        names = Location(self.spark, self._folder(number)).names()
+        written = [name.partition("=")[2] for name in names if "=" in name]
+        for day in written if self.split_by else [_ALL_DAYS]:
+            days[day] = [*days.get(day, ()), number]
+        return {"days": days}

@@ -1,17 +1,59 @@
-"""A stored table cut back into the deliveries in which it arrived."""
+"""A stored table cut back into the deliveries in which it arrived, and which of them are due."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.files import Location
+from curbrate.sources.batch_tables import BatchTable
 from curbrate.workspace import temporary_folder
 
 # Small row groups let many tasks share a delivery that one task wrote.
 _ROW_GROUP_BYTES = 4 * 2**20
 
 
+class ChangedDeliveryError(RuntimeError):
+    """A delivery has other rows than when it was applied, as when it was still landing then."""
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """The `rows` of the deliveries that a table lacks, and their `sizes` by `batch_no`."""
+
+    rows: DataFrame
+    sizes: dict[int, int]
+
+    @classmethod
+    def of(cls, raw: DataFrame, table: BatchTable, repeatable: bool = False) -> "Backlog":
+        """Compare the deliveries in `raw` with the receipts that `table` has stored.
+
+        One whose size has changed is due again if applying it is `repeatable`, and else an error.
+        """
+        receipts = table.notes("deliveries array<struct<batch_no int, rows long>>")
+        applied = receipts.select(F.inline("deliveries")).groupBy("batch_no")
+        due = (
+            raw.groupBy("batch_no")
+            .agg(F.count("*").alias("rows"))
+            .join(applied.agg(F.collect_set("rows").alias("applied")), "batch_no", "left")
+            .where("applied IS NULL OR NOT array_contains(applied, rows)")
+            .collect()
+        )
+        for number, rows, applied_rows in due:
+            if applied_rows and not repeatable:
+                raise ChangedDeliveryError(
+                    f"delivery {number} has {rows} rows, but {table.path} took it with "
+                    f"{applied_rows[0]}; send the difference as a new delivery"
+                )
+        sizes = {number: rows for number, rows, _ in due}
+        return cls(raw.where(F.col("batch_no").isin(list(sizes))), sizes)
+
+    def receipt(self, *numbers: int) -> dict:
+        """The note to store with the batch that applies the given deliveries."""
+        return {"deliveries": [{"batch_no": n, "rows": self.sizes[n]} for n in numbers]}
+
+
 def stage_deliveries(
     rows: DataFrame, delivery: Column, folder: Location, file_format: str = "parquet"
 ) -> dict[int, Location]:

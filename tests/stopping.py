@@ -1,5 +1,6 @@
 """Stopping a job at its most delicate moment."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,12 +10,12 @@ from curbrate.files import Location
 
 
 @contextmanager
-def stops_before_marker(marker: str) -> Iterator[None]:
-    """Expect the block to fail when a batch's files are written but its `marker` is still due."""
+def stops_before_marker(table: str, batch: int) -> Iterator[None]:
+    """Expect the block to fail when a batch of `table` is written but its marker is still due."""
     write_text = Location.write_text
 
     def failing(location: Location, text: str) -> None:
-        if location.path.endswith(marker):
+        if f"{table}/_done/" in location.path and json.loads(text)["batch"] == batch:
             raise OSError("stopped by the test")
         write_text(location, text)
 

@@ -16,8 +16,10 @@ from curbrate.operators.running_price import STEP_COLUMNS, running_prices
 from curbrate.operators.skew import HEAVY_KEY_ROWS
 from curbrate.session import session_settings
 from curbrate.sources.csv_files import folder_records
+from curbrate.sources.deliveries import ChangedDeliveryError
 from tests.builders import feed_line, frame, march, reading, rows_of
 from tests.comparing import assert_same_rows
+from tests.measuring import damage, shuffled_rows
 from tests.stopping import stops_before_marker
 
 
@@ -94,7 +96,7 @@ def test_the_whole_run_survives_a_stop_and_takes_more_files(spark, tmp_path):
 
     upload("first.csv", 1, 1, 2)
     upload("buses.csv", 9, vehicle="bus")
-    with stops_before_marker("daily_prices/_done/0"):
+    with stops_before_marker("daily_prices", 0):
         run()
     assert run() == [(1, march(2), 2)]
     upload("second.csv", 1, 2, 3)
@@ -122,7 +124,7 @@ def test_a_delivery_restates_only_its_days_and_only_once(spark, raw, tmp_path):
         reading("A", march(1), 80, batch_no=2),
     )
     table = DailyPriceTable(spark, str(tmp_path))
-    with stops_before_marker("_done/2"):
+    with stops_before_marker(tmp_path.name, 2):
         table.catch_up(readings)
     assert rows_of(table.read(), "lot_id", "versions") == [("A", 1), ("B", 1)]
 
@@ -142,7 +144,7 @@ def test_a_late_reading_reprices_only_what_follows_it(spark, raw, tmp_path):
         reading("B", march(4), batch_no=2),
         reading("C", march(1), batch_no=2),
     )
-    with stops_before_marker("state/_done/2"):
+    with stops_before_marker("state", 2):
         RunningPriceTables(spark, str(tmp_path)).catch_up(readings)
     for _ in range(2):
         tables = RunningPriceTables(spark, str(tmp_path))
@@ -166,4 +168,35 @@ def test_stored_running_prices_equal_a_single_run_across_compactions(spark, raw,
     with session_settings(spark, {HEAVY_KEY_ROWS: "2"}):
         tables.catch_up(readings)
     at_once = running_prices(reading_features(readings).select(*STEP_COLUMNS))
-    assert_same_rows(tables.prices.read().select(*at_once.columns), at_once)
+    assert_same_rows(tables.current_prices().select(*at_once.columns), at_once)
+
+
+def test_a_delivery_for_one_lot_costs_nothing_for_other_lots_and_dates(spark, raw, tmp_path):
+    history = [reading(f"lot {number}", march(day)) for number in range(500) for day in (1, 2, 3)]
+    tables = RunningPriceTables(spark, str(tmp_path))
+    tables.catch_up(raw(*history))
+    damage(tmp_path, "*/batch=1/reading_date=2024-03-01/part-*")
+    late = raw(reading("lot 7", march(2, "12:00"), 100, batch_no=2))
+    assert shuffled_rows(spark, lambda: tables.catch_up(late)) < 100
+    assert rows_of(tables.prices.scan([2]), "seq", "price") == [(2, 12), (3, 14), (4, 15)]
+
+
+@pytest.mark.parametrize("kind", [DailyPriceTable, RunningPriceTables])
+def test_the_rest_of_a_delivery_that_was_applied_in_part_is_refused(spark, raw, tmp_path, kind):
+    first, rest = reading("A", march(1)), reading("B", march(1))
+    kind(spark, str(tmp_path)).catch_up(raw(first))
+    with pytest.raises(ChangedDeliveryError, match="delivery 1 has 2 rows"):
+        kind(spark, str(tmp_path)).catch_up(raw(first, rest))
+
+
+def test_clean_readings_are_the_same_stepwise_and_at_once(spark, raw, tmp_path):
+    original, other = reading("A", march(1), 10), reading("B", march(1), 30)
+    correction = reading("A", march(1), 20, received_at=march(2))
+    resent = [original | {"batch_no": 2}, correction | {"batch_no": 2}]
+    readings = [original, correction, other, *resent]
+    stepwise, at_once = (CleanReadingTable(spark, f"{tmp_path}/{name}") for name in "ab")
+    for landed in (1, 3, 5):
+        stepwise.catch_up(raw(*readings[:landed]))
+    at_once.catch_up(raw(*readings))
+    assert rows_of(stepwise.read(), "occupancy", "versions") == [(20, 2), (30, 1)]
+    assert_same_rows(stepwise.read(), at_once.read())

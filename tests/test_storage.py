@@ -13,8 +13,9 @@ from curbrate.files import Location
 from curbrate.session import session_settings
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
 from curbrate.sources.outputs import replace_table
-from curbrate.workspace import materialize, shared_folder, temporary_folder
+from curbrate.workspace import materialize, scaffolding, shared_folder, temporary_folder
 from tests.builders import frame, rows_of
+from tests.measuring import damage
 
 PAIRS = "id bigint, value string"
 
@@ -47,18 +48,31 @@ def test_upserts_give_the_same_table_across_compactions(spark, tmp_path):
         table.write(number, frame(spark, PAIRS, list(changes.items())))
         expected |= changes
         assert rows_of(table.read()) == sorted(expected.items())
-        assert table.versions().select("batch").distinct().count() <= 2
+        assert table.versions(table.days()).select("batch").distinct().count() <= 2
 
 
-def test_matching_reads_only_the_days_that_changed(spark, tmp_path):
+def test_matching_and_compaction_read_only_the_days_that_changed(spark, tmp_path):
     def on(day: int):
         return spark.range(day, day + 1).withColumn("day", F.lit(date(2024, 3, day)))
 
-    table = KeyedTable(spark, str(tmp_path), "id bigint, day date", ["id"], split_by="day")
+    table = KeyedTable(spark, str(tmp_path), "id bigint, day date", ["id"], "day", compact_after=2)
     table.write(0, on(1).union(on(2)))
-    for part in (tmp_path / "batch=0" / "day=2024-03-01").glob("part-*"):
-        part.write_text("made-up damage that would fail any read of this file")
-    assert rows_of(table.matching(on(2))) == [(2, date(2024, 3, 2))]
+    damage(tmp_path, "batch=0/day=2024-03-01/part-*")
+    for number in range(1, 4):
+        table.write(number, on(2))
+        assert rows_of(table.matching(on(2))) == [(2, date(2024, 3, 2))]
+    assert table.days() == {"2024-03-01": [0], "2024-03-02": [2, 3]}
+
+
+def test_the_latest_of_many_batches_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    (tmp_path / "_done").mkdir()
+    for count in range(777):
+        (tmp_path / "_done" / str(count)).write_text(f'{{"batch": {2 * count}}}')
+    looks, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda path: looks.append(path) or exists(path))
+    monkeypatch.delattr(Location, "names")
+    assert BatchTable(spark, str(tmp_path), PAIRS).latest_batch() == 1552
+    assert len(looks) <= 20
 
 
 def test_folders_are_listed_whatever_their_names(spark, tmp_path):
@@ -90,7 +104,16 @@ def test_working_files_go_to_the_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in name for name in stored.inputFiles()) and stored.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scaffolding_leaves_only_its_result(spark):
+    with scaffolding(spark, "doubled") as keep:
+        step = materialize(spark.range(3), "numbers")
+        result = keep(step.select((F.col("id") * 2).alias("id")))
+    assert not any(Location(spark, name).exists() for name in step.inputFiles())
+    assert rows_of(result) == [(0,), (2,), (4,)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
