@@ -1,13 +1,16 @@
 """Queries that replay a stored table through a streaming job and return what the job published."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbrate.functions.parsing import feed_time
 from curbrate.operators.features import MEASURES
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.sources.inbox import MAX_FILES
 from curbrate.sources.tables import read_table
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
 from curbrate.streaming.replay import replay, replay_as_csv, replay_in_time_order
@@ -23,7 +26,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a typed table with event time and day key."""
-    rows = replay(_lines(spark, data_dir), feed.ingest_feed)
+    rows = replay(_lines(spark, data_dir), feed.ingest_feed, MAX_FILES)
     return rows.select("line_id", "t", "day_key", *MEASURES)
 
 
@@ -40,9 +43,13 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled daily prices, including the open day's, flushed once the feed has gone quiet."""
-    # A stored feed is quiet for good after its last delivery, so there is nothing to wait for.
-    job = partial(idle_flush.publish_despite_outages, patience=timedelta(0))
-    prices = replay_as_csv(_lines(spark, data_dir), job)
+    lines = _lines(spark, data_dir)
+    line_time = feed_time(F.substring_index("line_text", ",", 1))
+    newest = lines.agg(F.max(line_time)).first()[0] or datetime.min
+    # The stored feed has no arrival times. Its clock starts at the newest line, and a day passes
+    # between two looks of the watchdog, so the silence after the last delivery outlasts midnight.
+    looks = (newest + min(timedelta(days), datetime.max - newest) for days in count())
+    prices = replay_as_csv(lines, partial(idle_flush.publish_despite_outages, now=looks.__next__))
     return prices.select("t", "last_ts", "queue_count", "price")
 
 
@@ -82,7 +89,7 @@ def stream_competitor_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's latest state and the provisional price of its current day."""
-    return replay(_raw(spark, data_dir), lot_prices.keep_live_board).select(
+    return replay(_raw(spark, data_dir), lot_prices.keep_live_board, MAX_FILES).select(
         "lot_id", "last_ts", "occupancy", "capacity", "queue_length", "t", "queue_count", "price"
     )
 

@@ -1,4 +1,4 @@
--- A day closes by the feed's time or, once the feed has ended, by the wall clock.
+-- A day closes by the feed's time or, once the feed has ended, by the silence that follows.
 -- uses: streamed_lines
 WITH figures AS (
     SELECT t, max(ts) AS last_ts,
@@ -17,4 +17,3 @@ SELECT t, last_ts, queue_count,
         + 2 * special_max::DOUBLE
     ) / 10)) AS price
 FROM figures
-WHERE t <= (SELECT greatest(max(ts), current_localtimestamp()) FROM streamed_lines)

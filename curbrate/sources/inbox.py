@@ -1,25 +1,36 @@
 """Streams of the files that arrive in a folder, the inbox.
 
 A micro-batch takes all files that have arrived since the last. To have several files count as one
-delivery, write them to a folder elsewhere and move that folder into the inbox.
+delivery, write them to a folder elsewhere and move that folder into the inbox. With `max_files` it
+takes no more than that many, which suits only jobs whose result doesn't depend on the cut.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 # By default, Spark silently skips a file that was written a week before the newest one it has seen.
 _OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# The usual `max_files`, which lets a job work off a long backlog in steps that it can repeat.
+MAX_FILES = 1_000
 
 
-def table_stream(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+def table_stream(
+    spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
     """The rows of arriving Parquet files under a declared schema (see `tables.SCHEMAS`)."""
-    return spark.readStream.options(**_OPTIONS).schema(schema).parquet(inbox)
+    return _reader(spark, max_files).schema(schema).parquet(inbox)
 
 
-def csv_line_stream(spark: SparkSession, inbox: str) -> DataFrame:
+def csv_line_stream(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
     """The lines of arriving feature CSV files as `line_text`.
 
     `conform_lines` binds them to the declared fields. Spark's own CSV reader would let `nan` and
     padded numbers through, refuse a count written as `2.0`, and give no reason for either.
     """
-    return spark.readStream.options(**_OPTIONS).text(inbox).toDF("line_text")
+    return _reader(spark, max_files).text(inbox).toDF("line_text")
+
+
+def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.options(**_OPTIONS, **limit)

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from curbrate.functions import clock
 from curbrate.functions.pricing import PriceFormula, demand_price
 from curbrate.operators.demand import with_price
-from curbrate.operators.features import accepted_lines, rejected_lines
+from curbrate.operators.features import (
+    accepted_lines,
+    conform_lines,
+    conforming,
+    nonconforming,
+    rejected_lines,
+)
 from curbrate.sources.batch_tables import BatchTable
 from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, append_to_table, for_each_batch
 from curbrate.streaming.windows import closed_window_figures
@@ -18,15 +24,25 @@ def quarantine_lines(lines: DataFrame, folder: str) -> StreamJob:
 
 
 def ingest_feed(lines: DataFrame, folder: str) -> StreamJob:
-    """Append every accepted line, however late, to `<folder>/features`, split by `reading_date`."""
-    ts = F.col("ts")
-    rows = (
-        accepted_lines(lines)
-        .withColumns({"day_key": clock.day_key(ts), "reading_date": ts.cast("date")})
-        .withColumnRenamed("ts", "t")
-    )
-    job = append_to_table(rows, folder, "features", split_by=["reading_date"])
-    return job.alongside(quarantine_lines(lines, folder))
+    """Append every accepted line, however late, to `<folder>/features`, split by `reading_date`.
+
+    The rejected ones go to `<folder>/quarantine`. Each line is read and parsed once.
+    """
+
+    def features_of(judged: DataFrame) -> DataFrame:
+        ts = F.col("ts")
+        days = {"day_key": clock.day_key(ts), "reading_date": ts.cast("date")}
+        return conforming(judged).withColumns(days).withColumnRenamed("ts", "t")
+
+    spark, judged = lines.sparkSession, conform_lines(lines)
+    features = BatchTable(spark, f"{folder}/features", features_of(judged).schema, "reading_date")
+    quarantine = BatchTable(spark, f"{folder}/quarantine", nonconforming(judged).schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        features.write(number, features_of(batch))
+        quarantine.write(number, nonconforming(batch))
+
+    return StreamJob([for_each_batch(judged, folder, store)], features.read)
 
 
 def publish_pooled_prices(

@@ -1,6 +1,7 @@
 """Jobs that publish demand prices per lot from a stream of raw readings."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from curbrate.operators.competition import competitor_prices
 from curbrate.operators.demand import ONE_DAY, with_price
 from curbrate.operators.features import FEATURES, complete_lot_readings, reading_features
 from curbrate.operators.neighbours import Neighbourhoods
-from curbrate.rules import CompetitionRule
+from curbrate.rules import CompetitionRule, DemandRule
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
 from curbrate.streaming.runtime import StreamJob, append_to_table, for_each_batch
 from curbrate.streaming.windows import closed_window_figures
@@ -44,6 +45,7 @@ def publish_competitor_prices(
     neighbourhoods: Neighbourhoods,
     pull: float = CompetitionRule.pull,
     wait: timedelta = timedelta(0),
+    tariff: DemandRule = DemandRule(),
 ) -> StreamJob:
     """Append each closed day's `competitor_prices` to `<folder>/prices`.
 
@@ -52,10 +54,11 @@ def publish_competitor_prices(
     table = BatchTable(raw.sparkSession, f"{folder}/prices", _ADJUSTED_PRICES)
 
     def adjust(days: DataFrame, number: int) -> None:
-        table.write(number, competitor_prices(days, neighbourhoods, pull))
+        table.write(number, competitor_prices(days, neighbourhoods, pull, tariff))
 
     readings = complete_lot_readings(reading_features(raw))
-    own = with_price(closed_window_figures(readings, ["lot_id"], wait=wait))
+    figures = closed_window_figures(readings, ["lot_id"], wait=wait)
+    own = with_price(figures, partial(demand_price, rule=tariff))
     return StreamJob([for_each_batch(own.drop(*Figures._fields), folder, adjust)], table.read)
 
 
@@ -68,7 +71,8 @@ def keep_live_board(raw: DataFrame, folder: str, formula: PriceFormula = demand_
     board = KeyedTable(raw.sparkSession, f"{folder}/board", _BOARD, ["lot_id"])
 
     def update(readings: DataFrame, number: int) -> None:
-        board.write(number, with_price(_changed_rows(board.read(), readings), formula))
+        stored = board.matching(readings.select("lot_id").distinct())
+        board.write(number, with_price(_changed_rows(stored, readings), formula))
 
     readings = complete_lot_readings(reading_features(raw)).select("lot_id", "obs_id", *FEATURES)
     return StreamJob([for_each_batch(readings, folder, update)], board.read)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbrate.files import Location
-from curbrate.functions.clock import epoch_seconds
+from curbrate.functions.clock import DAY, epoch_seconds
 from curbrate.operators.features import raw_time
+from curbrate.operators.skew import rows_per_task
 from curbrate.session import session_settings, shuffle_partitions
 from curbrate.sources.deliveries import stage_deliveries
 from curbrate.sources.inbox import csv_line_stream, table_stream
@@ -17,19 +18,33 @@ from curbrate.workspace import temporary_folder, work_folder
 # A streaming job: from its input stream and its output folder to its running queries.
 JobStarter = Callable[[DataFrame, str], StreamJob]
 
+_FEWEST_SPANS = 3
+# Readings shrink to far fewer rows of state, so a partition can take several tasks' worth of them.
+_TASKS_PER_PARTITION = 8
 
-def replay(table: DataFrame, start: JobStarter) -> DataFrame:
-    """Stream `table` through a job, one micro-batch per `batch_no`, and return the job's result."""
-    return _replay(table, F.col("batch_no"), "parquet", start)
 
+def replay(table: DataFrame, start: JobStarter, max_files: int | None = None) -> DataFrame:
+    """Stream `table` through a job, one micro-batch per `batch_no`, and return the job's result.
 
-def replay_in_time_order(raw: DataFrame, start: JobStarter, deliveries: int = 3) -> DataFrame:
-    """Like `replay`, with the raw readings cut into consecutive spans of time, so none is late."""
-    second = epoch_seconds(raw_time())
-    shares = [index / deliveries for index in range(1, deliveries)]
-    cuts = raw.select(second.alias("second")).approxQuantile("second", shares, 0.05)
-    delivery = sum((F.when(second > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    return _replay(raw, delivery, "parquet", start)
+    With `max_files`, a large delivery takes several micro-batches.
+    """
+    return _replay(table, F.col("batch_no"), "parquet", start, max_files)
+
+
+def replay_in_time_order(raw: DataFrame, start: JobStarter) -> DataFrame:
+    """Like `replay`, with the raw readings cut into consecutive spans of time, so none is late.
+
+    The number of spans grows with the table, so that the state of a span stays bounded.
+    """
+    spark, second = raw.sparkSession, epoch_seconds(raw_time())
+    span_rows = _TASKS_PER_PARTITION * rows_per_task(spark) * shuffle_partitions(spark)
+    spans = max(_FEWEST_SPANS, raw.count() // span_rows)
+    seconds = raw.select(second.alias("second"))
+    cuts = seconds.approxQuantile("second", [n / spans for n in range(1, spans)], 0.15 / spans)
+    # Cutting within a day would free no state, and the calendar bounds the number of midnights.
+    midnights = F.lit(sorted({cut // DAY * DAY for cut in cuts})).cast("array<double>")
+    passed = F.transform(F.array(second), lambda at: F.filter(midnights, lambda cut: cut <= at))
+    return _replay(raw, F.size(passed[0]), "parquet", start)
 
 
 def replay_as_csv(lines: DataFrame, start: JobStarter) -> DataFrame:
@@ -41,7 +56,13 @@ def replay_as_csv(lines: DataFrame, start: JobStarter) -> DataFrame:
     return _replay(files, F.col("delivery"), "text", start)
 
 
-def _replay(rows: DataFrame, delivery: Column, file_format: str, start: JobStarter) -> DataFrame:
+def _replay(
+    rows: DataFrame,
+    delivery: Column,
+    file_format: str,
+    start: JobStarter,
+    max_files: int | None = None,
+) -> DataFrame:
     spark = rows.sparkSession
     output = work_folder(spark, "replay")
     with temporary_folder(spark) as folder:
@@ -50,7 +71,7 @@ def _replay(rows: DataFrame, delivery: Column, file_format: str, start: JobStart
         if file_format == "text":
             stream = csv_line_stream(spark, inbox.path)
         else:
-            stream = table_stream(spark, inbox.path, rows.schema)
+            stream = table_stream(spark, inbox.path, rows.schema, max_files)
         partitions = _state_partitions(spark, staged.values())
 
         def play(run: list[int], is_last: bool) -> StreamJob:

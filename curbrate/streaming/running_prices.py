@@ -32,9 +32,8 @@ class _Publisher:
     def price(self, readings: DataFrame) -> DataFrame:
         """Price the readings that follow their lot's last; late ones and copies take no step."""
         heavy = heavy_keys(readings, "lot_id")
-        prices = running_prices(
-            readings.distinct(), self.rule, resume_after=self.state.read(), heavy_lots=heavy
-        )
+        last = self.state.matching(readings.select("lot_id").distinct())
+        prices = running_prices(readings.distinct(), self.rule, resume_after=last, heavy_lots=heavy)
         return prices.withColumns({"model": F.lit("linear"), "t": F.col("ts")})
 
     def publish(self, prices: DataFrame, number: int) -> None:

@@ -10,14 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.functions.clock import event_clock, from_event_clock, interval
+from curbrate.functions import clock
+from curbrate.functions.clock import interval
 from curbrate.functions.pricing import Figures
 from curbrate.operators.demand import ONE_DAY
 
 
 def with_stream_time(readings: DataFrame, wait: timedelta) -> DataFrame:
     """Add `clock`, the reading's time with a watermark that trails the stream's time by `wait`."""
-    clocked = readings.withColumn("clock", event_clock(F.col("ts")))
+    clocked = readings.withColumn("clock", clock.event_clock(F.col("ts")))
     return clocked.withWatermark("clock", interval(wait))
 
 
@@ -27,17 +28,22 @@ def closed_window_figures(
     size: timedelta = ONE_DAY,
     slide: timedelta | None = None,
     wait: timedelta = timedelta(0),
-    extras: Sequence[Column] = (),
 ) -> DataFrame:
     """`window_figures` on a stream: a window closes at its end `t` plus `wait`.
 
-    With `slide`, a window starts that often and they overlap. `extras` are further aggregates.
+    With `slide`, a window starts that often, counted from 1970, and they overlap.
     """
+    rows, figures = with_stream_time(readings, wait), Figures.of_reading().pooled().named()
+    if slide is None and clock.is_cut_at_midnight(size):
+        # Spark's windows are all equally long, but a session can be told to last until any `t`.
+        rest = clock.epoch_seconds(F.col("t")) - clock.epoch_seconds(F.col("ts"))
+        until_end = F.session_window("clock", F.make_interval(secs=rest))
+        rows = rows.withColumn("t", clock.window_end(F.col("ts"), size))
+        return rows.groupBy(*keys, "t", until_end).agg(*figures).drop("session_window")
     return (
-        with_stream_time(readings, wait)
-        .groupBy(*keys, F.window("clock", interval(size), interval(slide or size)))
-        .agg(*Figures.of_reading().pooled().named(), *extras)
-        .withColumn("window", from_event_clock(F.col("window.end")))
+        rows.groupBy(*keys, F.window("clock", interval(size), interval(slide or size)))
+        .agg(*figures)
+        .withColumn("window", clock.from_event_clock(F.col("window.end")))
         .withColumnRenamed("window", "t")
     )
 

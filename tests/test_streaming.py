@@ -4,6 +4,7 @@ import os
 from datetime import timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from curbrate.sources.tables import SCHEMAS
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
 from curbrate.streaming.replay import replay_as_csv
 from tests.builders import arrow_table, feed_line, frame, march, reading, rows_of
+from tests.measuring import shuffled_rows
 from tests.stopping import stops_before_marker
 
 
@@ -80,7 +82,20 @@ def test_ingest_keeps_late_and_repeated_lines(site, tmp_path):
     run(*lines((5, "08:00")))
     days = run("cut,off", *lines((4, "08:00"), (5, "08:00")))
     assert days == [("2024-03-04T00:00:00",), ("2024-03-05T00:00:00",), ("2024-03-05T00:00:00",)]
-    assert len(list(tmp_path.glob("output/features/reading_date=*"))) == 2
+    assert len({path.name for path in tmp_path.glob("output/features/*/reading_date=*")}) == 2
+    quarantine = site.spark.read.parquet(f"{site.folder}/quarantine")
+    assert rows_of(quarantine, "line_text", "reason") == [("cut,off", "field_count")]
+
+
+@pytest.mark.parametrize("max_files, micro_batches", [(4, 2), (100, 1)])
+def test_ingest_takes_a_backlog_in_steps_with_a_file_per_day(site, max_files, micro_batches):
+    times = [(day, f"0{hour}:00") for day in (4, 5) for hour in range(6)]
+    for hour in range(6):
+        site.deliver(*lines(*times[hour::6]))
+    stream = csv_line_stream(site.spark, str(site.inbox), max_files)
+    table = feed.ingest_feed(stream, site.folder).finish()
+    assert rows_of(table, "t") == [(march(*time),) for time in times]
+    assert len(list(Path(site.folder).glob("features/*/*/part-*"))) == 2 * micro_batches
 
 
 def test_a_file_that_was_written_long_ago_is_still_read(site):
@@ -129,11 +144,44 @@ def test_an_outage_flushes_the_day_only_after_midnight_and_patience(site):
         assert days_at(job, 6, "10:00") == [(march(5), 2), (march(6), 1)]
 
 
+def test_the_backlog_of_a_long_outage_is_published_and_late_lines_are_kept(site):
+    wall_clock = iter([march(4, "08:00"), march(7, "12:00"), march(7, "13:00"), march(8, "09:00")])
+    site.deliver(*lines((4, "08:00")))
+    start = partial(idle_flush.publish_despite_outages, now=lambda: next(wall_clock))
+    with start(site.stream, site.folder) as job:
+        for _ in range(3):
+            job.drain()
+        assert rows_of(job.read(), "t") == [(march(5),)]
+        site.deliver("cut,off", *lines(*((day, "09:00") for day in range(4, 9))))
+        job.drain()
+    assert rows_of(job.read(), "t", "queue_count") == [(march(day), 1) for day in range(5, 9)]
+    assert rows_of(job.read_late(), "ts") == [(march(4, "09:00"),)]
+
+
+def test_streamed_windows_start_afresh_at_midnight(site):
+    start = partial(lot_prices.publish_lot_prices, size=timedelta(hours=5), wait=timedelta(hours=1))
+    run = site.runner(start, "t", "queue_count")
+    assert run(reading("A", march(4, "23:30")), reading("A", march(5, "00:59:59"))) == []
+    assert run(reading("A", march(4, "20:00")), reading("A", march(5, "01:00"))) == [(march(5), 2)]
+    closed = run(reading("A", march(4, "23:59")), reading("A", march(5, "06:00")))
+    assert closed == [(march(5), 2), (march(5, "05:00"), 2)]
+
+
+@pytest.mark.parametrize(
+    "start", [running_prices.publish_running_prices, lot_prices.keep_live_board]
+)
+def test_one_new_reading_shuffles_no_other_lots_state(site, start):
+    site.deliver(*(reading(f"lot {number}", march(1)) for number in range(500)))
+    start(site.stream, site.folder).finish()
+    site.deliver(reading("lot 7", march(2)))
+    assert 0 < shuffled_rows(site.spark, lambda: start(site.stream, site.folder).finish()) < 50
+
+
 def test_running_prices_continue_after_a_stop_between_the_two_tables(site):
     run = site.runner(running_prices.publish_running_prices, "t", "price")
     first = reading("A", march(2))
     assert run(first, first) == [(march(2), 11)]
-    with stops_before_marker("state/_done/1"):
+    with stops_before_marker("state", 1):
         run(first, reading("A", march(1)), reading("A", march(2)))
     assert run(reading("A", march(3))) == [(march(2), 11), (march(2), 12), (march(3), 13)]
 
@@ -142,7 +190,7 @@ def test_the_price_feed_keeps_running_prices_and_open_days(site):
     run = site.runner(running_prices.publish_price_feed, "model", "price")
     assert run(reading("A", march(1, "09:00"), 100)) == [("linear", 12)]
     late_for_the_lot = reading("A", march(1, "08:00"), 0)
-    with stops_before_marker("prices/_done/2"):
+    with stops_before_marker("prices", 2):
         run(late_for_the_lot, reading("A", march(2)))
     assert run() == [("demand", pytest.approx(10.12)), ("linear", 12), ("linear", 13)]
 
@@ -169,7 +217,7 @@ def test_competitor_prices_are_published_once_when_the_day_closes(site):
 def test_the_board_counts_no_delivery_twice(site):
     run = site.runner(lot_prices.keep_live_board, "lot_id", "occupancy", "queue_count")
     run(reading("A", march(2, "09:00"), 10), reading("B", march(2), 20))
-    with stops_before_marker("board/_done/1"):
+    with stops_before_marker("board", 1):
         run(reading("A", march(2, "08:00"), 30), reading("A", march(1), 40))
     assert run(reading("B", march(3), 60)) == [("A", 10, 2), ("B", 60, 1)]
 
