@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from curbrate.functions.pricing import clamp
 from curbrate.models.elasticity import daily_rates, lot_responses, town_elasticities
+from curbrate.models.training import holdout_start
 from curbrate.operators.cleaning import CONGESTED, UNDERUSED
 from curbrate.operators.competition import with_neighbour_mean
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.operators.usage import lot_towns
 from curbrate.rules import CompetitionRule, DemandRule
-from curbrate.workspace import materialize
+from curbrate.workspace import materialize, scaffolding
 
 # The elasticity commonly assumed for parking, and the lot-days of evidence that it is worth.
 _PRIOR_ELASTICITY = -0.3
@@ -33,33 +34,28 @@ def price_policy(
     Utilization is taken to scale with `(price / posted_rate) ** elasticity`, with the elasticity
     learned per town. The price follows the rates of the lots nearby as far as that keeps the hour's
     quiet days (mean less one deviation) from being underused and its busy days (mean plus one)
-    from being congested. If no price does both, avoiding congestion wins.
-    """
-    readings = materialize(readings.select("lot_id", "ts", "utilization"), "utilization")
-    hours = readings.groupBy("lot_id", F.hour("ts").alias("hour_of_day")).agg(
-        F.count("*").alias("readings"),
-        F.avg("utilization").alias("utilization"),
-        F.stddev_pop("utilization").alias("deviation"),
-    )
-    markets = _lot_markets(readings, posted_rates, lots, competition.radius_m)
-    rows = hours.join(markets, "lot_id", "left").fillna(
-        {"posted_rate": DemandRule.base_price, "elasticity": _PRIOR_ELASTICITY}
-    )
+    from being congested. If no price does both, avoiding congestion wins. `is_bounded` marks the
+    prices that would go further from the posted rate than the model is trusted.
 
+    Without a sighting of its rate, nothing says how a lot would respond. It then gets the base
+    price, moved toward its rivals', and neither `posted_rate` nor `expected_utilization`.
+    """
     rate, elasticity = F.col("posted_rate"), F.col("elasticity")
     usual, deviation = F.col("utilization"), F.col("deviation")
 
     def price_that_moves(level: Column, goal: float) -> Column:
         return rate * F.pow(F.greatest(level, F.lit(0.0)) / goal, -1 / elasticity)
 
-    market_price = rate + (F.coalesce("rival_rate", rate) - rate) * competition.pull
+    anchor = F.coalesce(rate, F.lit(DemandRule.base_price))
+    market_price = anchor + (F.coalesce("rival_rate", anchor) - anchor) * competition.pull
     steered = clamp(
         market_price,
         floor=price_that_moves(usual + deviation, CONGESTED),
         ceiling=price_that_moves(usual - deviation, UNDERUSED),
     )
-    expected = F.least(usual * F.pow(F.col("price") / rate, elasticity), F.lit(1.0))
-    return rows.withColumn("price", clamp(steered, rate / _MAX_MOVE, rate * _MAX_MOVE)).select(
+    trusted = clamp(steered, rate / _MAX_MOVE, rate * _MAX_MOVE)
+    model = _response_model(readings, posted_rates, lots, competition.radius_m)
+    return model.withColumn("price", F.when(rate.isNull(), market_price).otherwise(trusted)).select(
         "lot_id",
         "hour_of_day",
         "readings",
@@ -68,10 +64,64 @@ def price_policy(
         "rival_rate",
         "elasticity",
         "price",
-        expected.alias("expected_utilization"),
+        (rate.isNotNull() & (trusted != steered)).alias("is_bounded"),
+        _utilization_at(F.col("price")).alias("expected_utilization"),
+    )
+
+
+def response_check(
+    readings: DataFrame, posted_rates: DataFrame, lots: DataFrame, trials: DataFrame
+) -> DataFrame:
+    """Score the policy's response model on the last week of `valid_trials`, per `tried_rate`.
+
+    The model sees no trial, and no reading or posted rate of that week. `model_error` is its mean
+    absolute error in utilization, and `no_response_error` that of assuming that rates don't matter.
+    """
+    cutoff = holdout_start(trials, "hour_start")
+    model = _response_model(
+        readings.where(F.col("ts") < cutoff),
+        posted_rates.where(F.col("observed_at") < cutoff),
+        lots,
+        CompetitionRule.radius_m,
+    )
+    held_out = trials.where(F.col("hour_start") >= cutoff).withColumnRenamed("utilization", "seen")
+    scored = spread_join(
+        held_out.withColumn("hour_of_day", F.hour("hour_start")),
+        model.where(F.isnotnull("posted_rate")),
+        ["lot_id", "hour_of_day"],
+        heavy=heavy_keys(held_out, "lot_id"),
+        spread_by=["trial_id"],
+    )
+    expected = _utilization_at(F.col("tried_rate"))
+    return scored.groupBy("tried_rate").agg(
+        F.count("*").alias("trials"),
+        F.avg("seen").alias("utilization"),
+        F.avg(expected).alias("expected_utilization"),
+        F.avg(F.abs(expected - F.col("seen"))).alias("model_error"),
+        F.avg(F.abs(F.col("utilization") - F.col("seen"))).alias("no_response_error"),
     )
 
 
+def _response_model(
+    readings: DataFrame, posted_rates: DataFrame, lots: DataFrame, radius_m: float
+) -> DataFrame:
+    """Per lot and hour of the day, the `utilization` and its `deviation`, with `_lot_markets`."""
+    with scaffolding(readings.sparkSession, "response-model") as keep:
+        readings = materialize(readings.select("lot_id", "ts", "utilization"), "utilization")
+        hours = readings.groupBy("lot_id", F.hour("ts").alias("hour_of_day")).agg(
+            F.count("*").alias("readings"),
+            F.avg("utilization").alias("utilization"),
+            F.stddev_pop("utilization").alias("deviation"),
+        )
+        markets = _lot_markets(readings, posted_rates, lots, radius_m)
+        return keep(hours.join(markets, "lot_id", "left").fillna({"elasticity": _PRIOR_ELASTICITY}))
+
+
+def _utilization_at(price: Column) -> Column:
+    level = F.col("utilization") * F.pow(price / F.col("posted_rate"), F.col("elasticity"))
+    return F.when(level > 1, 1.0).otherwise(level)
+
+
 def _lot_markets(
     readings: DataFrame, posted_rates: DataFrame, lots: DataFrame, radius_m: float
 ) -> DataFrame:

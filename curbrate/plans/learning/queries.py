@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbrate.models import congestion, elasticity, forecast, policy, segments, traffic
+from curbrate.models import congestion, elasticity, forecast, policy, segments, traffic, trials
 from curbrate.models.demand_weights import PREDICTORS, fit_weights
 from curbrate.operators.audit import repair_audit
+from curbrate.operators.competition import competitor_prices
 from curbrate.operators.demand import lot_prices
+from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans import inputs
 from curbrate.sources.tables import read_table
 
@@ -64,3 +66,24 @@ def learned_price_policy(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "posted_rates"),
         read_table(spark, data_dir, "lots"),
     )
+
+
+def price_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the policy's model foresees the utilization at rates tried in a held-out week."""
+    return policy.response_check(
+        inputs.clean(spark, data_dir),
+        read_table(spark, data_dir, "posted_rates"),
+        read_table(spark, data_dir, "lots"),
+        trials.valid_trials(read_table(spark, data_dir, "price_trials")),
+    )
+
+
+def price_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From randomly tried rates, the underuse and congestion that each model would cause."""
+    lots = read_table(spark, data_dir, "lots")
+    return trials.evaluate_models(
+        trials.valid_trials(read_table(spark, data_dir, "price_trials")),
+        inputs.timed_running_prices(spark, data_dir),
+        competitor_prices(inputs.daily_prices(spark, data_dir), Neighbourhoods.of(lots)),
+        lots,
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbrate.jobs.clean_table import CleanReadingTable
 from curbrate.jobs.loading import screen_readings
-from curbrate.operators import audit, quality, runs
+from curbrate.operators import audit, outages, quality, runs
 from curbrate.operators.features import MEASURES
 from curbrate.plans import inputs
 from curbrate.sources.tables import read_table
@@ -28,7 +28,10 @@ def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All deliveries merged into one plausible reading per lot and time; corrections win."""
     table = CleanReadingTable(spark, work_folder(spark, "clean-readings"))
-    table.catch_up(read_table(spark, data_dir, "lot_readings"))
+    raw = read_table(spark, data_dir, "lot_readings")
+    # History is loaded in one step, and the latest delivery is then merged into the stored rows.
+    table.catch_up(raw.where(F.col("batch_no") < raw.agg(F.max("batch_no")).first()[0]))
+    table.catch_up(raw)
     return table.read().select("lot_id", "ts", "obs_id", *MEASURES, "utilization", "versions")
 
 
@@ -58,6 +61,11 @@ def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lateness_tradeoff(inputs.features(spark, data_dir))
 
 
+def flush_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much sooner a flush during an outage publishes it, and what lines that costs."""
+    return outages.flush_tradeoff(read_table(spark, data_dir, "timed_lines"))
+
+
 def published_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices that the stream publishes against those from all lines, late ones too."""
     return audit.published_price_audit(read_table(spark, data_dir, "feature_lines"))

@@ -8,7 +8,7 @@ import math
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.builders import march, reading
+from tests.builders import feed_line, march, reading
 
 _LOTS = ["A", "a", "A ", "", "É", "Ｚ", "😀", "B", "C", "D", "E", "F", "unlisted", None]
 _HEADER = (
@@ -42,6 +42,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             (5, "not a number", 2, 10, 5, 50, 1, 0.5, math.nan, 2, 0.1, 10),
             (6, "infinite", 2, 10, 5, math.inf, 1, 0.5, -0.3, 2, 0.1, 10),
         ],
+        "timed_lines": _timed_lines(random),
+        "price_trials": _trials(random),
     }
 
 
@@ -163,3 +165,22 @@ def _rates(random: Random) -> list[tuple]:
 
     rows = [(rate_id, random.choice(lots), seen(), random.choice(rates)) for rate_id in range(300)]
     return rows + rows[:10]
+
+
+def _timed_lines(random: Random) -> list[tuple]:
+    def line(line_id: int, ts: datetime) -> tuple:
+        text = random.choice([feed_line(ts)] * 9 + [None])
+        return line_id, _arrival(random, ts)["received_at"], text
+
+    return [line(line_id, _moment(random)) for line_id in range(400)]
+
+
+def _trials(random: Random) -> list[tuple]:
+    def trial(trial_id: int) -> tuple:
+        hour = random.choice([_moment(random)] * 9 + [None])
+        rate = random.choice([5, 7, 10, 14, 20] * 3 + [0, 1000, math.nan, None])
+        counts = random.choice([0, 29, 30, 90, 120, -1, None]), random.choice([100] * 9 + [0])
+        return trial_id, random.choice([*_LOTS, "HUB", "HUB"]), hour, 0, rate, *counts
+
+    rows = [trial(trial_id) for trial_id in range(600)]
+    return rows + rows[:20]

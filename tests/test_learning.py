@@ -229,6 +229,36 @@ def test_the_policy_prices_every_hour_of_every_lot_within_bounds(spark, any_dir)
     policy = in_order(queries.learned_price_policy(spark, any_dir), "lot_id", "hour_of_day")
     hours = sorted(set(zip(rows.lot_id, rows.ts.dt.hour)))
     assert list(zip(policy.lot_id, policy.hour_of_day)) == hours
-    assert (policy.price / policy.posted_rate).between(0.5, 2).all()
-    healthy = policy[["utilization", "expected_utilization"]].apply(lambda u: u.between(0.3, 0.9))
-    assert healthy.expected_utilization.mean() >= healthy.utilization.mean()
+    seen, unseen = policy[policy.posted_rate.notna()], policy[policy.posted_rate.isna()]
+    moves = seen.price / seen.posted_rate
+    assert moves.between(0.5, 2).all() and moves[seen.is_bounded].isin([0.5, 2]).all()
+    assert unseen.expected_utilization.isna().all() and not unseen.is_bounded.any()
+    sighted = set(run_definition("sightings", any_dir)["lot_id"].to_pylist())
+    assert set(seen.lot_id) <= sighted and not set(unseen.lot_id) & sighted
+
+
+def test_the_response_model_is_scored_on_a_week_that_it_has_not_seen(spark, tmp_path):
+    def parked(rate: float) -> int:
+        return round(5000 * (rate / 10) ** -0.5)
+
+    lots, rates = [f"lot {number}" for number in range(60)], (8, 10, 12.5)
+    days = [(lot, march(day, "12:00"), rates[day % 3]) for lot in lots for day in range(1, 31)]
+    # The held-out week's readings are nonsense, which would show if the model learned from them.
+    readings = [
+        reading(lot, ts, parked(rate) if ts.day < 24 else 1, capacity=10_000)
+        for lot, ts, rate in days
+    ]
+    tried = [(march(day, "12:00"), rate) for day in (23, 24, 30) for rate in (5, 20)]
+    folder = write_tables(
+        tmp_path,
+        lot_readings=readings,
+        lots=[(lot, "Town") for lot in lots],
+        posted_rates=[(rate_id, *row) for rate_id, row in enumerate(days)],
+        price_trials=[
+            (trial_id, "lot 1", hour, 0, rate, parked(rate), 10_000)
+            for trial_id, (hour, rate) in enumerate(tried)
+        ],
+    )
+    scores = in_order(queries.price_response_check(spark, folder), "tried_rate")
+    assert scores.trials.tolist() == [2, 2] and (scores.model_error < 0.005).all()
+    assert scores.no_response_error.tolist() == pytest.approx([0.207, 0.146], abs=0.005)
