@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,14 @@ from curbrate.jobs.daily_price_table import DailyPriceTable
 from curbrate.jobs.running_price_table import RunningPriceTables
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans.catalog import QUERIES
-from curbrate.rules import DemandRule, LinearRule
+from curbrate.rules import CompetitionRule, DemandRule, LinearRule
 from curbrate.session import build_session
 from curbrate.sources.csv_files import folder_records
 from curbrate.sources.feature_csv import read_csv_lines
-from curbrate.sources.inbox import csv_line_stream, table_stream
+from curbrate.sources.inbox import MAX_FILES, csv_line_stream, table_stream
 from curbrate.sources.tables import SCHEMAS
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
+from curbrate.workspace import short_lived_work
 
 # How often a job that keeps running is drained, which is when its watchdog, if any, looks.
 _DRAIN_EVERY_SECONDS = 60
@@ -31,14 +33,15 @@ def _readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["lot_readings"]).parquet(path)
 
 
-def _reading_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    return table_stream(spark, inbox, SCHEMAS["lot_readings"])
+def _reading_stream(spark: SparkSession, inbox: str, max_files: int | None) -> DataFrame:
+    return table_stream(spark, inbox, SCHEMAS["lot_readings"], max_files)
 
 
 # Each job with the reader of its input.
 _BATCH_JOBS = {
     "daily-prices": (end_to_end.csv_to_daily_prices, folder_records),
     "load-csv": (loading.load_csv_records, folder_records),
+    "price-csv": (loading.price_csv_records, folder_records),
     "load-feed": (loading.load_feed_lines, read_csv_lines),
     "screen": (loading.screen_readings, _readings),
     "features": (loading.write_feature_table, _readings),
@@ -59,6 +62,8 @@ _STREAM_JOBS = {
     "queue-sessions": (monitoring.report_queue_sessions, _reading_stream),
     "silent-lots": (monitoring.alert_on_silence, _reading_stream),
 }
+# The stream jobs whose result doesn't depend on how the files are cut into micro-batches.
+_FREELY_CUT = ("ingest", "live-board")
 _TABLES = {
     "clean-readings": CleanReadingTable,
     "daily-prices": DailyPriceTable,
@@ -66,14 +71,22 @@ _TABLES = {
 }
 
 
-def _with_tariff(job: Callable, values: Mapping[str, float]) -> Callable:
-    """Bind the rules that `job` takes to the parameter `values` given with `--set`."""
+def _with_parameters(job: Callable, values: Mapping[str, float]) -> Callable:
+    """Bind the `values` given with `--set` to the job's own parameters and to those of its rules.
+
+    A span of time, such as `wait`, is set in hours, as `wait_hours`.
+    """
     unused, bound = dict(values), {}
-    for argument, kind in (("rule", LinearRule), ("formula", DemandRule)):
-        names = unused.keys() & {field.name for field in fields(kind)}
-        if names and argument in inspect.signature(job).parameters:
-            rule = kind(**{name: unused.pop(name) for name in names})
-            bound[argument] = rule if kind is LinearRule else partial(demand_price, rule=rule)
+    for name, parameter in inspect.signature(job).parameters.items():
+        kind = DemandRule if name == "formula" else parameter.annotation
+        if kind in (LinearRule, DemandRule):
+            if given := unused.keys() & {field.name for field in fields(kind)}:
+                rule = kind(**{field: unused.pop(field) for field in given})
+                bound[name] = partial(demand_price, rule=rule) if name == "formula" else rule
+        elif kind in (timedelta, timedelta | None) and f"{name}_hours" in unused:
+            bound[name] = timedelta(hours=unused.pop(f"{name}_hours"))
+        elif kind in (int, float) and name in unused:
+            bound[name] = kind(unused.pop(name))
     if unused:
         raise SystemExit(f"this job has no parameter {', '.join(unused)}")
     return partial(job, **bound)
@@ -94,23 +107,27 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, read = _BATCH_JOBS[options.name]
-    _with_tariff(job, dict(options.set))(read(spark, options.input), options.output)
+    _with_parameters(job, dict(options.set))(read(spark, options.input), options.output)
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
-    table = _with_tariff(_TABLES[options.name], dict(options.set))(spark, options.output)
+    table = _with_parameters(_TABLES[options.name], dict(options.set))(spark, options.output)
     table.catch_up(_readings(spark, options.input))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     start, read = _STREAM_JOBS[options.name]
+    values = dict(options.set)
+    max_files = int(values.pop("max_files", MAX_FILES)) if options.name in _FREELY_CUT else None
     if start is lot_prices.publish_competitor_prices:
         if not options.lots:
             raise SystemExit(f"{options.name} needs --lots")
         lots = spark.read.schema(SCHEMAS["lots"]).parquet(options.lots)
-        start = partial(start, neighbourhoods=Neighbourhoods.of(lots))
-    start = _with_tariff(start, dict(options.set))
-    with start(read(spark, options.input), options.output) as job:
+        rule = CompetitionRule(**{n: values.pop(n) for n in ("radius_m", "pull") if n in values})
+        neighbourhoods = Neighbourhoods.of(lots, rule.radius_m)
+        start = partial(start, neighbourhoods=neighbourhoods, pull=rule.pull)
+    start = _with_parameters(start, values)
+    with start(read(spark, options.input, max_files), options.output) as job:
         job.drain()
         while options.follow and not job.queries[0].awaitTermination(_DRAIN_EVERY_SECONDS):
             job.drain()
@@ -138,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
                 action="append",
                 default=[],
                 metavar="NAME=NUMBER",
-                help="change a parameter of the price models, such as step_size or base_price",
+                help="change a parameter, such as step_size, base_price, radius_m or wait_hours",
             )
         command.set_defaults(action=action)
         return command
@@ -157,4 +174,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.action(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    with short_lived_work(spark):
+        options.action(spark, options)

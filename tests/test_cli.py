@@ -1,10 +1,11 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbrate.cli import main
 from curbrate.jobs.daily_price_table import DailyPriceTable
-from tests.builders import feed_line, march, reading, rows_of, write_tables
+from tests.builders import arrow_table, feed_line, march, reading, rows_of, write_tables
 
 
 @pytest.fixture
@@ -50,3 +51,17 @@ def test_stream(spark, tmp_path):
     (tmp_path / "inbox" / "feed.csv").write_text(f"{feed_line(march(1))}\n{feed_line(march(2))}\n")
     main(["stream", "pooled-prices", "--input", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/prices"), "t") == [(march(2),)]
+
+
+def test_a_stream_with_its_own_tariff_radius_and_wait(spark, tmp_path):
+    readings = [reading("A", march(1), 30), reading("B", march(1), 70)]
+    readings += [reading("A", march(2, "12:00")), reading("A", march(3, "05:00"))]
+    lots = [("A", None, None, 0, 0), ("B", None, None, 0.008, 0)]
+    write_tables(tmp_path, lots=lots)
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("lot_readings", readings), tmp_path / "inbox" / "readings")
+    paths = [f"--{name}={tmp_path}/{to}" for name, to in (("input", "inbox"), ("output", "out"))]
+    values = ["--set=base_price=100", "--set=radius_m=900", "--set=pull=0.5", "--set=wait_hours=6"]
+    main(["stream", "competitor-prices", *paths, f"--lots={tmp_path}/lots.parquet", *values])
+    prices = rows_of(spark.read.parquet(f"{tmp_path}/out/prices"), "t", "price")
+    assert prices == [(march(2), pytest.approx(101.2))] * 2
