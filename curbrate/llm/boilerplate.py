@@ -15,13 +15,18 @@ _SURE_DEVIATIONS = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 5, site: str | Column = "source", sketch_bits: int = 12
+    docs: DataFrame,
+    min_sites: int = 5,
+    site: str | Column = "source",
+    sketch_bits: int = 12,
+    count_column: str | None = "n_removed_lines",
 ) -> DataFrame:
     """Remove from `docs` (`doc_id`, `text`) every line that is found on `min_sites` sites or more.
 
-    Returns all rows and columns, with the shortened `text` and the count `n_removed_lines`, which
-    replaces a column of that name. Lines end at LF and are compared by a 64-bit hash, without the
-    white space around them. A line that one site repeats, however often, stays.
+    Returns all rows and columns. Where `text` got shorter, so does `n_chars` if there is one, and
+    `count_column` is added or replaced with the number of removed lines. Lines end at LF and are
+    compared by a 64-bit hash, without the white space around them. A line that one site repeats,
+    however often, stays.
 
     Each line's sites go into a HyperLogLog sketch of `2 ** sketch_bits` registers, merged before
     and after the shuffle. Only lines whose estimate is near the threshold are counted exactly.
@@ -43,11 +48,19 @@ def remove_boilerplate(
         staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("cut"))
         return F.array_join(F.transform(staying, lambda place: F.get(parts, place)), "\n")
 
-    text = F.col("row.text")
-    shortened = F.when(F.isnull("cut"), text).otherwise(let(F.split(text, "\n"), without_cut))
-    removed = F.zeroifnull(F.array_size("cut")).cast("long")
-    row = F.col("row").withField("text", shortened).withField("n_removed_lines", removed)
-    return with_decisions(docs, places, document_key()).select(row.alias("row")).select("row.*")
+    def with_text(text: Column) -> Column:
+        changed = F.col("row").withField("text", text)
+        has_length = "n_chars" in docs.columns
+        return changed.withField("n_chars", F.length(text)) if has_length else changed
+
+    shortened = let(let(F.split("row.text", "\n"), without_cut), with_text)
+    cleaned = with_decisions(docs, places, document_key()).withColumn(
+        "row", F.when(F.isnull("cut"), F.col("row")).otherwise(shortened)
+    )
+    if count_column:
+        removed = F.zeroifnull(F.array_size("cut")).cast("long")
+        cleaned = cleaned.withColumn("row", F.col("row").withField(count_column, removed))
+    return cleaned.select("row.*")
 
 
 def _line_hashes(docs: DataFrame, site: str | Column) -> DataFrame:
