@@ -1,12 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all documents that the one before it kept. All but the last return documents, with
-the columns they came with. The operators' docstrings say what becomes of nulls, repeated rows and
-the like; no stage fails on them, and no documents give none.
+the columns they came with, whatever those are called. In every stage, a null text counts as empty,
+a null id, language or source is one like any other, texts count whole however long, and no
+documents give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbrate.llm.boilerplate import remove_boilerplate
 from curbrate.llm.mixing import apply_mix
@@ -18,16 +18,13 @@ from curbrate.workspace import materialize, scaffolding
 
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the short and the repetitive, null texts too, and outliers of a language and source."""
+    """Drop the short, the repetitive and the outliers. Repeated rows share their verdict."""
     return drop_rejected(docs, judge_quality(docs))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. Every document stays, if need be empty."""
-    cleaned = remove_boilerplate(docs)
-    is_changed = F.col("n_removed_lines") > 0
-    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).to(docs.schema)
+    """Remove the lines that many sources share. Every row stays, repeated or left empty."""
+    return remove_boilerplate(docs, count_column=None)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
