@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from curbrate.workspace import materialize
 from tests.builders import rows_of
@@ -28,6 +30,24 @@ def test_planted_faults_go_at_their_stage_and_clean_documents_stay(spark):
     assert packed.groupBy().sum("length").first()[0] == tokens
 
 
+@pytest.mark.parametrize(
+    "name, row_counts",
+    [
+        ("quality_rules", [3]),
+        ("line_dedup", [10]),
+        ("simhash_near_dedup", [5]),
+        ("source_mixing", range(7, 15)),
+        ("best_fit_packing", [10]),
+    ],
+)
+def test_every_stage_takes_odd_rows_by_itself(spark, name, row_counts):
+    text = prose(Random(0), 60)
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (8, text), (8, text), (None, text)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert len(result.collect()) in row_counts
+    assert result.dtypes == docs.dtypes or name == "best_fit_packing"
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
