@@ -1,9 +1,9 @@
 """Formatting conversations of text, images, audio and documents for training."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -31,6 +31,7 @@ _FORMATTED = pa.schema(
         "conv_id": pa.int64(),
         "segment": pa.int64(),
         "overflow": pa.int64(),
+        "is_whole": pa.bool_(),
         "n_turns": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct(_SPAN)),
@@ -50,6 +51,7 @@ _DIGESTS = pa.schema(
         "n_tokens": pa.int64(),
     }
 )
+_PARTLY_DIGESTED = _FORMATTED.append(pa.field("digest", pa.struct(_DIGESTS)))
 _ROWS_AT_ONCE = 1024
 
 
@@ -71,9 +73,9 @@ def format_chats(
 
     Returns a row per conversation with `n_turns`, the `text`, its `loss_spans`, its `attachments`
     in order, and `n_tokens` once each placeholder is expanded at its `token_start`. An endless
-    conversation takes several rows, in order of `segment` (null last) and `overflow`. Each segment
-    has `segment_turns` turn numbers and can go to another task, and it overflows into a new row
-    after the turn that takes it to `segment_chars`. No turn is ever cut.
+    conversation takes several rows, in order of `segment` (null last) and `overflow`, and none of
+    them `is_whole`. Each segment has `segment_turns` turn numbers and can go to another task, and
+    it overflows into a new row after the turn that takes it to `segment_chars`. No turn is cut.
 
     Null roles, parts and texts are empty. Rows without a `conv_id` are one conversation. Turns
     without a number come last, ties go by role and parts, and repeated rows are repeated turns.
@@ -94,9 +96,14 @@ def format_chats(
 
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")
     rows = turns.select(F.col("conv_id").cast("long"), segment, "turn", "role", "parts")
+    # One more row at the head of segment 0 tells it that its conversation has other segments.
+    notices = rows.where("NOT segment <=> 0").select("conv_id").distinct()
+    notices = notices.withColumns({"segment": F.lit(0), "is_notice": F.lit(True)})
+    order = ("conv_id", "segment", "is_notice", "turn", "role", "parts")
     return (
-        rows.repartition("conv_id", "segment")
-        .sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
+        rows.unionByName(notices, allowMissingColumns=True)
+        .repartition("conv_id", "segment")
+        .sortWithinPartitions(*map(F.asc_nulls_last, order))
         .mapInArrow(format_all, from_arrow_schema(_FORMATTED))
     )
 
@@ -105,17 +112,28 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted chats back, and sum up each conversation so that it can be audited.
 
     `turns_sha256` covers the role and the text of every turn, each followed by a line feed.
-    `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask. A hash runs in
-    order, so a conversation streams through one task, which holds only a few rows at a time.
+    `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask. Whole conversations
+    are summed up where they lie. A hash runs in order, so each of the others streams through one
+    task, which holds only a few of its rows at a time.
     """
 
+    def digest_whole(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [_digested(row) if row["is_whole"] else row for row in _rows([batch])]
+            yield pa.RecordBatch.from_pylist(rows, _PARTLY_DIGESTED)
+
+    def finish(conv_id: int | None, rows: Iterator[dict]) -> dict:
+        first = next(rows)
+        return first["digest"] or _digest(conv_id, chain([first], rows))
+
     def digest_all(batches: Batches) -> Iterator[pa.RecordBatch]:
-        digests = (_digest(*chat) for chat in groupby(_rows(batches), itemgetter("conv_id")))
+        digests = starmap(finish, groupby(_rows(batches), itemgetter("conv_id")))
         while some := list(islice(digests, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, _DIGESTS)
 
     return (
-        formatted.repartition("conv_id")
+        formatted.mapInArrow(digest_whole, from_arrow_schema(_PARTLY_DIGESTED))
+        .repartition("conv_id")
         .sortWithinPartitions(*map(F.asc_nulls_last, ("conv_id", "segment", "overflow")))
         .mapInArrow(digest_all, from_arrow_schema(_DIGESTS))
     )
@@ -129,6 +147,9 @@ def _rows(batches: Batches) -> Iterator[dict]:
 
 def _segments(rows: Iterator[dict], costs: TokenCosts, segment_chars: int) -> Iterator[dict]:
     for (conv_id, segment), turns in groupby(rows, itemgetter("conv_id", "segment")):
+        head = next(turns)
+        turns = turns if head["is_notice"] else chain([head], turns)
+        is_only_segment = segment == 0 and not head["is_notice"]
         for overflow, first in enumerate(turns):
             transcript = Transcript(costs)
             for turn in chain([first], turns):
@@ -139,6 +160,7 @@ def _segments(rows: Iterator[dict], costs: TokenCosts, segment_chars: int) -> It
                 "conv_id": conv_id,
                 "segment": segment,
                 "overflow": overflow,
+                "is_whole": is_only_segment and not overflow and transcript.length < segment_chars,
                 "n_turns": transcript.turns,
                 "text": transcript.text(),
                 "loss_spans": transcript.loss_spans,
@@ -162,7 +184,11 @@ def _count_tokens(segments: list[dict], encoder: BatchEncoder) -> None:
         segment["n_tokens"] = total
 
 
-def _digest(conv_id: int | None, segments: Iterator[dict]) -> dict:
+def _digested(whole: dict) -> dict:
+    return {"conv_id": whole["conv_id"], "digest": _digest(whole["conv_id"], [whole])}
+
+
+def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
     sums = Counter(n_turns=0, loss_chars=0)
     for segment in segments:
