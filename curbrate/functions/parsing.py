@@ -60,6 +60,13 @@ def decimal_number(text: Column) -> Column:
     return F.when(_is(text, rf"{_INTEGER}(?:\.\d+)?"), text.try_cast("double"))
 
 
+def is_plain_feed_line(text: Column) -> Column:
+    """A quick test that only sound lines of the feed pass, and all of them but on 29 February."""
+    date = rf"{_YEAR}-(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+    time = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    return _is(text, rf"{date} {time}(?:,{_INTEGER}(?:\.0)?){{5}},{_INTEGER}(?:\.\d+)?")
+
+
 def field_type(text: Column) -> Column:
     """The position in `FIELD_TYPES` of the narrowest type that holds `text`."""
     return (

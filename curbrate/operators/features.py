@@ -105,5 +105,7 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The `nonconforming` lines of the feed."""
-    return nonconforming(conform_lines(lines))
+    """The `nonconforming` lines of the feed. Those that are plainly sound aren't parsed."""
+    text = F.col("line_text")
+    suspects = lines.where(text.isNull() | ~parsing.is_plain_feed_line(text))
+    return nonconforming(conform_lines(suspects))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbrate.functions import clock, geo, parsing, pricing
+from curbrate.operators.features import conform_lines
 from curbrate.session import session_settings
 from tests.builders import frame, march
 
@@ -104,3 +105,14 @@ def test_distances_from_zero_to_the_antipodes(spark):
     schema = "a double, b double, c double, d double"
     distances = evaluate(spark, schema, list(cases), geo.great_circle_m(*points))
     assert distances == pytest.approx(list(cases.values()), abs=1e-6)
+
+
+def test_the_quick_test_of_feed_lines_passes_no_line_that_parsing_rejects(spark):
+    dates = [f"{y:04}-{m:02}-{d:02}" for y in (0, 2023, 2024) for m in range(14) for d in range(33)]
+    times = [f"{date} 08:00:00" for date in dates]
+    times += [f"2024-03-04 {time}" for time in ("24:00:00", "23:60:00", "23:59:60", "8:00:00")]
+    texts = [f"{time},1,-2,3.0,1,0,0.25" for time in times]
+    texts += [f"{march(4)},1,2,3,1,{end}" for end in ("0.5,1", "0,1.", "0,1\n", "0,1,", "0")]
+    judged = conform_lines(frame(spark, "line_text string", [(text,) for text in texts]))
+    differing = judged.where(parsing.is_plain_feed_line(F.col("line_text")) != F.isnull("reason"))
+    assert [row.ts for row in differing.collect()] == [datetime(2024, 2, 29, 8)]
