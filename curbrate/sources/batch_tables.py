@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 from curbrate.files import Location
 from curbrate.operators.skew import broadcast_if_few
+from curbrate.session import session_settings, shuffle_partitions
 from curbrate.sources.outputs import replacing_writer
 
 COMPACT_AFTER = 16
 # The one "day" of a table that isn't split.
 _ALL_DAYS = ""
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class BatchTable:
@@ -35,7 +37,7 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.split_by = split_by
-        self._markers = Location(spark, f"{path}/_done")
+        self._markers = Location(spark, f"{path}/_done/markers")
         self._marker_count = 0
         self._last_marker: dict = {}
 
@@ -99,15 +101,18 @@ class BatchTable:
         return self._last_marker
 
     def _read_markers(self, schema: str) -> DataFrame:
-        folders = [self._markers.path] if self._latest_marker() else []
-        return self.spark.read.schema(schema).json(folders)
+        if not self._latest_marker():
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).json(self._markers.path)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        # Spark would start a task to list each of these small folders.
+        with session_settings(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
+            return reader.parquet(*folders).select(*schema.names)
 
     def _folder(self, number: int, day: str = _ALL_DAYS) -> str:
         return f"{self.path}/batch={number}" + (day and f"/{self.split_by}={day}")

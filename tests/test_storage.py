@@ -65,9 +65,9 @@ def test_matching_and_compaction_read_only_the_days_that_changed(spark, tmp_path
 
 
 def test_the_latest_of_many_batches_is_found_without_listing_them(spark, tmp_path, monkeypatch):
-    (tmp_path / "_done").mkdir()
+    (markers := tmp_path / "_done" / "markers").mkdir(parents=True)
     for count in range(777):
-        (tmp_path / "_done" / str(count)).write_text(f'{{"batch": {2 * count}}}')
+        (markers / str(count)).write_text(f'{{"batch": {2 * count}}}')
     looks, exists = [], Location.exists
     monkeypatch.setattr(Location, "exists", lambda path: looks.append(path) or exists(path))
     monkeypatch.delattr(Location, "names")
