@@ -65,7 +65,7 @@ def price_policy(
         "elasticity",
         "price",
         (rate.isNotNull() & (trusted != steered)).alias("is_bounded"),
-        _utilization_at(F.col("price")).alias("expected_utilization"),
+        utilization_at(F.col("price")).alias("expected_utilization"),
     )
 
 
@@ -78,12 +78,7 @@ def response_check(
     absolute error in utilization, and `no_response_error` that of assuming that rates don't matter.
     """
     cutoff = holdout_start(trials, "hour_start")
-    model = _response_model(
-        readings.where(F.col("ts") < cutoff),
-        posted_rates.where(F.col("observed_at") < cutoff),
-        lots,
-        CompetitionRule.radius_m,
-    )
+    model = response_model_before(cutoff, readings, posted_rates, lots)
     held_out = trials.where(F.col("hour_start") >= cutoff).withColumnRenamed("utilization", "seen")
     scored = spread_join(
         held_out.withColumn("hour_of_day", F.hour("hour_start")),
@@ -92,7 +87,7 @@ def response_check(
         heavy=heavy_keys(held_out, "lot_id"),
         spread_by=["trial_id"],
     )
-    expected = _utilization_at(F.col("tried_rate"))
+    expected = utilization_at(F.col("tried_rate"))
     return scored.groupBy("tried_rate").agg(
         F.count("*").alias("trials"),
         F.avg("seen").alias("utilization"),
@@ -102,6 +97,18 @@ def response_check(
     )
 
 
+def response_model_before(
+    cutoff: Column, readings: DataFrame, posted_rates: DataFrame, lots: DataFrame
+) -> DataFrame:
+    """What the policy knows of each lot and hour from the readings and rates before `cutoff`."""
+    return _response_model(
+        readings.where(F.col("ts") < cutoff),
+        posted_rates.where(F.col("observed_at") < cutoff),
+        lots,
+        CompetitionRule.radius_m,
+    )
+
+
 def _response_model(
     readings: DataFrame, posted_rates: DataFrame, lots: DataFrame, radius_m: float
 ) -> DataFrame:
@@ -117,7 +124,8 @@ def _response_model(
         return keep(hours.join(markets, "lot_id", "left").fillna({"elasticity": _PRIOR_ELASTICITY}))
 
 
-def _utilization_at(price: Column) -> Column:
+def utilization_at(price: Column) -> Column:
+    """The utilization that a row of the response model expects at `price`, if it can tell."""
     level = F.col("utilization") * F.pow(price / F.col("posted_rate"), F.col("elasticity"))
     return F.when(level > 1, 1.0).otherwise(level)
 

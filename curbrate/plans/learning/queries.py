@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbrate.models import congestion, elasticity, forecast, policy, segments, traffic, trials
 from curbrate.models.demand_weights import PREDICTORS, fit_weights
+from curbrate.models.trial_policy import trial_policy
 from curbrate.operators.audit import repair_audit
 from curbrate.operators.competition import competitor_prices
 from curbrate.operators.demand import lot_prices
@@ -78,6 +79,16 @@ def price_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trial_price_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lot and hour, the tried rate that most often avoided both underuse and congestion."""
+    return trial_policy(
+        inputs.clean(spark, data_dir),
+        read_table(spark, data_dir, "posted_rates"),
+        read_table(spark, data_dir, "lots"),
+        trials.valid_trials(read_table(spark, data_dir, "price_trials")),
+    )
+
+
 def price_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """From randomly tried rates, the underuse and congestion that each model would cause."""
     lots = read_table(spark, data_dir, "lots")

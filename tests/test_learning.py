@@ -262,3 +262,27 @@ def test_the_response_model_is_scored_on_a_week_that_it_has_not_seen(spark, tmp_
     scores = in_order(queries.price_response_check(spark, folder), "tried_rate")
     assert scores.trials.tolist() == [2, 2] and (scores.model_error < 0.005).all()
     assert scores.no_response_error.tolist() == pytest.approx([0.207, 0.146], abs=0.005)
+
+
+def test_trials_teach_the_best_rate_to_lots_that_had_none(spark, tmp_path):
+    usual = {8: 16, 12: 60, 17: 100}
+    readings = [
+        reading(lot, march(1, f"{hour:02}:00"), parked)
+        for lot in ("tried", "untried")
+        for hour, parked in [*usual.items(), (22, 40)]
+    ]
+
+    def parked(day: int, hour: int, rate: float) -> float:
+        # The held-out week tells the opposite, which would show if the policy learned from it.
+        wanting = 170 if hour == 17 else usual[hour]
+        return round(wanting * (10 / rate if day < 3 else rate / 10))
+
+    tried = [(d, h, r) for d in range(1, 10) for h in usual for r in (5, 7, 10, 14, 20)]
+    trials = [
+        (trial_id, "tried", march(day, f"{hour:02}:00"), 0, rate, parked(day, hour, rate), 100)
+        for trial_id, (day, hour, rate) in enumerate(tried)
+    ]
+    folder = write_tables(tmp_path, lot_readings=readings, price_trials=trials)
+    policy = queries.trial_price_policy(spark, folder).where("lot_id = 'untried'")
+    chosen = rows_of(policy, "hour_of_day", "price", "trials")
+    assert chosen == [(8, 5, 2), (12, 10, 2), (17, 20, 2), (22, 10, 0)]
