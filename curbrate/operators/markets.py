@@ -1,8 +1,9 @@
 """Markets: the groups of lots that chains of neighbours connect."""
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.functions import geo
@@ -13,6 +14,9 @@ from curbrate.rules import CompetitionRule
 from curbrate.workspace import materialize
 
 _CELLS_PER_RADIUS = 8
+# Crowded cells are divided by this factor at a time, but not below the precision of distances.
+_REFINEMENT = 4
+_SMALLEST_CELL_M = 0.001
 
 
 def competition_markets(lots: DataFrame, radius_m: float = CompetitionRule.radius_m) -> DataFrame:
@@ -20,11 +24,10 @@ def competition_markets(lots: DataFrame, radius_m: float = CompetitionRule.radiu
 
     All lots in a small cell are neighbours, so one stands in for them, and even the densest centre
     has few links. The stand-ins can miss a link near the radius. Only where that would join two of
-    the groups they form are the cells' lots compared one by one.
+    the groups they form are the cells opened.
     """
     side = radius_m / _CELLS_PER_RADIUS
-    cell = F.concat_ws(",", *(F.floor(F.col("point")[axis] / side) for axis in geo.AXES))
-    located = located_lots(lots).select("lot_id", "point", cell.alias("node"))
+    located = located_lots(lots).select("lot_id", "point", _cell(side).alias("node"))
     crowded = heavy_keys(located, "node", pairwise=True)
 
     cells = located.groupBy("node").agg(
@@ -50,6 +53,10 @@ def competition_markets(lots: DataFrame, radius_m: float = CompetitionRule.radiu
     )
 
 
+def _cell(side: float) -> Column:
+    return F.concat_ws(",", *(F.floor(F.col("point")[axis] / side) for axis in geo.AXES))
+
+
 def _markets_of_groups(cells: DataFrame, bridges: DataFrame) -> DataFrame:
     """Per `group` of cells, the `least` lot id and the number of `lots` in its market."""
     totals = F.min("least").alias("least"), F.sum("lots").alias("lots")
@@ -64,17 +71,35 @@ def _markets_of_groups(cells: DataFrame, bridges: DataFrame) -> DataFrame:
 def _bridges(
     pairs: DataFrame, groups: DataFrame, located: DataFrame, crowded: HeavyKeys, radius_m: float
 ) -> DataFrame:
-    """The links between different groups that the lots in `pairs` of cells turn out to have."""
+    """The links between different groups that the lots in `pairs` of cells turn out to have.
+
+    Crowded cells are divided first. The parts of two cells are then linked by their stand-ins, or
+    out of each other's reach, except for the few that face each other, and only those go on.
+    """
+    ends, side, found = ["group", "other_group"], radius_m / _CELLS_PER_RADIUS, []
     apart = (
         pairs.join(groups, "node")
         .join(groups.toDF("other", "other_group"), "other")
         .where("group != other_group")
     )
     points = located.select("node", "point").distinct()
+    distance = geo.great_circle_m(F.col("point"), F.col("other_point"))
+    while crowded and side > _SMALLEST_CELL_M:
+        side /= _REFINEMENT
+        wanted = apart.select("node").distinct()
+        points = spread_join(points, wanted, ["node"], heavy=crowded, spread_by=["point"])
+        points = materialize(points.withColumn("part", _cell(side)), "facing-points")
+        parts = points.groupBy("node", "part").agg(F.min("point").alias("point"))
+        facing = apart.join(parts, "node").join(parts.toDF("other", "to", "other_point"), "other")
+        facing = materialize(facing.where(distance <= radius_m + 2 * side * math.sqrt(3)), "parts")
+        found.append(facing.where(distance <= radius_m).select(ends).distinct())
+        undecided = facing.join(found[-1], ends, "left_anti")
+        apart = undecided.select("part", "to", *ends).toDF("node", "other", *ends)
+        points = points.select(F.col("part").alias("node"), "point")
+        crowded = heavy_keys(points, "node", pairwise=True)
+
     one_end = spread_join(points, apart, ["node"], heavy=crowded, spread_by=["point"])
     others = points.toDF("other", "other_point")
-    return (
-        spread_join(one_end, others, ["other"], heavy=crowded, spread_by=["point"])
-        .where(geo.great_circle_m(F.col("point"), F.col("other_point")) <= radius_m)
-        .select(F.col("group").alias("node"), F.col("other_group").alias("other"))
-    )
+    both_ends = spread_join(one_end, others, ["other"], heavy=crowded, spread_by=["point"])
+    links = reduce(DataFrame.union, found, both_ends.where(distance <= radius_m).select(ends))
+    return links.toDF("node", "other")

@@ -44,6 +44,19 @@ def test_a_dense_centre_and_a_long_road_form_one_market(spark):
     ]
 
 
+def test_dense_centres_near_the_radius_are_joined_only_by_a_true_link(spark):
+    square = np.random.default_rng(5).uniform(0, 40, (5000, 2))
+    square[:2] = (20, 0), (20, 40)
+    starts = {"a": 10, "b": 10 + 40 + 499.99, "c": 10 + 80 + 499.99 + 500.01}
+    places = {
+        f"{name} {index:04}": (north, start + east)
+        for name, start in starts.items()
+        for index, (north, east) in enumerate(square)
+    }
+    markets = competition_markets(lots_at(spark, places))
+    assert rows_of(markets.groupBy("market_id").count()) == [("a 0000", 10_000), ("c 0000", 5000)]
+
+
 def test_nearest_lots_in_a_dense_centre_and_from_far_outside(spark):
     points = np.r_[[(0, 30_000)], np.random.default_rng(2).uniform(-150, 150, (10_000, 2))]
     nearest = nearest_lots(lots_at(spark, {f"{i:05}": place for i, place in enumerate(points)}))
