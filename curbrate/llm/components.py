@@ -2,7 +2,7 @@
 
 A link is a row of `node` and `parent`, two longs. Tasks contract the links they see into stars, and
 a join then lets each node skip to its grandparent. These are the two alternating steps of Kiveris
-et al. (2014), so long chains take few rounds. Links are dealt out by their larger end and stars
+et al. (2014), so long chains take few passes. Links are dealt out by their larger end and stars
 centre on their smallest node, so no task ever has to see all of a large star.
 """
 
