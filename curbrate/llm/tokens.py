@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,17 @@ from tokenizers.pre_tokenizers import ByteLevel
 from curbrate.llm.batches import Batches, releasing_memory, slices_by_size, text_windows
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-WINDOW_BYTES = 3 * 2**20
+WINDOW_BYTES = 8 * 2**20
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 4 * 2**20
+_REMEMBERED_BYTES = 6 * 2**20
 _BYTES_PER_CALL = 2**16
 _WORDS_PER_TEXT = 128
 # The lead bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(punctuation.encode()))
 
 
 def tokenizer_file(path: str | None) -> str:
@@ -34,8 +37,9 @@ def tokenizer_file(path: str | None) -> str:
 class BatchEncoder:
     """Encodes many texts at once. The names of special tokens in a text are ordinary text.
 
-    Byte-level BPE never merges across the space or line feed before a word. With such a tokenizer,
-    texts are cut there and each distinct word is encoded once, which gives the same ids sooner.
+    Byte-level BPE never merges across the space or line feed before a word, nor a letter with the
+    punctuation after it. With such a tokenizer, texts are cut there and each distinct word is
+    encoded once, which gives the same ids sooner.
     """
 
     def __init__(self, path: str):
@@ -61,6 +65,7 @@ class BatchEncoder:
             return self._encode_whole(texts)
         data, text_bounds = _bytes_and_bounds(texts)
         is_cut = _word_starts(data, text_bounds)
+        is_cut[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -158,6 +163,7 @@ def _load(path: str) -> Tokenizer:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
     if isinstance(tokenizer.model, BPE):
         # This cache outlives its tokenizer, so a reused worker would grow with every task.
         tokenizer.model._resize_cache(0)

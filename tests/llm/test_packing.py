@@ -19,7 +19,7 @@ from curbrate.llm.tokens import BatchEncoder, token_pieces
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, plain_ids, prose, table, tokenizer_path
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　aé1.😀—", "  ", "\n\n", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　aé1.'😀—", "  ", "\n\n", "'s", "word", "<|endoftext|>"]
 LENGTHS = st.lists(st.integers(1, 20), min_size=1, max_size=60)
 ROWS = [*enumerate([*ODD_TEXTS, *(prose(Random(n), n * n) for n in range(25))]), (None, "no id")]
 ROWS += [(99, " a" * 63), (99, " a" * 63), (100, " a" * 64), (101, prose(Random(0), 30_000))]
