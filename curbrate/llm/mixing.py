@@ -69,8 +69,8 @@ def plan_mix(
             F.struct("source", "source_size", "target").alias("origin"),
             F.pmod(draw, F.ceil(F.col("units") / fan_in)).alias("slot"),
             F.struct(
-                draw.alias("draw"),
                 stake.cast("double").alias("stake"),
+                draw.alias("draw"),
                 F.floor(rate).alias("sure"),
                 *("doc_key", "size", "rows"),
             ).alias("unit"),
@@ -125,11 +125,14 @@ def _targets(units: DataFrame, weights: DataFrame, volume: float, max_copies: in
 
 
 def _round_in_tree(entrants: DataFrame, most_units: int, fan_in: int) -> DataFrame:
-    """Move the `mass` of every unit to 0 or its stake, but for one unit per source."""
+    """Move the `mass` of every unit to 0 or its stake, but for one unit per source.
+
+    The largest units of a group duel first, so that the one left undecided tends to be small.
+    """
     settled = []
     for level in count(1):
         groups = entrants.groupBy("origin", "slot").agg(
-            F.sort_array(F.collect_list(F.struct("unit", "mass"))).alias("field")
+            F.sort_array(F.collect_list(F.struct("unit", "mass")), asc=False).alias("field")
         )
         played = groups.withColumn("end", _duels(F.col("field"), level)).select(
             "origin", "slot", "end", F.posexplode("field.unit").alias("place", "unit")
