@@ -5,7 +5,6 @@ that share a cell are gathered into bundles. Only bundles are paired, and a pair
 """
 
 import math
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +12,16 @@ from pyspark.sql import functions as F
 from curbrate.llm.components import smallest_labels, thinned
 from curbrate.llm.joins import join_counted
 from curbrate.llm.lattice import SKETCH_BITS, LatticeHash
-from curbrate.llm.vector_bundles import CELLS, GAINS, Bundler
-from curbrate.session import shuffle_partitions
+from curbrate.llm.vector_bundles import GAINS, LANES, Bundler
+from curbrate.session import session_settings, shuffle_partitions
 from curbrate.workspace import materialize, scaffolding
 
 # By how many standard deviations sketches must differ too much before their pair is dismissed.
 _SKETCH_DEVIATIONS = 5
 # Bounds this near the threshold may be wrong by rounding, so the cosines themselves decide.
 _DOUBT = 1e-7
+# Lets rows that were dealt out by lane be joined by lane and cell where they are.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def embedding_groups(
@@ -96,22 +97,33 @@ def _bundles(vectors: DataFrame, bundler: Bundler, bundle_size: int) -> DataFram
 
 
 def _candidates(bundles: DataFrame, bundler: Bundler) -> DataFrame:
-    """Pairs of bundles of which one probes a cell of the other, unless the sketches rule it out."""
-    members = bundles.select("bundle", "width", "members")
-    filed = members.mapInArrow(partial(bundler.cells, probes=0), CELLS)
-    probing = members.mapInArrow(partial(bundler.cells, probes=bundler.hashing.probes), CELLS)
+    """Pairs of bundles of which one probes a cell of the other, unless the sketches rule it out.
+
+    One shuffle, of a row per bundle and lane, serves both sides of the join. Only after it do the
+    rows unfold into their cells.
+    """
+    visits = (
+        bundles.select("bundle", "width", "members")
+        .mapInArrow(bundler.lanes, LANES)
+        .repartition(shuffle_partitions(bundles.sparkSession), "lane")
+        .withColumn("visit", F.explode("visits"))
+        .withColumn("cell", F.shiftright("visit", 1))
+    )
+    filed = visits.where(F.col("visit").bitwiseAND(1) == 1)
     flip_chance = math.acos(bundler.threshold) / math.pi
     flips = SKETCH_BITS * flip_chance
     most_flips = math.ceil(flips + _SKETCH_DEVIATIONS * math.sqrt(flips * (1 - flip_chance)))
     differing = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high) - a.slack - b.slack")
-    return (
-        probing.alias("a")
-        .join(filed.alias("b").hint("shuffle_hash"), "cell")
+    pairs = (
+        visits.alias("a")
+        .join(filed.alias("b").hint("shuffle_hash"), ["lane", "cell"])
         .where((F.col("a.bundle") != F.col("b.bundle")) & (differing <= most_flips))
         .select(F.least("a.bundle", "b.bundle"), F.greatest("a.bundle", "b.bundle"))
         .toDF("left", "right")
         .distinct()
     )
+    with session_settings(bundles.sparkSession, _JOIN_IN_PLACE):
+        return materialize(pairs, "candidates")
 
 
 def _with_both(pairs: DataFrame, bundles: DataFrame, value: Column) -> DataFrame:
@@ -136,7 +148,7 @@ def _verified(bundles: DataFrame, bundler: Bundler) -> tuple[DataFrame, DataFram
         F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, part: total + part)).alias("gap"),
         (F.col("ours.radius") + F.col("theirs.radius") + _DOUBT).alias("radii"),
     )
-    balls = materialize(balls, "candidates")
+    balls = materialize(balls, "bounded-pairs")
     all_close = F.col("gap") + F.col("radii") <= bundler.reach
     none_close = F.col("gap") - F.col("radii") > bundler.reach
     unclear = _with_both(balls.where(~all_close & ~none_close), bundles, F.col("members"))

@@ -47,6 +47,9 @@ class LatticeHash:
     whose walls are nearest. `spread` is the standard deviation, per lattice coordinate, of the
     difference of two vectors that are just close enough.
 
+    A *lane* is the set of cells that agree in all blocks but a given one. A probe steps within one
+    block, so it never leaves the lanes through the vector's own cell.
+
     The defaults find 99% of the pairs right at the threshold, and nearly all closer ones.
     """
 
@@ -62,29 +65,44 @@ class LatticeHash:
         more = math.ceil(math.log(max(rows / _ROWS_FOR_DEFAULTS, 1), _ROWS_FACTOR_PER_BLOCK))
         return cls(tables=cls.tables * _TABLES_FACTOR_PER_BLOCK**more, blocks=cls.blocks + more)
 
-    def cells(self, units: np.ndarray, reach: float, table: int, probes: int = 0) -> np.ndarray:
-        """A row of keys per vector, its own cell first, for partners up to `reach` away."""
-        count, width = units.shape
-        random = np.random.default_rng([self.seed, width, table])
-        padded = max(width, 8 * self.blocks)
-        axes = np.linalg.qr(random.standard_normal((padded, 8 * self.blocks)))[0][:width]
-        shift = random.uniform(0, 2, 8 * self.blocks)
-        # Keys are linear in the doubled coordinates, so a neighbour's key is one addition away.
-        factors = random.integers(-(2**63), 2**63, (self.blocks, 8))
+    def cells(self, units: np.ndarray, reach: float, table: int) -> np.ndarray:
+        """The key of the cell in which each vector is filed, for partners up to `reach` away."""
+        _, nearest, factors = self._decoded(units, reach, table)
+        return _block_keys(nearest, factors).sum(axis=1)
 
-        points = (units @ axes * (padded**0.5 * self.spread / reach) + shift).reshape(-1, 8)
-        nearest = nearest_e8(points)
-        homes = (2 * nearest).astype(np.int64).reshape(count, -1) @ factors.reshape(-1, 1)
-        homes += random.integers(-(2**63), 2**63)
-        if not probes:
-            return homes
+    def visits(self, units: np.ndarray, reach: float, table: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the lanes and of the cells that each vector visits, in two like matrices.
+
+        The first `blocks` columns are the vector's own cell in each of its lanes; probes follow.
+        """
+        points, nearest, factors = self._decoded(units, reach, table)
+        parts = _block_keys(nearest, factors)
+        homes = parts.sum(axis=1, keepdims=True)
+        lanes = homes - parts + table * self.blocks + np.arange(self.blocks)
         steps = (factors @ (2 * NEIGHBOUR_STEPS).astype(np.int64).T).ravel()
-        remoteness = ((nearest - points) @ NEIGHBOUR_STEPS.T).reshape(count, -1)
-        nearest_walls = np.argpartition(remoteness, probes - 1, axis=1)[:, :probes]
-        return np.hstack([homes, homes + steps[nearest_walls]])
+        remoteness = ((nearest - points) @ NEIGHBOUR_STEPS.T).reshape(len(units), -1)
+        walls = np.argpartition(remoteness, self.probes, axis=1)[:, : self.probes]
+        probed_lanes = np.take_along_axis(lanes, walls // len(NEIGHBOUR_STEPS), axis=1)
+        cells = np.hstack([homes.repeat(self.blocks, axis=1), homes + steps[walls]])
+        return np.hstack([lanes, probed_lanes]), cells
 
     def sketches(self, units: np.ndarray) -> np.ndarray:
         """Per vector, the sides of `SKETCH_BITS` random planes on which it lies, in two words."""
         random = np.random.default_rng([self.seed, units.shape[1], self.tables])
         sides = units @ random.standard_normal((units.shape[1], SKETCH_BITS)) > 0
         return np.packbits(sides, axis=1).view(np.uint64)
+
+    def _decoded(self, units: np.ndarray, reach: float, table: int) -> tuple[np.ndarray, ...]:
+        """Per vector and block, its point and the nearest of the lattice; and the keys' factors."""
+        width = units.shape[1]
+        random = np.random.default_rng([self.seed, width, table])
+        padded = max(width, 8 * self.blocks)
+        axes = np.linalg.qr(random.standard_normal((padded, 8 * self.blocks)))[0][:width]
+        shift = random.uniform(0, 2, 8 * self.blocks)
+        points = (units @ axes * (padded**0.5 * self.spread / reach) + shift).reshape(-1, 8)
+        return points, nearest_e8(points), random.integers(-(2**63), 2**63, (self.blocks, 8))
+
+
+def _block_keys(nearest: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Keys are linear in the doubled coordinates, so a neighbour's key is one addition away."""
+    return ((2 * nearest).astype(np.int64).reshape(-1, *factors.shape) * factors).sum(axis=2)

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from curbrate.llm.batches import Batches, run_bounds, slices_by_size, whole_groups
 from curbrate.llm.lattice import LatticeHash
 
-CELLS = "cell long, bundle long, low long, high long, slack int"
+# A visit is a hash of 15 bits of a cell in the lane, and a last bit for being filed in that cell.
+LANES = "lane long, visits array<short>, bundle long, low long, high long, slack int"
 GAINS = "left long, right long, digests array<string>, gains array<long>"
 _VECTORS_AT_ONCE = 4096
 
@@ -38,7 +39,7 @@ class Bundler:
         for batch in batches:
             for rows in _by_width(batch):
                 cells = self.hashing.cells(_units(_matrix(rows["vector"])), self.reach, table=0)
-                yield rows.append_column("cell", pa.array(cells[:, 0]))
+                yield rows.append_column("cell", pa.array(cells))
 
     def bundle(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Gather the vectors of every `group`, by which they are sorted, into bundles."""
@@ -55,8 +56,8 @@ class Bundler:
                 members = rows.append_column("links", pa.array(links)).take(order)
                 yield _bundle_rows(members, _units(vectors[order]), run_bounds(leaders[order]))
 
-    def cells(self, batches: Batches, probes: int) -> Iterator[pa.RecordBatch]:
-        """`CELLS`: where any member of a bundle is filed or probes, in every table.
+    def lanes(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """`LANES`: where any member of a bundle is filed or probes, in every table.
 
         Each row has a sketch of the bundle from which no member's differs in over `slack` bits.
         """
@@ -64,7 +65,7 @@ class Bundler:
             for rows in _by_width(batch):
                 sizes = pc.list_value_length(rows["members"]).to_numpy()
                 for some in slices_by_size(sizes, _VECTORS_AT_ONCE):
-                    yield self._cell_rows(rows[some], sizes[some], probes)
+                    yield self._lane_rows(rows[some], sizes[some])
 
     def compare(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """`GAINS` for the pairs of bundles that are linked: the links that each member gets."""
@@ -96,20 +97,18 @@ class Bundler:
                 free &= ~close[first]
         return leaders, (close | close.T) & (leaders[:, None] == leaders)
 
-    def _cell_rows(self, rows: pa.RecordBatch, sizes: np.ndarray, probes: int) -> pa.RecordBatch:
+    def _lane_rows(self, rows: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
         units = _units(_matrix(rows["members"].flatten().field("vector")))
         owners, starts = np.repeat(np.arange(len(rows)), sizes), np.cumsum(sizes) - sizes
         sketches = self.hashing.sketches(units)
         strays = np.bitwise_count(sketches ^ sketches[starts][owners]).sum(axis=1, dtype=np.int32)
-        tables = range(self.hashing.tables)
-        cells = np.hstack([self.hashing.cells(units, self.reach, at, probes) for at in tables])
-        visits = pa.table({"owner": np.repeat(owners, cells.shape[1]), "cell": cells.ravel()})
-        visits = visits.group_by(["owner", "cell"], use_threads=False).aggregate([])
-        owner = visits["owner"].to_numpy()
+        by_lane = self._visits_by_lane(units, owners)
+        owner = by_lane["owner"].to_numpy()
         low, high = sketches[starts].view(np.int64).T
         return pa.record_batch(
             {
-                "cell": visits["cell"].to_numpy(),
+                "lane": by_lane["lane"].combine_chunks(),
+                "visits": by_lane["visit_max_list"].combine_chunks(),
                 "bundle": rows["bundle"].take(owner),
                 "low": low[owner],
                 "high": high[owner],
@@ -117,6 +116,25 @@ class Bundler:
             }
         )
 
+    def _visits_by_lane(self, units: np.ndarray, owners: np.ndarray) -> pa.Table:
+        """Each owner's visits to each lane, one per cell, and as filed if any member is."""
+        tables = (self.hashing.visits(units, self.reach, at) for at in range(self.hashing.tables))
+        lanes, cells = (np.stack(keys, axis=1) for keys in zip(*tables))
+        cells = (cells >> 49).astype(np.int16)
+        is_filed = np.arange(cells.shape[2]) < self.hashing.blocks
+        visits = pa.table(
+            {
+                "owner": np.repeat(owners, cells[0].size),
+                "lane": lanes.ravel(),
+                "cell": cells.ravel(),
+                "visit": (cells << 1 | is_filed).ravel(),
+            }
+        )
+        by_cell = visits.group_by(["owner", "lane", "cell"], use_threads=False)
+        distinct = by_cell.aggregate([("visit", "max")])
+        by_lane = distinct.group_by(["owner", "lane"], use_threads=False)
+        return by_lane.aggregate([("visit_max", "list")])
+
 
 def _bundle_rows(members: pa.RecordBatch, units: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
     starts, sizes, width = bounds[:-1], np.diff(bounds), units.shape[1]

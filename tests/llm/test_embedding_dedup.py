@@ -46,11 +46,22 @@ def test_tables_for_larger_collections_keep_the_recall(rows, blocks):
     firsts = units(random.normal(size=(300, 64)))
     both, met = np.r_[firsts, turned(firsts, 0.9, random)], np.zeros(300, bool)
     for number in range(hashing.tables):
-        ours, theirs = np.split(hashing.cells(both, 0.2**0.5, number, hashing.probes), 2)
+        ours, theirs = np.split(hashing.visits(both, 0.2**0.5, number)[1], 2)
         met |= ((ours == theirs[:, :1]) | (theirs == ours[:, :1])).any(axis=1)
     assert hashing.blocks == blocks and met.mean() >= 0.97
 
 
+@pytest.mark.parametrize("blocks", [1, 2, 3])
+def test_a_probe_travels_in_a_lane_of_the_cell_that_it_looks_into(blocks):
+    random, hashing = np.random.default_rng(5), LatticeHash(blocks=blocks)
+    vectors = turned(units(random.normal(size=(1, 64))).repeat(400, 0), 0.97, random)
+    lanes, cells = hashing.visits(vectors, 0.2**0.5, table=3)
+    assert (cells[:, :blocks] == hashing.cells(vectors, 0.2**0.5, table=3)[:, None]).all()
+    filed = set(zip(lanes[:, :blocks].flat, cells[:, :blocks].flat))
+    hits = np.isin(cells, cells[:, 0])
+    assert hits[:, blocks:].sum() > 100 and set(zip(lanes[hits], cells[hits])) == filed
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(2)
     firsts = units(random.normal(size=(600, 64)))
