@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.llm.components import smallest_labels, thinned
-from curbrate.llm.joins import join_counted
+from curbrate.llm.joins import join_counted, possibly_among
 from curbrate.llm.lattice import SKETCH_BITS, LatticeHash
 from curbrate.llm.vector_bundles import GAINS, LANES, Bundler
 from curbrate.session import session_settings, shuffle_partitions
@@ -67,29 +67,35 @@ def _digest() -> Column:
 
 
 def _bundles(vectors: DataFrame, bundler: Bundler, bundle_size: int) -> DataFrame:
-    """Bundle the distinct vectors within their first cell; a crowded cell is salted first."""
-    distinct = vectors.groupBy("digest").agg(
-        F.min("vec_id").alias("label"),
-        F.count("*").alias("copies"),
-        F.first("vector").alias("vector"),
-        F.size(F.first("vector")).alias("width"),
-    )
-    layout = distinct.withColumn("cell", F.lit(0).cast("long")).schema
-    placed = materialize(distinct.mapInArrow(bundler.with_first_cell, layout), "first-cells")
-    crowded = materialize(
-        placed.groupBy("cell").count().where(F.col("count") > bundle_size), "crowded-cells"
+    """Bundle the distinct vectors within their first cell; a crowded cell is salted first.
+
+    This is the only shuffle of all vectors. Copies are merged both before and after it.
+    """
+    types = dict(vectors.dtypes)
+    measured = vectors.select("vec_id", "digest", "vector", F.size("vector").alias("width"))
+    placed = measured.mapInArrow(
+        bundler.place,
+        f"""digest string, vector {types["vector"]}, width int, label {types["vec_id"]},
+            copies long, cell long""",
     )
+    sizes = placed.groupBy("cell").agg(F.count_distinct(F.xxhash64("digest")).alias("count"))
+    crowded = materialize(sizes.where(F.col("count") > bundle_size), "crowded-cells")
     salts = F.ceil(F.coalesce("count", F.lit(1)) / bundle_size)
-    types = dict(placed.dtypes)
     return (
         join_counted(placed, crowded, "cell", "count", "digest", "left")
         .withColumn("group", F.xxhash64("cell", F.pmod(F.xxhash64("digest"), salts)))
         .repartition(shuffle_partitions(vectors.sparkSession), "group")
+        .groupBy("group", "digest", "width")
+        .agg(
+            F.min("label").alias("label"),
+            F.sum("copies").alias("copies"),
+            F.first("vector").alias("vector"),
+        )
         .sortWithinPartitions("group", "digest")
         .mapInArrow(
             bundler.bundle,
             f"""width int, centre array<float>, radius double, weight long, members array<struct<
-                digest string, label {types["label"]}, copies long, links long,
+                digest string, label {types["vec_id"]}, copies long, links long,
                 vector {types["vector"]}>>""",
         )
         .withColumn("bundle", F.monotonically_increasing_id())
@@ -127,9 +133,14 @@ def _candidates(bundles: DataFrame, bundler: Bundler) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, bundles: DataFrame, value: Column) -> DataFrame:
-    """Add `value` of the left bundle as `ours` and of the right one as `theirs`."""
+    """Add `value` of the left bundle as `ours` and of the right one as `theirs`.
+
+    Most bundles are in no pair, and are set aside before the joins shuffle them.
+    """
+    ends = pairs.select(F.explode(F.array(F.xxhash64("left"), F.xxhash64("right"))).alias("key"))
+    paired = possibly_among(bundles.withColumn("key", F.xxhash64("bundle")), ends, "key")
     for end, name in (("left", "ours"), ("right", "theirs")):
-        pairs = pairs.join(bundles.select(F.col("bundle").alias(end), value.alias(name)), end)
+        pairs = pairs.join(paired.select(F.col("bundle").alias(end), value.alias(name)), end)
     return pairs.select("left", "right", "ours", "theirs")
 
 

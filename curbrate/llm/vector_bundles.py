@@ -34,10 +34,10 @@ class Bundler:
         """The distance between two unit vectors right at the threshold."""
         return math.sqrt(2 - 2 * self.threshold)
 
-    def with_first_cell(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Add each vector's `cell` in the first table."""
+    def place(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Each batch's distinct vectors, with their `cell` in the first table."""
         for batch in batches:
-            for rows in _by_width(batch):
+            for rows in _by_width(_without_copies(batch)):
                 cells = self.hashing.cells(_units(_matrix(rows["vector"])), self.reach, table=0)
                 yield rows.append_column("cell", pa.array(cells))
 
@@ -152,6 +152,17 @@ def _bundle_rows(members: pa.RecordBatch, units: np.ndarray, bounds: np.ndarray)
     )
 
 
+def _without_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per `digest`, with its smallest id as `label` and its number of `copies`."""
+    ids = pa.table({"digest": batch["digest"], "id": batch["vec_id"], "row": np.arange(len(batch))})
+    merged = ids.group_by("digest", use_threads=False).aggregate(
+        [("id", "min"), ("row", "min"), ("row", "count")]
+    )
+    firsts = batch.drop_columns("vec_id").take(merged["row_min"].combine_chunks())
+    labelled = firsts.append_column("label", merged["id_min"].combine_chunks())
+    return labelled.append_column("copies", merged["row_count"].combine_chunks())
+
+
 def _by_width(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.filter(pc.equal(batch["width"], width)) for width in batch["width"].unique())
 

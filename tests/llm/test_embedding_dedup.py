@@ -8,6 +8,7 @@ import pytest
 
 from curbrate.llm.embedding_dedup import embedding_groups
 from curbrate.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, nearest_e8
+from curbrate.session import session_settings
 from tests.builders import rows_of
 from tests.llm.corpus import least_reachable, table, with_clashes
 
@@ -93,6 +94,13 @@ def test_large_groups_and_chains_equal_those_from_all_pairs(spark):
     assert rows_of(found) == sorted(expected)
 
 
+def test_copies_that_lie_in_many_batches_and_partitions_are_counted_together(spark):
+    rows = [(vec_id, [3.0, 4.0] if vec_id % 3 else [4.0, 3.0]) for vec_id in range(5, 65)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        groups = embedding_groups(embeddings(spark, rows).repartition(5), bundle_size=1)
+    assert rows_of(groups) == [(vec_id, 59, 5, vec_id == 5) for vec_id, _ in rows]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [3e300, 4e300]), (None, [3e-310, 4e-310])]
