@@ -83,7 +83,8 @@ class BatchTable:
     def _store(self, number: int, rows: DataFrame) -> dict:
         """Write a batch's files, and return what its marker must say about them."""
         folder = self._folder(number)
-        replacing_writer(rows, folder, self.split_by).parquet(folder)
+        # Whatever Spark wrote to a batch that has no marker is left from a stopped attempt.
+        replacing_writer(rows, folder, self.split_by, prefix="part").parquet(folder)
         return {}
 
     def _latest_marker(self) -> dict:

@@ -4,24 +4,34 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from curbrate.files import Location
 
+_BOOKKEEPING = ("_SUCCESS", "_temporary")
 
-def replacing_writer(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrameWriter:
-    """A writer that replaces an earlier output at `path` and refuses a folder with other content.
 
-    With `split_by`, rows are gathered by that column first, so that each value gets a few large
-    files; Spark spreads a value that is too large for one task over several.
+def replacing_writer(
+    rows: DataFrame, path: str, split_by: str | None = None, prefix: str = "part-curbrate"
+) -> DataFrameWriter:
+    """A writer that replaces its own earlier output at `path`, and refuses any other content.
+
+    The names of its files begin with `prefix`, which tells them from another application's. With
+    `split_by`, rows are gathered by that column first, so that each value gets a few large files;
+    Spark spreads a value that is too large for one task over several.
     """
-    own_prefixes = ("part-", "_SUCCESS", "_temporary", *([f"{split_by}="] if split_by else []))
-    for name in Location(rows.sparkSession, path).names():
-        if not name.startswith(own_prefixes):
-            raise FileExistsError(f"{path} holds {name!r}, which is no part of an earlier output")
-    if split_by is None:
-        return rows.write.mode("overwrite")
-    writer = rows.hint("rebalance", split_by).write.partitionBy(split_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    _refuse_other_content(Location(rows.sparkSession, path), prefix, split_by)
+    gathered = rows.hint("rebalance", split_by) if split_by else rows
+    options = {"mapreduce.output.basename": prefix, "partitionOverwriteMode": "static"}
+    writer = gathered.write.mode("overwrite").options(**options)
+    return writer.partitionBy(split_by) if split_by else writer
 
 
 def replace_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     """Write `rows` as the Parquet table at `path` and return that table."""
     replacing_writer(rows, path, split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _refuse_other_content(folder: Location, prefix: str, split_by: str | None = None) -> None:
+    for name in folder.names():
+        if split_by and name.startswith(f"{split_by}="):
+            _refuse_other_content(folder / name, prefix)
+        elif not name.startswith(prefix) and name not in _BOOKKEEPING:
+            raise FileExistsError(f"{folder.path} holds {name!r}, which no earlier run wrote")

@@ -94,6 +94,19 @@ def test_other_content_is_never_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("split_by", [None, "value"])
+def test_only_a_table_of_an_earlier_run_is_replaced(spark, tmp_path, split_by):
+    old, new = frame(spark, PAIRS, [(1, "old")]), frame(spark, PAIRS, [(2, "new")])
+    ours, theirs = str(tmp_path / "ours"), str(tmp_path / "theirs")
+    replace_table(old, ours, split_by)
+    assert rows_of(replace_table(new, ours, split_by)) == [(2, "new")]
+
+    old.write.parquet(theirs, partitionBy=split_by)
+    with pytest.raises(FileExistsError):
+        replace_table(new, theirs, split_by)
+    assert rows_of(spark.read.parquet(theirs)) == [(1, "old")]
+
+
 def test_working_files_go_to_the_shared_folder(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
