@@ -21,6 +21,7 @@ from curbrate.session import build_session
 from curbrate.sources.csv_files import folder_records
 from curbrate.sources.feature_csv import read_csv_lines
 from curbrate.sources.inbox import MAX_FILES, csv_line_stream, table_stream
+from curbrate.sources.outputs import input_folder
 from curbrate.sources.tables import SCHEMAS
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
 from curbrate.workspace import short_lived_work
@@ -30,7 +31,7 @@ _DRAIN_EVERY_SECONDS = 60
 
 
 def _readings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["lot_readings"]).parquet(path)
+    return spark.read.schema(SCHEMAS["lot_readings"]).parquet(input_folder(spark, path))
 
 
 def _reading_stream(spark: SparkSession, inbox: str, max_files: int | None) -> DataFrame:

@@ -33,6 +33,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The names in this folder, none if it doesn't exist, or its own if it is a file."""
         entries = self._system.listStatus(self._path) if self.exists() else []

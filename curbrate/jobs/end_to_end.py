@@ -30,7 +30,7 @@ def csv_to_daily_prices(
     to `daily_prices` the closed days that aren't there yet. So it can be started again at any
     point, or with more files, and no day is lost, repeated or changed.
     """
-    spark, export = records.sparkSession, f"{folder}/export"
+    spark = records.sparkSession
     features = reading_features(load_csv_records(records, f"{folder}/readings").accepted)
 
     # Files carry no id that could order the readings of one second.
@@ -38,7 +38,7 @@ def csv_to_daily_prices(
     running = running_prices(features.select("file_id", "lot_id", "ts", *ties, "ratio"), rule, ties)
     replace_table(running.drop("ratio"), f"{folder}/running_prices")
 
-    write_feature_csv(features, export)
+    export = write_feature_csv(features, f"{folder}/export")
     replace_table(rejected_lines(read_csv_lines(spark, export)), f"{folder}/rejected")
 
     streamed = accepted_lines(csv_line_stream(spark, export))

@@ -86,5 +86,4 @@ def write_feature_table(raw: DataFrame, path: str) -> DataFrame:
 
 def export_features(raw: DataFrame, path: str) -> DataFrame:
     """Export the seven features of all raw readings as time-ordered CSV, and read them back."""
-    write_feature_csv(reading_features(raw), path)
-    return read_feature_csv(raw.sparkSession, path)
+    return read_feature_csv(raw.sparkSession, write_feature_csv(reading_features(raw), path))

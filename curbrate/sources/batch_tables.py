@@ -1,9 +1,9 @@
 """Parquet tables that are written batch by batch, each batch whole and at most once.
 
-Plain Parquet has neither transactions nor MERGE. So every batch goes to its own folder,
-`batch=<n>`, and counts only once a marker in `_done` names it. A job that stops halfway leaves
-nothing visible, and one that repeats its last batch changes nothing. Markers are numbered from 0
-without gaps, so the latest is found without listing them. A table takes one writer.
+Plain Parquet has neither transactions nor MERGE. So every attempt at a batch goes to its own folder,
+`batch=<n>/attempt=<k>`, and counts only once a marker in `_done` names it. A job that stops halfway
+leaves nothing visible, and one that repeats its last batch changes nothing. Markers are numbered
+from 0 without gaps, so the latest is found without listing them. A table takes one writer.
 """
 
 import json
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from curbrate.files import Location
 from curbrate.operators.skew import broadcast_if_few
 from curbrate.session import session_settings, shuffle_partitions
-from curbrate.sources.outputs import replacing_writer
+from curbrate.sources.outputs import write_new_table
 
 COMPACT_AFTER = 16
 # The one "day" of a table that isn't split.
@@ -64,13 +64,20 @@ class BatchTable:
             return
         if latest is not None and number < latest:
             raise ValueError(f"batch {number} comes too late: {self.path} is already at {latest}")
-        marker = {"batch": number, "note": note, **self._store(number, rows.to(self.schema))}
+        attempt = 0
+        while Location(self.spark, self._folder(number, attempt)).exists():
+            attempt += 1
+        # The latest marker knows every batch that took more than one attempt.
+        retried = self._retried() | ({number: attempt} if attempt else {})
+        marker = {"batch": number, "attempt": attempt, "retried": retried, "note": note}
+        marker |= self._store(number, self._folder(number, attempt), rows.to(self.schema))
         (self._markers / str(self._marker_count)).write_text(json.dumps(marker))
 
     def read(self) -> DataFrame:
         """The rows of the table."""
         stored = self._read_folders([self.path] if self._latest_marker() else [])
-        return stored.join(self._read_markers("batch long"), "batch", "left_semi").drop("batch")
+        finished = self._read_markers("batch long, attempt long")
+        return stored.join(finished, finished.columns, "left_semi").drop(*finished.columns)
 
     def scan(self, numbers: Sequence[int]) -> DataFrame:
         """The rows stored in the given batches, with their number as `batch`."""
@@ -78,15 +85,19 @@ class BatchTable:
 
     def scan_days(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
         """Like `scan`, for pairs of a batch and one of its days, as text."""
-        return self._read_folders([self._folder(number, day) for number, day in parts])
+        retried = self._retried()
+        folders = [self._folder(number, retried.get(number, 0), day) for number, day in parts]
+        return self._read_folders(folders).drop("attempt")
 
-    def _store(self, number: int, rows: DataFrame) -> dict:
+    def _store(self, number: int, folder: str, rows: DataFrame) -> dict:
         """Write a batch's files, and return what its marker must say about them."""
-        folder = self._folder(number)
-        # Whatever Spark wrote to a batch that has no marker is left from a stopped attempt.
-        replacing_writer(rows, folder, self.split_by, prefix="part").parquet(folder)
+        write_new_table(rows, folder, self.split_by)
         return {}
 
+    def _retried(self) -> dict[int, int]:
+        retried = self._latest_marker().get("retried", {})
+        return {int(number): attempt for number, attempt in retried.items()}
+
     def _latest_marker(self) -> dict:
         """Look beyond the markers known so far, in steps that double and then halve."""
         count, step, is_overshot = self._marker_count, 1, False
@@ -107,7 +118,7 @@ class BatchTable:
         return self.spark.read.schema(schema).json(self._markers.path)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch", "long")
+        schema = StructType(list(self.schema)).add("batch", "long").add("attempt", "long")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -115,8 +126,9 @@ class BatchTable:
         with session_settings(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
             return reader.parquet(*folders).select(*schema.names)
 
-    def _folder(self, number: int, day: str = _ALL_DAYS) -> str:
-        return f"{self.path}/batch={number}" + (day and f"/{self.split_by}={day}")
+    def _folder(self, number: int, attempt: int, day: str = _ALL_DAYS) -> str:
+        folder = f"{self.path}/batch={number}/attempt={attempt}"
+        return folder + (day and f"/{self.split_by}={day}")
 
 
 class KeyedTable(BatchTable):
@@ -175,13 +187,13 @@ class KeyedTable(BatchTable):
     def _day(self) -> Column:
         return F.col(self.split_by).cast("string") if self.split_by else F.lit(_ALL_DAYS)
 
-    def _store(self, number: int, rows: DataFrame) -> dict:
+    def _store(self, number: int, folder: str, rows: DataFrame) -> dict:
         days = {day: held for day, held in self.days().items() if len(held) < self.compact_after}
         if crowded := self.days().keys() - days.keys():
             changes = rows.withColumn("batch", F.lit(number))
             rows = self.latest(self.versions(crowded).unionByName(changes))
-        super()._store(number, rows)
-        names = Location(self.spark, self._folder(number)).names()
+        super()._store(number, folder, rows)
+        names = Location(self.spark, folder).names()
         written = [name.partition("=")[2] for name in names if "=" in name]
         for day in written if self.split_by else [_ALL_DAYS]:
             days[day] = [*days.get(day, ()), number]

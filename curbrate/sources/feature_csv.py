@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbrate.operators.ordering import range_sorted
-from curbrate.sources.outputs import replacing_writer
+from curbrate.sources.outputs import input_folder, replacement
 
 # The layout: each column's header, the feature it holds and its declared type.
 _LAYOUT = (
@@ -19,21 +19,28 @@ _LAYOUT = (
 _HEADER_LINE = ",".join(header for header, _, _ in _LAYOUT)
 
 
-def write_feature_csv(features: DataFrame, path: str) -> None:
-    """Replace the export at `path`. In name order, its files run by time, missing times last."""
+def write_feature_csv(features: DataFrame, path: str) -> str:
+    """Replace the export at `path`, and return the folder of its files.
+
+    In name order, these run by time, missing times last.
+    """
     narrow = features.select(*(feature for _, feature, _ in _LAYOUT))
     rows = range_sorted(narrow, [F.asc_nulls_last("ts")]).select(
         *(F.col(feature).cast(kind).alias(header) for header, feature, kind in _LAYOUT)
     )
-    replacing_writer(rows, path).csv(path, header=True)
+    with replacement(features.sparkSession, path) as folder:
+        rows.write.csv(folder, header=True)
+    return folder
 
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export under its declared schema; another header or a broken row is an error."""
     schema = ", ".join(f"{header} {kind}" for header, _, kind in _LAYOUT)
-    return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    files = input_folder(spark, path)
+    return spark.read.csv(files, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of feature CSV files, without their headers, as `line_text`."""
-    return spark.read.text(path).toDF("line_text").where(F.col("line_text") != _HEADER_LINE)
+    """The lines of an export or of other feature CSV files, without headers, as `line_text`."""
+    lines = spark.read.text(input_folder(spark, path)).toDF("line_text")
+    return lines.where(F.col("line_text") != _HEADER_LINE)

@@ -1,37 +1,65 @@
-"""Outputs that a rerun replaces as a whole."""
+"""Outputs that a rerun replaces as a whole.
 
-from pyspark.sql import DataFrame, DataFrameWriter
+Every run writes a new folder, `run-<n>`, which becomes the output once a marker in `_done` names
+it. So readers find the earlier output whole until the new one is, a failed run changes nothing, and
+no file is ever removed. An output takes one writer.
+"""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from curbrate.files import Location
 
-_BOOKKEEPING = ("_SUCCESS", "_temporary")
+_RUN = re.compile(r"run-([0-9]+)")
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the files of the output at `path`: that of its latest finished run."""
+    if latest := _latest_run(Location(spark, path) / "_done"):
+        return f"{path}/run-{latest}"
+    raise FileNotFoundError(f"no run has finished an output at {path}")
+
+
+def input_folder(spark: SparkSession, path: str) -> str:
+    """`path` itself, or its `current_folder` if it is the output of another job."""
+    given = Location(spark, path)
+    is_output = given.is_folder() and _latest_run(given / "_done")
+    return current_folder(spark, path) if is_output else path
 
 
-def replacing_writer(
-    rows: DataFrame, path: str, split_by: str | None = None, prefix: str = "part-curbrate"
-) -> DataFrameWriter:
-    """A writer that replaces its own earlier output at `path`, and refuses any other content.
+@contextmanager
+def replacement(spark: SparkSession, path: str) -> Iterator[str]:
+    """The path of a new folder, which becomes the output at `path` if the block ends well.
 
-    The names of its files begin with `prefix`, which tells them from another application's. With
-    `split_by`, rows are gathered by that column first, so that each value gets a few large files;
-    Spark spreads a value that is too large for one task over several.
+    A `path` that holds anything but runs, such as another application's table, is refused.
     """
-    _refuse_other_content(Location(rows.sparkSession, path), prefix, split_by)
-    gathered = rows.hint("rebalance", split_by) if split_by else rows
-    options = {"mapreduce.output.basename": prefix, "partitionOverwriteMode": "static"}
-    writer = gathered.write.mode("overwrite").options(**options)
-    return writer.partitionBy(split_by) if split_by else writer
+    output = Location(spark, path)
+    if others := [name for name in output.names() if name != "_done" and not _RUN.fullmatch(name)]:
+        raise FileExistsError(f"{path} holds {others[0]!r}, which no earlier run wrote")
+    name = f"run-{max(_latest_run(output), _latest_run(output / '_done')) + 1}"
+    yield (output / name).path
+    (output / "_done" / name).write_text("")
 
 
 def replace_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
-    """Write `rows` as the Parquet table at `path` and return that table."""
-    replacing_writer(rows, path, split_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Make `rows` the Parquet table at `path` and return that table."""
+    with replacement(rows.sparkSession, path) as folder:
+        write_new_table(rows, folder, split_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def write_new_table(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
+    """Write `rows` as Parquet to a `folder` that doesn't exist yet.
+
+    With `split_by`, rows are gathered by that column first, so that each value gets a few large
+    files; Spark spreads a value that is too large for one task over several.
+    """
+    gathered = rows.hint("rebalance", split_by) if split_by else rows
+    gathered.write.parquet(folder, partitionBy=split_by)
 
 
-def _refuse_other_content(folder: Location, prefix: str, split_by: str | None = None) -> None:
-    for name in folder.names():
-        if split_by and name.startswith(f"{split_by}="):
-            _refuse_other_content(folder / name, prefix)
-        elif not name.startswith(prefix) and name not in _BOOKKEEPING:
-            raise FileExistsError(f"{folder.path} holds {name!r}, which no earlier run wrote")
+def _latest_run(folder: Location) -> int:
+    return max((int(run[1]) for run in map(_RUN.fullmatch, folder.names()) if run), default=0)

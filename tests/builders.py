@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbrate.operators.cleaning import clean_readings
 from curbrate.operators.features import reading_features
 from curbrate.operators.skew import HEAVY_KEY_ROWS
+from curbrate.sources.outputs import current_folder
 from curbrate.sources.tables import SCHEMAS
 
 # Settings that send small tables down the paths of large ones: split lots, salted joins, no
@@ -89,6 +90,11 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def current_table(spark: SparkSession, path: str | Path) -> DataFrame:
+    """What another application finds in the output at `path`."""
+    return spark.read.parquet(current_folder(spark, str(path)))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of `result` as sorted tuples, nulls first."""
     rows = map(tuple, result.select(*(columns or result.columns)).collect())

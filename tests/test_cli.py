@@ -5,7 +5,15 @@ import pytest
 
 from curbrate.cli import main
 from curbrate.jobs.daily_price_table import DailyPriceTable
-from tests.builders import arrow_table, feed_line, march, reading, rows_of, write_tables
+from tests.builders import (
+    arrow_table,
+    current_table,
+    feed_line,
+    march,
+    reading,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -29,17 +37,28 @@ def test_query(data_dir, capsys):
 def test_run(spark, data_dir):
     output = f"{data_dir}/features"
     main(["run", "features", "--input", f"{data_dir}/lot_readings.parquet", "--output", output])
-    assert rows_of(spark.read.parquet(output), "lot_id", "ratio") == [("A", 0.5)]
+    assert rows_of(current_table(spark, output), "lot_id", "ratio") == [("A", 0.5)]
 
 
 def test_run_with_another_tariff(spark, data_dir):
     paths = ["--input", f"{data_dir}/lot_readings.parquet", "--output", f"{data_dir}/feed"]
     main(["run", "price-feed", *paths, "--set", "step_size=4", "--set", "base_price=100"])
-    assert rows_of(spark.read.parquet(paths[-1]), "price") == [(12,), (pytest.approx(101.2),)]
+    assert rows_of(current_table(spark, paths[-1]), "price") == [(12,), (pytest.approx(101.2),)]
     with pytest.raises(SystemExit, match="no parameter step_size"):
         main(["run", "features", *paths, "--set", "step_size=4"])
 
 
+def test_a_job_takes_the_current_output_of_another(spark, data_dir):
+    def run(job: str, source: str, target: str) -> None:
+        main(["run", job, f"--input={data_dir}/{source}", f"--output={data_dir}/{target}"])
+
+    for _ in range(2):
+        run("screen", "lot_readings.parquet", "screened")
+        run("export", "screened/accepted", "export")
+    run("load-feed", "export", "loaded")
+    assert rows_of(current_table(spark, f"{data_dir}/loaded/accepted"), "ts") == [(march(1),)]
+
+
 def test_update(spark, data_dir):
     readings, output = f"{data_dir}/lot_readings.parquet", f"{data_dir}/prices"
     main(["update", "daily-prices", "--input", readings, "--output", output])

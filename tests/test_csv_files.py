@@ -19,7 +19,7 @@ from curbrate.operators.csv_records import (
 from curbrate.session import session_settings
 from curbrate.sources.csv_files import folder_records, upload_records
 from curbrate.workspace import materialize
-from tests.builders import frame, rows_of
+from tests.builders import current_table, frame, rows_of
 from tests.comparing import assert_same_rows
 
 TEXT_COLUMNS = {"SystemCodeNumber": "system_code_number", "VehicleType": "vehicle_type"}
@@ -130,7 +130,7 @@ def test_the_priced_table_has_a_typed_column_per_header_and_a_rerun_replaces_it(
     for content in ("Earlier\n1\n", "Occupancy,Floor no.,floor no.,Unused\n3.0,2,top,\nshort\n"):
         records = upload_records(frame(spark, "reading_files", [(7, "wide.csv", content)]))
         quarantine = price_csv_records(records, str(tmp_path)).quarantine
-    table = spark.read.parquet(f"{tmp_path}/accepted")
+    table = current_table(spark, f"{tmp_path}/accepted")
     (row,) = table.collect()
     assert {
         column.metadata["header"]: (column.dataType.simpleString(), row[column.name])

@@ -17,7 +17,7 @@ from curbrate.operators.skew import HEAVY_KEY_ROWS
 from curbrate.session import session_settings
 from curbrate.sources.csv_files import folder_records
 from curbrate.sources.deliveries import ChangedDeliveryError
-from tests.builders import feed_line, frame, march, reading, rows_of
+from tests.builders import current_table, feed_line, frame, march, reading, rows_of
 from tests.comparing import assert_same_rows
 from tests.measuring import damage, shuffled_rows
 from tests.stopping import stops_before_marker
@@ -33,7 +33,7 @@ def test_the_feature_table_is_split_by_date_and_replaced_by_a_rerun(raw, tmp_pat
     readings = raw(reading("A", march(2)), reading("B", None))
     table = loading.write_feature_table(readings, str(tmp_path))
     assert rows_of(table, "lot_id", "ts") == [("A", march(2)), ("B", None)]
-    days = sorted(path.name.split("=")[1] for path in tmp_path.glob("reading_date=*"))
+    days = sorted(path.name.split("=")[1] for path in tmp_path.glob("run-2/reading_date=*"))
     assert days == ["2024-03-02", "__HIVE_DEFAULT_PARTITION__"]
 
 
@@ -45,7 +45,7 @@ def test_the_export_runs_by_time_across_its_files(raw, tmp_path):
     loading.export_features(raw(reading("earlier run", march(31))), str(tmp_path))
     loading.export_features(raw(*readings), str(tmp_path))
 
-    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*.csv"))]
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("run-2/*.csv"))]
     header = "Timestamp,Occupancy,Capacity,QueueLength,Traffic,IsSpecialDay,VehicleWeight"
     assert len(files) > 1 and {lines[0] for lines in files} == {header}
     records = [line for lines in files for line in lines[1:]]
@@ -101,9 +101,9 @@ def test_the_whole_run_survives_a_stop_and_takes_more_files(spark, tmp_path):
     assert run() == [(1, march(2), 2)]
     upload("second.csv", 1, 2, 3)
     assert run() == [(1, march(2), 2), (2, march(3), 2)]
-    running = spark.read.parquet(f"{folder}/running_prices")
+    running = current_table(spark, f"{folder}/running_prices")
     assert rows_of(running, "seq", "price") == [(n, 10 + n) for n in range(1, 8)]
-    assert rows_of(spark.read.parquet(f"{folder}/rejected"), "reason") == [("vehicle_weight",)]
+    assert rows_of(current_table(spark, f"{folder}/rejected"), "reason") == [("vehicle_weight",)]
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, raw, tmp_path):
@@ -175,7 +175,7 @@ def test_a_delivery_for_one_lot_costs_nothing_for_other_lots_and_dates(spark, ra
     history = [reading(f"lot {number}", march(day)) for number in range(500) for day in (1, 2, 3)]
     tables = RunningPriceTables(spark, str(tmp_path))
     tables.catch_up(raw(*history))
-    damage(tmp_path, "*/batch=1/reading_date=2024-03-01/part-*")
+    damage(tmp_path, "*/batch=1/*/reading_date=2024-03-01/part-*")
     late = raw(reading("lot 7", march(2, "12:00"), 100, batch_no=2))
     assert shuffled_rows(spark, lambda: tables.catch_up(late)) < 100
     assert rows_of(tables.prices.scan([2]), "seq", "price") == [(2, 12), (3, 14), (4, 15)]

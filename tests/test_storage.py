@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from curbrate.files import Location
 from curbrate.session import session_settings
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
-from curbrate.sources.outputs import replace_table
+from curbrate.sources.outputs import current_folder, replace_table
 from curbrate.workspace import materialize, scaffolding, shared_folder, temporary_folder
-from tests.builders import frame, rows_of
+from tests.builders import current_table, frame, rows_of
 from tests.measuring import damage
 
 PAIRS = "id bigint, value string"
@@ -35,11 +35,17 @@ def test_an_unfinished_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), PAIRS)
     with pytest.raises(PySparkException):
         table.write(1, spark.range(1).withColumn("value", F.raise_error(F.lit("lost"))))
-    frame(spark, PAIRS, [(1, "left over")]).write.mode("append").parquet(f"{tmp_path}/batch=1")
+    stopped = f"{tmp_path}/batch=1/attempt=0"
+    frame(spark, PAIRS, [(1, "left over")]).write.mode("append").parquet(stopped)
     assert rows_of(table.read()) == []
     table.write(1, frame(spark, PAIRS, [(1, "whole")]))
     assert rows_of(table.read()) == [(1, "whole")]
 
+    table.write(2, frame(spark, PAIRS, [(2, "next")]))
+    reopened = BatchTable(spark, str(tmp_path), PAIRS)
+    assert rows_of(reopened.scan([1, 2])) == [(1, "whole", 1), (2, "next", 2)]
+    assert rows_of(spark.read.parquet(stopped)) == [(1, "left over")]
+
 
 def test_upserts_give_the_same_table_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], compact_after=2)
@@ -57,7 +63,7 @@ def test_matching_and_compaction_read_only_the_days_that_changed(spark, tmp_path
 
     table = KeyedTable(spark, str(tmp_path), "id bigint, day date", ["id"], "day", compact_after=2)
     table.write(0, on(1).union(on(2)))
-    damage(tmp_path, "batch=0/day=2024-03-01/part-*")
+    damage(tmp_path, "batch=0/*/day=2024-03-01/part-*")
     for number in range(1, 4):
         table.write(number, on(2))
         assert rows_of(table.matching(on(2))) == [(2, date(2024, 3, 2))]
@@ -95,18 +101,33 @@ def test_other_content_is_never_replaced(spark, tmp_path, target):
 
 
 @pytest.mark.parametrize("split_by", [None, "value"])
-def test_only_a_table_of_an_earlier_run_is_replaced(spark, tmp_path, split_by):
-    old, new = frame(spark, PAIRS, [(1, "old")]), frame(spark, PAIRS, [(2, "new")])
-    ours, theirs = str(tmp_path / "ours"), str(tmp_path / "theirs")
-    replace_table(old, ours, split_by)
-    assert rows_of(replace_table(new, ours, split_by)) == [(2, "new")]
-
-    old.write.parquet(theirs, partitionBy=split_by)
+def test_the_table_of_another_application_is_refused(spark, tmp_path, split_by):
+    theirs = str(tmp_path / "theirs")
+    frame(spark, PAIRS, [(1, "old")]).write.parquet(theirs, partitionBy=split_by)
     with pytest.raises(FileExistsError):
-        replace_table(new, theirs, split_by)
+        replace_table(frame(spark, PAIRS, [(2, "new")]), theirs, split_by)
+    with pytest.raises(FileNotFoundError):
+        current_folder(spark, theirs)
     assert rows_of(spark.read.parquet(theirs)) == [(1, "old")]
 
 
+@pytest.mark.parametrize("split_by", [None, "value"])
+def test_a_rerun_replaces_a_table_without_disturbing_its_readers(spark, tmp_path, split_by):
+    old = replace_table(frame(spark, PAIRS, [(1, "old")]), str(tmp_path), split_by)
+    new = replace_table(frame(spark, PAIRS, [(2, "new")]), str(tmp_path), split_by)
+    assert rows_of(new) == rows_of(current_table(spark, tmp_path)) == [(2, "new")]
+    assert rows_of(old) == [(1, "old")]
+
+
+def test_a_failed_rerun_leaves_the_earlier_table(spark, tmp_path):
+    replace_table(spark.range(1), str(tmp_path))
+    with pytest.raises(PySparkException):
+        replace_table(spark.range(1).select(F.raise_error("lost").cast("long")), str(tmp_path))
+    assert rows_of(current_table(spark, tmp_path)) == [(0,)]
+    replace_table(spark.range(7, 8), str(tmp_path))
+    assert rows_of(current_table(spark, tmp_path)) == [(7,)]
+
+
 def test_working_files_go_to_the_shared_folder(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -82,7 +82,7 @@ def test_ingest_keeps_late_and_repeated_lines(site, tmp_path):
     run(*lines((5, "08:00")))
     days = run("cut,off", *lines((4, "08:00"), (5, "08:00")))
     assert days == [("2024-03-04T00:00:00",), ("2024-03-05T00:00:00",), ("2024-03-05T00:00:00",)]
-    assert len({path.name for path in tmp_path.glob("output/features/*/reading_date=*")}) == 2
+    assert len({path.name for path in tmp_path.glob("output/features/*/*/reading_date=*")}) == 2
     quarantine = site.spark.read.parquet(f"{site.folder}/quarantine")
     assert rows_of(quarantine, "line_text", "reason") == [("cut,off", "field_count")]
 
@@ -95,7 +95,7 @@ def test_ingest_takes_a_backlog_in_steps_with_a_file_per_day(site, max_files, mi
     stream = csv_line_stream(site.spark, str(site.inbox), max_files)
     table = feed.ingest_feed(stream, site.folder).finish()
     assert rows_of(table, "t") == [(march(*time),) for time in times]
-    assert len(list(Path(site.folder).glob("features/*/*/part-*"))) == 2 * micro_batches
+    assert len(list(Path(site.folder).glob("features/*/*/*/part-*"))) == 2 * micro_batches
 
 
 def test_a_file_that_was_written_long_ago_is_still_read(site):
