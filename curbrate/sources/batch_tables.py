@@ -1,6 +1,6 @@
 """Parquet tables that are written batch by batch, each batch whole and at most once.
 
-Plain Parquet has neither transactions nor MERGE. So every attempt at a batch goes to its own folder,
+Plain Parquet has neither transactions nor MERGE. So every attempt at a batch has its own folder,
 `batch=<n>/attempt=<k>`, and counts only once a marker in `_done` names it. A job that stops halfway
 leaves nothing visible, and one that repeats its last batch changes nothing. Markers are numbered
 from 0 without gaps, so the latest is found without listing them. A table takes one writer.
