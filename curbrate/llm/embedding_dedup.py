@@ -13,6 +13,7 @@ from curbrate.llm.components import smallest_labels, thinned
 from curbrate.llm.joins import join_counted, possibly_among
 from curbrate.llm.lattice import SKETCH_BITS, LatticeHash
 from curbrate.llm.vector_bundles import GAINS, LANES, Bundler
+from curbrate.operators.skew import rows_per_task
 from curbrate.session import session_settings, shuffle_partitions
 from curbrate.workspace import materialize, scaffolding
 
@@ -22,6 +23,8 @@ _SKETCH_DEVIATIONS = 5
 _DOUBT = 1e-7
 # Lets rows that were dealt out by lane be joined by lane and cell where they are.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# How many of a task's worth of bundles are hashed beforehand, to find the crowded lanes.
+_SAMPLES_PER_TASK = 100
 
 
 def embedding_groups(
@@ -102,6 +105,37 @@ def _bundles(vectors: DataFrame, bundler: Bundler, bundle_size: int) -> DataFram
     )
 
 
+def divided_lanes(bundles: DataFrame, bundler: Bundler) -> DataFrame:
+    """The `LANES` of all `bundles`, with those that are too crowded for one task cut into tiles.
+
+    A crowded lane's bundles are dealt into shares, and every two shares form a tile: a lane of its
+    own. Any two bundles still meet, so the sample that finds such lanes costs no link.
+    """
+
+    def lanes_of(some: DataFrame) -> DataFrame:
+        return some.select("bundle", "width", "members").mapInArrow(bundler.lanes, LANES)
+
+    spark = bundles.sparkSession
+    limit = rows_per_task(spark)
+    if bundles.count() <= limit:
+        return lanes_of(bundles)
+    stride = max(limit // _SAMPLES_PER_TASK, 1)
+    sample = lanes_of(bundles.where(F.xxhash64("bundle") % stride == 0))
+    sizes = sample.groupBy("lane").agg(F.ceil(2 * stride * F.count("*") / limit).alias("shares"))
+    # Beyond one lane per partition, no lane has more rows than an average partition.
+    crowded = sizes.where("shares > 2").orderBy(F.desc("shares")).limit(shuffle_partitions(spark))
+    shares = F.coalesce("shares", F.lit(1))
+    own = F.pmod(F.xxhash64("lane", "bundle"), shares)
+    other = (own + F.col("step")) % shares
+    return (
+        lanes_of(bundles)
+        .join(F.broadcast(materialize(crowded, "crowded-lanes")), "lane", "left")
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(shares - 1, F.lit(1)))))
+        .withColumn("lane", F.xxhash64("lane", F.least(own, other), F.greatest(own, other)))
+        .drop("shares", "step")
+    )
+
+
 def _candidates(bundles: DataFrame, bundler: Bundler) -> DataFrame:
     """Pairs of bundles of which one probes a cell of the other, unless the sketches rule it out.
 
@@ -109,8 +143,7 @@ def _candidates(bundles: DataFrame, bundler: Bundler) -> DataFrame:
     rows unfold into their cells.
     """
     visits = (
-        bundles.select("bundle", "width", "members")
-        .mapInArrow(bundler.lanes, LANES)
+        divided_lanes(bundles, bundler)
         .repartition(shuffle_partitions(bundles.sparkSession), "lane")
         .withColumn("visit", F.explode("visits"))
         .withColumn("cell", F.shiftright("visit", 1))

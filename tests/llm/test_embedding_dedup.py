@@ -6,8 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from curbrate.llm.embedding_dedup import embedding_groups
+from curbrate.llm.embedding_dedup import divided_lanes, embedding_groups
 from curbrate.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, nearest_e8
+from curbrate.llm.queries import embedding_duplicates
+from curbrate.llm.tables import read_embeddings
+from curbrate.llm.vector_bundles import Bundler
+from curbrate.operators.skew import HEAVY_KEY_ROWS
 from curbrate.session import session_settings
 from tests.builders import rows_of
 from tests.llm.corpus import least_reachable, table, with_clashes
@@ -27,6 +31,12 @@ def turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> n
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside
 
 
+def groups_from_all_pairs(ids: list[int], vectors: np.ndarray) -> list[tuple]:
+    linked = units(vectors) @ units(vectors).T >= 0.9
+    components = least_reachable(linked, ids)
+    return sorted(zip(ids, linked.sum(axis=1) - 1, components, np.equal(ids, components)))
+
+
 def test_decoding_finds_a_lattice_point_with_no_nearer_neighbour():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     nearest = nearest_e8(points)
@@ -74,7 +84,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert links[:600] == links[600:]
 
 
-def test_large_groups_and_chains_equal_those_from_all_pairs(spark):
+@pytest.mark.parametrize("rows_per_task", ["100000", "10"])
+def test_large_groups_and_chains_equal_those_from_all_pairs(spark, rows_per_task):
     random = np.random.default_rng(3)
     tight, loose, start = np.split(units(random.normal(size=(3, 32))), 3)
     chain = [start]
@@ -85,13 +96,24 @@ def test_large_groups_and_chains_equal_those_from_all_pairs(spark):
     vectors = np.concatenate([*chain, *groups, tight.repeat(100, 0), random.normal(size=(50, 32))])
     vectors = vectors.astype(np.float32).astype(float)
     ids = random.permutation(len(vectors)).tolist()
-    linked = units(vectors) @ units(vectors).T >= 0.9
-    components = least_reachable(linked, ids)
-    expected = zip(ids, linked.sum(axis=1) - 1, components, np.equal(ids, components))
 
     rows = embeddings(spark, zip(ids, vectors.tolist()), "float")
-    found = embedding_groups(rows, hashing=LatticeHash(tables=32), bundle_size=40)
-    assert rows_of(found) == sorted(expected)
+    with session_settings(spark, {HEAVY_KEY_ROWS: rows_per_task}):
+        found = embedding_groups(rows, hashing=LatticeHash(tables=32), bundle_size=40)
+    assert rows_of(found) == groups_from_all_pairs(ids, vectors)
+
+
+def test_a_crowded_lane_is_cut_into_small_tiles_in_which_all_its_pairs_meet(spark):
+    rows = [(bundle, 2, [{"vector": [3.0, 4.0]}]) for bundle in range(1000)]
+    schema = "bundle long, width int, members array<struct<vector array<double>>>"
+    bundler = Bundler(0.9, LatticeHash(tables=1, blocks=1))
+    with session_settings(spark, {HEAVY_KEY_ROWS: "200"}):
+        lanes = divided_lanes(table(spark, schema, rows), bundler).toPandas()
+    met = np.zeros((1000, 1000), bool)
+    for _, tile in lanes.groupby("lane").bundle:
+        assert len(tile) < 300
+        met[np.ix_(tile, tile)] = True
+    assert met.all()
 
 
 def test_copies_that_lie_in_many_batches_and_partitions_are_counted_together(spark):
@@ -110,6 +132,12 @@ def test_odd_vectors(spark):
     assert Counter(rows_of(embedding_groups(embeddings(spark, rows)))) == Counter(expected)
 
 
+def test_the_query(spark, sample_dir):
+    ids, vectors = zip(*rows_of(read_embeddings(spark, sample_dir), "vec_id", "embedding"))
+    expected = groups_from_all_pairs(list(ids), np.array(vectors))
+    assert rows_of(embedding_duplicates(spark, sample_dir)) == expected
+
+
 def test_no_vectors_and_a_senseless_threshold(spark):
     assert embedding_groups(embeddings(spark, [])).count() == 0
     with pytest.raises(ValueError, match="threshold"):
