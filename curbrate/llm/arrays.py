@@ -35,3 +35,15 @@ def stretch(array: Column, start: Column, end: Column) -> Column:
     first, last = F.greatest(start, F.lit(0)), F.least(end, F.size(array)) - 1
     places = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
     return F.transform(places, lambda at: F.get(array, at))
+
+
+def sorted_contains(array: Column, value: Column) -> Column:
+    """Whether an ascending array holds `value`, by bisection; `array_contains` would scan it."""
+
+    def advance(at: Column, level: Column) -> Column:
+        ahead = at + F.call_function("shiftleft", F.lit(1), level)
+        return F.when(F.get(array, ahead) <= value, ahead).otherwise(at)
+
+    levels = F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))).cast("int")
+    place = F.aggregate(F.sequence(levels, F.lit(0), F.lit(-1)), F.lit(0), advance)
+    return F.get(array, place).eqNullSafe(value)

@@ -6,7 +6,7 @@ information `-log p(e)`, and a term `t` reveals `log (p(e | t) / p(e))` of it. T
 term's *disclosure*: 0 if it says nothing about the entity, and 1 if it pins the entity down.
 
 The chances are shares of the corpus's documents. Copies must not pass for evidence, so `p(e | t)`
-sets the *different* contexts in which the two meet against the documents that have the term alone.
+sets the *different* texts that hold both, however far apart, against those with the term alone.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbrate.llm.arrays import let, running, stretch
+from curbrate.llm.arrays import let, running, sorted_contains, stretch
 from curbrate.llm.identifiers import KINDS, identifiers, matches
 from curbrate.llm.joins import join_counted, possibly_among
 from curbrate.workspace import materialize, scaffolding
@@ -27,12 +27,11 @@ _TERM_PATTERN = r"[\p{L}\p{N}\p{M}]+"
 class DisclosureRule:
     """When a term counts as revealing.
 
-    It must stand within `window` terms of one entity in `min_texts` different texts, and make that
+    It must occur together with one entity, anywhere in `min_texts` different texts, and make that
     entity at least `min_confidence` likely. From a disclosure of `generalise_at` it gives way to
     its class, such as `[NAME]`. From `remove_at` it goes without a trace.
     """
 
-    window: int = 8
     min_texts: int = 1
     min_confidence: float = 0.75
     generalise_at: float = 0.8
@@ -53,9 +52,11 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # Documents that share this hash only share a list of terms to look for, which does no harm.
     texts = texts.withColumn("document", F.xxhash64("doc_id", "text"))
+    texts = texts.withColumn("content", F.xxhash64("text"))
     with scaffolding(docs.sparkSession, "revealing-terms") as keep:
         revealing = keep(_revealing_terms(texts, rule))
-    spans = F.sort_array(F.concat(_identifier_spans(), _term_spans())).alias("spans")
+    spans = F.sort_array(F.concat(_identifier_spans(), _term_spans()))
+    spans = let(spans, _without_inner_terms).alias("spans")
     marked = texts.join(revealing, "document", "left").select("doc_id", "text", spans)
     return marked.select(
         "doc_id",
@@ -65,74 +66,101 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0)
+    """The hashes of all different terms of a text."""
+    terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0))
+    return F.transform(terms, lambda term: F.xxhash64(term))
 
 
-def _meetings(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """The pairs of `entity` and `term` that meet in enough texts, with their counts."""
-    window = F.lit(rule.window)
-    before = let(
-        _terms(F.col("found.before")), lambda gap: stretch(gap, F.size(gap) - window, F.size(gap))
-    )
-    after = let(_terms(F.col("found.after")), lambda gap: stretch(gap, F.lit(0), window))
-    numbered = texts.select(
-        "text", F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("row")
-    )
-    mentions = materialize(
-        numbered.withColumn("found", F.explode(identifiers(F.col("text")))).select(
-            "row",
-            "content",
-            F.xxhash64("found.kind", F.lower("found.value")).alias("entity"),
-            F.transform(F.concat(before, after), lambda term: F.xxhash64(term)).alias("terms"),
-        ),
-        "mentions",
+def _disclosure(with_both: Column, total: int) -> Column:
+    information = -F.log(F.col("with_entity") / max(total, 1))
+    return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
+
+
+def _holders(texts: DataFrame) -> DataFrame:
+    """Each different text with an identifier: its `content`, `copies`, `entities` and `terms`."""
+    found = identifiers(F.col("text"))
+    entities = F.transform(found, lambda one: F.xxhash64(one.kind, F.lower(one.value)))
+    holders = _different(texts.where(F.size(found) > 0)).withColumns(
+        {"entities": F.array_distinct(entities), "terms": _terms(F.col("text"))}
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    pairs = (
-        mentions.withColumn("context", F.xxhash64("terms"))
-        .withColumn("term", F.explode(F.array_distinct("terms")))
-        .groupBy("entity", "term")
-        .agg(
-            F.count_distinct("row").alias("with_both"),
-            F.count_distinct("content").alias("texts"),
-            F.count_distinct("context").alias("contexts"),
-        )
-        .where(F.col("texts") >= rule.min_texts)
+    return materialize(holders.drop("text"), "holders")
+
+
+def _different(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("content", "text").agg(F.count("*").alias("copies"))
+
+
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Each `entity` of each `content`, with the number of texts `with_entity`.
+
+    Entities that occur in exactly the same texts have the same counts, and so are taken as one.
+    That keeps a long list of addresses from costing its length squared.
+    """
+    mentions = holders.select("content", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor("content").alias("its_texts")
     )
     entities = materialize(entities, "entities")
-    return materialize(join_counted(pairs, entities, "entity", "with_entity", "term"), "meetings")
+    counted = join_counted(mentions, entities, "entity", "with_entity", "content")
+    merged = counted.select("content", "copies", F.col("its_texts").alias("entity"), "with_entity")
+    return materialize(merged.distinct(), "mentions")
+
+
+def _term_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The number of texts `with_term`, at least for every `term` in `wanted`."""
+    uses = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+    counts = possibly_among(uses, wanted, "term").groupBy("term")
+    return materialize(counts.agg(F.count("*").alias("with_term")), "term-counts")
+
+
+def _meetings(texts: DataFrame, total: int, rule: DisclosureRule) -> DataFrame:
+    """A row for each `content` in which an entity and a `term` meet; `pair` is their hash.
+
+    Left out are only terms so common that they would disclose too little even if they stood in
+    every text of the entity.
+    """
+    holders = _holders(texts)
+    mentions = _mentions(holders)
+    uses = holders.select("content", F.explode("terms").alias("term"))
+    may_reveal = _disclosure(F.least("with_entity", "with_term"), total) >= rule.generalise_at
+    # The commonest entity allows the commonest terms. One that is in all texts has no information.
+    commonest = mentions.where(F.col("with_entity") < total).agg(F.max("with_entity")).first()[0]
+    counts = _term_counts(texts, uses).withColumn("with_entity", F.lit(commonest or 1))
+    counts = counts.where(may_reveal).drop("with_entity")
+    uses = possibly_among(uses, counts, "term")
+    uses = join_counted(uses, counts, "term", "with_term", "content")
+    meetings = uses.join(mentions, "content").where(may_reveal)
+    meetings = meetings.withColumn("pair", F.xxhash64("entity", "term")).drop("entity")
+    return materialize(meetings, "meetings")
 
 
 def _revealing_terms(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """For each `document` that has any, the hashes of its terms to `generalise` and to `remove`."""
-    meetings = _meetings(texts, rule)
-    uses = texts.withColumn("term", F.explode(F.array_distinct(_terms(F.col("text")))))
-    uses = uses.select("document", F.xxhash64("term").alias("term"))
-    uses = materialize(possibly_among(uses, meetings, "term"), "term-uses")
-    counts = materialize(uses.groupBy("term").agg(F.count("*").alias("with_term")), "term-counts")
-
-    evidence = F.least("contexts", "texts")
-    alone = F.greatest(F.col("with_term") - F.col("with_both"), F.lit(0))
-    confidence = evidence / (evidence + alone)
-    information = -F.log(F.col("with_entity") / max(texts.count(), 1))
-    disclosure = F.try_divide(information + F.log(confidence), information)
+    """For each `document` that has any, the sorted hashes of terms to `generalise` and `remove`."""
+    total = texts.count()
+    meetings = _meetings(texts, total, rule)
+    pairs = meetings.groupBy("pair", "term", "with_entity", "with_term")
+    pairs = pairs.agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+
+    confidence = F.col("texts") / (F.col("texts") + F.col("with_term") - F.col("with_both"))
+    disclosure = _disclosure(confidence * F.col("with_term"), total)
     is_revealing = (confidence >= rule.min_confidence) & (disclosure >= rule.generalise_at)
-    # Grouping by term straight away would keep Spark from dividing the join of a common term.
-    disclosures = join_counted(meetings, counts, "term", "with_term", "entity").where(is_revealing)
-    by_term = materialize(disclosures, "disclosures").groupBy("term", "with_term")
-    goes = (F.max(disclosure) >= rule.remove_at).alias("goes")
-    revealing = materialize(by_term.agg(goes), "revealing-terms")
-    hits = possibly_among(uses, revealing, "term")
-    return (
-        join_counted(hits, revealing, "term", "with_term", "document")
-        .groupBy("document")
-        .agg(
-            F.collect_set(F.when(~F.col("goes"), F.col("term"))).alias("generalise"),
-            F.collect_set(F.when(F.col("goes"), F.col("term"))).alias("remove"),
-        )
+    pairs = pairs.withColumn("goes", disclosure >= rule.remove_at)
+    hits = _hits_anywhere(texts, pairs.where(is_revealing & (F.col("texts") >= rule.min_texts)))
+    return hits.groupBy("document").agg(
+        F.sort_array(F.collect_set(F.when(~F.col("goes"), F.col("term")))).alias("generalise"),
+        F.sort_array(F.collect_set(F.when(F.col("goes"), F.col("term")))).alias("remove"),
     )
 
 
+def _hits_anywhere(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each `document` with a `term` of `pairs`, and whether that term `goes` without a trace."""
+    terms = pairs.groupBy("term", "with_term").agg(F.max("goes").alias("goes"))
+    terms = materialize(terms, "revealing-terms")
+    uses = texts.select("document", F.explode(_terms(F.col("text"))).alias("term"))
+    hits = join_counted(possibly_among(uses, terms, "term"), terms, "term", "with_term", "document")
+    return hits.select("document", "term", "goes")
+
+
 def _span(match: Column, kind: Column, replacement: Column) -> Column:
     return F.struct(
         match.start.alias("start"),
@@ -152,14 +180,16 @@ def _identifier_spans() -> Column:
 
 def _term_spans() -> Column:
     def judged(match: Column) -> Column:
-        term = F.xxhash64(F.lower(match.value))
         its_class = (
             F.when(match.value.rlike(r"^\p{N}+$"), "[NUMBER]")
             .when(match.value.rlike(r"^\p{Lu}"), "[NAME]")
             .otherwise("[TERM]")
         )
-        replacement = F.when(F.array_contains("remove", term), "").when(
-            F.array_contains("generalise", term), its_class
+        replacement = let(
+            F.xxhash64(F.lower(match.value)),
+            lambda term: F.when(sorted_contains(F.col("remove"), term), "").when(
+                sorted_contains(F.col("generalise"), term), its_class
+            ),
         )
         return _span(match, F.lit(TERM), replacement)
 
@@ -168,6 +198,18 @@ def _term_spans() -> Column:
     return F.when(F.isnotnull("remove"), revealing).otherwise(F.array())
 
 
+def _without_inner_terms(spans: Column) -> Column:
+    """The parts of an identifier are terms too, but need no spans of their own inside it."""
+
+    def outer(covered: Column) -> Column:
+        def stays(span: Column, at: Column) -> Column:
+            return (span.kind != TERM) | (span.end > F.zeroifnull(F.get(covered, at - 1)))
+
+        return F.filter(spans, stays)
+
+    return let(running(spans.end, F.greatest), outer)
+
+
 def _masked(text: Column, spans: Column) -> Column:
     """Rebuild the text from its characters, since every `substring` would scan from its start."""
 

@@ -50,6 +50,15 @@ def plainly_masked(text: str) -> str:
     return "".join(pieces) + text[covered:]
 
 
+def sanitised_among_others(spark, texts: list[str], others: int = 50) -> list[str]:
+    """`texts` as they come out of a corpus with `others` more, all of which must stay unchanged."""
+    plain = [f"dear so ask age 42 card yours {'x' * (at + 1)}" for at in range(others)]
+    rows = rows_of(sanitise(documents(spark, enumerate(texts + plain))), "doc_id", "text")
+    found = [text for _, text in rows]
+    assert found[len(texts) :] == plain
+    return found[: len(texts)]
+
+
 def test_identifiers_are_found_and_masked_as_the_plain_patterns_say(spark):
     random = Random(0)
     fragments = [*"@.+- ()\n_😀éa07", "a@b.c", "1.2.3.4", "255", "256", ".0001"]
@@ -83,6 +92,22 @@ def test_terms_go_by_how_much_they_disclose(spark):
     assert found[:2] + found[69:] == ["ask at [IP] or lighthouse"] * 42 + ["ask lighthouse"]
 
 
+def test_a_term_meets_an_identifier_at_any_distance(spark):
+    def letters(name: str, address: str, gaps: list[int]) -> list[str]:
+        return [f"dear {name}, {'so ' * gap}yours {address}" for gap in gaps]
+
+    texts = letters("Quillon", "q@one.example", [500]) + letters("Ysolde", "y@b.test", [1, 2, 30])
+    masked = letters("", "[EMAIL]", [500, 1, 2, 30])
+    assert sanitised_among_others(spark, texts) == masked
+
+
+def test_a_long_list_of_different_names_and_addresses(spark):
+    directory = " ".join(f"Name{at} box{at}@mail.example" for at in range(10_000))
+    found = sanitise(documents(spark, enumerate([directory, "other"]))).orderBy("doc_id").first()
+    assert found.text.split() == ["[EMAIL]"] * 10_000
+    assert [span.kind for span in found.spans] == ["term", "email"] * 10_000
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).count() == 0
 
