@@ -5,8 +5,8 @@ that always stands beside it stays. Following Sánchez and Batet (2016), an enti
 information `-log p(e)`, and a term `t` reveals `log (p(e | t) / p(e))` of it. Their ratio is the
 term's *disclosure*: 0 if it says nothing about the entity, and 1 if it pins the entity down.
 
-The chances are shares of the corpus's documents. Copies must not pass for evidence, so `p(e | t)`
-sets the *different* texts that hold both, however far apart, against those with the term alone.
+The chances are shares of the corpus's *different* texts, so copies count neither for a term nor
+against it. A term and an entity meet in every text that holds both, however far apart.
 """
 
 from dataclasses import dataclass
@@ -27,13 +27,16 @@ _TERM_PATTERN = r"[\p{L}\p{N}\p{M}]+"
 class DisclosureRule:
     """When a term counts as revealing.
 
-    It must occur together with one entity, anywhere in `min_texts` different texts, and make that
-    entity at least `min_confidence` likely. From a disclosure of `generalise_at` it gives way to
-    its class, such as `[NAME]`. From `remove_at` it goes without a trace.
+    It must occur together with one entity, anywhere in `min_texts` different texts. From a
+    disclosure of `generalise_at` it gives way to its class, such as `[NAME]`. From `remove_at` it
+    goes without a trace.
+
+    That holds in the texts with the entity. Any rare word may meet one by chance, so it holds in
+    all other texts too only once the two have met in `min_texts_to_spread` different texts.
     """
 
     min_texts: int = 1
-    min_confidence: float = 0.75
+    min_texts_to_spread: int = 3
     generalise_at: float = 0.8
     remove_at: float = 0.99
 
@@ -43,7 +46,7 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
 
     Returns for every row `doc_id`, the sanitised `text`, and its `spans` in order of `start`, each
     with `end` (code points, exclusive), `kind` and `replacement`. Identifiers become `[EMAIL]` and
-    the like. Revealing terms, of the kind `term`, are masked wherever they occur, in any case of
+    the like. Revealing terms, of the kind `term`, are masked where `rule` says, in any case of
     letters. Where spans overlap, all they cover gives way to the first one's replacement.
 
     A null text is empty, and texts count whole however long. Repeated rows are each returned but
@@ -98,7 +101,7 @@ def _mentions(holders: DataFrame) -> DataFrame:
     """
     mentions = holders.select("content", "copies", F.explode("entities").alias("entity"))
     entities = mentions.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.bit_xor("content").alias("its_texts")
+        F.count("*").alias("with_entity"), F.bit_xor("content").alias("its_texts")
     )
     entities = materialize(entities, "entities")
     counted = join_counted(mentions, entities, "entity", "with_entity", "content")
@@ -106,14 +109,20 @@ def _mentions(holders: DataFrame) -> DataFrame:
     return materialize(merged.distinct(), "mentions")
 
 
-def _term_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The number of texts `with_term`, at least for every `term` in `wanted`."""
-    uses = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+def _term_counts(texts: DataFrame, contents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The number of different texts `with_term`, at least for every `term` in `wanted`.
+
+    All rows are counted and the surplus copies taken off, so that other texts needn't be shuffled.
+    """
+    copied = _different(possibly_among(texts, contents.where("copies > 1"), "content"))
+    surplus = copied.where("copies > 1").select("text", (1 - F.col("copies")).alias("weight"))
+    weighted = texts.select("text", F.lit(1).alias("weight")).unionByName(surplus)
+    uses = weighted.select("weight", F.explode(_terms(F.col("text"))).alias("term"))
     counts = possibly_among(uses, wanted, "term").groupBy("term")
-    return materialize(counts.agg(F.count("*").alias("with_term")), "term-counts")
+    return materialize(counts.agg(F.sum("weight").alias("with_term")), "term-counts")
 
 
-def _meetings(texts: DataFrame, total: int, rule: DisclosureRule) -> DataFrame:
+def _meetings(texts: DataFrame, contents: DataFrame, total: int, rule: DisclosureRule) -> DataFrame:
     """A row for each `content` in which an entity and a `term` meet; `pair` is their hash.
 
     Left out are only terms so common that they would disclose too little even if they stood in
@@ -125,7 +134,7 @@ def _meetings(texts: DataFrame, total: int, rule: DisclosureRule) -> DataFrame:
     may_reveal = _disclosure(F.least("with_entity", "with_term"), total) >= rule.generalise_at
     # The commonest entity allows the commonest terms. One that is in all texts has no information.
     commonest = mentions.where(F.col("with_entity") < total).agg(F.max("with_entity")).first()[0]
-    counts = _term_counts(texts, uses).withColumn("with_entity", F.lit(commonest or 1))
+    counts = _term_counts(texts, contents, uses).withColumn("with_entity", F.lit(commonest or 1))
     counts = counts.where(may_reveal).drop("with_entity")
     uses = possibly_among(uses, counts, "term")
     uses = join_counted(uses, counts, "term", "with_term", "content")
@@ -136,16 +145,20 @@ def _meetings(texts: DataFrame, total: int, rule: DisclosureRule) -> DataFrame:
 
 def _revealing_terms(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
     """For each `document` that has any, the sorted hashes of terms to `generalise` and `remove`."""
-    total = texts.count()
-    meetings = _meetings(texts, total, rule)
+    keys = materialize(texts.select("document", "content"), "keys")
+    contents = materialize(keys.groupBy("content").agg(F.count("*").alias("copies")), "contents")
+    total = contents.count()
+    meetings = _meetings(texts, contents, total, rule)
     pairs = meetings.groupBy("pair", "term", "with_entity", "with_term")
-    pairs = pairs.agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-
-    confidence = F.col("texts") / (F.col("texts") + F.col("with_term") - F.col("with_both"))
-    disclosure = _disclosure(confidence * F.col("with_term"), total)
-    is_revealing = (confidence >= rule.min_confidence) & (disclosure >= rule.generalise_at)
-    pairs = pairs.withColumn("goes", disclosure >= rule.remove_at)
-    hits = _hits_anywhere(texts, pairs.where(is_revealing & (F.col("texts") >= rule.min_texts)))
+    pairs = materialize(pairs.agg(F.count("*").alias("with_both")), "pairs")
+
+    disclosure = _disclosure(F.col("with_both"), total)
+    is_revealing = (F.col("with_both") >= rule.min_texts) & (disclosure >= rule.generalise_at)
+    spreads = F.col("with_both") >= rule.min_texts_to_spread
+    revealing = pairs.where(is_revealing).withColumn("goes", disclosure >= rule.remove_at)
+    hits = _hits_anywhere(texts, revealing.where(spreads)).unionByName(
+        _hits_where_met(keys, meetings, revealing.where(~spreads))
+    )
     return hits.groupBy("document").agg(
         F.sort_array(F.collect_set(F.when(~F.col("goes"), F.col("term")))).alias("generalise"),
         F.sort_array(F.collect_set(F.when(F.col("goes"), F.col("term")))).alias("remove"),
@@ -161,6 +174,15 @@ def _hits_anywhere(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return hits.select("document", "term", "goes")
 
 
+def _hits_where_met(keys: DataFrame, meetings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Like `_hits_anywhere`, for the documents that hold the pair's entity as well."""
+    met = possibly_among(meetings, pairs, "pair").join(pairs.select("pair", "goes"), "pair")
+    found = F.collect_set(F.struct("term", "goes")).alias("found")
+    by_text = materialize(met.groupBy("content", "copies").agg(found), "terms-by-text")
+    hits = join_counted(keys, by_text, "content", "copies", "document")
+    return hits.select("document", F.inline("found"))
+
+
 def _span(match: Column, kind: Column, replacement: Column) -> Column:
     return F.struct(
         match.start.alias("start"),

@@ -4,7 +4,10 @@ All names, addresses, card numbers and phone numbers here are made up.
 """
 
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import product
+from math import log
 from random import Random
 
 from curbrate.llm.queries import personal_data
@@ -50,6 +53,33 @@ def plainly_masked(text: str) -> str:
     return "".join(pieces) + text[covered:]
 
 
+def plain_term_spans(texts: set[str], rule: DisclosureRule) -> dict[str, list[tuple]]:
+    """Each text's spans of terms, and whether they are removed, from counting all pairs."""
+    words = {text: list(re.finditer(r"[^\W_]+", text)) for text in texts}
+    terms = {text: {word[0].lower() for word in words[text]} for text in texts}
+    spans = {text: plain_spans(text) for text in texts}
+    entities = {text: {text[start:end].lower() for start, end, _ in spans[text]} for text in texts}
+    with_term = Counter(term for text in texts for term in terms[text])
+    with_entity = Counter(entity for text in texts for entity in entities[text])
+    with_both = Counter(pair for text in texts for pair in product(entities[text], terms[text]))
+    most = Counter()
+    for (entity, term), both in with_both.items():
+        chance = with_entity[entity] / len(texts)
+        disclosure = log(both / with_term[term] / chance) / -log(chance)
+        for text in texts if disclosure >= rule.generalise_at else ():
+            if both >= rule.min_texts_to_spread or entity in entities[text]:
+                most[text, term] = max(most[text, term], disclosure)
+    return {
+        text: [
+            (*word.span(), most[text, word[0].lower()] >= rule.remove_at)
+            for word in words[text]
+            if most[text, word[0].lower()]
+            and not any(start <= word.start() < word.end() <= end for start, end, _ in spans[text])
+        ]
+        for text in texts
+    }
+
+
 def sanitised_among_others(spark, texts: list[str], others: int = 50) -> list[str]:
     """`texts` as they come out of a corpus with `others` more, all of which must stay unchanged."""
     plain = [f"dear so ask age 42 card yours {'x' * (at + 1)}" for at in range(others)]
@@ -108,6 +138,40 @@ def test_a_long_list_of_different_names_and_addresses(spark):
     assert [span.kind for span in found.spans] == ["term", "email"] * 10_000
 
 
+def test_copies_of_a_text_without_the_identifier_count_once(spark):
+    texts = [f"{'so ' * at}Fenwick qf@mail.example" for at in range(6)] + ["ask FENWICK"] * 40
+    masked = [f"{'so ' * at}[NAME] [EMAIL]" for at in range(6)] + ["ask [NAME]"] * 40
+    assert sanitised_among_others(spark, texts) == masked
+
+
+def test_a_signature_counts_in_every_different_text(spark):
+    def signed(name: str, address: str) -> list[str]:
+        return [f"{'so ' * (10 + at)}yours {name} {address}" for at in range(5)] + [f"ask {name}"]
+
+    found = sanitised_among_others(spark, signed("Fenwick", "qf@mail.example"))
+    assert found == signed("[NAME]", "[EMAIL]")
+
+
+def test_disclosure_decides_even_if_the_term_mostly_stands_alone(spark):
+    def mentions(beside: str, alone: str, times: int) -> list[str]:
+        return [f"{'so ' * at}{beside if at < times else alone}" for at in range(2 * times + 1)]
+
+    texts = mentions("Fenwick f@a.example", "Fenwick", 3) + mentions("Ysolde y@b.test", "Ysolde", 1)
+    # One meeting is enough for the text with the address, but not for the others.
+    masked = mentions("[NAME] [EMAIL]", "[NAME]", 3) + mentions("[NAME] [EMAIL]", "Ysolde", 1)
+    assert sanitised_among_others(spark, texts, others=500) == masked
+
+
+def test_terms_are_those_of_a_count_of_all_pairs(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    texts = dict(rows_of(docs, "doc_id", "text"))
+    expected = plain_term_spans(set(texts.values()), DisclosureRule())
+    assert any(expected.values())
+    for row in sanitise(docs).collect():
+        found = [(*span[:2], not span.replacement) for span in row.spans if span.kind == "term"]
+        assert found == expected[texts[row.doc_id]]
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).count() == 0
 
