@@ -59,8 +59,7 @@ _ANY_HINT = "[@0-9]"
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost matches that don't overlap, in order.
 
-    Each has its `value`, its `start` and exclusive `end` in code points, and the text `before` and
-    `after` it, as far as the neighbouring matches.
+    Each has its `value`, and its `start` and exclusive `end` in code points.
     """
 
     def located(cut: Column) -> Column:
@@ -71,8 +70,6 @@ def matches(text: Column, pattern: str) -> Column:
                 cut.found[at].alias("value"),
                 (end - F.length(cut.found[at])).alias("start"),
                 end.alias("end"),
-                cut.gaps[at].alias("before"),
-                cut.gaps[at + 1].alias("after"),
             ),
         )
 

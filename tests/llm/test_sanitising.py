@@ -131,6 +131,11 @@ def test_a_term_meets_an_identifier_at_any_distance(spark):
     assert sanitised_among_others(spark, texts) == masked
 
 
+def test_a_number_that_is_no_card_does_not_part_a_name_from_one(spark):
+    texts = ["Jane Fenwick, age 42, card 4111 1111 1111 1111"]
+    assert sanitised_among_others(spark, texts) == [" , age 42, card [CARD]"]
+
+
 def test_a_long_list_of_different_names_and_addresses(spark):
     directory = " ".join(f"Name{at} box{at}@mail.example" for at in range(10_000))
     found = sanitise(documents(spark, enumerate([directory, "other"]))).orderBy("doc_id").first()
