@@ -47,7 +47,8 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
     Returns for every row `doc_id`, the sanitised `text`, and its `spans` in order of `start`, each
     with `end` (code points, exclusive), `kind` and `replacement`. Identifiers become `[EMAIL]` and
     the like. Revealing terms, of the kind `term`, are masked where `rule` says, in any case of
-    letters. Where spans overlap, all they cover gives way to the first one's replacement.
+    letters. Where spans overlap, all they cover gives way to the first one's replacement, except
+    that a term never hides an identifier's.
 
     A null text is empty, and texts count whole however long. Repeated rows are each returned but
     add no evidence. Ids may be null, other columns are ignored, and no rows give none.
@@ -241,13 +242,17 @@ def _masked(text: Column, spans: Column) -> Column:
             return F.array_join(stretch(parts.characters, start, end), "")
 
         def up_to(span: Column, at: Column) -> Column:
-            is_clear = span.start >= F.zeroifnull(F.get(parts.covered, at - 1))
+            hidden = F.when(span.kind == TERM, parts.covered).otherwise(parts.identified)
+            is_clear = span.start >= F.zeroifnull(F.get(hidden, at - 1))
             return F.when(is_clear, F.concat(plain(at - 1, span.start), span.replacement))
 
         rest = plain(F.size(spans) - 1, F.size(parts.characters))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
+    identifier_ends = F.transform(spans, lambda span: F.when(span.kind != TERM, span.end))
     parts = F.struct(
-        F.split(text, "").alias("characters"), running(spans.end, F.greatest).alias("covered")
+        F.split(text, "").alias("characters"),
+        running(spans.end, F.greatest).alias("covered"),
+        running(identifier_ends, F.greatest).alias("identified"),
     )
     return F.when(F.size(spans) == 0, text).otherwise(let(parts, rebuilt))

@@ -136,6 +136,11 @@ def test_a_number_that_is_no_card_does_not_part_a_name_from_one(spark):
     assert sanitised_among_others(spark, texts) == [" , age 42, card [CARD]"]
 
 
+def test_a_term_that_runs_into_an_identifier_leaves_its_mark(spark):
+    texts = ["card no4111111111111111 so", "ask host10.0.0.1b so"]
+    assert sanitised_among_others(spark, texts) == ["card [CARD] so", "ask [IP] so"]
+
+
 def test_a_long_list_of_different_names_and_addresses(spark):
     directory = " ".join(f"Name{at} box{at}@mail.example" for at in range(10_000))
     found = sanitise(documents(spark, enumerate([directory, "other"]))).orderBy("doc_id").first()
