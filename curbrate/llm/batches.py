@@ -79,3 +79,12 @@ def text_windows(batches: Batches, limit: int) -> Iterator[pa.Table]:
                 held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
+
+
+def bytes_and_bounds(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all `texts`, end to end and not copied, and the bounds between the texts."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int32)
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -13,7 +13,13 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from curbrate.llm.batches import Batches, releasing_memory, slices_by_size, text_windows
+from curbrate.llm.batches import (
+    Batches,
+    bytes_and_bounds,
+    releasing_memory,
+    slices_by_size,
+    text_windows,
+)
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 WINDOW_BYTES = 8 * 2**20
@@ -63,7 +69,7 @@ class BatchEncoder:
         texts = texts.cast(pa.string())
         if not self._by_words:
             return self._encode_whole(texts)
-        data, text_bounds = _bytes_and_bounds(texts)
+        data, text_bounds = bytes_and_bounds(texts)
         is_cut = _word_starts(data, text_bounds)
         is_cut[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
         is_cut[text_bounds] = True
@@ -72,7 +78,7 @@ class BatchEncoder:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, _strings(data, cuts)]).dictionary_encode()
         word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
-        remembered = _bytes_and_bounds(coded.dictionary)[1].searchsorted(_REMEMBERED_BYTES) - 1
+        remembered = bytes_and_bounds(coded.dictionary)[1].searchsorted(_REMEMBERED_BYTES) - 1
         self._words, self._word_ids = coded.dictionary[:remembered], word_ids[:remembered]
         ids = word_ids.take(coded.indices[known:])
         bounds = ids.offsets.to_numpy()[cuts.searchsorted(text_bounds)]
@@ -80,7 +86,7 @@ class BatchEncoder:
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """Encode words joined into longer texts, and tell their ids apart by the bytes covered."""
-        data, bounds = _bytes_and_bounds(words)
+        data, bounds = bytes_and_bounds(words)
         begins_text = ~_word_starts(data, bounds)[bounds]
         begins_text[::_WORDS_PER_TEXT] = True
         ids, _ = self._encode_whole(_strings(data, bounds[begins_text]))
@@ -89,7 +95,7 @@ class BatchEncoder:
 
     def _encode_whole(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.zeros(0, np.uint32)], [0]
-        for some in slices_by_size(np.diff(_bytes_and_bounds(texts)[1]) + 1, _BYTES_PER_CALL):
+        for some in slices_by_size(np.diff(bytes_and_bounds(texts)[1]) + 1, _BYTES_PER_CALL):
             coded = self._tokenizer.encode_batch_fast(
                 texts[some].to_pylist(), add_special_tokens=False
             )
@@ -179,14 +185,6 @@ def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _bytes_and_bounds(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(texts):
-        return np.zeros(0, np.uint8), np.zeros(1, np.int32)
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
     offsets = pa.py_buffer(bounds.astype(np.int32))
     return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
