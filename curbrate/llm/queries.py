@@ -3,6 +3,8 @@
 Where an operator's output is bulky (texts, token ids, files), the query returns digests of it.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from curbrate.llm.boilerplate import remove_boilerplate
 from curbrate.llm.capture_index import capture_histories
 from curbrate.llm.chat import as_text_parts, chat_digests, format_chats
 from curbrate.llm.embedding_dedup import embedding_groups
+from curbrate.llm.filter_audit import audit_filters
 from curbrate.llm.genetic_packing import pack_pieces
 from curbrate.llm.identifiers import KINDS
+from curbrate.llm.importance import resample
 from curbrate.llm.mixing import cycled_weights, plan_mix
 from curbrate.llm.quality import judge_quality
 from curbrate.llm.sanitising import sanitise
@@ -19,14 +23,20 @@ from curbrate.llm.simhash import simhash_groups
 from curbrate.llm.tables import read_embeddings, read_table
 from curbrate.llm.token_shards import read_token_shards, write_token_shards
 from curbrate.llm.tokens import token_pieces
+from curbrate.llm.top_k_search import build_index, quantised, search
 from curbrate.llm.warc import read_archives, write_archives
-from curbrate.workspace import work_folder
+from curbrate.llm.word_features import FeatureSpace
+from curbrate.workspace import materialize, work_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
+# Plain statements of two queries' results, for DuckDB, to be read and tested against.
+TOP_MATCHES_SQL = Path(__file__).with_name("top_matches.sql").read_text()
+FILTER_INTERACTIONS_SQL = Path(__file__).with_name("filter_interactions.sql").read_text()
+
 
 def production_mix(docs: DataFrame) -> DataFrame:
     """The `plan_mix` of `docs` under the production weights and volume."""
@@ -113,3 +123,24 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that five sources or more share, and how many those were."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_removed_lines")
+
+
+def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others of the whole table with the highest product."""
+    vectors = quantised(read_embeddings(spark, data_dir), scale=256)
+    index = materialize(build_index(vectors), "block-index")
+    return search(index, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is in the tenth drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    space = FeatureSpace(buckets=10_000, longest_run=1)
+    draw = resample(docs, target, percent=10, min_words=20, seed=2024, space=space)
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of the five standard filters removes in each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels)

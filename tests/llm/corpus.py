@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from functools import cache
 from random import Random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from curbrate.llm.tables import SCHEMAS
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row doc_key group kept size copies cut point distance fingerprint component_id spans term "
-    "length offset page payload digest vector bundle segment line firsts document _salt"
+    "length offset page payload digest vector bundle segment line firsts document _salt "
+    "width rank score weight buckets n_words part words failed first count good tile"
 ).split()
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "Two\twords", "ÀÉ x 😀 y\x1c z\x00", "\n\n"]
 
@@ -40,6 +42,14 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(CLASHING, F.lit("in the way")))
 
 
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """What DuckDB makes of `statement` over the corpus tables in `data_dir`."""
+    with duckdb.connect() as connection:
+        for name in (*SCHEMAS, "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(statement).to_arrow_table()
+
+
 def prose(random: Random, words: int) -> str:
     """Sentences of invented words."""
     syllables = "ba de ki lo mu na re si tu ve wo za ché ön".split()
