@@ -1,7 +1,7 @@
 """Prices in the light of the lots nearby.
 
-Every operator summarizes a site, shares the summary with the sites around it, and then takes each
-lot's own part back out. So the lots that share a site are never paired with one another.
+Every operator summarizes a cell, shares the summary with the sites whose circle holds that cell,
+and then takes each lot's own part back out. So the lots of a crowded area are never paired.
 """
 
 from datetime import timedelta
@@ -25,10 +25,9 @@ def own_prices(daily: DataFrame) -> DataFrame:
     return daily.where(F.isnotnull("t")).select("lot_id", "t", F.col("price").alias("own_price"))
 
 
-def site_totals(rows: DataFrame, value: str, *keys: str) -> DataFrame:
-    """Per site and `keys`, the number of `lots` that have a `value`, and its `total`."""
-    totals = F.count(value).alias("lots"), F.sum(value).alias("total")
-    return rows.groupBy("site", *keys).agg(*totals)
+def totals(rows: DataFrame, value: str, *keys: str) -> DataFrame:
+    """Per `keys`, the number of `lots` that have a `value`, and its `total`."""
+    return rows.groupBy(*keys).agg(F.count(value).alias("lots"), F.sum(value).alias("total"))
 
 
 def with_neighbour_mean(
@@ -36,8 +35,9 @@ def with_neighbour_mean(
 ) -> DataFrame:
     """Add the `competitors` that have a `value` for the same `keys` and their `competitor_mean`."""
     located = neighbourhoods.locate(rows)
+    values = located.select("lot_id", "site", value, *keys)
     around = (
-        neighbourhoods.share(site_totals(located, value, *keys))
+        neighbourhoods.share(totals(neighbourhoods.by_cell(values), value, "cell", *keys))
         .groupBy("site", *keys)
         .agg(F.sum("lots").alias("lots"), F.sum("total").alias("total"))
     )
@@ -127,7 +127,11 @@ def _ranked_rates(rates: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame
 
     `lowest` holds the first two. `middle` holds three, from place `seen // 2`, counting from 1.
     """
-    counts = rates.groupBy("site", "t", "rate").count()
+    counts = neighbourhoods.by_cell(rates).groupBy("cell", "t", "rate").count()
+    if neighbourhoods.members is None:
+        around = neighbourhoods.share(counts)
+    else:
+        around = _telling_rates(counts, neighbourhoods)
     ascending = Window.partitionBy("t", "site").orderBy("rate")
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -136,8 +140,7 @@ def _ranked_rates(rates: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame
 
     half = F.floor(F.col("seen") / 2)
     return (
-        neighbourhoods.share(counts)
-        .withColumns(
+        around.withColumns(
             {
                 "place": F.sum("count").over(ascending.rowsBetween(start, 0)),
                 "seen": F.sum("count").over(ascending.rowsBetween(start, end)),
@@ -148,6 +151,40 @@ def _ranked_rates(rates: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame
     )
 
 
+def _telling_rates(counts: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
+    """The `counts` of rates around each site, exact only at the ranks that `_ranked_rates` takes.
+
+    A cell's `n` different rates are cut into runs of `sqrt(n)`, the lowest two being runs by
+    themselves. The ends of the runs confine the middle ranks to a range of rates, and only the runs
+    that reach into it are opened. Any other counts as so many times its highest rate.
+    """
+    in_cell = Window.partitionBy("cell", "t")
+    place = F.row_number().over(in_cell.orderBy("rate"))
+    run = F.when(place <= 2, -place).otherwise(F.ceil(place / F.sqrt(F.count("*").over(in_cell))))
+    counts = materialize(counts.withColumn("run", run), "rate-runs")
+    runs = counts.groupBy("cell", "t", "run").agg(
+        F.min("rate").alias("low"), F.max("rate").alias("high"), F.sum("count").alias("count")
+    )
+
+    around, low, high = Window.partitionBy("t", "site"), F.col("low"), F.col("high")
+    seen = F.sum("count").over(around)
+
+    def first_to_reach(end: Column, rank: Column) -> Column:
+        return F.when(F.sum("count").over(around.orderBy(end)) >= rank, end)
+
+    ends = {
+        "floor": first_to_reach(low, F.floor(seen / 2)),
+        "ceiling": first_to_reach(high, F.least(F.floor(seen / 2) + 2, seen)),
+    }
+    reaches_in = (high >= F.min("floor").over(around)) & (low <= F.min("ceiling").over(around))
+    judged = neighbourhoods.share(runs).withColumns(ends).withColumn("is_open", reaches_in)
+    run = F.when(F.col("is_open") & (low < high), F.col("run")).alias("run")
+    judged = materialize(judged.select("site", "t", "cell", run, "high", "count"), "judged-runs")
+    closed = judged.where(F.isnull("run")).select("site", "t", high.alias("rate"), "count")
+    opened = neighbourhoods.open(judged.drop("count"), counts, "t", "run")
+    return closed.unionByName(opened.select(closed.columns))
+
+
 def reroute_suggestions(
     grid: DataFrame, daily: DataFrame, neighbourhoods: Neighbourhoods
 ) -> DataFrame:
@@ -161,8 +198,9 @@ def reroute_suggestions(
     full = spaces.where(F.col("free_spaces") <= 0).drop("free_spaces")
 
     # Few lots are full at any moment, so only the lots next to one are priced.
-    asks = neighbourhoods.share(full.select("site", "mark").distinct())
-    with_room = spaces.where(F.col("free_spaces") > 0).join(asks, ["site", "mark"], "left_semi")
+    asks = full.select("site", "mark").distinct().join(neighbourhoods.cover, "site")
+    with_room = neighbourhoods.by_cell(spaces.where(F.col("free_spaces") > 0))
+    with_room = with_room.join(asks.select("cell", "mark").distinct(), ["cell", "mark"])
     offer = F.struct(
         F.round("price", PRICE_DECIMALS),
         -F.col("free_spaces"),
@@ -172,12 +210,12 @@ def reroute_suggestions(
     )
     offers = (
         with_price_in_force(with_room, "mark", daily)
-        .groupBy("mark", "site")
+        .groupBy("mark", "cell")
         .agg(F.min(offer).alias("offer"))
     )
     best = (
-        asks.join(offers, ["site", "mark"])
-        .groupBy("mark", F.col("other_site").alias("site"))
+        neighbourhoods.open(asks, offers, "mark")
+        .groupBy("mark", "site")
         .agg(F.min("offer").alias("offer"))
     )
     return neighbourhoods.attach(full, best, "mark").select(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbrate.functions.clock import day_number
-from curbrate.operators.competition import own_prices, site_totals
+from curbrate.operators.competition import own_prices, totals
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.rules import CompetitionRule
 from curbrate.workspace import materialize
@@ -33,7 +33,10 @@ def equilibrium_prices(
     if not 0 < pull < 1:
         raise ValueError(f"pull must lie between 0 and 1, got {pull}")
     own = materialize(neighbourhoods.locate(own_prices(daily)), "own-prices")
-    links = materialize(_weekly_links(own, neighbourhoods), "price-links")
+    by_site = totals(own, "own_price", "site", "t")
+    by_cell = totals(neighbourhoods.by_cell(own), "own_price", "cell", "t")
+    links = materialize(_weekly_links(by_site, neighbourhoods.share(by_cell)), "price-links")
+    of_cells = _cell_averaging(by_site, by_cell, neighbourhoods)
     spread = own.agg(F.max("own_price") - F.min("own_price")).first()[0] or 0.0
     iterations = math.ceil(math.log(tolerance / max(spread, tolerance), pull))
 
@@ -41,12 +44,12 @@ def equilibrium_prices(
         rivals = F.col("weights")[day] * F.col("means")[day]
         return F.sum(F.col("own_means")[day] * (1 - pull) + rivals * pull)
 
-    sites = links.where("site = other_site").select("site", "week", "competitors", "own_means")
+    sites = links.where("site = cell").select("site", "week", "competitors", "own_means")
     means = sites.select("site", "week", F.col("own_means").alias("means"))
     next_means = _by_weekday(pulled).alias("means")
     for iteration in range(1, iterations + 1):
-        others = means.withColumnRenamed("site", "other_site")
-        means = links.join(others, ["other_site", "week"]).groupBy("site", "week").agg(next_means)
+        others = neighbourhoods.open(links, of_cells(means), "week")
+        means = others.groupBy("site", "week").agg(next_means)
         if iteration % _ITERATIONS_PER_PLAN == 0:
             means = materialize(means, "settled-prices")
 
@@ -67,28 +70,45 @@ def _by_weekday(value: Callable[[int], Column]) -> Column:
     return F.array(*map(value, range(_WEEK)))
 
 
-def _weekly_links(own: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
-    """Per `site` and `week`, the daily `weights` of each `other_site` in its competitors' mean.
+def _weekly(value: Column) -> Column:
+    return _by_weekday(lambda day: F.zeroifnull(F.sum(F.when(F.col("weekday") == day, value))))
 
-    A site's link to itself also holds its `competitors` and `own_means`. A day without a price or
-    without competitors has zeros.
-    """
-    around = Window.partitionBy("t", "site")
-    is_own = F.col("site") == F.col("other_site")
-    rivals = F.col("lots") - is_own.cast("int")
 
-    def weekly(value: Column) -> Column:
-        return _by_weekday(lambda day: F.zeroifnull(F.max(F.when(F.col("weekday") == day, value))))
+def _weekly_links(by_site: DataFrame, cells_around: DataFrame) -> DataFrame:
+    """Per `site` and `week`, the daily `weights` of each `cell` in its competitors' mean.
 
+    A site's link to itself takes one of its lots back out, and also holds its `competitors` and
+    `own_means`. A day without a price or without competitors has zeros.
+    """
+    around, own_mean = Window.partitionBy("t", "site"), F.col("own_mean")
+    to_itself = by_site.withColumns(
+        {"cell": F.col("site"), "lots": F.lit(-1), "own_mean": F.col("total") / F.col("lots")}
+    )
     return (
-        neighbourhoods.share(site_totals(own, "own_price", "t"))
-        .withColumns({"all": F.sum(rivals).over(around), "priced": F.bool_or(is_own).over(around)})
-        .where(F.col("priced") & (F.col("all") > 0))
+        cells_around.unionByName(to_itself, allowMissingColumns=True)
+        .withColumns({"all": F.sum("lots").over(around), "priced": F.count(own_mean).over(around)})
+        .where((F.col("priced") > 0) & (F.col("all") > 0))
         .transform(_with_week)
-        .groupBy("week", "site", "other_site")
+        .groupBy("week", "site", "cell")
         .agg(
-            weekly(rivals / F.col("all")).alias("weights"),
-            weekly(F.when(is_own, F.col("all"))).alias("competitors"),
-            weekly(F.when(is_own, F.col("total") / F.col("lots"))).alias("own_means"),
+            _weekly(F.col("lots") / F.col("all")).alias("weights"),
+            _weekly(F.when(own_mean.isNotNull(), F.col("all"))).alias("competitors"),
+            _weekly(own_mean).alias("own_means"),
         )
     )
+
+
+def _cell_averaging(
+    by_site: DataFrame, by_cell: DataFrame, neighbourhoods: Neighbourhoods
+) -> Callable[[DataFrame], DataFrame]:
+    """The step from the sites' weekly `means` to those of each `cell`, the sites among them."""
+    if neighbourhoods.members is None:
+        return neighbourhoods.by_cell
+    sizes = by_cell.select("cell", "t", F.col("lots").alias("all"))
+    in_cells = neighbourhoods.open(by_site.join(neighbourhoods.members, "site"), sizes, "t")
+    alone = by_site.withColumns({"cell": F.col("site"), "all": F.col("lots")})
+    shares = _weekly(F.col("lots") / F.col("all")).alias("shares")
+    parts = _with_week(in_cells.unionByName(alone)).groupBy("week", "site", "cell").agg(shares)
+    parts = materialize(parts, "cell-parts")
+    mean = _by_weekday(lambda day: F.sum(F.col("shares")[day] * F.col("means")[day])).alias("means")
+    return lambda means: means.join(parts, ["site", "week"]).groupBy("cell", "week").agg(mean)

@@ -1,16 +1,19 @@
 """Which lots are near which. Distances are found by equi-joins on the cubes of a grid in space."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.functions import geo
-from curbrate.operators.skew import HeavyKeys, heavy_keys, is_among, spread_join
+from curbrate.operators.cells import cell_paths, circle_covers
+from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, spread_join
 from curbrate.rules import CompetitionRule
 from curbrate.workspace import materialize
 
-_CELLS_PER_RADIUS = 8
+# With no more sites than this in a cube, cells would save hardly any of their pairs.
+_FEW_SITES = 64
 
 
 def located_lots(lots: DataFrame) -> DataFrame:
@@ -32,35 +35,46 @@ def nearby_lots(lots: DataFrame, radius_m: float = CompetitionRule.radius_m) ->
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """Neighbours by site instead of by lot, for results that don't need the pairs themselves.
+    """Who is near whom, for results that summarize the neighbours and don't need the pairs.
 
     Registers put many lots on one position, such as a town's centre when the address is unknown.
-    Summarizing each site first keeps the work linear in the lots that share it. In a dense centre,
-    different positions that have exactly the same neighbours form one site too.
+    These form one *site*, and so do the positions of a dense centre that have the same neighbours.
+    Values are summarized `by_cell`, and each site then gets the `share` of the few cells that
+    `cover` its circle, its own lots included. A site lies in each of the cells that `members`
+    lists for it. If no area is crowded there is no such table, and every site is its own cell.
     """
 
     lot_sites: DataFrame
-    site_pairs: DataFrame
+    cover: DataFrame
+    members: DataFrame | None
     heavy_sites: HeavyKeys
-    well_linked_sites: HeavyKeys
+    well_linked_cells: HeavyKeys
 
     @classmethod
     def of(cls, lots: DataFrame, radius_m: float = CompetitionRule.radius_m) -> "Neighbourhoods":
-        """Find the pairs of `site` and `other_site` once. Every site is paired with itself too."""
-        located = located_lots(lots)
+        """Work out the geometry of `lots` once, for any number of days and values."""
+        located, side = located_lots(lots), F.lit(2.0 * radius_m)
         sites = located.select("site", "point").distinct()
         lot_sites = located.select("lot_id", "site")
         heavy = heavy_keys(lot_sites, "site")
-        if crowded := _crowded_cubes(sites, radius_m):
-            twins = materialize(_with_twin_sites(sites, crowded, radius_m), "twin-sites")
-            renamed = spread_join(lot_sites, twins, ["site"], heavy=heavy, spread_by=["lot_id"])
-            lot_sites = materialize(renamed.select("lot_id", F.col("twin").alias("site")), "sites")
-            sites = twins.groupBy(F.col("twin").alias("site")).agg(F.min("point").alias("point"))
-            heavy, crowded = heavy_keys(lot_sites, "site"), _crowded_cubes(sites, radius_m)
-        pairs = close_pairs(sites, "site", "other_site", radius_m, crowded).drop("distance_m")
-        pairs = materialize(pairs, "site-pairs")
-        well_linked = heavy_keys(pairs, "other_site", pairwise=True) if crowded else {}
-        return cls(lot_sites, pairs, heavy, well_linked)
+        homes = with_own_cube(sites, side).withColumnRenamed("other_point", "point")
+        few = min(_FEW_SITES, math.isqrt(rows_per_task(lots.sparkSession)))
+        crowded = homes.groupBy("cube").count().where(F.col("count") > few)
+        if crowded.isEmpty():
+            pairs = close_pairs(sites, "site", "cell", radius_m, crowded={}).drop("distance_m")
+            return cls(lot_sites, materialize(pairs, "site-pairs"), None, heavy, {})
+
+        heavy_cubes = heavy_keys(crowded, "cube", size=F.col("count"))
+        dense = spread_join(homes, crowded, ["cube"], heavy=heavy_cubes, spread_by=["site"])
+        to_site = F.array_append(F.coalesce("cells", F.array()), F.col("site"))
+        paths = homes.join(cell_paths(dense, 2.0 * radius_m), "site", "left")
+        paths = materialize(paths.withColumn("cells", to_site), "cell-paths")
+        searches = with_cubes_around(paths.select("site", "point"), side, F.lit(radius_m))
+        twins, cover, members = _merge_twins(circle_covers(searches, paths, radius_m), paths)
+        renamed = spread_join(lot_sites, twins, ["site"], heavy=heavy, spread_by=["lot_id"])
+        lot_sites = materialize(renamed.select("lot_id", F.col("twin").alias("site")), "sites")
+        heavy = heavy_keys(lot_sites, "site")
+        return cls(lot_sites, cover, members, heavy, heavy_keys(cover, "cell", pairwise=True))
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each lot's `site`. A lot without a position gets a site of its own, near nothing."""
@@ -69,10 +83,22 @@ class Neighbourhoods:
             "site", F.coalesce("site", own_site)
         )
 
-    def share(self, per_site: DataFrame) -> DataFrame:
-        """Repeat each site's rows for every `site` near it; `other_site` is where they are from."""
-        rows, heavy = per_site.withColumnRenamed("site", "other_site"), self.well_linked_sites
-        return spread_join(self.site_pairs, rows, ["other_site"], heavy=heavy, spread_by=["site"])
+    def by_cell(self, rows: DataFrame) -> DataFrame:
+        """Located `rows` with, in place of their site, each `cell` in which that lies."""
+        if self.members is None:
+            return rows.withColumnRenamed("site", "cell")
+        heavy, varying = self.heavy_sites, rows.columns
+        placed = spread_join(rows, self.members, ["site"], heavy=heavy, spread_by=varying)
+        return placed.drop("site")
+
+    def share(self, per_cell: DataFrame) -> DataFrame:
+        """Repeat each cell's rows for every `site` whose circle it helps to cover."""
+        return self.open(self.cover, per_cell)
+
+    def open(self, links: DataFrame, per_cell: DataFrame, *keys: str) -> DataFrame:
+        """Join `links` between a `site` and a `cell` with a table by cell and `keys`."""
+        heavy = self.well_linked_cells
+        return spread_join(links, per_cell, ["cell", *keys], heavy=heavy, spread_by=["site"])
 
     def attach(self, rows: DataFrame, per_site: DataFrame, *keys: str) -> DataFrame:
         """Left join located `rows` with a table that has one row per site and `keys`."""
@@ -116,41 +142,21 @@ def _crowded_cubes(points: DataFrame, radius_m: float) -> HeavyKeys:
     return heavy_keys(with_own_cube(points, F.lit(2.0 * radius_m)), "cube", pairwise=True)
 
 
-def _with_twin_sites(sites: DataFrame, crowded: HeavyKeys, radius_m: float) -> DataFrame:
-    """Add `twin`, a name shared by the sites in `crowded` cubes that have the same neighbours.
+def _merge_twins(cover: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each site's `twin`, a name for all with its cover, and their `cover` and `members` by it.
 
-    The name holds the XOR of the neighbours' hashes. A small cell that lies wholly within the
-    radius gives its share of that at once; only cells on the boundary are opened site by site.
+    Nearness is mutual, so a circle that holds one of these sites holds them all. One of them can
+    therefore stand in for the others. The name is a hash of 128 bits of the cover.
     """
-    side, cell_side = F.lit(2.0 * radius_m), radius_m / _CELLS_PER_RADIUS
-    cell = F.concat_ws(",", *(F.floor(F.col("point")[axis] / cell_side) for axis in geo.AXES))
-    sites = sites.withColumns({"cell": cell, "mark": F.xxhash64("site")})
-    sites = with_own_cube(sites, side).withColumnRenamed("other_point", "point")
-    dense = sites.where(is_among("cube", crowded)).select("site", "point")
-
-    extents = (F.max(F.col("point")[axis]) - F.min(F.col("point")[axis]) for axis in geo.AXES)
-    # No site of a cell is further from any other than this, with a little room for rounding.
-    width = F.sqrt(sum(extent**2 for extent in extents)) * 1.001
-    cells = sites.groupBy("cell").agg(
-        F.min("point").alias("point"), width.alias("width"), F.bit_xor("mark").alias("mark")
-    )
-    searches = with_cubes_around(dense, side, F.lit(radius_m + 2 * cell_side))
-    distance = geo.great_circle_m(F.col("point"), F.col("other_point"))
-    near = spread_join(
-        searches, with_own_cube(cells, side), ["cube"], heavy=crowded, spread_by=["site"]
-    ).where(distance - F.col("width") <= radius_m)
-
-    is_inside = distance + F.col("width") <= radius_m
-    members = sites.select("cell", "mark", F.col("point").alias("other_point"))
-    opened = spread_join(
-        near.where(~is_inside).select("site", "point", "cell"),
-        members,
-        ["cell"],
-        heavy=heavy_keys(members, "cell", pairwise=True),
-        spread_by=["site"],
-    )
-    marks = near.where(is_inside).select("site", "mark")
-    marks = marks.union(opened.where(distance <= radius_m).select("site", "mark"))
-    names = marks.groupBy("site").agg(F.bit_xor("mark").alias("neighbours"))
-    twin = F.coalesce(F.concat("cell", F.lit(" near "), "neighbours"), "site")
-    return sites.join(names, "site", "left").select("site", "point", twin.alias("twin"))
+    marks = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "cell"))) for seed in (0, 1))
+    twins = materialize(cover.groupBy("site").agg(F.concat_ws(":", *marks).alias("twin")), "twins")
+    deputies = twins.groupBy("twin").agg(F.min("site").alias("site"))
+    held = paths.join(deputies, "site").select("twin", F.explode("cells").alias("cell"))
+    seen = cover.join(deputies, "site").select("twin", "cell")
+
+    def among(rows: DataFrame, others: DataFrame, purpose: str) -> DataFrame:
+        cells, heavy = others.select("cell").distinct(), heavy_keys(rows, "cell")
+        used = spread_join(rows, cells, ["cell"], heavy=heavy, spread_by=["twin"])
+        return materialize(used.select(F.col("twin").alias("site"), "cell"), purpose)
+
+    return twins, among(seen, held, "circle-covers"), among(held, seen, "cell-members")

@@ -80,7 +80,7 @@ def test_a_dense_centre_gets_exact_neighbours_without_its_pairs(spark):
     values = random.uniform(5, 20, len(points))
     names = [f"{index:05}" for index in range(len(points))]
     neighbourhoods = Neighbourhoods.of(lots_at(spark, dict(zip(names, points))))
-    assert neighbourhoods.site_pairs.count() < 1000
+    assert neighbourhoods.cover.count() < 1000
 
     rows = frame(spark, "lot_id string, value double", list(zip(names, values)))
     found = rows_of(with_neighbour_mean(rows, "value", neighbourhoods).where("lot_id < '00300'"))

@@ -104,4 +104,4 @@ def test_lots_on_one_position_form_no_pairs(spark):
     position = [F.lit(10.0).alias("latitude"), F.lit(20.0).alias("longitude")]
     lots = spark.range(200_000).select(F.hex("id").alias("lot_id"), *position)
     neighbourhoods = Neighbourhoods.of(lots)
-    assert neighbourhoods.site_pairs.count() == len(neighbourhoods.heavy_sites) == 1
+    assert neighbourhoods.cover.count() == len(neighbourhoods.heavy_sites) == 1
