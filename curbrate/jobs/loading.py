@@ -45,11 +45,16 @@ def load_csv_records(records: DataFrame, folder: str) -> Screened:
         return Screened.write(readings, csv_records.misshapen_records(judged), folder)
 
 
-def price_csv_records(records: DataFrame, folder: str, rule: LinearRule = LinearRule()) -> Screened:
+def price_csv_records(
+    records: DataFrame,
+    folder: str,
+    rule: LinearRule = LinearRule(),
+    max_columns: int = csv_records.MAX_COLUMNS,
+) -> Screened:
     """Load CSV files with all their columns, typed, beside the features and the running price."""
     with cached(csv_records.judged_records(records)) as judged:
-        readings = csv_records.readings_with_all_columns(judged)
-        as_sent = [column.name for column in readings.schema if "header" in column.metadata]
+        readings = csv_records.readings_with_all_columns(judged, max_columns)
+        as_sent = readings.columns[readings.columns.index("record_no") + 1 :]
         steps = reading_features(readings).select(*PRICED_TABLE_COLUMNS[:-1], "ratio", *as_sent)
         # Files carry no id that could order the readings of one second.
         priced = running_prices(steps, rule, ["occupancy", "capacity", "file_id", "record_no"])

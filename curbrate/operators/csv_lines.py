@@ -30,25 +30,34 @@ def so_far_in_block(aggregate: Column) -> Column:
 def joined_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """The `record`s of stored `lines`, each with the `block` and `position` of its first line.
 
-    `lines` have `file_id`, `file_name`, `file_bytes`, `block`, `position` and the `line` without
-    its line feed. Files without line breaks inside quotes pass through without a shuffle.
+    `lines` have `file_id`, `file_name`, `file_bytes` (of its text; null will do unless it ends in
+    CR), `block`, `position` and the `line` without its line feed. Files without line breaks inside
+    quotes pass through without a shuffle. A record of over `max_record_bytes` isn't put together:
+    it gives a row per line, with its line end, that `is_oversize`.
     """
-    numbered = _with_stretches(lines)
-    torn = materialize(_torn_records(numbered, max_record_bytes), "torn-records")
-    columns = ["file_id", "file_name", "block", "position", "line"]
-    whole = numbered.select(columns)
+    numbered = _with_stretches(lines.withColumn("bytes", F.octet_length("line") + 1))
+    torn = materialize(_torn_records(numbered), "torn-records")
+    columns = ["file_id", "file_name", "is_oversize", "block", "position", "line"]
+
+    def measured(rows: DataFrame, with_feed: Column) -> DataFrame:
+        return rows.withColumn("is_oversize", with_feed - 1 > max_record_bytes)
+
+    whole = measured(numbered, F.col("bytes")).select(columns)
     if not torn.isEmpty():
         marked = numbered.join(torn, [*BLOCK, "stretch", "is_odd"], "left")
+        marked = measured(marked, F.coalesce("record_bytes", "bytes"))
+        is_part = F.isnotnull("record") & ~F.col("is_oversize")
         mended = (
-            marked.where(F.isnotnull("record"))
-            .groupBy("file_id", "file_name", "record")
-            .agg(F.sort_array(F.collect_list(F.struct(columns[2:]))).alias("parts"))
+            marked.where(is_part)
+            .groupBy(*columns[:3], "record")
+            .agg(F.sort_array(F.collect_list(F.struct(columns[3:]))).alias("parts"))
             .withColumns({name: F.col("parts")[0][name] for name in ("block", "position")})
             .withColumn("line", F.array_join("parts.line", ""))
         )
-        whole = marked.where(F.isnull("record")).select(columns).union(mended.select(columns))
-    records = computed_once(whole, "record", F.regexp_replace("line", r"\r?\n\z", ""))
-    return records.where(F.col("record") != "").drop("line")
+        whole = marked.where(~is_part).select(columns).union(mended.select(columns))
+    unfed = F.regexp_replace("line", r"\r?\n\z", "")
+    text = F.when(F.col("is_oversize"), F.col("line")).otherwise(unfed)
+    return computed_once(whole, "record", text).where(F.col("record") != "").drop("line")
 
 
 def _with_stretches(lines: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def _with_stretches(lines: DataFrame) -> DataFrame:
         lines.groupBy(*BLOCK, "file_bytes")
         .agg(
             F.count_if("is_odd").alias("odd_lines"),
-            F.sum(F.octet_length("line") + 1).alias("bytes"),
+            F.sum("bytes").alias("bytes"),
             F.max("position").alias("last"),
         )
         .select(
@@ -80,7 +89,7 @@ def _with_stretches(lines: DataFrame) -> DataFrame:
     return lines.where("odd_lines = 0").union(counted)
 
 
-def _torn_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+def _torn_records(lines: DataFrame) -> DataFrame:
     """For each `record` of several lines, the values of `stretch` and `is_odd` that they have."""
     quote, line, stretch = F.lit('"'), F.col("line"), F.col("stretch")
 
@@ -89,16 +98,12 @@ def _torn_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
 
     opens_or_closes = F.array(role(stretch, line, quote), role(stretch - 1, quote, line))
     continues = F.array(role(stretch, quote, line, quote))
-    is_sound = (
-        F.bool_and("fits")
-        & (F.count_if("is_odd") == 2)
-        & (F.sum(F.octet_length(line)) <= max_record_bytes)
-    )
+    is_sound = (F.bool_and("fits") & (F.count_if("is_odd") == 2)).alias("is_sound")
     stretches = (
         lines.where(stretch > 0)
         .select("*", F.inline(F.when(F.col("is_odd"), opens_or_closes).otherwise(continues)))
         .groupBy("file_id", "record")
-        .agg(is_sound.alias("is_sound"), F.collect_set("block").alias("blocks"))
+        .agg(is_sound, F.sum("bytes").alias("record_bytes"), F.collect_set("block").alias("blocks"))
         .withColumns({"block": F.array_min("blocks"), "position": F.col("record")})
     )
     stretches = materialize(stretches, "csv-stretches")
@@ -113,5 +118,5 @@ def _torn_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
         .withColumn("place", place_in_chain)
         .where(F.col("place") % 2 == 1)
         .withColumn("block", F.explode("blocks"))
-        .select(*BLOCK, "record", members)
+        .select(*BLOCK, "record", "record_bytes", members)
     )

@@ -1,7 +1,7 @@
 """From the records of CSV files (see `sources.csv_files`) to readings and column types."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +26,22 @@ HEADERS = {
 _COUNTS = ("occupancy", "capacity", "queue_length", "is_special_day")
 _VALUE_TYPES = FIELD_TYPES[1:]
 
+# The headers that get a column of their own. Files without a header can bring any number of names.
+MAX_COLUMNS = 1_000
+# The column for the fields under all further headers.
+RARE_FIELDS = "rare_fields"
+
 
 def judged_records(records: DataFrame) -> DataFrame:
     """A row for each `record`, with its `fields` and the `reason`, if any, why it doesn't count.
 
     A file without records keeps one row, in which all three are null.
     """
-    reason = F.when(~is_well_quoted(F.col("record")), "quoting").when(
-        F.array_size("fields") != F.size("header"), "field_count"
+    record, is_oversize = F.col("record"), F.col("is_oversize")
+    reason = (
+        F.when(is_oversize, "oversize")
+        .when(~is_well_quoted(record), "quoting")
+        .when(F.array_size("fields") != F.size("header"), "field_count")
     )
     known = F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADERS))
     return (
@@ -41,7 +49,7 @@ def judged_records(records: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("records").alias("index", "record"))
         .withColumn("position", F.col("position") + F.col("index"))
         .drop("records", "index")
-        .transform(computed_once, "fields", split_fields(F.col("record")))
+        .transform(computed_once, "fields", F.when(~is_oversize, split_fields(record)))
         .transform(computed_once, "reason", reason)
     )
 
@@ -68,14 +76,19 @@ def bind_readings(judged: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def misshapen_records(judged: DataFrame) -> DataFrame:
-    """The `judged_records` with broken quoting, or with more or fewer fields than their header."""
+    """The `judged_records` with broken quoting, or with more or fewer fields than their header.
+
+    The lines of an oversize record are among them. By `block` and `position`, they give it whole.
+    """
     return judged.where(F.isnotnull("reason")).select(
         "file_id",
         "file_name",
         "record",
         "reason",
-        F.size("fields").alias("field_count"),
+        F.array_size("fields").alias("field_count"),
         F.size("header").alias("expected_count"),
+        "block",
+        "position",
     )
 
 
@@ -105,15 +118,18 @@ def type_drift(types: DataFrame) -> DataFrame:
     )
 
 
-def readings_with_all_columns(judged: DataFrame) -> DataFrame:
+def readings_with_all_columns(judged: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """`bind_readings`, with each one's `record_no` in its file and a column for every header.
 
     A column has the type inferred from all files together. It is called `csv_` and its header, as
-    far as a name allows; the exact header is in its metadata.
+    far as a name allows; the exact header is in its metadata. Beyond `max_columns` headers, the
+    least filled share the column `RARE_FIELDS`: a list of `column_name`, `inferred_type`, `text`.
     """
-    types = column_types(judged, keys=()).select("column_name", "inferred_type")
+    types = column_types(judged, keys=())
+    fullest = types.orderBy(F.desc("filled_fields"), "column_name").take(max_columns + 1)
+    common = dict(row[:2] for row in fullest[:max_columns])
     columns, taken = [], set()
-    for header, kind in sorted(types.collect()):
+    for header, kind in sorted(common.items()):
         name = f"csv_{re.sub('[^A-Za-z0-9]', '_', header)}"
         while name.lower() in taken:
             name += "_"
@@ -126,7 +142,24 @@ def readings_with_all_columns(judged: DataFrame) -> DataFrame:
     earlier = in_earlier_blocks(F.sum("count")).alias("earlier")
     numbered = accepted.join(accepted.groupBy(*BLOCK).count().select(*BLOCK, earlier), BLOCK)
     record_no = F.col("earlier") + so_far_in_block(F.row_number())
-    return bind_readings(numbered.withColumn("record_no", record_no), "record_no", *columns)
+    numbered = numbered.withColumn("record_no", record_no)
+    if len(fullest) > max_columns:
+        rare = types.where(~F.col("column_name").isin(list(common)))
+        numbered = numbered.join(_fields_under(numbered, rare), ["file_id", "record_no"], "left")
+        columns.append(RARE_FIELDS)
+    return bind_readings(numbered, "record_no", *columns)
+
+
+def _fields_under(numbered: DataFrame, types: DataFrame) -> DataFrame:
+    field = F.struct("column_name", "inferred_type", "text")
+    return (
+        numbered.select("*", F.posexplode("header").alias("place", "column_name"))
+        .withColumn("text", _text(F.col("place")))
+        .where(F.isnotnull("text"))
+        .join(types, "column_name")
+        .groupBy("file_id", "record_no")
+        .agg(F.sort_array(F.collect_list(field)).alias(RARE_FIELDS))
+    )
 
 
 def extra_fields(table: DataFrame, *kept: str) -> DataFrame:
@@ -136,20 +169,23 @@ def extra_fields(table: DataFrame, *kept: str) -> DataFrame:
     type. A record without such fields gives one row with nulls there.
     """
 
-    def entry(header: str | None, kind: str | None, value: Column | None) -> Column:
-        return F.struct(
-            F.lit(header).cast("string").alias("column_name"),
-            F.lit(kind).cast("string").alias("inferred_type"),
-            *(
-                F.lit(value if other == kind else None).cast(other).alias(f"{other}_value")
-                for other in _VALUE_TYPES
-            ),
-        )
+    def entry(header: Column, kind: Column, values: Mapping[str, Column]) -> Column:
+        typed = (F.lit(values.get(each)).cast(each).alias(f"{each}_value") for each in _VALUE_TYPES)
+        return F.struct(header.alias("column_name"), kind.alias("inferred_type"), *typed)
+
+    def rare_entry(field: Column) -> Column:
+        header, kind = field.column_name, field.inferred_type
+        values = {each: F.when(kind == each, field.text) for each in _VALUE_TYPES}
+        return F.when(~header.isin(*HEADERS), entry(header, kind, values))
 
     # The first entry is never present. It gives the array its type if there are no others.
-    entries = [F.when(F.lit(False), entry(None, None, None))]
+    entries = [F.when(F.lit(False), entry(F.lit(""), F.lit(""), {}))]
     for column in table.schema:
         if (header := column.metadata.get("header")) not in (None, *HEADERS):
             value, kind = F.col(column.name), column.dataType.simpleString()
-            entries.append(F.when(value.isNotNull(), entry(header, kind, value)))
-    return table.select(*kept, F.inline_outer(F.array_compact(F.array(*entries))))
+            filled = entry(F.lit(header), F.lit(kind), {kind: value})
+            entries.append(F.when(value.isNotNull(), filled))
+    fields = F.array(*entries)
+    if RARE_FIELDS in table.columns:
+        fields = F.concat(fields, F.coalesce(F.transform(RARE_FIELDS, rare_entry), F.array()))
+    return table.select(*kept, F.inline_outer(F.array_compact(fields)))

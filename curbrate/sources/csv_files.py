@@ -3,10 +3,14 @@
 Spark's CSV reader binds all files to one column order, and can't split a file whose fields may hold
 line breaks. The readers here turn files into a table of *records* instead. Its rows are small files
 or single records of large ones, with the columns `file_id`, `file_name`, `header` (the names; a
-repeated name is null), `records` (the raw text of each), and the `block` and `position` that order
-them within their file. A file's size decides how many tasks read it, and nothing else.
+repeated name is null), `records` (the raw text of each), `is_oversize`, and the `block` and
+`position` that order them within their file. A file's size and its compression decide how it is
+read, and nothing else.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +22,15 @@ from curbrate.workspace import materialize
 
 # A larger file is read by many tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
-# A quote that isn't closed within this many bytes is taken for a stray one.
-MAX_RECORD_BYTES = 64 * 2**20
-_UPLOAD_LINES_PER_BLOCK = 10_000
+# A row holds 2 GiB, and must take a record both whole and as fields. A longer record still ends
+# where its quoting says, but its lines are kept apart, marked `is_oversize`, for the quarantine.
+MAX_RECORD_BYTES = 512 * 2**20
+
+# The endings of the names by which Spark chooses a codec to inflate a file.
+_CODEC_SUFFIXES = ("bz2", "deflate", "gz", "gzip", "lz4", "lzo", "snappy", "zst", "zstd")
+_LINES_PER_BLOCK = 10_000
+# `monotonically_increasing_id` counts the rows of a task up to this.
+_LINES_PER_TASK = 2**33
 
 
 def upload_records(
@@ -36,7 +46,7 @@ def upload_records(
         .withColumn("file_bytes", F.octet_length("content"))
         .select("*", F.posexplode(F.split(content, "\n")).alias("position", "line"))
         .drop("content")
-        .withColumn("block", F.floor(F.col("position") / _UPLOAD_LINES_PER_BLOCK))
+        .withColumn("block", F.floor(F.col("position") / _LINES_PER_BLOCK))
     )
     return _records(uploads.where(is_small), lines.repartition(*BLOCK), max_record_bytes)
 
@@ -47,30 +57,65 @@ def folder_records(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """The records of one file, or of all files in a folder; `file_id` is a hash of the path."""
-    is_small = F.col("_metadata.file_size") <= min(whole_file_bytes, max_record_bytes)
-    identity = [
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-    ]
+    """The records of one file, or of all files in a folder; `file_id` is a hash of the path.
+
+    A compressed file's size says nothing about its text, so it is always read line by line.
+    """
+    is_short = F.col("_metadata.file_size") <= min(whole_file_bytes, max_record_bytes)
+    is_small = is_short & ~_is_compressed()
+    identity = [_file_id(), F.col("_metadata.file_path").alias("file_name")]
     small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
     large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    # Most codecs leave a whole file to one task. Its blocks can part ways after that.
+    in_split = F.floor(F.col("position") % _LINES_PER_TASK / _LINES_PER_BLOCK)
+    block = F.col("block") * (_LINES_PER_TASK // _LINES_PER_BLOCK + 1) + in_split
     lines = large.select(
         *identity,
-        F.col("_metadata.file_size").alias("file_bytes"),
+        F.when(~_is_compressed(), F.col("_metadata.file_size")).alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
-    )
+    ).withColumn("block", block)
     files = small.select(*identity, F.col("value").alias("content"))
-    return _records(files, lines, max_record_bytes)
+    return _records(files, lines, max_record_bytes, partial(_with_inflated_sizes, path=path))
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("file_id")
+
 
+def _is_compressed() -> Column:
+    return F.lower(F.substring_index("_metadata.file_name", ".", -1)).isin(*_CODEC_SUFFIXES)
 
-def _records(small_files: DataFrame, large_lines: DataFrame, max_record_bytes: int) -> DataFrame:
+
+def _with_inflated_sizes(lines: DataFrame, path: str) -> DataFrame:
+    """Fill in the `file_bytes` of compressed files, if the last line of any of them ends in CR.
+
+    That CR is text unless a line feed follows, and a reader of lines drops the feed unseen. So the
+    files are measured in a second pass, which cuts them at commas instead.
+    """
+    ending = F.struct("block", "position", F.col("line").endswith("\r").alias("in_cr"))
+    endings = lines.where(F.isnull("file_bytes")).groupBy("file_id").agg(F.max(ending).alias("end"))
+    if endings.where("end.in_cr").isEmpty():
+        return lines
+    pieces = lines.sparkSession.read.text(path, lineSep=",", recursiveFileLookup=True)
+    inflated = (F.sum(F.octet_length("value") + 1) - 1).alias("inflated")
+    sizes = materialize(pieces.where(_is_compressed()).groupBy(_file_id()).agg(inflated), "sizes")
+    heavy = heavy_keys(lines, "file_id")
+    sized = spread_join(lines, sizes, ["file_id"], "left", heavy=heavy, spread_by=["block"])
+    return sized.withColumn("file_bytes", F.coalesce("file_bytes", "inflated")).drop("inflated")
+
+
+def _records(
+    small_files: DataFrame,
+    large_lines: DataFrame,
+    max_record_bytes: int,
+    with_sizes: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
     records = _records_of_content(small_files)
     if large_lines.isEmpty():
         return records
-    lines = materialize(large_lines, "csv-lines")
+    lines = with_sizes(materialize(large_lines, "csv-lines"))
     return records.unionByName(_records_of_lines(lines, max_record_bytes))
 
 
@@ -82,6 +127,7 @@ def _records_of_content(files: DataFrame) -> DataFrame:
         "file_name",
         "header",
         F.slice(lines, 2, F.size(lines)).alias("records"),
+        F.lit(False).alias("is_oversize"),
         start.alias("block"),
         start.alias("position"),
     )
@@ -97,18 +143,24 @@ def _with_header(files: DataFrame, first_record: Column) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Give each record of files that were read line by line the header of its file."""
+    """Give each record of files that were read line by line the header of its file.
+
+    An oversize header names no column, so that no record of its file fits.
+    """
     place = F.struct("block", "position")
     records = joined_lines(lines, max_record_bytes).withColumn("place", place)
-    firsts = records.groupBy("file_id").agg(F.min(F.struct("place", "record")).alias("first"))
+    text = F.when(~F.col("is_oversize"), F.col("record")).alias("record")
+    firsts = records.groupBy("file_id").agg(F.min(F.struct("place", text)).alias("first"))
     headers = _with_header(firsts, F.col("first.record")).select(
-        "file_id", "header", F.col("first.place").alias("header_place")
+        "file_id",
+        F.coalesce("header", F.array()).alias("header"),
+        F.col("first.place").alias("header_place"),
     )
     # Stored, the headers show their size, and Spark broadcasts them unless there are too many.
     headers, heavy = materialize(headers, "csv-headers"), heavy_keys(lines, "file_id")
-    is_header = F.col("place") == F.col("header_place")
+    is_header = (F.col("place") == F.col("header_place")) & ~F.col("is_oversize")
     return (
         spread_join(records, headers, ["file_id"], heavy=heavy, spread_by=["place"])
         .withColumn("records", F.when(is_header, F.array()).otherwise(F.array("record")))
-        .select("file_id", "file_name", "header", "records", "block", "position")
+        .select("file_id", "file_name", "header", "records", "is_oversize", "block", "position")
     )

@@ -1,6 +1,8 @@
 """Reading CSV files, against Python's own CSV module. All files, broken or not, are made up."""
 
+import bz2
 import csv
+import gzip
 import io
 from collections import Counter
 from random import Random
@@ -12,6 +14,7 @@ from curbrate.jobs.loading import load_csv_records, price_csv_records
 from curbrate.operators.csv_records import (
     bind_readings,
     column_types,
+    extra_fields,
     judged_records,
     misshapen_records,
     readings_with_all_columns,
@@ -119,11 +122,68 @@ def test_a_broken_record_is_set_aside_and_swallows_no_other(spark, tmp_path, who
     assert quarantined == [('1,"car', "quoting"), ('4,5" wheel', "quoting")]
 
 
-def test_two_stray_quotes_far_apart_dont_gather_all_between_them(spark):
-    content = 'VehicleType\n"\n' + "car\n" * 100 + '"\n'
-    uploads = frame(spark, "reading_files", [(1, "stray.csv", content)])
-    judged = judged_records(upload_records(uploads, max_record_bytes=200))
-    assert rows_of(bind_readings(judged), "vehicle_type") == [("car",)] * 100
+def write_thrice(folder, name: str, content: str) -> None:
+    """Write `content` as a plain file, and compressed in two ways."""
+    for suffix, pack in {"csv": bytes, "gz": gzip.compress, "bz2": bz2.compress}.items():
+        (folder / f"{name}.{suffix}").write_bytes(pack(content.encode()))
+
+
+def by_file(rows, *columns: str) -> dict[str, list[tuple]]:
+    """The given columns of each file's rows, in the order of the file."""
+    files = {}
+    for path, *values in rows.orderBy("block", "position").select("file_name", *columns).collect():
+        files.setdefault(path.rpartition("/")[2], []).append(tuple(values))
+    return files
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 60, 2**20])
+def test_compression_changes_no_record(spark, tmp_path, whole_file_bytes):
+    endings = {"": "", "\n": "", "\r\n": "", "\r": "\r", "\r\r\n": "\r", ",": ",", "\r\n\r\n": ""}
+    starts = ['x,y\n"a\r\n",1\n', '\N{BYTE ORDER MARK}x,y\r\n"a\r\n",1' + "\r\n" * 30]
+    expected = {}
+    for number, (start, ending) in enumerate((a, b) for a in starts for b in endings):
+        write_thrice(tmp_path, str(number), f"{start}bike,2{ending}")
+        records = [(["x", "y"], '"a\r\n",1'), (["x", "y"], f"bike,2{endings[ending]}")]
+        expected |= {f"{number}.{suffix}": records for suffix in ("csv", "gz", "bz2")}
+    judged = judged_records(folder_records(spark, str(tmp_path), whole_file_bytes))
+    assert by_file(judged.dropna(subset="record"), "header", "record") == expected
+
+
+def test_a_small_compressed_file_is_not_inflated_into_one_row(spark, tmp_path):
+    (tmp_path / "many.csv.gz").write_bytes(gzip.compress(b"x,y\n" + b"1,2\n" * 24_999))
+    blocks = folder_records(spark, str(tmp_path)).groupBy("block").count()
+    assert rows_of(blocks, "count") == [(5_000,), (10_000,), (10_000,)]
+
+
+def test_an_oversize_record_is_set_aside_whole_and_gives_no_reading(spark, tmp_path):
+    long, at_limit = '"\n' + "car\r\n\n" * 50 + '"\n', '"' + "bus\n" * 49 + 'ok"\n'
+    write_thrice(tmp_path, "body", f"VehicleType\nbike\n{long}{at_limit}{'x' * 201}\ncycle")
+    write_thrice(tmp_path, "head", f"VehicleType,{long}VehicleType\ntruck\n")
+    records = folder_records(spark, str(tmp_path), max_record_bytes=200)
+    judged = materialize(judged_records(records), "judged")
+    kept = [("bike",), (at_limit[1:-2],), ("cycle",)]
+    assert rows_of(bind_readings(judged), "vehicle_type") == sorted(kept * 3)
+
+    quarantine = by_file(misshapen_records(judged), "reason", "record")
+    assert len(quarantine) == 6
+    for name, rows in quarantine.items():
+        oversize = "".join(text for reason, text in rows if reason == "oversize")
+        others = [text for reason, text in rows if reason != "oversize"]
+        if name.startswith("body"):
+            assert (oversize, others) == (f"{long}{'x' * 201}\n", [])
+        else:
+            assert (oversize, others) == (f"VehicleType,{long}", ["VehicleType", "truck"])
+
+
+def test_rare_headers_share_a_column_and_lose_no_field(spark, tmp_path):
+    contents = ["Occupancy,Floor,Fee\n1,2,2.5\n2,3,\n3,4,1", "Capacity,Gate,Level\n9,north,7"]
+    uploads = [(number, "upload.csv", content) for number, content in enumerate(contents)]
+    records = upload_records(frame(spark, "reading_files", uploads))
+    wide = price_csv_records(records, f"{tmp_path}/wide").accepted
+    narrow = price_csv_records(records, f"{tmp_path}/narrow", max_columns=2).accepted
+    assert narrow.columns[-3:] == ["csv_Floor", "csv_Occupancy", "rare_fields"]
+    kept = ("file_id", "record_no", "capacity", "price")
+    assert_same_rows(extra_fields(narrow, *kept), extra_fields(wide, *kept))
 
 
 def test_the_priced_table_has_a_typed_column_per_header_and_a_rerun_replaces_it(spark, tmp_path):
