@@ -13,6 +13,7 @@ from curbrate.functions.pricing import demand_price
 from curbrate.jobs import backfill, end_to_end, loading
 from curbrate.jobs.clean_table import CleanReadingTable
 from curbrate.jobs.daily_price_table import DailyPriceTable
+from curbrate.jobs.export_releases import ExportReleases
 from curbrate.jobs.running_price_table import RunningPriceTables
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans.catalog import QUERIES
@@ -20,24 +21,24 @@ from curbrate.rules import CompetitionRule, DemandRule, LinearRule
 from curbrate.session import build_session
 from curbrate.sources.csv_files import folder_records
 from curbrate.sources.feature_csv import read_csv_lines
-from curbrate.sources.inbox import MAX_FILES, csv_line_stream, table_stream
+from curbrate.sources.inbox import MAX_FILES, Inbox, csv_line_stream, table_stream
 from curbrate.sources.outputs import input_folder
 from curbrate.sources.tables import SCHEMAS
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
+from curbrate.streaming.backlog import work_off
+from curbrate.streaming.day_book import publish_with_ledger
+from curbrate.streaming.runtime import StreamJob
+from curbrate.streaming.tariffs import publish_tariffs
 from curbrate.workspace import short_lived_work
 
-# How often a job that keeps running is drained, which is when its watchdog, if any, looks.
-_DRAIN_EVERY_SECONDS = 60
+# How often a job that keeps running looks for new deliveries in an inbox, and for failed queries.
+_LOOK_EVERY_SECONDS = 10
 
 
 def _readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["lot_readings"]).parquet(input_folder(spark, path))
 
 
-def _reading_stream(spark: SparkSession, inbox: str, max_files: int | None) -> DataFrame:
-    return table_stream(spark, inbox, SCHEMAS["lot_readings"], max_files)
-
-
 # Each job with the reader of its input.
 _BATCH_JOBS = {
     "daily-prices": (end_to_end.csv_to_daily_prices, folder_records),
@@ -49,19 +50,23 @@ _BATCH_JOBS = {
     "export": (loading.export_features, _readings),
     "price-feed": (backfill.write_price_feed, _readings),
 }
-_STREAM_JOBS = {
-    "ingest": (feed.ingest_feed, csv_line_stream),
-    "pooled-prices": (feed.publish_pooled_prices, csv_line_stream),
-    "flushed-prices": (idle_flush.publish_despite_outages, csv_line_stream),
-    "late-lines": (feed.capture_late_lines, csv_line_stream),
-    "running-prices": (running_prices.publish_running_prices, _reading_stream),
-    "price-feed": (running_prices.publish_price_feed, _reading_stream),
-    "lot-prices": (lot_prices.publish_lot_prices, _reading_stream),
-    "competitor-prices": (lot_prices.publish_competitor_prices, _reading_stream),
-    "live-board": (lot_prices.keep_live_board, _reading_stream),
-    "dedupe": (monitoring.keep_first_arrivals, _reading_stream),
-    "queue-sessions": (monitoring.report_queue_sessions, _reading_stream),
-    "silent-lots": (monitoring.alert_on_silence, _reading_stream),
+_FEED_JOBS = {
+    "ingest": feed.ingest_feed,
+    "pooled-prices": feed.publish_pooled_prices,
+    "ledger": publish_with_ledger,
+    "flushed-prices": idle_flush.publish_despite_outages,
+    "late-lines": feed.capture_late_lines,
+}
+_STREAM_JOBS = _FEED_JOBS | {
+    "running-prices": running_prices.publish_running_prices,
+    "price-feed": running_prices.publish_price_feed,
+    "lot-prices": lot_prices.publish_lot_prices,
+    "competitor-prices": lot_prices.publish_competitor_prices,
+    "tariffs": publish_tariffs,
+    "live-board": lot_prices.keep_live_board,
+    "dedupe": monitoring.keep_first_arrivals,
+    "queue-sessions": monitoring.report_queue_sessions,
+    "silent-lots": monitoring.alert_on_silence,
 }
 # The stream jobs whose result doesn't depend on how the files are cut into micro-batches.
 _FREELY_CUT = ("ingest", "live-board")
@@ -69,6 +74,7 @@ _TABLES = {
     "clean-readings": CleanReadingTable,
     "daily-prices": DailyPriceTable,
     "running-prices": RunningPriceTables,
+    "export-releases": ExportReleases,
 }
 
 
@@ -117,10 +123,9 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    start, read = _STREAM_JOBS[options.name]
-    values = dict(options.set)
+    start, values = _STREAM_JOBS[options.name], dict(options.set)
     max_files = int(values.pop("max_files", MAX_FILES)) if options.name in _FREELY_CUT else None
-    if start is lot_prices.publish_competitor_prices:
+    if "neighbourhoods" in inspect.signature(start).parameters:
         if not options.lots:
             raise SystemExit(f"{options.name} needs --lots")
         lots = spark.read.schema(SCHEMAS["lots"]).parquet(options.lots)
@@ -128,10 +133,21 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         neighbourhoods = Neighbourhoods.of(lots, rule.radius_m)
         start = partial(start, neighbourhoods=neighbourhoods, pull=rule.pull)
     start = _with_parameters(start, values)
-    with start(read(spark, options.input, max_files), options.output) as job:
+
+    def await_more(job: StreamJob) -> bool:
         job.drain()
-        while options.follow and not job.queries[0].awaitTermination(_DRAIN_EVERY_SECONDS):
-            job.drain()
+        return options.follow and not job.queries[0].awaitTermination(_LOOK_EVERY_SECONDS)
+
+    is_feed, schema = options.name in _FEED_JOBS, SCHEMAS["lot_readings"]
+    if options.archive:
+        inbox = Inbox(spark, options.input, options.archive)
+        stream = inbox.lines(max_files) if is_feed else inbox.table(schema, max_files)
+        work_off(inbox, partial(start, stream, options.output), max_files or 1, 0, await_more)
+        return
+    read = csv_line_stream if is_feed else partial(table_stream, schema=schema)
+    with start(read(spark, options.input, max_files=max_files), options.output) as job:
+        while await_more(job):
+            pass
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -161,15 +177,14 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    def jobs(table: Mapping) -> dict:
-        return {name: job for name, (job, _) in table.items()}
-
+    batch_jobs = {name: job for name, (job, _) in _BATCH_JOBS.items()}
     add(_query, "show or store a query's result over a folder of input tables", QUERIES)
-    add(_run, "run a batch job on CSV files or on Parquet readings", jobs(_BATCH_JOBS))
+    add(_run, "run a batch job on CSV files or on Parquet readings", batch_jobs)
     add(_update, "apply new deliveries of Parquet readings to a stored table", _TABLES)
-    stream = add(_stream, "process the files that have arrived in an inbox", jobs(_STREAM_JOBS))
+    stream = add(_stream, "process the files that have arrived in an inbox", _STREAM_JOBS)
     stream.add_argument("--follow", action="store_true", help="keep waiting for more files")
-    stream.add_argument("--lots", help="the register of lots, for competitor-prices")
+    stream.add_argument("--archive", help="take the deliveries singly, and then move them here")
+    stream.add_argument("--lots", help="the register of lots, for competitor-prices and tariffs")
     return parser
 
 

@@ -2,10 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_MILLISECOND = timedelta(milliseconds=1)
+
 
 class Location:
     """A path on a Hadoop file system. This is the only code that calls the JVM directly."""
@@ -47,14 +50,34 @@ class Location:
         folder = paths[0].getParent().toString().rstrip("/")
         return f",{listing[1:-1]}".split(f",{folder}/")[1:]
 
+    def values(self, key: str) -> list[str]:
+        """The values of the entries in this folder that are named `<key>=<value>`."""
+        return [name[len(key) + 1 :] for name in self.names() if name.startswith(f"{key}=")]
+
     def make_folder(self) -> "Location":
         self._system.mkdirs(self._path)
         return self
 
     def move_to(self, target: "Location") -> None:
-        if not self._system.rename(self._path, target._path):
+        """Rename this to `target`, which must not exist, so that nothing is ever overwritten."""
+        if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def set_aside(self) -> None:
+        """Free this name. What a stopped job left under it is kept under one that readers skip."""
+        if self.exists():
+            self.move_to(self._sibling(f"_unfinished-{uuid4().hex}"))
+
+    def touch(self, now: datetime, unless_within: timedelta) -> None:
+        """Set the modification time of this file, or of all below this folder, if it is far off."""
+        millis, folders = int(now.timestamp() * 1000), [self._path]
+        while folders:
+            for entry in self._system.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                elif abs(entry.getModificationTime() - millis) > unless_within / _MILLISECOND:
+                    self._system.setTimes(entry.getPath(), millis, -1)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -64,7 +87,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create the file so that it appears whole or not at all: hidden first, then renamed."""
-        draft = Location(self._spark, self._path.getParent().toString()) / f".{uuid4().hex}"
+        draft = self._sibling(f".{uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -79,7 +102,14 @@ class Location:
         try:
             yield child
         finally:
-            self._system.delete(child._path, True)
+            child.remove()
+
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the caller itself has made in this run."""
+        self._system.delete(self._path, True)
+
+    def _sibling(self, name: str) -> "Location":
+        return Location(self._spark, f"{self._path.getParent().toString()}/{name}")
 
     def _class(self, name: str):
         return getattr(self._spark._jvm, f"org.apache.{name}")

@@ -25,8 +25,7 @@ class CleanReadingTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        key = [*_KEY, "superseded_id"]
-        self.table = KeyedTable(spark, path, _SCHEMA, key, split_by="reading_date")
+        self.table = KeyedTable(spark, path, _SCHEMA, _KEY, split_by="reading_date")
 
     def read(self) -> DataFrame:
         current = self.table.read().where(F.isnull("superseded_id")).drop("superseded_id")
@@ -44,9 +43,9 @@ class CleanReadingTable:
         versions = readings.withColumn("reading_date", F.col("ts").cast("date"))
         with short_lived_work(raw.sparkSession):
             versions = materialize(versions.select(*_KEY, *_VERSION), "new-versions")
-            stored = self.table.matching(versions, _KEY).select(versions.columns)
+            stored = self.table.matching(versions).select(versions.columns)
             merged = _with_winners(versions.union(stored).distinct())
-            self.table.write(self.table.next_batch(), merged, **backlog.receipt(*backlog.sizes))
+            self.table.write(self.table.next_batch(), merged, **backlog.receipt(max(backlog.sizes)))
 
 
 def _with_winners(versions: DataFrame) -> DataFrame:

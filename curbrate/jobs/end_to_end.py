@@ -13,7 +13,7 @@ from curbrate.sources.batch_tables import BatchTable
 from curbrate.sources.feature_csv import read_csv_lines, write_feature_csv
 from curbrate.sources.inbox import csv_line_stream
 from curbrate.sources.outputs import replace_table
-from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, for_each_batch
+from curbrate.streaming.runtime import POOLED, for_each_batch
 from curbrate.streaming.windows import closed_window_figures
 from curbrate.workspace import work_folder
 
@@ -50,5 +50,5 @@ def csv_to_daily_prices(
 
     # Every export is a new stream. Continuing the last one would count its open day twice.
     progress = work_folder(spark, "export-stream")
-    query = for_each_batch(closed, progress, append_new_days, state_partitions=POOLED_PARTITIONS)
-    return price_series(StreamJob([query], table.read).finish(), keys=[])
+    job = for_each_batch(closed, progress, append_new_days, table.read, settings=POOLED)
+    return price_series(job.finish(), keys=[])

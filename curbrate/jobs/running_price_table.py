@@ -1,21 +1,13 @@
 """Stored running prices, continued with every delivery and corrected after late readings."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbrate.operators.features import reading_features, timed_lot_readings
 from curbrate.operators.running_price import STEP_COLUMNS, last_priced, running_prices
-from curbrate.operators.skew import (
-    HeavyKeys,
-    broadcast_if_few,
-    heavy_keys,
-    rows_per_task,
-    spread_join,
-)
+from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, spread_join
 from curbrate.rules import LinearRule
-from curbrate.sources.batch_tables import COMPACT_AFTER, BatchTable, KeyedTable
+from curbrate.sources.batch_tables import KeyedTable
 from curbrate.sources.deliveries import Backlog, ChangedDeliveryError, each_delivery
 from curbrate.workspace import materialize, short_lived_work
 
@@ -23,7 +15,7 @@ _LOT_DAY = ["lot_id", "reading_date"]
 _PRICES = """
     lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, ratio double, price double,
     reading_date date"""
-_DAYS = "lot_id string, stored_in bigint, seq_before bigint, price_before double, reading_date date"
+_OPENINGS = "lot_id string, seq_before bigint, price_before double, reading_date date"
 _STATE = """
     lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, price double,
     late_deliveries bigint"""
@@ -32,35 +24,23 @@ _STATE = """
 class RunningPriceTables:
     """A running price per reading in `<folder>/prices`, and each lot's latest in `<folder>/state`.
 
-    A delivery prices a lot anew from the first day for which it brings a reading. `<folder>/days`
-    tells for each lot-day which batch holds its current prices, and where the lot stood before it.
-    So earlier days and other lots are neither read again nor rewritten.
+    A delivery prices a lot anew from the first day for which it brings a reading.
+    `<folder>/openings` tells where the lot stood before each of its days, so earlier days are
+    neither read again nor rewritten.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rule: LinearRule = LinearRule(),
-        compact_after: int = COMPACT_AFTER,
-    ):
-        keyed = partial(KeyedTable, spark, compact_after=compact_after)
-        self.prices = BatchTable(spark, f"{folder}/prices", _PRICES, split_by="reading_date")
-        self.days = keyed(f"{folder}/days", _DAYS, _LOT_DAY, split_by="reading_date")
-        self.state = keyed(f"{folder}/state", _STATE, ["lot_id"])
+    def __init__(self, spark: SparkSession, folder: str, rule: LinearRule = LinearRule()):
+        self.prices = KeyedTable(spark, f"{folder}/prices", _PRICES, _LOT_DAY, "reading_date")
+        self.openings = KeyedTable(spark, f"{folder}/openings", _OPENINGS, _LOT_DAY, "reading_date")
+        self.state = KeyedTable(spark, f"{folder}/state", _STATE, ["lot_id"])
         self.rule = rule
 
     def read(self) -> DataFrame:
         """Each lot's `readings`, `last_ts`, `price`, `late_deliveries` and stored `mean_price`."""
         state = self.state.read().withColumnsRenamed({"seq": "readings", "ts": "last_ts"})
-        means = self.current_prices().groupBy("lot_id").agg(F.avg("price").alias("mean_price"))
+        means = self.prices.read().groupBy("lot_id").agg(F.avg("price").alias("mean_price"))
         return state.join(means, "lot_id").drop("obs_id")
 
-    def current_prices(self) -> DataFrame:
-        """The price of every reading, without those that later deliveries have replaced."""
-        heavy = heavy_keys(self.state.read(), "lot_id", size=F.col("seq"))
-        return self._prices_of(self.days.read(), heavy)
-
     def catch_up(self, raw: DataFrame) -> None:
         """Apply the deliveries of `raw` that haven't been applied yet, in order of `batch_no`."""
         backlog = Backlog.of(raw, self.state)
@@ -70,43 +50,50 @@ class RunningPriceTables:
                 self._apply(number, delivery.drop("batch_no"), backlog.receipt(number))
 
     def _apply(self, number: int, delivery: DataFrame, receipt: dict) -> None:
-        begun = self.prices.note()
-        if begun not in (self.state.note(), receipt):
-            raise ChangedDeliveryError(f"an interrupted delivery must be finished first: {begun}")
+        begun, finished = (table.note().get("deliveries") for table in (self.prices, self.state))
+        if begun not in (finished, receipt["deliveries"]):
+            raise ChangedDeliveryError(f"finish the interrupted delivery {begun[-1][0]} first")
         arrivals = delivery.groupBy("lot_id").agg(
             F.min("ts").alias("first_new"), F.count("*").alias("new_readings")
         )
         lots = materialize(arrivals.join(self.state.matching(arrivals), "lot_id", "left"), "lots")
         heavy = heavy_keys(lots, "lot_id", size=F.col("new_readings") + F.zeroifnull("seq"))
-        reopened = materialize(self._reopened_days(lots), "reopened-days")
-        starts = self._starts(lots, reopened)
+        openings, repriced = self._reopened(lots, heavy, number)
+        starts = materialize(self._starts(lots, openings), "starts")
 
-        steps = delivery.unionByName(self._prices_of(reopened, heavy).select(*STEP_COLUMNS))
+        steps = delivery.unionByName(repriced.select(*STEP_COLUMNS))
         prices = running_prices(steps, self.rule, resume_after=starts, heavy_lots=heavy)
         dated = prices.withColumn("reading_date", F.col("ts").cast("date"))
-        self.prices.write(number, dated, **receipt)
+        stored = self.prices.write(number, dated, **receipt)
 
-        # The rest follows from the stored prices, the state last, so a stop in between is harmless.
-        seq_before = (F.min("seq") - 1).alias("seq_before")
-        closings = last_priced(self.prices.scan([number]), seq_before, keys=_LOT_DAY)
+        # The state comes last, and the others are read as before this batch, so a stop is harmless.
+        closings = last_priced(stored, (F.min("seq") - 1).alias("seq_before"), keys=_LOT_DAY)
         day_before = F.lag("price").over(Window.partitionBy("lot_id").orderBy("reading_date"))
         days = closings.join(starts.select("lot_id", F.col("price").alias("start")), "lot_id")
         days = days.withColumn("price_before", F.coalesce(day_before, "start"))
-        self.days.write(number, days.withColumn("stored_in", F.lit(number)))
+        self.openings.write(number, days)
 
         is_late = F.col("first_new") < F.col("ts")
         late = F.zeroifnull(F.col("late_deliveries") + is_late.cast("int")).alias("late_deliveries")
         state = last_priced(closings).join(lots.select("lot_id", late), "lot_id")
         self.state.write(number, state, **receipt)
 
-    def _reopened_days(self, lots: DataFrame) -> DataFrame:
-        """The stored days of `lots` from that of their first new reading on."""
+    def _reopened(self, lots: DataFrame, heavy: HeavyKeys, number: int) -> list[DataFrame]:
+        """The stored openings and prices of `lots`, from the day of their first new reading on."""
         first_day = F.col("first_new").cast("date")
         reopening = lots.where(first_day <= F.col("ts").cast("date")).select("lot_id", "first_new")
         count, earliest = reopening.agg(F.count("*"), F.min(first_day).cast("string")).first()
-        versions = self.days.versions(day for day in self.days.days() if count and day >= earliest)
-        own = versions.join(broadcast_if_few(reopening, count), "lot_id")
-        return self.days.latest(own.where(F.col("reading_date") >= first_day))
+        days = [day for day in self.prices.parts(before=number) if count and day >= earliest]
+
+        def own_rows(stored: DataFrame) -> DataFrame:
+            if count <= rows_per_task(lots.sparkSession):
+                return stored.join(F.broadcast(reopening), "lot_id")
+            return spread_join(stored, reopening, ["lot_id"], heavy=heavy, spread_by=stored.columns)
+
+        return [
+            own_rows(table.read(days, before=number)).where(F.col("reading_date") >= first_day)
+            for table in (self.openings, self.prices)
+        ]
 
     def _starts(self, lots: DataFrame, reopened: DataFrame) -> DataFrame:
         """Where each lot resumes: before its first reopened day, or else after its last reading."""
@@ -119,13 +106,3 @@ class RunningPriceTables:
             F.coalesce("opening.seq_before", "seq", F.lit(0)).alias("seq"),
             F.coalesce("opening.price_before", "price", start_price).alias("price"),
         )
-
-    def _prices_of(self, days: DataFrame, heavy: HeavyKeys) -> DataFrame:
-        """The prices of the given lot-days. If these are few, no other prices are shuffled."""
-        on = [*_LOT_DAY, "batch"]
-        wanted = days.select(*_LOT_DAY, F.col("stored_in").alias("batch"))
-        parts = wanted.groupBy("batch", F.col("reading_date").cast("string")).count().collect()
-        stored = self.prices.scan_days((batch, day) for batch, day, _ in parts)
-        if sum(part["count"] for part in parts) <= rows_per_task(days.sparkSession):
-            return stored.join(F.broadcast(wanted), on).drop("batch")
-        return spread_join(stored, wanted, on, heavy=heavy, spread_by=["seq"]).drop("batch")

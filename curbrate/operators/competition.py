@@ -55,10 +55,15 @@ def competitor_prices(
     bounds: DemandRule = DemandRule(),
 ) -> DataFrame:
     """Move each lot's daily price by the share `pull` toward the mean of its neighbours' prices."""
+    rows = with_neighbour_mean(own_prices(daily), "own_price", neighbourhoods, "t")
+    return rows.withColumn("price", pulled_price(pull, bounds))
+
+
+def pulled_price(pull: float, bounds: DemandRule) -> Column:
+    """`own_price` moved by the share `pull` toward `competitor_mean`, if it has `competitors`."""
     moved = F.col("own_price") * (1 - pull) + F.col("competitor_mean") * pull
     price = F.when(F.col("competitors") > 0, clamp(moved, bounds.floor_price, bounds.ceiling_price))
-    rows = with_neighbour_mean(own_prices(daily), "own_price", neighbourhoods, "t")
-    return rows.withColumn("price", F.coalesce(price, "own_price"))
+    return F.coalesce(price, "own_price")
 
 
 def sightings(posted_rates: DataFrame) -> DataFrame:

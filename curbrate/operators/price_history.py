@@ -32,6 +32,15 @@ def smoothed_prices(
     prices: DataFrame, limit: float = 0.02, start_price: float = DemandRule.base_price
 ) -> DataFrame:
     """Let each lot's price follow its daily `target_price` by at most the share `limit` a step."""
+    targets = prices.select("lot_id", "t", F.col("price").alias("target_price"))
+    return follow_targets(targets, ["lot_id"], limit, F.lit(float(start_price)))
+
+
+def follow_targets(days: DataFrame, keys: Sequence[str], limit: float, start: Column) -> DataFrame:
+    """Add the `price` that follows `target_price` from day to day for each of `keys`.
+
+    It moves by at most the share `limit` a row, beginning at the `start` of the key's first row.
+    """
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
 
@@ -40,14 +49,14 @@ def smoothed_prices(
         moved = F.least(F.greatest(target, previous * (1 - limit)), previous * (1 + limit))
         return F.concat(path, F.array(moved))
 
-    path = F.aggregate("days.target_price", F.array(F.lit(float(start_price))), follow)
-    day = F.struct("t", F.col("price").alias("target_price"))
+    path = F.aggregate("days.target_price", F.array("start"), follow)
+    day = F.struct("t", *(name for name in days.columns if name not in ("t", *keys)))
     return (
-        prices.groupBy("lot_id")
-        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        days.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(day)).alias("days"), F.min_by(start, "t").alias("start"))
         .withColumn("price", F.slice(path, 2, F.size("days")))
-        .select("lot_id", F.inline(F.arrays_zip("days", "price")))
-        .select("lot_id", "days.*", "price")
+        .select(*keys, F.inline(F.arrays_zip("days", "price")))
+        .select(*keys, "days.*", "price")
     )
 
 

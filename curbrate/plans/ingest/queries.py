@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbrate.jobs import end_to_end, loading
+from curbrate.jobs.export_releases import ExportReleases
 from curbrate.operators.csv_records import column_types, extra_fields, judged_records, type_drift
 from curbrate.operators.features import FEATURES
 from curbrate.operators.ordering import first_rows, time_order, with_row_index
@@ -50,6 +51,13 @@ def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.export_features(raw, work_folder(spark, "export"))
 
 
+def export_releases(spark: SparkSession, data_dir: str, retain: int = 3) -> DataFrame:
+    """The export published anew after every delivery, and what each release held per date."""
+    job = ExportReleases(spark, work_folder(spark, "releases"), retain)
+    job.catch_up(read_table(spark, data_dir, "lot_readings"))
+    return job.read()
+
+
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line with its seven typed fields, or with the reason why it is rejected."""
     lines = read_table(spark, data_dir, "feature_lines")

@@ -1,10 +1,11 @@
 """Queries that replay a stored table through a streaming job and return what the job published."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbrate.functions.parsing import feed_time
@@ -13,7 +14,11 @@ from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.sources.inbox import MAX_FILES
 from curbrate.sources.tables import read_table
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
+from curbrate.streaming.day_book import publish_with_ledger
+from curbrate.streaming.progress import read_drop_reports
 from curbrate.streaming.replay import replay, replay_as_csv, replay_in_time_order
+from curbrate.streaming.runtime import StreamJob
+from curbrate.streaming.tariffs import publish_tariffs
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +46,13 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("line_id", "batch_no", "ts", "t", "stream_time")
 
 
+def stream_backlog_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backlog of the feed worked off singly, with the fate of each delivery's lines."""
+    ledger = replay_as_csv(_lines(spark, data_dir), publish_with_ledger)
+    number = F.substring_index("delivery", "=", -1).cast("int")
+    return ledger.select(number.alias("batch_no"), "*").drop("delivery", "open_day")
+
+
 def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled daily prices, including the open day's, flushed once the feed has gone quiet."""
     lines = _lines(spark, data_dir)
@@ -49,8 +61,8 @@ def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     # The stored feed has no arrival times. Its clock starts at the newest line, and a day passes
     # between two looks of the watchdog, so the silence after the last delivery outlasts midnight.
     looks = (newest + min(timedelta(days), datetime.max - newest) for days in count())
-    prices = replay_as_csv(lines, partial(idle_flush.publish_despite_outages, now=looks.__next__))
-    return prices.select("t", "last_ts", "queue_count", "price")
+    job = partial(idle_flush.publish_despite_outages, now=looks.__next__, check_every=timedelta(1))
+    return replay_as_csv(lines, job).select("t", "last_ts", "queue_count", "price")
 
 
 def stream_linear_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +85,18 @@ def stream_demand_price_by_lot(
     return prices.select("lot_id", "t", "queue_count", "price")
 
 
+def stream_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the lot-days whose readings came too late for the streamed daily prices."""
+
+    def start(raw: DataFrame, folder: str) -> StreamJob:
+        job = lot_prices.publish_lot_prices(raw, folder)
+        return replace(job, read=partial(read_drop_reports, spark, folder))
+
+    seq = F.row_number().over(Window.orderBy("micro_batch")).cast("bigint").alias("seq")
+    dropped = F.col("dropped_groups").alias("dropped_lot_days")
+    return replay(_raw(spark, data_dir), start).select(seq, "readings", "watermark", dropped)
+
+
 def stream_sliding_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for each lot every six hours, from its last 24 hours of readings."""
     job = partial(lot_prices.publish_lot_prices, wait=timedelta(0), slide=timedelta(hours=6))
@@ -87,6 +111,12 @@ def stream_competitor_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_in_time_order(_raw(spark, data_dir), job).drop("competitor_mean")
 
 
+def readings_to_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole system on a stream: smooth daily tariffs per lot and vehicle, with competition."""
+    neighbourhoods = Neighbourhoods.of(read_table(spark, data_dir, "lots"))
+    return replay(_raw(spark, data_dir), partial(publish_tariffs, neighbourhoods=neighbourhoods))
+
+
 def stream_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's latest state and the provisional price of its current day."""
     return replay(_raw(spark, data_dir), lot_prices.keep_live_board, MAX_FILES).select(

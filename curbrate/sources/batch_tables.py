@@ -1,33 +1,31 @@
-"""Parquet tables that are written batch by batch, each batch whole and at most once.
+"""Parquet tables that are written batch by batch, each batch at most once.
 
-Plain Parquet has neither transactions nor MERGE. So every attempt at a batch has its own folder,
-`batch=<n>/attempt=<k>`, and counts only once a marker in `_done` names it. A job that stops halfway
-leaves nothing visible, and one that repeats its last batch changes nothing. Markers are numbered
-from 0 without gaps, so the latest is found without listing them. A table takes one writer.
+A batch is the folder `batch=<n>`, and it is finished once that holds the note `_done`. Repeating a
+finished batch changes nothing, and what a stopped attempt left is first set aside under a hidden
+name. A table takes one writer.
 """
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbrate.files import Location
-from curbrate.operators.skew import broadcast_if_few
+from curbrate.operators.skew import broadcast_if_few, rows_per_task
 from curbrate.session import session_settings, shuffle_partitions
-from curbrate.sources.outputs import write_new_table
+from curbrate.sources.outputs import gathered
+from curbrate.workspace import materialize
 
-COMPACT_AFTER = 16
-# The one "day" of a table that isn't split.
-_ALL_DAYS = ""
+_KEY_BUCKETS = 16
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class BatchTable:
-    """A table to which numbered batches are appended, in ascending order.
+    """A table to which numbered batches are appended. Any Parquet reader can read it at `path`.
 
-    With `split_by`, a date column without nulls, each batch has a folder per day.
+    With `split_by`, a column without nulls, each batch has a folder per value.
     """
 
     def __init__(
@@ -37,88 +35,49 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.split_by = split_by
-        self._markers = Location(spark, f"{path}/_done/markers")
-        self._marker_count = 0
-        self._last_marker: dict = {}
 
-    def latest_batch(self) -> int | None:
-        """The number of the latest finished batch."""
-        return self._latest_marker().get("batch")
+    def latest_batch(self, before: int | None = None) -> int | None:
+        """The number of the latest finished batch, or of the latest `before` a given one."""
+        if before is not None and self._note(before - 1).exists():
+            return before - 1
+        numbers = sorted(map(int, Location(self.spark, self.path).values("batch")), reverse=True)
+        earlier = (number for number in numbers if before is None or number < before)
+        return next((number for number in earlier if self._note(number).exists()), None)
 
     def next_batch(self) -> int:
         """The number after that of the latest finished batch."""
-        return self._latest_marker().get("batch", -1) + 1
-
-    def note(self) -> dict:
-        """The values that were stored with the latest finished batch."""
-        return self._latest_marker().get("note", {})
+        latest = self.latest_batch()
+        return 0 if latest is None else latest + 1
 
-    def notes(self, schema: str) -> DataFrame:
-        """The values that were stored with all finished batches, a row each."""
-        return self._read_markers(f"note struct<{schema}>").select("note.*")
+    def note(self, before: int | None = None) -> dict:
+        """The values that were stored with the `latest_batch`."""
+        latest = self.latest_batch(before)
+        return {} if latest is None else json.loads(self._note(latest).read_text())
 
     def write(self, number: int, rows: DataFrame, **note) -> None:
         """Store `rows`, and a few JSON values with them, as batch `number`."""
-        latest = self.latest_batch()
-        if number == latest:
-            return
-        if latest is not None and number < latest:
-            raise ValueError(f"batch {number} comes too late: {self.path} is already at {latest}")
-        attempt = 0
-        while Location(self.spark, self._folder(number, attempt)).exists():
-            attempt += 1
-        # The latest marker knows every batch that took more than one attempt.
-        retried = self._retried() | ({number: attempt} if attempt else {})
-        marker = {"batch": number, "attempt": attempt, "retried": retried, "note": note}
-        marker |= self._store(number, self._folder(number, attempt), rows.to(self.schema))
-        (self._markers / str(self._marker_count)).write_text(json.dumps(marker))
+        self._store(number, gathered(rows.to(self.schema), self.split_by), note)
 
     def read(self) -> DataFrame:
         """The rows of the table."""
-        stored = self._read_folders([self.path] if self._latest_marker() else [])
-        finished = self._read_markers("batch long, attempt long")
-        return stored.join(finished, finished.columns, "left_semi").drop(*finished.columns)
-
-    def scan(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows stored in the given batches, with their number as `batch`."""
-        return self.scan_days((number, _ALL_DAYS) for number in numbers)
-
-    def scan_days(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
-        """Like `scan`, for pairs of a batch and one of its days, as text."""
-        retried = self._retried()
-        folders = [self._folder(number, retried.get(number, 0), day) for number, day in parts]
-        return self._read_folders(folders).drop("attempt")
-
-    def _store(self, number: int, folder: str, rows: DataFrame) -> dict:
-        """Write a batch's files, and return what its marker must say about them."""
-        write_new_table(rows, folder, self.split_by)
-        return {}
-
-    def _retried(self) -> dict[int, int]:
-        retried = self._latest_marker().get("retried", {})
-        return {int(number): attempt for number, attempt in retried.items()}
-
-    def _latest_marker(self) -> dict:
-        """Look beyond the markers known so far, in steps that double and then halve."""
-        count, step, is_overshot = self._marker_count, 1, False
-        while step:
-            if (self._markers / str(count + step - 1)).exists():
-                count += step
-            else:
-                is_overshot = True
-            step = step // 2 if is_overshot else step * 2
-        if count > self._marker_count:
-            self._last_marker = json.loads((self._markers / str(count - 1)).read_text())
-            self._marker_count = count
-        return self._last_marker
-
-    def _read_markers(self, schema: str) -> DataFrame:
-        if not self._latest_marker():
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).json(self._markers.path)
+        latest = self.latest_batch()
+        stored = self._read_folders([] if latest is None else [self.path])
+        return stored.where(F.col("batch") <= latest).drop("batch")
+
+    def scan(self, number: int | None) -> DataFrame:
+        """The rows stored in one batch, if there is one."""
+        return self._read_folders([] if number is None else [self._folder(number)]).drop("batch")
+
+    def _store(self, number: int, rows: DataFrame, note: dict) -> None:
+        if not self._note(number).exists():
+            Location(self.spark, self._folder(number)).set_aside()
+            rows.write.parquet(self._folder(number), partitionBy=self.split_by)
+            self._note(number).write_text(json.dumps(note))
+        elif number < (latest := self.latest_batch()):
+            raise ValueError(f"batch {number} comes too late: {self.path} is already at {latest}")
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch", "long").add("attempt", "long")
+        schema = StructType(list(self.schema)).add("batch", "long")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -126,75 +85,69 @@ class BatchTable:
         with session_settings(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
             return reader.parquet(*folders).select(*schema.names)
 
-    def _folder(self, number: int, attempt: int, day: str = _ALL_DAYS) -> str:
-        folder = f"{self.path}/batch={number}/attempt={attempt}"
-        return folder + (day and f"/{self.split_by}={day}")
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/batch={number}"
+
+    def _note(self, number: int) -> Location:
+        return Location(self.spark, f"{self._folder(number)}/_done")
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per key, in which a batch inserts or replaces the rows it holds.
+    """A table in which a batch replaces all rows that have one of its keys.
 
-    A batch stores only its own rows, and readers take each key's latest. Once `compact_after`
-    batches have changed a day, the next one stores that day whole, so that readers never open more
-    than that many. Other days are left alone. A key must always lie on the same day.
+    The table is split into *parts*: by a date that follows from the key, or else by a hash of the
+    key. A batch writes the parts that it touches anew, and its note says which batch holds each.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: str,
         key: Sequence[str],
         split_by: str | None = None,
-        compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(spark, path, schema, split_by)
+        stored = schema if split_by else f"{schema}, bucket bigint"
+        super().__init__(spark, path, stored, split_by or "bucket")
         self.key = list(key)
-        self.compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        versions = self.versions(self.days())
-        has_replaced_rows = any(len(numbers) > 1 for numbers in self.days().values())
-        return self.latest(versions) if has_replaced_rows else versions.drop("batch")
-
-    def days(self) -> dict[str, list[int]]:
-        """Each day, as text, with the batches in which its current rows lie."""
-        return self._latest_marker().get("days", {})
 
-    def versions(self, days: Iterable[str]) -> DataFrame:
-        """The current rows of `days` and those they replaced, to be narrowed before `latest`."""
-        stored = self.days()
-        return self.scan_days((number, day) for day in days for number in stored.get(day, ()))
+    def parts(self, before: int | None = None) -> dict[str, int]:
+        """Each part, as text, with the batch that holds it, or did `before` a given batch."""
+        return self.note(before).get("parts", {})
 
-    def latest(self, versions: DataFrame) -> DataFrame:
-        """Of each key's rows among `versions`, the one from the latest batch."""
-        values = [name for name in self.schema.names if name not in self.key]
-        newest = [F.max_by(name, "batch").alias(name) for name in values]
-        return versions.groupBy(*self.key).agg(*newest).select(*self.schema.names)
+    def read(self, parts: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of the table or of some `parts`, now or `before` a given batch."""
+        held = self.parts(before)
+        wanted = held if parts is None else held.keys() & parts
+        folders = [f"{self._folder(held[part])}/{self.split_by}={part}" for part in sorted(wanted)]
+        return self._read_folders(folders).drop("batch", "bucket")
 
-    def matching(self, changes: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that agree with one of `changes` in the key, or in its part `on`.
+    def matching(self, changes: DataFrame) -> DataFrame:
+        """The stored rows with the key of one of `changes`.
 
-        Other days' files aren't opened. For few changes, other rows aren't shuffled either.
+        Other parts' files aren't opened. For few changes, other rows aren't shuffled either.
         """
-        if not self.days():
-            return self.read()
-        on = list(on or self.key)
-        sizes = dict(changes.groupBy(self._day()).count().collect())
-        keys = broadcast_if_few(changes.select(on), sum(sizes.values()))
-        return self.latest(self.versions(sizes).join(keys, on, "left_semi"))
-
-    def _day(self) -> Column:
-        return F.col(self.split_by).cast("string") if self.split_by else F.lit(_ALL_DAYS)
-
-    def _store(self, number: int, folder: str, rows: DataFrame) -> dict:
-        days = {day: held for day, held in self.days().items() if len(held) < self.compact_after}
-        if crowded := self.days().keys() - days.keys():
-            changes = rows.withColumn("batch", F.lit(number))
-            rows = self.latest(self.versions(crowded).unionByName(changes))
-        super()._store(number, folder, rows)
-        names = Location(self.spark, folder).names()
-        written = [name.partition("=")[2] for name in names if "=" in name]
-        for day in written if self.split_by else [_ALL_DAYS]:
-            days[day] = [*days.get(day, ()), number]
-        return {"days": days}
+        sizes = self._sizes(changes) if self.parts() else {}
+        keys = broadcast_if_few(changes.select(self.key), sum(sizes.values()))
+        return self.read(sizes).join(keys, self.key, "left_semi")
+
+    def write(self, number: int, rows: DataFrame, **note) -> DataFrame:
+        """Upsert `rows` as batch `number`, at the same cost as `matching`, and return them."""
+        rows = materialize(self._with_part(rows).to(self.schema), "changed-rows")
+        keys = rows.select(self.key).distinct()
+        sizes = self._sizes(rows.dropDuplicates(self.key))
+        is_few = sum(sizes.values()) <= rows_per_task(self.spark)
+        # Against stored keys, Spark can divide the rows of a heavy one.
+        keys = F.broadcast(keys) if is_few else materialize(keys, "changed-keys")
+        others = self._with_part(self.read(sizes, number).join(keys, self.key, "left_anti"))
+        note["parts"] = self.parts(number) | dict.fromkeys(sizes, number)
+        self._store(number, gathered(rows, self.split_by).unionByName(others), note)
+        return rows
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(_KEY_BUCKETS))
+        return rows.withColumn("bucket", bucket) if self.split_by == "bucket" else rows
+
+    def _sizes(self, rows: DataFrame) -> dict[str, int]:
+        part = F.col(self.split_by).cast("string")
+        return dict(self._with_part(rows).groupBy(part).count().collect())

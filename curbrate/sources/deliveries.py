@@ -20,38 +20,36 @@ class ChangedDeliveryError(RuntimeError):
 
 @dataclass(frozen=True)
 class Backlog:
-    """The `rows` of the deliveries that a table lacks, and their `sizes` by `batch_no`."""
+    """The `rows` of the deliveries that a table lacks, their `sizes`, and those it `applied`."""
 
     rows: DataFrame
     sizes: dict[int, int]
+    applied: dict[int, int]
 
     @classmethod
     def of(cls, raw: DataFrame, table: BatchTable, repeatable: bool = False) -> "Backlog":
-        """Compare the deliveries in `raw` with the receipts that `table` has stored.
+        """Compare the deliveries in `raw`, by `batch_no`, with the receipt that `table` has stored.
 
-        One whose size has changed is due again if applying it is `repeatable`, and else an error.
+        One that has changed its size or been passed over is due if applying it is `repeatable`,
+        and else an error.
         """
-        receipts = table.notes("deliveries array<struct<batch_no int, rows long>>")
-        applied = receipts.select(F.inline("deliveries")).groupBy("batch_no")
-        due = (
-            raw.groupBy("batch_no")
-            .agg(F.count("*").alias("rows"))
-            .join(applied.agg(F.collect_set("rows").alias("applied")), "batch_no", "left")
-            .where("applied IS NULL OR NOT array_contains(applied, rows)")
-            .collect()
-        )
-        for number, rows, applied_rows in due:
-            if applied_rows and not repeatable:
-                raise ChangedDeliveryError(
-                    f"delivery {number} has {rows} rows, but {table.path} took it with "
-                    f"{applied_rows[0]}; send the difference as a new delivery"
-                )
-        sizes = {number: rows for number, rows, _ in due}
-        return cls(raw.where(F.col("batch_no").isin(list(sizes))), sizes)
-
-    def receipt(self, *numbers: int) -> dict:
-        """The note to store with the batch that applies the given deliveries."""
-        return {"deliveries": [{"batch_no": n, "rows": self.sizes[n]} for n in numbers]}
+        applied = dict(table.note().get("deliveries", ()))
+        counts = raw.groupBy("batch_no").count().collect()
+        sizes = {number: rows for number, rows in counts if applied.get(number) != rows}
+        first = min(sizes, default=None)
+        if first in applied and not repeatable:
+            raise ChangedDeliveryError(
+                f"delivery {first} has {sizes[first]} rows, but {table.path} took it with "
+                f"{applied[first]}; send the difference as a new delivery"
+            )
+        if sizes and first < max(applied, default=first) and not repeatable:
+            raise ValueError(f"delivery {first} comes too late: {table.path} is at {max(applied)}")
+        return cls(raw.where(F.col("batch_no").isin(list(sizes))), sizes, applied)
+
+    def receipt(self, last: int) -> dict:
+        """The note to store with the batch after which the deliveries up to `last` are applied."""
+        taken = self.applied | {number: n for number, n in self.sizes.items() if number <= last}
+        return {"deliveries": sorted(map(list, taken.items()))}
 
 
 def stage_deliveries(

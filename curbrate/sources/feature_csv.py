@@ -1,10 +1,13 @@
 """The seven-column CSV layout in which features travel to the streaming jobs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbrate.operators.ordering import range_sorted
-from curbrate.sources.outputs import input_folder, replacement
+from curbrate.sources.outputs import input_folder
+from curbrate.sources.releases import Releases
 
 # The layout: each column's header, the feature it holds and its declared type.
 _LAYOUT = (
@@ -20,17 +23,19 @@ _HEADER_LINE = ",".join(header for header, _, _ in _LAYOUT)
 
 
 def write_feature_csv(features: DataFrame, path: str) -> str:
-    """Replace the export at `path`, and return the folder of its files.
+    """Replace the export at `path`, and return the folder of its files, `<path>/current`."""
+    releases = Releases(features.sparkSession, path)
+    releases.publish(partial(write_feature_files, features))
+    return releases.current
+
 
-    In name order, these run by time, missing times last.
-    """
+def write_feature_files(features: DataFrame, folder: str) -> None:
+    """Fill the new `folder` with files that, in name order, run by time, missing times last."""
     narrow = features.select(*(feature for _, feature, _ in _LAYOUT))
     rows = range_sorted(narrow, [F.asc_nulls_last("ts")]).select(
         *(F.col(feature).cast(kind).alias(header) for header, feature, kind in _LAYOUT)
     )
-    with replacement(features.sparkSession, path) as folder:
-        rows.write.csv(folder, header=True)
-    return folder
+    rows.write.csv(folder, header=True)
 
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:

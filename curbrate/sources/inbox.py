@@ -1,36 +1,116 @@
-"""Streams of the files that arrive in a folder, the inbox.
+"""Streams of the files that arrive in a folder.
 
-A micro-batch takes all files that have arrived since the last. To have several files count as one
-delivery, write them to a folder elsewhere and move that folder into the inbox. With `max_files` it
-takes no more than that many, which suits only jobs whose result doesn't depend on the cut.
+A *delivery* is a file or a folder of files. Write it under a name that starts with `.` or `_`, or
+elsewhere, and rename it when it is whole.
+
+`table_stream` and `csv_line_stream` only watch a folder, which several jobs can therefore share. A
+micro-batch takes all that has arrived since the last, and every file is listed again each time. An
+`Inbox` hands its deliveries to one job singly and then archives them, so that job can run for good.
+
+With `max_files`, a micro-batch takes no more than that many, which suits only jobs whose result
+doesn't depend on the cut.
 """
 
+import re
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-# By default, Spark silently skips a file that was written a week before the newest one it has seen.
-_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+from curbrate.files import Location
+
 # The usual `max_files`, which lets a job work off a long backlog in steps that it can repeat.
 MAX_FILES = 1_000
 
+# Spark remembers files until they are this much older than the newest, and skips all older ones.
+_SHORT_MEMORY, _LASTING_MEMORY = timedelta(days=1), timedelta(days=36_500)
+_INTAKE = "being-processed"
+# A minus is a sign only at the start of a name or after an equals sign, so not in a date.
+_NUMBER = re.compile(r"((?:(?<![^=])-)?[0-9]+)")
+
 
 def table_stream(
-    spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None
 ) -> DataFrame:
     """The rows of arriving Parquet files under a declared schema (see `tables.SCHEMAS`)."""
-    return _reader(spark, max_files).schema(schema).parquet(inbox)
+    return _reader(spark, max_files).schema(schema).parquet(folder)
 
 
-def csv_line_stream(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
+def csv_line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lines of arriving feature CSV files as `line_text`.
 
     `conform_lines` binds them to the declared fields. Spark's own CSV reader would let `nan` and
     padded numbers through, refuse a count written as `2.0`, and give no reason for either.
     """
-    return _reader(spark, max_files).text(inbox).toDF("line_text")
+    return _reader(spark, max_files).text(folder).toDF("line_text")
+
+
+class Inbox:
+    """The deliveries that wait at `path`, on their way to `archive`, on the same file system.
+
+    The stream watches only `<archive>/being-processed`. A delivery is moved there with the time in
+    front of its name, which a sender may thus use again, and from there to `<archive>/<date>`. So
+    the stream lists one delivery and remembers one day's files. Nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, archive: str):
+        self._spark = spark
+        self._waiting, self._archive = Location(spark, path), Location(spark, archive)
+        if f"{self._archive.uri()}/".startswith(f"{self._waiting.uri()}/"):
+            raise ValueError(f"the archive {archive} must lie outside the inbox {path}")
+        self._intake = (self._archive / _INTAKE).make_folder()
+        # An object store moves a folder file by file, and may not let a file's time be set.
+        self.admits_at_once = self._intake.moves_atomically()
+
+    def table(self, schema: StructType | str, max_files: int | None = None) -> DataFrame:
+        """The `table_stream` of the admitted deliveries."""
+        return self._reader(max_files).schema(schema).parquet(self._intake.path)
+
+    def lines(self, max_files: int | None = None) -> DataFrame:
+        """The `csv_line_stream` of the admitted deliveries, each under its name as `delivery`."""
+        inside = F.substring_index("_metadata.file_path", f"/{_INTAKE}/", -1)
+        name = F.substring_index(inside, "/", 1).alias("delivery")
+        text = self._reader(max_files).text(self._intake.path)
+        return text.select(F.col("value").alias("line_text"), name)
+
+    def waiting(self) -> list[str]:
+        """The names of the waiting deliveries in their order, in which numbers count by value."""
+
+        def order(name: str) -> list:
+            return [int(part) if at % 2 else part for at, part in enumerate(_NUMBER.split(name))]
+
+        return sorted(_visible(self._waiting), key=order)
+
+    def admit(self, count: int = 1) -> None:
+        """Pass the next `count` deliveries to the stream, unless some are still with it."""
+        if _visible(self._intake):
+            return
+        for name in self.waiting()[:count]:
+            now = datetime.now(UTC)
+            if self.admits_at_once:
+                (self._waiting / name).touch(now, unless_within=_SHORT_MEMORY / 4)
+            (self._waiting / name).move_to(self._intake / f"{now:%Y-%m-%dT%H%M%S.%f}-{name}")
+
+    def archive(self) -> None:
+        """Put the admitted deliveries away. The stream must have finished with them."""
+        for name in _visible(self._intake):
+            day = (self._archive / name.partition("T")[0]).make_folder()
+            (self._intake / name).move_to(day / name)
+
+    def _reader(self, max_files: int | None) -> DataStreamReader:
+        memory = _SHORT_MEMORY if self.admits_at_once else _LASTING_MEMORY
+        # A finished delivery may be archived while the idle stream is listing it.
+        return _reader(self._spark, max_files, memory).option("ignoreMissingFiles", True)
+
+
+def _visible(folder: Location) -> list[str]:
+    return [name for name in folder.names() if not name.startswith((".", "_"))]
 
 
-def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+def _reader(
+    spark: SparkSession, max_files: int | None, memory: timedelta = _LASTING_MEMORY
+) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.options(**_OPTIONS, **limit)
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{memory.days}d", **limit)

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from curbrate.files import Location
+from curbrate.sources.releases import Releases
 
 _RUN = re.compile(r"run-([0-9]+)")
 
@@ -24,10 +25,13 @@ def current_folder(spark: SparkSession, path: str) -> str:
 
 
 def input_folder(spark: SparkSession, path: str) -> str:
-    """`path` itself, or its `current_folder` if it is the output of another job."""
-    given = Location(spark, path)
-    is_output = given.is_folder() and _latest_run(given / "_done")
-    return current_folder(spark, path) if is_output else path
+    """`path` itself, or its current run or release if it is the output of another job."""
+    given, releases = Location(spark, path), Releases(spark, path)
+    if not given.is_folder():
+        return path
+    if releases.current_number() is not None:
+        return releases.current
+    return current_folder(spark, path) if _latest_run(given / "_done") else path
 
 
 @contextmanager
@@ -47,18 +51,16 @@ def replacement(spark: SparkSession, path: str) -> Iterator[str]:
 def replace_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     """Make `rows` the Parquet table at `path` and return that table."""
     with replacement(rows.sparkSession, path) as folder:
-        write_new_table(rows, folder, split_by)
+        gathered(rows, split_by).write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def write_new_table(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
-    """Write `rows` as Parquet to a `folder` that doesn't exist yet.
+def gathered(rows: DataFrame, split_by: str | None) -> DataFrame:
+    """Arrange `rows` so that each value of `split_by`, if given, is written as a few large files.
 
-    With `split_by`, rows are gathered by that column first, so that each value gets a few large
-    files; Spark spreads a value that is too large for one task over several.
+    Spark spreads a value that is too large for one task over several.
     """
-    gathered = rows.hint("rebalance", split_by) if split_by else rows
-    gathered.write.parquet(folder, partitionBy=split_by)
+    return rows.hint("rebalance", split_by) if split_by else rows
 
 
 def _latest_run(folder: Location) -> int:

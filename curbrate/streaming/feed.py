@@ -14,7 +14,7 @@ from curbrate.operators.features import (
     rejected_lines,
 )
 from curbrate.sources.batch_tables import BatchTable
-from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, append_to_table, for_each_batch
+from curbrate.streaming.runtime import POOLED, StreamJob, append_to_table, for_each_batch
 from curbrate.streaming.windows import closed_window_figures
 
 
@@ -42,7 +42,7 @@ def ingest_feed(lines: DataFrame, folder: str) -> StreamJob:
         features.write(number, features_of(batch))
         quarantine.write(number, nonconforming(batch))
 
-    return StreamJob([for_each_batch(judged, folder, store)], features.read)
+    return for_each_batch(judged, folder, store, features.read)
 
 
 def publish_pooled_prices(
@@ -50,7 +50,7 @@ def publish_pooled_prices(
 ) -> StreamJob:
     """Append each day's figures and final price to `<folder>/prices` once a later day starts."""
     prices = with_price(closed_window_figures(accepted_lines(lines)), formula)
-    job = append_to_table(prices, folder, "prices", state_partitions=POOLED_PARTITIONS)
+    job = append_to_table(prices, folder, "prices", POOLED)
     return job.alongside(quarantine_lines(lines, folder))
 
 
@@ -70,8 +70,8 @@ def capture_late_lines(lines: DataFrame, folder: str) -> StreamJob:
     table = BatchTable(lines.sparkSession, f"{folder}/late", late_at(accepted, None).schema)
 
     def capture(batch: DataFrame, number: int) -> None:
-        before = table.note().get("stream_second")
+        before = table.note(before=number).get("stream_second")
         latest = F.greatest(clock.epoch_seconds(F.max("ts")), F.lit(before))
         table.write(number, late_at(batch, before), stream_second=batch.agg(latest).first()[0])
 
-    return StreamJob([for_each_batch(accepted, folder, capture)], table.read)
+    return for_each_batch(accepted, folder, capture, table.read)

@@ -7,22 +7,20 @@ their backlog. Every line ends up in a day's figures, among the late lines or in
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.files import Location
-from curbrate.functions.clock import day_end
-from curbrate.functions.pricing import Figures, PriceFormula, demand_price
-from curbrate.operators.demand import with_price
-from curbrate.operators.features import conform_lines, conforming, nonconforming
-from curbrate.sources.batch_tables import BatchTable
+from curbrate.functions.pricing import PriceFormula, demand_price
+from curbrate.operators.features import conform_lines
+from curbrate.streaming.day_book import DayBook
 from curbrate.streaming.runtime import StreamJob, for_each_batch
 
-_DAYS = f"""
-    t timestamp_ntz, {Figures.schema()}, last_ts timestamp_ntz, price double, is_final boolean"""
+_IDLE_TIMER = "spark.sql.streaming.noDataProgressEventInterval"
 
 
 @dataclass
@@ -36,9 +34,14 @@ class Watchdog:
     now: Callable[[], datetime]
     _position: object = None
     _moved_at: datetime | None = None
+    _one_at_a_time: Lock = field(default_factory=Lock)
 
     def check(self) -> bool:
         """Send a heartbeat for the end of the open day if one is due, and say whether it was."""
+        with self._one_at_a_time:
+            return self._check()
+
+    def _check(self) -> bool:
         now, position, day = self.now(), self.feed_position(), self.open_day()
         if self._moved_at is None or position != self._position:
             self._position, self._moved_at = position, now
@@ -53,7 +56,7 @@ class Watchdog:
 
 @dataclass
 class WatchedJob(StreamJob):
-    """A job that consults its watchdog at every `drain`, which should be called regularly."""
+    """A job whose watchdog looks at every `drain` too, which then waits for the flush."""
 
     watchdog: Watchdog
     read_late: Callable[[], DataFrame]
@@ -64,82 +67,34 @@ class WatchedJob(StreamJob):
             super().drain()
 
 
-class _Ledger:
-    """The job's tables. Each batch of `days` holds the days that it closed and the open one.
-
-    Its note has the `stream_day`, before which all days are closed, and the `newest_day` of a line.
-    """
-
-    def __init__(self, judged: DataFrame, folder: str, formula: PriceFormula):
-        spark = judged.sparkSession
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", nonconforming(judged).schema)
-        self.late = BatchTable(spark, f"{folder}/late", conforming(judged).schema)
-        self.days = BatchTable(spark, f"{folder}/days", _DAYS)
-        self.formula = formula
-
-    def published(self) -> DataFrame:
-        return self.days.read().where("is_final").drop("is_final")
-
-    def open_day(self) -> date | None:
-        note = self.days.note()
-        newest = note.get("newest_day")
-        return date.fromisoformat(newest) if newest and newest == note["stream_day"] else None
-
-    def enter(self, batch: DataFrame, number: int) -> None:
-        """Take in lines and heartbeats. `days` comes last, so a stop in between is harmless."""
-        before, previous = self.days.note(), self.days.latest_batch()
-        day, is_line = F.col("ts").cast("date").cast("string"), F.isnotnull("occupancy")
-        is_late = day < before.get("stream_day", "")
-        lines = conforming(batch).where(is_line)
-        self.quarantine.write(number, nonconforming(batch))
-        self.late.write(number, lines.where(is_late))
-
-        seen = batch.agg(F.max(day), F.max(F.when(is_line, day))).first()
-        note = {
-            name: max(before.get(name, ""), latest or "")
-            for name, latest in zip(("stream_day", "newest_day"), seen)
-        }
-        still_open = self.days.scan([] if previous is None else [previous]).where("NOT is_final")
-        arrived = lines.where(~is_late).select(
-            day_end(F.col("ts")).alias("t"),
-            *Figures.of_reading().named(),
-            F.col("ts").alias("last_ts"),
-        )
-        days = (
-            arrived.unionByName(still_open.select(arrived.columns))
-            .groupBy("t")
-            .agg(*Figures.columns().pooled().named(), F.max("last_ts").alias("last_ts"))
-        )
-        is_final = F.col("last_ts").cast("date").cast("string") < note["stream_day"]
-        priced = with_price(days, self.formula).withColumn("is_final", is_final)
-        self.days.write(number, priced, **note)
-
-
 def publish_despite_outages(
     lines: DataFrame,
     folder: str,
     patience: timedelta = timedelta(minutes=30),
     now: Callable[[], datetime] = datetime.now,
     formula: PriceFormula = demand_price,
+    check_every: timedelta = timedelta(minutes=1),
 ) -> WatchedJob:
-    """Append each day's final price to `<folder>/days`, even if the feed is silent at midnight.
+    """Append each day's final price to `<folder>/prices`, even if the feed is silent at midnight.
 
     As in `publish_pooled_prices`, a line of a later day closes a day. But so does the wall clock,
     once the day has ended and no line has arrived for `patience`; a feed that lags but still
     delivers is not idle. `last_ts` shows how far into its day the feed got, and lines that come
     after their day has closed go to `<folder>/late`.
 
-    `now` must give the zone-less time of the lots.
+    The job needs no attendance: while it is idle, a timer of Spark's has the watchdog look at the
+    clock `check_every` so often. `now` must give the zone-less time of the lots.
     """
     spark, judged = lines.sparkSession, conform_lines(lines)
-    ledger = _Ledger(judged, folder, formula)
+    book = DayBook(judged, folder, formula)
     heartbeats = Location(spark, f"{folder}/heartbeats").make_folder()
     midnight = F.col("value").cast("timestamp_ntz").alias("ts")
     beats = spark.readStream.text(heartbeats.path).select(midnight)
     both = judged.unionByName(beats, allowMissingColumns=True)
-    query = for_each_batch(both, folder, ledger.enter)
 
-    # The query's thread owns `ledger`, so the watchdog and the readers get one of their own.
-    view = _Ledger(judged, folder, formula)
-    watchdog = Watchdog(heartbeats, view.days.latest_batch, view.open_day, patience, now)
-    return WatchedJob([query], view.published, watchdog, view.late.read)
+    watchdog = Watchdog(heartbeats, lambda: book.entries, book.open_day, patience, now)
+    timer = {_IDLE_TIMER: f"{check_every // timedelta(milliseconds=1)}ms"}
+    job = for_each_batch(
+        both, folder, book.enter, book.prices.read, settings=timer, on_idle=watchdog.check
+    )
+    return WatchedJob(job.queries, job.monitors, job.read, watchdog, book.late.read)

@@ -59,7 +59,7 @@ def publish_competitor_prices(
     readings = complete_lot_readings(reading_features(raw))
     figures = closed_window_figures(readings, ["lot_id"], wait=wait)
     own = with_price(figures, partial(demand_price, rule=tariff))
-    return StreamJob([for_each_batch(own.drop(*Figures._fields), folder, adjust)], table.read)
+    return for_each_batch(own.drop(*Figures._fields), folder, adjust, table.read)
 
 
 def keep_live_board(raw: DataFrame, folder: str, formula: PriceFormula = demand_price) -> StreamJob:
@@ -75,7 +75,7 @@ def keep_live_board(raw: DataFrame, folder: str, formula: PriceFormula = demand_
         board.write(number, with_price(_changed_rows(stored, readings), formula))
 
     readings = complete_lot_readings(reading_features(raw)).select("lot_id", "obs_id", *FEATURES)
-    return StreamJob([for_each_batch(readings, folder, update)], board.read)
+    return for_each_batch(readings, folder, update, board.read)
 
 
 def _changed_rows(board: DataFrame, readings: DataFrame) -> DataFrame:

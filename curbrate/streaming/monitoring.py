@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.operators.features import MEASURES, reading_features, timed_lot_readings
-from curbrate.sources.batch_tables import KeyedTable
+from curbrate.sources.batch_tables import BatchTable
 from curbrate.streaming.runtime import StreamJob, append_to_table, for_each_batch
 from curbrate.streaming.windows import ended_sessions, with_stream_time
 
@@ -21,22 +21,22 @@ def keep_first_arrivals(
     first by `batch_no`, `received_at` and `obs_id`.
     """
     arrival = F.struct("batch_no", "received_at", "obs_id", *MEASURES)
+    # The current time is that of the micro-batch, so a reading is new if it has come at only one.
+    is_new = F.min("seen_at") == F.max("seen_at")
     firsts = (
         with_stream_time(timed_lot_readings(reading_features(raw)), memory)
+        .withColumn("seen_at", F.current_timestamp())
         .groupBy("clock", "lot_id", "ts")
-        .agg(F.min(arrival).alias("first"), F.count("*").alias("arrivals"))
-        .select("lot_id", "ts", "first.*", "arrivals")
-        .withColumn("reading_date", F.col("ts").cast("date"))
+        .agg(F.min(arrival).alias("first"), is_new.alias("is_new"))
+        .where("is_new")
+        .select("lot_id", "ts", "first.*", F.col("ts").cast("date").alias("reading_date"))
     )
-    key, schema = ["lot_id", "ts"], firsts.drop("arrivals").schema
-    table = KeyedTable(raw.sparkSession, f"{folder}/readings", schema, key, "reading_date")
+    table = BatchTable(raw.sparkSession, f"{folder}/readings", firsts.schema, "reading_date")
 
-    def append_new(changed: DataFrame, number: int) -> None:
-        # Only a reading that has come more than once can be in the table already.
-        published = table.matching(changed.where("arrivals > 1"))
-        table.write(number, changed.join(published, key, "left_anti"))
+    def append(new: DataFrame, number: int) -> None:
+        table.write(number, new)
 
-    return StreamJob([for_each_batch(firsts, folder, append_new, "update")], table.read)
+    return for_each_batch(firsts, folder, append, table.read, "update")
 
 
 def report_queue_sessions(

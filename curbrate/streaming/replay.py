@@ -1,6 +1,7 @@
 """Running a streaming job over stored history, to backfill it or to see what it would have done."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from curbrate.operators.features import raw_time
 from curbrate.operators.skew import rows_per_task
 from curbrate.session import session_settings, shuffle_partitions
 from curbrate.sources.deliveries import stage_deliveries
-from curbrate.sources.inbox import csv_line_stream, table_stream
+from curbrate.sources.inbox import Inbox
+from curbrate.streaming.backlog import work_off
 from curbrate.streaming.runtime import StreamJob
 from curbrate.workspace import temporary_folder, work_folder
 
@@ -66,52 +68,26 @@ def _replay(
     spark = rows.sparkSession
     output = work_folder(spark, "replay")
     with temporary_folder(spark) as folder:
-        staged = stage_deliveries(rows, delivery, folder / "staged", file_format)
-        inbox = (folder / "inbox").make_folder()
-        if file_format == "text":
-            stream = csv_line_stream(spark, inbox.path)
-        else:
-            stream = table_stream(spark, inbox.path, rows.schema, max_files)
+        staged = stage_deliveries(rows, delivery, folder / "inbox", file_format)
+        inbox = Inbox(spark, f"{folder.path}/inbox", f"{folder.path}/archive")
+        stream = inbox.lines() if file_format == "text" else inbox.table(rows.schema, max_files)
         partitions = _state_partitions(spark, staged.values())
 
-        def play(run: list[int], is_last: bool) -> StreamJob:
+        def start_job(is_last: bool) -> StreamJob:
             # A live job follows each delivery with an empty micro-batch to publish what has closed.
             # Here the next delivery does that as well, so only the last one needs it.
             settings = {
                 "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
                 "spark.sql.shuffle.partitions": str(partitions),
             }
-            for number in run[:1]:
-                staged[number].move_to(inbox / str(number))
             with session_settings(spark, settings):
-                job = start(stream, output)
-            with job:
-                job.drain()
-                for number in run[1:]:
-                    staged[number].move_to(inbox / str(number))
-                    job.drain()
-                if is_last:
-                    # Only now may the job find that nothing more has come.
-                    job.drain()
-            return job
-
-        *earlier, last = _runs(list(staged), inbox)
-        for run in earlier:
-            play(run, is_last=False)
-        return play(last, is_last=True).read()
-
-
-def _runs(numbers: list[int], inbox: Location) -> list[list[int]]:
-    """The deliveries for each start of the job. The first of a run lands before the job starts.
-
-    An object store moves a folder file by file, and a running job could see half a delivery. So
-    there, every delivery gets a run of its own.
-    """
-    if len(numbers) < 2:
-        return [numbers]
-    if inbox.moves_atomically():
-        return [numbers[:-1], numbers[-1:]]
-    return [[number] for number in numbers]
+                return start(stream, output)
+
+        if len(staged) > 1:
+            work_off(inbox, partial(start_job, is_last=False), leave=1)
+        # A last look lets the job find that nothing more has come.
+        last = partial(start_job, is_last=True)
+        return work_off(inbox, last, await_more=lambda job: job.drain()).read()
 
 
 def _state_partitions(spark: SparkSession, deliveries: Iterable[Location]) -> int:

@@ -1,59 +1,68 @@
-"""Jobs that keep the running price on a stream of raw readings.
+"""The running price on a stream of raw readings, with each lot's state in Spark's state store.
 
-Spark's keyed state would hand all of a lot's new readings to one task. These jobs price each
-micro-batch with the batch operator, which splits busy lots, and keep the lots' state in a table.
+Keyed state hands all of a key's input to one task, and one lot may send a third of all readings. So
+that task sees none of them. Each micro-batch is cut into blocks of a lot and a minute, and then:
+
+1. Many tasks compose each block's steps into one map.
+2. The lot's task leads its stored price through those maps, and notes where it enters each block.
+3. Many tasks price each block's readings from that entry.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbrate.functions import clock
 from curbrate.functions.pricing import PriceFormula, demand_price
 from curbrate.operators.demand import with_price
 from curbrate.operators.features import complete_readings, reading_features, timed_lot_readings
-from curbrate.operators.running_price import STEP_COLUMNS, last_priced, running_prices
-from curbrate.operators.skew import heavy_keys
 from curbrate.rules import LinearRule
-from curbrate.sources.batch_tables import BatchTable, KeyedTable
-from curbrate.streaming.runtime import POOLED_PARTITIONS, StreamJob, for_each_batch
+from curbrate.session import shuffle_partitions
+from curbrate.streaming.price_blocks import ENTRIES, MAPS, PRICES, STATE, Walk, without_copies
+from curbrate.streaming.runtime import StreamJob, append_to_table
 from curbrate.streaming.windows import closed_window_figures
 
-_PRICES = "model string, lot_id string, t timestamp_ntz, price double, obs_id bigint, seq bigint"
-_STATE = "lot_id string, ts timestamp_ntz, obs_id bigint, seq bigint, price double"
-
+# Blocks are dealt into lanes, which a task holds one at a time. Lanes fall on partitions at random,
+# so it takes several each to load them evenly.
+_LANES_PER_PARTITION = 4
 
-class _Publisher:
-    """Appends to `<folder>/prices` and keeps each lot's last priced reading in `<folder>/state`."""
 
-    def __init__(self, spark: SparkSession, folder: str, rule: LinearRule):
-        self.prices = BatchTable(spark, f"{folder}/prices", _PRICES)
-        self.state = KeyedTable(spark, f"{folder}/state", _STATE, ["lot_id"])
-        self.rule = rule
+def streamed_running_prices(
+    features: DataFrame, rule: LinearRule = LinearRule(), block: timedelta = timedelta(minutes=1)
+) -> DataFrame:
+    """A stream of `lot_id`, `t`, `obs_id` and `price` for each reading after its lot's last.
 
-    def price(self, readings: DataFrame) -> DataFrame:
-        """Price the readings that follow their lot's last; late ones and copies take no step."""
-        heavy = heavy_keys(readings, "lot_id")
-        last = self.state.matching(readings.select("lot_id").distinct())
-        prices = running_prices(readings.distinct(), self.rule, resume_after=last, heavy_lots=heavy)
-        return prices.withColumns({"model": F.lit("linear"), "t": F.col("ts")})
-
-    def publish(self, prices: DataFrame, number: int) -> None:
-        """The state comes last and from the stored prices, so a stop in between is harmless."""
-        self.prices.write(number, prices)
-        published = self.prices.scan([number]).where(F.col("model") == "linear")
-        self.state.write(number, last_priced(published.withColumnRenamed("t", "ts")))
+    Readings go by time and id, so late ones and copies take no step. The length of a `block`
+    decides how finely a busy lot is split, and changes no price.
+    """
+    lanes = shuffle_partitions(features.sparkSession) * _LANES_PER_PARTITION
+    second = clock.epoch_seconds(F.col("ts"))
+    number = F.floor(second / clock.whole_seconds(block))
+    steps = timed_lot_readings(features).select(
+        number.alias("block"),
+        F.pmod(F.xxhash64("lot_id", number), F.lit(lanes)).alias("lane"),
+        "lot_id",
+        second.alias("second"),
+        "obs_id",
+        ((F.col("ratio") - rule.target_ratio) * rule.step_size).alias("step"),
+    )
+    by_lane = steps.mapInArrow(without_copies, steps.schema.toNullable()).groupBy("lane")
+
+    walk = Walk(float(rule.start_price), float(rule.floor_price), float(rule.ceiling_price))
+    maps = by_lane.applyInArrow(lambda lane: walk.compose(lane), MAPS).groupBy("lot_id")
+    entries = maps.applyInPandasWithState(walk.enter, ENTRIES, STATE, "append", "NoTimeout")
+    both = by_lane.cogroup(entries.groupBy("lane"))
+    prices = both.applyInArrow(lambda lane, entered: walk.price(lane, entered), PRICES)
+    t = clock.from_epoch_seconds(F.col("second")).alias("t")
+    return prices.select("lot_id", t, "obs_id", "price")
 
 
 def publish_running_prices(
     raw: DataFrame, folder: str, rule: LinearRule = LinearRule()
 ) -> StreamJob:
     """Append a price for every new reading to `<folder>/prices`. Published prices never change."""
-    publisher = _Publisher(raw.sparkSession, folder, rule)
-
-    def step(readings: DataFrame, number: int) -> None:
-        publisher.publish(publisher.price(readings), number)
-
-    steps = timed_lot_readings(reading_features(raw)).select(*STEP_COLUMNS)
-    return StreamJob([for_each_batch(steps, folder, step)], publisher.prices.read)
+    return append_to_table(streamed_running_prices(reading_features(raw), rule), folder, "prices")
 
 
 def publish_price_feed(
@@ -64,19 +73,11 @@ def publish_price_feed(
 ) -> StreamJob:
     """Append the running prices and each closed day's pooled demand price to `<folder>/prices`.
 
-    Both travel in one query, so a micro-batch publishes both or neither.
+    They are two stateful branches of one query, so a micro-batch publishes both or neither. Only
+    the days have a watermark.
     """
-    publisher = _Publisher(raw.sparkSession, folder, rule)
-
-    def step(batch: DataFrame, number: int) -> None:
-        running = publisher.price(batch.where(F.isnull("model")).select(*STEP_COLUMNS))
-        daily = batch.where(F.isnotnull("model"))
-        publisher.publish(running.unionByName(daily, allowMissingColumns=True), number)
-
     features = reading_features(raw)
-    steps = timed_lot_readings(features).select(*STEP_COLUMNS)
-    closed_days = with_price(closed_window_figures(complete_readings(features)), formula)
-    closed_days = closed_days.select(F.lit("demand").alias("model"), "t", "price")
-    both = steps.unionByName(closed_days, allowMissingColumns=True)
-    query = for_each_batch(both, folder, step, state_partitions=POOLED_PARTITIONS)
-    return StreamJob([query], publisher.prices.read)
+    running = streamed_running_prices(features, rule).select(F.lit("linear").alias("model"), "*")
+    days = with_price(closed_window_figures(complete_readings(features)), formula)
+    daily = days.select(F.lit("demand").alias("model"), "t", "price")
+    return append_to_table(running.unionByName(daily, allowMissingColumns=True), folder, "prices")

@@ -1,10 +1,11 @@
 """Starting, draining and stopping streaming jobs.
 
 A job writes its tables to `<folder>/<name>` and its checkpoints to `<folder>/checkpoints`. Started
-again on the same folder, it continues where it stopped.
+again on the same folder, it continues where it stopped. A job with a watermark reports what that
+drops to `<folder>/progress`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbrate.files import Location
 from curbrate.session import session_settings
+from curbrate.streaming.progress import QueryMonitor
 from curbrate.workspace import cached, short_lived_work
 
 _REQUIRED = {
@@ -42,7 +44,7 @@ _FIXED_BY_STATE = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
 
 # Pooled windows shuffle a few partial sums per day and task, and their state is the open day. More
 # partitions would only add files to every checkpoint.
-POOLED_PARTITIONS = 2
+POOLED = {"spark.sql.shuffle.partitions": "2"}
 
 
 @dataclass
@@ -50,6 +52,7 @@ class StreamJob:
     """The running queries of a job and a way to `read` its result. Leaving `with` stops them."""
 
     queries: Sequence[StreamingQuery]
+    monitors: Sequence[QueryMonitor]
     read: Callable[[], DataFrame]
 
     def __enter__(self) -> "StreamJob":
@@ -58,11 +61,15 @@ class StreamJob:
     def __exit__(self, *_) -> None:
         for query in self.queries:
             query.stop()
+        for monitor in self.monitors:
+            monitor.close()
 
     def drain(self) -> None:
         """Wait until all that has arrived is processed; raise the error of a query that failed."""
         for query in self.queries:
             query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError(f"{query.name} was stopped, and may have left input unread")
 
     def finish(self) -> DataFrame:
         """Drain, stop and return the result."""
@@ -72,30 +79,29 @@ class StreamJob:
 
     def alongside(self, other: "StreamJob") -> "StreamJob":
         """One job that runs both and has this one's result."""
-        return StreamJob([*self.queries, *other.queries], self.read)
+        monitors = [*self.monitors, *other.monitors]
+        return StreamJob([*self.queries, *other.queries], monitors, self.read)
 
 
 def append_to_table(
-    stream: DataFrame,
-    folder: str,
-    name: str,
-    split_by: Sequence[str] = (),
-    state_partitions: int | None = None,
+    stream: DataFrame, folder: str, name: str, settings: Mapping[str, str] | None = None
 ) -> StreamJob:
     """Append `stream` to the Parquet table `<folder>/<name>`, every row exactly once."""
     spark, path = stream.sparkSession, f"{folder}/{name}"
-    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*split_by)
-    query = _start(spark, writer, f"{folder}/checkpoints/{name}", state_partitions)
-    return StreamJob([query], lambda: spark.read.schema(stream.schema).parquet(path))
+    writer = stream.writeStream.format("parquet").option("path", path)
+    query, monitor = _start(spark, writer, folder, name, settings)
+    return StreamJob([query], [monitor], lambda: spark.read.schema(stream.schema).parquet(path))
 
 
 def for_each_batch(
     stream: DataFrame,
     folder: str,
     action: Callable[[DataFrame, int], None],
+    read: Callable[[], DataFrame],
     mode: str = "append",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
+    settings: Mapping[str, str] | None = None,
+    on_idle: Callable[[], object] | None = None,
+) -> StreamJob:
     """Call `action` with the rows and number of every micro-batch that has rows.
 
     After a failure it is called again with the same batch, which a `BatchTable` then ignores.
@@ -111,16 +117,28 @@ def for_each_batch(
                     action(batch, number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
-    return _start(spark, writer, f"{folder}/checkpoints/batches", state_partitions)
+    query, monitor = _start(spark, writer, folder, "batches", settings, on_idle)
+    return StreamJob([query], [monitor], read)
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state_partitions: int | None
-) -> StreamingQuery:
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    name: str,
+    own_settings: Mapping[str, str] | None,
+    on_idle: Callable[[], object] | None = None,
+) -> tuple[StreamingQuery, QueryMonitor]:
+    checkpoint = f"{folder}/checkpoints/{name}"
     preferred = _PREFERRED | (_PREFERRED_LOCALLY if Location(spark, checkpoint).is_local() else {})
-    settings = {name: spark.conf.get(name, None) or value for name, value in preferred.items()}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    # A query copies the session's settings when it starts.
-    with session_settings(spark, settings | _REQUIRED):
-        return writer.option("checkpointLocation", checkpoint).start()
+    settings = {key: spark.conf.get(key, None) or value for key, value in preferred.items()}
+    writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
+    monitor = QueryMonitor(spark, checkpoint, folder, on_idle)
+    spark.streams.addListener(monitor)
+    try:
+        # A query copies the session's settings when it starts.
+        with session_settings(spark, {**settings, **(own_settings or {}), **_REQUIRED}):
+            return writer.start(), monitor
+    except Exception:
+        monitor.close()
+        raise

@@ -14,11 +14,12 @@ from curbrate.functions import clock
 from curbrate.functions.clock import interval
 from curbrate.functions.pricing import Figures
 from curbrate.operators.demand import ONE_DAY
+from curbrate.streaming.progress import counted
 
 
 def with_stream_time(readings: DataFrame, wait: timedelta) -> DataFrame:
     """Add `clock`, the reading's time with a watermark that trails the stream's time by `wait`."""
-    clocked = readings.withColumn("clock", clock.event_clock(F.col("ts")))
+    clocked = counted(readings).withColumn("clock", clock.event_clock(F.col("ts")))
     return clocked.withWatermark("clock", interval(wait))
 
 

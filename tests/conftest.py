@@ -8,6 +8,7 @@ import pytest
 from curbrate.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
 from tests.builders import AS_IF_LARGE, write_tables
+from tests.sites import Site
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,13 @@ def awkward_dir(tmp_path_factory) -> str:
 def any_dir(request) -> str:
     """Each of the two folders of input tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def site(spark, tmp_path):
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+    }
+    with session_settings(spark, settings):
+        yield Site(spark, tmp_path)

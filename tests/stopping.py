@@ -1,8 +1,9 @@
 """Stopping a job at its most delicate moment."""
 
-import json
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -10,16 +11,31 @@ from curbrate.files import Location
 
 
 @contextmanager
-def stops_before_marker(table: str, batch: int) -> Iterator[None]:
-    """Expect the block to fail when a batch of `table` is written but its marker is still due."""
-    write_text = Location.write_text
+def stops_before(action: str, pattern: str) -> Iterator[None]:
+    """Expect the block to fail when a `Location` that matches `pattern` is to take `action`."""
+    proceed = getattr(Location, action)
 
-    def failing(location: Location, text: str) -> None:
-        if f"{table}/_done/" in location.path and json.loads(text)["batch"] == batch:
+    def failing(location: Location, *arguments) -> None:
+        if re.search(pattern, location.path):
             raise OSError("stopped by the test")
-        write_text(location, text)
+        proceed(location, *arguments)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "write_text", failing)
+        patch.setattr(Location, action, failing)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def stops_before_marker(table: str, batch: int) -> AbstractContextManager[None]:
+    """Expect the block to fail when a batch of `table` is written but its marker is still due."""
+    return stops_before("write_text", f"{table}/batch={batch}/_done")
+
+
+@contextmanager
+def stops_before_commit(folder: str, *records: str) -> Iterator[None]:
+    """After the block, take back Spark's `records` of its last micro-batch, as if it had failed."""
+    yield
+    for path in (Path(folder, record) for record in records):
+        assert not path.with_name(str(int(path.name) + 1)).exists()
+        path.unlink()
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)

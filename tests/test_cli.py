@@ -72,6 +72,16 @@ def test_stream(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/prices"), "t") == [(march(2),)]
 
 
+def test_a_stream_with_an_archive_takes_its_backlog_singly(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for number, day in enumerate([2, 1]):
+        (inbox / f"{number}.csv").write_text(feed_line(march(day)))
+    paths = [f"--input={inbox}", f"--output={tmp_path}/out", f"--archive={tmp_path}/archive"]
+    main(["stream", "late-lines", *paths])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/late"), "ts") == [(march(1),)]
+    assert not any(inbox.iterdir())
+
+
 def test_a_stream_with_its_own_tariff_radius_and_wait(spark, tmp_path):
     readings = [reading("A", march(1), 30), reading("B", march(1), 70)]
     readings += [reading("A", march(2, "12:00")), reading("A", march(3, "05:00"))]

@@ -45,7 +45,7 @@ def test_the_export_runs_by_time_across_its_files(raw, tmp_path):
     loading.export_features(raw(reading("earlier run", march(31))), str(tmp_path))
     loading.export_features(raw(*readings), str(tmp_path))
 
-    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("run-2/*.csv"))]
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("current/*.csv"))]
     header = "Timestamp,Occupancy,Capacity,QueueLength,Traffic,IsSpecialDay,VehicleWeight"
     assert len(files) > 1 and {lines[0] for lines in files} == {header}
     records = [line for lines in files for line in lines[1:]]
@@ -121,20 +121,22 @@ def test_a_delivery_restates_only_its_days_and_only_once(spark, raw, tmp_path):
     readings = raw(
         reading("A", march(1), 20),
         reading("B", march(1), 20),
+        reading("C", march(2), 20),
         reading("A", march(1), 80, batch_no=2),
     )
     table = DailyPriceTable(spark, str(tmp_path))
     with stops_before_marker(tmp_path.name, 2):
         table.catch_up(readings)
-    assert rows_of(table.read(), "lot_id", "versions") == [("A", 1), ("B", 1)]
+    assert rows_of(table.read(), "lot_id", "versions") == [("A", 1), ("B", 1), ("C", 1)]
 
     for _ in range(2):
         DailyPriceTable(spark, str(tmp_path)).catch_up(readings)
     assert rows_of(table.read(), "lot_id", "versions", "first_price", "price") == [
         pytest.approx(("A", 2, 10.09, 10.12)),
         pytest.approx(("B", 1, 10.09, 10.09)),
+        pytest.approx(("C", 1, 10.09, 10.09)),
     ]
-    assert rows_of(table.table.scan([2]), "lot_id") == [("A",)]
+    assert table.table.parts() == {"2024-03-01": 2, "2024-03-02": 1}
 
 
 def test_a_late_reading_reprices_only_what_follows_it(spark, raw, tmp_path):
@@ -150,13 +152,14 @@ def test_a_late_reading_reprices_only_what_follows_it(spark, raw, tmp_path):
         tables = RunningPriceTables(spark, str(tmp_path))
         tables.catch_up(readings)
 
-    written = rows_of(tables.prices.scan([2]), "lot_id", "seq", "price")
+    changed = tables.prices.read().exceptAll(tables.prices.read(before=2))
+    written = rows_of(changed, "lot_id", "seq", "price")
     assert written == [("A", 2, 13), ("A", 3, 14), ("B", 3, 13), ("C", 1, 11)]
     state = rows_of(tables.read(), "lot_id", "readings", "price", "late_deliveries")
     assert state == [("A", 3, 14, 1), ("B", 3, 13, 0), ("C", 1, 11, 0)]
 
 
-def test_stored_running_prices_equal_a_single_run_across_compactions(spark, raw, tmp_path):
+def test_stored_running_prices_equal_a_single_run(spark, raw, tmp_path):
     random = Random(4)
 
     def delivered(number: int) -> dict:
@@ -164,21 +167,22 @@ def test_stored_running_prices_equal_a_single_run_across_compactions(spark, raw,
         return reading(lot, march(day), random.randrange(-300, 900), batch_no=number)
 
     readings = raw(*(delivered(number) for number in range(4) for _ in range(8)))
-    tables = RunningPriceTables(spark, str(tmp_path), compact_after=2)
+    tables = RunningPriceTables(spark, str(tmp_path))
     with session_settings(spark, {HEAVY_KEY_ROWS: "2"}):
         tables.catch_up(readings)
     at_once = running_prices(reading_features(readings).select(*STEP_COLUMNS))
-    assert_same_rows(tables.current_prices().select(*at_once.columns), at_once)
+    assert_same_rows(tables.prices.read().select(*at_once.columns), at_once)
 
 
 def test_a_delivery_for_one_lot_costs_nothing_for_other_lots_and_dates(spark, raw, tmp_path):
     history = [reading(f"lot {number}", march(day)) for number in range(500) for day in (1, 2, 3)]
     tables = RunningPriceTables(spark, str(tmp_path))
     tables.catch_up(raw(*history))
-    damage(tmp_path, "*/batch=1/*/reading_date=2024-03-01/part-*")
+    damage(tmp_path, "*/batch=1/reading_date=2024-03-01/part-*")
     late = raw(reading("lot 7", march(2, "12:00"), 100, batch_no=2))
     assert shuffled_rows(spark, lambda: tables.catch_up(late)) < 100
-    assert rows_of(tables.prices.scan([2]), "seq", "price") == [(2, 12), (3, 14), (4, 15)]
+    repriced = tables.prices.scan(2).where("lot_id = 'lot 7'")
+    assert rows_of(repriced, "seq", "price") == [(2, 12), (3, 14), (4, 15)]
 
 
 @pytest.mark.parametrize("kind", [DailyPriceTable, RunningPriceTables])
@@ -187,6 +191,8 @@ def test_the_rest_of_a_delivery_that_was_applied_in_part_is_refused(spark, raw,
     kind(spark, str(tmp_path)).catch_up(raw(first))
     with pytest.raises(ChangedDeliveryError, match="delivery 1 has 2 rows"):
         kind(spark, str(tmp_path)).catch_up(raw(first, rest))
+    with pytest.raises(ValueError, match="delivery 0 comes too late"):
+        kind(spark, str(tmp_path)).catch_up(raw(first, rest | {"batch_no": 0}))
 
 
 def test_clean_readings_are_the_same_stepwise_and_at_once(spark, raw, tmp_path):

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ PAIRS = "id bigint, value string"
 def test_a_batch_is_written_once_and_in_order(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), PAIRS)
     assert rows_of(table.read()) == []
+    table.write(2, frame(spark, PAIRS, []))
     table.write(3, frame(spark, PAIRS, [(1, "first")]), source="north")
     table.write(3, frame(spark, PAIRS, [(1, "again")]), source="south")
     with pytest.raises(ValueError, match="too late"):
@@ -35,50 +37,48 @@ def test_an_unfinished_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), PAIRS)
     with pytest.raises(PySparkException):
         table.write(1, spark.range(1).withColumn("value", F.raise_error(F.lit("lost"))))
-    stopped = f"{tmp_path}/batch=1/attempt=0"
+    stopped = f"{tmp_path}/batch=1"
     frame(spark, PAIRS, [(1, "left over")]).write.mode("append").parquet(stopped)
     assert rows_of(table.read()) == []
     table.write(1, frame(spark, PAIRS, [(1, "whole")]))
     assert rows_of(table.read()) == [(1, "whole")]
 
     table.write(2, frame(spark, PAIRS, [(2, "next")]))
-    reopened = BatchTable(spark, str(tmp_path), PAIRS)
-    assert rows_of(reopened.scan([1, 2])) == [(1, "whole", 1), (2, "next", 2)]
-    assert rows_of(spark.read.parquet(stopped)) == [(1, "left over")]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(1, "whole", 1), (2, "next", 2)]
+    (kept,) = tmp_path.glob("_unfinished-*/part-*")
+    assert pq.read_table(kept)["value"].to_pylist() == ["left over"]
 
 
-def test_upserts_give_the_same_table_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], compact_after=2)
+def test_upserts_replace_rows_and_leave_each_key_stored_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"])
     expected = {}
-    for number, changes in enumerate([{1: "a", 2: "b"}, {2: None}, {3: "c"}, {1: "d"}, {}]):
+    for number, changes in enumerate([dict.fromkeys(range(40), "a"), {2: None, 50: "c"}, {}]):
+        before = sorted(expected.items())
         table.write(number, frame(spark, PAIRS, list(changes.items())))
         expected |= changes
-        assert rows_of(table.read()) == sorted(expected.items())
-        assert table.versions(table.days()).select("batch").distinct().count() <= 2
+        stored = spark.read.parquet(*table.read().inputFiles())
+        assert rows_of(table.read()) == rows_of(stored) == sorted(expected.items())
+        assert rows_of(table.read(before=number)) == before
 
 
-def test_matching_and_compaction_read_only_the_days_that_changed(spark, tmp_path):
+def test_matching_and_upserts_read_only_the_days_that_changed(spark, tmp_path):
     def on(day: int):
         return spark.range(day, day + 1).withColumn("day", F.lit(date(2024, 3, day)))
 
-    table = KeyedTable(spark, str(tmp_path), "id bigint, day date", ["id"], "day", compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, day date", ["id"], "day")
     table.write(0, on(1).union(on(2)))
-    damage(tmp_path, "batch=0/*/day=2024-03-01/part-*")
+    damage(tmp_path, "batch=0/day=2024-03-01/part-*")
     for number in range(1, 4):
         table.write(number, on(2))
         assert rows_of(table.matching(on(2))) == [(2, date(2024, 3, 2))]
-    assert table.days() == {"2024-03-01": [0], "2024-03-02": [2, 3]}
+    assert table.parts() == {"2024-03-01": 0, "2024-03-02": 3}
 
 
-def test_the_latest_of_many_batches_is_found_without_listing_them(spark, tmp_path, monkeypatch):
-    (markers := tmp_path / "_done" / "markers").mkdir(parents=True)
-    for count in range(777):
-        (markers / str(count)).write_text(f'{{"batch": {2 * count}}}')
-    looks, exists = [], Location.exists
-    monkeypatch.setattr(Location, "exists", lambda path: looks.append(path) or exists(path))
+def test_a_running_job_appends_and_continues_without_listing_batches(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(Location, "names")
-    assert BatchTable(spark, str(tmp_path), PAIRS).latest_batch() == 1552
-    assert len(looks) <= 20
+    table = BatchTable(spark, str(tmp_path), PAIRS)
+    table.write(776, frame(spark, PAIRS, []), source="north")
+    assert table.note(before=777) == {"source": "north"}
 
 
 def test_folders_are_listed_whatever_their_names(spark, tmp_path):

@@ -1,71 +1,24 @@
 """The streaming jobs, stopped and started again between all deliveries."""
 
 import os
+import time
 from datetime import timedelta
 from functools import partial
-from itertools import count
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from curbrate.files import Location
 from curbrate.operators.neighbours import Neighbourhoods
-from curbrate.session import session_settings
-from curbrate.sources.inbox import csv_line_stream, table_stream
-from curbrate.sources.tables import SCHEMAS
+from curbrate.sources.inbox import csv_line_stream
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
+from curbrate.streaming.progress import read_drop_reports
 from curbrate.streaming.replay import replay_as_csv
-from tests.builders import arrow_table, feed_line, frame, march, reading, rows_of
+from curbrate.streaming.tariffs import publish_tariffs
+from tests.builders import feed_line, frame, march, reading, rows_of
 from tests.measuring import shuffled_rows
-from tests.stopping import stops_before_marker
-
-
-class Site:
-    """An inbox and an output folder on which jobs can be run again and again."""
-
-    def __init__(self, spark, root):
-        self.spark, self.inbox, self.folder = spark, root / "inbox", str(root / "output")
-        self.inbox.mkdir()
-        self.files = (self.inbox / str(number) for number in count())
-        self.stream = None
-        self.state_rows = None
-
-    def deliver(self, *rows) -> None:
-        """Add a file of feed lines or of raw readings."""
-        if isinstance(rows[0], str):
-            next(self.files).write_text("\n".join(rows))
-            self.stream = csv_line_stream(self.spark, str(self.inbox))
-        else:
-            pq.write_table(arrow_table("lot_readings", list(rows)), next(self.files))
-            self.stream = table_stream(self.spark, str(self.inbox), SCHEMAS["lot_readings"])
-
-    def runner(self, start, *columns: str):
-        """A function that delivers its arguments, runs the job anew and returns its result."""
-
-        def run(*rows) -> list[tuple]:
-            if rows:
-                self.deliver(*rows)
-            job = start(self.stream, self.folder)
-            result = rows_of(job.finish(), *columns)
-            self.state_rows = [s.numRowsTotal for s in job.queries[0].lastProgress.stateOperators]
-            return result
-
-        return run
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    settings = {
-        "spark.sql.shuffle.partitions": "2",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
-    }
-    with session_settings(spark, settings):
-        yield Site(spark, tmp_path)
-
-
-def lines(*times: tuple[int, str]) -> list[str]:
-    return [feed_line(march(*time)) for time in times]
+from tests.sites import lines
+from tests.stopping import stops_before_commit, stops_before_marker
 
 
 def test_a_day_is_published_once_and_never_changed(site):
@@ -75,6 +28,8 @@ def test_a_day_is_published_once_and_never_changed(site):
     assert run(*lines((5, "03:00"), (6, "08:00"))) == [(march(5), 2), (march(6), 3)]
     quarantine = site.spark.read.parquet(f"{site.folder}/quarantine")
     assert rows_of(quarantine) == [("cut,off", "field_count")]
+    drops = read_drop_reports(site.spark, site.folder).where("dropped_groups > 0")
+    assert rows_of(drops, "watermark", "dropped_groups") == [(march(5), 1)]
 
 
 def test_ingest_keeps_late_and_repeated_lines(site, tmp_path):
@@ -82,7 +37,7 @@ def test_ingest_keeps_late_and_repeated_lines(site, tmp_path):
     run(*lines((5, "08:00")))
     days = run("cut,off", *lines((4, "08:00"), (5, "08:00")))
     assert days == [("2024-03-04T00:00:00",), ("2024-03-05T00:00:00",), ("2024-03-05T00:00:00",)]
-    assert len({path.name for path in tmp_path.glob("output/features/*/*/reading_date=*")}) == 2
+    assert len({path.name for path in tmp_path.glob("output/features/*/reading_date=*")}) == 2
     quarantine = site.spark.read.parquet(f"{site.folder}/quarantine")
     assert rows_of(quarantine, "line_text", "reason") == [("cut,off", "field_count")]
 
@@ -94,8 +49,8 @@ def test_ingest_takes_a_backlog_in_steps_with_a_file_per_day(site, max_files, mi
         site.deliver(*lines(*times[hour::6]))
     stream = csv_line_stream(site.spark, str(site.inbox), max_files)
     table = feed.ingest_feed(stream, site.folder).finish()
-    assert rows_of(table, "t") == [(march(*time),) for time in times]
-    assert len(list(Path(site.folder).glob("features/*/*/*/part-*"))) == 2 * micro_batches
+    assert rows_of(table, "t") == [(march(*moment),) for moment in times]
+    assert len(list(Path(site.folder).glob("features/*/*/part-*"))) == 2 * micro_batches
 
 
 def test_a_file_that_was_written_long_ago_is_still_read(site):
@@ -125,8 +80,8 @@ def test_closed_days_stay_closed(site):
 def test_an_outage_flushes_the_day_only_after_midnight_and_patience(site):
     wall_clock = []
 
-    def days_at(job, *time) -> list[tuple]:
-        wall_clock.append(march(*time))
+    def days_at(job, *moment) -> list[tuple]:
+        wall_clock.append(march(*moment))
         job.drain()
         return rows_of(job.read(), "t", "queue_count")
 
@@ -158,6 +113,41 @@ def test_the_backlog_of_a_long_outage_is_published_and_late_lines_are_kept(site)
     assert rows_of(job.read_late(), "ts") == [(march(4, "09:00"),)]
 
 
+def test_an_unattended_job_flushes_the_open_day_and_still_takes_the_backlog(site):
+    def published_in_time(job, days: int) -> list[tuple]:
+        deadline = time.monotonic() + 120
+        while job.read().count() < days and time.monotonic() < deadline:
+            time.sleep(0.3)
+        return rows_of(job.read(), "t", "queue_count")
+
+    site.deliver(*lines((4, "08:00")))
+    spans = {"patience": timedelta(seconds=0.5), "check_every": timedelta(seconds=0.2)}
+    with idle_flush.publish_despite_outages(site.stream, site.folder, **spans) as job:
+        assert published_in_time(job, 1) == [(march(5), 1)]
+        site.deliver(*lines((4, "09:00"), (5, "09:00"), (6, "09:00")))
+        assert published_in_time(job, 3) == [(march(day), 1) for day in (5, 6, 7)]
+    assert rows_of(job.read_late(), "ts") == [(march(4, "09:00"),)]
+
+
+@pytest.mark.parametrize(
+    "start, watermark, dropped",
+    [
+        (lot_prices.publish_lot_prices, march(19), 2),
+        (running_prices.publish_price_feed, march(20), 1),
+        (monitoring.keep_first_arrivals, march(13), 3),
+        (monitoring.alert_on_silence, march(19, "23:59:59"), 2),
+    ],
+)
+def test_a_job_reports_what_its_watermark_drops(site, start, watermark, dropped):
+    run = site.runner(start)
+    run(reading("A", march(20)))
+    late = [reading("A", march(1)), reading("A", march(1, "09:00")), reading("B", march(1))]
+    run(*late, reading("B", march(20)))
+    reports = read_drop_reports(site.spark, site.folder)
+    found = rows_of(reports, "readings", "watermark", "dropped_groups")
+    assert found == [(1, None, 0), (4, watermark, dropped)]
+
+
 def test_streamed_windows_start_afresh_at_midnight(site):
     start = partial(lot_prices.publish_lot_prices, size=timedelta(hours=5), wait=timedelta(hours=1))
     run = site.runner(start, "t", "queue_count")
@@ -177,11 +167,11 @@ def test_one_new_reading_shuffles_no_other_lots_state(site, start):
     assert 0 < shuffled_rows(site.spark, lambda: start(site.stream, site.folder).finish()) < 50
 
 
-def test_running_prices_continue_after_a_stop_between_the_two_tables(site):
+def test_running_prices_continue_after_a_stop_between_prices_and_state(site):
     run = site.runner(running_prices.publish_running_prices, "t", "price")
     first = reading("A", march(2))
     assert run(first, first) == [(march(2), 11)]
-    with stops_before_marker("state", 1):
+    with stops_before_commit(site.folder, "checkpoints/prices/commits/1"):
         run(first, reading("A", march(1)), reading("A", march(2)))
     assert run(reading("A", march(3))) == [(march(2), 11), (march(2), 12), (march(3), 13)]
 
@@ -190,9 +180,11 @@ def test_the_price_feed_keeps_running_prices_and_open_days(site):
     run = site.runner(running_prices.publish_price_feed, "model", "price")
     assert run(reading("A", march(1, "09:00"), 100)) == [("linear", 12)]
     late_for_the_lot = reading("A", march(1, "08:00"), 0)
-    with stops_before_marker("prices", 2):
+    records = ("checkpoints/prices/commits/3", "prices/_spark_metadata/3")
+    with stops_before_commit(site.folder, *records):
         run(late_for_the_lot, reading("A", march(2)))
     assert run() == [("demand", pytest.approx(10.12)), ("linear", 12), ("linear", 13)]
+    assert site.spark.read.parquet(f"{site.folder}/prices").count() == 3
 
 
 def test_lot_prices_wait_for_lagging_lots_and_then_forget_the_day(site):
@@ -214,6 +206,24 @@ def test_competitor_prices_are_published_once_when_the_day_closes(site):
     assert run(reading("B", march(2))) == adjusted
 
 
+def test_tariffs_keep_corrections_open_days_and_last_prices_across_stops(site):
+    lots = frame(site.spark, "lots", [(lot, None, None, 10, 20) for lot in "AB"])
+    start = partial(publish_tariffs, neighbourhoods=Neighbourhoods.of(lots))
+    run = site.runner(start, "vehicle_type", "t", "lot_id", "readings", "target_price", "price")
+
+    def for_cars(*readings: dict) -> list:
+        return [(*row[1:4], pytest.approx(row[4:])) for row in run(*readings) if row[0] == "car"]
+
+    assert for_cars(reading("A", march(1)), reading("B", march(1))) == []
+    correction = reading("A", march(1), queue_length=80, received_at=march(2))
+    with stops_before_marker("in_force", 3):
+        run(correction, reading("A", march(3), queue_length=80))
+    first_day = [(march(2), "A", 1, (13.12, 10.2)), (march(2), "B", 1, (11.12, 10.2))]
+    too_late = reading("B", march(1, "09:00"))
+    tariffs = for_cars(too_late, reading("B", march(5)))
+    assert tariffs == [*first_day, (march(4), "A", 1, (14.12, 10.404))]
+
+
 def test_the_board_counts_no_delivery_twice(site):
     run = site.runner(lot_prices.keep_live_board, "lot_id", "occupancy", "queue_count")
     run(reading("A", march(2, "09:00"), 10), reading("B", march(2), 20))
