@@ -103,7 +103,7 @@ def write_token_shards(
     tokenizer_path = tokenizer_file(tokenizer_path)
 
     def write(batches: Batches, uri: str) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(tokenizer_path)
+        encoder = BatchEncoder(tokenizer_path, names_as_text=True)
         id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 2**16 else "<u4"
         windows = encoded_pieces(batches, encoder, sequence_length, end_id, short_piece_first=False)
         narrowed = ((pieces, ids.astype(id_type)) for pieces, ids in windows)

@@ -1,12 +1,14 @@
 """Turning texts into token ids, and cutting them into pieces that fit a sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,15 +43,20 @@ def tokenizer_file(path: str | None) -> str:
 
 
 class BatchEncoder:
-    """Encodes many texts at once. The names of special tokens in a text are ordinary text.
+    """Encodes many texts at once, to the ids that the tokenizer itself gives them.
+
+    It reads the name of a special token in a text as that token, unless `names_as_text`.
 
     Byte-level BPE never merges across the space or line feed before a word, nor a letter with the
     punctuation after it. With such a tokenizer, texts are cut there and each distinct word is
     encoded once, which gives the same ids sooner.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, names_as_text: bool = False):
         self._tokenizer = tokenizer = _load(path)
+        tokenizer.encode_special_tokens = names_as_text
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._names = [] if names_as_text else [token.content for token in added]
         vocabulary = tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
@@ -59,7 +66,7 @@ class BatchEncoder:
             and isinstance(tokenizer.pre_tokenizer, ByteLevel)
             and tokenizer.pre_tokenizer.use_regex
             and not tokenizer.pre_tokenizer.add_prefix_space
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and all(token.special for token in added)
         )
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
@@ -69,6 +76,17 @@ class BatchEncoder:
         texts = texts.cast(pa.string())
         if not self._by_words:
             return self._encode_whole(texts)
+        # A name would be cut like any other word, so the few texts that hold one are left whole.
+        has_name = np.any([pc.match_substring_regex(texts, re.escape(n)) for n in self._names], 0)
+        if not has_name.any():
+            return self._encode_by_words(texts)
+        cut = self._encode_by_words(texts.filter(~has_name))
+        whole = self._encode_whole(texts.filter(has_name))
+        both = pa.concat_arrays([pa.ListArray.from_arrays(at, ids) for ids, at in (cut, whole)])
+        in_order = both.take(has_name.argsort(kind="stable").argsort())
+        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy().astype(np.int64)
+
+    def _encode_by_words(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = bytes_and_bounds(texts)
         is_cut = _word_starts(data, text_bounds)
         is_cut[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
@@ -139,13 +157,17 @@ def id_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
 
 
 def token_pieces(
-    docs: DataFrame, limit: int, end_id: int, tokenizer_path: str | None = None
+    docs: DataFrame,
+    limit: int,
+    end_id: int,
+    tokenizer_path: str | None = None,
+    names_as_text: bool = False,
 ) -> DataFrame:
     """Encode `docs` (`doc_id`, `text`), end each with `end_id`, and cut it into `PIECES`.
 
     Only a document of more than `limit` ids is cut. All its pieces but the first then have exactly
     `limit`. `start` counts the document's ids before a piece, and `ids` holds the piece's own as
-    little-endian unsigned 32-bit numbers.
+    little-endian unsigned 32-bit numbers. With `names_as_text`, no text can spell a special token.
 
     A null or empty text is the end id alone. Ids may be null, repeated rows are each encoded, other
     columns are ignored, and no rows give none.
@@ -155,7 +177,7 @@ def token_pieces(
     path = tokenizer_file(tokenizer_path)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(path)
+        encoder = BatchEncoder(path, names_as_text)
         for pieces, ids in encoded_pieces(batches, encoder, limit, end_id, short_piece_first=True):
             yield pieces.append_column("ids", id_bytes(ids, pieces["length"].to_numpy()))
 
@@ -166,7 +188,6 @@ def _load(path: str) -> Tokenizer:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.post_processor = None

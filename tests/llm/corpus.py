@@ -77,6 +77,4 @@ def plain_ids(text: str | None, name: str = "byte_bpe_50k.json") -> list[int]:
 
 @cache
 def _tokenizer(name: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_path(name))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from curbrate.llm.bin_evolution import Island, fewest_bins
 from curbrate.llm.genetic_packing import Evolution, assemble_sequences, pack_pieces
-from curbrate.llm.queries import packed_sequences, token_shard_contents
+from curbrate.llm.queries import packed_sequences, packing_layout, token_shard_contents
 from curbrate.llm.tables import read_table
 from curbrate.llm.token_shards import best_fit_decreasing, read_token_shards, write_token_shards
 from curbrate.llm.tokens import BatchEncoder, token_pieces
@@ -69,6 +69,14 @@ def test_encoding_in_batches_gives_the_tokenizers_own_ids(name):
     check()
 
 
+def test_the_name_of_a_special_token_is_that_token_unless_asked_otherwise(spark):
+    docs = documents(spark, [(1, "a <|endoftext|> b")])
+    ids = np.array([64, 220, 50256, 275, 2], "<u4")
+    assert rows_of(packing_layout(docs), "length", "ids_crc32") == [(5, zlib.crc32(ids))]
+    (spelt,) = token_pieces(docs, 64, 2, names_as_text=True).collect()
+    assert spelt.length == 10 and 50256 not in np.frombuffer(spelt.ids, "<u4")
+
+
 @given(LENGTHS)
 def test_the_segment_tree_finds_the_best_fit(lengths):
     places = best_fit_decreasing(np.array(lengths), 20)
