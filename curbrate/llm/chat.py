@@ -8,14 +8,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType
 
 from curbrate.llm.batches import Batches
 from curbrate.llm.chat_template import Transcript, read_turns, unescape
-from curbrate.llm.content_parts import PART, TokenCosts
+from curbrate.llm.content_parts import ATTACHMENT_TYPES, PART, TokenCosts
 from curbrate.llm.tokens import WINDOW_BYTES, BatchEncoder, tokenizer_file
 
 _SPAN = {"start": pa.int64(), "end": pa.int64()}
@@ -56,7 +56,7 @@ _ROWS_AT_ONCE = 1024
 
 
 def as_text_parts(turns: DataFrame) -> DataFrame:
-    """Give `turns` that have only a `text` the column `parts`, with that text as its one part."""
+    """Add or replace the column `parts` of `turns`, with their `text` as its one part."""
     values = {"type": F.lit("text"), "text": F.coalesce("text", F.lit(""))}
     fields = (values.get(name, F.lit(None)).alias(name) for name in DataType.fromDDL(PART).names)
     return turns.withColumn("parts", F.array(F.struct(*fields).cast(PART)))
@@ -76,6 +76,7 @@ def format_chats(
     conversation takes several rows, in order of `segment` (null last) and `overflow`, and none of
     them `is_whole`. Each segment has `segment_turns` turn numbers and can go to another task, and
     it overflows into a new row after the turn that takes it to `segment_chars`. No turn is cut.
+    Joined, the rows' texts are the conversation's one transcript, and their counts add up to its.
 
     Null roles, parts and texts are empty. Rows without a `conv_id` are one conversation. Turns
     without a number come last, ties go by role and parts, and repeated rows are repeated turns.
@@ -91,17 +92,14 @@ def format_chats(
                 window.append(segment)
                 if (size := size + len(segment["text"])) >= WINDOW_BYTES:
                     break
-            _count_tokens(window, encoder := encoder or BatchEncoder(path))
+            _count_tokens(window, encoder := encoder or BatchEncoder(path, names_as_text=True))
             yield pa.RecordBatch.from_pylist(window, _FORMATTED)
 
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")
     rows = turns.select(F.col("conv_id").cast("long"), segment, "turn", "role", "parts")
-    # One more row at the head of segment 0 tells it that its conversation has other segments.
-    notices = rows.where("NOT segment <=> 0").select("conv_id").distinct()
-    notices = notices.withColumns({"segment": F.lit(0), "is_notice": F.lit(True)})
-    order = ("conv_id", "segment", "is_notice", "turn", "role", "parts")
+    order = ("conv_id", "segment", "notice", "turn", "role", "parts")
     return (
-        rows.unionByName(notices, allowMissingColumns=True)
+        rows.unionByName(_notices(rows), allowMissingColumns=True)
         .repartition("conv_id", "segment")
         .sortWithinPartitions(*map(F.asc_nulls_last, order))
         .mapInArrow(format_all, from_arrow_schema(_FORMATTED))
@@ -145,36 +143,59 @@ def _rows(batches: Batches) -> Iterator[dict]:
             yield from batch[start : start + _ROWS_AT_ONCE].to_pylist()
 
 
+def _notices(rows: DataFrame) -> DataFrame:
+    """A row for each segment that isn't its conversation's only one, to tell it where it stands."""
+    attached = F.array_size(F.filter("parts.type", lambda kind: kind.isin(*ATTACHMENT_TYPES)))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
+    notice = F.struct(
+        F.lag("attached").over(in_order).isNull().alias("opens"),
+        F.lead("attached").over(in_order).isNull().alias("closes"),
+        (F.sum("attached").over(in_order) - F.col("attached")).alias("attached_before"),
+    )
+    return (
+        rows.groupBy("conv_id", "segment")
+        .agg(F.zeroifnull(F.sum(attached)).alias("attached"))
+        .select("conv_id", "segment", notice.alias("notice"))
+        .where("NOT (notice.opens AND notice.closes)")
+    )
+
+
 def _segments(rows: Iterator[dict], costs: TokenCosts, segment_chars: int) -> Iterator[dict]:
     for (conv_id, segment), turns in groupby(rows, itemgetter("conv_id", "segment")):
-        head = next(turns)
-        turns = turns if head["is_notice"] else chain([head], turns)
-        is_only_segment = segment == 0 and not head["is_notice"]
-        for overflow, first in enumerate(turns):
-            transcript = Transcript(costs)
-            for turn in chain([first], turns):
+        turn, overflow = next(turns), 0
+        opens, closes, attached = turn["notice"].values() if turn["notice"] else (True, True, 0)
+        turn = next(turns) if turn["notice"] else turn
+        while turn:
+            transcript = Transcript(costs, opens, attached)
+            while turn and (not transcript.turns or transcript.length < segment_chars):
                 transcript.add_turn(turn["role"] or "", turn["parts"] or ())
-                if transcript.length >= segment_chars:
-                    break
+                turn = next(turns, None)
             yield {
                 "conv_id": conv_id,
                 "segment": segment,
                 "overflow": overflow,
-                "is_whole": is_only_segment and not overflow and transcript.length < segment_chars,
+                "opens": opens,
+                "closes": closes and not turn,
+                "is_whole": opens and closes and not turn,
                 "n_turns": transcript.turns,
                 "text": transcript.text(),
                 "loss_spans": transcript.loss_spans,
                 "attachments": transcript.attachments,
             }
+            opens, overflow, attached = False, overflow + 1, attached + len(transcript.attachments)
 
 
 def _count_tokens(segments: list[dict], encoder: BatchEncoder) -> None:
-    """Fill in `n_tokens` and `token_start` by encoding the stretches between the placeholders."""
+    """Fill in `n_tokens` and `token_start` by encoding the stretches between the placeholders.
+
+    The bracket that opens a turn may share a token with the mark before it, so it counts there.
+    """
     stretches = []
     for segment in segments:
-        starts = [0, *(attachment["end"] for attachment in segment["attachments"])]
-        ends = [*(attachment["start"] for attachment in segment["attachments"]), None]
-        stretches += (segment["text"][start:end] for start, end in zip(starts, ends))
+        text = segment["text"] if segment["closes"] else segment["text"] + "["
+        starts = [int(not segment["opens"]), *(one["end"] for one in segment["attachments"])]
+        ends = [*(one["start"] for one in segment["attachments"]), None]
+        stretches += (text[start:end] for start, end in zip(starts, ends))
     lengths = iter(np.diff(encoder.encode(pa.array(stretches))[1]).tolist())
     for segment in segments:
         total = next(lengths)

@@ -9,6 +9,7 @@ text holds a control string, and taking one backslash away restores it exactly.
 
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import count
 
 from curbrate.llm.content_parts import Audio, Document, Image, Text, TokenCosts, typed_part
 
@@ -45,10 +46,11 @@ class Transcript:
     """A visitor that flattens turns into one text, with a numbered placeholder per attachment.
 
     It notes, in code points, the `loss_spans` over the assistant's texts and where each of the
-    `attachments` stands, with its reference and the tokens into which it expands.
+    `attachments` stands, with its reference and the tokens into which it expands. Unless it `opens`
+    its conversation, it goes on from an earlier text that has `attached_before` placeholders.
     """
 
-    def __init__(self, costs: TokenCosts):
+    def __init__(self, costs: TokenCosts, opens: bool = True, attached_before: int = 0):
         self.turns = 0
         self.length = 0
         self.loss_spans: list[dict] = []
@@ -57,7 +59,8 @@ class Transcript:
         self._written: list[str] = []
         self._unwritten: list[str] = []
         self._is_trained = False
-        self._write(_START)
+        self._numbers = count(attached_before + 1)
+        self._write(_START if opens else "")
 
     def text(self) -> str:
         return "".join(self._written)
@@ -87,7 +90,7 @@ class Transcript:
 
     def _attach(self, kind: str, uri: str | None, tokens: int) -> None:
         self._write_text()
-        span = self._write(f"<{kind}:{len(self.attachments) + 1}>")
+        span = self._write(f"<{kind}:{next(self._numbers)}>")
         self.attachments.append({"type": kind, "uri": uri, **span, "tokens": max(tokens, 1)})
 
     def _write_text(self) -> None:

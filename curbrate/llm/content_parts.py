@@ -8,6 +8,7 @@ from typing import Protocol
 # A part as it is stored. Each `type` uses some of the other fields.
 PART = """struct<
     type string, text string, uri string, width int, height int, seconds double, pages int>"""
+ATTACHMENT_TYPES = ("image", "audio", "document")
 
 
 class PartVisitor(Protocol):

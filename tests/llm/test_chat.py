@@ -1,13 +1,19 @@
 """Chat formatting by its round trip. All turns and attachments are made up."""
 
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from curbrate.llm.chat import as_text_parts, chat_digests, format_chats
 from curbrate.llm.chat_template import Transcript, read_turns, unescape
 from curbrate.llm.content_parts import PART, TokenCosts
+from curbrate.llm.queries import chat_audit
+from curbrate.llm.tables import read_table
 from tests.builders import rows_of
 from tests.llm.corpus import plain_ids, table, with_clashes
 
@@ -83,5 +89,32 @@ def test_an_endless_conversation_is_spread_over_bounded_rows(spark):
     assert (digest.n_turns, digest.loss_sha256) == (900, hashed("".join(row[3] for row in rows)))
 
 
+@pytest.mark.parametrize("segment_turns, segment_chars", [(1024, 2**22), (3, 40), (2**40, 1)])
+def test_joined_segments_are_the_uncut_transcript(spark, segment_turns, segment_chars):
+    parts = [{"type": "text", "text": "see"}, {"type": "image", "width": 28, "height": 56}]
+    numbers = [-5, 0, 1, 2, 1023, 1024, 9000, None]
+    rows = [(1, turn, ("user", "assistant")[at % 2], parts) for at, turn in enumerate(numbers)]
+    schema = f"conv_id long, turn int, role string, parts array<{PART}>"
+    renumbered = table(spark, schema, [(1, at, *row[2:]) for at, row in enumerate(rows)])
+    uncut = format_chats(renumbered)
+    sizes = {"segment_turns": segment_turns, "segment_chars": segment_chars}
+    cut = format_chats(table(spark, schema, rows), **sizes)
+
+    segments = cut.orderBy(F.asc_nulls_last("segment"), "overflow").collect()
+    assert len(segments) > 1 and not any(segment.is_whole for segment in segments)
+    assert [("".join(row.text for row in segments), True)] == rows_of(uncut, "text", "is_whole")
+    assert rows_of(chat_digests(cut)) == rows_of(chat_digests(uncut))
+
+
+def test_the_audit_equals_hashing_the_turns_directly(spark, sample_dir):
+    conversations, expected = read_table(spark, sample_dir, "conversations"), []
+    for conv_id, rows in groupby(rows_of(conversations), itemgetter(0)):
+        turns = [(role, text or "") for *_, role, text in rows]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learnt = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), hashed(said), len(learnt), hashed(learnt)))
+    assert [row[:5] for row in rows_of(chat_audit(conversations))] == expected
+
+
 def test_no_turns(spark):
     assert chat_digests(format_chats(as_text_parts(table(spark, "conversations", [])))).count() == 0
