@@ -30,14 +30,14 @@ _SAMPLES_PER_TASK = 100
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.9,
-    hashing: LatticeHash | None = None,
+    hashing: LatticeHash = LatticeHash(),
     bundle_size: int = 1024,
 ) -> DataFrame:
     """Link the `embeddings` (`vec_id`, `embedding`) with a cosine of at least `threshold`.
 
     Returns for every row `vec_id`, `n_links` (the other rows linked to it directly), `component_id`
     (the smallest id that it reaches) and `kept` (whether that is its own). Every link holds in
-    double precision. `hashing` decides how rarely one is missed; by default it suits the number of
+    double precision. `hashing` alone decides how rarely one is missed, whatever the number of
     rows. `bundle_size` is about the most vectors that a task compares with each other at once.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing,
@@ -47,7 +47,7 @@ def embedding_groups(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    bundler = Bundler(threshold, hashing or LatticeHash.for_rows(embeddings.count()))
+    bundler = Bundler(threshold, hashing)
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
     usable = rows.where(_has_direction()).withColumn("digest", _digest())
     with scaffolding(embeddings.sparkSession, "embedding-groups") as keep:
@@ -137,7 +137,27 @@ def divided_lanes(bundles: DataFrame, bundler: Bundler) -> DataFrame:
 
 
 def _candidates(bundles: DataFrame, bundler: Bundler) -> DataFrame:
-    """Pairs of bundles of which one probes a cell of the other, unless the sketches rule it out.
+    """Pairs of bundles of which one probes a cell of the other, and whose balls are near enough.
+
+    Vectors with a common direction crowd the cells without being linked. So each bundle that has
+    company takes its ball there once per lane, and only what passes a matrix product becomes a row.
+    """
+    spark = bundles.sparkSession
+    with session_settings(spark, _JOIN_IN_PLACE):
+        meetings = materialize(_meetings(bundles, bundler), "meetings")
+    key = F.xxhash64("bundle").alias("key")
+    balls = bundles.select(key, "bundle", "centre", (F.col("radius") + _DOUBT).alias("radius"))
+    pairs = (
+        meetings.join(possibly_among(balls, meetings.select(key), "key").drop("key"), "bundle")
+        .repartition(shuffle_partitions(spark), "lane")
+        .sortWithinPartitions("lane")
+        .mapInArrow(bundler.near_pairs, "left long, right long")
+    )
+    return materialize(pairs.distinct(), "candidates")
+
+
+def _meetings(bundles: DataFrame, bundler: Bundler) -> DataFrame:
+    """Per lane and bundle, the `visits` on which it meets another with a similar enough sketch.
 
     One shuffle, of a row per bundle and lane, serves both sides of the join. Only after it do the
     rows unfold into their cells.
@@ -153,16 +173,16 @@ def _candidates(bundles: DataFrame, bundler: Bundler) -> DataFrame:
     flips = SKETCH_BITS * flip_chance
     most_flips = math.ceil(flips + _SKETCH_DEVIATIONS * math.sqrt(flips * (1 - flip_chance)))
     differing = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high) - a.slack - b.slack")
-    pairs = (
+    ends = F.array(*(F.struct(f"{side}.bundle", f"{side}.visit") for side in "ab"))
+    return (
         visits.alias("a")
         .join(filed.alias("b").hint("shuffle_hash"), ["lane", "cell"])
         .where((F.col("a.bundle") != F.col("b.bundle")) & (differing <= most_flips))
-        .select(F.least("a.bundle", "b.bundle"), F.greatest("a.bundle", "b.bundle"))
-        .toDF("left", "right")
+        .select("lane", F.inline(ends))
         .distinct()
+        .groupBy("lane", "bundle")
+        .agg(F.collect_list("visit").alias("visits"))
     )
-    with session_settings(bundles.sparkSession, _JOIN_IN_PLACE):
-        return materialize(pairs, "candidates")
 
 
 def _with_both(pairs: DataFrame, bundles: DataFrame, value: Column) -> DataFrame:

@@ -1,15 +1,12 @@
 """Locality-sensitive hashing of unit vectors into the cells of the E8 lattice."""
 
-import math
 from dataclasses import dataclass
 from itertools import combinations, product
 
 import numpy as np
 
 SKETCH_BITS = 128
-# One more block takes four times the tables for the same recall. Even over all of those, a stranger
-# is then some 200 times less likely to share a cell.
-_ROWS_FOR_DEFAULTS, _ROWS_FACTOR_PER_BLOCK, _TABLES_FACTOR_PER_BLOCK = 10**7, 200, 4
+_TABLES_FACTOR_PER_BLOCK = 4
 
 
 def _shortest_vectors() -> np.ndarray:
@@ -60,10 +57,14 @@ class LatticeHash:
     seed: int = 0
 
     @classmethod
-    def for_rows(cls, rows: int) -> "LatticeHash":
-        """Tables with the recall of the defaults whose cells so many `rows` don't crowd."""
-        more = math.ceil(math.log(max(rows / _ROWS_FOR_DEFAULTS, 1), _ROWS_FACTOR_PER_BLOCK))
-        return cls(tables=cls.tables * _TABLES_FACTOR_PER_BLOCK**more, blocks=cls.blocks + more)
+    def finer(cls, more_blocks: int) -> "LatticeHash":
+        """Tables with the recall of the defaults, for collections that would crowd their cells.
+
+        Each further block takes four times the tables, over all of which a stranger is some 200
+        times less likely to share a cell. One pays from about ten million vectors on.
+        """
+        tables = cls.tables * _TABLES_FACTOR_PER_BLOCK**more_blocks
+        return cls(tables=tables, blocks=cls.blocks + more_blocks)
 
     def cells(self, units: np.ndarray, reach: float, table: int) -> np.ndarray:
         """The key of the cell in which each vector is filed, for partners up to `reach` away."""

@@ -7,7 +7,7 @@ often settles all links between two bundles at once. Most vectors are a bundle b
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from curbrate.llm.lattice import LatticeHash
 LANES = "lane long, visits array<short>, bundle long, low long, high long, slack int"
 GAINS = "left long, right long, digests array<string>, gains array<long>"
 _VECTORS_AT_ONCE = 4096
+_PRODUCTS_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,16 @@ class Bundler:
                 for some in slices_by_size(sizes, _VECTORS_AT_ONCE):
                     yield self._lane_rows(rows[some], sizes[some])
 
+    def near_pairs(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Of bundles sorted by `lane`, those within reach of one that is filed where they visit."""
+        for lanes in whole_groups(batches, "lane", _VECTORS_AT_ONCE):
+            lanes = lanes.append_column("width", pc.list_value_length(lanes["centre"]))
+            for rows in _by_width(pa.concat_batches(lanes.to_batches())):
+                found = self._near_rows(rows)
+                while pairs := list(islice(found, _PRODUCTS_AT_ONCE // _VECTORS_AT_ONCE)):
+                    left, right = np.sort(rows["bundle"].to_numpy()[np.hstack(pairs)], axis=0)
+                    yield pa.record_batch({"left": left, "right": right})
+
     def compare(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """`GAINS` for the pairs of bundles that are linked: the links that each member gets."""
         for batch in batches:
@@ -83,6 +94,26 @@ class Bundler:
             if found:
                 yield pa.record_batch(dict(zip(("left", "right", "digests", "gains"), zip(*found))))
 
+    def _near_rows(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """Cell by cell and a few at a time, the places in `rows` of both ends of `near_pairs`."""
+        centres = rows["centre"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+        squares, radii = (centres**2).sum(axis=1), rows["radius"].to_numpy()
+        owners = rows["visits"].value_parent_indices().to_numpy()
+        visits, lanes = rows["visits"].flatten().to_numpy(), rows["lane"].to_numpy()
+        cells = lanes.searchsorted(lanes)[owners] * 2**16 + (visits >> 1)
+        order = np.argsort(cells)
+        for cell in np.split(order, run_bounds(cells[order])[1:-1]):
+            filed = owners[cell[visits[cell] & 1 == 1]]
+            at_once = _PRODUCTS_AT_ONCE // (len(filed) + 1) + 1
+            for start in range(0, len(cell), at_once):
+                some = owners[cell[start : start + at_once]]
+                gaps = squares[some, None] + squares[filed] - 2 * centres[some] @ centres[filed].T
+                is_near = gaps <= (self.reach + radii[some, None] + radii[filed]) ** 2
+                ours, theirs = np.nonzero(is_near & (some[:, None] != filed))
+                for first in range(0, len(ours), _VECTORS_AT_ONCE):
+                    few = slice(first, first + _VECTORS_AT_ONCE)
+                    yield np.stack([some[ours[few]], filed[theirs[few]]])
+
     def _close(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         lengths = np.outer(np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1))
         return ours @ theirs.T / lengths >= self.threshold

@@ -15,6 +15,7 @@ from curbrate.operators.skew import HEAVY_KEY_ROWS
 from curbrate.session import session_settings
 from tests.builders import rows_of
 from tests.llm.corpus import least_reachable, table, with_clashes
+from tests.measuring import shuffled_rows
 
 
 def embeddings(spark, rows, kind: str = "double"):
@@ -51,15 +52,29 @@ def test_strangers_rarely_share_a_cell():
     assert len(np.unique(cells)) > 0.97 * len(strangers)
 
 
-@pytest.mark.parametrize("rows, blocks", [(0, 2), (10**9, 3), (10**11, 4)])
-def test_tables_for_larger_collections_keep_the_recall(rows, blocks):
-    random, hashing = np.random.default_rng(4), LatticeHash.for_rows(rows)
+@pytest.mark.parametrize("more_blocks", [1, 2])
+def test_tables_for_larger_collections_keep_the_recall(spark, more_blocks):
+    random, hashing = np.random.default_rng(4), LatticeHash.finer(more_blocks)
     firsts = units(random.normal(size=(300, 64)))
-    both, met = np.r_[firsts, turned(firsts, 0.9, random)], np.zeros(300, bool)
-    for number in range(hashing.tables):
-        ours, theirs = np.split(hashing.visits(both, 0.2**0.5, number)[1], 2)
-        met |= ((ours == theirs[:, :1]) | (theirs == ours[:, :1])).any(axis=1)
-    assert hashing.blocks == blocks and met.mean() >= 0.97
+    both = np.r_[firsts, turned(firsts, 0.9 + 1e-9, random)]
+    with session_settings(spark, {HEAVY_KEY_ROWS: "100000"}):
+        groups = embedding_groups(embeddings(spark, enumerate(both.tolist())), hashing=hashing)
+    assert hashing.blocks == 2 + more_blocks and np.mean(rows_of(groups, "n_links")) >= 0.97
+
+
+def test_strangers_with_a_common_direction_cost_rows_in_proportion(spark):
+    def rows_and_recall(size: int) -> tuple[int, float]:
+        random, links = np.random.default_rng(6), []
+        strangers = turned(units(np.ones((size, 64))), 0.7**0.5, random)
+        vectors = np.r_[turned(strangers[:200], 0.901, random), strangers]
+        rows = embeddings(spark, enumerate(vectors.tolist()))
+        shuffled = shuffled_rows(spark, lambda: links.extend(rows_of(embedding_groups(rows))))
+        return shuffled, np.mean([n_links > 0 for _, n_links, *_ in links[:200]])
+
+    settings = {HEAVY_KEY_ROWS: "100000", "spark.sql.execution.arrow.maxRecordsPerBatch": "10000"}
+    with session_settings(spark, settings):
+        (fewer, _), (more, recall) = rows_and_recall(4000), rows_and_recall(8000)
+    assert more < 2.2 * fewer and recall >= 0.97
 
 
 @pytest.mark.parametrize("blocks", [1, 2, 3])
