@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from curbrate.llm.arrays import let
 from curbrate.llm.joins import document_key, group_key, join_counted, with_decisions
 from curbrate.operators.ordering import with_row_index
+from curbrate.session import shuffle_partitions
 from curbrate.workspace import materialize, scaffolding
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_COPIES_AT_ONCE = 256
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -51,8 +53,8 @@ def plan_mix(
     most half a document. The result depends on the rows and `seed`, not on their order or layout.
 
     A null text has size 0, and documents without words get no copy. A null source is a source, and
-    one without a positive, finite weight gives nothing. Repeated rows all count and get the same
-    number of copies. Ids may be null, other columns are ignored, and no rows give none.
+    one without a positive, finite weight gives nothing. Repeated rows all count, and their copies
+    differ by one at most. Ids may be null, other columns are ignored, and no rows give none.
     """
     if volume < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("need volume >= 0, max_copies >= 1 and fan_in >= 2")
@@ -63,7 +65,8 @@ def plan_mix(
         units = materialize(units.withColumn("group", group_key("source")), "document-sizes")
         targets = _targets(units, weights, volume, max_copies)
         rate = F.zeroifnull(F.when(F.col("size") > 0, F.col("target") / F.col("source_size")))
-        stake = F.col("size") * F.col("rows")
+        # Repeated rows settle their chances among themselves, but for that of a single copy.
+        owed, stake = rate * F.col("rows"), F.col("size")
         draw = F.xxhash64(F.lit(seed), "doc_key")
         entrants = join_counted(units, targets, "group", "units", "doc_key").select(
             F.struct("source", "source_size", "target").alias("origin"),
@@ -71,13 +74,14 @@ def plan_mix(
             F.struct(
                 stake.cast("double").alias("stake"),
                 draw.alias("draw"),
-                F.floor(rate).alias("sure"),
+                F.floor(owed).alias("sure"),
                 *("doc_key", "size", "rows"),
             ).alias("unit"),
-            ((rate - F.floor(rate)) * stake).alias("mass"),
+            ((owed - F.floor(owed)) * stake).alias("mass"),
         )
         most_units = targets.agg(F.max("units")).first()[0] or 0
-        copies = F.col("unit.sure") + (2 * F.col("mass") > F.col("unit.stake")).cast("long")
+        won = F.col("unit.sure") + (2 * F.col("mass") > F.col("unit.stake")).cast("long")
+        copies = F.call_function("div", won + F.col("repeat") - 1, F.col("unit.rows"))
         plan = (
             _round_in_tree(entrants, most_units, fan_in)
             .withColumn("repeat", F.explode(F.sequence(F.lit(1), "unit.rows")))
@@ -93,10 +97,34 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of `docs`, with all its columns, as often as their `plan_mix` says."""
-    others = plan.where("copies != 1").groupBy("doc_key").agg(F.max("copies").alias("copies"))
-    judged = with_decisions(docs, materialize(others, "copies"), document_key("source"))
-    repeats = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)).cast("int"))
+    """Each row of `docs`, with all its columns, as often as their `plan_mix` says.
+
+    Where only some of the rows with one id, text and source get a further copy, one of those rows
+    supplies these copies.
+    """
+    fewest = F.min("copies")
+    by_key = plan.groupBy("doc_key").agg(
+        fewest.alias("copies"), (F.sum("copies") - fewest * F.count("*")).alias("further")
+    )
+    others = materialize(by_key.where("copies != 1 OR further > 0"), "copies")
+    judged = with_decisions(docs, others, document_key("source"))
+    mixed = _repeated(judged, F.coalesce("copies", F.lit(1)))
+    if others.where("further > 0").isEmpty():
+        return mixed
+    starts = F.sequence(F.lit(0), F.col("further") - 1, F.lit(_COPIES_AT_ONCE))
+    suppliers = (
+        judged.where("further > 0")
+        .groupBy("doc_key", "further")
+        .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+        .withColumn("start", F.explode(starts))
+        .repartition(shuffle_partitions(docs.sparkSession), "doc_key", "start")
+    )
+    share = F.least(F.col("further") - F.col("start"), F.lit(_COPIES_AT_ONCE))
+    return mixed.union(_repeated(suppliers, share))
+
+
+def _repeated(judged: DataFrame, times: Column) -> DataFrame:
+    repeats = F.array_repeat(F.lit(0), times.cast("int"))
     return judged.select("row", F.explode(repeats)).select("row.*")
 
 

@@ -2,10 +2,12 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from curbrate.llm.mixing import apply_mix, cycled_weights, plan_mix
 from curbrate.llm.queries import source_mix
+from curbrate.llm.tables import read_table
 from tests.builders import rows_of
 from tests.llm.corpus import documents, table
 
@@ -67,6 +69,13 @@ def test_odd_documents_and_weights(spark):
     assert rows_of(mixed, "doc_id") == [(None,)] * 2 + [(3,)] * 4
 
 
+def test_repeated_rows_are_rounded_among_themselves(spark):
+    docs = sized(spark, [(1, 10, "copies")] * 1000)
+    plan = plan_mix(docs, weights(spark, ("copies", 1)), volume=1.5)
+    assert rows_of(plan.groupBy("copies").count()) == [(1, 500), (2, 500)]
+    assert rows_of(apply_mix(docs, plan)) == rows_of(docs)[:1] * 1500
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cycled_weights(docs, [1])).count() == 0
@@ -78,3 +87,15 @@ def test_the_query_misses_no_target_by_more_than_half_a_document(spark, sample_d
     assert sources.target.sum() == pytest.approx(1.5 * rows["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
     assert (rows.taken <= 2 * rows["size"]).all() and rows.doc_id.is_unique
+
+    docs = read_table(spark, sample_dir, "documents").toPandas()
+    docs["size"] = [len((text or "").encode().split()) for text in docs.text]
+    sizes = docs.groupby("source")["size"].sum()
+    shares, low, high = np.resize([3, 1, 2], len(sizes)), 0, 2 * sizes.sum()
+    for _ in range(80):
+        level = (low + high) / 2
+        targets = np.minimum(2 * sizes, shares * level)
+        low, high = (level, high) if targets.sum() < 1.5 * sizes.sum() else (low, level)
+    expected = docs.assign(source_size=docs.source.map(sizes), target=docs.source.map(targets))
+    columns = ["doc_id", "size", "source_size", "target"]
+    np.testing.assert_allclose(*(side.sort_values("doc_id")[columns] for side in (rows, expected)))
