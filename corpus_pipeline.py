@@ -23,12 +23,18 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. Every row stays, repeated or left empty."""
-    return remove_boilerplate(docs, count_column=None)
+    """Remove the lines that many sources share. Every row stays, repeated or left empty.
+
+    Exact copies of a whole text count as one source, so that the next stage can keep one of them.
+    """
+    return remove_boilerplate(docs, count_column=None, copies_count_once=True)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and that one once."""
+    """Keep the document with the smallest id of each group of near copies, and that one once.
+
+    Different texts that tie for the smallest id, or that all lack one, each stay once.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 

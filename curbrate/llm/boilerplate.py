@@ -20,13 +20,15 @@ def remove_boilerplate(
     site: str | Column = "source",
     sketch_bits: int = 12,
     count_column: str | None = "n_removed_lines",
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Remove from `docs` (`doc_id`, `text`) every line that is found on `min_sites` sites or more.
 
     Returns all rows and columns. Where `text` got shorter, so does `n_chars` if there is one, and
     `count_column` is added or replaced with the number of removed lines. Lines end at LF and are
     compared by a 64-bit hash, without the white space around them. A line that one site repeats,
-    however often, stays.
+    however often, stays. With `copies_count_once`, all exact copies of a whole text count for just
+    one of their sites, so that a widely copied text survives for a later step to keep one copy.
 
     Each line's sites go into a HyperLogLog sketch of `2 ** sketch_bits` registers, merged before
     and after the shuffle. Only lines whose estimate is near the threshold are counted exactly.
@@ -39,7 +41,8 @@ def remove_boilerplate(
         raise ValueError("boilerplate takes at least two sites")
     with scaffolding(docs.sparkSession, "boilerplate-places") as keep:
         lines = materialize(_line_hashes(docs, site), "line-hashes")
-        shared = _shared_lines(lines, min_sites, sketch_bits)
+        votes = _with_one_site_per_text(lines) if copies_count_once else lines
+        shared = _shared_lines(votes, min_sites, sketch_bits)
         places = keep(
             _occurrences(lines, shared).groupBy("doc_key").agg(F.collect_set("place").alias("cut"))
         )
@@ -71,6 +74,16 @@ def _line_hashes(docs: DataFrame, site: str | Column) -> DataFrame:
     return lines.where(trimmed != "").withColumn("line", F.xxhash64(trimmed)).drop("raw")
 
 
+def _with_one_site_per_text(lines: DataFrame) -> DataFrame:
+    lines = lines.withColumn("content", F.col("doc_key.content"))
+    texts = lines.groupBy("content").agg(
+        F.min("site").alias("least"), F.max("site").alias("greatest"), F.count("*").alias("lines")
+    )
+    copied = materialize(texts.where("least < greatest"), "copied-texts")
+    sited = join_counted(lines, copied, "content", "lines", "doc_key", "left")
+    return sited.select("doc_key", "line", F.coalesce("least", "site").alias("site"))
+
+
 def _shared_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """The `line` hashes with enough sites, and the number of `occurrences` of each."""
     margin = max(1.0, min_sites * _SURE_DEVIATIONS * 1.04 / math.sqrt(2**sketch_bits))

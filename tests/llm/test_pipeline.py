@@ -48,6 +48,23 @@ def test_every_stage_takes_odd_rows_by_itself(spark, name, row_counts):
     assert result.dtypes == docs.dtypes or name == "best_fit_packing"
 
 
+def test_a_text_that_six_sources_have_copied_survives_exactly_once(spark):
+    text = f"{prose(Random(0), 60)}\n{prose(Random(1), 60)}"
+    copies = [(n, f"{text}\nRead more", "en", f"s{n}") for n in range(6)]
+    others = [(10 + n, prose(Random(10 + n), 60)) for n in range(5)]
+    docs = documents(spark, copies + [(n, f"Read more\n{own}", "en", str(n)) for n, own in others])
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, "unused")
+    kept = corpus_pipeline.keep_one_of_each(spark, stripped, "unused")
+    assert rows_of(kept, "doc_id", "text") == [(0, text), *others]
+
+
+def test_near_copies_that_all_lack_an_id_each_stay_once(spark):
+    texts = [prose(Random(0), 60) + " " * blanks for blanks in range(3)]
+    docs = documents(spark, [(None, text) for text in texts * 2])
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "unused")
+    assert rows_of(kept, "text") == [(text,) for text in texts]
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
