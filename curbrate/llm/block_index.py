@@ -7,14 +7,14 @@ every score in the block.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curbrate.llm.batches import Batches, run_bounds
+from curbrate.llm.batches import Batches, run_bounds, slices_by_size
 
 BLOCKS = pa.schema(
     {
@@ -26,8 +26,10 @@ BLOCKS = pa.schema(
         "forward": pa.binary(),
     }
 )
-# The bounds, and the scores, that a task holds at a time.
-_NUMBERS_AT_ONCE = 2**21
+HITS = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
+# A task ranks so many weights of the index, in so many blocks at most, for so many queries at once.
+SHARD_WEIGHTS, _SHARD_BLOCKS, _QUERIES_AT_ONCE = 2**22, 2**11, 2**10
+_SCORES_AT_ONCE = 2**21
 _LONG = np.iinfo(np.int64)
 
 
@@ -43,17 +45,45 @@ def cut_into_blocks(batches: Batches, block_size: int) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(blocks, BLOCKS)
 
 
-def forward_indexes(blocks: pa.Table) -> list[np.ndarray]:
-    """For each of the `blocks`, its weights with a row per term and a column per document."""
-    sizes = pc.list_value_length(blocks["ids"]).to_pylist()
-    columns = (blocks[name].to_pylist() for name in ("forward", "weight_bytes", "width"))
-    return [
-        np.frombuffer(forward, f"<i{weight_bytes}").reshape(width, size)
-        for forward, weight_bytes, width, size in zip(*columns, sizes)
-    ]
+def search_tiles(batches: Batches, k: int) -> Iterator[pa.RecordBatch]:
+    """The `HITS` of each `tile`, whose blocks come together, those of the queries first.
 
+    The queries are held, and the index passes by a shard at a time.
+    """
+    for _, tile in groupby(_cut_at(_cut_at(batches, "tile"), "is_index"), lambda b: b["tile"][0]):
+        rankings = []
+        for is_index, blocks in groupby(tile, lambda batch: batch["is_index"][0].as_py()):
+            if is_index:
+                for shard in _shards(blocks):
+                    for ranking in rankings:
+                        ranking.search(shard)
+            else:
+                rankings += _rankings(pa.Table.from_batches(blocks), k)
+        yield from (ranking.hits() for ranking in rankings)
 
-class Hits(NamedTuple):
+
+class Shard:
+    """Some blocks of one width, in order of their first ids."""
+
+    def __init__(self, blocks: pa.Table):
+        blocks = blocks.take(pc.sort_indices(pc.list_element(blocks["ids"], 0)))
+        sizes = pc.list_value_length(blocks["ids"]).to_numpy()
+        self.width = blocks["width"][0].as_py()
+        packed = zip(blocks["forward"].to_pylist(), blocks["weight_bytes"].to_pylist(), sizes)
+        self.forward = [
+            np.frombuffer(forward, f"<i{weight_bytes}").reshape(self.width, size)
+            for forward, weight_bytes, size in packed
+        ]
+        self.lows, self.highs = (
+            pc.list_flatten(blocks[side]).to_numpy().reshape(len(blocks), self.width).T
+            for side in ("lows", "highs")
+        )
+        self.is_filled = np.arange(sizes.max()) < sizes[:, None]
+        self.ids = np.zeros(self.is_filled.shape, np.int64)
+        self.ids[self.is_filled] = pc.list_flatten(blocks["ids"]).to_numpy()
+
+
+class Found(NamedTuple):
     """Documents with their scores, each for the query at the place `query`."""
 
     query: np.ndarray
@@ -61,81 +91,94 @@ class Hits(NamedTuple):
     score: np.ndarray
 
 
-class Shard:
-    """The blocks, all of one width, that one task searches."""
+class Ranking:
+    """The `k` best documents so far for each row of `weights`, but none with the query's own id."""
 
-    def __init__(self, blocks: pa.Table):
-        blocks = blocks.take(pc.sort_indices(pc.list_element(blocks["ids"], 0)))
-        sizes = pc.list_value_length(blocks["ids"]).to_numpy()
-        shape = (len(blocks), blocks["width"][0].as_py())
-        self._forward = forward_indexes(blocks)
-        self._lows = pc.list_flatten(blocks["lows"]).to_numpy().reshape(shape)
-        self._highs = pc.list_flatten(blocks["highs"]).to_numpy().reshape(shape)
-        self._is_filled = np.arange(sizes.max()) < sizes[:, None]
-        self._ids = np.zeros(self._is_filled.shape, np.int64)
-        self._ids[self._is_filled] = pc.list_flatten(blocks["ids"]).to_numpy()
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[Hits]:
-        """The `k` best documents for each row of `queries`, but none with the query's own id."""
-        width = min(queries.shape[1], self._lows.shape[1])
-        kind = _exact_type(width * _largest(queries) * _largest(self._lows, self._highs))
-        lows, highs = (side[:, :width].astype(kind).T for side in (self._lows, self._highs))
-        forward = [weights[:width].astype(kind) for weights in self._forward]
-        at_once = max(_NUMBERS_AT_ONCE // max(*self._ids.shape, k), 1)
-        for start in range(0, len(queries), at_once):
-            some = queries[start : start + at_once, :width].astype(kind)
-            bounds = np.maximum(some, 0) @ highs + np.minimum(some, 0) @ lows
-            query, vec_id, score = self._best(query_ids[start:], some, bounds, forward, k)
-            score = np.clip(score, _LONG.min, _LONG.max) if kind is object else score
-            yield Hits(query + start, vec_id, score.astype(np.int64))
-
-    def _best(
-        self, own_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, forward: list, k: int
-    ) -> Hits:
+    def __init__(self, ids: np.ndarray, weights: np.ndarray, k: int):
+        self._ids, self._weights, self._k = ids, weights, k
+        self._best = Found(*np.zeros((3, 0), np.int64))
+        self._kth_score, self._kth_id = np.full(len(ids), _LONG.min), np.full(len(ids), _LONG.max)
+
+    def hits(self) -> pa.RecordBatch:
+        return pa.record_batch([self._ids[self._best.query], *self._best[1:]], HITS)
+
+    def search(self, shard: Shard) -> None:
         """Open each query's blocks by falling bound, until the next can't beat its k-th hit.
 
         The queries advance together, by 1, 2, 4, ... blocks, so that all those that reach a block
         in one wave are scored by one product with its forward index.
         """
-        kth_score = np.full(len(queries), -np.inf, queries.dtype)
-        kth_id = np.zeros(len(queries), np.int64)
-
-        def beats_kth(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> np.ndarray:
-            wins_tie = (score == kth_score[query]) & (vec_id < kth_id[query])
-            return (score > kth_score[query]) | wins_tie
-
-        everyone = np.arange(len(queries))[:, None]
-        waiting = np.argsort(-bounds, axis=1, kind="stable")
-        longest_wave = max(_NUMBERS_AT_ONCE // (len(queries) * self._ids.shape[1]), 1)
-        best, length = Hits(kth_id[:0], kth_id[:0], kth_score[:0]), 1
+        weights = self._weights[:, : shard.width]
+        largest_sum = weights.shape[1] * _largest(weights) * _largest(shard.lows, shard.highs)
+        weights, terms = weights.astype(_exact_type(largest_sum)), slice(weights.shape[1])
+        lows, highs = (side[terms].astype(weights.dtype) for side in (shard.lows, shard.highs))
+        bounds = _as_longs(np.maximum(weights, 0) @ highs + np.minimum(weights, 0) @ lows)
+
+        everyone = np.arange(len(weights))[:, None]
+        waiting, length = np.argsort(~bounds, axis=1, kind="stable"), 1
+        longest_wave = max(_SCORES_AT_ONCE // (len(weights) * shard.ids.shape[1]), 1)
         while True:
             wave, waiting = waiting[:, :length], waiting[:, length:]
-            is_open = beats_kth(everyone, self._ids[wave, 0], bounds[everyone, wave])
+            is_open = self._beats_kth(everyone, shard.ids[wave, 0], bounds[everyone, wave])
             if not is_open.any():
-                return best
+                return
             by_block = np.argsort(wave[is_open], kind="stable")
             asking, opened = np.nonzero(is_open)[0][by_block], wave[is_open][by_block]
-            scores = np.zeros((len(opened), self._ids.shape[1]), queries.dtype)
+            scores = np.zeros((len(opened), shard.ids.shape[1]), weights.dtype)
             for start, stop in pairwise(run_bounds(opened).tolist()):
-                weights = forward[opened[start]]
-                scores[start:stop, : weights.shape[1]] = queries[asking[start:stop]] @ weights
-
-            visit, place = np.nonzero((scores >= kth_score[asking, None]) & self._is_filled[opened])
-            found = Hits(asking[visit], self._ids[opened[visit], place], scores[visit, place])
-            counts = beats_kth(*found) & (found.vec_id != own_ids[found.query])
-            pooled = Hits(*(np.concatenate([old, new[counts]]) for old, new in zip(best, found)))
-            best, last = _first_k(pooled, k)
-            kth_id[last.query], kth_score[last.query] = last.vec_id, last.score
+                forward = shard.forward[opened[start]][terms].astype(weights.dtype)
+                scores[start:stop, : forward.shape[1]] = weights[asking[start:stop]] @ forward
+
+            scores = _as_longs(scores)
+            may_enter = (scores >= self._kth_score[asking, None]) & shard.is_filled[opened]
+            visit, place = np.nonzero(may_enter)
+            self._admit(Found(asking[visit], shard.ids[opened[visit], place], scores[visit, place]))
             length = min(2 * length, longest_wave)
 
+    def _beats_kth(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> np.ndarray:
+        wins_tie = (score == self._kth_score[query]) & (vec_id < self._kth_id[query])
+        return (score > self._kth_score[query]) | wins_tie
+
+    def _admit(self, new: Found) -> None:
+        enters = self._beats_kth(*new) & (new.vec_id != self._ids[new.query])
+        pool = Found(*(np.concatenate([old, some[enters]]) for old, some in zip(self._best, new)))
+        order = np.lexsort((pool.vec_id, ~pool.score, pool.query))
+        query, vec_id, score = (column[order] for column in pool)
+        rank = np.arange(len(query)) - query.searchsorted(query) + 1
+        kept, last = rank <= self._k, rank == self._k
+        self._best = Found(query[kept], vec_id[kept], score[kept])
+        self._kth_id[query[last]], self._kth_score[query[last]] = vec_id[last], score[last]
+
+
+def _cut_at(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in pairwise(run_bounds(np.asarray(batch[column])).tolist()):
+            yield batch[start:stop]
+
+
+def _by_width(blocks: pa.Table) -> Iterator[Shard]:
+    return (Shard(blocks.filter(pc.field("width") == width)) for width in blocks["width"].unique())
 
-def _first_k(hits: Hits, k: int) -> tuple[Hits, Hits]:
-    """Each query's `k` best hits, and the last of them where there are that many."""
-    order = np.lexsort((hits.vec_id, -hits.score, hits.query))
-    queries = hits.query[order]
-    rank = np.arange(len(order)) - queries.searchsorted(queries) + 1
-    kept, last = order[rank <= k], order[rank == k]
-    return Hits(*(column[kept] for column in hits)), Hits(*(column[last] for column in hits))
+
+def _rankings(queries: pa.Table, k: int) -> Iterator[Ranking]:
+    for asked in _by_width(queries):
+        ids, weights = asked.ids[asked.is_filled], np.hstack(asked.forward).T
+        cuts = range(_QUERIES_AT_ONCE, len(ids), _QUERIES_AT_ONCE)
+        yield from (Ranking(*some, k) for some in zip(np.split(ids, cuts), np.split(weights, cuts)))
+
+
+def _shards(batches: Batches) -> Iterator[Shard]:
+    held, weights, blocks = [], 0, 0
+    for batch in batches:
+        sizes = np.multiply(pc.list_value_length(batch["ids"]), batch["width"], dtype=np.int64)
+        for some in slices_by_size(sizes + SHARD_WEIGHTS // _SHARD_BLOCKS, SHARD_WEIGHTS // 8):
+            held.append(batch[some])
+            weights, blocks = weights + sizes[some].sum(), blocks + len(held[-1])
+            if weights >= SHARD_WEIGHTS or blocks >= _SHARD_BLOCKS:
+                yield from _by_width(pa.Table.from_batches(held))
+                held, weights, blocks = [], 0, 0
+    if held:
+        yield from _by_width(pa.Table.from_batches(held))
 
 
 def _block(ids: np.ndarray, weights: np.ndarray) -> dict:
@@ -157,3 +200,7 @@ def _largest(*weights: np.ndarray) -> int:
 def _exact_type(largest_sum: int) -> type:
     """The fastest type in which all whole numbers up to `largest_sum` are exact."""
     return np.float32 if largest_sum <= 2**24 else np.float64 if largest_sum <= 2**53 else object
+
+
+def _as_longs(sums: np.ndarray) -> np.ndarray:
+    return (np.clip(sums, _LONG.min, _LONG.max) if sums.dtype == object else sums).astype(np.int64)

@@ -1,27 +1,24 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Neither the index nor the queries need fit one machine. Both are dealt into shares of bounded size,
-and each *tile*, one share of either, is searched by one task. Nothing is broadcast.
+Neither the index nor the queries need fit one machine, and nothing is broadcast. The queries are
+dealt into groups that fit a task's memory, and the index into as many shares as keep all tasks
+busy. A *tile* is one group with one share, which streams past it.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from curbrate.llm.block_index import BLOCKS, Shard, cut_into_blocks, forward_indexes
+from curbrate.llm.batches import releasing_memory
+from curbrate.llm.block_index import BLOCKS, HITS, SHARD_WEIGHTS, cut_into_blocks, search_tiles
 from curbrate.session import shuffle_partitions
 from curbrate.workspace import materialize, scaffolding
 
-_HITS = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
-# What a vector costs a task besides its weights, counted in weights.
-_VECTOR_COST = 8
+# The memory that a hit takes, counted in weights.
+_HIT_WEIGHTS = 8
 
 
 def quantised(embeddings: DataFrame, scale: float = 256) -> DataFrame:
@@ -53,12 +50,13 @@ def build_index(vectors: DataFrame, block_size: int = 32) -> DataFrame:
     )
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 5, share_size: int = 2**22) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int = 5, group_size: int = 2**25) -> DataFrame:
     """The `k` documents of a stored `build_index` that score highest for each of the `queries`.
 
     `queries` have `vec_id` and `weights`. Returns `query_id`, `rank` from 1, `vec_id` and `score`,
     the exact inner product. Ties go to the smaller `vec_id`, and a query never finds its own id.
-    `share_size` is about the most weights of either side in one task, and changes no result.
+    `group_size` is about the most weights of queries in one task. The index is shuffled once per
+    group, and no result depends on it.
 
     A shorter vector counts as filled up with zeros, so an empty one scores 0. A score beyond 64
     bits is held at that limit. Queries with a null anywhere are left out. Repeated queries are
@@ -70,49 +68,36 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, share_size: int = 2
     spark = index.sparkSession
     with scaffolding(spark, "top-matches") as keep:
         asked = materialize(build_index(queries.select("vec_id", "weights").distinct()), "queries")
-        groups = _shares(asked, share_size)
-        busy = math.ceil(spark.sparkContext.defaultParallelism / groups)
-        shards = max(_shares(index, share_size), busy)
-        tasks = min(shards * groups, shuffle_partitions(spark))
-        index_tiles, query_tiles = (
-            tiles.withColumn("tile", F.col("shard") * groups + F.col("group"))
-            .repartition(tasks, "tile")
-            .groupBy("tile")
-            for tiles in (
-                _dealt(index, "shard", shards, "group", groups),
-                _dealt(asked, "group", groups, "shard", shards),
-            )
-        )
-        hits = index_tiles.cogroup(query_tiles).applyInArrow(
-            lambda blocks, questions: _search_tile(blocks, questions, k), from_arrow_schema(_HITS)
+        groups = math.ceil(_size(asked, per_vector=k * _HIT_WEIGHTS) / group_size)
+        cores = spark.sparkContext.defaultParallelism
+        worthwhile = max(_size(index) // SHARD_WEIGHTS * groups, cores)
+        shares = math.ceil(min(worthwhile, shuffle_partitions(spark)) / groups)
+        tasks = shares * groups
+        # The queries are few and repeated often, so they are spread before that.
+        to_ask = _repeated(_dealt(asked, "group", groups).repartition(tasks), "share", shares)
+        to_search = _repeated(_dealt(index, "share", shares), "group", groups)
+        hits = (
+            to_ask.withColumn("is_index", F.lit(False))
+            .unionByName(to_search.withColumn("is_index", F.lit(True)))
+            .withColumn("tile", (F.col("share") * groups + F.col("group")).cast("int"))
+            .repartitionById(min(tasks, 2 * shuffle_partitions(spark)), "tile")
+            .sortWithinPartitions("tile", "is_index")
+            .mapInArrow(releasing_memory(partial(search_tiles, k=k)), from_arrow_schema(HITS))
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
         return keep(ranked.select("query_id", "rank", "vec_id", "score"))
 
 
-def _shares(blocks: DataFrame, share_size: int) -> int:
-    size = F.size("ids").cast("long") * (F.col("width") + _VECTOR_COST)
-    return math.ceil((blocks.agg(F.sum(size)).first()[0] or 1) / share_size)
+def _size(blocks: DataFrame, per_vector: int = 0) -> int:
+    weights = F.size("ids").cast("long") * (F.col("width") + per_vector)
+    return blocks.agg(F.sum(weights)).first()[0] or 1
 
 
-def _dealt(blocks: DataFrame, own: str, shares: int, other: str, other_shares: int) -> DataFrame:
-    """Deal `blocks` in turn into shares, and repeat each for every share of the other side."""
+def _dealt(blocks: DataFrame, name: str, hands: int) -> DataFrame:
     turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-    dealt = blocks.select(*BLOCKS.names, F.pmod(turn, F.lit(shares)).alias(own))
-    partners = F.sequence(F.lit(0).cast("long"), F.lit(other_shares - 1))
-    return dealt.withColumn(other, F.explode(partners))
-
-
-def _search_tile(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    found = []
-    for shard in map(Shard, _by_width(blocks)):
-        for asked in _by_width(queries):
-            ids = pc.list_flatten(asked["ids"]).to_numpy()
-            for hits in shard.search(ids, np.hstack(forward_indexes(asked)).T, k):
-                found.append(pa.record_batch([ids[hits.query], hits.vec_id, hits.score], _HITS))
-    return pa.Table.from_batches(found, _HITS)
+    return blocks.select(*BLOCKS.names, F.pmod(turn, F.lit(hands)).alias(name))
 
 
-def _by_width(blocks: pa.Table) -> Iterator[pa.Table]:
-    return (blocks.filter(pc.equal(blocks["width"], width)) for width in blocks["width"].unique())
+def _repeated(blocks: DataFrame, name: str, times: int) -> DataFrame:
+    return blocks.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))

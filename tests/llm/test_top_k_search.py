@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curbrate.llm.queries import TOP_MATCHES_SQL, top_matches
 from curbrate.llm.top_k_search import build_index, quantised, search
+from curbrate.session import session_settings
 from tests.builders import rows_of
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import run_sql, table, with_clashes
@@ -30,15 +31,15 @@ def found(spark, docs: list[tuple], queries: list[tuple], block_size=4, **option
 
 
 @pytest.mark.parametrize(
-    "spread, block_size, share_size",
+    "spread, block_size, group_size",
     [(2, 1, 900), (200, 5, 2**22), (2**20, 32, 300), (2**29, 3, 900)],
 )
-def test_any_blocks_and_tiles_give_the_exact_ranking(spark, spread, block_size, share_size):
+def test_any_blocks_and_tiles_give_the_exact_ranking(spark, spread, block_size, group_size):
     random = np.random.default_rng(spread)
     weights = random.integers(-spread, spread, (300, 6))
     weights[random.choice(300, 100)] = weights[0]
     docs = list(zip(random.permutation(np.arange(-20, 280)).tolist(), weights.tolist()))
-    result = found(spark, docs, docs[:60], block_size, k=7, share_size=share_size)
+    result = found(spark, docs, docs[:60], block_size, k=7, group_size=group_size)
     assert result == best_by_all_pairs(docs, docs[:60], 7)
 
 
@@ -52,6 +53,16 @@ def test_blocks_whose_bound_is_too_low_or_only_ties_are_never_scored(spark):
     assert rows_of(result) == [(0, 1, 1, 18), (0, 2, 2, 18)]
 
 
+def test_rankings_carry_over_from_shard_to_shard_for_more_queries_than_go_at_once(spark):
+    weights = np.random.default_rng(0).integers(-9, 9, (14_000, 3))
+    docs = list(enumerate(weights.tolist()))
+    scores = weights[:1100] @ weights.T - 1000 * np.eye(1100, len(weights), dtype=int)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3000"}):
+        result = found(spark, docs, docs[:1100], block_size=1, k=3)
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    assert [vec_id for _, _, vec_id, _ in result] == expected.ravel().tolist()
+
+
 def test_odd_vectors_ids_and_repeats(spark):
     docs = [(1, [1, 2]), (1, [1, 2]), (2, []), (3, [-5]), (4, [1] * 50_000), (5, [0, 0, 0])]
     unusable = [(None, [9, 9]), (6, None), (7, [9, None])]
