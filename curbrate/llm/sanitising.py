@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from curbrate.llm.arrays import let, running, sorted_contains, stretch
 from curbrate.llm.identifiers import KINDS, identifiers, matches
 from curbrate.llm.joins import join_counted, possibly_among
+from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.workspace import materialize, scaffolding
 
 TERM = "term"
@@ -95,18 +96,22 @@ def _different(texts: DataFrame) -> DataFrame:
 
 
 def _mentions(holders: DataFrame) -> DataFrame:
-    """Each `entity` of each `content`, with the number of texts `with_entity`.
+    """Each `entity` of each `content`, with the number of texts `with_entity` and the `largest`.
 
     Entities that occur in exactly the same texts have the same counts, and so are taken as one.
     That keeps a long list of addresses from costing its length squared.
     """
-    mentions = holders.select("content", "copies", F.explode("entities").alias("entity"))
+    bulk = (F.size("entities").cast("long") * F.size("terms")).alias("bulk")
+    sized = holders.select("content", "copies", bulk, "entities")
+    mentions = sized.withColumn("entity", F.explode("entities")).drop("entities")
     entities = mentions.groupBy("entity").agg(
-        F.count("*").alias("with_entity"), F.bit_xor("content").alias("its_texts")
+        F.count("*").alias("with_entity"),
+        F.bit_xor("content").alias("its_texts"),
+        F.max(F.struct("bulk", "content", "copies")).alias("largest"),
     )
     entities = materialize(entities, "entities")
     counted = join_counted(mentions, entities, "entity", "with_entity", "content")
-    merged = counted.select("content", "copies", F.col("its_texts").alias("entity"), "with_entity")
+    merged = counted.withColumn("entity", F.col("its_texts")).drop("its_texts", "bulk")
     return materialize(merged.distinct(), "mentions")
 
 
@@ -126,8 +131,8 @@ def _term_counts(texts: DataFrame, contents: DataFrame, wanted: DataFrame) -> Da
 def _meetings(texts: DataFrame, contents: DataFrame, total: int, rule: DisclosureRule) -> DataFrame:
     """A row for each `content` in which an entity and a `term` meet; `pair` is their hash.
 
-    Left out are only terms so common that they would disclose too little even if they stood in
-    every text of the entity.
+    Left out are terms so common that they would disclose too little even if they stood in every
+    text of the entity, and pairs that `_paired` shows to add nothing.
     """
     holders = _holders(texts)
     mentions = _mentions(holders)
@@ -138,10 +143,35 @@ def _meetings(texts: DataFrame, contents: DataFrame, total: int, rule: Disclosur
     counts = _term_counts(texts, contents, uses).withColumn("with_entity", F.lit(commonest or 1))
     counts = counts.where(may_reveal).drop("with_entity")
     uses = possibly_among(uses, counts, "term")
-    uses = join_counted(uses, counts, "term", "with_term", "content")
-    meetings = uses.join(mentions, "content").where(may_reveal)
-    meetings = meetings.withColumn("pair", F.xxhash64("entity", "term")).drop("entity")
-    return materialize(meetings, "meetings")
+    uses = materialize(join_counted(uses, counts, "term", "with_term", "content"), "term-uses")
+    meetings = _paired(mentions, uses, may_reveal)
+    return meetings.withColumn("pair", F.xxhash64("entity", "term")).drop("entity", "largest")
+
+
+def _paired(mentions: DataFrame, uses: DataFrame, may_reveal: Column) -> DataFrame:
+    """Join entities and terms by text, without the product of a directory's addresses and words.
+
+    An entity's largest text is only searched for the terms that the entity meets elsewhere. A term
+    that it meets just there discloses no less of the rarest entity with that largest text, which
+    therefore stands in for the others. Texts that still have many entities are salted.
+    """
+    in_largest = F.col("content") == F.col("largest.content")
+    rarest = F.min(F.struct("with_entity", "entity")).alias("rarest")
+    deputies = mentions.where(in_largest).groupBy("content", "copies", "largest").agg(rarest)
+    deputies = deputies.select("*", "rarest.*").drop("rarest")
+    listed = materialize(mentions.where(~in_largest).unionByName(deputies), "listed-mentions")
+    heavy = heavy_keys(listed, "content", pairwise=True)
+    met = spread_join(uses, listed, ["content"], heavy=heavy, spread_by=["term"])
+    met = materialize(met.where(may_reveal), "meetings")
+    found_again = (
+        met.where("with_entity > 1 AND with_term > 1")
+        .groupBy("entity", "term", "with_entity", "largest")
+        .agg(F.bool_or(in_largest).alias("is_met"))
+        .where("NOT is_met")
+        .select("entity", "term", "with_entity", "largest", "largest.content", "largest.copies")
+        .join(uses, ["content", "term"])
+    )
+    return met.unionByName(materialize(found_again, "meetings"))
 
 
 def _revealing_terms(texts: DataFrame, rule: DisclosureRule) -> DataFrame:

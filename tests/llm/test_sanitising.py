@@ -15,6 +15,7 @@ from curbrate.llm.sanitising import DisclosureRule, sanitise
 from curbrate.llm.tables import read_table
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents
+from tests.measuring import shuffled_rows
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -172,16 +173,40 @@ def test_disclosure_decides_even_if_the_term_mostly_stands_alone(spark):
     assert sanitised_among_others(spark, texts, others=500) == masked
 
 
-def test_terms_are_those_of_a_count_of_all_pairs(spark, sample_dir):
-    docs = read_table(spark, sample_dir, "documents")
+def assert_terms_of_all_pairs(docs, rule: DisclosureRule) -> None:
     texts = dict(rows_of(docs, "doc_id", "text"))
-    expected = plain_term_spans(set(texts.values()), DisclosureRule())
+    expected = plain_term_spans(set(texts.values()), rule)
     assert any(expected.values())
-    for row in sanitise(docs).collect():
+    for row in sanitise(docs, rule).collect():
         found = [(*span[:2], not span.replacement) for span in row.spans if span.kind == "term"]
         assert found == expected[texts[row.doc_id]]
 
 
+def test_terms_are_those_of_a_count_of_all_pairs(spark, sample_dir):
+    assert_terms_of_all_pairs(read_table(spark, sample_dir, "documents"), DisclosureRule())
+
+
+def test_overlapping_directories_give_the_terms_of_a_count_of_all_pairs(spark):
+    random = Random(3)
+
+    def listing(size: int) -> str:
+        people = random.sample(range(40), size)
+        names = [f"Name{at} rare{random.randrange(300)}" for at in people if random.random() < 0.8]
+        return " ".join([*names, *(f"box{at}@mail.example" for at in people)])
+
+    texts = [listing(size) for size in (40, 25, 9, *[2] * 15, *[1] * 50)]
+    texts += [f"ask Name{at}" for at in range(15)] + [f"other {at}" for at in range(150)]
+    assert_terms_of_all_pairs(documents(spark, enumerate(texts)), DisclosureRule())
+
+
+def test_a_directory_whose_addresses_all_occur_elsewhere_costs_no_product(spark):
+    entries = [f"Name{at} box{at}@mail.example" for at in range(10_000)]
+    docs, found = documents(spark, enumerate([" ".join(entries), *entries])), []
+    rows = shuffled_rows(spark, lambda: found.extend(rows_of(sanitise(docs), "text")))
+    assert Counter(word for (text,) in found for word in text.split()) == {"[EMAIL]": 20_000}
+    assert rows < 200 * len(entries)
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).count() == 0
 
