@@ -1,6 +1,7 @@
 """Text statistics against their plain definition, and robust fits against planted outliers."""
 
 import re
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -48,6 +49,39 @@ def test_a_third_of_outliers_moves_neither_centre_nor_covariance(spark):
     assert alone.whitening == copies.whitening == [[1, 0], [0, 1]]
 
 
+TRAPPED = pytest.mark.xfail(strict=True, reason="a cluster so near the medians traps the start")
+
+
+@pytest.mark.parametrize("away", [400, pytest.param(200, marks=TRAPPED)])
+def test_a_small_group_has_the_outliers_of_the_best_of_all_its_halves(spark, away):
+    random = np.random.default_rng(2)
+    points = random.uniform(-300, 300, (15, 1)) + random.uniform(-20, 20, (15, 2))
+    points[:4] = random.uniform(-20, 20, (4, 2)) + [away, -away]
+    halves = (points[list(half)] for half in combinations(range(15), 9))
+    best = min(halves, key=lambda half: np.linalg.det(np.cov(half.T)))
+    offsets = points - best.mean(axis=0)
+    exhaustive = (offsets @ np.linalg.inv(np.cov(best.T)) * offsets).sum(axis=1) ** 0.5
+
+    rows = [("small", point) for point in points.tolist()]
+    fit = robust_fits(table(spark, "group string, point array<double>", rows), width=2).first()
+    found = np.linalg.norm((points - fit.centre) @ np.transpose(fit.whitening), axis=1)
+    assert (found > 6).tolist() == (exhaustive > 6).tolist() == [True] * 4 + [False] * 11
+
+
+def test_a_document_is_rejected_just_for_breaking_a_correlation(spark):
+    random = Random(2)
+
+    def text(shouted: int, stopped: int) -> str:
+        words = ["".join(random.choices("abcdefgh", k=6)) for _ in range(400)]
+        starts = [word[:3].upper() if at < shouted else word[:3] for at, word in enumerate(words)]
+        ends = ["..." if at < stopped else word[3:] for at, word in enumerate(words)]
+        return " ".join(map("".join, zip(starts, ends)))
+
+    usual = [(level, text(level**2, level**2)) for level in range(20)] * 2
+    verdicts = judge_quality(documents(spark, [*usual, (99, text(18**2, 1))]))
+    assert rows_of(verdicts.where("NOT kept"), "doc_id") == [(99,)]
+
+
 def test_documents_are_judged_within_their_language_and_source(spark):
     random = Random(1)
     usual = [(n, prose(random, 60 + 9 * n), "en", None) for n in range(60)]

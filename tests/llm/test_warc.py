@@ -106,8 +106,16 @@ def test_no_pages(spark, tmp_path):
     assert capture_histories(read_archives(manifest)).count() == 0
 
 
-def test_the_query(spark, sample_dir):
-    pages = rows_of(read_table(spark, sample_dir, "pages"), "page_id", "html")
-    expected = [(page_id, len(html.encode()), digest(html)) for page_id, html in pages]
-    found = archived_pages(spark, sample_dir)
-    assert rows_of(found, "page_id", "payload_bytes", "payload_digest") == expected
+def test_the_query(spark, sample_dir, tmp_path):
+    sample = read_table(spark, sample_dir, "pages")
+    copies = sample.where("page_id % 3 = 0").withColumn("page_id", -1 - sample.page_id)
+    sample.union(copies).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = rows_of(sample.union(copies), "page_id", "html")
+    responses = {html: page_id for page_id, html in pages}
+
+    def record(page_id: int, html: str) -> tuple:
+        kind = ("response", None) if responses[html] == page_id else ("revisit", responses[html])
+        return page_id, len(html.encode()), digest(html), *kind
+
+    found = rows_of(archived_pages(spark, str(tmp_path)))
+    assert [row[:5] for row in found] == [record(*page) for page in pages]
