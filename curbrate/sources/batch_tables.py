@@ -40,8 +40,7 @@ class BatchTable:
         """The number of the latest finished batch, or of the latest `before` a given one."""
         if before is not None and self._note(before - 1).exists():
             return before - 1
-        numbers = sorted(map(int, Location(self.spark, self.path).values("batch")), reverse=True)
-        earlier = (number for number in numbers if before is None or number < before)
+        earlier = (number for number in self._numbers()[::-1] if before is None or number < before)
         return next((number for number in earlier if self._note(number).exists()), None)
 
     def next_batch(self) -> int:
@@ -85,6 +84,9 @@ class BatchTable:
         with session_settings(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
             return reader.parquet(*folders).select(*schema.names)
 
+    def _numbers(self) -> list[int]:
+        return sorted(map(int, Location(self.spark, self.path).values("batch")))
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"
 
@@ -134,16 +136,23 @@ class KeyedTable(BatchTable):
     def write(self, number: int, rows: DataFrame, **note) -> DataFrame:
         """Upsert `rows` as batch `number`, at the same cost as `matching`, and return them."""
         rows = materialize(self._with_part(rows).to(self.schema), "changed-rows")
-        keys = rows.select(self.key).distinct()
-        sizes = self._sizes(rows.dropDuplicates(self.key))
+        keys, sizes = rows.select(self.key), self._sizes(rows)
         is_few = sum(sizes.values()) <= rows_per_task(self.spark)
         # Against stored keys, Spark can divide the rows of a heavy one.
-        keys = F.broadcast(keys) if is_few else materialize(keys, "changed-keys")
+        keys = F.broadcast(keys) if is_few else materialize(keys.distinct(), "changed-keys")
         others = self._with_part(self.read(sizes, number).join(keys, self.key, "left_anti"))
         note["parts"] = self.parts(number) | dict.fromkeys(sizes, number)
         self._store(number, gathered(rows, self.split_by).unionByName(others), note)
         return rows
 
+    def superseded(self) -> list[str]:
+        """The folders of the batches that no reader or rerun needs, for the owner to expire."""
+        latest = self.latest_batch()
+        previous = self.latest_batch(before=latest)
+        needed = {*self.parts().values(), *self.parts(before=latest).values()}
+        older = [] if previous is None else [n for n in self._numbers() if n < previous]
+        return [self._folder(number) for number in older if number not in needed]
+
     def _with_part(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(_KEY_BUCKETS))
         return rows.withColumn("bucket", bucket) if self.split_by == "bucket" else rows

@@ -16,8 +16,10 @@ from curbrate.operators.demand import with_price
 from curbrate.operators.features import conform_lines, conforming, nonconforming
 from curbrate.sources.batch_tables import BatchTable
 from curbrate.streaming.runtime import StreamJob, for_each_batch
+from curbrate.workspace import cached
 
 _DAY = f"t timestamp_ntz, {Figures.schema()}, last_ts timestamp_ntz"
+_FATES = ("rejected_lines", "late_lines", "counted_lines")
 _LEDGER = f"""
     delivery string, all_lines bigint, rejected_lines bigint, late_lines bigint,
     counted_lines bigint, stream_time timestamp_ntz, published_days bigint, published_lines bigint,
@@ -51,46 +53,31 @@ class DayBook:
 
         The ledger comes last, so a stop in between is harmless.
         """
-        before = self.ledger.note(before=number)
-        times = _advanced(before, batch)
-        is_sound, t = F.isnotnull("occupancy"), day_end(F.col("ts"))
-        is_late = is_sound & _is_closed(t, before)
-        self.quarantine.write(number, nonconforming(batch))
-        self.late.write(number, conforming(batch).where(is_late))
-
-        arrived = batch.where(is_sound & ~is_late).select(
-            t.alias("t"), *Figures.of_reading().named(), F.col("ts").alias("last_ts")
-        )
-        carried = self.ledger.scan(self.ledger.latest_batch(before=number)).select("open_day.*")
-        days = (
-            arrived.unionByName(carried.where(F.isnotnull("t")))
-            .groupBy("t")
-            .agg(*Figures.columns().pooled().named(), F.max("last_ts").alias("last_ts"))
-        )
-        closes = _is_closed(F.col("t"), times)
-        self.prices.write(number, with_price(days.where(closes), self._formula))
-
-        delivery = F.col("delivery") if "delivery" in batch.columns else F.lit(None).cast("string")
-        entry = _side_by_side(
-            batch.agg(
-                F.max(delivery).alias("delivery"),
-                F.count_if(is_sound | F.isnotnull("reason")).alias("all_lines"),
-                F.count("reason").alias("rejected_lines"),
-                F.count_if(is_late).alias("late_lines"),
-                F.count_if(is_sound & ~is_late).alias("counted_lines"),
+        before, previous = self.ledger.note(before=number), self.ledger.latest_batch(before=number)
+        is_late = _is_line() & _is_closed(day_end(F.col("ts")), before)
+        self.quarantine.write(number, nonconforming(batch).hint("rebalance"))
+        self.late.write(number, conforming(batch).where(is_late).hint("rebalance"))
+
+        with cached(_by_day(batch, is_late, self.ledger.scan(previous))) as days:
+            times = _advanced(before, days)
+            is_counted, closes = F.col("queue_count") > 0, _is_closed(F.col("t"), times)
+            is_published, is_open = is_counted & closes, is_counted & ~closes
+            priced = with_price(days.where(is_published), self._formula)
+            self.prices.write(number, priced)
+
+            open_day = F.struct("t", *Figures._fields, "last_ts")
+            entry = days.agg(
+                F.max("delivery").alias("delivery"),
+                *(F.sum(name).alias(name) for name in _FATES),
+                F.sum(sum(map(F.col, _FATES))).alias("all_lines"),
                 _time(times, "stream_time").alias("stream_time"),
-            ),
-            self.prices.scan(number).agg(
-                F.count("*").alias("published_days"),
-                F.zeroifnull(F.sum("queue_count")).alias("published_lines"),
-                F.avg("price").alias("mean_price"),
-            ),
-            days.where(~closes).agg(
-                F.zeroifnull(F.sum("queue_count")).alias("open_lines"),
-                F.first(F.struct(*days.columns)).alias("open_day"),
-            ),
-        )
-        self.ledger.write(number, entry, **times)
+                F.count_if(is_published).alias("published_days"),
+                _lines_if(is_published).alias("published_lines"),
+                _lines_if(is_open).alias("open_lines"),
+                F.max(F.when(is_open, open_day)).alias("open_day"),
+            )
+            mean_price = self.prices.scan(number).agg(F.avg("price")).scalar()
+            self.ledger.write(number, entry.withColumn("mean_price", mean_price), **times)
         self.entries, self._times = self.entries + 1, times
 
 
@@ -114,15 +101,43 @@ def _is_closed(t: Column, times: dict) -> Column:
     return F.coalesce(t <= _time(times, "stream_time"), F.lit(False))
 
 
-def _advanced(times: dict, batch: DataFrame) -> dict:
-    """The greatest time so far of any row, and of a line, as text."""
-    seen = {"stream_time": "ts", "newest_line": F.when(F.isnotnull("occupancy"), F.col("ts"))}
-    latest = (F.greatest(F.max(ts), _time(times, name)).cast("string") for name, ts in seen.items())
-    return dict(zip(seen, batch.agg(*latest).first()))
+def _is_line() -> Column:
+    return F.isnotnull("occupancy")
+
+
+def _lines_if(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("queue_count"))))
 
 
-def _side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """One row with the columns of several tables of one row each."""
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first.agg(*(F.first(name, ignorenulls=True).alias(name) for name in first.columns))
+def _by_day(batch: DataFrame, is_late: Column, last_entry: DataFrame) -> DataFrame:
+    """Per day, or null, the `_FATES` of a batch's lines, and the figures of all that count so far.
+
+    The calendar bounds these rows, so they take one partition.
+    """
+    counts = _is_line() & ~is_late
+    named = batch if "delivery" in batch.columns else batch.withColumn("delivery", F.lit(None))
+    arrived = named.select(
+        day_end(F.col("ts")).alias("t"),
+        *Figures.of_reading().only_if(counts).named(),
+        F.when(counts, F.col("ts")).alias("last_ts"),
+        *(fate.alias(name) for name, fate in zip(_FATES, (F.isnotnull("reason"), is_late, counts))),
+        F.col("delivery").cast("string"),
+        "ts",
+    )
+    return (
+        arrived.unionByName(last_entry.select("open_day.*"), allowMissingColumns=True)
+        .groupBy("t")
+        .agg(
+            *Figures.columns().pooled().named(),
+            *(F.count_if(name).alias(name) for name in _FATES),
+            *(F.max(name).alias(name) for name in ("last_ts", "ts", "delivery")),
+        )
+        .coalesce(1)
+    )
+
+
+def _advanced(times: dict, days: DataFrame) -> dict:
+    """The greatest time so far of any row, and of a counted line, as text."""
+    seen = {"stream_time": "ts", "newest_line": "last_ts"}
+    latest = (F.greatest(F.max(ts), _time(times, name)).cast("string") for name, ts in seen.items())
+    return dict(zip(seen, days.agg(*latest).first()))

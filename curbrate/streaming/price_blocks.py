@@ -22,14 +22,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK = ["block", "lane", "lot_id"]
 _POSITION = ["second", "obs_id"]
-MAPS = """
-    block long, lane long, lot_id string, first_second long, first_id long, last_second long,
-    last_id long, shift double, low double, high double, tail binary"""
+# Spark converts each column anew for every lot, so a map's numbers travel packed, as a `_MAP`.
+MAPS = "lot_id string, map binary, tail binary"
 STATE = "second long, obs_id long, price double"
 ENTRIES = "block long, lane long, lot_id string, after_second long, after_id long, entry double"
 PRICES = "lot_id string, second long, obs_id long, price double"
 
-_TAIL_ROW = np.dtype([("second", "<i8"), ("obs_id", "<i8"), ("step", "<f8")])
+_ENTRY_COLUMNS = pd.Index([field.split()[0] for field in ENTRIES.split(",")])
+_PLACE = np.dtype([("second", "<i8"), ("obs_id", "<i8")])
+_MAP = np.dtype(
+    [("block", "<i8"), ("lane", "<i8"), ("first", _PLACE), ("last", _PLACE)]
+    + [(name, "<f8") for name in ("shift", "low", "high")]
+)
+_STEP = np.dtype([("position", _PLACE), ("step", "<f8")])
 # A block of no more readings is its own tail.
 _SHORT_BLOCK = 16
 _BEFORE_ALL = (-(2**63), 0)
@@ -53,43 +58,43 @@ class Walk:
         """The `MAPS` of the blocks of one lane."""
         steps, firsts = _in_blocks(steps)
         lasts, step = np.append(firsts[1:], len(steps)) - 1, steps["step"].to_numpy()
-        ends = {
-            f"{end}_{name.removeprefix('obs_')}": steps[name].take(rows)
-            for end, rows in (("first", firsts), ("last", lasts))
-            for name in _POSITION
-        }
+        positions = np.rec.fromarrays([steps[name].to_numpy() for name in _POSITION], _PLACE)
+        block, lane = (steps[name].to_numpy()[firsts] for name in ("block", "lane"))
+        shift = np.add.reduceat(np.nan_to_num(step), firsts)
+        low, high = (self._along(step, firsts, entry)[lasts] for entry in (-np.inf, np.inf))
+        maps = [block, lane, positions[firsts], positions[lasts], shift, low, high]
+
+        lengths = self._tail_lengths(step, firsts, lasts + 1)
+        in_tail = np.arange(len(step)) > (lasts - lengths).repeat(lasts + 1 - firsts)
         return pa.table(
-            {name: steps[name].take(firsts) for name in _BLOCK}
-            | ends
-            | {
-                "shift": np.add.reduceat(np.nan_to_num(step), firsts),
-                "low": self._along(step, firsts, -np.inf)[lasts],
-                "high": self._along(step, firsts, np.inf)[lasts],
-                "tail": self._tails(steps, firsts, lasts + 1),
+            {
+                "lot_id": steps["lot_id"].take(firsts),
+                "map": _packed(np.rec.fromarrays(maps, _MAP), np.ones_like(firsts)),
+                "tail": _packed(np.rec.fromarrays([positions, step], _STEP)[in_tail], lengths),
             }
         )
 
     def enter(
-        self, _: tuple, maps: Iterable[pd.DataFrame], state: GroupState
+        self, lot: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         """Lead one lot's `STATE` through its new `MAPS`, and give the `ENTRIES` into them."""
-        *reached, price = state.get if state.exists else (*_BEFORE_ALL, self.start)
-        reached, entries = tuple(reached), []
-        for row in sorted(row for chunk in maps for row in chunk.to_numpy(object).tolist()):
-            block, first, last = row[:3], tuple(row[3:5]), tuple(row[5:7])
-            shift, low, high, tail = row[7:]
+        second, obs_id, price = state.get if state.exists else (*_BEFORE_ALL, self.start)
+        reached, maps, entries = (second, obs_id), [], []
+        for chunk in chunks:
+            maps += zip(np.frombuffer(b"".join(chunk["map"]), _MAP).tolist(), chunk["tail"])
+        for (block, lane, first, last, shift, low, high), tail in sorted(maps):
             if last > reached:
-                entries.append((*block, *reached, price))
+                entries.append((block, lane, *lot, *reached, price))
                 if first > reached:
                     price = min(max(price + shift, low), high)
                 else:
-                    steps = np.frombuffer(tail, _TAIL_ROW).tolist()
-                    rest = np.array([step[2] for step in steps if step[:2] > reached])
+                    steps = np.frombuffer(tail, _STEP).tolist()
+                    rest = np.array([step for position, step in steps if position > reached])
                     price = float(self._along(rest, 0, price)[-1])
                 reached = last
         if entries:
             state.update((*reached, price))
-            yield pd.DataFrame(entries, columns=[field.split()[0] for field in ENTRIES.split(",")])
+            yield pd.DataFrame(np.array(entries, object), columns=_ENTRY_COLUMNS)
 
     def price(self, steps: pa.Table, entries: pa.Table) -> pa.Table:
         """The `PRICES` of one lane's readings that come after their block's entry."""
@@ -105,23 +110,26 @@ class Walk:
         restarts[firsts] = entries
         return bounded_walk(steps, restarts, self.floor, self.ceiling)
 
-    def _tails(self, steps: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """Of each block, enough last steps to end at the same price from anywhere in the bounds.
+    def _tail_lengths(self, steps: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Of each block, how many last steps lead to one price from anywhere within the bounds.
 
         A lot that is already partway into a block can't use its map, and takes these steps instead.
         Steps forget their start once they span the bounds or one is missing: with half-full lots
         under the standard tariff, after 46 of them. If they never do, the tail is the whole block.
         """
-        rows = np.rec.fromarrays([steps[name].to_numpy() for name in _TAIL_ROW.names], _TAIL_ROW)
         lengths = ends - starts
         for long in np.flatnonzero(lengths > _SHORT_BLOCK):
-            sums = rows["step"][starts[long] : ends[long]][::-1].cumsum()
+            sums = steps[starts[long] : ends[long]][::-1].cumsum()
             spans = np.maximum.accumulate(sums) - np.minimum.accumulate(sums)
             lengths[long] = min(np.count_nonzero(spans < self.ceiling - self.floor) + 1, len(sums))
-        kept = rows[np.arange(len(rows)) >= (ends - lengths).repeat(ends - starts)]
-        offsets = pa.array(np.append(0, lengths.cumsum()) * _TAIL_ROW.itemsize, pa.int32())
-        buffers = [None, offsets.buffers()[1], pa.py_buffer(kept.tobytes())]
-        return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+        return lengths
+
+
+def _packed(records: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of consecutive stretches of `records`."""
+    offsets = pa.array(np.append(0, lengths.cumsum()) * records.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
 def _distinct(steps: pa.Table, *kept: str) -> pa.Table:

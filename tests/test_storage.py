@@ -72,6 +72,7 @@ def test_matching_and_upserts_read_only_the_days_that_changed(spark, tmp_path):
         table.write(number, on(2))
         assert rows_of(table.matching(on(2))) == [(2, date(2024, 3, 2))]
     assert table.parts() == {"2024-03-01": 0, "2024-03-02": 3}
+    assert table.superseded() == [f"{tmp_path}/batch=1"]
 
 
 def test_a_running_job_appends_and_continues_without_listing_batches(spark, tmp_path, monkeypatch):

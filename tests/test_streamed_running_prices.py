@@ -72,5 +72,4 @@ def test_a_busy_lots_own_task_gets_one_short_row_per_block():
     steps = {"block": ids // 100_000, "lane": 0 * ids, "lot_id": ["hub"] * len(ids)}
     steps |= {"second": ids // 2000, "obs_id": ids, "step": np.ones(len(ids))}
     maps = Walk(start=10, floor=5, ceiling=50).compose(pa.table(steps))
-    assert maps["shift"].to_pylist() == [100_000] * 3
-    assert maps.nbytes < 4000
+    assert len(maps) == 3 and maps.nbytes < 4000
