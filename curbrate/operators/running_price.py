@@ -3,22 +3,28 @@
 Because the bounded value carries forward, this is not a running sum. Ordinary lots take one shuffle
 and one pass. A lot too large for one task is cut into blocks that are priced in parallel, each from
 the price at which the blocks before it end.
+
+A lot is *steady* if none of its steps is missing or negative. Its price is then a capped running
+sum after all. If all ordinary lots are steady, as in clean readings, a window function prices them
+sooner and without Python. With only some, parting them from the others costs more than it saves.
 """
 
 import math
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbrate.functions.pricing import clamp
+from curbrate.functions.pricing import clamp, is_finite
 from curbrate.operators.folds import walk_prices
 from curbrate.operators.ordering import range_sorted, sorted_within_lots, time_order
-from curbrate.operators.skew import HeavyKeys, heavy_keys, is_among
+from curbrate.operators.skew import HeavyKeys, heavy_keys, is_among, rows_per_task
 from curbrate.rules import LinearRule
+from curbrate.session import shuffle_partitions
 from curbrate.workspace import materialize
 
 # All that the running price needs of a reading.
@@ -56,7 +62,8 @@ def running_prices(
     """
     rules = rule if isinstance(rule, Mapping) else {"price": rule}
     order = time_order(tie_breakers)
-    heavy = heavy_keys(readings, "lot_id") if heavy_lots is None else heavy_lots
+    is_steady = reduce(operator.and_, map(_is_steady, rules.values()))
+    heavy, all_steady = _census(readings, is_steady) if heavy_lots is None else (heavy_lots, False)
     is_heavy = is_among("lot_id", heavy)
 
     readings = readings.drop("seq", *rules)
@@ -66,7 +73,10 @@ def running_prices(
         # One row per heavy lot, of which there are no more than shuffle partitions.
         split = _resumed(split, F.broadcast(resume_after.where(is_heavy)), tie_breakers)
 
-    prices = _walk(_with_starts(sorted_within_lots(whole, order), rules), rules)
+    if all_steady:
+        prices = _capped_sums(_with_starts(whole, rules), order, rules)
+    else:
+        prices = _walk(_with_starts(sorted_within_lots(whole, order), rules), rules)
     if not heavy:
         return prices
     blocks = range_sorted(split, [F.col("lot_id"), *order], size=sum(heavy.values()))
@@ -121,6 +131,42 @@ def _scenarios(readings: DataFrame, rules: Mapping[int, LinearRule], heavy: Heav
     )
 
 
+def _step(rule: LinearRule) -> Column:
+    return (F.col("ratio") - rule.target_ratio) * rule.step_size
+
+
+def _is_steady(rule: LinearRule) -> Column:
+    starts_in_reach = rule.floor_price <= min(rule.start_price, rule.ceiling_price)
+    return ((_step(rule) >= 0) & is_finite(_step(rule)) & F.lit(starts_in_reach)).eqNullSafe(True)
+
+
+def _census(readings: DataFrame, is_steady: Column) -> tuple[HeavyKeys, bool]:
+    """In one pass, the `heavy_keys` among the lots, and whether all others are surely steady."""
+    limit, most = rows_per_task(readings.sparkSession), shuffle_partitions(readings.sparkSession)
+    unusual = (
+        readings.groupBy("lot_id")
+        .agg(F.count("*").alias("size"), F.bool_and(is_steady).alias("is_steady"))
+        .where((F.col("size") > limit) | ~F.col("is_steady"))
+        .orderBy(F.desc("size"))
+        .take(most + 1)
+    )
+    heavy = {lot.lot_id: lot.size for lot in unusual[:most] if lot.size > limit}
+    return heavy, len(heavy) == len(unusual)
+
+
+def _capped_sums(
+    readings: DataFrame, order: Sequence[Column], rules: Mapping[str, LinearRule]
+) -> DataFrame:
+    in_lot = Window.partitionBy(F.xxhash64("lot_id"), "lot_id").orderBy(*order)
+    so_far = in_lot.rowsBetween(Window.unboundedPreceding, 0)
+    prices = {
+        name: F.least(F.col(name) + F.sum(_step(rule)).over(so_far), F.lit(rule.ceiling_price))
+        for name, rule in rules.items()
+    }
+    seq = F.col("seq") + F.row_number().over(so_far)
+    return readings.withColumns({"seq": seq, **prices})
+
+
 def _resumed(readings: DataFrame, last: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
     position = F.struct("ts", *tie_breakers)
     starts = last.select("lot_id", position.alias("reached"), "seq", "price")

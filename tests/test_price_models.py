@@ -111,6 +111,33 @@ def test_the_bounded_price_carries_forward(spark, steps, prices):
     assert rows_of(priced, "seq", "price") == list(enumerate(prices, 1))
 
 
+@pytest.mark.parametrize(
+    "rule, odd_ratio, crosses_into_python",
+    [
+        (LinearRule(), 0.0, False),
+        (LinearRule(step_size=-3, start_price=70, target_ratio=2), 2.0, False),
+        (LinearRule(start_price=1), 0.0, True),
+        (LinearRule(), -0.1, True),
+        (LinearRule(), math.nan, True),
+    ],
+)
+def test_steady_lots_get_the_same_prices_without_python(
+    spark, capsys, rule, odd_ratio, crosses_into_python
+):
+    random = Random(6)
+    ratios = {lot: [random.random() for _ in range(70)] for lot in (None, "A")}
+    ratios["A"][60] = odd_ratio
+    rows = [(lot, None, at, ratio) for lot in ratios for at, ratio in enumerate(ratios[lot])]
+    priced = running_prices(frame(spark, STEPS, rows[::-1]), rule)
+    priced.explain()
+    assert ("MapInArrow" in capsys.readouterr().out) == crosses_into_python
+
+    steps = [rule.step_size * (np.array(own) - rule.target_ratio) for own in ratios.values()]
+    expected = [row for own in steps for row in enumerate(step_by_step(own, rule.start_price), 1)]
+    found = [row[1:] for row in rows_of(priced, "lot_id", "seq", "price")]
+    np.testing.assert_allclose(found, expected, 1e-12)
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.floats(-60, 60) | st.sampled_from([math.nan, 1e18, -1e18]), min_size=1),
