@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbrate.operators.features import FEATURES, reading_features
 from curbrate.sources.batch_tables import BatchTable
-from curbrate.sources.deliveries import Backlog
+from curbrate.sources.deliveries import Backlog, ChangedDeliveryError
 from curbrate.sources.feature_csv import read_feature_csv, write_feature_files
 from curbrate.sources.releases import Releases
 from curbrate.workspace import materialize, short_lived_work
@@ -44,6 +44,8 @@ class ExportReleases:
             return
         with short_lived_work(spark):
             features = materialize(reading_features(raw).select("batch_no", *FEATURES), "features")
+            if features.count() != sum((backlog.applied | backlog.sizes).values()):
+                raise ChangedDeliveryError("the readings lack a delivery that has been released")
             for number in sorted(backlog.sizes):
                 so_far = features.where(F.col("batch_no") <= number)
                 self.releases.publish(partial(write_feature_files, so_far), number)

@@ -26,6 +26,8 @@ from curbrate.streaming.windows import closed_window_figures
 # Blocks are dealt into lanes, which a task holds one at a time. Lanes fall on partitions at random,
 # so it takes several each to load them evenly.
 _LANES_PER_PARTITION = 4
+# Stands for a missing id, which comes last in its second.
+_NO_ID = 2**63 - 1
 
 
 def streamed_running_prices(
@@ -44,7 +46,7 @@ def streamed_running_prices(
         F.pmod(F.xxhash64("lot_id", number), F.lit(lanes)).alias("lane"),
         "lot_id",
         second.alias("second"),
-        "obs_id",
+        F.coalesce("obs_id", F.lit(_NO_ID)).alias("obs_id"),
         ((F.col("ratio") - rule.target_ratio) * rule.step_size).alias("step"),
     )
     by_lane = steps.mapInArrow(without_copies, steps.schema.toNullable()).groupBy("lane")
@@ -55,7 +57,7 @@ def streamed_running_prices(
     both = by_lane.cogroup(entries.groupBy("lane"))
     prices = both.applyInArrow(lambda lane, entered: walk.price(lane, entered), PRICES)
     t = clock.from_epoch_seconds(F.col("second")).alias("t")
-    return prices.select("lot_id", t, "obs_id", "price")
+    return prices.select("lot_id", t, F.nullif("obs_id", F.lit(_NO_ID)).alias("obs_id"), "price")
 
 
 def publish_running_prices(

@@ -25,6 +25,11 @@ def empty_dir(tmp_path_factory) -> str:
         "clean_readings",
         "nearest_lots",
         "competitor_equilibrium",
+        "export_releases",
+        "readings_to_tariffs",
+        "stream_backlog_ledger",
+        "stream_drop_report",
+        "stream_price_feed",
         "stream_silent_lots",
         "traffic_imputation",
         "lot_segments",

@@ -8,6 +8,7 @@ import pytest
 
 from curbrate.jobs.export_releases import ExportReleases
 from curbrate.jobs.loading import export_features
+from curbrate.sources.deliveries import ChangedDeliveryError
 from curbrate.sources.releases import Releases
 from tests.builders import frame, march, reading, rows_of
 from tests.stopping import stops_before, stops_before_marker
@@ -87,3 +88,5 @@ def test_every_delivery_is_released_and_logged_once_across_a_stop(spark, tmp_pat
         (5, None, 1, 0, 1, True),
         (5, date(2024, 3, 1), 2, 1, 0, True),
     ]
+    with pytest.raises(ChangedDeliveryError, match="lack a delivery"):
+        job.catch_up(frame(spark, "lot_readings", [reading("A", march(2), batch_no=6)]))
