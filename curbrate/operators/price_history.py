@@ -32,17 +32,22 @@ def smoothed_prices(
     prices: DataFrame, limit: float = 0.02, start_price: float = DemandRule.base_price
 ) -> DataFrame:
     """Let each lot's price follow its daily `target_price` by at most the share `limit` a step."""
+    check_limit(limit)
     targets = prices.select("lot_id", "t", F.col("price").alias("target_price"))
     return follow_targets(targets, ["lot_id"], limit, F.lit(float(start_price)))
 
 
+def check_limit(limit: float) -> None:
+    """Refuse a `limit` with which `follow_targets` could not work."""
+    if limit < 0:
+        raise ValueError(f"limit must not be negative, got {limit}")
+
+
 def follow_targets(days: DataFrame, keys: Sequence[str], limit: float, start: Column) -> DataFrame:
     """Add the `price` that follows `target_price` from day to day for each of `keys`.
 
     It moves by at most the share `limit` a row, beginning at the `start` of the key's first row.
     """
-    if limit < 0:
-        raise ValueError(f"limit must not be negative, got {limit}")
 
     def follow(path: Column, target: Column) -> Column:
         previous = F.element_at(path, -1)

@@ -12,7 +12,7 @@ from curbrate.operators.competition import pulled_price, with_neighbour_mean
 from curbrate.operators.demand import vehicle_tariffs
 from curbrate.operators.features import MEASURES, complete_lot_readings, reading_features
 from curbrate.operators.neighbours import Neighbourhoods
-from curbrate.operators.price_history import follow_targets
+from curbrate.operators.price_history import check_limit, follow_targets
 from curbrate.rules import CompetitionRule, DemandRule
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
 from curbrate.streaming.runtime import StreamJob, for_each_batch
@@ -43,6 +43,7 @@ def publish_tariffs(
 
     A day closes for all lots in the same micro-batch, so that batch holds every neighbour's price.
     """
+    check_limit(limit)
     spark = raw.sparkSession
     tariffs = BatchTable(spark, f"{folder}/tariffs", _TARIFFS)
     in_force = KeyedTable(spark, f"{folder}/in_force", _IN_FORCE, _KEY)
