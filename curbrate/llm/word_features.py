@@ -13,6 +13,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,11 +108,13 @@ class HeadVocabulary:
 
 def with_features(docs: DataFrame, head: HeadVocabulary) -> DataFrame:
     """Replace the column `text`, null meaning empty, with `n_words` and the list of `buckets`."""
-    shared = docs.sparkSession.sparkContext.broadcast(head)
+    # A broadcast by itself would only name the class, which the executors needn't have.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(head))
 
     def hash_all(batches: Batches) -> Iterator[pa.RecordBatch]:
+        vocabulary = cloudpickle.loads(shared.value)
         for window in text_windows(batches, _WINDOW_BYTES):
-            sizes, buckets = shared.value.features(window["text"].combine_chunks())
+            sizes, buckets = vocabulary.features(window["text"].combine_chunks())
             rows = window.append_column("n_words", [sizes]).append_column("buckets", buckets)
             yield from rows.drop_columns("text").combine_chunks().to_batches()
 

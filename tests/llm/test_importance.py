@@ -2,6 +2,8 @@
 
 import math
 import re
+import subprocess
+import sys
 from collections import Counter
 from hashlib import sha256
 from random import Random
@@ -13,7 +15,7 @@ import pytest
 from curbrate.llm.importance import keep_drawn, resample
 from curbrate.llm.queries import importance_draw
 from curbrate.llm.tables import read_table
-from curbrate.llm.word_features import FeatureSpace, HeadVocabulary
+from curbrate.llm.word_features import FeatureSpace, HeadVocabulary, with_features
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -73,6 +75,14 @@ def test_the_head_holds_the_frequent_features_and_is_what_answers_for_them(spark
     assert buckets.to_pylist() == [[1, 1, crc32(b"sat") % 1000, 2, crc32(b" sat", 1) % 1000]]
 
 
+def test_the_broadcast_head_loads_without_this_library(spark, monkeypatch, tmp_path):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    with_features(documents(spark, []), HeadVocabulary(FeatureSpace(), [b"the cat"]))
+    load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=sent[0], cwd=tmp_path, check=True)
+
+
 def test_the_draw_moves_toward_the_target_and_keeps_all_columns(spark):
     random = Random(2)
 
