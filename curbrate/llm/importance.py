@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curbrate.llm.batches import Batches, small_batches
 from curbrate.llm.joins import document_key, with_decisions
-from curbrate.llm.word_features import FeatureSpace, HeadVocabulary, with_features
+from curbrate.llm.word_features import FeatureSpace, head_vocabulary, with_features
 from curbrate.operators.ordering import with_row_index
 from curbrate.workspace import materialize, scaffolding
 
@@ -47,7 +47,7 @@ def resample(
         raise ValueError("percent must lie between 0 and 100")
     spark = docs.sparkSession
     with scaffolding(spark, "resampled") as keep, small_batches(spark):
-        head = HeadVocabulary.of(docs, space, head_size)
+        head = head_vocabulary(docs, space, head_size)
         texts = docs.select(document_key().alias("doc_key"), "text")
         features = materialize(with_features(texts, head), "hashed-features")
         wanted = bucket_totals(with_features(target.select("text"), head), space)

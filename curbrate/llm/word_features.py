@@ -51,30 +51,6 @@ class HeadVocabulary:
         self.pairs = pa.array([places[a] * len(places) + places[b] for a, b in pairs], pa.int64())
         self.pair_buckets = np.array([crc32(b" ".join(p)) % space.buckets for p in pairs], np.int64)
 
-    @classmethod
-    def of(cls, docs: DataFrame, space: FeatureSpace, size: int = 2**18) -> "HeadVocabulary":
-        """The features that make up a `size`-th of all repeats in `docs`, so at most `size`.
-
-        None has over 64 bytes, which bounds what is collected and broadcast.
-        """
-
-        def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for window in text_windows(batches, _WINDOW_BYTES):
-                words, bounds = split_words(window["text"].combine_chunks())
-                yield _repeated(words)
-                if space.longest_run == 2:
-                    firsts, gap = _pair_starts(bounds), pa.scalar(b" ", words.type)
-                    halves = words.take(firsts), words.take(firsts + 1)
-                    yield _repeated(pc.binary_join_element_wise(*halves, gap))
-
-        texts = docs.select("text").where(F.isnotnull("text"))
-        seen = texts.mapInArrow(releasing_memory(count), "feature binary, count long")
-        with short_lived_work(docs.sparkSession):
-            counts = materialize(seen.groupBy("feature").agg(F.sum("count").alias("count")), "head")
-            total = counts.agg(F.sum("count")).first()[0] or 0
-            frequent = counts.where(F.col("count") > total // (size + 1)).select("feature")
-            return cls(space, frequent.toArrow()["feature"].to_pylist())
-
     def features(self, texts: pa.StringArray) -> tuple[np.ndarray, pa.ListArray]:
         """For each of `texts`, its number of words and the buckets of its words, then its pairs."""
         words, bounds = split_words(texts)
@@ -106,6 +82,30 @@ class HeadVocabulary:
         return buckets
 
 
+def head_vocabulary(docs: DataFrame, space: FeatureSpace, size: int = 2**18) -> HeadVocabulary:
+    """The features that make up a `size`-th of all repeats in `docs`, so at most `size`.
+
+    None has over 64 bytes, which bounds what is collected and broadcast.
+    """
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for window in text_windows(batches, _WINDOW_BYTES):
+            words, bounds = split_words(window["text"].combine_chunks())
+            yield _repeated(words)
+            if space.longest_run == 2:
+                firsts, gap = _pair_starts(bounds), pa.scalar(b" ", words.type)
+                halves = words.take(firsts), words.take(firsts + 1)
+                yield _repeated(pc.binary_join_element_wise(*halves, gap))
+
+    texts = docs.select("text").where(F.isnotnull("text"))
+    seen = texts.mapInArrow(releasing_memory(count), "feature binary, count long")
+    with short_lived_work(docs.sparkSession):
+        counts = materialize(seen.groupBy("feature").agg(F.sum("count").alias("count")), "head")
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        frequent = counts.where(F.col("count") > total // (size + 1)).select("feature")
+        return HeadVocabulary(space, frequent.toArrow()["feature"].to_pylist())
+
+
 def with_features(docs: DataFrame, head: HeadVocabulary) -> DataFrame:
     """Replace the column `text`, null meaning empty, with `n_words` and the list of `buckets`."""
     # A broadcast by itself would only name the class, which the executors needn't have.

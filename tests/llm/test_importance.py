@@ -15,7 +15,7 @@ import pytest
 from curbrate.llm.importance import keep_drawn, resample
 from curbrate.llm.queries import importance_draw
 from curbrate.llm.tables import read_table
-from curbrate.llm.word_features import FeatureSpace, HeadVocabulary, with_features
+from curbrate.llm.word_features import FeatureSpace, HeadVocabulary, head_vocabulary, with_features
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -66,7 +66,7 @@ def test_any_head_gives_the_rows_of_direct_hashing(spark, longest_run, head_size
 
 def test_the_head_holds_the_frequent_features_and_is_what_answers_for_them(spark):
     texts = [f"the cat {'z' * 65} rare{number}" for number in range(50)]
-    head = HeadVocabulary.of(documents(spark, enumerate(texts)), FeatureSpace(1000), size=5)
+    head = head_vocabulary(documents(spark, enumerate(texts)), FeatureSpace(1000), size=5)
     assert sorted(head.words.to_pylist()) == [b"cat", b"the"]
     assert head.pair_buckets.tolist() == [crc32(b"the cat") % 1000]
 
