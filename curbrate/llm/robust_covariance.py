@@ -4,6 +4,10 @@ The estimate rests on the half of a group whose covariance has the least determi
 can't hide by widening it. It is found by concentration steps (Rousseeuw and Van Driessen, 1999),
 starting from the medians: take the half nearest to the current fit, and fit that half.
 
+A tight cluster of outliers that gets into the first half can hold these steps in a local minimum.
+But it then lies at one end of that half, mostly of its longest axis. So two further starts take the
+rows toward either end of this axis, and the least determinant of the three wins.
+
 No task sees a whole group. Blocks of rows add up their moments in thin shells of distance, and a
 group's shells then add up from the inside until they hold half of its rows.
 """
@@ -27,6 +31,7 @@ from curbrate.workspace import materialize
 _FITS = pa.schema(
     {
         "group": pa.string(),
+        "start": pa.int32(),
         "rows": pa.int64(),
         "centre": pa.list_(pa.float64()),
         "whitening": pa.list_(pa.list_(pa.float64())),
@@ -40,6 +45,8 @@ _SHELLS_PER_DOUBLING = 8
 _TOLERANCE = 0.01
 # The share of normal rows that the last step, which looks beyond the best half, takes in.
 _REWEIGHTED_SHARE = 0.975
+# The ends of an axis lie so many standard deviations from the centre.
+_END_DEVIATIONS = 2
 
 
 def chi_square_quantile(share: float, freedom: int) -> float:
@@ -58,25 +65,25 @@ def robust_fits(points: DataFrame, width: int) -> DataFrame:
     packed = F.flatten(F.collect_list("point")).alias("points")
     blocks = materialize(blocks.groupBy("group", "block").agg(packed), "point-blocks")
     moments = [f"moment_{at}" for at in range((width + 1) * (width + 2) // 2)]
-    layout = ", ".join(["group string", "shell long", *(f"{name} double" for name in moments)])
+    layout = ", ".join(["group string, start int, shell long", *(f"{m} double" for m in moments)])
 
     fits, final = materialize(_median_fits(points, width), "first-fits"), []
     while True:
         shells = (
             join_counted(blocks, fits, "group", "rows", "block")
-            .select("group", "points", "centre", "whitening")
+            .select("group", "start", "points", "centre", "whitening")
             .mapInArrow(lambda batches: _shell_moments(batches, moments), layout)
-            .groupBy("group", "shell")
+            .groupBy("group", "start", "shell")
             .agg(F.array(*map(F.sum, moments)).alias("moments"))
-            .groupBy("group")
+            .groupBy("group", "start")
             .agg(F.sort_array(F.collect_list(F.struct("shell", "moments"))).alias("shells"))
         )
-        stepped = shells.join(fits, "group").mapInArrow(_refit_all, from_arrow_schema(_FITS))
-        stepped = materialize(stepped, "fits")
-        final.append(stepped.where("is_final").select("group", "rows", "centre", "whitening"))
+        stepped = shells.join(fits, ["group", "start"])
+        stepped = materialize(stepped.mapInArrow(_refit_all, from_arrow_schema(_FITS)), "fits")
+        final.append(stepped.where("is_final"))
         fits = stepped.where("NOT is_final")
         if fits.isEmpty():
-            return reduce(DataFrame.unionByName, final)
+            return materialize(_best_starts(reduce(DataFrame.unionByName, final)), "best-fits")
 
 
 def squared_distance(point: Column, width: int) -> Column:
@@ -91,6 +98,7 @@ def _median_fits(points: DataFrame, width: int) -> DataFrame:
     medians = (F.median(F.floor(F.col("point")[at] * 10 + 0.5)) / 10 for at in range(width))
     unit_rows = (f"array({', '.join(f'{one}D' for one in row)})" for row in np.eye(width))
     return points.groupBy("group").agg(
+        F.lit(0).alias("start"),
         F.count("*").alias("rows"),
         F.array(*medians).alias("centre"),
         F.array(*map(F.expr, unit_rows)).alias("whitening"),
@@ -98,11 +106,18 @@ def _median_fits(points: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _best_starts(fits: DataFrame) -> DataFrame:
+    """Each group's fit of least determinant. A later start must win by more than the tolerance."""
+    merit = F.struct(F.col("log_determinant") + _TOLERANCE * F.col("start"), "start")
+    best = F.min_by(F.struct("rows", "centre", "whitening"), merit).alias("best")
+    return fits.groupBy("group").agg(best).select("group", "best.*")
+
+
 def _shell_moments(batches: Batches, names: list[str]) -> Iterator[pa.RecordBatch]:
     """Per block and shell: its rows, and the sums of their offsets and of products of those."""
     for batch in batches:
-        groups, numbers, sums = [], [], []
-        for group, points, centre, whitening in zip(*batch.columns):
+        blocks, numbers, sums = [], [], []
+        for block, (points, centre, whitening) in enumerate(zip(*batch.columns[2:])):
             offsets = points.values.to_numpy().reshape(-1, len(centre)) - centre.values.to_numpy()
             axes = whitening.values.flatten().to_numpy().reshape(len(centre), -1)
             shells = _shell(((offsets @ axes.T) ** 2).sum(axis=1))
@@ -110,11 +125,12 @@ def _shell_moments(batches: Batches, names: list[str]) -> Iterator[pa.RecordBatc
             starts = run_bounds(shells[order])[:-1]
             factors = np.column_stack([np.ones(len(order)), offsets[order]])
             left, right = np.triu_indices(factors.shape[1])
-            groups += [group.as_py()] * len(starts)
+            blocks += [block] * len(starts)
             numbers.append(shells[order[starts]])
             sums.append(np.add.reduceat(factors[:, left] * factors[:, right], starts))
-        columns = [groups, np.concatenate(numbers), *np.concatenate(sums).T]
-        yield pa.record_batch(columns, ["group", "shell", *names])
+        keys = batch.select(["group", "start"]).take(blocks)
+        columns = [*keys.columns, np.concatenate(numbers), *np.concatenate(sums).T]
+        yield pa.record_batch(columns, [*keys.column_names, "shell", *names])
 
 
 def _shell(squared_distances: np.ndarray | float) -> np.ndarray:
@@ -124,7 +140,20 @@ def _shell(squared_distances: np.ndarray | float) -> np.ndarray:
 def _refit_all(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         fits = (batch[at : at + 1].to_pylist()[0] for at in range(len(batch)))
-        yield pa.RecordBatch.from_pylist(list(map(_refit, fits)), _FITS)
+        yield pa.RecordBatch.from_pylist([new for fit in fits for new in _successors(fit)], _FITS)
+
+
+def _successors(fit: dict) -> Iterator[dict]:
+    """The next step of `fit` and, after a group's very first step, the further starts."""
+    stepped = _refit(fit)
+    yield stepped
+    if fit["start"] == 0 and fit["log_determinant"] == math.inf:
+        _, inverse_deviations, axes = np.linalg.svd(stepped["whitening"])
+        to_end = _END_DEVIATIONS * axes[-1] / inverse_deviations[-1]
+        along_axis = np.outer(axes[-1], axes[-1]).tolist()
+        afresh = stepped | {"whitening": along_axis, "log_determinant": math.inf}
+        for start, shift in enumerate((to_end, -to_end), 1):
+            yield afresh | {"start": start, "centre": (stepped["centre"] + shift).tolist()}
 
 
 def _refit(fit: dict) -> dict:
@@ -142,6 +171,7 @@ def _refit(fit: dict) -> dict:
         shift, covariance = _estimate(np.maximum(taken, near) @ moments, width, _REWEIGHTED_SHARE)
     return {
         "group": fit["group"],
+        "start": fit["start"],
         "rows": fit["rows"],
         "centre": (fit["centre"] + shift).tolist(),
         "whitening": np.linalg.inv(np.linalg.cholesky(covariance)).tolist(),

@@ -49,10 +49,7 @@ def test_a_third_of_outliers_moves_neither_centre_nor_covariance(spark):
     assert alone.whitening == copies.whitening == [[1, 0], [0, 1]]
 
 
-TRAPPED = pytest.mark.xfail(strict=True, reason="a cluster so near the medians traps the start")
-
-
-@pytest.mark.parametrize("away", [400, pytest.param(200, marks=TRAPPED)])
+@pytest.mark.parametrize("away", [400, 200, 120])
 def test_a_small_group_has_the_outliers_of_the_best_of_all_its_halves(spark, away):
     random = np.random.default_rng(2)
     points = random.uniform(-300, 300, (15, 1)) + random.uniform(-20, 20, (15, 2))
