@@ -24,8 +24,10 @@ from curbrate.sources.feature_csv import read_csv_lines
 from curbrate.sources.inbox import MAX_FILES, Inbox, csv_line_stream, table_stream
 from curbrate.sources.outputs import input_folder
 from curbrate.sources.tables import SCHEMAS
+from curbrate.sources.views import name_outputs
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
 from curbrate.streaming.backlog import work_off
+from curbrate.streaming.clock_guard import guard_clock
 from curbrate.streaming.day_book import publish_with_ledger
 from curbrate.streaming.runtime import StreamJob
 from curbrate.streaming.tariffs import publish_tariffs
@@ -115,11 +117,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, read = _BATCH_JOBS[options.name]
     _with_parameters(job, dict(options.set))(read(spark, options.input), options.output)
+    if options.view and not name_outputs(spark, options.output, options.view):
+        raise SystemExit(f"{options.name} is done, but has no Parquet table for --view to name")
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     table = _with_parameters(_TABLES[options.name], dict(options.set))(spark, options.output)
     table.catch_up(_readings(spark, options.input))
+    if options.view:
+        table.publish_as(options.view)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,7 +138,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         rule = CompetitionRule(**{n: values.pop(n) for n in ("radius_m", "pull") if n in values})
         neighbourhoods = Neighbourhoods.of(lots, rule.radius_m)
         start = partial(start, neighbourhoods=neighbourhoods, pull=rule.pull)
+    # Lines of the feed don't say when they arrived.
+    lead_hours = None if options.name in _FEED_JOBS else values.pop("max_lead_hours", None)
     start = _with_parameters(start, values)
+    if lead_hours is not None:
+        start = partial(guard_clock, start=start, max_lead=timedelta(hours=lead_hours))
 
     def await_more(job: StreamJob) -> bool:
         job.drain()
@@ -174,6 +184,8 @@ def _parser() -> argparse.ArgumentParser:
                 metavar="NAME=NUMBER",
                 help="change a parameter, such as step_size, base_price, radius_m or wait_hours",
             )
+        if action in (_run, _update):
+            command.add_argument("--view", help="a name in Spark's catalog for the current output")
         command.set_defaults(action=action)
         return command
 

@@ -26,6 +26,10 @@ class Location:
         """The path with its scheme and authority, which means the same on every machine."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """Like `uri`, but without escapes, as Spark's readers take it."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 

@@ -7,6 +7,7 @@ from curbrate.operators.cleaning import VERSION_ORDER, plausible_readings, utili
 from curbrate.operators.features import MEASURES, reading_features
 from curbrate.sources.batch_tables import KeyedTable
 from curbrate.sources.deliveries import Backlog
+from curbrate.sources.views import name_keyed_table
 from curbrate.workspace import materialize, short_lived_work
 
 _KEY = ["ts", "lot_id", "reading_date"]
@@ -31,6 +32,10 @@ class CleanReadingTable:
         current = self.table.read().where(F.isnull("superseded_id")).drop("superseded_id")
         return current.withColumn("utilization", utilization())
 
+    def publish_as(self, name: str) -> None:
+        """Point the view `name` in Spark's catalog at the versions that hold now."""
+        name_keyed_table(self.table, name, "superseded_id IS NULL")
+
     def catch_up(self, raw: DataFrame) -> None:
         """Merge, in one step, the deliveries of `raw` that are new or have grown since their merge.
 

@@ -8,6 +8,7 @@ from curbrate.operators.demand import window_figures, with_price
 from curbrate.operators.features import FEATURES, complete_lot_readings, reading_features
 from curbrate.sources.batch_tables import KeyedTable
 from curbrate.sources.deliveries import Backlog, each_delivery
+from curbrate.sources.views import name_keyed_table
 from curbrate.workspace import short_lived_work
 
 _KEY = ["lot_id", "t"]
@@ -29,6 +30,10 @@ class DailyPriceTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def publish_as(self, name: str) -> None:
+        """Point the view `name` in Spark's catalog at the table as it is now."""
+        name_keyed_table(self.table, name)
+
     def catch_up(self, raw: DataFrame) -> None:
         """Apply the deliveries of `raw` that haven't been applied yet, in order of `batch_no`."""
         backlog = Backlog.of(raw, self.table)

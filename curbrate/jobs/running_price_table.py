@@ -9,6 +9,7 @@ from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, spread
 from curbrate.rules import LinearRule
 from curbrate.sources.batch_tables import KeyedTable
 from curbrate.sources.deliveries import Backlog, ChangedDeliveryError, each_delivery
+from curbrate.sources.views import name_keyed_table
 from curbrate.workspace import materialize, short_lived_work
 
 _LOT_DAY = ["lot_id", "reading_date"]
@@ -41,6 +42,11 @@ class RunningPriceTables:
         means = self.prices.read().groupBy("lot_id").agg(F.avg("price").alias("mean_price"))
         return state.join(means, "lot_id").drop("obs_id")
 
+    def publish_as(self, name: str) -> None:
+        """Point the views `<name>_prices` and `<name>_state` at the tables as they are now."""
+        name_keyed_table(self.prices, f"{name}_prices")
+        name_keyed_table(self.state, f"{name}_state")
+
     def catch_up(self, raw: DataFrame) -> None:
         """Apply the deliveries of `raw` that haven't been applied yet, in order of `batch_no`."""
         backlog = Backlog.of(raw, self.state)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from curbrate.jobs.clean_table import CleanReadingTable
 from curbrate.jobs.loading import screen_readings
-from curbrate.operators import audit, outages, quality, runs
-from curbrate.operators.features import MEASURES
+from curbrate.operators import audit, clock_faults, outages, quality, runs
+from curbrate.operators.features import MEASURES, reading_features
 from curbrate.plans import inputs
 from curbrate.sources.tables import read_table
 from curbrate.workspace import work_folder
@@ -66,6 +66,11 @@ def flush_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.flush_tradeoff(read_table(spark, data_dir, "timed_lines"))
 
 
+def clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the readings from the future, and the sound ones that these make late."""
+    return clock_faults.clock_damage(reading_features(read_table(spark, data_dir, "lot_readings")))
+
+
 def published_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices that the stream publishes against those from all lines, late ones too."""
     return audit.published_price_audit(read_table(spark, data_dir, "feature_lines"))

@@ -14,6 +14,7 @@ from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.sources.inbox import MAX_FILES
 from curbrate.sources.tables import read_table
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
+from curbrate.streaming.clock_guard import guard_clock
 from curbrate.streaming.day_book import publish_with_ledger
 from curbrate.streaming.progress import read_drop_reports
 from curbrate.streaming.replay import replay, replay_as_csv, replay_in_time_order
@@ -85,6 +86,13 @@ def stream_demand_price_by_lot(
     return prices.select("lot_id", "t", "queue_count", "price")
 
 
+def stream_guarded_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lot's daily price without any wait, on a stream whose days no fast clock can close."""
+    start = partial(lot_prices.publish_lot_prices, wait=timedelta(0))
+    prices = replay(_raw(spark, data_dir), partial(guard_clock, start=start))
+    return prices.select("lot_id", "t", "queue_count", "price")
+
+
 def stream_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the lot-days whose readings came too late for the streamed daily prices."""
 

@@ -5,11 +5,13 @@ it. So readers find the earlier output whole until the new one is, a failed run
 no file is ever removed. An output takes one writer.
 """
 
+import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbrate.files import Location
 from curbrate.sources.releases import Releases
@@ -24,6 +26,18 @@ def current_folder(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"no run has finished an output at {path}")
 
 
+def has_finished_run(spark: SparkSession, path: str) -> bool:
+    """Whether there is an output at `path`."""
+    return _latest_run(Location(spark, path) / "_done") > 0
+
+
+def current_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of the table at `path`, as its marker or else its files state them."""
+    folder = current_folder(spark, path)
+    noted = (Location(spark, path) / "_done" / folder.rpartition("/")[2]).read_text()
+    return StructType.fromJson(json.loads(noted)) if noted else spark.read.parquet(folder).schema
+
+
 def input_folder(spark: SparkSession, path: str) -> str:
     """`path` itself, or its current run or release if it is the output of another job."""
     given, releases = Location(spark, path), Releases(spark, path)
@@ -31,26 +45,27 @@ def input_folder(spark: SparkSession, path: str) -> str:
         return path
     if releases.current_number() is not None:
         return releases.current
-    return current_folder(spark, path) if _latest_run(given / "_done") else path
+    return current_folder(spark, path) if has_finished_run(spark, path) else path
 
 
 @contextmanager
-def replacement(spark: SparkSession, path: str) -> Iterator[str]:
+def replacement(spark: SparkSession, path: str, note: str = "") -> Iterator[str]:
     """The path of a new folder, which becomes the output at `path` if the block ends well.
 
-    A `path` that holds anything but runs, such as another application's table, is refused.
+    Its marker then holds the `note`. A `path` that holds anything but runs, such as another
+    application's table, is refused.
     """
     output = Location(spark, path)
     if others := [name for name in output.names() if name != "_done" and not _RUN.fullmatch(name)]:
         raise FileExistsError(f"{path} holds {others[0]!r}, which no earlier run wrote")
     name = f"run-{max(_latest_run(output), _latest_run(output / '_done')) + 1}"
     yield (output / name).path
-    (output / "_done" / name).write_text("")
+    (output / "_done" / name).write_text(note)
 
 
 def replace_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     """Make `rows` the Parquet table at `path` and return that table."""
-    with replacement(rows.sparkSession, path) as folder:
+    with replacement(rows.sparkSession, path, rows.schema.json()) as folder:
         gathered(rows, split_by).write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
