@@ -8,6 +8,8 @@ from curbrate.session import shuffle_partitions
 
 # The words of 64 bits in the filter of `possibly_among`, which bound what it broadcasts.
 _FILTER_WORDS = 2**18
+# So many keys set two fifths of its bits. Beyond that, it spares too few rows to repay a scan.
+_TELLING_KEYS = 32 * _FILTER_WORDS
 
 
 def group_key(*columns: str) -> Column:
@@ -25,9 +27,22 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, key: Column) -> DataFr
 
     Inside the struct, no column of the documents can clash with one of the decisions.
     """
-    return docs.select(F.struct("*").alias("row"), key.alias("doc_key")).join(
-        decisions, "doc_key", "left"
-    )
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("doc_key"))
+    return sparse_left_join(keyed, decisions, "doc_key", "doc_key.content")
+
+
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str, key_hash: str) -> DataFrame:
+    """A left join in which bulky `rows` are read twice, but shuffled only if they may have a match.
+
+    `key_hash` is a 64-bit hash in both tables that follows from the `key`. A `lookup` too large for
+    the filter of `possibly_among` is joined plainly, with the same result.
+    """
+    if lookup.count() > _TELLING_KEYS:
+        return rows.join(lookup, key, "left")
+    bitmap, is_set = _bitmap(lookup, key_hash)
+    # A lookup may hold long lists, whose compressed size is no bound for a broadcast.
+    joined = rows.join(bitmap, is_set, "left_semi").join(lookup.hint("merge"), key, "left")
+    return joined.unionByName(rows.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
 
 
 def join_counted(
@@ -48,8 +63,13 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The test is a bitmap of fixed size. More wanted keys only let more of the others through.
     """
+    return rows.join(*_bitmap(wanted, key), "left_semi")
+
+
+def _bitmap(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The words in which the `wanted` keys set a bit, and the condition that a key's bit is set."""
     word = F.pmod(F.shiftright(key, 6), F.lit(_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return F.broadcast(bitmap), is_set

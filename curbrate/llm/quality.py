@@ -61,6 +61,7 @@ def judge_quality(
 def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that their `judge_quality` keeps."""
     rejected = verdicts.where("NOT kept").select("doc_key", "kept").distinct()
+    rejected = materialize(rejected, "rejected")
     return with_decisions(docs, rejected, _key()).where("kept IS NULL").select("row.*")
 
 
