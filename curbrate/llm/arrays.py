@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this length, scanning an array beats the interpreted steps of a bisection.
+_SHORT_ARRAY = 128
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once; a lambda would compute it for every element."""
@@ -38,7 +41,7 @@ def stretch(array: Column, start: Column, end: Column) -> Column:
 
 
 def sorted_contains(array: Column, value: Column) -> Column:
-    """Whether an ascending array holds `value`, by bisection; `array_contains` would scan it."""
+    """Whether an ascending array holds `value`. A long one is bisected instead of scanned."""
 
     def advance(at: Column, level: Column) -> Column:
         ahead = at + F.call_function("shiftleft", F.lit(1), level)
@@ -46,4 +49,5 @@ def sorted_contains(array: Column, value: Column) -> Column:
 
     levels = F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))).cast("int")
     place = F.aggregate(F.sequence(levels, F.lit(0), F.lit(-1)), F.lit(0), advance)
-    return F.get(array, place).eqNullSafe(value)
+    scanned = F.when(F.size(array) <= _SHORT_ARRAY, F.array_contains(array, value))
+    return F.coalesce(scanned, F.get(array, place).eqNullSafe(value))

@@ -56,16 +56,28 @@ KINDS = tuple(_KINDS)
 _ANY_HINT = "[@0-9]"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The leftmost matches that don't overlap, in order.
+def matches(text: Column, pattern: str, is_wanted: Callable[[Column], Column]) -> Column:
+    """Of the leftmost matches that don't overlap, those whose value `is_wanted`, in order.
 
-    Each has its `value`, and its `start` and exclusive `end` in code points.
+    Each has its `value`, and its `start` and exclusive `end` in code points. The others are only
+    measured, which costs far less than locating them.
     """
 
-    def located(cut: Column) -> Column:
-        steps = F.transform(cut.found, lambda value, at: F.length(cut.gaps[at]) + F.length(value))
-        return F.transform(
-            running(steps, add),
+    def wanted(cut: Column) -> Column:
+        places = F.transform(cut.found, lambda value, at: F.when(is_wanted(value), at))
+        return let(F.filter(places, F.isnotnull), lambda kept: located(cut, kept))
+
+    def located(cut: Column, places: Column) -> Column:
+        def passing(length: Column, at: Column) -> Column:
+            return length + F.length(cut.gaps[at]) + F.length(cut.found[at])
+
+        def step(place: Column, nth: Column) -> Column:
+            passed = F.sequence(F.coalesce(F.get(places, nth - 1) + 1, F.lit(0)), place)
+            return F.aggregate(passed, F.lit(0), passing)
+
+        return F.zip_with(
+            running(F.transform(places, step), add),
+            places,
             lambda end, at: F.struct(
                 cut.found[at].alias("value"),
                 (end - F.length(cut.found[at])).alias("start"),
@@ -74,7 +86,7 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return let(F.struct(found.alias("found"), F.split(text, pattern).alias("gaps")), located)
+    return let(F.struct(found.alias("found"), F.split(text, pattern).alias("gaps")), wanted)
 
 
 def identifiers(text: Column) -> Column:
@@ -84,7 +96,7 @@ def identifiers(text: Column) -> Column:
     """
 
     def of_kind(name: str, kind: _Kind) -> Column:
-        valid = F.filter(matches(text, kind.pattern), lambda match: kind.is_valid(match.value))
+        valid = matches(text, kind.pattern, kind.is_valid)
         named = F.transform(valid, lambda match: match.withField("kind", F.lit(name)))
         return F.when(text.rlike(kind.hint), named).otherwise(F.array())
 

@@ -10,13 +10,14 @@ against it. A term and an entity meet in every text that holds both, however far
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.llm.arrays import let, running, sorted_contains, stretch
 from curbrate.llm.identifiers import KINDS, identifiers, matches
-from curbrate.llm.joins import join_counted, possibly_among
+from curbrate.llm.joins import join_counted, possibly_among, sparse_left_join
 from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.workspace import materialize, scaffolding
 
@@ -62,8 +63,8 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
         revealing = keep(_revealing_terms(texts, rule))
     spans = F.sort_array(F.concat(_identifier_spans(), _term_spans()))
     spans = let(spans, _without_inner_terms).alias("spans")
-    marked = texts.join(revealing, "document", "left").select("doc_id", "text", spans)
-    return marked.select(
+    judged = sparse_left_join(texts, revealing, "document", key_hash="document")
+    return judged.select("doc_id", "text", spans).select(
         "doc_id",
         _masked(F.col("text"), F.col("spans")).alias("text"),
         F.transform("spans", lambda span: span.dropFields("rank")).alias("spans"),
@@ -232,23 +233,23 @@ def _identifier_spans() -> Column:
 
 
 def _term_spans() -> Column:
+    goes = partial(sorted_contains, F.col("remove"))
+    is_generalised = partial(sorted_contains, F.col("generalise"))
+
+    def is_revealing(value: Column) -> Column:
+        return let(F.xxhash64(F.lower(value)), lambda term: goes(term) | is_generalised(term))
+
     def judged(match: Column) -> Column:
         its_class = (
             F.when(match.value.rlike(r"^\p{N}+$"), "[NUMBER]")
             .when(match.value.rlike(r"^\p{Lu}"), "[NAME]")
             .otherwise("[TERM]")
         )
-        replacement = let(
-            F.xxhash64(F.lower(match.value)),
-            lambda term: F.when(sorted_contains(F.col("remove"), term), "").when(
-                sorted_contains(F.col("generalise"), term), its_class
-            ),
-        )
+        replacement = F.when(goes(F.xxhash64(F.lower(match.value))), "").otherwise(its_class)
         return _span(match, F.lit(TERM), replacement)
 
-    spans = F.transform(matches(F.col("text"), _TERM_PATTERN), judged)
-    revealing = F.filter(spans, lambda span: span.replacement.isNotNull())
-    return F.when(F.isnotnull("remove"), revealing).otherwise(F.array())
+    spans = F.transform(matches(F.col("text"), _TERM_PATTERN, is_revealing), judged)
+    return F.when(F.isnotnull("remove"), spans).otherwise(F.array())
 
 
 def _without_inner_terms(spans: Column) -> Column:
