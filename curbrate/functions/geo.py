@@ -32,6 +32,11 @@ def great_circle_m(a: Column, b: Column) -> Column:
     return F.atan2(apart, together) * (2 * EARTH_RADIUS_M)
 
 
+def chord_m(surface_m: float) -> float:
+    """Metres in a straight line between two points that are `surface_m` apart along the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(surface_m / EARTH_RADIUS_M, math.pi) / 2)
+
+
 def z_order(latitude: Column, longitude: Column) -> Column:
     """A sort key that tends to keep close positions together (the Morton code, to about 4 cm)."""
 

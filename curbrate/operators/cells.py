@@ -6,14 +6,13 @@ opened. A circle of `n` sites is thus covered, exactly and without overlap, by a
 `sqrt(n)` cells. The smallest cells are single sites, under their own names.
 """
 
-import math
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbrate.functions.geo import AXES, EARTH_RADIUS_M
+from curbrate.functions.geo import AXES, chord_m
 from curbrate.operators.skew import heavy_keys, spread_join
 from curbrate.session import shuffle_partitions
 from curbrate.workspace import materialize
@@ -57,7 +56,7 @@ def circle_covers(searches: DataFrame, paths: DataFrame, radius_m: float) -> Dat
             largest down to the site itself.
     """
     boxes = materialize(_bounding_boxes(paths), "cell-boxes")
-    chord = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
+    chord = chord_m(radius_m)
     point = F.col("point")
 
     def beyond(box: str) -> list[tuple[Column, Column]]:

@@ -51,8 +51,13 @@ class Neighbourhoods:
     well_linked_cells: HeavyKeys
 
     @classmethod
-    def of(cls, lots: DataFrame, radius_m: float = CompetitionRule.radius_m) -> "Neighbourhoods":
-        """Work out the geometry of `lots` once, for any number of days and values."""
+    def of(
+        cls, lots: DataFrame, radius_m: float = CompetitionRule.radius_m, merge_twins: bool = True
+    ) -> "Neighbourhoods":
+        """Work out the geometry of `lots` once, for any number of days and values.
+
+        Without `merge_twins`, different positions stay different sites.
+        """
         located, side = located_lots(lots), F.lit(2.0 * radius_m)
         sites = located.select("site", "point").distinct()
         lot_sites = located.select("lot_id", "site")
@@ -70,7 +75,12 @@ class Neighbourhoods:
         paths = homes.join(cell_paths(dense, 2.0 * radius_m), "site", "left")
         paths = materialize(paths.withColumn("cells", to_site), "cell-paths")
         searches = with_cubes_around(paths.select("site", "point"), side, F.lit(radius_m))
-        twins, cover, members = _merge_twins(circle_covers(searches, paths, radius_m), paths)
+        cover = circle_covers(searches, paths, radius_m)
+        if not merge_twins:
+            members = paths.select("site", F.explode("cells").alias("cell"))
+            return cls(lot_sites, cover, members, heavy, heavy_keys(cover, "cell", pairwise=True))
+
+        twins, cover, members = _merge_twins(cover, paths)
         renamed = spread_join(lot_sites, twins, ["site"], heavy=heavy, spread_by=["lot_id"])
         lot_sites = materialize(renamed.select("lot_id", F.col("twin").alias("site")), "sites")
         heavy = heavy_keys(lot_sites, "site")

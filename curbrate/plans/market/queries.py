@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbrate.operators import competition, equilibrium, markets, nearest, neighbours
 from curbrate.operators.holds import occupancy_grid
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.operators.proximity import Proximity, catchment_loads, weighted_competitor_prices
 from curbrate.plans import inputs
 from curbrate.sources.tables import read_table
 
@@ -35,6 +36,18 @@ def competitor_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def competitor_price_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lot's daily price moved toward its neighbours', of which the nearer count for more."""
+    proximity = Proximity.of(read_table(spark, data_dir, "lots"))
+    return weighted_competitor_prices(inputs.daily_prices(spark, data_dir), proximity)
+
+
+def catchment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lot's daily peak beside that of its surroundings, and its share of the spaces there."""
+    proximity = Proximity.of(read_table(spark, data_dir, "lots"))
+    return catchment_loads(inputs.daily_prices(spark, data_dir), proximity)
+
+
 def competitor_equilibrium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices at which lots settle when all keep reacting to their neighbours."""
     return equilibrium.equilibrium_prices(

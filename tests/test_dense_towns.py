@@ -7,6 +7,7 @@ from curbrate.functions.geo import EARTH_RADIUS_M
 from curbrate.operators.competition import competitor_prices, reroute_suggestions, rival_rate_gaps
 from curbrate.operators.equilibrium import equilibrium_prices
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.operators.proximity import Proximity, weighted_competitor_prices
 from tests.builders import frame, march, rows_of
 from tests.measuring import shuffled_rows
 
@@ -27,6 +28,7 @@ class Town:
         haversine = across + np.outer(np.cos(north), np.cos(north)) * along
         self.is_near = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine)) <= 500
         np.fill_diagonal(self.is_near, False)
+        self.weights = self.is_near * (1 - haversine / np.sin(250 / EARTH_RADIUS_M) ** 2)
         self.building_rows = shuffled_rows(spark, self._build)
 
     def _build(self) -> None:
@@ -81,6 +83,34 @@ def test_twice_the_lots_cost_under_three_times_the_rows_not_four(town, half_town
     assert town.building_rows < 3 * half_town.building_rows
 
 
+def test_weighted_prices_equal_those_over_all_pairs_without_listing_them(town):
+    proximity, days = Proximity.of(town.lots), [town.values(1), town.values(0.003)]
+    expected = []
+    for day in days:
+        is_priced = ~np.isnan(day)
+        weights, own = town.weights[np.ix_(is_priced, is_priced)], day[is_priced]
+        pressure = weights.sum(axis=1)
+        gap = (weights @ own - pressure * own) / np.maximum(pressure, 1)
+        expected.append([pressure, own + 0.25 * gap])
+    prices = weighted_competitor_prices(town.table("price", *days), proximity)
+    found = columns_of(prices, "pressure", "price")
+    np.testing.assert_allclose(found, np.hstack(expected), rtol=1e-10, atol=1e-10)
+    assert proximity.neighbourhoods.cover.count() < town.is_near.sum() / 7
+
+
+def test_a_rival_fades_out_toward_the_radius(spark):
+    metres = {"own": 0, "twin": 0, "half": 250, "edge": 499.999, "far": 501}
+    places = [(name, float(np.degrees(m / EARTH_RADIUS_M)), 0.0) for name, m in metres.items()]
+    lots = frame(spark, "lot_id string, latitude double, longitude double", places)
+    rivals = enumerate(["twin", "half", "edge", "far", "unlisted"], 1)
+    rows = [row for day, n in rivals for row in [("own", march(day), 10.0), (n, march(day), 18.0)]]
+    daily = frame(spark, "lot_id string, t timestamp_ntz, price double", rows)
+    prices = weighted_competitor_prices(daily, Proximity.of(lots))
+    found = columns_of(prices.where("lot_id IN ('own', 'unlisted')"), "pressure", "price")
+    expected = [[1, 0.75, 0, 0, 0, 0], [12, 11.5, 10, 10, 10, 18]]
+    np.testing.assert_allclose(found, expected, atol=1e-4)
+
+
 def test_lowest_and_median_rates_equal_those_over_all_pairs(half_town):
     town = half_town
     days = [town.values(0.9), np.round(town.values(0.5) / 5), town.values(0.003)]
