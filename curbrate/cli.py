@@ -16,6 +16,7 @@ from curbrate.jobs.daily_price_table import DailyPriceTable
 from curbrate.jobs.export_releases import ExportReleases
 from curbrate.jobs.running_price_table import RunningPriceTables
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.operators.uploads import without_repeated_uploads
 from curbrate.plans.catalog import QUERIES
 from curbrate.rules import CompetitionRule, DemandRule, LinearRule
 from curbrate.session import build_session
@@ -116,7 +117,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, read = _BATCH_JOBS[options.name]
-    _with_parameters(job, dict(options.set))(read(spark, options.input), options.output)
+    if options.skip_repeats and read is not folder_records:
+        raise SystemExit(f"{options.name} reads no uploaded files for --skip-repeats to compare")
+    job, rows = _with_parameters(job, dict(options.set)), read(spark, options.input)
+    job(without_repeated_uploads(rows) if options.skip_repeats else rows, options.output)
     if options.view and not name_outputs(spark, options.output, options.view):
         raise SystemExit(f"{options.name} is done, but has no Parquet table for --view to name")
 
@@ -191,7 +195,10 @@ def _parser() -> argparse.ArgumentParser:
 
     batch_jobs = {name: job for name, (job, _) in _BATCH_JOBS.items()}
     add(_query, "show or store a query's result over a folder of input tables", QUERIES)
-    add(_run, "run a batch job on CSV files or on Parquet readings", batch_jobs)
+    run = add(_run, "run a batch job on CSV files or on Parquet readings", batch_jobs)
+    run.add_argument(
+        "--skip-repeats", action="store_true", help="of CSV files with the same readings, take one"
+    )
     add(_update, "apply new deliveries of Parquet readings to a stored table", _TABLES)
     stream = add(_stream, "process the files that have arrived in an inbox", _STREAM_JOBS)
     stream.add_argument("--follow", action="store_true", help="keep waiting for more files")

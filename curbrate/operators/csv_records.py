@@ -54,7 +54,8 @@ def judged_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _is_accepted() -> Column:
+def is_accepted() -> Column:
+    """Whether a row of `judged_records` is a reading."""
     return F.isnotnull("fields") & F.isnull("reason")
 
 
@@ -67,11 +68,16 @@ def bind_readings(judged: DataFrame, *others: Column | str) -> DataFrame:
 
     An absent or empty field is null.
     """
+    return bound_fields(judged.where(is_accepted()), *others)
+
+
+def bound_fields(judged: DataFrame, *others: Column | str) -> DataFrame:
+    """The columns of `bind_readings` for every one of the `judged_records`, accepted or not."""
     known = [
         _text(F.col("known_places")[index]).alias(name)
         for index, name in enumerate(HEADERS.values())
     ]
-    bound = judged.where(_is_accepted()).select("file_id", *known, *others)
+    bound = judged.select("file_id", *known, *others)
     return bound.withColumns({name: whole_number(F.col(name)) for name in _COUNTS})
 
 
@@ -96,7 +102,7 @@ def column_types(judged: DataFrame, keys: Iterable[str] = ("file_id",)) -> DataF
     """The `inferred_type` of each column per `keys`, with its filled and its empty fields."""
     field = F.col("field")
     return (
-        judged.withColumn("fields", F.when(_is_accepted(), F.col("fields")))
+        judged.withColumn("fields", F.when(is_accepted(), F.col("fields")))
         .select("file_id", "fields", F.posexplode("header").alias("place", "column_name"))
         .where(F.col("column_name").isNotNull())
         .withColumn("field", unquote(F.get("fields", F.col("place"))))
@@ -138,7 +144,7 @@ def readings_with_all_columns(judged: DataFrame, max_columns: int = MAX_COLUMNS)
         typed = text.cast(kind if kind in _VALUE_TYPES else "string")
         columns.append(typed.alias(name, metadata={"header": header}))
 
-    accepted = judged.where(_is_accepted())
+    accepted = judged.where(is_accepted())
     earlier = in_earlier_blocks(F.sum("count")).alias("earlier")
     numbered = accepted.join(accepted.groupBy(*BLOCK).count().select(*BLOCK, earlier), BLOCK)
     record_no = F.col("earlier") + so_far_in_block(F.row_number())

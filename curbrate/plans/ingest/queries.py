@@ -7,6 +7,7 @@ from curbrate.jobs.export_releases import ExportReleases
 from curbrate.operators.csv_records import column_types, extra_fields, judged_records, type_drift
 from curbrate.operators.features import FEATURES
 from curbrate.operators.ordering import first_rows, time_order, with_row_index
+from curbrate.operators.uploads import upload_report
 from curbrate.plans import inputs
 from curbrate.sources.csv_files import upload_records
 from curbrate.sources.tables import read_table
@@ -27,6 +28,11 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_drift(column_types(judged_records(_records(spark, data_dir))))
 
 
+def csv_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each uploaded file gave and lacked, and the file whose readings it only repeats."""
+    return upload_report(_records(spark, data_dir))
+
+
 def csv_priced_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded record with its features, its running price and its other fields, typed."""
     tables = loading.price_csv_records(_records(spark, data_dir), work_folder(spark, "priced-csv"))

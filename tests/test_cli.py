@@ -59,6 +59,17 @@ def test_a_job_takes_the_current_output_of_another(spark, data_dir):
     assert rows_of(current_table(spark, f"{data_dir}/loaded/accepted"), "ts") == [(march(1),)]
 
 
+def test_a_repeated_upload_is_skipped_on_request(spark, tmp_path):
+    (uploads := tmp_path / "uploads").mkdir()
+    (uploads / "first.csv").write_text("Occupancy,Capacity\n1,9\n")
+    (uploads / "again.csv").write_text("Capacity,Occupancy\n9,1\n")
+    options = [f"--input={uploads}", f"--output={tmp_path}/out", "--skip-repeats"]
+    main(["run", "load-csv", *options])
+    assert rows_of(current_table(spark, f"{tmp_path}/out/accepted"), "occupancy") == [(1,)]
+    with pytest.raises(SystemExit, match="no uploaded files"):
+        main(["run", "features", *options])
+
+
 def test_update(spark, data_dir):
     readings, output = f"{data_dir}/lot_readings.parquet", f"{data_dir}/prices"
     main(["update", "daily-prices", "--input", readings, "--output", output])

@@ -18,6 +18,7 @@ def empty_dir(tmp_path_factory) -> str:
     "name",
     [
         "csv_priced_table",
+        "csv_upload_report",
         "time_index",
         "linear_price_scenarios",
         "linear_price_incremental",
@@ -25,6 +26,7 @@ def empty_dir(tmp_path_factory) -> str:
         "clean_readings",
         "nearest_lots",
         "competitor_equilibrium",
+        "competitor_price_weighted",
         "export_releases",
         "readings_to_tariffs",
         "stream_backlog_ledger",
