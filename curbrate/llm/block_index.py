@@ -1,7 +1,7 @@
 """An index of whole-numbered vectors in blocks, and the pruned search of the blocks in one task.
 
-A vector's dimensions are its *terms*. A block is a range of documents in order of id. It has a
-forward index, which holds their weights term by term, and the least and greatest weight of each
+A vector's dimensions are its *terms*. A block is a range of documents, which it lists by id. It has
+a forward index, which holds their weights term by term, and the least and greatest weight of each
 term. A query's positive weights times the greatest, plus its negative ones times the least, bound
 every score in the block.
 """
@@ -34,7 +34,7 @@ _LONG = np.iinfo(np.int64)
 
 
 def cut_into_blocks(batches: Batches, block_size: int) -> Iterator[pa.RecordBatch]:
-    """`BLOCKS` of the `weights` in `batches`, which are sorted by `width` and `vec_id`."""
+    """`BLOCKS` of the `weights` in `batches`, which are sorted by `width` first."""
     for batch in batches:
         blocks = []
         for start, stop in pairwise(run_bounds(batch["width"].to_numpy()).tolist()):
@@ -182,6 +182,8 @@ def _shards(batches: Batches) -> Iterator[Shard]:
 
 
 def _block(ids: np.ndarray, weights: np.ndarray) -> dict:
+    by_id = np.argsort(ids)
+    ids, weights = ids[by_id], weights[by_id]
     weight_bytes = next((n for n in (1, 2, 4) if _largest(weights) < 2 ** (8 * n - 1)), 8)
     return {
         "width": weights.shape[1],

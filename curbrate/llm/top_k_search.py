@@ -8,7 +8,7 @@ busy. A *tile* is one group with one share, which streams past it.
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,11 +32,23 @@ def quantised(embeddings: DataFrame, scale: float = 256) -> DataFrame:
     return usable.select("vec_id", weights.alias("weights"))
 
 
-def build_index(vectors: DataFrame, block_size: int = 32) -> DataFrame:
+def leading_term() -> Column:
+    """An order for `build_index`: by the place of the weight farthest from 0, then by its value."""
+    high, low = F.array_max("weights"), F.array_min("weights")
+    weight = F.when(high.cast("double") + low >= 0, high).otherwise(low)
+    return F.struct(F.array_position("weights", weight), weight)
+
+
+def build_index(
+    vectors: DataFrame, block_size: int = 32, order: Column | str = "vec_id"
+) -> DataFrame:
     """Index `vectors` (`vec_id`, `weights`) as a table of `BLOCKS`, without a shuffle.
 
-    The more alike the documents with neighbouring ids are, the more blocks a search can skip. Rows
-    with a null id, null weights or a null among them are left out, and repeated rows each count.
+    Blocks are ranges of each partition in the given `order`, which changes no result. The more
+    alike the neighbours in it are, the more blocks a search can skip. Where ids say nothing about
+    content, order by a topic or by `leading_term`.
+
+    Rows with a null id, null weights or a null among them are left out. Repeated rows each count.
     """
     if block_size < 1:
         raise ValueError("a block must hold at least one vector")
@@ -44,8 +56,10 @@ def build_index(vectors: DataFrame, block_size: int = 32) -> DataFrame:
         F.size("weights").alias("width"),
         F.col("vec_id").cast("long"),
         F.col("weights").cast("array<long>"),
+        (F.col(order) if isinstance(order, str) else order).alias("place"),
     )
-    return rows.sortWithinPartitions("width", "vec_id").mapInArrow(
+    ordered = rows.sortWithinPartitions("width", "place", "vec_id").drop("place")
+    return ordered.mapInArrow(
         partial(cut_into_blocks, block_size=block_size), from_arrow_schema(BLOCKS)
     )
 

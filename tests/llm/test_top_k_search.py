@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbrate.llm.queries import TOP_MATCHES_SQL, top_matches
-from curbrate.llm.top_k_search import build_index, quantised, search
+from curbrate.llm.top_k_search import build_index, leading_term, quantised, search
 from curbrate.session import session_settings
 from tests.builders import rows_of
 from tests.comparing import assert_same_rows
@@ -53,6 +53,33 @@ def test_blocks_whose_bound_is_too_low_or_only_ties_are_never_scored(spark):
     assert rows_of(result) == [(0, 1, 1, 18), (0, 2, 2, 18)]
 
 
+@pytest.mark.parametrize("order", [leading_term, lambda: -F.col("vec_id")])
+def test_the_order_of_the_index_changes_no_ranking_and_no_tie(spark, order):
+    weights = np.random.default_rng(1).integers(-2, 3, (300, 3)).tolist()
+    docs = list(enumerate([*weights, [], [0, 0, 0], [-7]]))
+    vectors = table(spark, VECTORS, docs).withColumn("place", F.lit("taken"))
+    result = search(build_index(vectors, 5, order()), vectors.where("vec_id >= 240"), k=7)
+    assert rows_of(result) == best_by_all_pairs(docs, docs[240:], 7)
+
+
+def test_leading_terms_gather_scattered_topics_so_that_the_others_are_skipped(spark):
+    random = np.random.default_rng(2)
+    weights = random.integers(0, 3, (1600, 16))
+    weights[np.arange(1600), np.arange(1600) % 16] = random.integers(50, 90, 1600)
+    docs = list(enumerate(weights.tolist()))
+    vectors, is_on_topic = table(spark, VECTORS, docs).coalesce(1), F.col("highs")[0] >= 50
+    index = build_index(vectors, 4, leading_term())
+    # Made-up damage: whoever opens a block of another topic finds documents that beat all others.
+    spoilt = F.when(is_on_topic, F.col("forward")).otherwise(F.lit(bytes([99] * 64)))
+    # A block also ends with its batch, and the tests' usual batches are tiny.
+    full_blocks = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3000"}
+    with session_settings(spark, full_blocks | {"spark.sql.shuffle.partitions": "2"}):
+        assert build_index(vectors, 4).where(is_on_topic).count() == 100
+        assert index.where(is_on_topic).count() == 25
+        result = search(index.withColumn("forward", spoilt), vectors.where("vec_id = 0"), k=3)
+    assert rows_of(result) == best_by_all_pairs(docs, docs[:1], 3)
+
+
 def test_rankings_carry_over_from_shard_to_shard_for_more_queries_than_go_at_once(spark):
     weights = np.random.default_rng(0).integers(-9, 9, (14_000, 3))
     docs = list(enumerate(weights.tolist()))
