@@ -16,6 +16,7 @@ from curbrate.jobs.daily_price_table import DailyPriceTable
 from curbrate.jobs.export_releases import ExportReleases
 from curbrate.jobs.running_price_table import RunningPriceTables
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.operators.proximity import Proximity
 from curbrate.operators.uploads import without_repeated_uploads
 from curbrate.plans.catalog import QUERIES
 from curbrate.rules import CompetitionRule, DemandRule, LinearRule
@@ -65,6 +66,7 @@ _STREAM_JOBS = _FEED_JOBS | {
     "price-feed": running_prices.publish_price_feed,
     "lot-prices": lot_prices.publish_lot_prices,
     "competitor-prices": lot_prices.publish_competitor_prices,
+    "weighted-prices": lot_prices.publish_weighted_prices,
     "tariffs": publish_tariffs,
     "live-board": lot_prices.keep_live_board,
     "dedupe": monitoring.keep_first_arrivals,
@@ -73,6 +75,8 @@ _STREAM_JOBS = _FEED_JOBS | {
 }
 # The stream jobs whose result doesn't depend on how the files are cut into micro-batches.
 _FREELY_CUT = ("ingest", "live-board")
+# The parameters through which a stream job takes the geometry of the lots.
+_GEOMETRIES = {"neighbourhoods": Neighbourhoods, "proximity": Proximity}
 _TABLES = {
     "clean-readings": CleanReadingTable,
     "daily-prices": DailyPriceTable,
@@ -135,13 +139,13 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     start, values = _STREAM_JOBS[options.name], dict(options.set)
     max_files = int(values.pop("max_files", MAX_FILES)) if options.name in _FREELY_CUT else None
-    if "neighbourhoods" in inspect.signature(start).parameters:
+    for geometry in _GEOMETRIES.keys() & inspect.signature(start).parameters:
         if not options.lots:
             raise SystemExit(f"{options.name} needs --lots")
         lots = spark.read.schema(SCHEMAS["lots"]).parquet(options.lots)
         rule = CompetitionRule(**{n: values.pop(n) for n in ("radius_m", "pull") if n in values})
-        neighbourhoods = Neighbourhoods.of(lots, rule.radius_m)
-        start = partial(start, neighbourhoods=neighbourhoods, pull=rule.pull)
+        near = _GEOMETRIES[geometry].of(lots, rule.radius_m)
+        start = partial(start, pull=rule.pull, **{geometry: near})
     # Lines of the feed don't say when they arrived.
     lead_hours = None if options.name in _FEED_JOBS else values.pop("max_lead_hours", None)
     start = _with_parameters(start, values)
@@ -203,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream, "process the files that have arrived in an inbox", _STREAM_JOBS)
     stream.add_argument("--follow", action="store_true", help="keep waiting for more files")
     stream.add_argument("--archive", help="take the deliveries singly, and then move them here")
-    stream.add_argument("--lots", help="the register of lots, for competitor-prices and tariffs")
+    stream.add_argument("--lots", help="the register of lots, for the jobs with competition")
     return parser
 
 

@@ -56,7 +56,7 @@ class Proximity:
         )
 
     def _corner(self) -> Column:
-        """The corner of a point's cube. Moments about the Earth's centre would lose their digits."""
+        """The corner of a point's cube. Moments about the Earth's centre would lose digits."""
         side = 2.0 * self.radius_m
         return F.struct(*((F.floor(F.col("point")[a] / side) * side).alias(a) for a in AXES))
 

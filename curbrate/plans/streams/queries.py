@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbrate.functions.parsing import feed_time
 from curbrate.operators.features import MEASURES
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.operators.proximity import Proximity
 from curbrate.sources.inbox import MAX_FILES
 from curbrate.sources.tables import read_table
 from curbrate.streaming import feed, idle_flush, lot_prices, monitoring, running_prices
@@ -119,6 +120,13 @@ def stream_competitor_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_in_time_order(_raw(spark, data_dir), job).drop("competitor_mean")
 
 
+def stream_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lot's daily price adjusted as the day closes, the more so to the nearer neighbours."""
+    proximity = Proximity.of(read_table(spark, data_dir, "lots"))
+    job = partial(lot_prices.publish_weighted_prices, proximity=proximity)
+    return replay_in_time_order(_raw(spark, data_dir), job)
+
+
 def readings_to_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole system on a stream: smooth daily tariffs per lot and vehicle, with competition."""
     neighbourhoods = Neighbourhoods.of(read_table(spark, data_dir, "lots"))

@@ -1,5 +1,6 @@
 """Jobs that publish demand prices per lot from a stream of raw readings."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -12,6 +13,7 @@ from curbrate.operators.competition import competitor_prices
 from curbrate.operators.demand import ONE_DAY, with_price
 from curbrate.operators.features import FEATURES, complete_lot_readings, reading_features
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.operators.proximity import Proximity, weighted_competitor_prices
 from curbrate.rules import CompetitionRule, DemandRule
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
 from curbrate.streaming.runtime import StreamJob, append_to_table, for_each_batch
@@ -20,6 +22,7 @@ from curbrate.streaming.windows import closed_window_figures
 _ADJUSTED_PRICES = """
     lot_id string, t timestamp_ntz, own_price double, competitors bigint, competitor_mean double,
     price double"""
+_WEIGHTED_PRICES = "lot_id string, t timestamp_ntz, own_price double, pressure double, price double"
 _BOARD = f"""
     lot_id string, last_ts timestamp_ntz, obs_id bigint, occupancy bigint, capacity bigint,
     queue_length bigint, t timestamp_ntz, {Figures.schema()}, price double"""
@@ -51,15 +54,40 @@ def publish_competitor_prices(
 
     A day closes for all lots in the same micro-batch, so that batch holds every neighbour's price.
     """
-    table = BatchTable(raw.sparkSession, f"{folder}/prices", _ADJUSTED_PRICES)
+    adjust = partial(competitor_prices, neighbourhoods=neighbourhoods, pull=pull, bounds=tariff)
+    return _publish_adjusted(raw, folder, adjust, _ADJUSTED_PRICES, wait, tariff)
 
-    def adjust(days: DataFrame, number: int) -> None:
-        table.write(number, competitor_prices(days, neighbourhoods, pull, tariff))
+
+def publish_weighted_prices(
+    raw: DataFrame,
+    folder: str,
+    proximity: Proximity,
+    pull: float = CompetitionRule.pull,
+    wait: timedelta = timedelta(0),
+    tariff: DemandRule = DemandRule(),
+) -> StreamJob:
+    """Like `publish_competitor_prices`, but the nearer neighbours count for more."""
+    adjust = partial(weighted_competitor_prices, proximity=proximity, pull=pull, bounds=tariff)
+    return _publish_adjusted(raw, folder, adjust, _WEIGHTED_PRICES, wait, tariff)
+
+
+def _publish_adjusted(
+    raw: DataFrame,
+    folder: str,
+    adjust: Callable[[DataFrame], DataFrame],
+    schema: str,
+    wait: timedelta,
+    tariff: DemandRule,
+) -> StreamJob:
+    table = BatchTable(raw.sparkSession, f"{folder}/prices", schema)
+
+    def store(days: DataFrame, number: int) -> None:
+        table.write(number, adjust(days))
 
     readings = complete_lot_readings(reading_features(raw))
     figures = closed_window_figures(readings, ["lot_id"], wait=wait)
     own = with_price(figures, partial(demand_price, rule=tariff))
-    return for_each_batch(own.drop(*Figures._fields), folder, adjust, table.read)
+    return for_each_batch(own.drop(*Figures._fields), folder, store, table.read)
 
 
 def keep_live_board(raw: DataFrame, folder: str, formula: PriceFormula = demand_price) -> StreamJob:

@@ -93,7 +93,11 @@ def test_a_stream_with_an_archive_takes_its_backlog_singly(spark, tmp_path):
     assert not any(inbox.iterdir())
 
 
-def test_a_stream_with_its_own_tariff_radius_and_wait(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job, expected",
+    [("competitor-prices", [101.2, 101.2]), ("weighted-prices", [101.0046, 101.3954])],
+)
+def test_a_stream_with_its_own_tariff_radius_and_wait(spark, tmp_path, job, expected):
     readings = [reading("A", march(1), 30), reading("B", march(1), 70)]
     readings += [reading("A", march(2, "12:00")), reading("A", march(3, "05:00"))]
     lots = [("A", None, None, 0, 0), ("B", None, None, 0.008, 0)]
@@ -102,6 +106,6 @@ def test_a_stream_with_its_own_tariff_radius_and_wait(spark, tmp_path):
     pq.write_table(arrow_table("lot_readings", readings), tmp_path / "inbox" / "readings")
     paths = [f"--{name}={tmp_path}/{to}" for name, to in (("input", "inbox"), ("output", "out"))]
     values = ["--set=base_price=100", "--set=radius_m=900", "--set=pull=0.5", "--set=wait_hours=6"]
-    main(["stream", "competitor-prices", *paths, f"--lots={tmp_path}/lots.parquet", *values])
+    main(["stream", job, *paths, f"--lots={tmp_path}/lots.parquet", *values])
     prices = rows_of(spark.read.parquet(f"{tmp_path}/out/prices"), "t", "price")
-    assert prices == [(march(2), pytest.approx(101.2))] * 2
+    assert prices == [(march(2), pytest.approx(price)) for price in expected]
