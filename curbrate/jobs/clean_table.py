@@ -1,10 +1,15 @@
 """A stored table of clean readings, kept current as deliveries come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbrate.functions.clock import epoch_seconds
 from curbrate.operators.cleaning import VERSION_ORDER, plausible_readings, utilization
 from curbrate.operators.features import MEASURES, reading_features
+from curbrate.operators.skew import heavy_keys, is_among, rows_per_task
+from curbrate.session import shuffle_partitions
 from curbrate.sources.batch_tables import KeyedTable
 from curbrate.sources.deliveries import Backlog
 from curbrate.sources.views import name_keyed_table
@@ -16,6 +21,9 @@ _SCHEMA = """
     lot_id string, ts timestamp_ntz, received_at timestamp_ntz, obs_id bigint, occupancy bigint,
     capacity bigint, queue_length bigint, traffic bigint, is_special_day bigint,
     vehicle_weight double, versions bigint, superseded_id bigint, reading_date date"""
+# Dates are cut into lanes, which fall on partitions at random. It takes several each to load them
+# evenly, and every one may become a file.
+_LANES_PER_PARTITION = 8
 
 
 class CleanReadingTable:
@@ -48,20 +56,51 @@ class CleanReadingTable:
         versions = readings.withColumn("reading_date", F.col("ts").cast("date"))
         with short_lived_work(raw.sparkSession):
             versions = materialize(versions.select(*_KEY, *_VERSION), "new-versions")
-            stored = self.table.matching(versions).select(versions.columns)
-            merged = _with_winners(versions.union(stored).distinct())
-            self.table.write(self.table.next_batch(), merged, **backlog.receipt(max(backlog.sizes)))
+            self._merge(versions, backlog.receipt(max(backlog.sizes)))
 
+    def _merge(self, versions: DataFrame, receipt: dict) -> None:
+        """Few versions look up their stored rivals. Many are sorted once with their dates."""
+        table, spark = self.table, versions.sparkSession
+        dates = table.part_sizes(versions)
+        if sum(dates.values()) <= rows_per_task(spark):
+            stored = table.matching(versions).select(versions.columns)
+            table.write(table.next_batch(), _with_winners(versions.union(stored)), **receipt)
+            return
+        lanes = math.ceil(_LANES_PER_PARTITION * shuffle_partitions(spark) / len(dates))
+        rows = (
+            _without_floods(versions)
+            .union(table.read(dates).select(versions.columns))
+            .withColumn("lane", F.pmod(F.xxhash64("ts", "lot_id"), F.lit(lanes)))
+            .repartition("reading_date", "lane")
+        )
+        table.replace_parts(table.next_batch(), _with_winners(rows, "lane"), dates, **receipt)
 
-def _with_winners(versions: DataFrame) -> DataFrame:
-    winners = versions.groupBy(*_KEY).agg(
-        F.max(F.struct(*_VERSION)).alias("newest"), F.count("*").alias("versions")
-    )
-    winners = materialize(winners, "winning-versions")
-    superseded = (
-        versions.join(winners.where("versions > 1"), _KEY)
-        .where("obs_id != newest.obs_id")
-        .select(*versions.columns, F.col("obs_id").alias("superseded_id"))
+
+def _without_floods(versions: DataFrame) -> DataFrame:
+    """Thin out a flood of copies where it is read, since one task would have to sort all of it."""
+    timed = versions.withColumn("second", epoch_seconds(F.col("ts")))
+    if not (crowded := heavy_keys(timed, "second")):
+        return versions
+    is_crowded = is_among("second", crowded)
+    return timed.where(~is_crowded).union(timed.where(is_crowded).distinct()).drop("second")
+
+
+def _with_winners(versions: DataFrame, *groups: str) -> DataFrame:
+    """Each version once: the newest with the number of `versions`, the others as superseded."""
+    # With the date first, the rows need no second sort to be written by date.
+    rivals = Window.partitionBy("reading_date", *groups, "lot_id", "ts")
+    newest_first = rivals.orderBy(*map(F.desc, _VERSION))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    version, wins = F.struct(*_VERSION), F.row_number().over(newest_first) == 1
+    is_superseded = F.col("obs_id") != F.first("obs_id").over(whole)
+    return (
+        versions.withColumn("is_copy", F.lag(version).over(newest_first).eqNullSafe(version))
+        .where(~F.col("is_copy"))
+        .select(
+            *_KEY,
+            *_VERSION,
+            F.when(wins, F.count("*").over(whole)).alias("versions"),
+            F.when(is_superseded, F.col("obs_id")).alias("superseded_id"),
+        )
+        .where(F.isnotnull("versions") | F.isnotnull("superseded_id"))
     )
-    current = winners.select(*_KEY, "newest.*", "versions")
-    return current.unionByName(superseded, allowMissingColumns=True)

@@ -129,14 +129,14 @@ class KeyedTable(BatchTable):
 
         Other parts' files aren't opened. For few changes, other rows aren't shuffled either.
         """
-        sizes = self._sizes(changes) if self.parts() else {}
+        sizes = self.part_sizes(changes) if self.parts() else {}
         keys = broadcast_if_few(changes.select(self.key), sum(sizes.values()))
         return self.read(sizes).join(keys, self.key, "left_semi")
 
     def write(self, number: int, rows: DataFrame, **note) -> DataFrame:
         """Upsert `rows` as batch `number`, at the same cost as `matching`, and return them."""
         rows = materialize(self._with_part(rows).to(self.schema), "changed-rows")
-        keys, sizes = rows.select(self.key), self._sizes(rows)
+        keys, sizes = rows.select(self.key), self.part_sizes(rows)
         is_few = sum(sizes.values()) <= rows_per_task(self.spark)
         # Against stored keys, Spark can divide the rows of a heavy one.
         keys = F.broadcast(keys) if is_few else materialize(keys.distinct(), "changed-keys")
@@ -145,6 +145,19 @@ class KeyedTable(BatchTable):
         self._store(number, gathered(rows, self.split_by).unionByName(others), note)
         return rows
 
+    def replace_parts(self, number: int, rows: DataFrame, parts: Iterable[str], **note) -> None:
+        """Store `rows`, as they are partitioned, as all that `parts` hold from batch `number` on.
+
+        Each row must lie in one of `parts`, and each of these must get a row.
+        """
+        note["parts"] = self.parts(number) | dict.fromkeys(parts, number)
+        self._store(number, self._with_part(rows).to(self.schema), note)
+
+    def part_sizes(self, rows: DataFrame) -> dict[str, int]:
+        """The parts in which `rows` belong, each with its number of them."""
+        part = F.col(self.split_by).cast("string")
+        return dict(self._with_part(rows).groupBy(part).count().collect())
+
     def superseded(self) -> list[str]:
         """The folders of the batches that no reader or rerun needs, for the owner to expire."""
         latest = self.latest_batch()
@@ -156,7 +169,3 @@ class KeyedTable(BatchTable):
     def _with_part(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(_KEY_BUCKETS))
         return rows.withColumn("bucket", bucket) if self.split_by == "bucket" else rows
-
-    def _sizes(self, rows: DataFrame) -> dict[str, int]:
-        part = F.col(self.split_by).cast("string")
-        return dict(self._with_part(rows).groupBy(part).count().collect())

@@ -18,6 +18,33 @@ def damage(folder: Path, pattern: str) -> None:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that `action` writes to shuffles if no table is broadcast just for being small."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def stage_memory(spark: SparkSession, action: Callable[[], object]) -> float:
+    """The bytes that a task of the hungriest stage of `action` takes to sort, join and group."""
+    stages = _stages(spark, action)
+    return max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages)
+
+
+def broadcasts(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of tables that `action` gathers on the driver in order to broadcast them."""
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def next_execution() -> int:
+        spark.range(1).collect()
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId() + 1
+
+    first = next_execution()
+    action()
+    known = [n for n in range(first, next_execution()) if store.execution(n).isDefined()]
+    plans = [store.planGraph(n).allNodes() for n in known]
+    return [p.apply(at).name() for p in plans for at in range(p.size())].count("BroadcastExchange")
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -25,4 +52,4 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     context.listenerBus().waitUntilEmpty()
     stages = range(first_stage, context.dagScheduler().nextStageId())
     known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+    return [context.statusStore().lastStageAttempt(n) for n in known]
