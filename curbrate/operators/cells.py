@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbrate.functions.geo import AXES, chord_m
-from curbrate.operators.skew import heavy_keys, spread_join
+from curbrate.operators.skew import heavy_keys, sorted_join
 from curbrate.session import shuffle_partitions
 from curbrate.workspace import materialize
 
@@ -40,7 +40,7 @@ def cell_paths(sites: DataFrame, side_m: float) -> DataFrame:
         return (at == 0) | (cell["count"] < F.get("nested", at - 1)["count"])
 
     return (
-        spread_join(placed, sizes, ["cell"], heavy=heavy, spread_by=["site"])
+        sorted_join(placed, sizes, ["cell"], heavy=heavy, spread_by=["site"])
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("count", "cell")), asc=False).alias("nested"))
         .select("site", F.filter("nested", is_smaller)["cell"].alias("cells"))
@@ -81,7 +81,7 @@ def circle_covers(searches: DataFrame, paths: DataFrame, radius_m: float) -> Dat
     for top in range(0, boxes.agg(F.max("depth")).first()[0] + 1, _STRIDE):
         below = boxes.where(F.col("depth").between(top, top + _STRIDE - 1))
         heavy = heavy_keys(crossed, "start")
-        met = spread_join(crossed, below, ["start"], heavy=heavy, spread_by=["site"])
+        met = sorted_join(crossed, below, ["start"], heavy=heavy, spread_by=["site"])
         met = materialize(met.where(is_needed).select("site", "cell", if_crossed), "cells-met")
         covers.append(met.where(point.isNull()).drop("point"))
         crossed = met.where(point.isNotNull()).withColumnRenamed("cell", "start")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbrate.functions import geo
 from curbrate.operators.cells import cell_paths, circle_covers
-from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, spread_join
+from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, shuffled, sorted_join
 from curbrate.rules import CompetitionRule
 from curbrate.workspace import materialize
 
@@ -70,9 +70,9 @@ class Neighbourhoods:
             return cls(lot_sites, materialize(pairs, "site-pairs"), None, heavy, {})
 
         heavy_cubes = heavy_keys(crowded, "cube", size=F.col("count"))
-        dense = spread_join(homes, crowded, ["cube"], heavy=heavy_cubes, spread_by=["site"])
+        dense = sorted_join(homes, crowded, ["cube"], heavy=heavy_cubes, spread_by=["site"])
         to_site = F.array_append(F.coalesce("cells", F.array()), F.col("site"))
-        paths = homes.join(cell_paths(dense, 2.0 * radius_m), "site", "left")
+        paths = homes.join(shuffled(cell_paths(dense, 2.0 * radius_m)), "site", "left")
         paths = materialize(paths.withColumn("cells", to_site), "cell-paths")
         searches = with_cubes_around(paths.select("site", "point"), side, F.lit(radius_m))
         cover = circle_covers(searches, paths, radius_m)
@@ -81,7 +81,7 @@ class Neighbourhoods:
             return cls(lot_sites, cover, members, heavy, heavy_keys(cover, "cell", pairwise=True))
 
         twins, cover, members = _merge_twins(cover, paths)
-        renamed = spread_join(lot_sites, twins, ["site"], heavy=heavy, spread_by=["lot_id"])
+        renamed = sorted_join(lot_sites, twins, ["site"], heavy=heavy, spread_by=["lot_id"])
         lot_sites = materialize(renamed.select("lot_id", F.col("twin").alias("site")), "sites")
         heavy = heavy_keys(lot_sites, "site")
         return cls(lot_sites, cover, members, heavy, heavy_keys(cover, "cell", pairwise=True))
@@ -89,7 +89,8 @@ class Neighbourhoods:
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each lot's `site`. A lot without a position gets a site of its own, near nothing."""
         own_site = F.concat(F.lit("lot "), "lot_id")
-        return rows.join(self.lot_sites, "lot_id", "left").withColumn(
+        # A task holds its share of the register, so `rows` needn't be sorted nor either broadcast.
+        return rows.join(self.lot_sites.hint("shuffle_hash"), "lot_id", "left").withColumn(
             "site", F.coalesce("site", own_site)
         )
 
@@ -98,7 +99,7 @@ class Neighbourhoods:
         if self.members is None:
             return rows.withColumnRenamed("site", "cell")
         heavy, varying = self.heavy_sites, rows.columns
-        placed = spread_join(rows, self.members, ["site"], heavy=heavy, spread_by=varying)
+        placed = sorted_join(rows, self.members, ["site"], heavy=heavy, spread_by=varying)
         return placed.drop("site")
 
     def share(self, per_cell: DataFrame) -> DataFrame:
@@ -108,12 +109,12 @@ class Neighbourhoods:
     def open(self, links: DataFrame, per_cell: DataFrame, *keys: str) -> DataFrame:
         """Join `links` between a `site` and a `cell` with a table by cell and `keys`."""
         heavy = self.well_linked_cells
-        return spread_join(links, per_cell, ["cell", *keys], heavy=heavy, spread_by=["site"])
+        return sorted_join(links, per_cell, ["cell", *keys], heavy=heavy, spread_by=["site"])
 
     def attach(self, rows: DataFrame, per_site: DataFrame, *keys: str) -> DataFrame:
         """Left join located `rows` with a table that has one row per site and `keys`."""
         on = ["site", *keys]
-        return spread_join(rows, per_site, on, "left", heavy=self.heavy_sites, spread_by=["lot_id"])
+        return sorted_join(rows, per_site, on, "left", heavy=self.heavy_sites, spread_by=["lot_id"])
 
 
 def with_own_cube(rows: DataFrame, side: Column) -> DataFrame:
@@ -142,7 +143,7 @@ def close_pairs(
     crowded = _crowded_cubes(points, radius_m) if crowded is None else crowded
     distance = geo.great_circle_m(F.col("point"), F.col("other_point"))
     return (
-        spread_join(searches, targets, ["cube"], heavy=crowded, spread_by=[key])
+        sorted_join(searches, targets, ["cube"], heavy=crowded, spread_by=[key])
         .select(key, other_key, distance.alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )
@@ -160,13 +161,13 @@ def _merge_twins(cover: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFra
     """
     marks = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "cell"))) for seed in (0, 1))
     twins = materialize(cover.groupBy("site").agg(F.concat_ws(":", *marks).alias("twin")), "twins")
-    deputies = twins.groupBy("twin").agg(F.min("site").alias("site"))
+    deputies = shuffled(twins.groupBy("twin").agg(F.min("site").alias("site")))
     held = paths.join(deputies, "site").select("twin", F.explode("cells").alias("cell"))
     seen = cover.join(deputies, "site").select("twin", "cell")
 
     def among(rows: DataFrame, others: DataFrame, purpose: str) -> DataFrame:
         cells, heavy = others.select("cell").distinct(), heavy_keys(rows, "cell")
-        used = spread_join(rows, cells, ["cell"], heavy=heavy, spread_by=["twin"])
+        used = sorted_join(rows, cells, ["cell"], heavy=heavy, spread_by=["twin"])
         return materialize(used.select(F.col("twin").alias("site"), "cell"), purpose)
 
     return twins, among(seen, held, "circle-covers"), among(held, seen, "cell-members")

@@ -45,6 +45,15 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= rows_per_task(rows.sparkSession) else rows
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have a join with `rows` shuffle both its sides, because both grow with the input.
+
+    Spark judges a table by its compressed files, and takes no account of what `explode` adds. It
+    would thus gather tables on the driver that take many times its limit for a broadcast.
+    """
+    return rows.hint("merge")
+
+
 def is_among(key: str, values: Collection) -> Column:
     """Like `isin`, but null is a value like any other and the answer is never null."""
     listed = F.col(key).isin([value for value in values if value is not None])
@@ -73,6 +82,19 @@ def spread_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def sorted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    heavy: HeavyKeys,
+    spread_by: Sequence[str | Column],
+) -> DataFrame:
+    """A `spread_join` of two tables that grow with the input, so that neither is broadcast."""
+    return spread_join(rows, shuffled(lookup), on, how, heavy=heavy, spread_by=spread_by)
+
+
 def _salts(key: str, heavy: HeavyKeys, available: int) -> Column:
     """Each row's number of salts. As powers of two, they take only a few set lookups to find."""
     rows_per_salt = sum(heavy.values()) / available

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbrate.jobs.clean_table import CleanReadingTable
+from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.plans.catalog import QUERIES
 from tests import measuring
 from tests.builders import frame, march, reading, rows_of
 
@@ -23,3 +25,21 @@ def test_a_large_delivery_is_merged_in_one_shuffle_without_its_copies(spark, tmp
     counts = table.read().groupBy("occupancy", "versions").count()
     assert rows_of(counts) == [(10, 1, 600), (20, 2, 200)]
     assert table.table.parts() == {"2024-03-01": 0, "2024-03-02": 1}
+
+
+def test_a_crowded_town_is_mapped_without_a_broadcast(spark):
+    position = [(10 + F.col("id") / 20_000).alias("latitude"), F.lit(20.0).alias("longitude")]
+    lots, found = spark.range(300).select(F.hex("id").alias("lot_id"), *position), []
+    assert measuring.broadcasts(spark, lambda: found.append(Neighbourhoods.of(lots))) == 0
+    assert found[0].members is not None
+
+
+@pytest.mark.parametrize(
+    "name, bounded_tables",
+    [
+        ("competitor_price", 0),
+    ],
+)
+def test_only_tables_of_a_bounded_size_are_broadcast(spark, sample_dir, name, bounded_tables):
+    query = QUERIES[name]
+    assert measuring.broadcasts(spark, lambda: query(spark, sample_dir).collect()) == bounded_tables
