@@ -14,6 +14,7 @@ from curbrate.functions.pricing import clamp, is_finite
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.operators.price_history import with_price_in_force
 from curbrate.operators.price_reports import PRICE_DECIMALS
+from curbrate.operators.skew import shuffled
 from curbrate.rules import CompetitionRule, DemandRule
 from curbrate.workspace import materialize
 
@@ -198,14 +199,13 @@ def reroute_suggestions(
     Ties go to the lot with more free spaces, then to the lesser lot id.
     """
     free = F.col("capacity") - F.col("occupancy")
-    spaces = neighbourhoods.locate(grid.select("lot_id", "mark", free.alias("free_spaces")))
-    spaces = materialize(spaces, "free-spaces")
-    full = spaces.where(F.col("free_spaces") <= 0).drop("free_spaces")
+    spaces = materialize(grid.select("lot_id", "mark", free.alias("free_spaces")), "free-spaces")
+    full = neighbourhoods.locate(spaces.where(F.col("free_spaces") <= 0).drop("free_spaces"))
 
     # Few lots are full at any moment, so only the lots next to one are priced.
-    asks = full.select("site", "mark").distinct().join(neighbourhoods.cover, "site")
-    with_room = neighbourhoods.by_cell(spaces.where(F.col("free_spaces") > 0))
-    with_room = with_room.join(asks.select("cell", "mark").distinct(), ["cell", "mark"])
+    asks = full.select("site", "mark").distinct().join(shuffled(neighbourhoods.cover), "site")
+    asked = asks.select("cell", "mark").distinct()
+    with_room = neighbourhoods.in_cells(spaces.where(F.col("free_spaces") > 0), asked, "mark")
     offer = F.struct(
         F.round("price", PRICE_DECIMALS),
         -F.col("free_spaces"),

@@ -102,6 +102,13 @@ class Neighbourhoods:
         placed = sorted_join(rows, self.members, ["site"], heavy=heavy, spread_by=varying)
         return placed.drop("site")
 
+    def in_cells(self, rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+        """`locate` and `by_cell` in one shuffle of `rows`, for the `wanted` cells and `keys`."""
+        lots = materialize(self.by_cell(self.locate(rows.select("lot_id").distinct())), "lot-cells")
+        heavy = heavy_keys(lots, "cell", pairwise=True)
+        asked = sorted_join(lots, wanted, ["cell"], heavy=heavy, spread_by=["lot_id"])
+        return rows.join(shuffled(asked), ["lot_id", *keys])
+
     def share(self, per_cell: DataFrame) -> DataFrame:
         """Repeat each cell's rows for every `site` whose circle it helps to cover."""
         return self.open(self.cover, per_cell)

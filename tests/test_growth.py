@@ -38,6 +38,7 @@ def test_a_crowded_town_is_mapped_without_a_broadcast(spark):
     "name, bounded_tables",
     [
         ("competitor_price", 0),
+        ("reroute_suggestions", 0),
     ],
 )
 def test_only_tables_of_a_bounded_size_are_broadcast(spark, sample_dir, name, bounded_tables):
