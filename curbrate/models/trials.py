@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curbrate.functions import clock
 from curbrate.functions.pricing import clamp
 from curbrate.operators.cleaning import CONGESTED, UNDERUSED, utilization
+from curbrate.operators.skew import shuffled
 from curbrate.rules import DemandRule
 
 # The hourly rates that trials draw from.
@@ -62,7 +63,7 @@ def evaluate_models(
         _with_quotes(hours, running, adjusted)
         .fillna(float(base_price), _STAMPED_MODELS)
         .withColumn("flat", F.lit(float(base_price)))
-        .join(lots.select("lot_id", "town"), "lot_id", "left")
+        .join(shuffled(lots.select("lot_id", "town")), "lot_id", "left")
         .unpivot(["town", *hours.columns], ["flat", *_STAMPED_MODELS], "model", "quote")
         .withColumn("nearness", _nearness(F.col("quote"), F.col("tried_rate")))
     )
