@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbrate.functions.clock import day_number
 from curbrate.operators.competition import latest_sighting, sightings
+from curbrate.operators.skew import shuffled
 from curbrate.operators.usage import lot_towns
 
 
@@ -29,7 +30,7 @@ def lot_responses(readings: DataFrame, rates: DataFrame) -> DataFrame:
         readings.groupBy(day_number(F.col("ts")).alias("day"), "lot_id")
         .agg(F.avg("utilization").alias("utilization"))
         .where(F.col("utilization") > 0)
-        .join(rates, ["day", "lot_id"])
+        .join(shuffled(rates), ["day", "lot_id"])
         .groupBy("lot_id")
         .agg(
             days.alias("lot_days"),
@@ -45,7 +46,7 @@ def lot_responses(readings: DataFrame, rates: DataFrame) -> DataFrame:
 def town_elasticities(responses: DataFrame, lots: DataFrame) -> DataFrame:
     """Per town, the percent by which utilization changes when the rate rises by one percent."""
     return (
-        responses.join(lot_towns(lots), "lot_id")
+        responses.join(shuffled(lot_towns(lots)), "lot_id")
         .groupBy("town")
         .agg(
             F.count("*").alias("lot_count"),

@@ -9,7 +9,7 @@ from curbrate.models.training import holdout_start
 from curbrate.operators.cleaning import CONGESTED, UNDERUSED
 from curbrate.operators.competition import with_neighbour_mean
 from curbrate.operators.neighbours import Neighbourhoods
-from curbrate.operators.skew import heavy_keys, spread_join
+from curbrate.operators.skew import heavy_keys, shuffled, sorted_join, spread_join
 from curbrate.operators.usage import lot_towns
 from curbrate.rules import CompetitionRule, DemandRule
 from curbrate.workspace import materialize, scaffolding
@@ -120,7 +120,7 @@ def _response_model(
             F.avg("utilization").alias("utilization"),
             F.stddev_pop("utilization").alias("deviation"),
         )
-        markets = _lot_markets(readings, posted_rates, lots, radius_m)
+        markets = shuffled(_lot_markets(readings, posted_rates, lots, radius_m))
         return keep(hours.join(markets, "lot_id", "left").fillna({"elasticity": _PRIOR_ELASTICITY}))
 
 
@@ -143,7 +143,7 @@ def _lot_markets(
     evidence = F.col("elasticity") * days + _PRIOR_ELASTICITY * _PRIOR_LOT_DAYS
     elasticity = F.least(evidence / (days + _PRIOR_LOT_DAYS), F.lit(_WEAKEST_ELASTICITY))
     towns, by_town = lot_towns(lots), town_elasticities(lot_responses(readings, credible), lots)
-    elasticities = spread_join(
+    elasticities = sorted_join(
         towns, by_town, ["town"], heavy=heavy_keys(towns, "town"), spread_by=["lot_id"]
     ).select("lot_id", elasticity.alias("elasticity"))
 
@@ -153,5 +153,5 @@ def _lot_markets(
     return (
         with_neighbour_mean(usual_rates, "posted_rate", Neighbourhoods.of(lots, radius_m))
         .select("lot_id", "posted_rate", F.col("competitor_mean").alias("rival_rate"))
-        .join(elasticities, "lot_id", "left")
+        .join(shuffled(elasticities), "lot_id", "left")
     )
