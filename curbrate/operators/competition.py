@@ -112,7 +112,7 @@ def rival_rate_gaps(
 
     lower = rival_rate("middle", F.floor((rivals + 1) / 2) - F.floor(seen / 2))
     upper = rival_rate("middle", F.floor(rivals / 2) + 1 - F.floor(seen / 2))
-    prices = daily.select("lot_id", "t", "price").join(rates, ["lot_id", "t"], "left")
+    prices = daily.select("lot_id", "t", "price").join(shuffled(rates), ["lot_id", "t"], "left")
     return (
         neighbourhoods.attach(neighbourhoods.locate(prices), ranked, "t")
         .withColumn("rivals", F.zeroifnull(seen - own_rate.isNotNull().cast("int")))
