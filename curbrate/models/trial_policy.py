@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbrate.models.policy import response_model_before, utilization_at
 from curbrate.models.training import holdout_start
 from curbrate.operators.cleaning import CONGESTED, UNDERUSED
+from curbrate.operators.skew import shuffled
 from curbrate.rules import DemandRule
 
 _DEMAND_BANDS = 10
@@ -44,7 +45,7 @@ def trial_policy(
         trials.where(F.col("hour_start") < cutoff)
         .groupBy("lot_id", F.hour("hour_start").alias("hour_of_day"), "tried_rate")
         .agg(F.count("*").alias("trials"), F.count_if(is_healthy).alias("healthy"))
-        .join(hours, ["lot_id", "hour_of_day"])
+        .join(shuffled(hours), ["lot_id", "hour_of_day"])
         .groupBy("situation", F.col("tried_rate").alias("price"))
         .agg(F.sum("trials").alias("trials"), F.sum("healthy").alias("healthy"))
         .withColumn("healthy_chance", chance)
