@@ -9,7 +9,7 @@ from curbrate.models.training import holdout_start
 from curbrate.operators.cleaning import CONGESTED, UNDERUSED
 from curbrate.operators.competition import with_neighbour_mean
 from curbrate.operators.neighbours import Neighbourhoods
-from curbrate.operators.skew import heavy_keys, shuffled, sorted_join, spread_join
+from curbrate.operators.skew import heavy_keys, shuffled, sorted_join
 from curbrate.operators.usage import lot_towns
 from curbrate.rules import CompetitionRule, DemandRule
 from curbrate.workspace import materialize, scaffolding
@@ -80,7 +80,7 @@ def response_check(
     cutoff = holdout_start(trials, "hour_start")
     model = response_model_before(cutoff, readings, posted_rates, lots)
     held_out = trials.where(F.col("hour_start") >= cutoff).withColumnRenamed("utilization", "seen")
-    scored = spread_join(
+    scored = sorted_join(
         held_out.withColumn("hour_of_day", F.hour("hour_start")),
         model.where(F.isnotnull("posted_rate")),
         ["lot_id", "hour_of_day"],
