@@ -50,34 +50,50 @@ def _merge_neighbours(
     """Merge the pieces of each lot and scope that continue one another.
 
     A null `previous_value` or `next_ts` marks an end at which a piece hasn't met its neighbour yet.
+    The last piece of a stretch stands for it. Grouping would hold an entry for nearly every piece.
     """
     in_order = Window.partitionBy("scope", "lot_id").orderBy("first_ts")
     value_before = F.lag("value").over(in_order)
     continues = F.col("previous_value").isNull() & value_before.eqNullSafe(F.col("value"))
     if max_pause is not None:
         continues &= F.col("first_ts") <= F.lag("last_ts").over(in_order) + max_pause
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    before = (F.col("reached") - F.col("readings")).alias("before")
+    opening = F.when(F.col("starts"), F.struct("first_ts", "previous_value", before))
+
+    def peak(name: str) -> Column:
+        # A later stretch outranks all earlier ones, whatever their values.
+        return F.max(F.struct("opening.first_ts", name)).over(so_far)[name]
+
     return (
         pieces.withColumn("scope", scope)
         .withColumns(
             {
-                "starts": ~continues,
+                "starts": ~continues | F.lag("first_ts").over(in_order).isNull(),
                 "previous_value": F.coalesce("previous_value", value_before),
                 "next_ts": F.coalesce("next_ts", F.lead("first_ts").over(in_order)),
+                "reached": F.sum("readings").over(so_far),
             }
         )
-        .withColumn(
-            "run", F.count_if("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        .withColumns(
+            {
+                "opening": F.last(opening, ignorenulls=True).over(so_far),
+                "ends": F.lead("starts", default=True).over(in_order),
+            }
         )
-        .groupBy("scope", "lot_id", "run", "value")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("readings").alias("readings"),
-            F.min_by("previous_value", "first_ts").alias("previous_value"),
-            F.max_by("next_ts", "first_ts").alias("next_ts"),
-            *(F.max(name).alias(name) for name in peaks),
+        .select(
+            "lot_id",
+            "value",
+            "opening.first_ts",
+            "last_ts",
+            (F.col("reached") - F.col("opening.before")).alias("readings"),
+            "opening.previous_value",
+            "next_ts",
+            *(peak(name).alias(name) for name in peaks),
+            "ends",
         )
-        .drop("scope", "run")
+        .where("ends")
+        .drop("ends")
     )
 
 

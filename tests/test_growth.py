@@ -50,3 +50,9 @@ def test_a_crowded_town_is_mapped_without_a_broadcast(spark):
 def test_only_tables_of_a_bounded_size_are_broadcast(spark, sample_dir, name, bounded_tables):
     query = QUERIES[name]
     assert measuring.broadcasts(spark, lambda: query(spark, sample_dir).collect()) == bounded_tables
+
+
+@pytest.mark.parametrize("name", ["stuck_sensors", "capacity_history", "congestion_episodes"])
+def test_stretches_are_found_without_a_table_of_them_in_memory(spark, sample_dir, capsys, name):
+    QUERIES[name](spark, sample_dir).explain()
+    assert "Aggregate" not in capsys.readouterr().out
