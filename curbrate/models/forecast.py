@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbrate.functions import clock
 from curbrate.functions.pricing import clamp
 from curbrate.models.training import HOLDOUT_DAYS, MILLION, holdout_start, millionths
+from curbrate.operators.skew import rows_per_task
 from curbrate.workspace import materialize
 
 # The effects that are added to a lot's mean, from coarse to fine. Each is the mean of what the
@@ -31,7 +32,10 @@ def utilization_forecast(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS)
     def past_sum(value: Column, *keys: str) -> Column:
         return F.sum(F.when(is_past, value)).over(Window.partitionBy("lot_id", *keys))
 
-    rows = hours.withColumns(
+    # A task sorts its hours anew for every effect, so there are as many tasks as keep them few.
+    spark = hours.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, hours.count() // rows_per_task(spark) + 1)
+    rows = hours.repartition(tasks, "lot_id").withColumns(
         {
             "hour": F.hour("hour_start"),
             "weekend": clock.is_weekend(F.col("hour_start")),

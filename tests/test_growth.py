@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbrate.jobs.clean_table import CleanReadingTable
+from curbrate.models.forecast import utilization_forecast
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans.catalog import QUERIES
 from tests import measuring
-from tests.builders import frame, march, reading, rows_of
+from tests.builders import clean_of, frame, march, reading, rows_of
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -56,3 +57,11 @@ def test_only_tables_of_a_bounded_size_are_broadcast(spark, sample_dir, name, bo
 def test_stretches_are_found_without_a_table_of_them_in_memory(spark, sample_dir, capsys, name):
     QUERIES[name](spark, sample_dir).explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_more_lots_are_forecast_by_more_tasks_not_by_larger_ones(spark):
+    readings = [reading(f"lot {number}", march(day)) for number in range(300) for day in (1, 20)]
+    forecasts = utilization_forecast(clean_of(spark, readings))
+    sizes = [size for _, size in forecasts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 and max(sizes) <= 30
