@@ -15,7 +15,9 @@ from curbrate.functions.geo import AXES, chord_m
 from curbrate.functions.pricing import clamp
 from curbrate.operators.competition import own_prices
 from curbrate.operators.neighbours import Neighbourhoods, located_lots
+from curbrate.operators.skew import shuffled
 from curbrate.rules import CompetitionRule, DemandRule
+from curbrate.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class Proximity:
         """Work out the geometry of `lots` once, for any number of days and values."""
         near = Neighbourhoods.of(lots, radius_m, merge_twins=False)
         lot_sites = located_lots(lots).select("lot_id", "site", "point")
-        cover = near.cover.join(lot_sites.select("site", "point").distinct(), "site")
+        cover = near.cover.join(shuffled(lot_sites.select("site", "point").distinct()), "site")
+        cover = materialize(cover, "placed-covers")
         return cls(replace(near, lot_sites=lot_sites, cover=cover), radius_m)
 
     def with_sums(self, rows: DataFrame, values: Mapping[str, Column], *keys: str) -> DataFrame:

@@ -46,6 +46,7 @@ def test_a_crowded_town_is_mapped_without_a_broadcast(spark):
         ("rival_rate_gap", 0),
         ("trial_price_policy", 1),
         ("price_response_check", 0),
+        ("stream_weighted_price", 0),
     ],
 )
 def test_only_tables_of_a_bounded_size_are_broadcast(spark, sample_dir, name, bounded_tables):
