@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbrate.files import Location
+from curbrate.session import session_settings
 from curbrate.sources.batch_tables import BatchTable
 from curbrate.workspace import temporary_folder
 
 # Small row groups let many tasks share a delivery that one task wrote.
 _ROW_GROUP_BYTES = 4 * 2**20
+# A task keeps a file open per delivery, up to this many, instead of sorting all that it reads.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class ChangedDeliveryError(RuntimeError):
@@ -57,7 +60,8 @@ def stage_deliveries(
 ) -> dict[int, Location]:
     """Write a folder per delivery into the new `folder`, in one pass; return them in order."""
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).save(folder.path, file_format)
+    with session_settings(rows.sparkSession, _OPEN_FILES):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).save(folder.path, file_format)
     numbers = [int(name.split("=")[1]) for name in folder.names() if name.startswith("delivery=")]
     return {number: folder / f"delivery={number}" for number in sorted(numbers)}
 

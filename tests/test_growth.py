@@ -5,10 +5,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from curbrate.files import Location
 from curbrate.jobs.clean_table import CleanReadingTable
 from curbrate.models.forecast import utilization_forecast
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans.catalog import QUERIES
+from curbrate.sources.deliveries import stage_deliveries
 from tests import measuring
 from tests.builders import clean_of, frame, march, reading, rows_of
 
@@ -66,3 +68,9 @@ def test_more_lots_are_forecast_by_more_tasks_not_by_larger_ones(spark):
     forecasts = utilization_forecast(clean_of(spark, readings))
     sizes = [size for _, size in forecasts.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 300 and max(sizes) <= 30
+
+
+def test_a_table_is_cut_into_deliveries_without_holding_its_rows(spark, tmp_path):
+    rows, folder = spark.range(800), Location(spark, f"{tmp_path}/staged")
+    assert measuring.stage_memory(spark, lambda: stage_deliveries(rows, rows.id % 8, folder)) == 0
+    assert rows_of(spark.read.parquet(folder.path)) == [(n, n % 8) for n in range(800)]
