@@ -11,6 +11,7 @@ from curbrate.models.forecast import utilization_forecast
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans.catalog import QUERIES
 from curbrate.sources.deliveries import stage_deliveries
+from curbrate.streaming import replay
 from tests import measuring
 from tests.builders import clean_of, frame, march, reading, rows_of
 
@@ -74,3 +75,18 @@ def test_a_table_is_cut_into_deliveries_without_holding_its_rows(spark, tmp_path
     rows, folder = spark.range(800), Location(spark, f"{tmp_path}/staged")
     assert measuring.stage_memory(spark, lambda: stage_deliveries(rows, rows.id % 8, folder)) == 0
     assert rows_of(spark.read.parquet(folder.path)) == [(n, n % 8) for n in range(800)]
+
+
+@pytest.mark.parametrize("name", ["stream_queue_sessions"])
+def test_readings_are_cut_into_spans_without_holding_them(spark, sample_dir, monkeypatch, name):
+    held = []
+
+    def measured(*arguments) -> dict:
+        spans = {}
+        memory = measuring.stage_memory(spark, lambda: spans.update(stage_deliveries(*arguments)))
+        held.append(memory)
+        return spans
+
+    monkeypatch.setattr(replay, "stage_deliveries", measured)
+    QUERIES[name](spark, sample_dir)
+    assert held == [0]
