@@ -77,7 +77,7 @@ def test_a_table_is_cut_into_deliveries_without_holding_its_rows(spark, tmp_path
     assert rows_of(spark.read.parquet(folder.path)) == [(n, n % 8) for n in range(800)]
 
 
-@pytest.mark.parametrize("name", ["stream_queue_sessions"])
+@pytest.mark.parametrize("name", ["stream_queue_sessions", "stream_silent_lots"])
 def test_readings_are_cut_into_spans_without_holding_them(spark, sample_dir, monkeypatch, name):
     held = []
 
