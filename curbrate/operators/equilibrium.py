@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from curbrate.functions.clock import day_number
 from curbrate.operators.competition import own_prices, totals
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.operators.skew import heavy_keys, shuffled, sorted_join
 from curbrate.rules import CompetitionRule
 from curbrate.workspace import materialize
 
@@ -33,6 +35,7 @@ def equilibrium_prices(
     if not 0 < pull < 1:
         raise ValueError(f"pull must lie between 0 and 1, got {pull}")
     own = materialize(neighbourhoods.locate(own_prices(daily)), "own-prices")
+    own, neighbourhoods = _numbered(own, neighbourhoods)
     by_site = totals(own, "own_price", "site", "t")
     by_cell = totals(neighbourhoods.by_cell(own), "own_price", "cell", "t")
     links = materialize(_weekly_links(by_site, neighbourhoods.share(by_cell)), "price-links")
@@ -57,10 +60,44 @@ def equilibrium_prices(
     mean, own_mean = F.get("means", "weekday"), F.get("own_means", "weekday")
     settled = mean + (own_price - own_mean) * (1 - pull) * competitors / (competitors + pull)
     price = F.when(competitors > 0, settled).otherwise(own_price)
-    rows = neighbourhoods.attach(_with_week(own), sites.join(means, ["site", "week"]), "week")
+    per_site = sites.join(shuffled(means), ["site", "week"])
+    rows = neighbourhoods.attach(_with_week(own), per_site, "week")
     return rows.select("lot_id", "t", "own_price", price.alias("price"))
 
 
+def _numbered(own: DataFrame, near: Neighbourhoods) -> tuple[DataFrame, Neighbourhoods]:
+    """Located prices and the links among their sites, with numbers for the sites and cells.
+
+    Every iteration sends a row along every link, so names would be much of the traffic. A cell
+    with one priced site takes that site's number, which spares it a row and a link of its own.
+    """
+    number = F.monotonically_increasing_id()
+    sites = materialize(own.select("site").distinct().withColumn("number", number), "site-numbers")
+
+    def renamed(rows: DataFrame, key: str, numbers: DataFrame) -> DataFrame:
+        heavy = near.heavy_sites if key == "site" else near.well_linked_cells
+        joined = sorted_join(rows, numbers, [key], heavy=heavy, spread_by=rows.columns)
+        return joined.drop(key).withColumnRenamed("number", key)
+
+    cells, members = sites.withColumnRenamed("site", "cell"), None
+    if near.members is not None:
+        members = renamed(near.members, "site", sites)
+        only_site = F.when(F.count("*") == 1, F.min("site")).alias("number")
+        cells = members.groupBy("cell").agg(only_site)
+        cells = cells.withColumn("number", F.coalesce("number", -1 - number))
+        cells = materialize(cells, "cell-numbers")
+        members = materialize(renamed(members, "cell", cells).distinct(), "numbered-members")
+    cover = materialize(renamed(renamed(near.cover, "site", sites), "cell", cells), "links")
+    own = materialize(renamed(own, "site", sites), "numbered-prices")
+    return own, replace(
+        near,
+        cover=cover,
+        members=members,
+        heavy_sites=near.heavy_sites and heavy_keys(own, "site"),
+        well_linked_cells=near.well_linked_cells and heavy_keys(cover, "cell", pairwise=True),
+    )
+
+
 def _with_week(rows: DataFrame) -> DataFrame:
     day = day_number(F.col("t"))
     return rows.withColumns({"week": F.floor(day / _WEEK), "weekday": F.pmod(day, F.lit(_WEEK))})
@@ -105,10 +142,11 @@ def _cell_averaging(
     if neighbourhoods.members is None:
         return neighbourhoods.by_cell
     sizes = by_cell.select("cell", "t", F.col("lots").alias("all"))
-    in_cells = neighbourhoods.open(by_site.join(neighbourhoods.members, "site"), sizes, "t")
+    placed = by_site.join(shuffled(neighbourhoods.members.where("site != cell")), "site")
+    in_cells = neighbourhoods.open(placed, sizes, "t")
     alone = by_site.withColumns({"cell": F.col("site"), "all": F.col("lots")})
     shares = _weekly(F.col("lots") / F.col("all")).alias("shares")
     parts = _with_week(in_cells.unionByName(alone)).groupBy("week", "site", "cell").agg(shares)
-    parts = materialize(parts, "cell-parts")
+    parts = shuffled(materialize(parts, "cell-parts"))
     mean = _by_weekday(lambda day: F.sum(F.col("shares")[day] * F.col("means")[day])).alias("means")
     return lambda means: means.join(parts, ["site", "week"]).groupBy("cell", "week").agg(mean)

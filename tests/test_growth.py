@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbrate.files import Location
 from curbrate.jobs.clean_table import CleanReadingTable
 from curbrate.models.forecast import utilization_forecast
+from curbrate.operators.equilibrium import equilibrium_prices
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans.catalog import QUERIES
 from curbrate.sources.deliveries import stage_deliveries
@@ -50,6 +51,7 @@ def test_a_crowded_town_is_mapped_without_a_broadcast(spark):
         ("trial_price_policy", 1),
         ("price_response_check", 0),
         ("stream_weighted_price", 0),
+        ("competitor_equilibrium", 0),
     ],
 )
 def test_only_tables_of_a_bounded_size_are_broadcast(spark, sample_dir, name, bounded_tables):
@@ -90,3 +92,14 @@ def test_readings_are_cut_into_spans_without_holding_them(spark, sample_dir, mon
     monkeypatch.setattr(replay, "stage_deliveries", measured)
     QUERIES[name](spark, sample_dir)
     assert held == [0]
+
+
+def test_prices_settle_along_numbered_links(spark, capsys):
+    lots = frame(spark, "lots", [("A", None, None, 10, 20), ("B", None, None, 10.001, 20)])
+    own = [("A", march(1), 10.0), ("B", march(1), 15.0), ("unlisted", march(1), 7.0)]
+    daily = frame(spark, "lot_id string, t timestamp_ntz, price double", own)
+    settled = equilibrium_prices(daily, Neighbourhoods.of(lots))
+    settled.explain("formatted")
+    assert "site:string" not in capsys.readouterr().out
+    prices = dict(rows_of(settled, "lot_id", "price"))
+    assert prices == pytest.approx({"A": 11, "B": 14, "unlisted": 7}, abs=1e-9)
