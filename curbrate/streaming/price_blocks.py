@@ -25,6 +25,8 @@ _POSITION = ["second", "obs_id"]
 # Spark converts each column anew for every lot, so a map's numbers travel packed, as a `_MAP`.
 MAPS = "lot_id string, map binary, tail binary"
 STATE = "second long, obs_id long, price double"
+# The lots of a group, and the `STATE` of each, packed as a `_STANDING`.
+GROUP_STATE = "lot_ids array<string>, standings binary"
 ENTRIES = "block long, lane long, lot_id string, after_second long, after_id long, entry double"
 PRICES = "lot_id string, second long, obs_id long, price double"
 
@@ -35,6 +37,7 @@ _MAP = np.dtype(
     + [(name, "<f8") for name in ("shift", "low", "high")]
 )
 _STEP = np.dtype([("position", _PLACE), ("step", "<f8")])
+_STANDING = np.dtype([("position", _PLACE), ("price", "<f8")])
 # A block of no more readings is its own tail.
 _SHORT_BLOCK = 16
 _BEFORE_ALL = (-(2**63), 0)
@@ -88,14 +91,50 @@ class Walk:
                 if first > reached:
                     price = min(max(price + shift, low), high)
                 else:
-                    steps = np.frombuffer(tail, _STEP).tolist()
-                    rest = np.array([step for position, step in steps if position > reached])
-                    price = float(self._along(rest, 0, price)[-1])
+                    price = self._through_tail(tail, reached, price)
                 reached = last
         if entries:
             state.update((*reached, price))
             yield pd.DataFrame(np.array(entries, object), columns=_ENTRY_COLUMNS)
 
+    def enter_group(
+        self, _: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        """Like `enter`, for all the lots that share a `GROUP_STATE`."""
+        known, packed = state.get if state.exists else ([], b"")
+        rows = pd.concat(chunks)
+        lot_ids, tails = rows["lot_id"].to_numpy(), rows["tail"].to_numpy()
+        coded = pa.array([*known, *lot_ids], pa.large_string()).dictionary_encode()
+        unseen = np.array([(_BEFORE_ALL, self.start)], _STANDING)
+        unseen = unseen.repeat(len(coded.dictionary) - len(known))
+        standings = np.append(np.frombuffer(packed, _STANDING), unseen)
+
+        lots = coded.indices.to_numpy()[len(known) :]
+        maps = np.frombuffer(b"".join(rows["map"].to_numpy()), _MAP)
+        due = np.flatnonzero(_is_after(maps["last"], standings["position"][lots]))
+        if not len(due):
+            return
+        due = due[np.lexsort((maps["block"][due], lots[due]))]
+        lots, maps = lots[due], maps[due]
+        is_first, is_last = np.diff(lots, prepend=-1) != 0, np.diff(lots, append=-1) != 0
+        reached = np.roll(maps["last"], 1)
+        reached[is_first] = standings["position"][lots[is_first]]
+
+        prices, entries = standings["price"].tolist(), []
+        for begun in np.flatnonzero(~_is_after(maps["first"], reached)):
+            end = self._through_tail(tails[due[begun]], reached[begun].item(), prices[lots[begun]])
+            maps["shift"][begun], maps["low"][begun], maps["high"][begun] = 0, end, end
+        for lot, (shift, low, high) in zip(lots.tolist(), maps[["shift", "low", "high"]].tolist()):
+            entries.append(prices[lot])
+            prices[lot] = min(max(prices[lot] + shift, low), high)
+        standings["price"] = prices
+        standings["position"][lots[is_last]] = maps["last"][is_last]
+        state.update((coded.dictionary.to_pylist(), standings.tobytes()))
+
+        columns = [maps["block"], maps["lane"], lot_ids[due], *(reached[n] for n in _POSITION)]
+        # Spark may pad the result with nulls, which would turn plain integers into doubles.
+        yield pd.DataFrame(np.array([*columns, entries], object).T, columns=_ENTRY_COLUMNS)
+
     def price(self, steps: pa.Table, entries: pa.Table) -> pa.Table:
         """The `PRICES` of one lane's readings that come after their block's entry."""
         rows = steps.join(entries, _BLOCK, join_type="inner", use_threads=False)
@@ -105,6 +144,11 @@ class Walk:
         prices = self._along(rows["step"].to_numpy(), firsts, rows["entry"].to_numpy()[firsts])
         return rows.select(["lot_id", *_POSITION]).append_column("price", pa.array(prices))
 
+    def _through_tail(self, tail: bytes, reached: tuple, price: float) -> float:
+        steps = np.frombuffer(tail, _STEP).tolist()
+        rest = np.array([step for position, step in steps if position > reached])
+        return float(self._along(rest, 0, price)[-1])
+
     def _along(self, steps: np.ndarray, firsts: np.ndarray | int, entries) -> np.ndarray:
         restarts = np.full(len(steps), np.nan)
         restarts[firsts] = entries
@@ -125,6 +169,11 @@ class Walk:
         return lengths
 
 
+def _is_after(places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    wins_tie = (places["second"] == others["second"]) & (places["obs_id"] > others["obs_id"])
+    return (places["second"] > others["second"]) | wins_tie
+
+
 def _packed(records: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The bytes of consecutive stretches of `records`."""
     offsets = pa.array(np.append(0, lengths.cumsum()) * records.itemsize, pa.int32())

@@ -6,37 +6,55 @@ that task sees none of them. Each micro-batch is cut into blocks of a lot and a
 1. Many tasks compose each block's steps into one map.
 2. The lot's task leads its stored price through those maps, and notes where it enters each block.
 3. Many tasks price each block's readings from that entry.
+
+Spark calls Python once for every key of the state, which costs more than all else that is done for
+an ordinary lot. The jobs therefore let a group of lots share a key.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbrate.files import Location
 from curbrate.functions import clock
 from curbrate.functions.pricing import PriceFormula, demand_price
 from curbrate.operators.demand import with_price
 from curbrate.operators.features import complete_readings, reading_features, timed_lot_readings
 from curbrate.rules import LinearRule
 from curbrate.session import shuffle_partitions
-from curbrate.streaming.price_blocks import ENTRIES, MAPS, PRICES, STATE, Walk, without_copies
+from curbrate.streaming.price_blocks import (
+    ENTRIES,
+    GROUP_STATE,
+    MAPS,
+    PRICES,
+    STATE,
+    Walk,
+    without_copies,
+)
 from curbrate.streaming.runtime import StreamJob, append_to_table
 from curbrate.streaming.windows import closed_window_figures
 
 # Blocks are dealt into lanes, which a task holds one at a time. Lanes fall on partitions at random,
 # so it takes several each to load them evenly.
 _LANES_PER_PARTITION = 4
+# A task holds the maps of one group of lots at a time, and they take more room than readings.
+_GROUPS_PER_PARTITION = 32
 # Stands for a missing id, which comes last in its second.
 _NO_ID = 2**63 - 1
 
 
 def streamed_running_prices(
-    features: DataFrame, rule: LinearRule = LinearRule(), block: timedelta = timedelta(minutes=1)
+    features: DataFrame,
+    rule: LinearRule = LinearRule(),
+    block: timedelta = timedelta(minutes=1),
+    groups: int | None = None,
 ) -> DataFrame:
     """A stream of `lot_id`, `t`, `obs_id` and `price` for each reading after its lot's last.
 
     Readings go by time and id, so late ones and copies take no step. The length of a `block`
-    decides how finely a busy lot is split, and changes no price.
+    decides how finely a busy lot is split, and changes no price. Nor does the number of `groups`
+    into which the lots' state is dealt, but a restart must keep it. Without it, state is by lot.
     """
     lanes = shuffle_partitions(features.sparkSession) * _LANES_PER_PARTITION
     second = clock.epoch_seconds(F.col("ts"))
@@ -52,8 +70,13 @@ def streamed_running_prices(
     by_lane = steps.mapInArrow(without_copies, steps.schema.toNullable()).groupBy("lane")
 
     walk = Walk(float(rule.start_price), float(rule.floor_price), float(rule.ceiling_price))
-    maps = by_lane.applyInArrow(lambda lane: walk.compose(lane), MAPS).groupBy("lot_id")
-    entries = maps.applyInPandasWithState(walk.enter, ENTRIES, STATE, "append", "NoTimeout")
+    maps = by_lane.applyInArrow(lambda lane: walk.compose(lane), MAPS)
+    if groups is None:
+        keyed, enter, state = maps.groupBy("lot_id"), walk.enter, STATE
+    else:
+        dealt = maps.withColumn("group", F.pmod(F.xxhash64("lot_id"), F.lit(groups)))
+        keyed, enter, state = dealt.groupBy("group"), walk.enter_group, GROUP_STATE
+    entries = keyed.applyInPandasWithState(enter, ENTRIES, state, "append", "NoTimeout")
     both = by_lane.cogroup(entries.groupBy("lane"))
     prices = both.applyInArrow(lambda lane, entered: walk.price(lane, entered), PRICES)
     t = clock.from_epoch_seconds(F.col("second")).alias("t")
@@ -64,7 +87,9 @@ def publish_running_prices(
     raw: DataFrame, folder: str, rule: LinearRule = LinearRule()
 ) -> StreamJob:
     """Append a price for every new reading to `<folder>/prices`. Published prices never change."""
-    return append_to_table(streamed_running_prices(reading_features(raw), rule), folder, "prices")
+    groups = _lot_groups(raw.sparkSession, folder)
+    prices = streamed_running_prices(reading_features(raw), rule, groups=groups)
+    return append_to_table(prices, folder, "prices")
 
 
 def publish_price_feed(
@@ -83,3 +108,17 @@ def publish_price_feed(
     days = with_price(closed_window_figures(complete_readings(features)), formula)
     daily = days.select(F.lit("demand").alias("model"), "t", "price")
     return append_to_table(running.unionByName(daily, allowMissingColumns=True), folder, "prices")
+
+
+def _lot_groups(spark: SparkSession, folder: str) -> int | None:
+    """The `groups` of the job in `folder`. Like its partitions, they are fixed at its first start.
+
+    A checkpoint that was begun without this note has its state by lot, and goes on that way.
+    """
+    checkpoints = Location(spark, f"{folder}/checkpoints")
+    note = checkpoints / "lot_groups"
+    if not note.exists():
+        if (checkpoints / "prices").exists():
+            return None
+        note.write_text(str(_GROUPS_PER_PARTITION * shuffle_partitions(spark)))
+    return int(note.read_text())
