@@ -4,10 +4,12 @@ Every operator summarizes a cell, shares the summary with the sites whose circle
 and then takes each lot's own part back out. So the lots of a crowded area are never paired.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from curbrate.functions import clock
 from curbrate.functions.pricing import clamp, is_finite
@@ -28,27 +30,43 @@ def own_prices(daily: DataFrame) -> DataFrame:
 
 def totals(rows: DataFrame, value: str, *keys: str) -> DataFrame:
     """Per `keys`, the number of `lots` that have a `value`, and its `total`."""
-    return rows.groupBy(*keys).agg(F.count(value).alias("lots"), F.sum(value).alias("total"))
+    total = _fieldwise(rows.schema[value].dataType, F.sum, value)
+    return rows.groupBy(*keys).agg(F.count(value).alias("lots"), total.alias("total"))
 
 
 def with_neighbour_mean(
     rows: DataFrame, value: str, neighbourhoods: Neighbourhoods, *keys: str
 ) -> DataFrame:
-    """Add the `competitors` that have a `value` for the same `keys` and their `competitor_mean`."""
-    located = neighbourhoods.locate(rows)
+    """Add the `competitors` that have a `value` for the same `keys` and their `competitor_mean`.
+
+    Numbers that a lot has either all or none of can share the joins as one struct `value`. The mean
+    is then a struct too.
+    """
+    kind, located = rows.schema[value].dataType, neighbourhoods.locate(rows)
     values = located.select("lot_id", "site", value, *keys)
     around = (
         neighbourhoods.share(totals(neighbourhoods.by_cell(values), value, "cell", *keys))
         .groupBy("site", *keys)
-        .agg(F.sum("lots").alias("lots"), F.sum("total").alias("total"))
+        .agg(F.sum("lots").alias("lots"), _fieldwise(kind, F.sum, "total").alias("total"))
     )
     competitors = F.zeroifnull(F.col("lots") - F.isnotnull(value).cast("int"))
-    mean = F.try_divide(F.col("total") - F.zeroifnull(value), competitors)
+
+    def of_others(total: Column, own: Column) -> Column:
+        return F.try_divide(total - F.zeroifnull(own), competitors)
+
+    mean = _fieldwise(kind, of_others, "total", value)
     return neighbourhoods.attach(located, around, *keys).select(
         *rows.columns, competitors.alias("competitors"), mean.alias("competitor_mean")
     )
 
 
+def _fieldwise(kind: DataType, compute: Callable[..., Column], *names: str) -> Column:
+    """`compute` of the named columns, or of each of their fields if their `kind` is a struct."""
+    if not isinstance(kind, StructType):
+        return compute(*map(F.col, names))
+    return F.struct(*(compute(*(F.col(n)[at] for n in names)).alias(at) for at in kind.names))
+
+
 def competitor_prices(
     daily: DataFrame,
     neighbourhoods: Neighbourhoods,

@@ -27,8 +27,9 @@ def read_drop_reports(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each `micro_batch` in which `readings` met the watermark of the job in `folder`.
 
     `watermark` is the zone-less time by which they were judged, null at first. Spark merges
-    readings before it drops any, so `dropped_groups` counts each late window of a lot, session or
-    repeated reading once. `state_bytes` is the memory that the job's state took afterwards.
+    readings before it drops any, so `dropped_groups` counts each late window of a lot, session,
+    bundle of readings or repeated reading once. `state_bytes` is the memory that the job's state
+    took afterwards.
     """
     path = Location(spark, f"{folder}/progress").make_folder().path
     instant = F.col("watermark").try_cast("timestamp")

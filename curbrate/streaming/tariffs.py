@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbrate.functions.clock import epoch_seconds
+from curbrate.functions.parsing import VEHICLE_WEIGHTS
 from curbrate.functions.pricing import demand_price
 from curbrate.operators.cleaning import VERSION_ORDER
 from curbrate.operators.competition import pulled_price, with_neighbour_mean
@@ -13,7 +15,9 @@ from curbrate.operators.demand import vehicle_tariffs
 from curbrate.operators.features import MEASURES, complete_lot_readings, reading_features
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.operators.price_history import check_limit, follow_targets
+from curbrate.operators.skew import shuffled
 from curbrate.rules import CompetitionRule, DemandRule
+from curbrate.session import shuffle_partitions
 from curbrate.sources.batch_tables import BatchTable, KeyedTable
 from curbrate.streaming.runtime import StreamJob, for_each_batch
 from curbrate.streaming.windows import with_stream_time
@@ -24,6 +28,10 @@ _TARIFFS = """
     lot_id string, t timestamp_ntz, vehicle_type string, readings bigint, own_price double,
     competitors bigint, target_price double, price double"""
 _IN_FORCE = "lot_id string, vehicle_type string, last_price double"
+# A delivery rewrites the bundles that it adds to, so each covers only a short time.
+_BUNDLE_SECONDS = 900
+# Bundles fall on partitions at random, so it takes several each to load them evenly.
+_BUNDLES_PER_PARTITION = 2
 
 
 def publish_tariffs(
@@ -48,12 +56,15 @@ def publish_tariffs(
     tariffs = BatchTable(spark, f"{folder}/tariffs", _TARIFFS)
     in_force = KeyedTable(spark, f"{folder}/in_force", _IN_FORCE, _KEY)
 
-    def publish(readings: DataFrame, number: int) -> None:
-        own = materialize(_own_prices(readings, tariff), "own-prices")
+    def publish(versions: DataFrame, number: int) -> None:
+        own = materialize(_own_prices(_newest(versions), tariff), "own-prices")
+        last_prices = in_force.matching(_by_type(own.select("lot_id").distinct()))
         targets = (
-            with_neighbour_mean(own, "own_price", neighbourhoods, "t", "vehicle_type")
+            with_neighbour_mean(own, "own_price", neighbourhoods, "t")
+            .transform(_by_type, "own_price", "competitor_mean")
             .withColumn("target_price", pulled_price(pull, tariff))
-            .join(in_force.matching(own), _KEY, "left")
+            .drop("competitor_mean")
+            .join(shuffled(last_prices), _KEY, "left")
         )
         start = F.coalesce("last_price", F.lit(float(tariff.base_price)))
         tariffs.write(number, follow_targets(targets, _KEY, limit, start))
@@ -65,19 +76,47 @@ def publish_tariffs(
 
 
 def _readings_of_closed_days(raw: DataFrame, wait: timedelta) -> DataFrame:
-    """The version received last of each lot and time, held in the state store until its day closes.
+    """The versions of the readings, held in the state store until their day closes.
 
-    State is keyed by time too, so a busy lot is spread, and its copies merge before the shuffle.
+    A row of state costs far more than a reading in it, so readings are held in bundles. They are
+    dealt by id, so a busy lot is spread, and its copies merge before the shuffle.
     """
+    lanes = _BUNDLES_PER_PARTITION * shuffle_partitions(raw.sparkSession)
+    span = F.floor(epoch_seconds(F.col("ts")) / _BUNDLE_SECONDS)
+    bundle = span * lanes + F.pmod(F.xxhash64("lot_id", "obs_id"), F.lit(lanes))
     return (
         with_stream_time(complete_lot_readings(reading_features(raw)), wait)
-        .groupBy("lot_id", "ts", F.window("clock", "1 day"))
-        .agg(F.max(F.struct(*VERSION_ORDER, *MEASURES)).alias("newest"))
-        .select("lot_id", "ts", *(f"newest.{name}" for name in MEASURES))
+        .groupBy(bundle.alias("bundle"), F.window("clock", "1 day"))
+        .agg(F.collect_set(F.struct("lot_id", "ts", *VERSION_ORDER, *MEASURES)).alias("versions"))
+        .select(F.inline("versions"))
     )
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    """The version received last of each lot and time."""
+    # The hash spares the sort from comparing the long prefixes of lot codes.
+    same = Window.partitionBy(F.xxhash64("lot_id", "ts"), "lot_id", "ts")
+    place = F.row_number().over(same.orderBy(*map(F.desc, (*VERSION_ORDER, *MEASURES))))
+    return versions.withColumn("place", place).where("place = 1").select("lot_id", "ts", *MEASURES)
+
+
 def _own_prices(readings: DataFrame, tariff: DemandRule) -> DataFrame:
-    by_type = vehicle_tariffs(readings, partial(demand_price, rule=tariff))
-    of_all_types = F.sum("readings").over(Window.partitionBy("lot_id", "t"))
-    return by_type.withColumn("readings", of_all_types).withColumnRenamed("price", "own_price")
+    """Per lot and day, its `readings` and its `own_price`, with a field for each vehicle type."""
+    prices = [
+        F.max(F.when(F.col("vehicle_type") == name, F.col("price"))).alias(name)
+        for name in VEHICLE_WEIGHTS
+    ]
+    return (
+        vehicle_tariffs(readings, partial(demand_price, rule=tariff))
+        .groupBy("lot_id", "t")
+        .agg(F.sum("readings").alias("readings"), F.struct(*prices).alias("own_price"))
+    )
+
+
+def _by_type(rows: DataFrame, *structs: str) -> DataFrame:
+    """Repeat `rows` for every `vehicle_type`, with its field in place of each of the `structs`."""
+    types = [
+        F.struct(F.lit(name).alias("vehicle_type"), *(F.col(s)[name].alias(s) for s in structs))
+        for name in VEHICLE_WEIGHTS
+    ]
+    return rows.select(*rows.drop(*structs).columns, F.inline(F.array(*types)))

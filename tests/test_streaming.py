@@ -224,6 +224,18 @@ def test_tariffs_keep_corrections_open_days_and_last_prices_across_stops(site):
     assert tariffs == [*first_day, (march(4), "A", 1, (14.12, 10.404))]
 
 
+def test_tariffs_hold_an_open_day_in_few_rows_of_state(site):
+    lots = frame(site.spark, "lots", [("lot 0", None, None, 10, 20)])
+    start = partial(publish_tariffs, neighbourhoods=Neighbourhoods.of(lots))
+    run = site.runner(start, "vehicle_type", "readings", "own_price")
+    day = [reading(f"lot {n}", march(1, time)) for n in range(200) for time in ("08:00", "08:05")]
+    resent = reading("lot 0", march(1, "08:00"), queue_length=80, received_at=march(2))
+    assert run(resent, *day, *day[:1] * 100) == []
+    assert site.state_rows == [4]
+    cars = [row[1:] for row in run(day[0], reading("lot 0", march(3))) if row[0] == "car"]
+    assert cars == [(2, pytest.approx(10.12))] * 199 + [(2, pytest.approx(12.12))]
+
+
 def test_the_board_counts_no_delivery_twice(site):
     run = site.runner(lot_prices.keep_live_board, "lot_id", "occupancy", "queue_count")
     run(reading("A", march(2, "09:00"), 10), reading("B", march(2), 20))
