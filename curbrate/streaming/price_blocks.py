@@ -28,9 +28,16 @@ STATE = "second long, obs_id long, price double"
 # The lots of a group, and the `STATE` of each, packed as a `_STANDING`.
 GROUP_STATE = "lot_ids array<string>, standings binary"
 ENTRIES = "block long, lane long, lot_id string, after_second long, after_id long, entry double"
+# What a lane and a group of lots have for each other travels as one row: a batch in Arrow's format.
+MAP_PARCELS = "group long, parcel binary"
+ENTRY_PARCELS = "lane long, parcel binary"
 PRICES = "lot_id string, second long, obs_id long, price double"
 
 _ENTRY_COLUMNS = pd.Index([field.split()[0] for field in ENTRIES.split(",")])
+_MAP_ROWS = pa.schema({"lot_id": pa.string(), "map": pa.binary(), "tail": pa.binary()})
+_ENTRY_ROWS = pa.schema(
+    dict.fromkeys(_ENTRY_COLUMNS, pa.int64()) | {"lot_id": pa.string(), "entry": pa.float64()}
+)
 _PLACE = np.dtype([("second", "<i8"), ("obs_id", "<i8")])
 _MAP = np.dtype(
     [("block", "<i8"), ("lane", "<i8"), ("first", _PLACE), ("last", _PLACE)]
@@ -57,9 +64,9 @@ class Walk:
     floor: float
     ceiling: float
 
-    def compose(self, steps: pa.Table) -> pa.Table:
-        """The `MAPS` of the blocks of one lane."""
-        steps, firsts = _in_blocks(steps)
+    def compose(self, steps: pa.Table, *kept: str) -> pa.Table:
+        """The `MAPS` of the blocks of one lane, with any `kept` columns of their lots."""
+        steps, firsts = _in_blocks(steps, *kept)
         lasts, step = np.append(firsts[1:], len(steps)) - 1, steps["step"].to_numpy()
         positions = np.rec.fromarrays([steps[name].to_numpy() for name in _POSITION], _PLACE)
         block, lane = (steps[name].to_numpy()[firsts] for name in ("block", "lane"))
@@ -71,12 +78,19 @@ class Walk:
         in_tail = np.arange(len(step)) > (lasts - lengths).repeat(lasts + 1 - firsts)
         return pa.table(
             {
-                "lot_id": steps["lot_id"].take(firsts),
+                **{name: steps[name].take(firsts) for name in ("lot_id", *kept)},
                 "map": _packed(np.rec.fromarrays(maps, _MAP), np.ones_like(firsts)),
                 "tail": _packed(np.rec.fromarrays([positions, step], _STEP)[in_tail], lengths),
             }
         )
 
+    def compose_for_groups(self, steps: pa.Table) -> pa.Table:
+        """Like `compose`, as `MAP_PARCELS` for the `group` of each lot."""
+        maps = self.compose(steps, "group")
+        rows = maps.select(_MAP_ROWS.names).cast(_MAP_ROWS)
+        groups, parcels = _parcels(rows, maps["group"].to_numpy())
+        return pa.table({"group": groups, "parcel": parcels})
+
     def enter(
         self, lot: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
@@ -100,11 +114,11 @@ class Walk:
     def enter_group(
         self, _: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        """Like `enter`, for all the lots that share a `GROUP_STATE`."""
+        """Like `enter`, for a `GROUP_STATE`: from `MAP_PARCELS` to `ENTRY_PARCELS`."""
         known, packed = state.get if state.exists else ([], b"")
-        rows = pd.concat(chunks)
-        lot_ids, tails = rows["lot_id"].to_numpy(), rows["tail"].to_numpy()
-        coded = pa.array([*known, *lot_ids], pa.large_string()).dictionary_encode()
+        rows = _opened((parcel for chunk in chunks for parcel in chunk["parcel"]), _MAP_ROWS)
+        lot_ids = pa.concat_arrays([pa.array(known, pa.string()), *rows["lot_id"].chunks])
+        coded = lot_ids.dictionary_encode()
         unseen = np.array([(_BEFORE_ALL, self.start)], _STANDING)
         unseen = unseen.repeat(len(coded.dictionary) - len(known))
         standings = np.append(np.frombuffer(packed, _STANDING), unseen)
@@ -122,7 +136,8 @@ class Walk:
 
         prices, entries = standings["price"].tolist(), []
         for begun in np.flatnonzero(~_is_after(maps["first"], reached)):
-            end = self._through_tail(tails[due[begun]], reached[begun].item(), prices[lots[begun]])
+            tail = rows["tail"][due[begun]].as_py()
+            end = self._through_tail(tail, reached[begun].item(), prices[lots[begun]])
             maps["shift"][begun], maps["low"][begun], maps["high"][begun] = 0, end, end
         for lot, (shift, low, high) in zip(lots.tolist(), maps[["shift", "low", "high"]].tolist()):
             entries.append(prices[lot])
@@ -131,9 +146,10 @@ class Walk:
         standings["position"][lots[is_last]] = maps["last"][is_last]
         state.update((coded.dictionary.to_pylist(), standings.tobytes()))
 
-        columns = [maps["block"], maps["lane"], lot_ids[due], *(reached[n] for n in _POSITION)]
-        # Spark may pad the result with nulls, which would turn plain integers into doubles.
-        yield pd.DataFrame(np.array([*columns, entries], object).T, columns=_ENTRY_COLUMNS)
+        columns = [maps["block"], maps["lane"], coded.dictionary.take(lots)]
+        columns += [*(reached[name] for name in _POSITION), entries]
+        lanes, parcels = _parcels(pa.table(columns, schema=_ENTRY_ROWS), maps["lane"])
+        yield pd.DataFrame({"lane": lanes, "parcel": parcels})
 
     def price(self, steps: pa.Table, entries: pa.Table) -> pa.Table:
         """The `PRICES` of one lane's readings that come after their block's entry."""
@@ -144,6 +160,10 @@ class Walk:
         prices = self._along(rows["step"].to_numpy(), firsts, rows["entry"].to_numpy()[firsts])
         return rows.select(["lot_id", *_POSITION]).append_column("price", pa.array(prices))
 
+    def price_from_groups(self, steps: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Like `price`, from `ENTRY_PARCELS`."""
+        return self.price(steps, _opened(parcels["parcel"].to_pylist(), _ENTRY_ROWS))
+
     def _through_tail(self, tail: bytes, reached: tuple, price: float) -> float:
         steps = np.frombuffer(tail, _STEP).tolist()
         rest = np.array([step for position, step in steps if position > reached])
@@ -174,6 +194,19 @@ def _is_after(places: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (places["second"] > others["second"]) | wins_tie
 
 
+def _parcels(rows: pa.Table, addresses: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The different `addresses` of `rows`, and the rows of each as bytes."""
+    (batch,) = rows.take(addresses.argsort()).combine_chunks().to_batches()
+    distinct, sizes = np.unique(addresses, return_counts=True)
+    stretches = zip(sizes.cumsum() - sizes, sizes)
+    return distinct, [batch.slice(*stretch).serialize().to_pybytes() for stretch in stretches]
+
+
+def _opened(parcels: Iterable[bytes], schema: pa.Schema) -> pa.Table:
+    batches = [pa.ipc.read_record_batch(pa.py_buffer(parcel), schema) for parcel in parcels]
+    return pa.Table.from_batches(batches, schema).combine_chunks()
+
+
 def _packed(records: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The bytes of consecutive stretches of `records`."""
     offsets = pa.array(np.append(0, lengths.cumsum()) * records.itemsize, pa.int32())

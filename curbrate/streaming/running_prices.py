@@ -8,7 +8,7 @@ that task sees none of them. Each micro-batch is cut into blocks of a lot and a
 3. Many tasks price each block's readings from that entry.
 
 Spark calls Python once for every key of the state, which costs more than all else that is done for
-an ordinary lot. The jobs therefore let a group of lots share a key.
+an ordinary lot. The jobs therefore let a group of lots share a key, and its maps travel together.
 """
 
 from datetime import timedelta
@@ -25,7 +25,9 @@ from curbrate.rules import LinearRule
 from curbrate.session import shuffle_partitions
 from curbrate.streaming.price_blocks import (
     ENTRIES,
+    ENTRY_PARCELS,
     GROUP_STATE,
+    MAP_PARCELS,
     MAPS,
     PRICES,
     STATE,
@@ -39,7 +41,7 @@ from curbrate.streaming.windows import closed_window_figures
 # so it takes several each to load them evenly.
 _LANES_PER_PARTITION = 4
 # A task holds the maps of one group of lots at a time, and they take more room than readings.
-_GROUPS_PER_PARTITION = 32
+_GROUPS_PER_PARTITION = 8
 # Stands for a missing id, which comes last in its second.
 _NO_ID = 2**63 - 1
 
@@ -67,22 +69,32 @@ def streamed_running_prices(
         F.coalesce("obs_id", F.lit(_NO_ID)).alias("obs_id"),
         ((F.col("ratio") - rule.target_ratio) * rule.step_size).alias("step"),
     )
-    by_lane = steps.mapInArrow(without_copies, steps.schema.toNullable()).groupBy("lane")
+    steps = steps.mapInArrow(without_copies, steps.schema.toNullable())
 
     walk = Walk(float(rule.start_price), float(rule.floor_price), float(rule.ceiling_price))
-    maps = by_lane.applyInArrow(lambda lane: walk.compose(lane), MAPS)
-    if groups is None:
-        keyed, enter, state = maps.groupBy("lot_id"), walk.enter, STATE
-    else:
-        dealt = maps.withColumn("group", F.pmod(F.xxhash64("lot_id"), F.lit(groups)))
-        keyed, enter, state = dealt.groupBy("group"), walk.enter_group, GROUP_STATE
-    entries = keyed.applyInPandasWithState(enter, ENTRIES, state, "append", "NoTimeout")
-    both = by_lane.cogroup(entries.groupBy("lane"))
-    prices = both.applyInArrow(lambda lane, entered: walk.price(lane, entered), PRICES)
+    prices = _by_lot(steps, walk) if groups is None else _by_group(steps, walk, groups)
     t = clock.from_epoch_seconds(F.col("second")).alias("t")
     return prices.select("lot_id", t, F.nullif("obs_id", F.lit(_NO_ID)).alias("obs_id"), "price")
 
 
+def _by_lot(steps: DataFrame, walk: Walk) -> DataFrame:
+    by_lane = steps.groupBy("lane")
+    maps = by_lane.applyInArrow(lambda lane: walk.compose(lane), MAPS).groupBy("lot_id")
+    entries = maps.applyInPandasWithState(walk.enter, ENTRIES, STATE, "append", "NoTimeout")
+    both = by_lane.cogroup(entries.groupBy("lane"))
+    return both.applyInArrow(lambda lane, entered: walk.price(lane, entered), PRICES)
+
+
+def _by_group(steps: DataFrame, walk: Walk, groups: int) -> DataFrame:
+    by_lane = steps.withColumn("group", F.pmod(F.xxhash64("lot_id"), F.lit(groups))).groupBy("lane")
+    maps = by_lane.applyInArrow(lambda lane: walk.compose_for_groups(lane), MAP_PARCELS)
+    entries = maps.groupBy("group").applyInPandasWithState(
+        walk.enter_group, ENTRY_PARCELS, GROUP_STATE, "append", "NoTimeout"
+    )
+    both = by_lane.cogroup(entries.groupBy("lane"))
+    return both.applyInArrow(lambda lane, entered: walk.price_from_groups(lane, entered), PRICES)
+
+
 def publish_running_prices(
     raw: DataFrame, folder: str, rule: LinearRule = LinearRule()
 ) -> StreamJob:
@@ -103,8 +115,9 @@ def publish_price_feed(
     They are two stateful branches of one query, so a micro-batch publishes both or neither. Only
     the days have a watermark.
     """
-    features = reading_features(raw)
-    running = streamed_running_prices(features, rule).select(F.lit("linear").alias("model"), "*")
+    features, groups = reading_features(raw), _lot_groups(raw.sparkSession, folder)
+    running = streamed_running_prices(features, rule, groups=groups)
+    running = running.select(F.lit("linear").alias("model"), "*")
     days = with_price(closed_window_figures(complete_readings(features)), formula)
     daily = days.select(F.lit("demand").alias("model"), "t", "price")
     return append_to_table(running.unionByName(daily, allowMissingColumns=True), folder, "prices")

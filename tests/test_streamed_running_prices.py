@@ -9,8 +9,13 @@ import pytest
 
 from curbrate.operators.features import reading_features
 from curbrate.rules import LinearRule
+from curbrate.session import session_settings
 from curbrate.streaming.price_blocks import Walk
-from curbrate.streaming.running_prices import streamed_running_prices
+from curbrate.streaming.running_prices import (
+    publish_price_feed,
+    publish_running_prices,
+    streamed_running_prices,
+)
 from curbrate.streaming.runtime import append_to_table
 from tests.builders import march, reading, rows_of
 
@@ -73,3 +78,34 @@ def test_a_busy_lots_own_task_gets_one_short_row_per_block():
     steps |= {"second": ids // 2000, "obs_id": ids, "step": np.ones(len(ids))}
     maps = Walk(start=10, floor=5, ceiling=50).compose(pa.table(steps))
     assert len(maps) == 3 and maps.nbytes < 4000
+
+
+@pytest.mark.parametrize("publish", [publish_running_prices, publish_price_feed])
+def test_lots_that_share_rows_of_state_get_the_prices_of_a_loop(site, publish):
+    random, rule = Random(2), LinearRule(step_size=20, start_price=60, target_ratio=0.5)
+    ids = iter(random.sample(range(2**62, 2**62 + 9000), 9000))
+
+    def around(second: int, lot: str) -> dict:
+        ts = march(1, "12:00") + timedelta(seconds=second + random.randrange(-70, 70, 10))
+        occupancy = None if random.random() < 0.002 else random.randrange(101)
+        return reading(lot, ts, occupancy, obs_id=next(ids))
+
+    lots = ["hub"] * 900 + ["", "a", "a\0"] * 5 + [f"lot {number % 300}" for number in range(900)]
+    deliveries = [[around(0, lot) for lot in lots[:1100]], [around(40, lot) for lot in lots]]
+    deliveries += [deliveries[0], deliveries[1][:300] + [around(150, lot) for lot in lots]]
+    run = site.runner(lambda raw, folder: publish(raw, folder, rule), "obs_id", "price")
+    run(*deliveries[0])
+    with session_settings(site.spark, {"spark.sql.shuffle.partitions": "3"}):
+        found = [run(*delivery) for delivery in deliveries[1:]][-1]
+    expected = priced_in_a_loop(deliveries, rule)
+    assert [obs_id for obs_id, _ in found] == [obs_id for obs_id, _ in expected]
+    assert dict(found) == pytest.approx(dict(expected), rel=1e-12)
+    assert max(site.state_rows) == 16
+
+
+def test_a_checkpoint_with_state_by_lot_is_continued(site):
+    def by_lot(raw, folder):
+        return append_to_table(streamed_running_prices(reading_features(raw)), folder, "prices")
+
+    assert site.runner(by_lot, "price")(reading("A", march(1))) == [(11,)]
+    assert site.runner(publish_running_prices, "price")(reading("A", march(2))) == [(11,), (12,)]
