@@ -1,11 +1,16 @@
 """Stored running prices, continued with every delivery and corrected after late readings."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbrate.operators.features import reading_features, timed_lot_readings
 from curbrate.operators.running_price import STEP_COLUMNS, last_priced, running_prices
-from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, spread_join
+from curbrate.operators.skew import HeavyKeys, heavy_keys, rows_per_task, shuffled, spread_join
 from curbrate.rules import LinearRule
 from curbrate.sources.batch_tables import KeyedTable
 from curbrate.sources.deliveries import Backlog, ChangedDeliveryError, each_delivery
@@ -20,6 +25,56 @@ _OPENINGS = "lot_id string, seq_before bigint, price_before double, reading_date
 _STATE = """
     lot_id string, seq bigint, ts timestamp_ntz, obs_id bigint, price double,
     late_deliveries bigint"""
+# As text, this comes after every date.
+_NEVER = "never"
+
+
+@dataclass(frozen=True)
+class _Reopening:
+    """Which stored rows the delivery `number` prices anew: those of `lots` from their `first_day`.
+
+    Many lots reopen the last few days, and few the older ones. So the older days' rows are told
+    apart where they lie, and only the days from `crowded_from` on are shuffled.
+    """
+
+    number: int
+    lots: DataFrame
+    heavy: HeavyKeys
+    earliest: str
+    crowded_from: str
+
+    @classmethod
+    def of(cls, number: int, lots: DataFrame, heavy: HeavyKeys) -> "_Reopening":
+        """From the time of each lot's `first_new` reading and the `ts` of its last stored one."""
+        first_day = F.col("first_new").cast("date")
+        lots = lots.where(first_day <= F.col("ts").cast("date"))
+        lots = lots.select("lot_id", first_day.alias("first_day"))
+        counts = dict(sorted(lots.groupBy(F.col("first_day").cast("string")).count().collect()))
+        few = rows_per_task(lots.sparkSession)
+        crowded = (day for day, count in zip(counts, accumulate(counts.values())) if count > few)
+        return cls(number, lots, heavy, min(counts, default=_NEVER), next(crowded, _NEVER))
+
+    def reopened(self, table: KeyedTable) -> DataFrame:
+        """The rows of `table` that are replaced."""
+        days = [day for day in table.parts(self.number) if day >= self.earliest]
+        return self._with_first_day(table, days).where("reading_date >= first_day")
+
+    def kept(self, table: KeyedTable, days: Collection[str]) -> DataFrame:
+        """The other rows of some `days` of `table`."""
+        stored = self._with_first_day(table, days)
+        return stored.where("first_day IS NULL OR reading_date < first_day")
+
+    def _with_first_day(self, table: KeyedTable, days: Collection[str]) -> DataFrame:
+        quiet = table.read([day for day in days if day < self.crowded_from], self.number)
+        few = self.lots.where(F.col("first_day").cast("string") < self.crowded_from)
+        quiet = quiet.join(F.broadcast(few), "lot_id", "left")
+        if self.crowded_from == _NEVER:
+            return quiet
+        crowded = table.read([day for day in days if day >= self.crowded_from], self.number)
+        many, spread = self.lots.hint("shuffle_hash"), crowded.columns
+        return quiet.unionByName(
+            spread_join(crowded, many, ["lot_id"], "left", heavy=self.heavy, spread_by=spread)
+        )
 
 
 class RunningPriceTables:
@@ -62,50 +117,42 @@ class RunningPriceTables:
         arrivals = delivery.groupBy("lot_id").agg(
             F.min("ts").alias("first_new"), F.count("*").alias("new_readings")
         )
-        lots = materialize(arrivals.join(self.state.matching(arrivals), "lot_id", "left"), "lots")
+        arrivals = materialize(arrivals, "arrivals")
+        known = shuffled(self.state.matching(arrivals))
+        lots = materialize(arrivals.join(known, "lot_id", "left"), "lots")
         heavy = heavy_keys(lots, "lot_id", size=F.col("new_readings") + F.zeroifnull("seq"))
-        openings, repriced = self._reopened(lots, heavy, number)
-        starts = materialize(self._starts(lots, openings), "starts")
+        reopening = _Reopening.of(number, lots, heavy)
+        starts = materialize(self._starts(lots, reopening.reopened(self.openings)), "starts")
 
-        steps = delivery.unionByName(repriced.select(*STEP_COLUMNS))
+        steps = delivery.unionByName(reopening.reopened(self.prices).select(*STEP_COLUMNS))
         prices = running_prices(steps, self.rule, resume_after=starts, heavy_lots=heavy)
         dated = prices.withColumn("reading_date", F.col("ts").cast("date"))
-        stored = self.prices.write(number, dated, **receipt)
+        stored = self.prices.restate(number, dated, partial(reopening.kept, self.prices), **receipt)
 
         # The state comes last, and the others are read as before this batch, so a stop is harmless.
         closings = last_priced(stored, (F.min("seq") - 1).alias("seq_before"), keys=_LOT_DAY)
-        day_before = F.lag("price").over(Window.partitionBy("lot_id").orderBy("reading_date"))
-        days = closings.join(starts.select("lot_id", F.col("price").alias("start")), "lot_id")
-        days = days.withColumn("price_before", F.coalesce(day_before, "start"))
-        self.openings.write(number, days)
+        by_day = Window.partitionBy("lot_id").orderBy("reading_date")
+        entries = shuffled(starts.select("lot_id", F.col("price").alias("start")))
+        days = closings.join(entries, "lot_id").withColumns(
+            {
+                "price_before": F.coalesce(F.lag("price").over(by_day), "start"),
+                "is_last": F.lead("reading_date").over(by_day).isNull(),
+            }
+        )
+        days = materialize(days.drop("start"), "lot-days")
+        self.openings.restate(number, days, partial(reopening.kept, self.openings))
 
         is_late = F.col("first_new") < F.col("ts")
         late = F.zeroifnull(F.col("late_deliveries") + is_late.cast("int")).alias("late_deliveries")
-        state = last_priced(closings).join(lots.select("lot_id", late), "lot_id")
+        state = days.where("is_last").join(shuffled(lots.select("lot_id", late)), "lot_id")
         self.state.write(number, state, **receipt)
 
-    def _reopened(self, lots: DataFrame, heavy: HeavyKeys, number: int) -> list[DataFrame]:
-        """The stored openings and prices of `lots`, from the day of their first new reading on."""
-        first_day = F.col("first_new").cast("date")
-        reopening = lots.where(first_day <= F.col("ts").cast("date")).select("lot_id", "first_new")
-        count, earliest = reopening.agg(F.count("*"), F.min(first_day).cast("string")).first()
-        days = [day for day in self.prices.parts(before=number) if count and day >= earliest]
-
-        def own_rows(stored: DataFrame) -> DataFrame:
-            if count <= rows_per_task(lots.sparkSession):
-                return stored.join(F.broadcast(reopening), "lot_id")
-            return spread_join(stored, reopening, ["lot_id"], heavy=heavy, spread_by=stored.columns)
-
-        return [
-            own_rows(table.read(days, before=number)).where(F.col("reading_date") >= first_day)
-            for table in (self.openings, self.prices)
-        ]
-
     def _starts(self, lots: DataFrame, reopened: DataFrame) -> DataFrame:
         """Where each lot resumes: before its first reopened day, or else after its last reading."""
         opening = F.min(F.struct("seq_before", "price_before")).alias("opening")
         start_price = F.lit(float(self.rule.start_price))
-        return lots.join(reopened.groupBy("lot_id").agg(opening), "lot_id", "left").select(
+        openings = shuffled(reopened.groupBy("lot_id").agg(opening))
+        return lots.join(openings, "lot_id", "left").select(
             "lot_id",
             F.lit(None).cast("timestamp_ntz").alias("ts"),
             F.lit(None).cast("bigint").alias("obs_id"),

@@ -6,7 +6,7 @@ name. A table takes one writer.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from curbrate.sources.outputs import gathered
 from curbrate.workspace import materialize
 
 _KEY_BUCKETS = 16
+# A batch mostly falls into a few parts, which would otherwise keep only as many tasks busy.
+_WRITERS_PER_PART = 4
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -145,6 +147,29 @@ class KeyedTable(BatchTable):
         self._store(number, gathered(rows, self.split_by).unionByName(others), note)
         return rows
 
+    def restate(
+        self, number: int, rows: DataFrame, others: Callable[[list[str]], DataFrame], **note
+    ) -> DataFrame:
+        """Like `write`, for a caller who can tell which stored rows stay without comparing keys.
+
+        `others` gives those rows for the parts that `rows` touch, so `rows` are written only once.
+        """
+        if self._note(number).exists():
+            return self.write(number, rows, **note)
+        folder = Location(self.spark, self._folder(number))
+        folder.set_aside()
+        writer = F.pmod(F.hash(*self.key), F.lit(_WRITERS_PER_PART))
+        dealt = self._with_part(rows).to(self.schema).withColumn("_writer", writer)
+        dealt = dealt.hint("rebalance", self.split_by, "_writer").drop("_writer")
+        dealt.write.parquet(folder.path, partitionBy=self.split_by)
+        # A DataFrame lists its files when it is made, so this one won't see those added below.
+        written, parts = self.scan(number), list(folder.values(self.split_by))
+        kept = self._with_part(others(parts)).to(self.schema)
+        kept.write.parquet(folder.path, "append", self.split_by)
+        note["parts"] = self.parts(number) | dict.fromkeys(parts, number)
+        self._note(number).write_text(json.dumps(note))
+        return written
+
     def replace_parts(self, number: int, rows: DataFrame, parts: Iterable[str], **note) -> None:
         """Store `rows`, as they are partitioned, as all that `parts` hold from batch `number` on.
 

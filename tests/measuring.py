@@ -21,6 +21,11 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
 
 
+def written_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that `action` writes to files, working tables included."""
+    return sum(stage.outputRecords() for stage in _stages(spark, action))
+
+
 def stage_memory(spark: SparkSession, action: Callable[[], object]) -> float:
     """The bytes that a task of the hungriest stage of `action` takes to sort, join and group."""
     stages = _stages(spark, action)

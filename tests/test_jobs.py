@@ -19,7 +19,7 @@ from curbrate.sources.csv_files import folder_records
 from curbrate.sources.deliveries import ChangedDeliveryError
 from tests.builders import current_table, feed_line, frame, march, reading, rows_of
 from tests.comparing import assert_same_rows
-from tests.measuring import damage, shuffled_rows
+from tests.measuring import damage, shuffled_rows, written_rows
 from tests.stopping import stops_before_marker
 
 
@@ -185,6 +185,26 @@ def test_a_delivery_for_one_lot_costs_nothing_for_other_lots_and_dates(spark, ra
     assert rows_of(repriced, "seq", "price") == [(2, 12), (3, 14), (4, 15)]
 
 
+def test_a_large_delivery_is_priced_once_and_shuffles_no_old_dates(spark, raw, tmp_path):
+    def day_of(lots: range, day: int, number: int) -> list[dict]:
+        times = [march(day, f"08:{minute:02}") for minute in range(50)]
+        return [reading(f"lot {lot}", ts, 1, batch_no=number) for lot in lots for ts in times]
+
+    history = [row for day in range(2, 12) for row in day_of(range(20), day, 1)]
+    delivery = day_of(range(20), 12, 2) + [reading("lot 7", march(1), batch_no=2)]
+    tables, readings, written = RunningPriceTables(spark, str(tmp_path)), history + delivery, []
+    tables.catch_up(raw(*history))
+
+    def apply() -> None:
+        written.append(written_rows(spark, lambda: tables.catch_up(raw(*delivery))))
+
+    with session_settings(spark, {HEAVY_KEY_ROWS: "1000"}):
+        assert shuffled_rows(spark, apply) < len(history) / 2
+    assert written[0] < len(readings) + 1.5 * len(delivery)
+    at_once = running_prices(reading_features(raw(*readings)).select(*STEP_COLUMNS))
+    assert_same_rows(tables.prices.read().select(*at_once.columns), at_once)
+
+
 @pytest.mark.parametrize("kind", [DailyPriceTable, RunningPriceTables])
 def test_the_rest_of_a_delivery_that_was_applied_in_part_is_refused(spark, raw, tmp_path, kind):
     first, rest = reading("A", march(1)), reading("B", march(1))
