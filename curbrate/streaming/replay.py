@@ -1,6 +1,6 @@
 """Running a streaming job over stored history, to backfill it or to see what it would have done."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,9 @@ JobStarter = Callable[[DataFrame, str], StreamJob]
 _FEWEST_SPANS = 3
 # Readings shrink to far fewer rows of state, so a partition can take several tasks' worth of them.
 _TASKS_PER_PARTITION = 8
+# To merge readings into sessions, a task holds all that it reads twice, hashed and sorted. That is
+# many times their size in Parquet, so a split of the usual 128 MB would take gigabytes.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
 
 
 def replay(table: DataFrame, start: JobStarter, max_files: int | None = None) -> DataFrame:
@@ -36,7 +39,8 @@ def replay(table: DataFrame, start: JobStarter, max_files: int | None = None) ->
 def replay_in_time_order(raw: DataFrame, start: JobStarter) -> DataFrame:
     """Like `replay`, with the raw readings cut into consecutive spans of time, so none is late.
 
-    The number of spans grows with the table, so that the state of a span stays bounded.
+    The number of spans grows with the table, so that the state of a span stays bounded. A larger
+    span is read by more tasks, not by larger ones.
     """
     spark, second = raw.sparkSession, epoch_seconds(raw_time())
     span_rows = _TASKS_PER_PARTITION * rows_per_task(spark) * shuffle_partitions(spark)
@@ -46,7 +50,7 @@ def replay_in_time_order(raw: DataFrame, start: JobStarter) -> DataFrame:
     # Cutting within a day would free no state, and the calendar bounds the number of midnights.
     midnights = F.lit(sorted({cut // DAY * DAY for cut in cuts})).cast("array<double>")
     passed = F.transform(F.array(second), lambda at: F.filter(midnights, lambda cut: cut <= at))
-    return _replay(raw, F.size(passed[0]), "parquet", start)
+    return _replay(raw, F.size(passed[0]), "parquet", start, read_settings=_SMALL_SPLITS)
 
 
 def replay_as_csv(lines: DataFrame, start: JobStarter) -> DataFrame:
@@ -64,6 +68,7 @@ def _replay(
     file_format: str,
     start: JobStarter,
     max_files: int | None = None,
+    read_settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     spark = rows.sparkSession
     output = work_folder(spark, "replay")
@@ -83,11 +88,13 @@ def _replay(
             with session_settings(spark, settings):
                 return start(stream, output)
 
-        if len(staged) > 1:
-            work_off(inbox, partial(start_job, is_last=False), leave=1)
-        # A last look lets the job find that nothing more has come.
-        last = partial(start_job, is_last=True)
-        return work_off(inbox, last, await_more=lambda job: job.drain()).read()
+        # A file source goes by this session in every micro-batch, not by the query's copy of it.
+        with session_settings(spark, read_settings or {}):
+            if len(staged) > 1:
+                work_off(inbox, partial(start_job, is_last=False), leave=1)
+            # A last look lets the job find that nothing more has come.
+            last = partial(start_job, is_last=True)
+            return work_off(inbox, last, await_more=lambda job: job.drain()).read()
 
 
 def _state_partitions(spark: SparkSession, deliveries: Iterable[Location]) -> int:

@@ -32,6 +32,12 @@ def stage_memory(spark: SparkSession, action: Callable[[], object]) -> float:
     return max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages)
 
 
+def held_rows(spark: SparkSession, action: Callable[[], object]) -> float:
+    """The most rows per task in any stage of `action` that takes memory to sort, join or group."""
+    stages = [stage for stage in _stages(spark, action) if stage.peakExecutionMemory()]
+    return max((s.inputRecords() + s.shuffleReadRecords()) / s.numTasks() for s in stages)
+
+
 def broadcasts(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of tables that `action` gathers on the driver in order to broadcast them."""
     bus = spark.sparkContext._jsc.sc().listenerBus()

@@ -11,8 +11,9 @@ from curbrate.models.forecast import utilization_forecast
 from curbrate.operators.equilibrium import equilibrium_prices
 from curbrate.operators.neighbours import Neighbourhoods
 from curbrate.plans.catalog import QUERIES
+from curbrate.session import session_settings
 from curbrate.sources.deliveries import stage_deliveries
-from curbrate.streaming import replay
+from curbrate.streaming import monitoring, replay
 from tests import measuring
 from tests.builders import clean_of, frame, march, reading, rows_of
 
@@ -94,6 +95,23 @@ def test_readings_are_cut_into_spans_without_holding_them(spark, sample_dir, mon
     assert held == [0]
 
 
+def test_a_large_span_is_searched_for_silences_by_many_tasks(spark):
+    lots = [f"lot {number:02}" for number in range(100)]
+    times = [march(1) + timedelta(minutes=minute) for minute in range(40)] + [march(9)]
+    readings, alerts = [reading(lot, ts) for ts in times for lot in lots], []
+    # Made-up labels that don't compress let these few readings fill 40 MB.
+    raw = frame(spark, "lot_readings", readings).withColumn("vehicle_type", F.randstr(10_000, 1))
+
+    def run() -> None:
+        alerts.append(replay.replay_in_time_order(raw.coalesce(1), monitoring.alert_on_silence))
+
+    # As on a large table, no idle core makes Spark cut smaller splits by itself.
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert measuring.held_rows(spark, run) <= len(readings) / 4
+    assert rows_of(alerts[0]) == [(lot, march(1, "00:39"), march(2, "00:39")) for lot in lots]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_prices_settle_along_numbered_links(spark, capsys):
     lots = frame(spark, "lots", [("A", None, None, 10, 20), ("B", None, None, 10.001, 20)])
     own = [("A", march(1), 10.0), ("B", march(1), 15.0), ("unlisted", march(1), 7.0)]
