@@ -56,10 +56,19 @@ class Backlog:
 
 
 def stage_deliveries(
-    rows: DataFrame, delivery: Column, folder: Location, file_format: str = "parquet"
+    rows: DataFrame,
+    delivery: Column,
+    folder: Location,
+    file_format: str = "parquet",
+    file_rows: int | None = None,
 ) -> dict[int, Location]:
-    """Write a folder per delivery into the new `folder`, in one pass; return them in order."""
+    """Write a folder per delivery into the new `folder`, in one pass; return them in order.
+
+    With `file_rows`, no file holds more rows than that.
+    """
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    if file_rows:
+        writer = writer.option("maxRecordsPerFile", file_rows)
     with session_settings(rows.sparkSession, _OPEN_FILES):
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).save(folder.path, file_format)
     numbers = [int(name.split("=")[1]) for name in folder.names() if name.startswith("delivery=")]

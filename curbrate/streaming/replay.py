@@ -40,17 +40,22 @@ def replay_in_time_order(raw: DataFrame, start: JobStarter) -> DataFrame:
     """Like `replay`, with the raw readings cut into consecutive spans of time, so none is late.
 
     The number of spans grows with the table, so that the state of a span stays bounded. A larger
-    span is read by more tasks, not by larger ones.
+    span is read by more tasks, not by larger ones, and its state gets more partitions.
     """
     spark, second = raw.sparkSession, epoch_seconds(raw_time())
-    span_rows = _TASKS_PER_PARTITION * rows_per_task(spark) * shuffle_partitions(spark)
+    partition_rows = _TASKS_PER_PARTITION * rows_per_task(spark)
+    span_rows = partition_rows * shuffle_partitions(spark)
     spans = max(_FEWEST_SPANS, raw.count() // span_rows)
     seconds = raw.select(second.alias("second"))
     cuts = seconds.approxQuantile("second", [n / spans for n in range(1, spans)], 0.15 / spans)
     # Cutting within a day would free no state, and the calendar bounds the number of midnights.
     midnights = F.lit(sorted({cut // DAY * DAY for cut in cuts})).cast("array<double>")
     passed = F.transform(F.array(second), lambda at: F.filter(midnights, lambda cut: cut <= at))
-    return _replay(raw, F.size(passed[0]), "parquet", start, read_settings=_SMALL_SPLITS)
+    span = F.size(passed[0])
+    # State gets a partition per file, so a file must hold no more than a partition can take.
+    return _replay(
+        raw, span, "parquet", start, file_rows=partition_rows, read_settings=_SMALL_SPLITS
+    )
 
 
 def replay_as_csv(lines: DataFrame, start: JobStarter) -> DataFrame:
@@ -68,12 +73,13 @@ def _replay(
     file_format: str,
     start: JobStarter,
     max_files: int | None = None,
+    file_rows: int | None = None,
     read_settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     spark = rows.sparkSession
     output = work_folder(spark, "replay")
     with temporary_folder(spark) as folder:
-        staged = stage_deliveries(rows, delivery, folder / "inbox", file_format)
+        staged = stage_deliveries(rows, delivery, folder / "inbox", file_format, file_rows)
         inbox = Inbox(spark, f"{folder.path}/inbox", f"{folder.path}/archive")
         stream = inbox.lines() if file_format == "text" else inbox.table(rows.schema, max_files)
         partitions = _state_partitions(spark, staged.values())

@@ -10,6 +10,7 @@ from curbrate.jobs.clean_table import CleanReadingTable
 from curbrate.models.forecast import utilization_forecast
 from curbrate.operators.equilibrium import equilibrium_prices
 from curbrate.operators.neighbours import Neighbourhoods
+from curbrate.operators.skew import HEAVY_KEY_ROWS
 from curbrate.plans.catalog import QUERIES
 from curbrate.session import session_settings
 from curbrate.sources.deliveries import stage_deliveries
@@ -112,6 +113,22 @@ def test_a_large_span_is_searched_for_silences_by_many_tasks(spark):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+def test_more_queue_sessions_are_kept_by_more_tasks_not_by_larger_ones(spark):
+    partitions = 3 * spark.sparkContext.defaultParallelism
+    lots, sessions = [f"lot {number:05}" for number in range(40 * partitions)], []
+    queues = [reading(lot, march(1), queue_length=6) for lot in lots]
+    raw = frame(spark, "lot_readings", [*queues, reading("last", march(2), queue_length=5)])
+
+    def run() -> None:
+        start = monitoring.report_queue_sessions
+        sessions.append(replay.replay_in_time_order(raw.coalesce(1), start))
+
+    settings = {HEAVY_KEY_ROWS: "5", "spark.sql.shuffle.partitions": str(partitions)}
+    with session_settings(spark, settings):
+        assert measuring.held_rows(spark, run) <= 80
+    assert rows_of(sessions[0]) == [(lot, march(1), march(1), 1, 6) for lot in lots]
+
+
 def test_prices_settle_along_numbered_links(spark, capsys):
     lots = frame(spark, "lots", [("A", None, None, 10, 20), ("B", None, None, 10.001, 20)])
     own = [("A", march(1), 10.0), ("B", march(1), 15.0), ("unlisted", march(1), 7.0)]
